@@ -1,0 +1,61 @@
+"""The outcome: kidney injury after the landmark and before ICU discharge."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cohortspark.functions.times import clock_hours_between
+from cohortspark.operators.event_windows import window_aggregate
+from cohortspark.operators.features import attach
+from cohortspark.operators.measures import Measures, event_count, highest, lowest, occurs
+from cohortspark.plans.cohort.study import Study
+from cohortspark.plans.spec import OUTCOME
+
+
+def _in_follow_up(
+    study: Study, stays: DataFrame, assessments: DataFrame, measures: Measures
+) -> DataFrame:
+    return window_aggregate(
+        stays,
+        assessments,
+        measures,
+        unit=study.unit,
+        on="stay_id",
+        time="charttime",
+        window=study.follow_up,
+    )
+
+
+def outcome(study: Study, stays: DataFrame, assessed_only: bool = False) -> DataFrame:
+    """Per stay: injury as 0/1, its first time, the worst stage of all follow-up, and time at risk.
+
+    ``hours_to_event`` runs from the landmark to the first injury, or to discharge without one.
+    ``assessed_only`` leaves out the stays that have no assessment in follow-up.
+    """
+    assessments = study.sources.read("kdigo_stages")
+    if not assessed_only:
+        assessments = assessments.where(study.is_injury)
+    measures = {
+        "first_aki_time": lowest(F.when(study.is_injury, F.col("charttime"))),
+        "max_aki_stage": highest(F.when(study.is_injury, F.col("aki_stage"))),
+    }
+    injuries = _in_follow_up(study, stays, assessments, measures)
+    end_of_risk = F.coalesce("first_aki_time", "icu_outtime")
+    return stays.join(injuries, study.unit, "inner" if assessed_only else "left").select(
+        *study.unit,
+        F.expr(f"int(first_aki_time IS NOT NULL) AS {OUTCOME}"),
+        *measures,
+        clock_hours_between(study.landmark, end_of_risk).alias("hours_to_event"),
+    )
+
+
+def assessment_coverage(study: Study, stays: DataFrame) -> DataFrame:
+    """Per stay: how often and how late it was assessed in follow-up, and with what result."""
+    measures = {
+        "n_times": event_count("charttime"),
+        "last_time": highest("charttime"),
+        "injured": occurs(study.is_injury),
+    }
+    assessed = _in_follow_up(study, stays, study.sources.read("kdigo_stages"), measures)
+    status = "CASE injured WHEN 1 THEN 'event' WHEN 0 THEN 'no_event' ELSE 'no_data' END AS status"
+    covered = attach(stays, [assessed], study.unit, zero_fill=["n_times"])
+    return covered.selectExpr(*study.unit, "n_times", "last_time", status)
