@@ -5,19 +5,25 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortspark.functions.values import any_of, as_column
+from cohortspark.functions.values import quoted, text_literal
 
 
-def contains_any(text: Column | str, terms: Iterable[str]) -> Column:
-    """Whether the text contains one of the terms. Case is ignored; accents and spaces are not."""
-    lowered = F.lower(text)
-    return any_of(lowered.contains(term.lower()) for term in terms)
+def _any_match(test: str, text: str, patterns: Iterable[str]) -> Column:
+    return F.expr(" OR ".join(f"{test}({text}, {text_literal(p)})" for p in patterns) or "false")
 
 
-def starts_with_any(code: Column | str, prefixes: Iterable[str]) -> Column:
-    """Whether the code starts with one of the prefixes, exactly as written."""
-    code = as_column(code)
-    return any_of(code.startswith(prefix) for prefix in prefixes)
+def contains_any(name: str, terms: Iterable[str], lowered: bool = False) -> Column:
+    """Whether the named text contains one of the terms. Case is ignored, accents and spaces not.
+
+    ``lowered`` says that the text is in lower case already.
+    """
+    text = quoted(name) if lowered else f"lower({quoted(name)})"
+    return _any_match("contains", text, (term.lower() for term in terms))
+
+
+def starts_with_any(name: str, prefixes: Iterable[str]) -> Column:
+    """Whether the named code starts with one of the prefixes, exactly as written."""
+    return _any_match("startswith", quoted(name), prefixes)
 
 
 def normalised_name(name: Column | str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def as_column(column: Column | str) -> Column:
     """Accept a column or its name."""
-    return F.col(column) if isinstance(column, str) else column
+    return F.expr(quoted(column)) if isinstance(column, str) else column
 
 
 def quoted(name: str) -> str:
@@ -18,10 +18,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """A text as it must be written inside a SQL expression."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def text_array(texts: Iterable[str]) -> str:
     """A SQL array of string literals. For long lists this is far quicker than ``lit``."""
-    escaped = (text.replace("\\", "\\\\").replace("'", "\\'") for text in texts)
-    return "CAST(array(" + ", ".join(f"'{text}'" for text in escaped) + ") AS array<string>)"
+    return f"CAST(array({', '.join(map(text_literal, texts))}) AS array<string>)"
 
 
 def is_finite(name: str) -> Column:
@@ -41,7 +45,7 @@ def finite(name: str) -> Column:
 
 def indicator(condition: Column | str) -> Column:
     """1 where the condition is true, 0 where it is false or null."""
-    return F.when(as_column(condition), 1).otherwise(0)
+    return F.call_function("if", condition, F.expr("1"), F.expr("0"))
 
 
 def any_of(conditions: Iterable[Column | str]) -> Column:

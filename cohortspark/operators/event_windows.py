@@ -1,27 +1,31 @@
 """Relating events to units (stays, signups, ...) through a shared key and a time window per unit.
 
-Two kinds of skew are planned for. A key with very many events is spread over tasks by the day of
+Two kinds of skew are planned for. A key with very many events is spread over tasks by the date of
 each event. A key that also has very many units would make a join quadratic, so its events are
 summarised into time tiles first and each unit reads a bounded number of tiles.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.functions.times import day_number, microsecond_number, plus_hours
-from cohortspark.functions.values import all_of, as_column
-from cohortspark.operators.measures import Measures, aggregates, merges
+from cohortspark.functions.times import microsecond_number, plus_hours
+from cohortspark.functions.values import all_of, as_column, quoted
+from cohortspark.operators.measures import Contributions, Measures, merged, summarised
 
 # Up to this many units may share a key before that key is handled by tiles instead of a join.
 MAX_JOINED_UNITS = 64
 
 _MAX_BROADCAST_KEYS = 500_000
 
-# Tiles nest 64 to 1, from one microsecond upwards. Ten levels span 36,000 years.
+# A key's events are dealt to slots in spans of this many days. Shorter spans would spread a hot
+# key further, but copy more units to a second slot.
+_SPAN_DAYS = 4
+
+# Tiles nest 64 to 1, from one microsecond upwards. Ten levels cover 36,000 years.
 _TILE_BITS = 6
 _TILE_LEVELS = 10
 _TILE_SHIFTS = f"explode(sequence(0, {_TILE_BITS * (_TILE_LEVELS - 1)}, {_TILE_BITS})) AS _shift"
@@ -32,25 +36,30 @@ _END_OF_TIME = 2 ** (_TILE_BITS * _TILE_LEVELS) - 1
 class TimeWindow:
     """A time range computed from a unit's columns. Its end is always included.
 
-    A bound of None leaves that side open, while a null value makes the window empty.
-    ``day_slots`` is how many ways one key's events are spread, and so also the most copies that a
-    join makes of a unit. It never changes a result.
+    A bound of None leaves that side open, while a null value makes the window empty. ``slots`` is
+    how many ways one key's events are spread, and so also the most copies that a join makes of a
+    unit. It never changes a result.
     """
 
     start: Column | None = None
     end: Column | None = None
     include_start: bool = True
-    day_slots: int = 8
+    slots: int = 8
 
     @classmethod
     def first_hours(cls, anchor: Column | str, hours: Column | int) -> Self:
-        """From the anchor to that many hours later, both ends included."""
-        return cls(as_column(anchor), plus_hours(anchor, hours), day_slots=4096)
+        """From the anchor to that many hours later, both included."""
+        return cls(as_column(anchor), plus_hours(anchor, hours), slots=4096)
+
+    @classmethod
+    def between(cls, start: Column | str, end: Column | str) -> Self:
+        """From one time to another, both included."""
+        return cls(as_column(start), as_column(end), slots=64)
 
     @classmethod
     def after(cls, start: Column | str, through: Column | str) -> Self:
         """Strictly after one time, and at or before another."""
-        return cls(as_column(start), as_column(through), include_start=False, day_slots=64)
+        return replace(cls.between(start, through), include_start=False)
 
     @classmethod
     def through(cls, end: Column | str) -> Self:
@@ -65,7 +74,7 @@ class TimeWindow:
             tests.append(time >= self.start if self.include_start else time > self.start)
         if self.end is not None:
             tests.append(time <= self.end)
-        return all_of(tests or [time.isNotNull()])
+        return all_of(tests or [F.isnotnull(time)])
 
 
 def window_join(
@@ -73,23 +82,32 @@ def window_join(
 ) -> DataFrame:
     """One row per unit and event that share ``on``, with the event's time in the unit's window.
 
-    The event's day is part of the join key. That salts a hot key, and spares a unit the events of
-    other days. It also leaves adaptive execution free to split a day that is still too large,
-    because no later step relies on the join's partitioning.
+    A slot that follows from the event's date is part of the join key. That salts a hot key, and
+    spares a unit the events of other weeks. It also leaves adaptive execution free to split a slot
+    that is still too large, because no later step relies on the join's partitioning.
     """
-    slots = window.day_slots
-    if window.start is None or window.end is None:
-        days = F.expr(f"sequence(0, {slots - 1})")
-    else:
-        first, last = day_number(window.start), day_number(window.end)
-        days = F.when(first <= last, F.sequence(first, F.least(last, first + (slots - 1))))
-    slot = f"pmod(_day, {slots}) AS _slot"
-    unit_days = units.select("*", F.explode(days).alias("_day")).selectExpr("* EXCEPT (_day)", slot)
-    event_days = events.withColumn("_slot", F.pmod(day_number(time), slots))
-    return event_days.join(unit_days, [on, "_slot"]).where(window.contains(time)).drop("_slot")
+    columns, most = [quoted(name) for name in units.columns], window.slots - 1
+    spans = f"sequence(0L, {most})"
+    if window.start is not None and window.end is not None:
+        units = units.withColumns({"_start": window.start, "_end": window.end})
+        first, last = _span("_start"), _span("_end")
+        spans = f"IF(_start <= _end, sequence({first}, least({last}, {first} + {most})), NULL)"
+    unit_slots = units.selectExpr(*columns, f"explode({spans}) AS _span").selectExpr(
+        *columns, f"pmod(_span, {window.slots}) AS _slot"
+    )
+    event_slots = events.selectExpr("*", f"pmod({_span(quoted(time))}, {window.slots}) AS _slot")
+    return event_slots.join(unit_slots, [on, "_slot"]).where(window.contains(time)).drop("_slot")
 
 
-def window_aggregate(
+def crowded_keys(units: DataFrame, on: str, max_units: int = MAX_JOINED_UNITS) -> DataFrame | None:
+    """The values of ``on`` that too many units share for a join, or None. This runs a small job."""
+    crowded = units.groupBy(on).count().where(f"count > {max_units:d}").select(on).dropna()
+    if crowded.isEmpty():
+        return None
+    return F.broadcast(crowded) if crowded.count() <= _MAX_BROADCAST_KEYS else crowded
+
+
+def window_contributions(
     units: DataFrame,
     events: DataFrame,
     measures: Measures,
@@ -99,49 +117,60 @@ def window_aggregate(
     time: str,
     window: TimeWindow,
     by: Sequence[str] = (),
-    max_joined_units: int = MAX_JOINED_UNITS,
-) -> DataFrame:
-    """Summarise each unit's events in its window.
+    crowded: DataFrame | None,
+) -> Contributions:
+    """What the events in each unit's window contribute, per value of the event columns ``by``.
 
-    The result has a row for each unit (identified by the ``unit`` columns) and value of the event
-    columns ``by`` with at least one event. Measures may use event columns only. Unless ``on``
-    itself identifies the unit, a small job first looks for keys that many units share.
+    The ``unit`` columns identify a unit. Measures may use event columns only. ``crowded`` comes
+    from ``crowded_keys``, for these units or any superset of them.
     """
+    keys = [*unit, *by]
 
-    def by_join(some_units: DataFrame, some_events: DataFrame) -> DataFrame:
+    def by_join(some_units: DataFrame, some_events: DataFrame) -> Contributions:
         pairs = window_join(some_units, some_events, on=on, time=time, window=window)
-        return pairs.groupBy(*unit, *by).agg(*aggregates(measures))
+        return Contributions.of(pairs, keys, measures)
 
-    if list(unit) == [on]:
-        return by_join(units, events)
-    crowded = units.groupBy(on).count().where(f"count > {max_joined_units:d}").select(on).dropna()
-    if crowded.isEmpty():
+    if crowded is None:
         return by_join(units, events)
-
-    if crowded.count() <= _MAX_BROADCAST_KEYS:
-        crowded = F.broadcast(crowded)
     tiles = _event_tiles(events.join(crowded, on, "left_semi"), measures, [on, *by], time)
     probes = _tile_probes(units.join(crowded, on, "left_semi"), [*unit, on], window)
-    by_tiles = (
-        probes.join(tiles, [on, "_shift", "_parent"])
-        .where("_tile > shiftright(_before, _shift) AND _tile < shiftright(_beyond, _shift)")
-        .groupBy(*unit, *by)
-        .agg(*merges(measures))
-    )
+    inside = "_tile > shiftright(_before, _shift) AND _tile < shiftright(_beyond, _shift)"
+    by_tiles = probes.join(tiles, [on, "_shift", "_parent"]).where(inside).select(*keys, *measures)
     others = by_join(units.join(crowded, on, "left_anti"), events.join(crowded, on, "left_anti"))
-    return others.unionByName(by_tiles)
+    return replace(others, rows=others.rows.union(by_tiles))
+
+
+def window_aggregate(
+    units: DataFrame,
+    events: DataFrame,
+    measures: Measures,
+    *,
+    unit: Sequence[str],
+    on: str,
+    time: str,
+    window: TimeWindow,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """The measures of each unit's events in its window, for the units that have any."""
+    crowded = None if list(unit) == [on] else crowded_keys(units, on)
+    link = {"unit": unit, "on": on, "time": time, "window": window, "by": by}
+    return merged(window_contributions(units, events, measures, **link, crowded=crowded))
+
+
+def _span(time: str) -> str:
+    return f"(unix_date(date({time})) DIV {_SPAN_DAYS})"
 
 
 def _event_tiles(events: DataFrame, measures: Measures, keys: list[str], time: str) -> DataFrame:
     """The measures of every non-empty tile of every size."""
-    return (
-        events.where(F.col(time).isNotNull())
+    in_tiles = (
+        events.where(F.isnotnull(time))
         .withColumn("_instant", microsecond_number(time))
         .selectExpr("*", _TILE_SHIFTS)
-        .groupBy(*keys, "_shift", F.expr("shiftright(_instant, _shift) AS _tile"))
-        .agg(*aggregates(measures))
-        .withColumn("_parent", F.shiftright("_tile", _TILE_BITS))
+        .selectExpr("*", "shiftright(_instant, _shift) AS _tile")
     )
+    tiles = summarised(in_tiles, ["_tile", "_shift", *keys], measures)
+    return tiles.withColumn("_parent", F.shiftright("_tile", _TILE_BITS))
 
 
 def _tile_probes(units: DataFrame, keys: list[str], window: TimeWindow) -> DataFrame:
@@ -154,10 +183,11 @@ def _tile_probes(units: DataFrame, keys: list[str], window: TimeWindow) -> DataF
         before = microsecond_number(window.start) - int(window.include_start)
     if window.end is not None:
         beyond = microsecond_number(window.end) + 1
-    parents = f"transform(array(_before, _beyond), edge -> shiftright(edge, _shift + {_TILE_BITS}))"
+    first, last = (f"shiftright({edge}, _shift + {_TILE_BITS})" for edge in ("_before", "_beyond"))
+    parents = f"IF({first} = {last}, array({first}), array({first}, {last}))"
     return (
         units.select(*dict.fromkeys(keys), before.alias("_before"), beyond.alias("_beyond"))
         .where("_before < _beyond")
         .selectExpr("*", _TILE_SHIFTS)
-        .selectExpr("*", f"explode(array_distinct({parents})) AS _parent")
+        .selectExpr("*", f"explode({parents}) AS _parent")
     )

@@ -6,7 +6,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cohortspark.functions.values import all_of, any_of
+from cohortspark.functions.text import contains_any
+from cohortspark.functions.values import all_of, any_of, quoted
 
 # Up to this many dictionary entries are written into the plan as a filter.
 MAX_LISTED_CODES = 1000
@@ -17,6 +18,14 @@ def tag(facts: DataFrame, tags: Mapping[str, Column]) -> DataFrame:
     return facts.withColumns(dict(tags)).where(any_of(tags.keys()))
 
 
+def tag_by_terms(facts: DataFrame, text: str, terms: Mapping[str, Iterable[str]]) -> DataFrame:
+    """Like ``tag``, for facts whose ``text`` contains one of a tag's terms, in any case."""
+    # As a plain column, the lower-casing would be inlined into every test and repeated per term.
+    lowered = facts.selectExpr("*", f"explode(array(lower({quoted(text)}))) AS _lowered")
+    tags = {name: contains_any("_lowered", terms[name], lowered=True) for name in terms}
+    return tag(lowered, tags).drop("_lowered")
+
+
 def tag_by_dictionary(
     facts: DataFrame,
     dictionary: DataFrame,
@@ -48,17 +57,16 @@ def _refers_to(keys: Sequence[str], entries: list[Row]) -> Column:
     )
 
 
-def attach(
-    units: DataFrame,
-    blocks: Iterable[DataFrame],
-    on: Sequence[str],
-    zero_fill: Iterable[str] = (),
-) -> DataFrame:
+def attach(units: DataFrame, on: Sequence[str], *blocks: DataFrame) -> DataFrame:
     """Left-join blocks of features, each unique on ``on``, so that no unit is lost or repeated.
 
-    A unit without a row in a block gets nulls, which mean "unknown". Only in the ``zero_fill``
-    columns does no record mean 0.
+    A unit without a row in a block gets nulls, which mean "unknown".
     """
     for block in blocks:
         units = units.join(block, list(on), "left")
-    return units.withColumns({name: F.coalesce(name, F.lit(0)) for name in zero_fill})
+    return units
+
+
+def zero_filled(units: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Replace null by 0 in the columns where no record means that nothing happened."""
+    return units.withColumns({name: F.expr(f"coalesce({quoted(name)}, 0)") for name in columns})

@@ -12,7 +12,6 @@ A sweep is one Spark job for all variables, where MLlib would need a job per var
 
 import logging
 import math
-import pickle
 import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -34,7 +33,6 @@ cloudpickle.register_pickle_by_value(trees)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BLOCKS_PER_PANEL = 8
-_MIN_TRAINING_ROWS = 2_000
 _MAX_PARTITIONS = 20_000
 
 _FILLED_COLUMNS = ["key", "block", "values", "gaps", "change"]
@@ -47,9 +45,9 @@ class ForestSettings:
     trees: int = 100
     max_sweeps: int = 10
     seed: int = 42
-    max_depth: int = 8
+    max_depth: int = 7
     min_leaf: int = 5
-    tolerance: float = 0.01
+    tolerance: float = 0.02
     block_rows: int = 20_000
 
     def __post_init__(self):
@@ -81,7 +79,8 @@ def impute_by_forests(
     )
     n_blocks = work.panel_size * math.ceil(n_units / (work.panel_size * settings.block_rows))
     # In a small table each unit also trains neighbouring blocks, so that no tree is starved.
-    copies = min(work.panel_size, round(min(_MIN_TRAINING_ROWS, settings.block_rows) * n_blocks / n_units) or 1)
+    wanted_rows = n_blocks * min(trees.TREE_ROWS, settings.block_rows / 2)
+    copies = min(work.panel_size, math.ceil(wanted_rows / n_units))
     values = ", ".join(f"coalesce(double({quoted(v)}), {profiles[v].start!r}D)" for v in names)
     rows = units.selectExpr(
         f"{quoted(key)} AS key",
@@ -227,21 +226,20 @@ class _BlockWork:
                 "block": blocks,
                 "origin": blocks,
                 "target": pa.array(list(groves), pa.int32()),
-                "nodes": pa.array(map(pickle.dumps, groves.values()), pa.binary()),
+                "nodes": pa.array([nodes.tobytes() for nodes in groves.values()], pa.binary()),
             }
         )
 
     def fill(self, rows: pa.Table, groves: pa.Table) -> pa.Table:
         """The rows with their gaps predicted anew, one target after another."""
         values, gaps = self._matrices(rows)
-        before, groves = values.copy(), groves.sort_by("origin").to_pylist()
-        for target in self.targets:
+        before, forests = values.copy(), {target: [] for target in self.targets}
+        for grove in groves.sort_by("origin").to_pylist():
+            nodes = np.frombuffer(grove["nodes"], trees.NODE)
+            forests[grove["target"]].append((nodes, self._trees_of(grove["origin"])))
+        for target, forest in forests.items():
             missing = gaps[:, target]
-            votes = [
-                trees.predict(pickle.loads(g["nodes"]), self._trees_of(g["origin"]), values[missing])
-                for g in groves
-                if g["target"] == target
-            ]
+            votes = [trees.predict(nodes, n_trees, values[missing]) for nodes, n_trees in forest]
             if votes:
                 mean = np.hstack(votes).mean(axis=1)
                 values[missing, target] = mean.clip(self.low[target], self.high[target])

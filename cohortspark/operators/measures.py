@@ -1,22 +1,24 @@
 """Aggregates that can be computed on parts of a group and merged afterwards.
 
-That property is what lets the operators split a hot key over many tasks and stay exact.
+That property lets the operators split a hot key over many tasks and stay exact, and lets several
+sources share a single shuffle.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.functions.values import indicator
+from cohortspark.functions.values import as_column, indicator
 
 
 @dataclass(frozen=True)
 class Measure:
-    """``aggregate`` runs over rows, ``merge`` over partial results, ``combine`` over two of them."""
+    """Each row has a ``value``. ``merge`` aggregates many values, and ``combine`` two of them."""
 
-    aggregate: Column
+    value: Column
     merge: Callable[[Column | str], Column]
     combine: Callable[[Column | str, Column | str], Column]
 
@@ -24,18 +26,14 @@ class Measure:
 Measures = Mapping[str, Measure]
 
 
-def _add(left: Column | str, right: Column | str) -> Column:
-    return F.zeroifnull(left) + F.zeroifnull(right)
-
-
 def lowest(value: Column | str) -> Measure:
     """The smallest value. Of ``struct(time, value)`` that is the earliest, lowest on ties."""
-    return Measure(F.min(value), F.min, F.least)
+    return Measure(as_column(value), F.min, F.least)
 
 
 def highest(value: Column | str) -> Measure:
     """The largest value."""
-    return Measure(F.max(value), F.max, F.greatest)
+    return Measure(as_column(value), F.max, F.greatest)
 
 
 def occurs(condition: Column | str) -> Measure:
@@ -45,19 +43,37 @@ def occurs(condition: Column | str) -> Measure:
 
 def total(value: Column | str) -> Measure:
     """The sum."""
-    return Measure(F.sum(value), F.sum, _add)
+    return Measure(as_column(value), F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+
+
+@dataclass(frozen=True)
+class Contributions:
+    """Rows of ``keys`` and values of ``measures``, which have yet to be merged per key."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    measures: Measures
 
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], measures: Measures) -> Self:
+        """What each of these rows contributes."""
+        values = [measure.value for measure in measures.values()]
+        return cls(rows.select(*keys, *values).toDF(*keys, *measures), keys, measures)
 
-def event_count(event_id: Column | str) -> Measure:
-    """The number of distinct events. Rows that share an id must share their time."""
-    return Measure(F.count_distinct(event_id), F.sum, _add)
 
+def merged(first: Contributions, *others: Contributions) -> DataFrame:
+    """One row per key with every measure; null where nothing was contributed to it.
 
-def aggregates(measures: Measures) -> list[Column]:
-    """The expressions that compute the measures from rows."""
-    return [measure.aggregate.alias(name) for name, measure in measures.items()]
+    However many sources take part, this is one aggregation, partial before its shuffle.
+    """
+    rows, measures = first.rows, dict(first.measures)
+    for other in others:
+        rows = rows.unionByName(other.rows, allowMissingColumns=True)
+        measures |= other.measures
+    merges = [measure.merge(name) for name, measure in measures.items()]
+    return rows.groupBy(*first.keys).agg(*merges).toDF(*first.keys, *measures)
 
 
-def merges(measures: Measures) -> list[Column]:
-    """The expressions that merge partial results held in columns of the measures' names."""
-    return [measure.merge(name).alias(name) for name, measure in measures.items()]
+def summarised(rows: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
+    """The measures of the rows per key."""
+    return merged(Contributions.of(rows, keys, measures))

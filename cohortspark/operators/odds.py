@@ -9,8 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.functions.stats import Z_95, two_sided_p
-from cohortspark.functions.values import quoted
+from cohortspark.functions.stats import ESTIMATE_COLUMNS, Z_95, two_sided_p
+from cohortspark.functions.values import quoted, text_array
 
 
 def cell_names(outcome: str) -> list[str]:
@@ -28,15 +28,13 @@ def cell_counts(treatment: str, outcome: str, weight: str | None = None) -> list
     ]
 
 
-def with_odds_ratio(cells: DataFrame, outcome: str) -> DataFrame:
-    """Add the odds ratio, its 95 percent Wald interval and p-value; null if a cell is empty."""
-    a, b, c, d = (f"double(nullif({quoted(name)}, 0))" for name in cell_names(outcome))
+def with_estimates(rows: DataFrame, odds_ratio: str, variance: str) -> DataFrame:
+    """Add an odds ratio, its 95 percent Wald interval and its p-value.
+
+    The ratio and the variance of its logarithm are SQL expressions, null where undefined.
+    """
     return (
-        cells.selectExpr(
-            "*",
-            f"({a} * {d}) / ({b} * {c}) AS odds_ratio",
-            f"sqrt(1 / {a} + 1 / {b} + 1 / {c} + 1 / {d}) AS _error",
-        )
+        rows.selectExpr("*", f"{odds_ratio} AS odds_ratio", f"sqrt({variance}) AS _error")
         .selectExpr(
             "*",
             f"exp(ln(odds_ratio) - {Z_95}D * _error) AS ci_low",
@@ -48,6 +46,20 @@ def with_odds_ratio(cells: DataFrame, outcome: str) -> DataFrame:
     )
 
 
+def _unless_empty(cell: str) -> str:
+    return f"double(nullif({quoted(cell)}, 0))"
+
+
+def _log_variance(cells: Sequence[str]) -> str:
+    return " + ".join(f"1 / {_unless_empty(cell)}" for cell in cells)
+
+
+def with_odds_ratio(cells: DataFrame, outcome: str) -> DataFrame:
+    """Add the estimates that follow from the four cells; all are null if a cell is empty."""
+    a, b, c, d = map(_unless_empty, cell_names(outcome))
+    return with_estimates(cells, f"({a} * {d}) / ({b} * {c})", _log_variance(cell_names(outcome)))
+
+
 def odds_ratios(
     units: DataFrame,
     treatment: str,
@@ -81,6 +93,57 @@ def odds_ratios_by_subgroup(
     return odds_ratios(members, treatment, outcome, by=["subgroup"]).where(varied)
 
 
+def interaction_tests(
+    units: DataFrame, treatment: str, outcome: str, splits: Mapping[str, Mapping[str, Column]]
+) -> DataFrame:
+    """Per ``split`` into two disjoint subgroups: the second's odds ratio divided by the first's.
+
+    This is the interaction term of a logistic model, and tests whether the effect really differs.
+    """
+    halves = {name: list(members.values()) for name, members in splits.items()}
+    sides = [F.when(first, -1).when(second, 1) for first, second in halves.values()]
+    places = F.posexplode(F.array(*sides).cast("array<int>")).alias("place", "side")
+    members = units.select(treatment, outcome, places).where("side IS NOT NULL")
+    contrasts = (
+        odds_ratios(members, treatment, outcome, by=["place", "side"])
+        .groupBy("place")
+        .agg(
+            F.sum("n").alias("n"),
+            F.expr("IF(count(odds_ratio) = 2, exp(sum(side * ln(odds_ratio))), NULL) AS _ratio"),
+            F.expr(f"sum({_log_variance(cell_names(outcome))})").alias("_variance"),
+        )
+    )
+    labels = {
+        "split": list(splits),
+        "subgroup": [second for _, second in splits.values()],
+        "compared_with": [first for first, _ in splits.values()],
+    }
+    named = [f"{text_array(texts)}[place] AS {column}" for column, texts in labels.items()]
+    return with_estimates(contrasts, "_ratio", "_variance").selectExpr(*named, "n", *ESTIMATE_COLUMNS)
+
+
+def paired_odds_ratio(units: DataFrame, pair: Column, treatment: str, outcome: str) -> DataFrame:
+    """One row: the conditional odds ratio of matched pairs, which only discordant pairs inform."""
+    events = [
+        F.max(F.when(F.col(treatment) == arm, F.col(outcome))).alias(name)
+        for arm, name in ((1, "treated"), (0, "control"))
+    ]
+    counts = (
+        units.groupBy(pair)
+        .agg(*events)
+        .selectExpr(
+            "count(*) AS n_pairs",
+            "count_if(treated = 1 AND control = 1) AS n_both",
+            "count_if(treated = 1 AND control = 0) AS n_treated_only",
+            "count_if(treated = 0 AND control = 1) AS n_control_only",
+            "count_if(treated = 0 AND control = 0) AS n_neither",
+        )
+    )
+    discordant = ["n_treated_only", "n_control_only"]
+    ratio = " / ".join(map(_unless_empty, discordant))
+    return with_estimates(counts, ratio, _log_variance(discordant))
+
+
 def odds_ratios_by_exposure(
     units: DataFrame, exposed: DataFrame, exposure: str, outcome: str
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortspark.operators.measures import Measures, aggregates, total
+from cohortspark.operators.measures import Measures, summarised, total
 from cohortspark.sources.scratch import checkpoint
 
 
@@ -41,11 +41,13 @@ def running(
         other_slices = Window.partitionBy(*group).orderBy(direction("_slice"))
         other_slices = other_slices.rowsBetween(Window.unboundedPreceding, -1)
         for name, measure in measures.items():
-            within[name] = measure.aggregate.over(own_slice)
+            within[name] = measure.merge(measure.value).over(own_slice)
             carried[f"_carried_{name}"] = measure.merge(name).over(other_slices)
 
     measures = up_to | onwards
-    summaries = sliced.groupBy(*group, "_slice").agg(*aggregates(measures)).withColumns(carried)
+    if sliced.rdd.getNumPartitions() <= 1:
+        return sliced.withColumns(within).select(*rows.columns, *measures)
+    summaries = summarised(sliced, [*group, "_slice"], measures).withColumns(carried)
     # Each summary travels with its slice as an extra row, which saves a join and its shuffle.
     whole_slice = Window.partitionBy(*group, "_slice")
     extra_rows = summaries.select(*group, "_slice", *carried, F.lit(True).alias("_extra"))
@@ -63,15 +65,18 @@ def exact_quantiles(
     rows: DataFrame,
     value: str,
     quantiles: Mapping[str, float],
+    *,
     by: Sequence[str] = (),
+    weight: str | None = None,
     slices: int | None = None,
 ) -> DataFrame:
     """One column per named quantile, interpolated linearly between neighbours. Nulls are skipped.
 
-    Spark's ``percentile`` gives the same numbers but holds each group's values in one task.
+    A row stands for ``weight`` equal values if that column is named. Spark's ``percentile`` gives
+    the same numbers but holds each group's values in one task.
     """
-    values = rows.select(*by, F.col(value).cast("double").alias("_value")).dropna(subset="_value")
-    counts = values.groupBy(*by, "_value").count()
+    values = rows.where(F.isnotnull(value)).withColumn("_value", F.col(value).cast("double"))
+    counts = summarised(values, [*by, "_value"], {"count": total(weight or F.lit(1))})
     ranked = running(
         counts,
         "_value",

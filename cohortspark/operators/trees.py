@@ -1,12 +1,18 @@
 """Growing a few regression trees on one block of rows: the per-task step of forest imputation."""
 
+import math
+
 import numpy as np
 
 _BINS = 32
+_AT_OR_BELOW = np.triu(np.ones((_BINS, _BINS)))
+
+# Trees learn from overlapping rows only as far as needed to give each this many.
+TREE_ROWS = 1_000
 
 # ``number`` is an inner node's threshold or a leaf's prediction. ``left`` is the place of the
 # child for values up to the threshold, with the other child right after it; a leaf has 0.
-_NODE = np.dtype([("feature", "i2"), ("left", "i4"), ("number", "f8")])
+NODE = np.dtype([("feature", "i2"), ("left", "i4"), ("number", "f8")])
 
 
 def bin_edges(values: np.ndarray) -> np.ndarray:
@@ -24,56 +30,64 @@ def grow(
     min_leaf: int,
     random: np.random.Generator,
 ) -> np.ndarray:
-    """Grow trees on bootstrap samples, all of them one level at a time. Their roots come first.
+    """Grow all trees together, one level at a time. Their roots are the first nodes returned.
 
-    ``bins`` holds, for every value, the number of its column's ``edges`` below it. Each node tries
-    a random third of the ``features`` and takes the split that most reduces the squared error.
+    ``bins`` holds, for every value, the number of its column's ``edges`` below it. The shuffled
+    rows are dealt to the trees so that each row reaches at least one. Each node tries a random
+    third of the ``features`` and takes the split that most reduces the squared error.
     """
-    n_rows, n_tried = len(target), -(-len(features) // 3)
-    draws = random.multinomial(n_rows, np.full(n_rows, 1 / n_rows), size=n_trees)
-    node, row = draws.nonzero()
-    weight, centre = draws[node, row].astype(float), target.mean()
-    amount = weight * (target[row] - centre)
+    n_rows = len(target)
+    bag = max(math.ceil(n_rows / n_trees), min(math.ceil(n_rows * 2 / 3), TREE_ROWS))
+    decks = [random.permutation(n_rows) for _ in range(math.ceil(bag * n_trees / n_rows))]
+    node, row = np.repeat(np.arange(n_trees), bag), np.concatenate(decks)[: bag * n_trees]
     levels, n_nodes, n_placed = [], n_trees, 0
 
     while n_nodes:
-        size, total = np.bincount(node, weight), np.bincount(node, amount)
-        level = np.zeros(n_nodes, _NODE)
-        level["number"] = centre + total / size
+        size = np.bincount(node)
+        level = np.zeros(n_nodes, NODE)
+        level["number"] = mean = np.bincount(node, target[row]) / size
         levels.append(level)
         n_placed += n_nodes
-        if len(levels) > max_depth or not n_tried:
+        if len(levels) > max_depth:
             break
 
-        tried = features[random.random((n_nodes, len(features))).argsort(axis=1)[:, :n_tried]]
-        cell = bins.take(tried[node] + (row * bins.shape[1])[:, None]) + np.arange(n_tried) * _BINS
-        cell = (cell + (node * (n_tried * _BINS))[:, None]).ravel()
-        left_size, left_total = (
-            np.bincount(cell, np.repeat(addend, n_tried), n_nodes * n_tried * _BINS)
-            .reshape(n_nodes, n_tried, _BINS)
-            .cumsum(axis=2)
-            .reshape(n_nodes, -1)
-            for addend in (weight, amount)
-        )
-        right_size = size[:, None] - left_size
-        excess = left_total - left_size * (total / size)[:, None]
-        gain = excess * excess / np.maximum(left_size * right_size, 1)
-        gain *= np.minimum(left_size, right_size) >= min_leaf
-
-        best = gain.argmax(axis=1)
-        splits = gain[np.arange(n_nodes), best] > 0
-        feature, edge = tried[np.arange(n_nodes), best // _BINS], best % _BINS
+        residual, row_start, node_start = target[row] - mean[node], row * len(edges), node * _BINS
+        gain, feature, edge = np.zeros(n_nodes), np.zeros(n_nodes, int), np.zeros(n_nodes, int)
+        shuffled = random.permuted(np.tile(features[:, None], n_nodes), axis=0)
+        for tried in shuffled[: math.ceil(len(features) / 3)]:
+            cell = node_start + bins.take(row_start + tried[node])
+            new_gain, new_edge = _best_edges(cell, residual, size, min_leaf)
+            better = new_gain > gain
+            feature, edge = np.where(better, tried, feature), np.where(better, new_edge, edge)
+            gain = np.maximum(gain, new_gain)
+
+        splits = gain > 0
         left_child = 2 * (splits.cumsum() - 1)
         level["feature"][splits] = feature[splits]
         level["number"][splits] = edges[feature, edge][splits]
         level["left"][splits] = n_placed + left_child[splits]
 
-        node, row, weight, amount = (part[splits[node]] for part in (node, row, weight, amount))
+        node, row = node[splits[node]], row[splits[node]]
         node = left_child[node] + (bins[row, feature[node]] > edge[node])
         n_nodes = 2 * int(splits.sum())
     return np.concatenate(levels)
 
 
+def _best_edges(
+    cell: np.ndarray, residual: np.ndarray, size: np.ndarray, min_leaf: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per node, the gain and edge of its best split on one feature. A cell is a node and a bin."""
+    left_size, left_residual = (
+        np.bincount(cell, addend, len(size) * _BINS).reshape(-1, _BINS) @ _AT_OR_BELOW
+        for addend in (None, residual)
+    )
+    right_size = size[:, None] - left_size
+    allowed = np.minimum(left_size, right_size) >= min_leaf
+    gain = np.square(left_residual) * allowed / np.maximum(left_size * right_size, 1)
+    edge = gain.argmax(axis=1)
+    return gain[np.arange(len(size)), edge], edge
+
+
 def predict(nodes: np.ndarray, n_trees: int, values: np.ndarray) -> np.ndarray:
     """Every tree's prediction for every row."""
     rows = np.arange(len(values))[:, None]

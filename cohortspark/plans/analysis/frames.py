@@ -40,10 +40,15 @@ class Analysis:
         stamp = hashlib.sha256(f"{self.tables.stamp} {self.spec!r} {inputs!r}".encode()).hexdigest()
         return self.tables.store.ensure(name, stamp, build)
 
+    @cached_property
+    def table(self) -> DataFrame:
+        """The stored analysis table."""
+        return self.tables.analysis_table_alone()
+
     @cached_property
     def frame(self) -> DataFrame:
         """Treatment, outcome and the covariates as doubles, from the stored analysis table."""
-        table = self.tables.analysis_table.selectExpr("*", "gender <=> 'M' AS gender_male")
+        table = self.table.selectExpr("*", "gender <=> 'M' AS gender_male")
         unknown = [name for name in self.spec.covariates if name not in table.columns]
         if unknown:
             raise ValueError(f"The analysis table has no covariates named {', '.join(unknown)}.")

@@ -12,11 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortspark.operators import odds, propensity
 from cohortspark.operators.balance import balance_table, compare_balance, describe_by_arm
 from cohortspark.operators.imputation import holdout_error
 from cohortspark.operators.logistic import fit_model
 from cohortspark.operators.missing import missing_patterns
-from cohortspark.operators.odds import cell_names
 from cohortspark.plans.analysis import breakdowns, reports, sensitivity
 from cohortspark.plans.analysis.frames import Analysis
 from cohortspark.plans.spec import DEFAULT, OUTCOME, StudySpec
@@ -186,6 +186,24 @@ def balance_after_matching(
     return compare_balance(matched.balance(matched.frame), matched.balance(matched.sample))
 
 
+def imputed_balance(
+    spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
+) -> DataFrame:
+    """Compare each covariate's imbalance before and after matching the imputed cohort."""
+    matched = Analysis.open(spark, source, output, spec).on_imputed
+    return compare_balance(matched.balance(matched.frame), matched.balance(matched.sample))
+
+
+def propensity_discrimination(
+    spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
+) -> DataFrame:
+    """Measure how well the score tells the arms apart. Good matching brings that down to 0.5."""
+    matched = Analysis.open(spark, source, output, spec).on_complete_cases
+    before = matched.scores.selectExpr("'before_matching' AS sample", matched.treatment, "pscore")
+    after = matched.matches.selectExpr("'after_matching' AS sample", matched.treatment, "pscore")
+    return propensity.concordance(before.union(after), matched.treatment, by=["sample"])
+
+
 def propensity_overlap(
     spark: SparkSession,
     source: Source,
@@ -206,7 +224,7 @@ def caliper_sensitivity(
 ) -> DataFrame:
     """Show how the number of pairs, the stays lost and the effect depend on the caliper."""
     matched = Analysis.open(spark, source, output, spec).on_complete_cases
-    return matched.matching.compare_calipers(calipers, OUTCOME).drop(*cell_names(OUTCOME))
+    return matched.matching.compare_calipers(calipers, OUTCOME).drop(*odds.cell_names(OUTCOME))
 
 
 def matched_odds_ratio(
@@ -216,6 +234,23 @@ def matched_odds_ratio(
     return Analysis.open(spark, source, output, spec).on_complete_cases.crude_effect()
 
 
+def paired_odds_ratio(
+    spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
+) -> DataFrame:
+    """Estimate the effect within the matched pairs, instead of treating the stays as unrelated."""
+    matched = Analysis.open(spark, source, output, spec).on_complete_cases
+    pair = F.least("stay_id", "partner_id")
+    return odds.paired_odds_ratio(matched.matches, pair, matched.treatment, OUTCOME)
+
+
+def weighted_odds_ratios(
+    spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
+) -> DataFrame:
+    """Estimate the effect by weighting on the score, which keeps the stays that matching loses."""
+    matched = Analysis.open(spark, source, output, spec).on_complete_cases
+    return propensity.weighted_odds_ratios(matched.scores, matched.treatment, OUTCOME)
+
+
 def stepwise_selection(
     spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
 ) -> DataFrame:
@@ -238,6 +273,15 @@ def subgroup_odds_ratios(
     return breakdowns.subgroup_effects(Analysis.open(spark, source, output, spec).on_complete_cases)
 
 
+def subgroup_interactions(
+    spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
+) -> DataFrame:
+    """Test for each split of the matched sample whether the effect differs between its halves."""
+    matched = Analysis.open(spark, source, output, spec).on_complete_cases
+    splits = breakdowns.clinical_splits(matched)
+    return odds.interaction_tests(matched.sample, matched.treatment, OUTCOME, splits)
+
+
 def drug_type_labels(
     spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
 ) -> DataFrame:

@@ -1,20 +1,21 @@
 """Baseline covariates: what was known of a stay at the landmark.
 
-Each source is reduced to at most one row per stay before it is joined, so none can add a row.
+Each source is reduced to at most one row per stay or admission before it is joined, so none can
+add a row. Treatments are 0 when nothing is recorded; every other gap stays null.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.text import contains_any, starts_with_any
-from cohortspark.functions.values import finite, indicator
-from cohortspark.operators.event_windows import TimeWindow
-from cohortspark.operators.features import attach, tag_by_dictionary
-from cohortspark.operators.measures import lowest
+from cohortspark.functions.values import finite
+from cohortspark.operators.features import attach, tag_by_dictionary, zero_filled
+from cohortspark.operators.measures import Contributions, highest, merged, occurs
 from cohortspark.plans.cohort.doses import baseline_doses
+from cohortspark.plans.cohort.labs import RDW, baseline_labs
+from cohortspark.plans.cohort.organ_support import ventilation_start, with_ventilation
 from cohortspark.plans.cohort.study import Study
+from cohortspark.plans.spec import COTREATMENTS, CohortSpec
 from cohortspark.session import run_together
 from cohortspark.sources.schemas import study_columns
 
@@ -57,98 +58,93 @@ _MEASUREMENTS = {
     "urine_output_24h": "urineoutput",
 }
 
+# The chronic diseases in charlson. Diabetes is unknown if either of its two kinds is.
+_COMORBIDITIES = {
+    "heart_failure": "congestive_heart_failure",
+    "ami": "myocardial_infarct",
+    "ckd": "renal_disease",
+    "diabetes": "int(bigint(diabetes_without_cc) + diabetes_with_cc > 0)",
+    "cci": "charlson_comorbidity_index",
+}
+
 # The column order of the covariate table. Co-treatments that a study adds come after these.
-_LAYOUT = """stay_id weight heart_failure ami ckd diabetes hypertension sofa sapsii cci heart_rate
+_LAYOUT = """weight heart_failure ami ckd diabetes hypertension sofa sapsii cci heart_rate
     systolic diastolic respiratory_rate temperature spo2 creatinine bun platelet wbc rdw hemoglobin
     hematocrit glucose calcium bicarbonate sodium potassium chloride inr pt ptt urine_output_24h
     ventilation vasopressor loop_diuretics nephrotoxic_antibiotics cabg insulin platelet_infusion
     egfr""".split()
 
 
-def _laid_out(features: DataFrame) -> DataFrame:
-    columns = features.columns
-    return features.selectExpr(*(c for c in dict.fromkeys(_LAYOUT + columns) if c in columns))
+def covariate_columns(spec: CohortSpec) -> list[str]:
+    """The columns of the covariate table, after the stay's id."""
+    cotreatments = [drugs.column for drugs in spec.cotreatments]
+    unused = {drugs.column for drugs in COTREATMENTS}.difference(cotreatments)
+    return [name for name in dict.fromkeys(_LAYOUT + cotreatments) if name not in unused]
 
 
-def _of_admission(stays: DataFrame, admissions: DataFrame) -> DataFrame:
-    return stays.selectExpr("stay_id", "hadm_id").join(admissions, "hadm_id").drop("hadm_id")
+def first_day_chart(study: Study) -> DataFrame:
+    """Per stay: weight, severity scores and the lowest vitals and lab values of the first day."""
+    as_recorded, chart = ["stay_id", "sofa", "sapsii"], study.sources.read("first_day_summary")
+    cleaned = chart.select(*as_recorded, *map(finite, _MEASUREMENTS.values()))
+    return cleaned.toDF(*as_recorded, *_MEASUREMENTS)
 
 
-def first_day_chart(study: Study) -> DataFrame:
-    """Weight, severity scores and the lowest vitals and lab values of the first day."""
-    values = [finite(source).alias(name) for name, source in _MEASUREMENTS.items()]
-    return study.sources.read("first_day_summary").select("stay_id", "sofa", "sapsii", *values)
-
-
-def comorbidities(study: Study, stays: DataFrame) -> DataFrame:
-    """The admission's chronic diseases. Diabetes is unknown if either of its two kinds is."""
-    admissions = study.sources.read("charlson").selectExpr(
-        "hadm_id",
-        "congestive_heart_failure AS heart_failure",
-        "myocardial_infarct AS ami",
-        "renal_disease AS ckd",
-        "int(bigint(diabetes_without_cc) + diabetes_with_cc > 0) AS diabetes",
-        "charlson_comorbidity_index AS cci",
-    )
-    return _of_admission(stays, admissions)
+def comorbidities(study: Study) -> Contributions:
+    """Per admission: its chronic diseases and their index."""
+    values = {name: highest(F.expr(value)) for name, value in _COMORBIDITIES.items()}
+    return Contributions.of(study.sources.read("charlson"), ["hadm_id"], values)
 
 
-def hypertension(study: Study, stays: DataFrame) -> DataFrame:
-    """``hypertension`` (0/1) for the stays whose admission has any diagnosis at all."""
+def hypertension(study: Study) -> Contributions:
+    """Per admission that has any diagnosis at all: ``hypertension`` as 0/1."""
     codes = study.sources.read("icd_codes", "hadm_id", "code_kind", "icd_code")
-    matches = indicator(starts_with_any("icd_code", study.spec.hypertension_prefixes))
-    diagnoses = codes.where("code_kind = 'diagnosis'").groupBy("hadm_id")
-    return _of_admission(stays, diagnoses.agg(F.max(matches).alias("hypertension")))
+    flag = {"hypertension": occurs(starts_with_any("icd_code", study.spec.hypertension_prefixes))}
+    return Contributions.of(codes.where("code_kind = 'diagnosis'"), ["hadm_id"], flag)
 
 
-def bypass_surgery(study: Study, stays: DataFrame) -> DataFrame:
-    """The stays whose admission had coronary bypass surgery at any time, with ``cabg`` 1."""
+def bypass_surgery(study: Study) -> Contributions:
+    """Per admission with coronary bypass surgery at any time: ``cabg`` 1."""
     bypasses = tag_by_dictionary(
         study.sources.read("icd_codes").where("code_kind = 'procedure'"),
         study.sources.read("d_icd_procedures"),
         ["icd_code", "icd_version"],
         {"is_bypass": contains_any("long_title", study.spec.bypass_terms)},
     )
-    return _of_admission(stays, bypasses.selectExpr("hadm_id", "1 AS cabg").distinct())
+    return Contributions.of(bypasses, ["hadm_id"], {"cabg": highest(F.lit(1))})
 
 
-def ventilation(study: Study, stays: DataFrame) -> DataFrame:
-    """The stays ventilated invasively by the landmark, with ``ventilation`` 1.
-
-    Ventilation may begin any time before ICU admission, so only its earliest start matters.
-    """
-    support = study.sources.read("organ_support", "stay_id", "charttime", "ventilation_status")
-    episodes = support.where(F.col("ventilation_status") == study.spec.ventilation_status)
-    earliest = episodes.groupBy("stay_id").agg(F.min("charttime").alias("started"))
-    in_time = TimeWindow.through(study.landmark).contains("started")
-    return stays.join(earliest, "stay_id").where(in_time).selectExpr("stay_id", "1 AS ventilation")
-
-
-def lowest_rdw(study: Study, stays: DataFrame) -> DataFrame:
-    """``rdw``, the lowest baseline red-cell distribution width, for the stays that have one."""
-    results = study.lab_results(study.spec.rdw_label)
-    measures = {"rdw": lowest("valuenum")}
-    return study.in_baseline(stays, results, measures, on="subject_id", time="charttime")
+def admission_history(study: Study) -> DataFrame:
+    """One row per admission with all the covariates that belong to it."""
+    return merged(comorbidities(study), hypertension(study), bypass_surgery(study))
 
 
 def recorded_features(study: Study, stays: DataFrame) -> DataFrame:
     """Every stay with the covariates that the hospital has already summarised."""
-    blocks = [first_day_chart(study), comorbidities(study, stays)]
-    return _laid_out(attach(stays.select("stay_id"), blocks, ["stay_id"]))
+    with_history = attach(stays, ["hadm_id"], comorbidities(study).rows)
+    features = attach(with_history, ["stay_id"], first_day_chart(study))
+    present = set(features.columns)
+    return features.selectExpr("stay_id", *(name for name in _LAYOUT if name in present))
+
+
+def with_covariates(study: Study, cohort: DataFrame, history: DataFrame) -> DataFrame:
+    """Complete the covariates of stays that carry their RDW, doses and ventilation start."""
+    stays = attach(attach(cohort, ["hadm_id"], history), ["stay_id"], first_day_chart(study))
+    treatments = ["cabg", *(drugs.column for drugs in study.spec.cotreatments)]
+    stays = zero_filled(with_ventilation(study, stays), treatments)
+    return stays.withColumnRenamed("egfr_baseline", "egfr")
 
 
 def covariates(study: Study, cohort: DataFrame) -> DataFrame:
-    """Every cohort stay with all covariates. Treatments default to 0; other gaps stay null."""
+    """Every cohort stay with all covariates."""
     study.sources.check(study_columns(COVARIATE_SOURCES))
     cotreatments = study.spec.cotreatments
-    finders = [comorbidities, hypertension, bypass_surgery, ventilation, lowest_rdw]
-    if cotreatments:
-        finders.append(partial(baseline_doses, classes=cotreatments))
-    blocks = run_together(cohort.sparkSession, [partial(find, study, cohort) for find in finders])
-    features = attach(
-        cohort.selectExpr("stay_id", "egfr_baseline AS egfr"),
-        [*blocks, first_day_chart(study)],
-        ["stay_id"],
-        zero_fill=["cabg", "ventilation", *(drugs.column for drugs in cotreatments)],
+    history, labs, events = run_together(
+        study.spark,
+        [
+            lambda: admission_history(study),
+            lambda: baseline_labs(study, cohort, RDW),
+            lambda: merged(ventilation_start(study), *baseline_doses(study, cohort, cotreatments)),
+        ],
     )
-    return _laid_out(features.drop("first_dose_time"))
+    stays = with_covariates(study, attach(cohort, ["stay_id"], labs, events), history)
+    return stays.selectExpr("stay_id", *covariate_columns(study.spec))

@@ -5,66 +5,74 @@ item dictionary and belong to the stay.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortspark.functions.text import contains_any, normalised_name
-from cohortspark.operators.features import attach, tag, tag_by_dictionary
-from cohortspark.operators.measures import lowest, merges, occurs
+from cohortspark.operators.features import attach, tag_by_dictionary, tag_by_terms, zero_filled
+from cohortspark.operators.measures import Contributions, lowest, merged, occurs
 from cohortspark.plans.cohort.study import Study
-from cohortspark.plans.spec import DOSE_SOURCES, INFUSIONS, ORDERS, DrugClass
+from cohortspark.plans.spec import DOSE_SOURCES, INFUSIONS, ORDERS, CohortSpec, DrugClass
+from cohortspark.session import run_together
 from cohortspark.sources.schemas import STAY_LINKS
 from cohortspark.sources.tables import Sources
 
 
 def named_orders(sources: Sources) -> DataFrame:
     """The orders that name a drug, with that name normalised in ``drug_name``."""
-    orders = sources.read(ORDERS).withColumn("drug_name", normalised_name("drug"))
-    return orders.where("drug_name != ''").drop("drug")
+    orders = sources.read(ORDERS).where("trim(drug) != ''")
+    return orders.withColumn("drug_name", normalised_name("drug")).drop("drug")
 
 
 def _classified_doses(sources: Sources, source: str, classes: Sequence[DrugClass]) -> DataFrame:
-    name = "drug" if source == ORDERS else "label"
-    tags = {c.column: contains_any(name, c.terms if source in c.sources else ()) for c in classes}
+    terms = {drugs.column: drugs.terms for drugs in classes}
     if source == ORDERS:
-        return tag(sources.read(ORDERS), tags)
+        return tag_by_terms(sources.read(ORDERS), "drug", terms)
+    tags = {name: contains_any("label", terms[name]) for name in terms}
     items = sources.read("d_items", "itemid", "label")
     return tag_by_dictionary(sources.read(INFUSIONS), items, ["itemid"], tags)
 
 
-def baseline_doses(study: Study, stays: DataFrame, classes: Sequence[DrugClass]) -> DataFrame:
-    """The stays with a baseline dose of any class: ``first_dose_time`` and a 0/1 per class.
+def baseline_doses(
+    study: Study, stays: DataFrame, classes: Sequence[DrugClass]
+) -> list[Contributions]:
+    """A 0/1 per class, and the ``first_dose_time`` of any class, from each source concerned.
 
-    Each source is scanned once for all classes, and only matching doses are joined.
+    A source is scanned once for all classes, and only the doses that match are joined.
     """
-    measures = {"first_dose_time": lowest("starttime")}
-    measures |= {drugs.column: occurs(drugs.column) for drugs in classes}
-    per_source = [
-        study.in_baseline(
-            stays,
-            _classified_doses(study.sources, source, classes),
-            measures,
-            on=STAY_LINKS[source],
-            time="starttime",
-        )
-        for source in DOSE_SOURCES
-        if any(source in drugs.sources for drugs in classes)
-    ]
-    return reduce(DataFrame.unionByName, per_source).groupBy(*study.unit).agg(*merges(measures))
+
+    def from_source(source: str) -> Contributions:
+        sought = [drugs for drugs in classes if source in drugs.sources]
+        measures = {"first_dose_time": lowest("starttime")}
+        measures |= {drugs.column: occurs(drugs.column) for drugs in sought}
+        given = _classified_doses(study.sources, source, sought)
+        return study.in_baseline(stays, given, measures, on=STAY_LINKS[source], time="starttime")
+
+    concerned = [name for name in DOSE_SOURCES if any(name in drugs.sources for drugs in classes)]
+    return run_together(study.spark, [partial(from_source, name) for name in concerned])
 
 
 def dose_flags(study: Study, stays: DataFrame, classes: Sequence[DrugClass]) -> DataFrame:
     """Every stay with a 0/1 column per class."""
     columns = [drugs.column for drugs in classes]
-    dosed = [baseline_doses(study, stays, classes)] if classes else []
-    return attach(stays.select(*study.unit), dosed, study.unit, columns).drop("first_dose_time")
+    if classes:
+        stays = attach(stays, study.unit, merged(*baseline_doses(study, stays, classes)))
+    return zero_filled(stays, columns).selectExpr(*study.unit, *columns)
+
+
+def exposure_columns(spec: CohortSpec) -> list[str]:
+    """The treatment, then each of its drugs."""
+    return [spec.treatment, *(drug.column for drug in spec.treatment_drugs)]
+
+
+def with_treatment(study: Study, stays: DataFrame) -> DataFrame:
+    """Add the treatment, which is any of its drugs, to stays that have a 0/1 for each drug."""
+    treatment, *drugs = exposure_columns(study.spec)
+    return stays.selectExpr("*", f"greatest(0, {', '.join(drugs)}) AS {treatment}")
 
 
 def exposure(study: Study, stays: DataFrame) -> DataFrame:
-    """Every stay with the treatment (any of its drugs) and each drug, as 0/1."""
-    columns = [drugs.column for drugs in study.spec.treatment_drugs]
-    treated = f"greatest(0, {', '.join(columns)}) AS {study.spec.treatment}"
-    flags = dose_flags(study, stays, study.spec.treatment_drugs)
-    return flags.selectExpr(*study.unit, treated, *columns)
+    """Every stay with the treatment and each of its drugs, as 0/1."""
+    flags = with_treatment(study, dose_flags(study, stays, study.spec.treatment_drugs))
+    return flags.selectExpr(*study.unit, *exposure_columns(study.spec))

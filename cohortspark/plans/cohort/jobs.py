@@ -7,11 +7,12 @@ in ``output``, by default a new folder under ``spark.checkpoint.dir``.
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortspark.operators.exclusions import count_flag_patterns
-from cohortspark.operators.features import attach
-from cohortspark.operators.measures import occurs
-from cohortspark.plans.cohort import covariates, doses, outcome, selection, timeline
+from cohortspark.operators.features import attach, zero_filled
+from cohortspark.operators.measures import merged
+from cohortspark.plans.cohort import covariates, doses, kidneys, labs, organ_support, selection
 from cohortspark.plans.cohort.study import Study
 from cohortspark.plans.cohort.tables import StudyTables
+from cohortspark.plans.cohort.timeline import event_timeline
 from cohortspark.plans.spec import DEFAULT, StudySpec
 from cohortspark.sources.tables import Source
 
@@ -72,12 +73,12 @@ def cohort_event_timeline(
 ) -> DataFrame:
     """Export all timed events of the cohort as one long table, aligned on ICU admission."""
     tables = StudyTables.open(spark, source, output, spec)
-    return tables.store.write("timeline", timeline.event_timeline(tables.study, tables.cohort))
+    return tables.store.write("timeline", event_timeline(tables.study, tables.cohort))
 
 
 def eligible_stays(spark: SparkSession, source: Source, spec: StudySpec = DEFAULT) -> DataFrame:
     """List the source population: septic adults in the first ICU stay of their first admission."""
-    return selection.eligible(Study.open(spark, source, spec)).drop("dod")
+    return selection.eligible(Study.open(spark, source, spec)).select(*selection.ELIGIBLE_COLUMNS)
 
 
 def exclusion_counts(spark: SparkSession, source: Source, spec: StudySpec = DEFAULT) -> DataFrame:
@@ -101,16 +102,16 @@ def baseline_creatinine(
 ) -> DataFrame:
     """Find each stay's first valid creatinine result in baseline."""
     study = Study.open(spark, source, spec)
-    return selection.first_creatinine(study, study.stays())
+    return labs.first_creatinine(study, study.stays())
 
 
 def baseline_egfr(spark: SparkSession, source: Source, spec: StudySpec = DEFAULT) -> DataFrame:
     """Estimate the kidney filtration rate of each stay that has a baseline creatinine."""
     study = Study.open(spark, source, spec)
     stays = study.stays("gender", "admission_age")
-    measured = selection.first_creatinine(study, stays).join(stays, "stay_id")
-    rate = selection.filtration_rate().alias("egfr_baseline")
-    return measured.select("stay_id", "baseline_creat", rate)
+    measured = stays.join(labs.baseline_labs(study, stays, labs.CREATININE), "stay_id")
+    rated = selection.with_kidney_function(study, measured).where("NOT excl_missing_creat")
+    return rated.select("stay_id", "baseline_creat", "egfr_baseline")
 
 
 def baseline_event_flags(
@@ -119,28 +120,27 @@ def baseline_event_flags(
     """Flag dialysis, kidney injury and invasive ventilation at baseline, for every stay."""
     study = Study.open(spark, source, spec)
     stays = study.stays()
-    injuries = study.sources.read("kdigo_stages").where(study.is_injury)
-    injured = {"aki_baseline": occurs(study.is_injury)}
-    blocks = [
-        selection.baseline_dialysis(study, stays),
-        study.in_baseline(stays, injuries, injured, on="stay_id", time="charttime"),
-        covariates.ventilation(study, stays),
-    ]
+    events = merged(
+        organ_support.dialysis(study, stays),
+        kidneys.staging(study, stays, injuries_only=True),
+        organ_support.ventilation_start(study),
+    )
     flags = ["rrt_baseline", "aki_baseline", "ventilation"]
-    return attach(stays.select("stay_id"), blocks, ["stay_id"], zero_fill=flags)
+    flagged = organ_support.with_ventilation(study, attach(stays, ["stay_id"], events))
+    return zero_filled(flagged, flags).select("stay_id", *flags)
 
 
 def followup_coverage(spark: SparkSession, source: Source, spec: StudySpec = DEFAULT) -> DataFrame:
     """Tell the stays without kidney injury from those that were never assessed in follow-up."""
     study = Study.open(spark, source, spec)
-    return outcome.assessment_coverage(study, study.stays())
+    return kidneys.assessment_coverage(study, study.stays())
 
 
 def hypertension_flag(spark: SparkSession, source: Source, spec: StudySpec = DEFAULT) -> DataFrame:
     """Flag hypertension by diagnosis code for every stay; null where nothing was diagnosed."""
     study = Study.open(spark, source, spec)
-    stays = study.stays()
-    return attach(stays.select("stay_id"), [covariates.hypertension(study, stays)], ["stay_id"])
+    stays = attach(study.stays(), ["hadm_id"], merged(covariates.hypertension(study)))
+    return stays.select("stay_id", "hypertension")
 
 
 def bypass_surgery_flag(
@@ -148,9 +148,8 @@ def bypass_surgery_flag(
 ) -> DataFrame:
     """Flag coronary bypass surgery by procedure title, for every stay."""
     study = Study.open(spark, source, spec)
-    stays = study.stays()
-    operated = covariates.bypass_surgery(study, stays)
-    return attach(stays.select("stay_id"), [operated], ["stay_id"], zero_fill=["cabg"])
+    stays = attach(study.stays(), ["hadm_id"], merged(covariates.bypass_surgery(study)))
+    return zero_filled(stays, ["cabg"]).select("stay_id", "cabg")
 
 
 def cotreatment_flags(spark: SparkSession, source: Source, spec: StudySpec = DEFAULT) -> DataFrame:
@@ -162,7 +161,7 @@ def cotreatment_flags(spark: SparkSession, source: Source, spec: StudySpec = DEF
 def first_day_rdw(spark: SparkSession, source: Source, spec: StudySpec = DEFAULT) -> DataFrame:
     """Find each stay's lowest red-cell distribution width in baseline."""
     study = Study.open(spark, source, spec)
-    return covariates.lowest_rdw(study, study.stays())
+    return labs.baseline_labs(study, study.stays(), labs.RDW)
 
 
 def stay_features(spark: SparkSession, source: Source) -> DataFrame:
@@ -176,4 +175,4 @@ def first_day_lab_values(
 ) -> DataFrame:
     """Give the earliest, lowest and highest baseline value of every lab test per stay."""
     study = Study.open(spark, source, spec)
-    return timeline.baseline_lab_values(study, study.stays())
+    return labs.every_baseline_test(study, study.stays())

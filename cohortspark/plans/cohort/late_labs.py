@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.times import calendar_period, plus_hours
 from cohortspark.plans.cohort import selection
+from cohortspark.plans.cohort.labs import CREATININE, baseline_labs
 from cohortspark.plans.cohort.study import Study
 from cohortspark.sources.scratch import checkpoint
 from cohortspark.sources.store import PERIOD, TableStore
 
-_CANDIDATES = "cohort_candidates"
-_COHORT = "cohort"
+_CANDIDATES = "current_candidates"
+_COHORT = "current_cohort"
 
 
 def is_late(hours: int = 24) -> Column:
@@ -31,9 +32,13 @@ class UpdatableCohort:
         self.study = study
         self.store = store
 
+    def exists(self) -> bool:
+        """Whether ``create`` has finished in this store."""
+        return self.store.exists(_CANDIDATES) and self.store.exists(_COHORT)
+
     def create(self, period_months: int = 12) -> None:
         """Build and store the cohort from the study's sources, replacing any earlier one."""
-        screened = selection.screened_stays(self.study)
+        screened = selection.raw_cohort(self.study, CREATININE)
         by_period = screened.withColumn(PERIOD, calendar_period("icu_intime", period_months))
         self.store.write(_COHORT, _members(self.store.write(_CANDIDATES, by_period)))
 
@@ -60,19 +65,17 @@ class UpdatableCohort:
     def _candidates_changed_by(self, lab_results: DataFrame) -> DataFrame:
         study = self.study.replacing(labevents=lab_results)
         candidates = self.store.read(_CANDIDATES)
-        offers = selection.first_creatinine(study, candidates.drop("charttime")).selectExpr(
-            "stay_id", "struct(charttime, baseline_creat) AS offer"
-        )
+        offers = baseline_labs(study, candidates, CREATININE).withColumnRenamed(CREATININE, "offer")
         improved = (
             candidates.join(offers, "stay_id")
-            .where("charttime IS NULL OR offer < struct(charttime, baseline_creat)")
-            .selectExpr("* EXCEPT (charttime, baseline_creat)", "offer.*")
+            .where(f"least(offer, {CREATININE}) IS DISTINCT FROM {CREATININE}")
+            .withColumn(CREATININE, F.col("offer"))
         )
         return selection.with_kidney_function(study, improved).selectExpr(*candidates.columns)
 
 
 def _members(candidates: DataFrame) -> DataFrame:
-    return selection.final_cohort(candidates).drop("charttime")
+    return selection.final_cohort(candidates).drop(CREATININE)
 
 
 def _differences(before: DataFrame, after: DataFrame) -> DataFrame:

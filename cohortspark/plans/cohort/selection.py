@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.clinical import egfr
 from cohortspark.functions.times import clock_hours_between, midnight
-from cohortspark.functions.values import finite, indicator
-from cohortspark.operators.event_windows import TimeWindow, window_join
+from cohortspark.functions.values import finite
 from cohortspark.operators.exclusions import apply_exclusions, attrition, count_exclusions
 from cohortspark.operators.features import attach
-from cohortspark.operators.measures import lowest, occurs
+from cohortspark.operators.measures import merged
+from cohortspark.plans.cohort.kidneys import staging
+from cohortspark.plans.cohort.labs import CREATININE, baseline_labs
+from cohortspark.plans.cohort.organ_support import dialysis
 from cohortspark.plans.cohort.study import Study
+from cohortspark.session import run_together
 from cohortspark.sources.schemas import study_columns
 
 SELECTION_SOURCES = (
@@ -57,97 +60,74 @@ _POPULATION = "sepsis3_first_stay"
 _FINAL_STEP_NOTE = " (cohorte final)"
 
 
-def eligible(study: Study) -> DataFrame:
-    """Adults' first ICU stays of their first admission that meet the sepsis definition."""
-    stays = study.sources.read(
-        "icustay_detail", *STAY_COLUMNS, "dod", "first_icu_stay", "first_hosp_stay"
-    )
-    first_stays = stays.where(
+def first_stays(study: Study) -> DataFrame:
+    """Adults' first ICU stays of their first admission.
+
+    Events are joined to these rather than to the eligible stays, which keeps the join with the
+    sepsis table out of every branch of a plan.
+    """
+    return study.stays(*STAY_COLUMNS, "dod", "first_icu_stay", "first_hosp_stay").where(
         "first_icu_stay AND first_hosp_stay AND NOT isnan(admission_age)"
         f" AND admission_age >= {study.spec.min_age}"
     )
-    septic = study.sources.read("sepsis3", "stay_id", "sofa_score", "sepsis3").where("sepsis3")
-    return first_stays.join(septic, "stay_id").selectExpr(
-        *STAY_COLUMNS, "sofa_score AS sofa_at_sepsis_onset", "dod"
-    )
-
 
-def first_creatinine(study: Study, stays: DataFrame) -> DataFrame:
-    """``charttime`` and ``baseline_creat`` of the first positive baseline result, if there is one.
 
-    Results belong to the patient. Of several at the same time, the lowest counts.
-    """
-    results = study.lab_results(study.spec.creatinine_label).where("valuenum > 0")
-    earliest = {"result": lowest(F.expr("struct(charttime, valuenum)"))}
-    found = study.in_baseline(stays, results, earliest, on="subject_id", time="charttime")
-    return found.selectExpr(*study.unit, "result.charttime", "result.valuenum AS baseline_creat")
-
-
-def filtration_rate() -> Column:
-    """The eGFR of a row that has ``baseline_creat``, ``admission_age`` and ``gender``."""
-    return egfr("baseline_creat", finite("admission_age"), F.expr("gender = 'F'"))
+def eligible(study: Study) -> DataFrame:
+    """The first stays that meet the sepsis definition, whenever the sepsis began."""
+    study.sources.check(study_columns(["icustay_detail", "sepsis3"]))
+    screened = study.sources.read("sepsis3", "stay_id", "sofa_score", "sepsis3")
+    septic = screened.where("sepsis3").selectExpr("stay_id", "sofa_score AS sofa_at_sepsis_onset")
+    return first_stays(study).join(septic, "stay_id")
 
 
 def with_kidney_function(study: Study, stays: DataFrame) -> DataFrame:
-    """Set ``egfr_baseline`` and the two flags that follow from the stays' ``baseline_creat``."""
-    return stays.withColumn("egfr_baseline", filtration_rate()).withColumns(
+    """Set ``baseline_creat``, ``egfr_baseline`` and their two flags from the first creatinine."""
+    creatinine = F.expr(f"{CREATININE}.baseline_creat")
+    rate = egfr(creatinine, finite("admission_age"), F.expr("gender = 'F'"))
+    return stays.withColumns(
         {
-            "excl_missing_creat": F.expr("baseline_creat IS NULL"),
-            "excl_egfr_lt_15": F.col("egfr_baseline") < study.spec.min_egfr,
+            "baseline_creat": creatinine,
+            "egfr_baseline": rate,
+            "excl_missing_creat": F.isnull(creatinine),
+            "excl_egfr_lt_15": rate < study.spec.min_egfr,
         }
     )
 
 
-def baseline_dialysis(study: Study, stays: DataFrame) -> DataFrame:
-    """The stays with active dialysis in baseline, with ``rrt_baseline`` 1."""
-    support = study.sources.read("organ_support", "stay_id", "charttime", "dialysis_active")
-    active = F.expr("dialysis_active = 1")
-    flag = {"rrt_baseline": occurs(active)}
-    return study.in_baseline(stays, support.where(active), flag, on="stay_id", time="charttime")
-
-
-def staging_evidence(study: Study, stays: DataFrame) -> DataFrame:
-    """``aki_baseline`` and ``followed_up`` (0/1), for the stays assessed since ICU admission.
-
-    An assessment of any stage counts as follow-up: it tells "no injury" from "no data". Both
-    flags come from one pass over the assessments.
-    """
-    stay = TimeWindow(F.col("icu_intime"), F.greatest(study.landmark, "icu_outtime"), day_slots=64)
-    assessments = study.sources.read("kdigo_stages")
-    assessed = window_join(stays, assessments, on="stay_id", time="charttime", window=stay)
-    early_injury = study.baseline.contains("charttime") & study.is_injury
-    return assessed.groupBy(*study.unit).agg(
-        F.max(indicator(early_injury)).alias("aki_baseline"),
-        F.max(indicator(study.follow_up.contains("charttime"))).alias("followed_up"),
-    )
-
-
 def staging_exclusions() -> dict[str, Column]:
-    """The two flags that follow from ``staging_evidence``, whose columns may be null."""
+    """The two flags that follow from a stay's ``staging``, which is null without assessments."""
     return {
         "excl_aki_baseline": F.expr("aki_baseline <=> 1"),
         "excl_no_aki_measurement": F.expr("NOT followed_up <=> 1"),
     }
 
 
-def screened_stays(study: Study, stays: DataFrame | None = None) -> DataFrame:
-    """Eligible stays with kidney function, the ``charttime`` of its result, and all flags."""
-    study.sources.check(study_columns(SELECTION_SOURCES))
-    if stays is None:
-        stays = eligible(study)
-    evidence = [find(study, stays) for find in (first_creatinine, baseline_dialysis, staging_evidence)]
+def flagged(study: Study, labs: DataFrame, events: DataFrame) -> DataFrame:
+    """The eligible stays with all flags, and with every column of the two per-stay tables.
+
+    ``labs`` must hold the first creatinine, and ``events`` the merged dialysis and staging.
+    """
     flags = staging_exclusions() | {
         "excl_icu_lt_24h": clock_hours_between("icu_intime", "icu_outtime") < study.landmark_hours,
         "excl_rrt_baseline": F.expr("rrt_baseline <=> 1"),
         "excl_death_24h": study.baseline.contains(midnight("dod")).eqNullSafe(True),
     }
-    flagged = with_kidney_function(study, attach(stays, evidence, study.unit)).withColumns(flags)
-    return flagged.selectExpr(*COHORT_COLUMNS, *EXCLUSIONS, *study.unit[1:], "charttime")
+    stays = attach(eligible(study), study.unit, labs, events)
+    return with_kidney_function(study, stays).withColumns(flags)
 
 
-def raw_cohort(study: Study, stays: DataFrame | None = None) -> DataFrame:
+def raw_cohort(study: Study, *extra_columns: str) -> DataFrame:
     """Every eligible stay with its baseline kidney function and exclusion flags."""
-    return screened_stays(study, stays).drop("charttime")
+    study.sources.check(study_columns(SELECTION_SOURCES))
+    stays = first_stays(study)
+    labs, events = run_together(
+        study.spark,
+        [
+            lambda: baseline_labs(study, stays, CREATININE),
+            lambda: merged(staging(study, stays), dialysis(study, stays)),
+        ],
+    )
+    return flagged(study, labs, events).selectExpr(*COHORT_COLUMNS, *EXCLUSIONS, *extra_columns)
 
 
 def final_cohort(raw: DataFrame) -> DataFrame:

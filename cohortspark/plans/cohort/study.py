@@ -1,7 +1,7 @@
 """What every study variable is computed from: sources, definitions and each stay's timeline."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import Self
 
@@ -9,44 +9,50 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.functions.times import plus_hours
-from cohortspark.functions.values import is_finite
-from cohortspark.operators.event_windows import TimeWindow, window_aggregate
-from cohortspark.operators.features import tag_by_dictionary
-from cohortspark.operators.measures import Measures
+from cohortspark.operators.event_windows import TimeWindow, crowded_keys, window_contributions
+from cohortspark.operators.measures import Contributions, Measures
 from cohortspark.plans.spec import DEFAULT, CohortSpec, StudySpec
 from cohortspark.sources.tables import Source, Sources
 
+LANDMARK_COLUMN = "landmark_hours"
+
 
 @dataclass(frozen=True)
 class Study:
     """Sources and definitions.
 
-    With ``landmark_column``, each row of the stays carries its own landmark in hours and a stay
-    may appear once per landmark. One pass over the events then serves several study designs.
+    With ``landmarks``, every stay appears once for each of these lengths of baseline instead of
+    the one in ``spec``. One pass over the events then serves several study designs.
     """
 
     sources: Sources
     spec: CohortSpec = DEFAULT.cohort
-    landmark_column: str | None = None
+    landmarks: tuple[int, ...] = ()
+    _crowded: dict[str, DataFrame | None] = field(default_factory=dict, repr=False)
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source, spec: StudySpec = DEFAULT) -> Self:
         """A study of the tables in a folder, or of ready sources."""
         return cls(Sources.of(spark, source), spec.cohort)
 
-    def replacing(self, **tables: DataFrame) -> Self:
-        """The same study with some source tables swapped."""
-        return replace(self, sources=self.sources.replacing(**tables))
+    def replacing(self, **events: DataFrame) -> Self:
+        """The same study of the same stays, with some event tables swapped."""
+        return replace(self, sources=self.sources.replacing(**events))
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the sources belong to."""
+        return self.sources.spark
 
     @property
     def unit(self) -> list[str]:
         """The columns that identify a row of any per-stay table."""
-        return ["stay_id", self.landmark_column] if self.landmark_column else ["stay_id"]
+        return ["stay_id", LANDMARK_COLUMN] if self.landmarks else ["stay_id"]
 
     @property
     def landmark_hours(self) -> Column | int:
         """The length of baseline."""
-        return F.col(self.landmark_column) if self.landmark_column else self.spec.landmark_hours
+        return F.col(LANDMARK_COLUMN) if self.landmarks else self.spec.landmark_hours
 
     @cached_property
     def landmark(self) -> Column:
@@ -63,23 +69,13 @@ class Study:
         """Strictly after the landmark, through ICU discharge."""
         return TimeWindow.after(self.landmark, "icu_outtime")
 
-    @cached_property
-    def is_injury(self) -> Column:
-        """Whether a kidney assessment shows injury."""
-        return F.col("aki_stage") >= self.spec.min_aki_stage
-
     def stays(self, *columns: str) -> DataFrame:
         """All ICU stays, eligible or not, with their ids, times and any further columns."""
         timeline = ("stay_id", "subject_id", "hadm_id", "icu_intime", "icu_outtime")
-        return self.sources.read("icustay_detail", *timeline, *columns)
-
-    def lab_results(self, label: str) -> DataFrame:
-        """The finite results of all lab items with this label, in any case."""
-        results = self.sources.read("labevents", "subject_id", "itemid", "charttime", "valuenum")
-        items = self.sources.read("d_items", "itemid", "label")
-        wanted = {"_wanted": F.lower("label") == label.lower()}
-        chosen = tag_by_dictionary(results, items, ["itemid"], wanted)
-        return chosen.where(is_finite("valuenum")).selectExpr("subject_id", "charttime", "valuenum")
+        stays = self.sources.read("icustay_detail", *dict.fromkeys(timeline + columns))
+        if self.landmarks:
+            return stays.withColumn(LANDMARK_COLUMN, F.explode(F.lit(list(self.landmarks))))
+        return stays
 
     def in_baseline(
         self,
@@ -90,8 +86,9 @@ class Study:
         on: str,
         time: str,
         by: Sequence[str] = (),
-    ) -> DataFrame:
-        """Measures over each stay's baseline events, for the stays that have any."""
-        return window_aggregate(
-            stays, events, measures, unit=self.unit, on=on, time=time, window=self.baseline, by=by
-        )
+    ) -> Contributions:
+        """What each stay's baseline events contribute to the measures."""
+        if on != "stay_id" and on not in self._crowded:
+            self._crowded[on] = crowded_keys(self.sources.read("icustay_detail", on), on)
+        link = {"unit": self.unit, "on": on, "time": time, "window": self.baseline, "by": by}
+        return window_contributions(stays, events, measures, **link, crowded=self._crowded.get(on))

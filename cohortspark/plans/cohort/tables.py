@@ -9,16 +9,17 @@ while changed definitions or sources rebuild everything.
 
 import hashlib
 import logging
+import uuid
 from collections.abc import Callable
 from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortspark.plans.cohort import selection
+from cohortspark.plans.cohort import one_pass, selection
 from cohortspark.plans.cohort.covariates import covariates
 from cohortspark.plans.cohort.doses import exposure
-from cohortspark.plans.cohort.outcome import outcome
+from cohortspark.plans.cohort.kidneys import outcome
 from cohortspark.plans.cohort.study import Study
 from cohortspark.plans.spec import DEFAULT, OUTCOME, StudySpec
 from cohortspark.session import run_together
@@ -28,18 +29,6 @@ from cohortspark.sources.tables import Source
 
 log = logging.getLogger(__name__)
 
-_IDENTITY = (
-    "subject_id",
-    "hadm_id",
-    "stay_id",
-    "gender",
-    "admission_age AS age",
-    "race",
-    "icu_intime",
-    "icu_outtime",
-    "los_icu",
-)
-
 
 class StudyTables:
     """The stage tables of one study in one store. Every property returns stored rows."""
@@ -58,9 +47,9 @@ class StudyTables:
 
     @cached_property
     def stamp(self) -> str:
-        """Identifies the definitions and the state of the sources."""
+        """Identifies the definitions and the state of the sources; a scratch run has no past."""
         if self.store.is_scratch:
-            return "scratch"
+            return uuid.uuid4().hex
         inputs = f"{self.study.spec!r} {self.study.sources.version(HOSPITAL_SCHEMAS)}"
         return hashlib.sha256(inputs.encode()).hexdigest()
 
@@ -98,13 +87,9 @@ class StudyTables:
         """Cohort, exposure, outcome and covariates side by side."""
         return self.stored("analysis_table", self._assemble)
 
-    def side_by_side(self, *stages: str) -> DataFrame:
-        """Some of ``exposure``, ``outcome`` and ``covariates``, built concurrently and joined."""
-        spark = self.cohort.sparkSession
-        first, *others = run_together(spark, [lambda s=s: getattr(self, s) for s in stages])
-        for other in others:
-            first = first.join(other, "stay_id")
-        return first
+    def analysis_table_alone(self) -> DataFrame:
+        """The same table. If it has to be built, that takes one pass and stores no other stage."""
+        return self.stored("analysis_table", lambda: one_pass.analysis_table(self.study))
 
     def check_sources(self) -> None:
         """Stop before anything is written if any source is unusable."""
@@ -114,10 +99,10 @@ class StudyTables:
         """Store all stages and the selection reports, verify them, and return the totals."""
         self.check_sources()
         raw, cohort = self.cohort_raw, self.cohort
-        table, hits, steps, cohort_size = run_together(
+        *_, hits, steps, cohort_size = run_together(
             self.spark,
             [
-                lambda: self.analysis_table,
+                self._variables,
                 lambda: self.stored("exclusion_counts", lambda: selection.rule_hits(raw)).first(),
                 lambda: self.stored("attrition_funnel", lambda: selection.funnel(raw)).collect(),
                 cohort.count,
@@ -131,15 +116,23 @@ class StudyTables:
                 f"The funnel ends at {max(steps).n_remaining} stays, "
                 f"but the stored cohort has {cohort_size}."
             )
+        if self.analysis_table.count() != cohort_size:
+            raise RuntimeError("Repeated keys in a source have multiplied rows; see source_key_check.")
         treatment = self.study.spec.treatment
-        return table.selectExpr(
+        return self.analysis_table.selectExpr(
             "count(*) AS n_final",
             f"sum({OUTCOME}) AS n_{OUTCOME}",
             f"sum({treatment}) AS n_{treatment}",
         )
 
+    def _variables(self) -> list[DataFrame]:
+        """The three stages that only need the cohort, which must have been stored before."""
+        stages = [lambda: self.exposure, lambda: self.outcome, lambda: self.covariates]
+        return run_together(self.spark, stages)
+
     def _assemble(self) -> DataFrame:
         self.check_sources()
-        variables = self.side_by_side("exposure", "outcome", "covariates")
-        rest = [name for name in variables.columns if name != "stay_id"]
-        return self.cohort.join(variables, "stay_id").selectExpr(*_IDENTITY, *rest)
+        stays = self.cohort
+        for stage in self._variables():
+            stays = stays.join(stage, "stay_id")
+        return stays.selectExpr(*one_pass.analysis_columns(self.study.spec))

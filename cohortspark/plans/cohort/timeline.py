@@ -1,4 +1,4 @@
-"""Event-level views of the stays, for chart review and for designing new variables."""
+"""All timed events of the stays in one table, for chart review and for designing new variables."""
 
 from functools import reduce
 
@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.times import elapsed_hours
-from cohortspark.functions.values import finite, is_finite
+from cohortspark.functions.values import finite
 from cohortspark.operators.event_windows import TimeWindow, window_join
-from cohortspark.operators.measures import event_count, highest, lowest
 from cohortspark.plans.cohort.study import Study
 from cohortspark.sources.schemas import STAY_LINKS
 
@@ -59,27 +58,3 @@ def event_timeline(study: Study, stays: DataFrame) -> DataFrame:
         "label",
         finite("value").alias("value"),
     )
-
-
-def baseline_lab_values(study: Study, stays: DataFrame) -> DataFrame:
-    """Per stay and lab item: the number of baseline results, the earliest one and the extremes."""
-    columns = ("labevent_id", "subject_id", "itemid", "charttime", "valuenum")
-    results = study.sources.read("labevents", *columns).where(is_finite("valuenum"))
-    measures = {
-        "n_results": event_count("labevent_id"),
-        "earliest": lowest(F.expr("struct(charttime, valuenum)")),
-        "lowest_value": lowest("valuenum"),
-        "highest_value": highest("valuenum"),
-    }
-    values = study.in_baseline(
-        stays, results, measures, on="subject_id", time="charttime", by=["itemid"]
-    )
-    return values.selectExpr(
-        *study.unit,
-        "itemid",
-        "n_results",
-        "earliest.charttime AS earliest_time",
-        "earliest.valuenum AS earliest_value",
-        "lowest_value",
-        "highest_value",
-    )

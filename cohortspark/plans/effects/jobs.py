@@ -1,48 +1,34 @@
-"""Jobs that compare the arms of the whole cohort without adjustment.
-
-Those that take ``output`` store the stage tables they need there, by default in a new folder
-under ``spark.checkpoint.dir``.
-"""
+"""Jobs that compare the arms of the whole cohort without adjustment."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortspark.functions.times import elapsed_hours
 from cohortspark.operators.balance import category_balance
-from cohortspark.operators.measures import lowest
-from cohortspark.operators.odds import odds_ratios, odds_ratios_by_exposure
+from cohortspark.operators.measures import lowest, merged
+from cohortspark.operators.odds import odds_ratios, odds_ratios_by_exposure, odds_ratios_by_level
 from cohortspark.operators.ordered import exact_quantiles
-from cohortspark.operators.survival import kaplan_meier
-from cohortspark.plans.cohort import doses, selection
-from cohortspark.plans.cohort.outcome import outcome
-from cohortspark.plans.cohort.tables import StudyTables
-from cohortspark.plans.spec import (
-    DEFAULT,
-    DOSE_SOURCES,
-    INFUSIONS,
-    ORDERS,
-    OUTCOME,
-    DrugClass,
-    StudySpec,
-)
+from cohortspark.operators.survival import kaplan_meier, log_rank_test
+from cohortspark.plans.cohort.doses import named_orders
+from cohortspark.plans.cohort.one_pass import followed_cohort, treated_cohort
+from cohortspark.plans.cohort.study import LANDMARK_COLUMN, Study
+from cohortspark.plans.spec import DEFAULT, INFUSIONS, ORDERS, OUTCOME, DrugClass, StudySpec
 from cohortspark.session import small_table
-from cohortspark.sources.tables import Source
+from cohortspark.sources.scratch import materialise
+from cohortspark.sources.tables import Source, Sources
 
 
-def crude_odds_ratio(
-    spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
-) -> DataFrame:
+def crude_odds_ratio(spark: SparkSession, source: Source, spec: StudySpec = DEFAULT) -> DataFrame:
     """Estimate the unadjusted association of the treatment with kidney injury."""
-    stays = StudyTables.open(spark, source, output, spec).side_by_side("exposure", "outcome")
+    stays = treated_cohort(Study.open(spark, source, spec))
     return odds_ratios(stays, spec.cohort.treatment, OUTCOME)
 
 
 def landmark_sensitivity(
     spark: SparkSession,
     source: Source,
-    output: str | None = None,
     spec: StudySpec = DEFAULT,
     landmarks: Sequence[int] = (12, 24, 48),
 ) -> DataFrame:
@@ -50,34 +36,25 @@ def landmark_sensitivity(
 
     Every stay appears once per landmark, so the events are read no more often than for one study.
     """
-    tables = StudyTables.open(spark, source, output, spec)
-    study = replace(tables.study, landmark_column="landmark_hours")
-    landmarks = sorted(set(landmarks))
-    candidates = selection.eligible(study).withColumn("landmark_hours", F.explode(F.lit(landmarks)))
-    members = selection.final_cohort(selection.raw_cohort(study, candidates))
-    cohorts = tables.store.write("landmark_cohorts", members)
-    stays = doses.exposure(study, cohorts).join(outcome(study, cohorts), study.unit)
-    listed = small_table(spark, zip(landmarks), "landmark_hours int")
-    return odds_ratios(stays, spec.cohort.treatment, OUTCOME, by=["landmark_hours"], groups=listed)
+    study = Study(Sources.of(spark, source), spec.cohort, tuple(sorted(set(landmarks))))
+    listed = small_table(spark, zip(study.landmarks), f"{LANDMARK_COLUMN} int")
+    stays = treated_cohort(study)
+    return odds_ratios(stays, spec.cohort.treatment, OUTCOME, by=[LANDMARK_COLUMN], groups=listed)
 
 
 def exposure_source_sensitivity(
-    spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
+    spark: SparkSession, source: Source, spec: StudySpec = DEFAULT
 ) -> DataFrame:
     """Compare the crude effect when treatment is read from orders, infusions, either or both."""
-    tables = StudyTables.open(spark, source, output, spec)
-    per_source = {
-        name: [
+    orders, infusions = (
+        [
             DrugClass(f"{drug.column}_{name}", drug.terms, (name,))
             for drug in spec.cohort.treatment_drugs
             if name in drug.sources
         ]
-        for name in DOSE_SOURCES
-    }
-    flags = doses.dose_flags(tables.study, tables.cohort, per_source[ORDERS] + per_source[INFUSIONS])
-    ordered, infused = (
-        " | ".join(["0", *(drug.column for drug in per_source[name])]) for name in DOSE_SOURCES
+        for name in (ORDERS, INFUSIONS)
     )
+    ordered, infused = (" | ".join(["0", *(d.column for d in side)]) for side in (orders, infusions))
     definitions = {
         ORDERS: ordered,
         INFUSIONS: infused,
@@ -85,73 +62,106 @@ def exposure_source_sensitivity(
         "both": f"({ordered}) & ({infused})",
     }
     pairs = ", ".join(f"'{name}', {treated}" for name, treated in definitions.items())
-    stays = flags.join(tables.outcome, "stay_id").selectExpr(
+    stays = followed_cohort(Study.open(spark, source, spec), orders + infusions).selectExpr(
         OUTCOME, f"explode(map({pairs})) AS (definition, treated)"
     )
     listed = small_table(spark, zip(definitions), "definition string")
     return odds_ratios(stays, "treated", OUTCOME, by=["definition"], groups=listed).drop("n")
 
 
-def drug_wide_screen(
-    spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
+def sepsis_onset_sensitivity(
+    spark: SparkSession, source: Source, spec: StudySpec = DEFAULT
 ) -> DataFrame:
+    """Estimate the crude effect by when sepsis began.
+
+    Eligibility ignores that time, so some stays only became septic after they were treated.
+    """
+    study = Study.open(spark, source, spec)
+    onset = (
+        F.when(F.expr("sofa_time IS NULL"), "unknown")
+        .when(F.expr("sofa_time < icu_intime"), "before_admission")
+        .when(study.baseline.contains("sofa_time"), "baseline")
+        .otherwise("after_landmark")
+    )
+    onsets = study.sources.read("sepsis3", "stay_id", "sofa_time")
+    stays = treated_cohort(study).join(onsets, "stay_id").withColumn("onset", onset)
+    return odds_ratios(stays, spec.cohort.treatment, OUTCOME, by=["onset"])
+
+
+def first_dose_timing(
+    spark: SparkSession, source: Source, spec: StudySpec = DEFAULT, band_hours: int = 6
+) -> DataFrame:
+    """Estimate the crude effect by how soon treatment began, each band against all controls.
+
+    A dose exactly at the landmark belongs to the last band.
+    """
+    last_band = (spec.cohort.landmark_hours - 1) // band_hours
+    band = F.floor(elapsed_hours("icu_intime", "first_dose_time") / band_hours)
+    from_hour = (F.when(band > last_band, last_band).otherwise(band) * band_hours).cast("int")
+    cohort = treated_cohort(Study.open(spark, source, spec))
+    stays = materialise(cohort.select(from_hour.alias("from_hour"), OUTCOME))
+    treated, controls = stays.where("from_hour IS NOT NULL"), stays.where("from_hour IS NULL")
+    return odds_ratios_by_level(treated, controls, "from_hour", OUTCOME)
+
+
+def drug_wide_screen(spark: SparkSession, source: Source, spec: StudySpec = DEFAULT) -> DataFrame:
     """Estimate the crude effect of every drug ordered in baseline, uncorrected for multiplicity."""
-    tables = StudyTables.open(spark, source, output, spec)
-    study = tables.study
+    study = Study.open(spark, source, spec)
+    stays = materialise(followed_cohort(study).select("stay_id", "hadm_id", "icu_intime", OUTCOME))
     ordered = study.in_baseline(
-        tables.cohort,
-        doses.named_orders(study.sources),
+        stays,
+        named_orders(study.sources),
         {"first_order": lowest("starttime")},
         on="hadm_id",
         time="starttime",
         by=["drug_name"],
     )
-    exposed = ordered.join(tables.outcome, "stay_id")
-    return odds_ratios_by_exposure(tables.outcome, exposed, "drug_name", OUTCOME)
+    exposed = merged(ordered).join(stays, "stay_id")
+    return odds_ratios_by_exposure(stays, exposed, "drug_name", OUTCOME)
 
 
-def diagnosis_balance(
-    spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
-) -> DataFrame:
+def diagnosis_balance(spark: SparkSession, source: Source, spec: StudySpec = DEFAULT) -> DataFrame:
     """Measure the imbalance of every three-character ICD category, to find missed confounders."""
-    tables = StudyTables.open(spark, source, output, spec)
-    codes = tables.study.sources.read("icd_codes", "hadm_id", "code_kind", "icd_code")
+    study, arm = Study.open(spark, source, spec), spec.cohort.treatment
+    stays = materialise(treated_cohort(study).select("hadm_id", arm))
+    codes = study.sources.read("icd_codes", "hadm_id", "code_kind", "icd_code")
     diagnoses = codes.where("code_kind = 'diagnosis' AND icd_code IS NOT NULL")
-    return category_balance(
-        tables.cohort.join(tables.exposure, "stay_id"),
-        diagnoses.selectExpr("hadm_id", "left(icd_code, 3) AS code_group"),
-        spec.cohort.treatment,
-        on="hadm_id",
-        category="code_group",
-    )
+    groups = diagnoses.selectExpr("hadm_id", "left(icd_code, 3) AS code_group")
+    return category_balance(stays, groups, arm, on="hadm_id", category="code_group")
 
 
-def aki_incidence(
-    spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
-) -> DataFrame:
+def aki_incidence(spark: SparkSession, source: Source, spec: StudySpec = DEFAULT) -> DataFrame:
     """Summarise kidney injury per arm: risk, worst stages, time at risk, rate and median onset."""
-    stays = StudyTables.open(spark, source, output, spec).side_by_side("exposure", "outcome")
-    arm = spec.cohort.treatment
-    injured = f"count_if({OUTCOME} = 1)"
-    totals = stays.groupBy(arm).agg(
-        F.expr("count(*) AS n_stays"),
+    stays, arm = treated_cohort(Study.open(spark, source, spec)), spec.cohort.treatment
+    courses = materialise(stays.groupBy(arm, OUTCOME, "max_aki_stage", "hours_to_event").count())
+
+    def stays_with(condition: str) -> str:
+        return f"sum(IF({condition}, count, 0))"
+
+    injured, hours = stays_with(f"{OUTCOME} = 1"), "sum(count * hours_to_event)"
+    totals = courses.groupBy(arm).agg(
+        F.expr("sum(count) AS n_stays"),
         F.expr(f"{injured} AS n_aki"),
-        F.expr("count_if(max_aki_stage = 1) AS n_stage_1"),
-        F.expr("count_if(max_aki_stage = 2) AS n_stage_2"),
-        F.expr("count_if(max_aki_stage >= 3) AS n_stage_3"),
-        F.expr(f"{injured} / count(*) AS risk"),
-        F.expr("sum(hours_to_event) AS hours_at_risk"),
-        F.expr(f"try_divide(1000 * {injured}, sum(hours_to_event)) AS rate_per_1000_hours"),
+        F.expr(f"{stays_with('max_aki_stage = 1')} AS n_stage_1"),
+        F.expr(f"{stays_with('max_aki_stage = 2')} AS n_stage_2"),
+        F.expr(f"{stays_with('max_aki_stage >= 3')} AS n_stage_3"),
+        F.expr(f"{injured} / sum(count) AS risk"),
+        F.expr(f"{hours} AS hours_at_risk"),
+        F.expr(f"try_divide(1000 * {injured}, {hours}) AS rate_per_1000_hours"),
     )
-    median = {"median_hours_to_aki": 0.5}
-    onset = exact_quantiles(stays.where(f"{OUTCOME} = 1"), "hours_to_event", median, by=[arm])
+    injuries, median = courses.where(f"{OUTCOME} = 1"), {"median_hours_to_aki": 0.5}
+    onset = exact_quantiles(injuries, "hours_to_event", median, by=[arm], weight="count")
     return totals.join(onset, arm, "left")
 
 
-def aki_free_survival(
-    spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
-) -> DataFrame:
+def aki_free_survival(spark: SparkSession, source: Source, spec: StudySpec = DEFAULT) -> DataFrame:
     """Give each arm's Kaplan-Meier curve of staying free of kidney injury after the landmark."""
-    stays = StudyTables.open(spark, source, output, spec).side_by_side("exposure", "outcome")
+    stays = treated_cohort(Study.open(spark, source, spec))
     curves = kaplan_meier(stays, "hours_to_event", OUTCOME, by=[spec.cohort.treatment])
     return curves.withColumnRenamed("n_events", "n_aki")
+
+
+def aki_log_rank_test(spark: SparkSession, source: Source, spec: StudySpec = DEFAULT) -> DataFrame:
+    """Compare the arms' times to kidney injury, allowing for their different lengths of stay."""
+    stays = treated_cohort(Study.open(spark, source, spec))
+    return log_rank_test(stays, "hours_to_event", OUTCOME, spec.cohort.treatment)

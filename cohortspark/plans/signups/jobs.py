@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.functions.times import midnight, plus_hours
-from cohortspark.operators.event_windows import TimeWindow, window_aggregate
+from cohortspark.operators.event_windows import TimeWindow, crowded_keys, window_contributions
 from cohortspark.operators.exclusions import apply_exclusions, attrition
-from cohortspark.operators.features import attach
-from cohortspark.operators.measures import Measures, lowest, occurs
+from cohortspark.operators.measures import Contributions, Measures, lowest, merged, occurs, total
 from cohortspark.operators.odds import odds_ratios
-from cohortspark.sources.store import TableStore
+from cohortspark.sources.scratch import materialise
 from cohortspark.sources.tables import Source, Sources
 
 _BASELINE_HOURS = 24
@@ -54,13 +53,12 @@ def _signups(log: DataFrame) -> DataFrame:
 def _flagged_signups(spark: SparkSession, source: Source) -> DataFrame:
     """The signups with their exclusion flags, ``treated`` and ``event``."""
     log = Sources.of(spark, source).read("events")
-    signups = TableStore(spark).write("signups", _signups(log))
+    signups = materialise(_signups(log))
     events = log.selectExpr("user_id", "ts", "event_type", "nanvl(value, NULL) AS value")
+    link = {"unit": _UNIT, "on": "user_id", "time": "ts", "crowded": crowded_keys(signups, "user_id")}
 
-    def summary(window: TimeWindow, measures: Measures) -> DataFrame:
-        return window_aggregate(
-            signups, events, measures, unit=_UNIT, on="user_id", time="ts", window=window
-        )
+    def within(window: TimeWindow, measures: Measures) -> Contributions:
+        return window_contributions(signups, events, measures, window=window, **link)
 
     baseline = TimeWindow.first_hours("started", _BASELINE_HOURS)
     follow_up = TimeWindow.after(baseline.end, plus_hours("started", F.col("hours")))
@@ -73,8 +71,9 @@ def _flagged_signups(spark: SparkSession, source: Source) -> DataFrame:
     }
     later = {"event": occurs(F.expr(_SERIOUS_ERROR))}
     deadline = midnight(F.expr("date_add(date(started), int(pmod(event_id, 40)))"))
+    everyone = Contributions.of(signups, _UNIT, {"copies": total("copies")})
     return (
-        attach(signups, [summary(baseline, early), summary(follow_up, later)], _UNIT)
+        merged(everyone, within(baseline, early), within(follow_up, later))
         .withColumn("deadline_in_baseline", baseline.contains(deadline))
         .withColumns({name: F.expr(rule) for name, rule in _EXCLUSIONS.items()})
     )

@@ -13,6 +13,11 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 
 
+def statement_names() -> list[str]:
+    """The names of all statements."""
+    return sorted(_FILES)
+
+
 def statement(name: str) -> str:
     """The self-contained query of that name."""
     return complete(_FILES[name].read_text())

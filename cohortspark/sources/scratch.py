@@ -37,3 +37,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once, into the shared folder, and cut its lineage."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def materialise(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: later steps know its size and read only their columns."""
+    spark = frame.sparkSession
+    folder = new_scratch_folder(spark, "table")
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)

@@ -5,16 +5,20 @@ maxima per stay, so merging them into the stored rows gives the same table whate
 the batch borders or the repeats.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortspark.functions.times import calendar_period
+from cohortspark.operators.features import zero_filled
+from cohortspark.operators.measures import merged
 from cohortspark.plans.cohort import selection
 from cohortspark.plans.cohort.doses import baseline_doses
-from cohortspark.plans.cohort.outcome import outcome
+from cohortspark.plans.cohort.kidneys import OUTCOME_COLUMNS, staging, with_outcome
+from cohortspark.plans.cohort.labs import first_creatinine
 from cohortspark.plans.cohort.study import Study
 from cohortspark.plans.spec import OUTCOME
 from cohortspark.sources.store import PERIOD, TableStore
@@ -46,18 +50,19 @@ class LiveStudy:
 
     def track_creatinine(self, lab_results: DataFrame) -> StreamingQuery:
         """Keep each stay's baseline creatinine; a late result that was drawn earlier replaces it."""
+        stays, columns = self._by_period(self.study.stays()), ("charttime", "baseline_creat")
 
         def summarise(batch: DataFrame) -> DataFrame:
-            study = self.study.replacing(labevents=batch)
-            return selection.first_creatinine(study, study.stays())
+            found = first_creatinine(self.study.replacing(labevents=batch), stays)
+            return stays.join(found, "stay_id").selectExpr("stay_id", *columns, PERIOD)
 
-        earliest = "min(struct(charttime, baseline_creat))"
-        merged = [f"{earliest}.{name} AS {name}" for name in ("charttime", "baseline_creat")]
-        return self._track(CREATININE, lab_results, summarise, merged)
+        merges = [f"min(struct({', '.join(columns)})).{name} AS {name}" for name in columns]
+        return self._track(CREATININE, lab_results, summarise, merges)
 
     def track_exposure(self, orders: DataFrame, infusions: DataFrame) -> StreamingQuery:
         """Keep the treated stays, with their drugs and the time of the first dose."""
-        drugs = self.study.spec.treatment_drugs
+        stays, drugs = self._by_period(self.study.stays()), self.study.spec.treatment_drugs
+        flags = [drug.column for drug in drugs]
         doses = orders.withColumn("is_order", F.lit(True)).unionByName(
             infusions.withColumn("is_order", F.lit(False)), allowMissingColumns=True
         )
@@ -66,70 +71,78 @@ class LiveStudy:
             study = self.study.replacing(
                 prescriptions=batch.where("is_order"), inputevents=batch.where("NOT is_order")
             )
-            return baseline_doses(study, study.stays(), drugs)
+            dosed = stays.join(merged(*baseline_doses(study, stays, drugs)), "stay_id")
+            return zero_filled(dosed, flags).selectExpr("stay_id", "first_dose_time", *flags, PERIOD)
 
-        merged = _each("min", "first_dose_time") + _each("max", *(drug.column for drug in drugs))
-        return self._track(EXPOSURE, doses, summarise, merged)
+        merges = _each("min", "first_dose_time") + _each("max", *flags)
+        return self._track(EXPOSURE, doses, summarise, merges)
 
     def track_outcome(self, assessments: DataFrame) -> StreamingQuery:
         """Keep the outcome of every stay that has been assessed in follow-up."""
+        stays = self._by_period(self.study.stays())
 
         def summarise(batch: DataFrame) -> DataFrame:
-            study = self.study.replacing(kdigo_stages=batch)
-            return outcome(study, study.stays(), assessed_only=True)
+            found = merged(staging(self.study.replacing(kdigo_stages=batch), stays))
+            assessed = with_outcome(self.study, stays.join(found.where("followed_up = 1"), "stay_id"))
+            return assessed.selectExpr("stay_id", *OUTCOME_COLUMNS, PERIOD)
 
         # An injury precedes discharge, so finding one can only shorten the time at risk.
-        merged = _each("max", OUTCOME, "max_aki_stage")
-        merged += _each("min", "first_aki_time", "hours_to_event")
-        return self._track(OUTCOMES, assessments, summarise, merged)
+        merges = _each("max", OUTCOME, "max_aki_stage")
+        merges += _each("min", "first_aki_time", "hours_to_event")
+        return self._track(OUTCOMES, assessments, summarise, merges)
 
     def track_funnel(self, assessments: DataFrame) -> StreamingQuery:
         """Keep the selection funnel, as assessments move stays into and out of the cohort.
 
         The five rules that don't involve assessments are judged once, at the first start.
         """
-        if not self.store.exists(FLAGS):
-            raw = selection.raw_cohort(self.study.replacing(kdigo_stages=no_rows_yet(assessments)))
-            timeline = ("stay_id", "icu_intime", "icu_outtime", self._period())
-            self.store.write(FLAGS, raw.select(*timeline, *selection.EXCLUSIONS))
+        columns = ("stay_id", "icu_intime", "icu_outtime", *selection.EXCLUSIONS, PERIOD)
+        revised = {
+            "excl_aki_baseline": "excl_aki_baseline OR aki_baseline = 1",
+            "excl_no_aki_measurement": "excl_no_aki_measurement AND followed_up = 0",
+        }
 
         def publish() -> None:
             self.store.write(FUNNEL, selection.funnel(self.store.read(FLAGS)))
 
         def update(batch: DataFrame) -> None:
             flags = self.store.read(FLAGS)
-            evidence = selection.staging_evidence(self.study.replacing(kdigo_stages=batch), flags)
-            injured = "excl_aki_baseline OR aki_baseline = 1"
-            unassessed = "excl_no_aki_measurement AND followed_up = 0"
+            found = merged(staging(self.study.replacing(kdigo_stages=batch), flags))
             moved = (
-                flags.join(evidence, "stay_id")
-                .where(f"excl_aki_baseline != ({injured}) OR excl_no_aki_measurement != ({unassessed})")
-                .withColumn("excl_aki_baseline", F.expr(injured))
-                .withColumn("excl_no_aki_measurement", F.expr(unassessed))
+                flags.join(found, "stay_id")
+                .where(" OR ".join(f"{flag} != ({new})" for flag, new in revised.items()))
+                .withColumns({flag: F.expr(new) for flag, new in revised.items()})
             )
-            self.store.upsert(FLAGS, moved.selectExpr(*flags.columns), "stay_id")
+            self.store.upsert(FLAGS, moved.selectExpr(*columns), "stay_id")
             publish()
 
         if not self.store.exists(FUNNEL):
+            raw = selection.raw_cohort(self.study.replacing(kdigo_stages=no_rows_yet(assessments)))
+            self.store.write(FLAGS, self._by_period(raw).selectExpr(*columns))
             publish()
         return for_each_batch(assessments, update, self.store, FUNNEL, self.every)
 
-    def _period(self) -> Column:
-        return calendar_period("icu_intime", self.period_months).alias(PERIOD)
+    def _by_period(self, stays: DataFrame) -> DataFrame:
+        return stays.withColumn(PERIOD, calendar_period("icu_intime", self.period_months))
 
-    def _track(self, name: str, feed: DataFrame, summarise, merged: list[str]) -> StreamingQuery:
-        """Upsert each batch's summary; ``merged`` aggregates a stay's stored and new row."""
-        periods = self.study.stays().select("stay_id", self._period())
+    def _track(
+        self,
+        name: str,
+        feed: DataFrame,
+        summarise: Callable[[DataFrame], DataFrame],
+        merges: list[str],
+    ) -> StreamingQuery:
+        """Upsert each batch's summary; ``merges`` aggregate a stay's stored and new row."""
 
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            rows = stored.unionByName(new).groupBy("stay_id", PERIOD).agg(*map(F.expr, merged))
+            rows = stored.unionByName(new).groupBy("stay_id", PERIOD).agg(*map(F.expr, merges))
             return rows.selectExpr(*stored.columns)
 
         def update(batch: DataFrame) -> None:
-            self.store.merge(name, summarise(batch).join(periods, "stay_id"), combine)
+            self.store.merge(name, summarise(batch), combine)
 
         if not self.store.exists(name):
-            self.store.write(name, summarise(no_rows_yet(feed)).join(periods, "stay_id"))
+            self.store.write(name, summarise(no_rows_yet(feed)))
         return for_each_batch(feed, update, self.store, name, self.every)
 
 
