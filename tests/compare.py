@@ -23,9 +23,7 @@ def run_sql(sql: str, folder: str) -> pa.Table:
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, sorted."""
-    if isinstance(table, DataFrame):
-        table = table.toArrow()
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_order)
+    return sorted(zip(*(column.to_pylist() for column in _collected(table).columns)), key=_order)
 
 
 def assert_rows(actual: DataFrame | pa.Table, expected, tolerance: float = 1e-9) -> None:
@@ -38,14 +36,18 @@ def assert_rows(actual: DataFrame | pa.Table, expected, tolerance: float = 1e-9)
             assert all(_close(*cell, tolerance) for cell in cells), f"{got} is not {wanted}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, folder: str) -> None:
     """The same columns, types and rows as the query gives."""
-    actual, expected = actual.toArrow(), run_sql(sql, folder)
+    actual, expected = _collected(actual), run_sql(sql, folder)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_rows(actual, rows_of(expected))
 
 
+def _collected(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _close(got, wanted, tolerance: float) -> bool:
     if isinstance(got, float) and isinstance(wanted, float | int):
         return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance * 1e-3)
