@@ -7,7 +7,8 @@ ordinary fit; a study needs all three handled.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Self
 
@@ -28,6 +29,9 @@ EXACT = 1e-8
 
 _MAX_PASSES = 200
 
+# The place of the intercept's column, which tasks append to their blocks.
+_ONES = -1
+
 # Under separation, log odds beyond this are on their way to infinity.
 _DIVERGING_LOG_ODDS = 23
 
@@ -137,7 +141,7 @@ class Design:
         if INTERCEPT in self._columns:
             raise ValueError(f"The column name {INTERCEPT} is reserved for the intercept.")
         self._blocks = RowBlocks(frame, key, self._columns, partitions)
-        self._centre, self._spread = _centre_and_spread(self._blocks)
+        self._centre, self._spread, self._gappy = _profile(self._blocks)
 
     def __enter__(self) -> Self:
         return self
@@ -170,33 +174,31 @@ class Design:
         return np.append(1.0, self._spread[self._places(model.predictors)])
 
     def _advance(self, pending: list[tuple[Model, NewtonSearch]]) -> None:
-        centre, spread = self._centre[:, None], self._spread[:, None]
-        requests = [
-            (self._columns.index(model.response), self._places(model.predictors), search.position)
-            for model, search in pending
-        ]
+        """One pass over the data, and one step of every search.
 
-        def likelihood_sums(block):
-            scaled = np.vstack([(block - centre) / spread, np.ones(block.shape[1])])
-            observed, sums = np.isfinite(block), []
-            for response, predictors, position in requests:
-                x, sign = scaled[[-1, *predictors]], np.where(block[response] == 1, 1.0, -1.0)
-                usable = observed[[response, *predictors]].all(axis=0)
-                if not usable.all():
-                    x, sign = x[:, usable], sign[usable]
-                margin = sign * (position @ x)
-                tail = np.exp(-np.abs(margin))
-                residual = sign * np.where(margin >= 0, tail, 1.0) / (1 + tail)
-                weighted = x * (np.sqrt(tail) / (1 + tail))
-                likelihood = (np.minimum(margin, 0) - np.log1p(tail)).sum()
-                sums += [[len(sign), likelihood], x @ residual, (weighted @ weighted.T).ravel()]
-            return np.concatenate(sums)
-
-        sums = self._blocks.reduce(likelihood_sums)
+        Models that stand at the same point and use the same rows, as the trials of a selection
+        step do at first, are evaluated as one model with all their predictors.
+        """
+        groups = defaultdict(list)
         for model, search in pending:
-            k = len(model.terms)
+            places = [_ONES, *self._places(model.predictors)]
+            point = frozenset((p, value) for p, value in zip(places, search.position) if value)
+            rows = self._gappy.intersection(places)
+            groups[self._columns.index(model.response), point, rows].append((places, search))
+
+        requests = []
+        for (response, point, _), members in groups.items():
+            terms = list(dict.fromkeys(place for places, _ in members for place in places))
+            requests.append((response, terms, np.array([dict(point).get(t, 0.0) for t in terms])))
+
+        sums = self._blocks.reduce(_likelihood_sums(requests, self._centre, self._spread))
+        for (_, terms, _), members in zip(requests, groups.values()):
+            k = len(terms)
             (n, likelihood), score, information, sums = np.split(sums, np.cumsum([2, k, k * k]))
-            search.advance(int(n), likelihood, score, information.reshape(k, k))
+            for places, search in members:
+                own = [terms.index(place) for place in places]
+                own_information = information.reshape(k, k)[np.ix_(own, own)]
+                search.advance(int(n), likelihood, score[own], own_information)
 
     def _result(self, model: Model, search: NewtonSearch) -> Fit:
         scale, centres = self._scale(model), self._centre[self._places(model.predictors)]
@@ -235,19 +237,42 @@ def fit_model(frame: DataFrame, key: str, response: str, predictors: Sequence[st
     return fit_models(frame, key, [Model(response, tuple(predictors))])[0]
 
 
-def _centre_and_spread(blocks: RowBlocks) -> tuple[np.ndarray, np.ndarray]:
-    """Each column's mean and its largest distance from it, which map the column into [-1, 1]."""
+def _likelihood_sums(requests: list[tuple], centre: np.ndarray, spread: np.ndarray) -> Callable:
+    """What a task computes per block: each model's rows, likelihood, gradient and information."""
+
+    def summarise(block):
+        scaled = np.vstack([(block - centre[:, None]) / spread[:, None], np.ones(block.shape[1])])
+        observed, sums = np.isfinite(scaled), []
+        for response, terms, position in requests:
+            x, sign = scaled[terms], np.where(block[response] == 1, 1.0, -1.0)
+            usable = observed[[response, *terms]].all(axis=0)
+            if not usable.all():
+                x, sign = x[:, usable], sign[usable]
+            margin = sign * (position @ x)
+            tail = np.exp(-np.abs(margin))
+            residual = sign * np.where(margin >= 0, tail, 1.0) / (1 + tail)
+            weighted = x * (np.sqrt(tail) / (1 + tail))
+            likelihood = (np.minimum(margin, 0) - np.log1p(tail)).sum()
+            sums += [[len(sign), likelihood], x @ residual, (weighted @ weighted.T).ravel()]
+        return np.concatenate(sums)
+
+    return summarise
+
+
+def _profile(blocks: RowBlocks) -> tuple[np.ndarray, np.ndarray, frozenset[int]]:
+    """The centres and spreads that map the columns into [-1, 1], and the columns with gaps."""
 
     def summarise(block):
         seen = np.isfinite(block)
         extremes = [side.max(axis=1, where=seen, initial=-np.inf) for side in (block, -block)]
-        return np.concatenate([seen.sum(axis=1), block.sum(axis=1, where=seen), *extremes])
+        totals = [seen.sum(axis=1), (~seen).sum(axis=1), block.sum(axis=1, where=seen)]
+        return np.concatenate(totals + extremes)
 
     def combine(left, right):
-        half = len(left) // 2
-        return np.append(left[:half] + right[:half], np.maximum(left[half:], right[half:]))
+        cut = len(left) * 3 // 5
+        return np.append(left[:cut] + right[:cut], np.maximum(left[cut:], right[cut:]))
 
-    count, total, highest, minus_lowest = blocks.reduce(summarise, combine).reshape(4, -1)
+    count, gaps, total, highest, minus_lowest = blocks.reduce(summarise, combine).reshape(5, -1)
     centre = np.where(count > 0, np.clip(total / np.maximum(count, 1), -minus_lowest, highest), 0)
     spread = np.maximum(highest - centre, centre + minus_lowest)
-    return centre, np.where(spread > 0, spread, 1.0)
+    return centre, np.where(spread > 0, spread, 1.0), frozenset(np.flatnonzero(gaps).tolist())

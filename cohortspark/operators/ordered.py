@@ -45,7 +45,8 @@ def running(
             carried[f"_carried_{name}"] = measure.merge(name).over(other_slices)
 
     measures = up_to | onwards
-    if sliced.rdd.getNumPartitions() <= 1:
+    n_slices = sliced.rdd.getNumPartitions()
+    if n_slices <= 1:
         return sliced.withColumns(within).select(*rows.columns, *measures)
     summaries = summarised(sliced, [*group, "_slice"], measures).withColumns(carried)
     # Each summary travels with its slice as an extra row, which saves a join and its shuffle.
@@ -53,6 +54,7 @@ def running(
     extra_rows = summaries.select(*group, "_slice", *carried, F.lit(True).alias("_extra"))
     return (
         sliced.unionByName(extra_rows, allowMissingColumns=True)
+        .repartitionById(n_slices, "_slice")
         .withColumns({name: F.max(name).over(whole_slice) for name in carried})
         .where("_extra IS NULL")
         .withColumns(within)

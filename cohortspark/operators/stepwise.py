@@ -1,7 +1,7 @@
 """Forward and backward selection of covariates by their Wald p-values.
 
-All trials of a step are fitted in the same passes over the data. Each starts from its fit of the
-step before, and is only iterated until the step's decisions can no longer change.
+All trials of a step start from the current model, so their first iteration costs as much as that
+of one model. Only the trials that could still change the step's decisions are iterated further.
 """
 
 import logging
@@ -19,8 +19,6 @@ log = logging.getLogger(__name__)
 # Absolute z values that agree to this many parts are tied.
 _TIE = 1e-9
 
-_Position = Mapping[str, float]
-
 
 def select_stepwise(
     frame: DataFrame,
@@ -42,7 +40,7 @@ def select_stepwise(
     entered: dict[str, int] = {}
     removed: dict[str, int] = {}
     unfittable: set[str] = set()
-    starts: dict[str | None, _Position] = {None: {}}
+    start: Mapping[str, float] = {}
 
     with Design(frame, key, [outcome, *forced, *candidates]) as design:
         for step in range(1, 2 * len(candidates) + 1):
@@ -52,7 +50,7 @@ def select_stepwise(
                 for name in candidates
                 if name not in entered and name not in unfittable
             }
-            fits, entering, leaving = _decide(design, models, starts, forced, z_enter, z_remove)
+            fits, entering, leaving = _decide(design, models, start, forced, z_enter, z_remove)
             if entering is None and leaving is None:
                 break
             log.info("Selection step %d: adds %s, removes %s.", step, entering, leaving)
@@ -63,7 +61,7 @@ def select_stepwise(
             if leaving is not None:
                 removed[leaving] = step
                 unfittable.clear()
-            starts = _next_starts(fits, entering)
+            start = fits[entering].position
 
     rows = [(v, entered.get(v), removed.get(v), v in entered and v not in removed) for v in candidates]
     schema = "variable string, entered_round int, removed_round int, selected boolean"
@@ -79,54 +77,39 @@ def selected_variables(selection: DataFrame) -> list[str]:
 def _decide(
     design: Design,
     models: Mapping[str | None, Model],
-    starts: Mapping[str | None, _Position],
+    start: Mapping[str, float],
     forced: Sequence[str],
     z_enter: float,
     z_remove: float,
 ) -> tuple[dict[str | None, Fit], str | None, str | None]:
     """Fit the current model (under None) and each trial; say who enters and who then leaves."""
-    positions = [starts.get(name, starts[None]) for name in models]
-    fits = dict(zip(models, design.fit(list(models.values()), positions, SHORT_STEP)))
+    fits = dict(zip(models, design.fit(list(models.values()), [start] * len(models), SHORT_STEP)))
     while True:
-        usable = {name: fit for name, fit in fits.items() if fit.unique}
-        offers = {name: fit.strength(name) for name, fit in usable.items() if name is not None}
-        entering, entry_is_sure = _highest_above(offers, z_enter)
-
-        result = fits[entering]
-        included = result.model.predictors[len(forced) :] if result.unique else ()
-        strengths = {name: result.strength(name) for name in included}
-        weaknesses = {name: (-z, slack) for name, (z, slack) in strengths.items()}
-        leaving, exit_is_sure = _highest_above(weaknesses, -z_remove)
-        if entry_is_sure and exit_is_sure:
-            return fits, entering, leaving
-
-        positions = [fit.position for fit in usable.values()]
-        fits |= zip(usable, design.fit([models[name] for name in usable], positions, SHORT_STEP))
+        offers = {name: fit.strength(name) for name, fit in fits.items() if name and fit.unique}
+        entering, undecided = _highest_above(offers, z_enter)
+        if not undecided:
+            result = fits[entering]
+            included = result.model.predictors[len(forced) :] if result.unique else ()
+            strengths = {name: result.strength(name) for name in included}
+            weaknesses = {name: (-z, slack) for name, (z, slack) in strengths.items()}
+            leaving, doubtful = _highest_above(weaknesses, -z_remove)
+            if not doubtful:
+                return fits, entering, leaving
+            undecided = [entering]
+        positions = [fits[name].position for name in undecided]
+        fits |= zip(undecided, design.fit([models[n] for n in undecided], positions, SHORT_STEP))
 
 
 def _highest_above(
     scores: Mapping[str, tuple[float, float]], threshold: float
-) -> tuple[str | None, bool]:
-    """The first name with the top score, if above the threshold; and whether that is sure.
+) -> tuple[str | None, list[str]]:
+    """The first name with the top score, if that is above the threshold.
 
-    Each score comes with the most by which it could be off.
+    Each score comes with the most by which it could be off. If that leaves the answer open, the
+    names whose scores must be refined are returned too.
     """
-    if all(score + slack <= threshold for score, slack in scores.values()):
-        return None, True
-    top = max(score for score, _ in scores.values())
-    tie = _TIE * abs(top)
-    winner = next(name for name, (score, _) in scores.items() if score >= top - tie)
-    at_least = top - scores[winner][1]
-    rivals = [score + slack for name, (score, slack) in scores.items() if name != winner]
-    return winner, at_least > threshold and all(rival <= at_least + tie for rival in rivals)
-
-
-def _next_starts(fits: Mapping[str | None, Fit], entering: str | None) -> dict[str | None, _Position]:
-    """Guess each trial's next fit: it moves as the current model did when ``entering`` joined."""
-    before, after = fits[None].position, fits[entering].position
-    shift = {term: value - before.get(term, 0.0) for term, value in after.items()}
-    return {
-        name: {t: fit.position.get(t, 0.0) + shift.get(t, 0.0) for t in (*fit.position, *shift)}
-        for name, fit in fits.items()
-        if fit.unique or name is None
-    }
+    bar = max([threshold, *(score - slack - _TIE * abs(score) for score, slack in scores.values())])
+    contenders = [name for name, (score, slack) in scores.items() if score + slack >= bar]
+    if len(contenders) == 1 and bar > threshold:
+        return contenders[0], []
+    return next(iter(contenders), None), [name for name in contenders if scores[name][1]]

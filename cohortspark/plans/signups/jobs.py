@@ -39,12 +39,14 @@ _EXCLUSIONS = {
 
 def _signups(log: DataFrame) -> DataFrame:
     """One row per distinct signup, with the number of its ``copies`` in the log."""
-    k = "from_json(props, 'k bigint', map('allowSingleQuotes', 'false')).k"
-    bounded = f"least(greatest(k, -{_FOREVER_HOURS}), {_FOREVER_HOURS})"
+    # The brackets make the parser read to the end, so that text after the object is an error.
+    field = "try_variant_get(try_parse_json('[' || props || ']'), '$[0].k')"
+    bounded = f"least(greatest(bigint(k), -{_FOREVER_HOURS}), {_FOREVER_HOURS})"
+    hours = f"IF(schema_of_variant(k) = 'BIGINT', {_BASE_OBSERVATION_HOURS} + {bounded}, NULL)"
     return (
         log.where("event_type = 'signup'")
-        .selectExpr("event_id", "user_id", "ts AS started", f"{k} AS k")
-        .withColumn("hours", F.expr(f"nvl2(k, {_BASE_OBSERVATION_HOURS} + {bounded}, NULL)"))
+        .selectExpr("event_id", "user_id", "ts AS started", f"{field} AS k")
+        .withColumn("hours", F.expr(hours))
         .groupBy(*_UNIT)
         .agg(F.count("*").alias("copies"))
     )

@@ -92,7 +92,8 @@ class TableStore:
             periods = periods_of(changes)
             if periods:
                 rows = combine(self._read(name, version, periods), changes)
-                self._commit(name, rows, version, _without(version.folders, periods))
+                untouched = _without(version.folders, periods)
+                self._commit(name, rows.hint("rebalance", PERIOD), version, untouched)
         finally:
             changes.unpersist()
 
@@ -152,9 +153,8 @@ class TableStore:
         if PERIOD not in rows.columns:
             rows.write.parquet(target)
             return {_UNSPLIT: folder}
-        split = rows.withColumn("part", F.col(PERIOD)).hint("rebalance", "part")
-        split.write.partitionBy("part").parquet(target)
-        parts = [part for part in self._folder.names(f"{name}/{folder}") if part.startswith("part=")]
+        rows.withColumn("part", F.col(PERIOD)).write.partitionBy("part").parquet(target)
+        parts = [p for p in self._folder.names(f"{name}/{folder}") if p.startswith("part=")]
         return {part.removeprefix("part="): f"{folder}/{part}" for part in parts}
 
     def _commit(

@@ -83,7 +83,10 @@ _DRUGS = [
     "x" * 3000 + " Amikacin",
 ]
 _CODES = ["4019", "I10", "I159", "I16", "i10", " I10", "40", "3611", "0210", "", None]
-_PROPS = [None, "", "{}", "[1]", '{"k": "30"}', '{"k": 30.5}', '{"k": null}', "{'k': 30}", '{"k": 3']
+_PROPS = [
+    *[None, "", "{}", '{"k": "30"}', '{"k": 30.5}', '{"k": null}', '[{"k": 30}]'],
+    *["{'k': 30}", '{"k": 30', '{"k": 30, "x": }', '{"k": 30} and more', '{"x": [], "k": 30}'],
+]
 
 
 def messy_hospital(stays: int = 300) -> Hospital:
@@ -150,7 +153,7 @@ def messy_hospital(stays: int = 300) -> Hospital:
             hospital.add("icd_codes", admission, kind, draw.choice(_CODES), draw.choice([9, 10, None]))
 
         hours = sometimes(draw.randrange(5, 80), [11, 12, -40, 2**62], 0.1)
-        props = sometimes(f'{{"k": {hours}}}', _PROPS, 0.1)
+        props = sometimes(f'{{"k": {hours}}}', _PROPS, 0.2)
         hospital.add("events", stay, sometimes(start), sometimes(patient), "signup", 1.0, props)
         for _ in range(draw.randrange(14)):
             kind = draw.choice(["view", "view", "purchase", "click", "error", "View", None])
