@@ -49,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("cohortspark").setLevel(logging.INFO)
     try:
         options.action(options)
-    except SchemaError as error:
+    except (SchemaError, FileNotFoundError) as error:
         parser.exit(1, f"{error}\n")
 
 
@@ -66,11 +66,20 @@ def _run(options: argparse.Namespace) -> None:
     spark, job = create_session(options.master), JOBS[options.job]
     offered = {"output": options.output, "spec": options.config}
     accepted = {k: v for k, v in offered.items() if k in inspect.signature(job).parameters}
-    result = job(spark, _sources(spark, options), **accepted)
+    _deliver(job(spark, _sources(spark, options), **accepted), options)
+
+
+def _show(options: argparse.Namespace) -> None:
+    store = TableStore(create_session(options.master), options.output)
+    _deliver(store.read(options.table), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.save:
         result.write.save(options.save, format=options.save_format, header=True)
     else:
-        result.show(options.rows, truncate=False)
+        order = "sort_order" if "sort_order" in result.columns else result.columns[:2]
+        result.orderBy(order).show(options.rows, truncate=False)
 
 
 def _load_labs(options: argparse.Namespace) -> None:
@@ -121,7 +130,8 @@ def _study_file(path: str) -> StudySpec:
 
 
 def _parser() -> argparse.ArgumentParser:
-    session, study, updates, feeds = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    option_groups = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    session, study, result, updates, feeds = option_groups
     session.add_argument("--master", help="Spark master, if not given to spark-submit")
     origin = study.add_mutually_exclusive_group(required=True)
     origin.add_argument("--source", help="folder of source tables")
@@ -130,6 +140,9 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--release", help="name of the database's state, which lets runs resume")
     study.add_argument("--split-layout", action="store_true", help="one source table per concept")
     study.add_argument("--config", type=_study_file, default=DEFAULT, help="JSON study settings")
+    result.add_argument("--save", help="new folder for the result, instead of printing it")
+    result.add_argument("--save-format", default="parquet", choices=["parquet", "csv", "json"])
+    result.add_argument("--rows", type=int, default=100, help="rows to print")
     updates.add_argument("--output", required=True, help="folder of the stored tables")
     updates.add_argument("--period-months", type=int, default=12, help="months per stored period")
     feeds.add_argument("--feeds", required=True, help="folder with a subfolder per event table")
@@ -146,12 +159,12 @@ def _parser() -> argparse.ArgumentParser:
 
     command("list", _list_jobs, "List the jobs that 'run' knows.")
     command("defaults", _print_defaults, "Print the default study settings as JSON.")
-    run = command("run", _run, "Run a job and show or save its result.", session, study)
+    run = command("run", _run, "Run a job and print or save its result.", session, study, result)
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--output", help="folder in which tables are stored and found again")
-    run.add_argument("--save", help="new folder for the result")
-    run.add_argument("--save-format", default="parquet", choices=["parquet", "orc", "csv", "json"])
-    run.add_argument("--rows", type=int, default=100, help="rows to show when not saving")
+    show = command("show", _show, "Print or save a stored table.", session, result)
+    show.add_argument("table")
+    show.add_argument("--output", required=True, help="folder of the stored tables")
     load = command("load-labs", _load_labs, "Load lab results from CSV files.", session, updates)
     load.add_argument("files")
     command("ingest-labs", _ingest_labs, "Store a feed of lab results.", session, updates, feeds)

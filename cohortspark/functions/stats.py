@@ -21,7 +21,8 @@ def two_sided_p(z: str) -> Column:
     the Taylor series takes over.
     """
     x = f"(abs({quoted(z)}) / sqrt(2))"
-    nodes = " + ".join(f"{math.exp(-k * k / 4):.17e} / ({k * k / 4}D + x * x)" for k in range(1, 14))
+    squares = [(k / 2) ** 2 for k in range(1, 14)]
+    nodes = " + ".join(f"{math.exp(-square)!r}D / ({square}D + x * x)" for square in squares)
     erfc = f"""
         CASE WHEN x < 1e-3 THEN 1 - 2 / sqrt(pi()) * (x - x * x * x / 3)
              WHEN x > 30 THEN 0D

@@ -29,11 +29,6 @@ def microsecond_number(time: Column | str) -> Column:
     return _whole_units(F.expr(_ORIGIN), time, "MICROSECOND")
 
 
-def day_number(time: Column | str) -> Column:
-    """Calendar days since 1970."""
-    return F.unix_date(as_column(time).cast("date"))
-
-
 def midnight(day: Column | str) -> Column:
     """00:00 of a date."""
     return as_column(day).cast("timestamp_ntz")

@@ -45,7 +45,8 @@ def balance_table(
     """
     variables = [*continuous, *binary]
     every_place = small_table(units.sparkSession, zip(range(len(variables))), "place int")
-    values = _stacked(units, variables, treatment).unionByName(every_place, allowMissingColumns=True)
+    values = _stacked(units, variables, treatment)
+    values = values.unionByName(every_place, allowMissingColumns=True)
 
     def moments(arm: int, name: str) -> list[Column]:
         value = f"IF(arm = {arm}, value, NULL)"
@@ -57,7 +58,8 @@ def balance_table(
     smd = standardised_difference(*map(F.col, arms.columns[1:]))
     rows = arms.select("*", _variable_name(variables), smd.alias("smd"))
     # There is one row per listed variable, so they can be ranked inside a single array.
-    entry = "struct(coalesce(-round(abs(smd), 9), 1), place, variable, mean_treated, mean_control, smd)"
+    worst_first = "coalesce(-round(abs(smd), 9), 1), place"
+    entry = f"struct({worst_first}, variable, mean_treated, mean_control, smd)"
     return (
         rows.selectExpr(f"sort_array(collect_list({entry})) AS entries")
         .selectExpr("posexplode(entries) AS (rank, entry)")
@@ -73,7 +75,7 @@ def balance_table(
 
 
 def compare_balance(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Two balance tables side by side, judged and ordered by the second."""
+    """Two balance tables side by side, with the verdict and order of the second."""
     earlier = before.selectExpr("variable", "smd AS smd_before")
     return earlier.join(after, "variable").selectExpr(
         "variable", "smd_before", "smd AS smd_after", "balanced", "sort_order"

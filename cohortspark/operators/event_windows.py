@@ -14,12 +14,8 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.times import microsecond_number, plus_hours
 from cohortspark.functions.values import all_of, as_column, quoted
-from cohortspark.operators.measures import Contributions, Measures, merged, summarised
-
-# Up to this many units may share a key before that key is handled by tiles instead of a join.
-MAX_JOINED_UNITS = 64
-
-_MAX_BROADCAST_KEYS = 500_000
+from cohortspark.operators.crowding import Crowding
+from cohortspark.operators.measures import Contributions, Measures, summarised
 
 # A key's events are dealt to slots in spans of this many days. Shorter spans would spread a hot
 # key further, but copy more units to a second slot.
@@ -99,62 +95,38 @@ def window_join(
     return event_slots.join(unit_slots, [on, "_slot"]).where(window.contains(time)).drop("_slot")
 
 
-def crowded_keys(units: DataFrame, on: str, max_units: int = MAX_JOINED_UNITS) -> DataFrame | None:
-    """The values of ``on`` that too many units share for a join, or None. This runs a small job."""
-    crowded = units.groupBy(on).count().where(f"count > {max_units:d}").select(on).dropna()
-    if crowded.isEmpty():
-        return None
-    return F.broadcast(crowded) if crowded.count() <= _MAX_BROADCAST_KEYS else crowded
-
-
 def window_contributions(
     units: DataFrame,
     events: DataFrame,
     measures: Measures,
     *,
     unit: Sequence[str],
-    on: str,
+    on: str | Crowding,
     time: str,
     window: TimeWindow,
     by: Sequence[str] = (),
-    crowded: DataFrame | None,
 ) -> Contributions:
     """What the events in each unit's window contribute, per value of the event columns ``by``.
 
-    The ``unit`` columns identify a unit. Measures may use event columns only. ``crowded`` comes
-    from ``crowded_keys``, for these units or any superset of them.
+    The ``unit`` columns identify a unit, and measures may use event columns only. ``on`` is the
+    shared key, or its ``Crowding`` if that is known already.
     """
-    keys = [*unit, *by]
+    crowding = on if isinstance(on, Crowding) else Crowding.among(units, on)
+    on, keys = crowding.on, [*unit, *by]
 
     def by_join(some_units: DataFrame, some_events: DataFrame) -> Contributions:
         pairs = window_join(some_units, some_events, on=on, time=time, window=window)
         return Contributions.of(pairs, keys, measures)
 
-    if crowded is None:
+    if crowding.keys is None:
         return by_join(units, events)
-    tiles = _event_tiles(events.join(crowded, on, "left_semi"), measures, [on, *by], time)
-    probes = _tile_probes(units.join(crowded, on, "left_semi"), [*unit, on], window)
-    inside = "_tile > shiftright(_before, _shift) AND _tile < shiftright(_beyond, _shift)"
-    by_tiles = probes.join(tiles, [on, "_shift", "_parent"]).where(inside).select(*keys, *measures)
-    others = by_join(units.join(crowded, on, "left_anti"), events.join(crowded, on, "left_anti"))
-    return replace(others, rows=others.rows.union(by_tiles))
-
-
-def window_aggregate(
-    units: DataFrame,
-    events: DataFrame,
-    measures: Measures,
-    *,
-    unit: Sequence[str],
-    on: str,
-    time: str,
-    window: TimeWindow,
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """The measures of each unit's events in its window, for the units that have any."""
-    crowded = None if list(unit) == [on] else crowded_keys(units, on)
-    link = {"unit": unit, "on": on, "time": time, "window": window, "by": by}
-    return merged(window_contributions(units, events, measures, **link, crowded=crowded))
+    crowded_units, other_units = crowding.split(units)
+    crowded_events, other_events = crowding.split(events)
+    tiles = _event_tiles(crowded_events, measures, [on, *by], time)
+    probes = _tile_probes(crowded_units, [*unit, on], window)
+    by_tiles = probes.join(tiles, [on, "_shift", "_parent"]).where("_tile BETWEEN _first AND _last")
+    others = by_join(other_units, other_events)
+    return replace(others, rows=others.rows.union(by_tiles.select(*keys, *measures)))
 
 
 def _span(time: str) -> str:
@@ -174,20 +146,23 @@ def _event_tiles(events: DataFrame, measures: Measures, keys: list[str], time: s
 
 
 def _tile_probes(units: DataFrame, keys: list[str], window: TimeWindow) -> DataFrame:
-    """For each tile size, the parent tiles that hold the two instants just outside the window.
+    """Per unit and tile size: the ``_first`` to ``_last`` tile that lie wholly in the window.
 
-    The window is the disjoint union of those children of these parents that lie wholly inside it.
+    Of these, the unit needs only the ones whose parent tile does not, and such a parent holds one
+    of the two instants just outside the window. Over all sizes they cover the window exactly once.
     """
     before, beyond = F.lit(-_END_OF_TIME), F.lit(_END_OF_TIME)
     if window.start is not None:
         before = microsecond_number(window.start) - int(window.include_start)
     if window.end is not None:
         beyond = microsecond_number(window.end) + 1
-    first, last = (f"shiftright({edge}, _shift + {_TILE_BITS})" for edge in ("_before", "_beyond"))
-    parents = f"IF({first} = {last}, array({first}), array({first}, {last}))"
+    left, right = (f"shiftright({edge}, _shift + {_TILE_BITS})" for edge in ("_before", "_beyond"))
+    parents = f"IF({left} = {right}, array({left}), array({left}, {right}))"
     return (
         units.select(*dict.fromkeys(keys), before.alias("_before"), beyond.alias("_beyond"))
-        .where("_before < _beyond")
         .selectExpr("*", _TILE_SHIFTS)
+        .withColumn("_first", F.expr("shiftright(_before, _shift) + 1"))
+        .withColumn("_last", F.expr("shiftright(_beyond, _shift) - 1"))
+        .where("_first <= _last")
         .selectExpr("*", f"explode({parents}) AS _parent")
     )

@@ -1,6 +1,6 @@
 """Exclusion rules, held as nullable boolean columns, and the reports on them.
 
-A null flag means that the rule could not be judged. It removes the unit just as a true flag does,
+A null flag means that the rule could not be decided. It removes the unit just as a true flag does,
 but is not counted as a hit of that rule. Every report takes a single pass.
 """
 

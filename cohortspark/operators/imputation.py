@@ -40,7 +40,7 @@ _FILLED_COLUMNS = ["key", "block", "values", "gaps", "change"]
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Sweeps end early once the fills' mean squared change, in variances, is below ``tolerance``."""
+    """Sweeps end once the fills' mean squared change, in variances, is below ``tolerance``."""
 
     trees: int = 100
     max_sweeps: int = 10
@@ -57,7 +57,10 @@ class ForestSettings:
 
 
 def impute_by_forests(
-    units: DataFrame, key: str, variables: Sequence[str], settings: ForestSettings = ForestSettings()
+    units: DataFrame,
+    key: str,
+    variables: Sequence[str],
+    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Fill the nulls of the ``variables`` from one another; they become doubles.
 
@@ -126,8 +129,8 @@ def holdout_error(
         {v: F.expr(f"IF(_secrets[{i}] IS NULL, {quoted(v)}, NULL)") for i, v in enumerate(targets)}
     )
     as_array = f"CAST(array({', '.join(map(quoted, targets))}) AS array<double>)"
-    imputed = impute_by_forests(masked.selectExpr("*", f"{as_array} AS _seen"), key, variables, settings)
-    cells = imputed.selectExpr(
+    masked = masked.selectExpr("*", f"{as_array} AS _seen")
+    cells = impute_by_forests(masked, key, variables, settings).selectExpr(
         f"inline(arrays_zip({text_array(targets)}, _secrets, _seen, {as_array}))"
         " AS (variable, secret, seen, filled)"
     )

@@ -161,7 +161,7 @@ class Design:
             for model, start in zip(models, starts or [{}] * len(models), strict=True)
         ]
         for _ in range(_MAX_PASSES):
-            pending = [(model, search) for model, search in zip(models, searches) if not search.done]
+            pending = [(m, search) for m, search in zip(models, searches) if not search.done]
             if not pending:
                 break
             self._advance(pending)

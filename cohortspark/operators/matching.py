@@ -9,7 +9,7 @@ and units with equal scores are collapsed first, so a common score costs nothing
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.functions.values import is_finite, quoted
@@ -21,6 +21,9 @@ from cohortspark.session import small_table
 # Picks a control's closest claimant.
 _CLOSEST = "min(struct(_distance, _treated.id, _treated))"
 
+# One control can be the nearest to most treated units, so its claims are split this many ways.
+_SALTS = 1024
+
 
 class Matching:
     """The treated units' claims on controls, from which matchings of any caliper follow.
@@ -43,6 +46,8 @@ class Matching:
         self._units = units.where(is_finite(score))
         self._key, self._treatment, self._score, self._by = key, treatment, score, list(by)
         columns = ", ".join(map(quoted, [key, treatment, *carry, score]))
+        # Units travel as structs that sort by score, then id. At each score only the first treated
+        # unit and the first control can ever be matched.
         unit = f"struct({quoted(score)} AS score, {quoted(key)} AS id, struct({columns}) AS row)"
         arm = quoted(treatment)
         points = self._units.groupBy(*by, score).agg(
@@ -70,22 +75,26 @@ class Matching:
         )
 
     def matched(self, caliper: float) -> DataFrame:
-        """One row per matched unit, with ``partner_id``. A distance equal to the caliper is allowed."""
+        """One row per matched unit, with ``partner_id``. The caliper is inclusive."""
         valid = self._claims.where(F.col("_distance") <= caliper)
         pairs = valid.groupBy(*self._by, "_control").agg(F.expr(f"{_CLOSEST} AS _winner"))
         both = """inline(array(
             struct(_winner._treated.row AS row, _control.id AS partner_id),
             struct(_control.row AS row, _winner.id AS partner_id)))"""
-        return pairs.selectExpr(*map(quoted, self._by), both).select(*self._by, "row.*", "partner_id")
+        return pairs.selectExpr("*", both).select(*self._by, "row.*", "partner_id")
 
     def nearest_controls(self, caliper: float) -> DataFrame:
         """Every treated unit with its nearest control, however far, and that control's demand."""
-        claims = self._claims.where("_control IS NOT NULL").withColumn("_id", F.col("_control.id"))
-        demand = claims.groupBy(*self._by, "_id").agg(F.sum("_n_treated").alias("n_claimants"))
+        claims = self._claims.where("_control IS NOT NULL").selectExpr(
+            "*", "_control.id AS _id", f"pmod(xxhash64(_treated.id), {_SALTS}) AS _salt"
+        )
+        control, share = [*self._by, "_id"], [*self._by, "_id", "_salt"]
+        all_shares = F.sum(F.sum("_n_treated")).over(Window.partitionBy(*control))
+        demand = claims.groupBy(*share).agg(all_shares.alias("n_claimants"))
         treated = self._units.where(F.col(self._treatment) == 1)
         return (
             treated.select(*self._by, self._key, self._score)
-            .join(claims.join(demand, [*self._by, "_id"]), [*self._by, self._score])
+            .join(claims.join(demand, share), [*self._by, self._score])
             .select(
                 *self._by,
                 self._key,

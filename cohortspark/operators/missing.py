@@ -38,7 +38,7 @@ def kept_variables(shares: DataFrame) -> list[str]:
 
 
 def missing_patterns(units: DataFrame, variables: Sequence[str], *counts: Column) -> DataFrame:
-    """The given aggregates per ``pattern``: the names of a unit's null variables, comma-separated."""
+    """The given aggregates per ``pattern``: a unit's null variables, joined by commas."""
     gaps = ", ".join(f"IF({quoted(name)} IS NULL, '1', '0')" for name in variables)
     per_pattern = units.groupBy(F.expr(f"concat({gaps}) AS _gaps")).agg(*counts)
     names = f"filter({text_array(variables)}, (name, place) -> substr(_gaps, place + 1, 1) = '1')"

@@ -10,6 +10,8 @@ import math
 
 import numpy as np
 
+# Shares of a term's information that the earlier terms leave unexplained. Below the first at the
+# start, the term is redundant; below the second at the end, separation has drained it.
 _REDUNDANT_PIVOT = 1e-10
 _COLLAPSED_PIVOT = 1e-12
 _RIDGE = 1e-14
@@ -38,15 +40,19 @@ class NewtonSearch:
         self._best = -math.inf
         self._step = np.zeros_like(start)
 
-    def advance(self, n: int, likelihood: float, score: np.ndarray, information: np.ndarray) -> None:
+    def advance(
+        self, n: int, likelihood: float, score: np.ndarray, information: np.ndarray
+    ) -> None:
         """Take one step, given the log-likelihood and its two derivatives over ``n`` rows."""
         self.n = n
         if n == 0 or likelihood > _PERFECT_FIT:
             self.position = self.position * _CERTAIN_LOG_ODDS
             self.done = True
         elif self.free is None and self.position.any() and likelihood < -n:
+            # The given start is far worse than none.
             self.position = np.zeros_like(self.position)
         elif likelihood < self._best * (1 + 1e-12):
+            # The last step overshot.
             self._step = self._step / 2
             self.position = self.position - self._step
         else:

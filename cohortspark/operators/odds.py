@@ -20,8 +20,8 @@ def cell_names(outcome: str) -> list[str]:
 
 def cell_counts(treatment: str, outcome: str, weight: str | None = None) -> list[Column]:
     """Aggregates that count the four cells. A null treatment or outcome is in none."""
-    amount = quoted(weight) if weight else "1"
-    cells = [f"{quoted(treatment)} = {t} AND {quoted(outcome)} = {o}" for t in (1, 0) for o in (1, 0)]
+    arm, event, amount = quoted(treatment), quoted(outcome), quoted(weight) if weight else "1"
+    cells = [f"{arm} = {t} AND {event} = {y}" for t in (1, 0) for y in (1, 0)]
     return [
         F.expr(f"coalesce(sum({amount}) FILTER (WHERE {cell}), 0) AS {quoted(name)}")
         for cell, name in zip(cells, cell_names(outcome))
@@ -119,7 +119,8 @@ def interaction_tests(
         "compared_with": [first for first, _ in splits.values()],
     }
     named = [f"{text_array(texts)}[place] AS {column}" for column, texts in labels.items()]
-    return with_estimates(contrasts, "_ratio", "_variance").selectExpr(*named, "n", *ESTIMATE_COLUMNS)
+    tests = with_estimates(contrasts, "_ratio", "_variance")
+    return tests.selectExpr(*named, "n", *ESTIMATE_COLUMNS)
 
 
 def paired_odds_ratio(units: DataFrame, pair: Column, treatment: str, outcome: str) -> DataFrame:

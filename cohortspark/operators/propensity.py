@@ -1,4 +1,4 @@
-"""Uses of a propensity score other than matching: weighting, and judging the score itself."""
+"""Uses of a propensity score other than matching: weighting, and measuring the score itself."""
 
 from collections.abc import Sequence
 
@@ -26,11 +26,11 @@ def weighted_odds_ratios(
     weighted = units.selectExpr("*", f"explode({tilts}) AS (population, _tilt)").withColumn(
         "_w", F.expr(f"try_divide(_tilt, IF({arm} = 1, {p}, 1 - {p}))")
     )
+    cells = [f"{arm} = {t} AND {quoted(outcome)} = {y}" for t in (1, 0) for y in (1, 0)]
+    # The cells are a to d. The suffix 1 marks the sum of a cell's weights, 2 that of their squares.
     sums = [
-        F.expr(
-            f"coalesce(sum(pow(_w, {power})) FILTER (WHERE {arm} = {t} AND {quoted(outcome)} = {y}), 0)"
-        ).alias(f"{cell}{power}")
-        for cell, t, y in (("a", 1, 1), ("b", 1, 0), ("c", 0, 1), ("d", 0, 0))
+        F.expr(f"coalesce(sum(pow(_w, {power})) FILTER (WHERE {cell}), 0) AS {letter}{power}")
+        for letter, cell in zip("abcd", cells)
         for power in (1, 2)
     ]
     variance = " + ".join(f"try_divide({cell}2, {cell}1 * {cell}1)" for cell in "abcd")

@@ -63,7 +63,8 @@ def select_stepwise(
                 unfittable.clear()
             start = fits[entering].position
 
-    rows = [(v, entered.get(v), removed.get(v), v in entered and v not in removed) for v in candidates]
+    selected = entered.keys() - removed.keys()
+    rows = [(name, entered.get(name), removed.get(name), name in selected) for name in candidates]
     schema = "variable string, entered_round int, removed_round int, selected boolean"
     return small_table(frame.sparkSession, rows, schema)
 

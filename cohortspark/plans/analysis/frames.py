@@ -32,11 +32,11 @@ class Analysis:
     def open(
         cls, spark: SparkSession, source: Source, output: str | None, spec: StudySpec = DEFAULT
     ) -> Self:
-        """The analysis kept in the ``output`` folder, or in a new scratch folder if that is None."""
+        """The analysis in the ``output`` folder, or in a new scratch folder if that is None."""
         return cls(StudyTables.open(spark, source, output, spec), spec.analysis)
 
     def stored(self, name: str, build: Callable[[], DataFrame], *inputs: object) -> DataFrame:
-        """A table that depends only on the stage tables, these settings and the given ``inputs``."""
+        """A table that depends only on the stage tables, these settings and the ``inputs``."""
         stamp = hashlib.sha256(f"{self.tables.stamp} {self.spec!r} {inputs!r}".encode()).hexdigest()
         return self.tables.store.ensure(name, stamp, build)
 

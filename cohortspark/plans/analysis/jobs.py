@@ -148,7 +148,7 @@ def propensity_model(
 def propensity_scores(
     spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
 ) -> DataFrame:
-    """Give each stay its probability of being treated, judging by its covariates."""
+    """Give each stay its probability of being treated, given its covariates."""
     return Analysis.open(spark, source, output, spec).on_complete_cases.scores.drop(OUTCOME)
 
 

@@ -102,8 +102,8 @@ class MatchedAnalysis:
 
     def balance(self, stays: DataFrame) -> DataFrame:
         """The balance of all candidate covariates, matched on or not, among the given stays."""
-        spec = self.spec
-        return balance_table(stays, self.treatment, spec.continuous, spec.binary, spec.max_imbalance)
+        roles = self.spec.continuous, self.spec.binary
+        return balance_table(stays, self.treatment, *roles, self.spec.max_imbalance)
 
     def overlap(self, bins: int) -> DataFrame:
         """The stays of each arm, all and matched, in equally wide bins of the score."""

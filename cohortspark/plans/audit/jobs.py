@@ -102,7 +102,9 @@ def drug_frequencies(spark: SparkSession, source: Source) -> DataFrame:
     return with_descending_rank(checkpoint(use), "n_orders", "use_rank")
 
 
-def approx_lab_quantiles(spark: SparkSession, source: Source, rank_error: float = 0.001) -> DataFrame:
+def approx_lab_quantiles(
+    spark: SparkSession, source: Source, rank_error: float = 0.001
+) -> DataFrame:
     """Profile each lab test's values by quantiles whose rank is off by at most that share."""
     sources = Sources.of(spark, source)
     values = sources.read("labevents", "itemid", "valuenum").where(is_finite("valuenum"))
@@ -117,7 +119,7 @@ def approx_lab_quantiles(spark: SparkSession, source: Source, rank_error: float
 def approx_lab_patient_counts(
     spark: SparkSession, source: Source, relative_error: float = 0.015
 ) -> DataFrame:
-    """Estimate how many patients had each lab test per year, to judge if a study is feasible.
+    """Estimate how many patients had each lab test per year, to see if a study is feasible.
 
     The sketch has a fixed size and ignores order and repeats, so patients are never shuffled.
     """

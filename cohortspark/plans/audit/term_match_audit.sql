@@ -4,7 +4,8 @@ WITH classes(term_class, source, terms) AS (
            ('vasopressor', 'inputevents',
             'norepinephrine|epinephrine|dopamine|phenylephrine|vasopressin'),
            ('loop_diuretics', 'prescriptions', 'furosemide|bumetanide|torsemide|ethacrynic'),
-           ('nephrotoxic_antibiotics', 'prescriptions', 'vancomycin|gentamicin|tobramycin|amikacin'),
+           ('nephrotoxic_antibiotics', 'prescriptions',
+            'vancomycin|gentamicin|tobramycin|amikacin'),
            ('insulin', 'prescriptions', 'insulin'),
            ('platelet_infusion', 'inputevents', 'platelet'),
            ('cabg', 'icd_codes', 'coronary artery bypass')

@@ -68,18 +68,55 @@ _COMORBIDITIES = {
 }
 
 # The column order of the covariate table. Co-treatments that a study adds come after these.
-_LAYOUT = """weight heart_failure ami ckd diabetes hypertension sofa sapsii cci heart_rate
-    systolic diastolic respiratory_rate temperature spo2 creatinine bun platelet wbc rdw hemoglobin
-    hematocrit glucose calcium bicarbonate sodium potassium chloride inr pt ptt urine_output_24h
-    ventilation vasopressor loop_diuretics nephrotoxic_antibiotics cabg insulin platelet_infusion
-    egfr""".split()
+_LAYOUT = (
+    "weight",
+    "heart_failure",
+    "ami",
+    "ckd",
+    "diabetes",
+    "hypertension",
+    "sofa",
+    "sapsii",
+    "cci",
+    "heart_rate",
+    "systolic",
+    "diastolic",
+    "respiratory_rate",
+    "temperature",
+    "spo2",
+    "creatinine",
+    "bun",
+    "platelet",
+    "wbc",
+    "rdw",
+    "hemoglobin",
+    "hematocrit",
+    "glucose",
+    "calcium",
+    "bicarbonate",
+    "sodium",
+    "potassium",
+    "chloride",
+    "inr",
+    "pt",
+    "ptt",
+    "urine_output_24h",
+    "ventilation",
+    "vasopressor",
+    "loop_diuretics",
+    "nephrotoxic_antibiotics",
+    "cabg",
+    "insulin",
+    "platelet_infusion",
+    "egfr",
+)
 
 
 def covariate_columns(spec: CohortSpec) -> list[str]:
     """The columns of the covariate table, after the stay's id."""
     cotreatments = [drugs.column for drugs in spec.cotreatments]
     unused = {drugs.column for drugs in COTREATMENTS}.difference(cotreatments)
-    return [name for name in dict.fromkeys(_LAYOUT + cotreatments) if name not in unused]
+    return [name for name in dict.fromkeys([*_LAYOUT, *cotreatments]) if name not in unused]
 
 
 def first_day_chart(study: Study) -> DataFrame:
@@ -120,7 +157,7 @@ def admission_history(study: Study) -> DataFrame:
 
 def recorded_features(study: Study, stays: DataFrame) -> DataFrame:
     """Every stay with the covariates that the hospital has already summarised."""
-    with_history = attach(stays, ["hadm_id"], comorbidities(study).rows)
+    with_history = study.attach_admissions(stays, comorbidities(study).rows)
     features = attach(with_history, ["stay_id"], first_day_chart(study))
     present = set(features.columns)
     return features.selectExpr("stay_id", *(name for name in _LAYOUT if name in present))
@@ -128,7 +165,7 @@ def recorded_features(study: Study, stays: DataFrame) -> DataFrame:
 
 def with_covariates(study: Study, cohort: DataFrame, history: DataFrame) -> DataFrame:
     """Complete the covariates of stays that carry their RDW, doses and ventilation start."""
-    stays = attach(attach(cohort, ["hadm_id"], history), ["stay_id"], first_day_chart(study))
+    stays = attach(study.attach_admissions(cohort, history), ["stay_id"], first_day_chart(study))
     treatments = ["cabg", *(drugs.column for drugs in study.spec.cotreatments)]
     stays = zero_filled(with_ventilation(study, stays), treatments)
     return stays.withColumnRenamed("egfr_baseline", "egfr")

@@ -139,7 +139,7 @@ def followup_coverage(spark: SparkSession, source: Source, spec: StudySpec = DEF
 def hypertension_flag(spark: SparkSession, source: Source, spec: StudySpec = DEFAULT) -> DataFrame:
     """Flag hypertension by diagnosis code for every stay; null where nothing was diagnosed."""
     study = Study.open(spark, source, spec)
-    stays = attach(study.stays(), ["hadm_id"], merged(covariates.hypertension(study)))
+    stays = study.attach_admissions(study.stays(), merged(covariates.hypertension(study)))
     return stays.select("stay_id", "hypertension")
 
 
@@ -148,7 +148,7 @@ def bypass_surgery_flag(
 ) -> DataFrame:
     """Flag coronary bypass surgery by procedure title, for every stay."""
     study = Study.open(spark, source, spec)
-    stays = attach(study.stays(), ["hadm_id"], merged(covariates.bypass_surgery(study)))
+    stays = study.attach_admissions(study.stays(), merged(covariates.bypass_surgery(study)))
     return zero_filled(stays, ["cabg"]).select("stay_id", "cabg")
 
 

@@ -45,9 +45,10 @@ def every_baseline_test(study: Study, stays: DataFrame) -> DataFrame:
     """Per stay and lab item: the number of baseline results, the earliest one and the extremes."""
     columns = ("labevent_id", "subject_id", "itemid", "charttime", "valuenum")
     results = study.sources.read("labevents", *columns).where(is_finite("valuenum")).distinct()
+    result = F.expr("struct(charttime AS earliest_time, valuenum AS earliest_value)")
     measures = {
         "n_results": total(F.lit(1)),
-        "earliest": lowest(F.expr("struct(charttime AS earliest_time, valuenum AS earliest_value)")),
+        "earliest": lowest(result),
         "lowest_value": lowest("valuenum"),
         "highest_value": highest("valuenum"),
     }

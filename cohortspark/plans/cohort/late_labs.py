@@ -21,7 +21,7 @@ _COHORT = "current_cohort"
 
 
 def is_late(hours: int = 24) -> Column:
-    """Whether a lab result was reported more than that many hours after it was drawn; never null."""
+    """Whether a lab result was reported over that many hours after it was drawn; never null."""
     return (F.col("storetime") > plus_hours("charttime", hours)).eqNullSafe(True)
 
 

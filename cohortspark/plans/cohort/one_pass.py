@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame
 from cohortspark.operators.features import zero_filled
 from cohortspark.operators.measures import Contributions, merged
 from cohortspark.plans.cohort import selection
-from cohortspark.plans.cohort.covariates import admission_history, covariate_columns, with_covariates
+from cohortspark.plans.cohort.covariates import (
+    admission_history,
+    covariate_columns,
+    with_covariates,
+)
 from cohortspark.plans.cohort.doses import baseline_doses, exposure_columns, with_treatment
 from cohortspark.plans.cohort.kidneys import OUTCOME_COLUMNS, staging, with_outcome
 from cohortspark.plans.cohort.labs import CREATININE, RDW, baseline_labs

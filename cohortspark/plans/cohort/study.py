@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.functions.times import plus_hours
-from cohortspark.operators.event_windows import TimeWindow, crowded_keys, window_contributions
+from cohortspark.operators.crowding import Crowding
+from cohortspark.operators.event_windows import TimeWindow, window_contributions
 from cohortspark.operators.measures import Contributions, Measures
 from cohortspark.plans.spec import DEFAULT, CohortSpec, StudySpec
 from cohortspark.sources.tables import Source, Sources
@@ -28,7 +29,7 @@ class Study:
     sources: Sources
     spec: CohortSpec = DEFAULT.cohort
     landmarks: tuple[int, ...] = ()
-    _crowded: dict[str, DataFrame | None] = field(default_factory=dict, repr=False)
+    _crowding: dict[str, Crowding] = field(default_factory=dict, repr=False)
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source, spec: StudySpec = DEFAULT) -> Self:
@@ -88,7 +89,24 @@ class Study:
         by: Sequence[str] = (),
     ) -> Contributions:
         """What each stay's baseline events contribute to the measures."""
-        if on != "stay_id" and on not in self._crowded:
-            self._crowded[on] = crowded_keys(self.sources.read("icustay_detail", on), on)
-        link = {"unit": self.unit, "on": on, "time": time, "window": self.baseline, "by": by}
-        return window_contributions(stays, events, measures, **link, crowded=self._crowded.get(on))
+        return window_contributions(
+            stays,
+            events,
+            measures,
+            unit=self.unit,
+            on=self._crowding_of(on),
+            time=time,
+            window=self.baseline,
+            by=by,
+        )
+
+    def attach_admissions(self, stays: DataFrame, admissions: DataFrame) -> DataFrame:
+        """Give each stay the columns of its admission's row, or nulls if there is none."""
+        return self._crowding_of("hadm_id").attach(stays, admissions, "stay_id")
+
+    def _crowding_of(self, on: str) -> Crowding:
+        if on == "stay_id":
+            return Crowding(on)
+        if on not in self._crowding:
+            self._crowding[on] = Crowding.among(self.sources.read("icustay_detail", on), on)
+        return self._crowding[on]

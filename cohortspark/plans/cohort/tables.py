@@ -16,6 +16,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortspark import __version__
 from cohortspark.plans.cohort import one_pass, selection
 from cohortspark.plans.cohort.covariates import covariates
 from cohortspark.plans.cohort.doses import exposure
@@ -47,10 +48,10 @@ class StudyTables:
 
     @cached_property
     def stamp(self) -> str:
-        """Identifies the definitions and the state of the sources; a scratch run has no past."""
+        """Identifies the code, definitions and state of the sources. A scratch run has no past."""
         if self.store.is_scratch:
             return uuid.uuid4().hex
-        inputs = f"{self.study.spec!r} {self.study.sources.version(HOSPITAL_SCHEMAS)}"
+        inputs = f"{__version__} {self.study.spec!r} {self.study.sources.version(HOSPITAL_SCHEMAS)}"
         return hashlib.sha256(inputs.encode()).hexdigest()
 
     def stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -117,7 +118,7 @@ class StudyTables:
                 f"but the stored cohort has {cohort_size}."
             )
         if self.analysis_table.count() != cohort_size:
-            raise RuntimeError("Repeated keys in a source have multiplied rows; see source_key_check.")
+            raise RuntimeError("Repeated source keys have multiplied rows; run source_key_check.")
         treatment = self.study.spec.treatment
         return self.analysis_table.selectExpr(
             "count(*) AS n_final",

@@ -1,4 +1,4 @@
-"""All timed events of the stays in one table, for chart review and for designing new variables."""
+"""All timed events of the stays in one table, for reading cases and designing new variables."""
 
 from functools import reduce
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.functions.times import elapsed_hours
+from cohortspark.functions.values import any_of, indicator
 from cohortspark.operators.balance import category_balance
 from cohortspark.operators.measures import lowest, merged
 from cohortspark.operators.odds import odds_ratios, odds_ratios_by_exposure, odds_ratios_by_level
@@ -54,17 +55,16 @@ def exposure_source_sensitivity(
         ]
         for name in (ORDERS, INFUSIONS)
     )
-    ordered, infused = (" | ".join(["0", *(d.column for d in side)]) for side in (orders, infusions))
+    ordered, infused = (any_of(F.col(d.column) == 1 for d in side) for side in (orders, infusions))
     definitions = {
         ORDERS: ordered,
         INFUSIONS: infused,
-        "either": f"({ordered}) | ({infused})",
-        "both": f"({ordered}) & ({infused})",
+        "either": ordered | infused,
+        "both": ordered & infused,
     }
-    pairs = ", ".join(f"'{name}', {treated}" for name, treated in definitions.items())
-    stays = followed_cohort(Study.open(spark, source, spec), orders + infusions).selectExpr(
-        OUTCOME, f"explode(map({pairs})) AS (definition, treated)"
-    )
+    arms = [indicator(treated).alias(name) for name, treated in definitions.items()]
+    cohort = followed_cohort(Study.open(spark, source, spec), orders + infusions)
+    stays = cohort.unpivot(OUTCOME, arms, "definition", "treated")
     listed = small_table(spark, zip(definitions), "definition string")
     return odds_ratios(stays, "treated", OUTCOME, by=["definition"], groups=listed).drop("n")
 

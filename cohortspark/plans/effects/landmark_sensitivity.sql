@@ -10,9 +10,11 @@ WITH candidates AS (
            (SELECT first(valuenum ORDER BY charttime, valuenum)
             FROM labevents e JOIN d_items USING (itemid)
             WHERE e.subject_id = s.subject_id AND charttime BETWEEN icu_intime AND landmark
-              AND lower(label) = 'creatinine' AND valuenum > 0 AND isfinite(valuenum)) / knot AS ratio,
+              AND lower(label) = 'creatinine' AND valuenum > 0 AND isfinite(valuenum)
+           ) / knot AS ratio,
            (SELECT max((aki_stage >= 1) IS TRUE)::INT FROM kdigo_stages e
-            WHERE e.stay_id = s.stay_id AND charttime > landmark AND charttime <= icu_outtime) AS aki,
+            WHERE e.stay_id = s.stay_id AND charttime > landmark AND charttime <= icu_outtime
+           ) AS aki,
            EXISTS (FROM doses e
                    WHERE e.stay_id = s.stay_id AND starttime BETWEEN icu_intime AND landmark
                      AND regexp_matches(name, 'labetalol|metoprolol|esmolol')) AS treated

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.functions.times import midnight, plus_hours
-from cohortspark.operators.event_windows import TimeWindow, crowded_keys, window_contributions
+from cohortspark.operators.crowding import Crowding
+from cohortspark.operators.event_windows import TimeWindow, window_contributions
 from cohortspark.operators.exclusions import apply_exclusions, attrition
 from cohortspark.operators.measures import Contributions, Measures, lowest, merged, occurs, total
 from cohortspark.operators.odds import odds_ratios
@@ -57,10 +58,12 @@ def _flagged_signups(spark: SparkSession, source: Source) -> DataFrame:
     log = Sources.of(spark, source).read("events")
     signups = materialise(_signups(log))
     events = log.selectExpr("user_id", "ts", "event_type", "nanvl(value, NULL) AS value")
-    link = {"unit": _UNIT, "on": "user_id", "time": "ts", "crowded": crowded_keys(signups, "user_id")}
+    users = Crowding.among(signups, "user_id")
 
     def within(window: TimeWindow, measures: Measures) -> Contributions:
-        return window_contributions(signups, events, measures, window=window, **link)
+        return window_contributions(
+            signups, events, measures, unit=_UNIT, on=users, time="ts", window=window
+        )
 
     baseline = TimeWindow.first_hours("started", _BASELINE_HOURS)
     follow_up = TimeWindow.after(baseline.end, plus_hours("started", F.col("hours")))

@@ -66,17 +66,66 @@ COTREATMENTS = (
 )
 
 # The ICD-9 and ICD-10 categories of hypertensive disease.
-HYPERTENSION_PREFIXES = tuple("401 402 403 404 405 I10 I11 I12 I13 I14 I15".split())
+HYPERTENSION_PREFIXES = (
+    "401",
+    "402",
+    "403",
+    "404",
+    "405",
+    "I10",
+    "I11",
+    "I12",
+    "I13",
+    "I14",
+    "I15",
+)
 
 # The candidate confounders. Their order breaks ties in every report and model.
-CONTINUOUS_COVARIATES = tuple(
-    """age weight heart_rate systolic diastolic respiratory_rate temperature spo2 sofa sapsii cci
-    creatinine bun platelet wbc rdw hemoglobin hematocrit glucose calcium bicarbonate sodium
-    potassium chloride inr pt ptt urine_output_24h egfr""".split()
+CONTINUOUS_COVARIATES = (
+    "age",
+    "weight",
+    "heart_rate",
+    "systolic",
+    "diastolic",
+    "respiratory_rate",
+    "temperature",
+    "spo2",
+    "sofa",
+    "sapsii",
+    "cci",
+    "creatinine",
+    "bun",
+    "platelet",
+    "wbc",
+    "rdw",
+    "hemoglobin",
+    "hematocrit",
+    "glucose",
+    "calcium",
+    "bicarbonate",
+    "sodium",
+    "potassium",
+    "chloride",
+    "inr",
+    "pt",
+    "ptt",
+    "urine_output_24h",
+    "egfr",
 )
-BINARY_COVARIATES = tuple(
-    """gender_male heart_failure ami ckd hypertension diabetes ventilation vasopressor
-    loop_diuretics nephrotoxic_antibiotics cabg insulin platelet_infusion""".split()
+BINARY_COVARIATES = (
+    "gender_male",
+    "heart_failure",
+    "ami",
+    "ckd",
+    "hypertension",
+    "diabetes",
+    "ventilation",
+    "vasopressor",
+    "loop_diuretics",
+    "nephrotoxic_antibiotics",
+    "cabg",
+    "insulin",
+    "platelet_infusion",
 )
 
 

@@ -1,5 +1,6 @@
 """The shared folder where intermediate results outlive the executors that computed them."""
 
+import atexit
 import tempfile
 import threading
 import uuid
@@ -22,12 +23,19 @@ def shared_folder(spark: SparkSession) -> str:
         if not folder:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach.")
-            folder = tempfile.mkdtemp(prefix="cohortspark-")
+            folder = _temporary_folder()
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def _temporary_folder() -> str:
+    """A new local folder that goes away with this process."""
+    folder = tempfile.TemporaryDirectory(prefix="cohortspark-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the shared folder."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
@@ -40,7 +48,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def materialise(frame: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: later steps know its size and read only their columns."""
+    """Like ``checkpoint``, but as Parquet, so that later steps know its size and prune it."""
     spark = frame.sparkSession
     folder = new_scratch_folder(spark, "table")
     frame.write.parquet(folder)

@@ -4,25 +4,44 @@ Critical-care research databases often hold 21 narrow tables where the study dec
 here put them together, so that every job runs on them without the data being copied.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.session import small_table
 from cohortspark.sources.schemas import HOSPITAL_SCHEMAS, SCHEMAS, ddl
-from cohortspark.sources.tables import SchemaError, Sources
+from cohortspark.sources.tables import Sources
 
 # The one-row-per-stay tables behind first_day_summary, with the columns taken from each.
 FIRST_DAY_TABLES = {
-    "first_day_weight": "weight_admit",
-    "first_day_sofa": "sofa",
-    "sapsii": "sapsii",
-    "first_day_vitalsign": "heart_rate_min sbp_min dbp_min resp_rate_min temperature_min spo2_min",
-    "first_day_lab": """creatinine_min bun_min platelets_min wbc_min hemoglobin_min hematocrit_min
-        glucose_min calcium_min bicarbonate_min sodium_min potassium_min chloride_min inr_min pt_min
-        ptt_min""",
-    "first_day_urine_output": "urineoutput",
+    "first_day_weight": ("weight_admit",),
+    "first_day_sofa": ("sofa",),
+    "sapsii": ("sapsii",),
+    "first_day_vitalsign": (
+        "heart_rate_min",
+        "sbp_min",
+        "dbp_min",
+        "resp_rate_min",
+        "temperature_min",
+        "spo2_min",
+    ),
+    "first_day_lab": (
+        "creatinine_min",
+        "bun_min",
+        "platelets_min",
+        "wbc_min",
+        "hemoglobin_min",
+        "hematocrit_min",
+        "glucose_min",
+        "calcium_min",
+        "bicarbonate_min",
+        "sodium_min",
+        "potassium_min",
+        "chloride_min",
+        "inr_min",
+        "pt_min",
+        "ptt_min",
+    ),
+    "first_day_urine_output": ("urineoutput",),
 }
 _OTHER_TABLES = (
     "rrt",
@@ -33,7 +52,7 @@ _OTHER_TABLES = (
     "complete_blood_count",
 )
 
-# RDW comes from the blood counts alone. It joins the lab results under an item of its own.
+# RDW comes from the blood counts alone. It joins the lab results with negative ids.
 _RDW_ITEM = -1
 
 _NUMERIC = {"tinyint", "smallint", "int", "bigint", "float", "double", "decimal"}
@@ -42,58 +61,70 @@ _NUMERIC = {"tinyint", "smallint", "int", "bigint", "float", "double", "decimal"
 def from_split_tables(tables: Sources) -> Sources:
     """The study's sources as views over narrow tables. Numbers are cast to the declared types."""
 
-    def part(name: str) -> DataFrame:
-        table = tables.open(name)
-        if table is None:
-            raise SchemaError(f"Unusable source tables: table {name} is absent")
-        return table
-
-    def first_day_summary() -> DataFrame:
-        blocks = [part(name).select("stay_id", *c.split()) for name, c in FIRST_DAY_TABLES.items()]
-        stays = part("icustay_detail").select("stay_id")
-        return reduce(lambda left, right: left.join(right, "stay_id", "left"), blocks, stays)
-
-    def organ_support() -> DataFrame:
-        dialysis = part("rrt").select("stay_id", "charttime", "dialysis_active")
-        episodes = part("ventilation").selectExpr(
-            "stay_id", "starttime AS charttime", "ventilation_status"
-        )
-        return dialysis.unionByName(episodes, allowMissingColumns=True)
-
-    def icd_codes() -> DataFrame:
-        diagnoses = part("diagnoses_icd").withColumn("code_kind", F.lit("diagnosis"))
-        procedures = part("procedures_icd").withColumn("code_kind", F.lit("procedure"))
-        return diagnoses.unionByName(procedures, allowMissingColumns=True)
-
-    def labevents() -> DataFrame:
-        counts = part("complete_blood_count").where("rdw IS NOT NULL")
-        widths = counts.selectExpr(
-            "xxhash64(subject_id, charttime, rdw) | shiftleft(1L, 63) AS labevent_id",
-            "subject_id",
-            f"{_RDW_ITEM} AS itemid",
-            "charttime",
-            "rdw AS valuenum",
-        )
-        return part("labevents").unionByName(widths, allowMissingColumns=True)
-
-    def d_items() -> DataFrame:
-        tests = part("d_labitems").where("lower(label) IS DISTINCT FROM 'rdw'")
-        return (
-            small_table(tables.spark, [(_RDW_ITEM, "RDW", "labevents")], ddl("d_items"))
-            .union(tests.selectExpr("itemid", "label", "'labevents'"))
-            .union(part("d_items").selectExpr("itemid", "label", "'inputevents'"))
-        )
-
-    views = {f.__name__: f for f in (first_day_summary, organ_support, icd_codes, labevents, d_items)}
-
     def load(name: str) -> DataFrame | None:
-        table = views[name]() if name in views else tables.open(name)
+        table = _VIEWS[name](tables) if name in _VIEWS else tables.open(name)
         return None if table is None else _with_declared_numbers(table, SCHEMAS[name])
 
     everything = [*HOSPITAL_SCHEMAS, *FIRST_DAY_TABLES, *_OTHER_TABLES]
     return Sources(tables.spark, load, lambda _: tables.version(everything))
 
 
+def _part(tables: Sources, name: str) -> DataFrame:
+    tables.check({name: ()})
+    return tables.open(name)
+
+
+def _first_day_summary(tables: Sources) -> DataFrame:
+    stays = _part(tables, "icustay_detail").select("stay_id")
+    for name, columns in FIRST_DAY_TABLES.items():
+        stays = stays.join(_part(tables, name).select("stay_id", *columns), "stay_id", "left")
+    return stays
+
+
+def _organ_support(tables: Sources) -> DataFrame:
+    dialysis = _part(tables, "rrt").select("stay_id", "charttime", "dialysis_active")
+    episodes = _part(tables, "ventilation").selectExpr(
+        "stay_id", "starttime AS charttime", "ventilation_status"
+    )
+    return dialysis.unionByName(episodes, allowMissingColumns=True)
+
+
+def _icd_codes(tables: Sources) -> DataFrame:
+    diagnoses = _part(tables, "diagnoses_icd").withColumn("code_kind", F.lit("diagnosis"))
+    procedures = _part(tables, "procedures_icd").withColumn("code_kind", F.lit("procedure"))
+    return diagnoses.unionByName(procedures, allowMissingColumns=True)
+
+
+def _labevents(tables: Sources) -> DataFrame:
+    counts = _part(tables, "complete_blood_count").where("rdw IS NOT NULL")
+    widths = counts.selectExpr(
+        "xxhash64(subject_id, charttime, rdw) | shiftleft(1L, 63) AS labevent_id",
+        "subject_id",
+        f"{_RDW_ITEM} AS itemid",
+        "charttime",
+        "rdw AS valuenum",
+    )
+    return _part(tables, "labevents").unionByName(widths, allowMissingColumns=True)
+
+
+def _d_items(tables: Sources) -> DataFrame:
+    tests = _part(tables, "d_labitems").where("lower(label) IS DISTINCT FROM 'rdw'")
+    return (
+        small_table(tables.spark, [(_RDW_ITEM, "RDW", "labevents")], ddl("d_items"))
+        .union(tests.selectExpr("itemid", "label", "'labevents'"))
+        .union(_part(tables, "d_items").selectExpr("itemid", "label", "'inputevents'"))
+    )
+
+
+_VIEWS = {
+    "first_day_summary": _first_day_summary,
+    "organ_support": _organ_support,
+    "icd_codes": _icd_codes,
+    "labevents": _labevents,
+    "d_items": _d_items,
+}
+
+
 def _with_declared_numbers(table: DataFrame, declared: dict[str, str]) -> DataFrame:
     return table.withColumns(
         {

@@ -61,6 +61,15 @@ class TableStore:
         """Whether a write of the table has ever finished."""
         return self._current(name) is not None
 
+    def names(self) -> list[str]:
+        """The names of all finished tables."""
+        return [name for name in self._folder.names("") if self.exists(name)]
+
+    def create_views(self) -> None:
+        """Let ``spark.sql`` query every table, as it is now, under its name."""
+        for name in self.names():
+            self.read(name).createOrReplaceTempView(name)
+
     def locations(self, name: str) -> list[str]:
         """The plain Parquet folders that hold the table now, for other tools to read."""
         return self._locations(name, self._require(name))

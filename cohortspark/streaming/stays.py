@@ -49,7 +49,7 @@ class LiveStudy:
         return self.store.read(name).drop(PERIOD)
 
     def track_creatinine(self, lab_results: DataFrame) -> StreamingQuery:
-        """Keep each stay's baseline creatinine; a late result that was drawn earlier replaces it."""
+        """Keep each stay's baseline creatinine; a late but earlier result replaces it."""
         stays, columns = self._by_period(self.study.stays()), ("charttime", "baseline_creat")
 
         def summarise(batch: DataFrame) -> DataFrame:
@@ -71,8 +71,8 @@ class LiveStudy:
             study = self.study.replacing(
                 prescriptions=batch.where("is_order"), inputevents=batch.where("NOT is_order")
             )
-            dosed = stays.join(merged(*baseline_doses(study, stays, drugs)), "stay_id")
-            return zero_filled(dosed, flags).selectExpr("stay_id", "first_dose_time", *flags, PERIOD)
+            found = zero_filled(merged(*baseline_doses(study, stays, drugs)), flags)
+            return stays.join(found, "stay_id").select("stay_id", "first_dose_time", *flags, PERIOD)
 
         merges = _each("min", "first_dose_time") + _each("max", *flags)
         return self._track(EXPOSURE, doses, summarise, merges)
@@ -83,8 +83,8 @@ class LiveStudy:
 
         def summarise(batch: DataFrame) -> DataFrame:
             found = merged(staging(self.study.replacing(kdigo_stages=batch), stays))
-            assessed = with_outcome(self.study, stays.join(found.where("followed_up = 1"), "stay_id"))
-            return assessed.selectExpr("stay_id", *OUTCOME_COLUMNS, PERIOD)
+            assessed = stays.join(found.where("followed_up = 1"), "stay_id")
+            return with_outcome(self.study, assessed).select("stay_id", *OUTCOME_COLUMNS, PERIOD)
 
         # An injury precedes discharge, so finding one can only shorten the time at risk.
         merges = _each("max", OUTCOME, "max_aki_stage")
@@ -94,7 +94,7 @@ class LiveStudy:
     def track_funnel(self, assessments: DataFrame) -> StreamingQuery:
         """Keep the selection funnel, as assessments move stays into and out of the cohort.
 
-        The five rules that don't involve assessments are judged once, at the first start.
+        The five rules that don't involve assessments are applied once, at the first start.
         """
         columns = ("stay_id", "icu_intime", "icu_outtime", *selection.EXCLUSIONS, PERIOD)
         revised = {

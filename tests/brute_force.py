@@ -88,7 +88,8 @@ def stepwise(frame, outcome, forced, candidates, p_enter=0.1, p_remove=0.1) -> l
         present = p_values([v for v in entered if v not in removed])
         if max(present.values(), default=0) > p_remove:
             removed[max(present, key=present.get)] = step
-    return [(v, entered.get(v), removed.get(v), v in entered and v not in removed) for v in candidates]
+    selected = set(entered) - set(removed)
+    return [(v, entered.get(v), removed.get(v), v in selected) for v in candidates]
 
 
 def in_order_of_entry(selection: list[tuple]) -> list[str]:

@@ -32,6 +32,11 @@ def small_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def messy_data(tmp_path_factory):
     return messy_hospital().write(tmp_path_factory.mktemp("messy"))

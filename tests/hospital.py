@@ -75,6 +75,7 @@ class Hospital:
         return str(folder)
 
 
+_WITH_REPEATS = ["labevents", "kdigo_stages", "prescriptions", "inputevents", "icd_codes", "events"]
 _ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -1.0]
 _LABELS = ["CREATININE", "Creatinine ", "rdw", None, "NorEpinephrine", "Insulin", "Labetalol"]
 _DRUGS = [
@@ -129,7 +130,8 @@ def messy_hospital(stays: int = 300) -> Hospital:
             first_icu_stay=sometimes(True, [False, None]),
         )
         if sometimes(True):
-            hospital.add("sepsis3", stay, patient, near(start, end), 3, sometimes(True, [False, None]))
+            septic = sometimes(True, [False, None])
+            hospital.add("sepsis3", stay, patient, near(start, end), 3, septic)
         if sometimes(True):
             values = [sometimes(round(draw.gauss(50, 9)), _ODD_NUMBERS) for _ in range(23)]
             hospital.add("first_day_summary", stay, values[0], stay % 9, sometimes(30), *values[1:])
@@ -146,11 +148,13 @@ def messy_hospital(stays: int = 300) -> Hospital:
             hospital.add("kdigo_stages", stay, time, sometimes(0, [1, 2, 3, 4, None], risk))
         for _ in range(draw.randrange(4)):
             status = draw.choice(["InvasiveVent", "invasivevent", "NonInvasiveVent", None])
-            hospital.add("organ_support", stay, near(start, end), sometimes(0, [1, None], 0.1), status)
-            hospital.add("inputevents", stay, draw.choice([3, 4, 8, 9, 10, 11, 99]), near(start, end))
+            dialysis, item = sometimes(0, [1, None], 0.1), draw.choice([3, 4, 8, 9, 10, 11, 99])
+            hospital.add("organ_support", stay, near(start, end), dialysis, status)
+            hospital.add("inputevents", stay, item, near(start, end))
             hospital.add("prescriptions", admission, near(start, end), draw.choice(_DRUGS))
             kind = draw.choice(["diagnosis", "diagnosis", "procedure", "Diagnosis"])
-            hospital.add("icd_codes", admission, kind, draw.choice(_CODES), draw.choice([9, 10, None]))
+            code, version = draw.choice(_CODES), draw.choice([9, 10, None])
+            hospital.add("icd_codes", admission, kind, code, version)
 
         hours = sometimes(draw.randrange(5, 80), [11, 12, -40, 2**62], 0.1)
         props = sometimes(f'{{"k": {hours}}}', _PROPS, 0.2)
@@ -161,7 +165,7 @@ def messy_hospital(stays: int = 300) -> Hospital:
             time = near(start, hour(12 + min(hours, 99), start))
             hospital.add("events", stay, time, sometimes(patient), kind, value)
 
-    for table in ("labevents", "kdigo_stages", "prescriptions", "inputevents", "icd_codes", "events"):
+    for table in _WITH_REPEATS:
         rows = hospital.rows[table]
         rows += draw.choices(rows, k=len(rows) // 10)
         draw.shuffle(rows)

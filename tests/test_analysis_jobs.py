@@ -97,7 +97,10 @@ def test_confounder_screen(run, frame):
 def test_nearest_controls_and_pairs(run, scored, sample):
     claims = brute_force.claims(scored.stay_id, scored.beta_blocker, scored.pscore)
     score, wanted = dict(zip(scored.stay_id, scored.pscore)), [c for _, c in claims.values()]
-    nearest = [(s, score[s], c, score[c], d <= 0.018, wanted.count(c)) for s, (d, c) in claims.items()]
+    nearest = [
+        (stay, score[stay], control, score[control], distance <= 0.018, wanted.count(control))
+        for stay, (distance, control) in claims.items()
+    ]
     assert_close(run(jobs.nearest_control), nearest)
     assert_close(run(jobs.caliper_match), sample)
 
@@ -113,7 +116,10 @@ def test_caliper_sensitivity(run, scored):
 
 
 def balance_rows(before, after):
-    smds = [(v, *(brute_force.smd(f, v, v in BINARY_COVARIATES) for f in (before, after))) for v in COVARIATES]
+    smds = [
+        (name, *(brute_force.smd(f, name, name in BINARY_COVARIATES) for f in (before, after)))
+        for name in COVARIATES
+    ]
     ranked = sorted(smds, key=lambda row: -round(abs(row[2]), 9))
     return [(*row, abs(row[2]) < 0.1, rank) for rank, row in enumerate(ranked, start=1)]
 
@@ -138,7 +144,8 @@ def test_matched_and_paired_odds_ratios(run, sample):
     assert_close(run(jobs.matched_odds_ratio), [(len(sample), *table, *crude(*table))])
     treated = sample[sample.beta_blocker == 1]
     partner_aki = treated.partner_id.map(sample.set_index("stay_id").aki)
-    both, only_treated, only_control, neither = cells(treated.assign(t=treated.aki, aki=partner_aki), "t")
+    pairs = pd.DataFrame({"own": treated.aki, "aki": partner_aki})
+    both, only_treated, only_control, neither = cells(pairs, "own")
     error = math.sqrt(1 / only_treated + 1 / only_control)
     estimates = brute_force.wald(math.log(only_treated / only_control), error)
     expected = (len(treated), both, only_treated, only_control, neither, *estimates)
@@ -147,9 +154,13 @@ def test_matched_and_paired_odds_ratios(run, sample):
 
 def test_weighted_odds_ratios(run, scored):
     p, treated, expected = scored.pscore, scored.beta_blocker == 1, []
-    weights = {"everyone": (1 / p, 1 / (1 - p)), "treated": (p / p, p / (1 - p)), "overlap": (1 - p, p)}
-    for population, (if_treated, if_control) in weights.items():
-        arms = [(if_treated[treated], scored.aki[treated]), (if_control[~treated], scored.aki[~treated])]
+    weights = {
+        "everyone": np.where(treated, 1 / p, 1 / (1 - p)),
+        "treated": np.where(treated, 1, p / (1 - p)),
+        "overlap": np.where(treated, 1 - p, p),
+    }
+    for population, weight in weights.items():
+        arms = [(weight[arm], scored.aki[arm]) for arm in (treated, ~treated)]
         sizes = [w.sum() ** 2 / (w**2).sum() for w, _ in arms]
         risks = [np.average(y, weights=w) for w, y in arms]
         influences = [w * (y - r) / (w.sum() * r * (1 - r)) for (w, y), r in zip(arms, risks)]
@@ -192,7 +203,10 @@ def test_drug_types(run, sample, small_data):
     treated, controls = (sample[sample.beta_blocker == arm] for arm in (1, 0))
     flags = drugs.loc[treated.stay_id].to_numpy()
     types = np.array(names)[np.where(flags.sum(axis=1) == 1, flags.argmax(axis=1), 3)]
-    labels = [(s, t, sum(types == t), *(t == n for n in names)) for s, t in zip(treated.stay_id, types)]
+    labels = [
+        (stay, kind, sum(types == kind), *(kind == name for name in names))
+        for stay, kind in zip(treated.stay_id, types)
+    ]
     assert_close(run(jobs.drug_type_labels), labels)
     tables = {name: cells(pd.concat([treated[types == name], controls])) for name in set(types)}
     assert_close(run(jobs.drug_type_odds_ratios), [(n, *t, *crude(*t)) for n, t in tables.items()])
@@ -202,7 +216,8 @@ def test_cotreatment_effects(run, scored, kept):
     expected = []
     for name in (drugs.column for drugs in COTREATMENTS):
         stays = brute_force.matched(scored, [other for other in kept if other != name], name)
-        expected.append((name, int(scored[name].sum()), len(stays) // 2, *crude(*cells(stays, name))))
+        estimates = crude(*cells(stays, name))
+        expected.append((name, int(scored[name].sum()), len(stays) // 2, *estimates))
     assert_close(run(jobs.cotreatment_effects), expected)
 
 
@@ -210,7 +225,8 @@ def test_imputation_fills_the_kept_covariates_and_nothing_else(frame, kept, impu
     pd.testing.assert_frame_equal(imputed.where(frame.notna()), frame, rtol=1e-12)
     assert imputed[kept].notna().all(axis=None)
     assert imputed.drop(columns=kept).isna().equals(frame.drop(columns=kept).isna())
-    pd.testing.assert_frame_equal(imputed.agg(["min", "max"]), frame.agg(["min", "max"]), rtol=1e-12)
+    ranges = (stays.agg(["min", "max"]) for stays in (imputed, frame))
+    pd.testing.assert_frame_equal(*ranges, rtol=1e-12)
 
 
 def test_forests_beat_the_mean_on_hidden_values(run, frame, kept):
@@ -247,12 +263,13 @@ def test_the_main_analysis_and_its_stored_reports(spark, run, output, frame, imp
     sample = brute_force.matched(imputed, candidates)
     selection = brute_force.stepwise(sample, "aki", ["beta_blocker"], candidates)
     chosen = brute_force.in_order_of_entry(selection)
+    adjusted = brute_force.adjusted(sample, chosen)
     assert_close(
         run(jobs.statistical_analysis),
         [
             ("crude_before", len(frame), "", *crude(*cells(frame))),
             ("crude_after", len(sample), "", *crude(*cells(sample))),
-            ("adjusted_after", len(sample), ",".join(chosen), *brute_force.adjusted(sample, chosen)),
+            ("adjusted_after", len(sample), ",".join(chosen), *adjusted),
         ],
     )
     store, treated = TableStore(spark, output), frame.beta_blocker.sum()

@@ -62,18 +62,22 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
-def test_another_study_runs_from_its_settings_alone(spark, tiny_data, tmp_path):
+def test_another_study_runs_from_its_settings_alone(spark, tiny_data, tmp_path, capsys):
     (tmp_path / "study.json").write_text(json.dumps(DIURETIC_STUDY))
     places = f"--source {tiny_data} --output {tmp_path}/tables --save {tmp_path}/result"
     main(f"run run_study {places} --config {tmp_path}/study.json".split())
 
     sizes = dict(spark.read.parquet(f"{tmp_path}/result").collect())
-    cohorts = dict(row[:2] for row in rows_of(run_sql(statement("landmark_sensitivity"), tiny_data)))
+    landmarks = run_sql(statement("landmark_sensitivity"), tiny_data)
+    cohorts = dict(row[:2] for row in rows_of(landmarks))
     assert (sizes["cohort"], sizes["balance_after"]) == (cohorts[48], 4)
-    store = TableStore(spark, tmp_path / "tables")
-    assert store.read("exposure").columns == ["stay_id", "diuretic", "furosemide"]
-    assert_rows(store.read("subgroup_odds_ratios").select("subgroup"), [("Age <70",), ("Age >=70",)])
-    assert store.read("effects").where("odds_ratio > 0").count() == 3
+    TableStore(spark, tmp_path / "tables").create_views()
+    assert spark.table("exposure").columns == ["stay_id", "diuretic", "furosemide"]
+    subgroups = spark.sql("SELECT subgroup FROM subgroup_odds_ratios")
+    assert_rows(subgroups, [("Age <70",), ("Age >=70",)])
+    assert spark.sql("SELECT * FROM effects WHERE odds_ratio > 0").count() == 3
+    main(f"show effects --output {tmp_path}/tables".split())
+    assert "adjusted_after" in capsys.readouterr().out
 
 
 def test_a_tracker_runs_from_the_command_line(spark, tiny_data, tmp_path):

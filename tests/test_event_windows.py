@@ -4,13 +4,8 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from cohortspark.operators.event_windows import (
-    TimeWindow,
-    crowded_keys,
-    window_aggregate,
-    window_contributions,
-    window_join,
-)
+from cohortspark.operators.crowding import Crowding
+from cohortspark.operators.event_windows import TimeWindow, window_contributions, window_join
 from cohortspark.operators.measures import highest, lowest, merged, total
 from cohortspark.session import small_table
 from tests.compare import assert_rows
@@ -85,10 +80,10 @@ def test_tiles_give_what_all_pairs_would(rows, frames, name, max_units):
         "first": lowest(F.struct("time", "value")),
         "top": highest("value"),
     }
-    link = {"unit": ["unit"], "on": "key", "time": "time", "window": window(), "by": ["kind"]}
-    crowded = crowded_keys(frames[0], "key", max_units)
-    result = merged(window_contributions(*frames, measures, **link, crowded=crowded))
-    assert crowded is not None
+    crowding = Crowding.among(frames[0], "key", max_units)
+    link = {"unit": ["unit"], "on": crowding, "time": "time", "window": window(), "by": ["kind"]}
+    result = merged(window_contributions(*frames, measures, **link))
+    assert crowding.keys is not None
     assert_rows(
         result.select("unit", "kind", "n", "first.value", "top"),
         [(*key, len(seen), min(seen)[1], max(v for _, v in seen)) for key, seen in groups.items()],
@@ -100,6 +95,7 @@ def test_a_key_with_billions_of_pairs_is_summarised_without_forming_them(spark):
     instant = "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 1 SECOND"
     units = spark.range(n).selectExpr("id", "1 AS key", f"{instant} AS start")
     events = spark.range(n).selectExpr("1 AS key", f"{instant} AS time")
-    link = {"unit": ["id"], "on": "key", "time": "time", "window": TimeWindow.first_hours("start", 24)}
-    counts = window_aggregate(units, events, {"later": total(F.lit(1))}, **link)
+    window = TimeWindow.first_hours("start", 24)
+    link = {"unit": ["id"], "on": "key", "time": "time", "window": window}
+    counts = merged(window_contributions(units, events, {"later": total(F.lit(1))}, **link))
     assert counts.where(f"later = {n} - id").count() == n

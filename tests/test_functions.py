@@ -20,7 +20,8 @@ def test_egfr_gives_the_published_values(spark):
     patients = [("F", 0.7, 50), ("M", 0.9, 50), ("F", 0.5, 30), (None, 1.4, 70), ("f", 5.0, 60)]
     unknown = [("F", None, 50), ("M", 1.0, None)]
     rate = egfr("creatinine", "age", F.col("gender") == "F")
-    rates = evaluate(spark, rate, patients + unknown, "gender string, creatinine double, age double")
+    schema = "gender string, creatinine double, age double"
+    rates = evaluate(spark, rate, patients + unknown, schema)
     assert rates[:5] == pytest.approx([105.297601, 104.049013, 129.316960, 54.069852, 12.489783])
     assert rates[5:] == [None, None]
 
@@ -64,12 +65,13 @@ def test_only_ordinary_numbers_are_finite(spark):
 def test_terms_are_plain_text_not_patterns(spark):
     names = ["RINGER'S", "5% dextrose", "5 dextrose", "a\\b", "Métoprolol", None]
     found = contains_any("name", ["Ringer's", "5%", "\\", "metoprolol"])
-    assert evaluate(spark, found, zip(names), "name string") == [True, True, False, True, False, None]
+    expected = [True, True, False, True, False, None]
+    assert evaluate(spark, found, zip(names), "name string") == expected
 
 
 def test_prefixes_respect_case_and_spaces(spark):
-    found = starts_with_any("code", ["I10"])
-    assert evaluate(spark, found, zip(["I109", "i10", " I10"]), "code string") == [True, False, False]
+    codes, found = ["I109", "i10", " I10"], starts_with_any("code", ["I10"])
+    assert evaluate(spark, found, zip(codes), "code string") == [True, False, False]
 
 
 def test_names_lose_case_and_outer_spaces_only(spark):

@@ -63,8 +63,8 @@ def test_the_forests_are_about_as_accurate_as_mllib_forests(spark, truth, gappy)
     forest = RandomForestRegressor(labelCol="curved", maxDepth=7, minInstancesPerNode=5, seed=1)
     model = forest.setNumTrees(100).fit(vectors.dropna().coalesce(1))
     mllib = model.transform(vectors).select("id", "prediction").toArrow().sort_by("id").to_pandas()
-    ours, theirs = (rmse(f[gaps], truth.curved[gaps]) for f in (impute(frame).curved, mllib.prediction))
-    assert ours < 1.2 * theirs
+    hidden = truth.curved[gaps]
+    assert rmse(impute(frame).curved[gaps], hidden) < 1.2 * rmse(mllib.prediction[gaps], hidden)
 
 
 def test_the_result_depends_on_the_seed_but_not_on_row_order(frame):

@@ -6,10 +6,11 @@ from cohortspark.plans.audit import jobs
 from tests.compare import rows_of, run_sql
 
 
-def test_quantiles_are_values_of_nearly_the_right_rank(spark, small_data):
+def test_quantiles_are_values_of_nearly_the_right_rank(spark, large_data):
     exact = """SELECT itemid, label, list(valuenum ORDER BY valuenum)
         FROM labevents LEFT JOIN d_items USING (itemid) WHERE isfinite(valuenum) GROUP BY ALL"""
-    profiles, items = rows_of(jobs.approx_lab_quantiles(spark, small_data)), rows_of(run_sql(exact, small_data))
+    profiles = rows_of(jobs.approx_lab_quantiles(spark, large_data))
+    items = rows_of(run_sql(exact, large_data))
     for profile, (item, label, values) in zip(profiles, items, strict=True):
         n, slack = len(values), 0.001 * len(values) + 1
         assert profile[:3] == (item, label, n)
@@ -18,10 +19,10 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, small_data):
             assert np.abs(ranks - share * n).min() <= slack
 
 
-def test_patient_counts_are_within_a_few_percent(spark, small_data):
+def test_patient_counts_are_within_a_few_percent(spark, large_data):
     exact = """SELECT itemid, year(charttime), count(*), count(DISTINCT subject_id)
         FROM labevents WHERE charttime IS NOT NULL GROUP BY ALL"""
-    estimates = rows_of(jobs.approx_lab_patient_counts(spark, small_data))
-    for estimate, truth in zip(estimates, rows_of(run_sql(exact, small_data)), strict=True):
+    estimates = rows_of(jobs.approx_lab_patient_counts(spark, large_data))
+    for estimate, truth in zip(estimates, rows_of(run_sql(exact, large_data)), strict=True):
         assert estimate[:3] == truth[:3]
         assert abs(estimate[3] - truth[3]) <= max(2, 0.05 * truth[3])

@@ -12,10 +12,8 @@ from tests.compare import assert_rows
 @pytest.mark.parametrize("slices", [1, 7])
 def test_running_measures_carry_across_slices(spark, slices):
     draw = random.Random(2)
-    rows = [
-        (draw.choice(["a", "a", "b", None]), place, draw.randrange(9), draw.choice([None] * 20 + [-place]))
-        for place in range(300)
-    ]
+    rare = [-place if draw.random() < 0.05 else None for place in range(300)]
+    rows = [(draw.choice([*"aab", None]), p, draw.randrange(9), rare[p]) for p in range(300)]
     frame = small_table(spark, rows, "grp string, place int, amount int, rare int")
     measures = {"up_to": {"so_far": total("amount")}, "onwards": {"ahead": lowest("rare")}}
     expected = []

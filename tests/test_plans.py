@@ -60,3 +60,19 @@ def test_every_window_is_partitioned_by_slice_or_runs_over_slices(large):
         windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
         assert windows and all("_slice" in window for window in windows)
         assert not re.search("Join|Cartesian|SinglePartition", plan)
+
+
+def test_copies_of_one_event_are_split_over_tasks(spark, tiny_data):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    study = Study.open(session, tiny_data)
+    copies = session.range(2_000_000, numPartitions=8).selectExpr(
+        "1L", "TIMESTAMP_NTZ '2022-01-01 00:00:00'", "1"
+    )
+    flooded = study.replacing(kdigo_stages=study.sources.read("kdigo_stages").union(copies))
+    cohort = one_pass.followed_cohort(flooded).select("stay_id")
+    cohort.collect()
+    assert "SortMergeJoin(skew=true)" in plan_of(cohort, "simple")

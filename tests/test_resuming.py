@@ -78,7 +78,8 @@ def late_delivery(spark, tmp_path):
     source = hospital.write(tmp_path)
     study = Study.open(spark, source)
     results = study.sources.read("labevents")
-    cohort = UpdatableCohort(study.replacing(labevents=results.where(~is_late())), TableStore(spark))
+    so_far = study.replacing(labevents=results.where(~is_late()))
+    cohort = UpdatableCohort(so_far, TableStore(spark))
     cohort.create()
     return cohort, results.where(is_late()), source
 

@@ -51,7 +51,8 @@ def test_the_version_follows_the_files(spark, tmp_path):
     folder = hospital.write(tmp_path)
     first, again = (Sources.from_folder(spark, folder).version(["sepsis3", "none"]) for _ in "12")
     hospital.stay(1)
-    assert first == again != Sources.from_folder(spark, hospital.write(tmp_path)).version(["sepsis3"])
+    hospital.write(tmp_path)
+    assert first == again != Sources.from_folder(spark, folder).version(["sepsis3"])
 
 
 def test_catalog_tables_and_orc_files_serve_as_well(spark, tables, tiny_data, tmp_path):
@@ -70,10 +71,10 @@ def test_one_table_per_concept_gives_the_same_study(spark, tables, tiny_data):
     chart, support = narrow.pop("first_day_summary"), narrow.pop("organ_support")
     codes, items = narrow.pop("icd_codes"), narrow.pop("d_items")
     widths = tables["labevents"].join(items.where("lower(label) = 'rdw'"), "itemid")
-    narrow |= {name: chart.select("stay_id", *c.split()) for name, c in FIRST_DAY_TABLES.items()}
+    narrow |= {name: chart.select("stay_id", *c) for name, c in FIRST_DAY_TABLES.items()}
     narrow |= {
         "rrt": support.selectExpr("stay_id", "charttime", "bigint(dialysis_active)"),
-        "ventilation": support.selectExpr("stay_id", "charttime AS starttime", "ventilation_status"),
+        "ventilation": support.withColumnRenamed("charttime", "starttime"),
         "diagnoses_icd": codes.where("code_kind = 'diagnosis'").select("hadm_id", "icd_code"),
         "procedures_icd": codes.where("code_kind = 'procedure'").drop("code_kind"),
         "d_labitems": items.where("linksto = 'labevents'").drop("linksto"),

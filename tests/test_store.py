@@ -16,7 +16,7 @@ def rows(spark):
 
 def test_a_failed_write_leaves_the_earlier_table_in_force(spark, rows, tmp_path):
     store = TableStore(spark, tmp_path)
-    failing = spark.range(100, numPartitions=4).selectExpr("IF(id = 99, raise_error('stop'), id) AS id")
+    failing = spark.range(100).selectExpr("IF(id = 99, raise_error('stop'), id) AS id")
     with pytest.raises(PySparkException):
         store.write("t", failing)
     assert not store.exists("t")

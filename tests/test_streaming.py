@@ -13,7 +13,7 @@ from cohortspark.sources.store import TableStore
 from cohortspark.streaming import labs, stays
 from cohortspark.streaming.feeds import read_feed
 from cohortspark.streaming.stays import LiveStudy
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql
 from tests.hospital import Hospital, hour
 
 
@@ -50,7 +50,10 @@ def run_interrupted(spark, messy_data, tmp_path, monkeypatch):
 
 
 def test_each_lab_result_is_stored_once(run_interrupted, messy_data):
-    store = run_interrupted(lambda live, feed: labs.ingest_labs(feed, live.store), "labevents").store
+    def ingest(live, feed):
+        return labs.ingest_labs(feed, live.store)
+
+    store = run_interrupted(ingest, "labevents").store
     for table, condition in [(labs.RECEIVED, "NOT NULL"), (labs.UNTIMED, "NULL")]:
         ids = f"SELECT DISTINCT labevent_id FROM labevents WHERE charttime IS {condition}"
         assert_matches_sql(store.read(table).select("labevent_id"), ids, messy_data)
@@ -74,7 +77,8 @@ def test_exposure_ends_as_in_the_batch_study(run_interrupted, messy_data):
                max(name LIKE '%labetalol%')::INT AS bb_labetalol,
                max(name LIKE '%metoprolol%')::INT AS bb_metoprolol,
                max(name LIKE '%esmolol%')::INT AS bb_esmolol
-        FROM baseline_doses WHERE regexp_matches(name, 'labetalol|metoprolol|esmolol') GROUP BY ALL"""
+        FROM baseline_doses WHERE regexp_matches(name, 'labetalol|metoprolol|esmolol')
+        GROUP BY stay_id"""
     assert_matches_sql(live.read(stays.EXPOSURE), complete(treated), messy_data)
 
 
@@ -98,4 +102,4 @@ def test_a_stay_enters_the_funnel_and_a_late_assessment_takes_it_out(spark, tmp_
         delivery.add("kdigo_stages", 1, hour(hours), stage)
         pq.write_table(delivery.table("kdigo_stages"), feed / f"{hours}.parquet")
         live.track_funnel(read_feed(spark, "kdigo_stages", str(feed))).awaitTermination()
-        assert_rows(live.read(stays.FUNNEL).where("step = 7").select("n_remaining"), [(cohort_size,)])
+        assert live.read(stays.FUNNEL).where("step = 7").first().n_remaining == cohort_size

@@ -75,9 +75,8 @@ def test_balance_skips_nulls_per_variable_and_ranks_the_undefined_last(spark):
     rows = [(1, 1, 1, 5), (1, 2, 1, None), (1, 3, 0, None), (1, None, 0, None)]
     rows += [(0, 2, 1, 1), (0, 3, 0, 2), (0, 4, None, 3)]
     units = small_table(spark, rows, "t int, x int, flag int, lonely int").repartition(3)
-    table = balance_table(units.withColumn("same", F.lit(0.1)), "t", ["same", "lonely", "x"], ["flag"])
     assert_rows(
-        table,
+        balance_table(units.withColumn("same", F.lit(0.1)), "t", ["same", "lonely", "x"], ["flag"]),
         [
             ("x", 2.0, 3.0, -1.0, False, 1),
             ("flag", 0.5, 0.5, 0.0, True, 2),
@@ -119,10 +118,12 @@ def test_quality_of_an_empty_table(spark):
 
 @pytest.fixture(scope="module")
 def remissions(spark):
-    """Weeks in remission in the 6-MP trial (Freireich et al., 1963); negative means censored."""
-    treated = [6, 6, 6, 7, 10, 13, 16, 22, 23, -6, -9, -10, -11, -17, -19, -20, -25, -32, -32, -34, -35]
+    """Weeks in remission in the 6-MP trial (Freireich et al., 1963)."""
+    relapsed = [6, 6, 6, 7, 10, 13, 16, 22, 23]
+    censored = [6, 9, 10, 11, 17, 19, 20, 25, 32, 32, 34, 35]
     placebo = [1, 1, 2, 2, 3, 4, 4, 5, 5, 8, 8, 8, 8, 11, 11, 12, 12, 15, 17, 22, 23]
-    rows = [(arm, abs(w), int(w > 0)) for arm, weeks in enumerate([placebo, treated]) for w in weeks]
+    groups = [(1, relapsed, 1), (1, censored, 0), (0, placebo, 1)]
+    rows = [(arm, weeks, relapse) for arm, times, relapse in groups for weeks in times]
     return small_table(spark, rows, "arm int, weeks int, relapse int")
 
 
@@ -144,6 +145,7 @@ def test_concordance_counts_ties_as_half(spark):
 
 def test_weighting_on_equal_scores_changes_nothing(spark):
     rows = [(1, 1, 0.3)] * 2 + [(1, 0, 0.3)] * 8 + [(0, 1, 0.3)] * 4 + [(0, 0, 0.3)] * 6
-    effects = weighted_odds_ratios(small_table(spark, rows, "t int, y int, pscore double"), "t", "y")
+    units = small_table(spark, rows, "t int, y int, pscore double")
+    effects = weighted_odds_ratios(units, "t", "y")
     expected = (10.0, 10.0, 0.2, 0.4, *brute_force.crude(2, 8, 4, 6))
     assert_rows(effects, [(name, *expected) for name in ("everyone", "treated", "overlap")])
