@@ -37,6 +37,7 @@ class NewtonSearch:
         self.last_step = 0.0
         self.last_gain = 0.0
         self._tolerance = tolerance
+        self._stalled = False
         self._best = -math.inf
         self._step = np.zeros_like(start)
 
@@ -69,7 +70,9 @@ class NewtonSearch:
         if stalled or length < self._tolerance:
             full_rank = len(_independent_terms(information, _COLLAPSED_PIVOT)) == len(score)
             self.converged = bool(full_rank and length < SHORT_STEP)
-            self.done = stalled or self.converged
+            # A stall near a maximum gets one more pass, in case rounding was not the cause.
+            self.done = (length < self._tolerance or self._stalled) if self.converged else stalled
+            self._stalled = stalled
             self.last_step, self.last_gain = (0.0, 0.0) if stalled else (length, gain)
 
         reach = 20 + 2 * np.abs(self.position).max()
