@@ -9,6 +9,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortspark.plans.analysis import jobs as analysis
+from cohortspark.plans.analysis.frames import Analysis
+from cohortspark.plans.analysis.reports import store_reports
 from cohortspark.plans.audit import jobs as audit
 from cohortspark.plans.cohort import jobs as cohort
 from cohortspark.plans.cohort.late_labs import UpdatableCohort
@@ -54,22 +56,33 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _list_jobs(options: argparse.Namespace) -> None:
+    """List the jobs that 'run' knows."""
     for name, job in JOBS.items():
         print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
 
 
 def _print_defaults(options: argparse.Namespace) -> None:
+    """Print the default study settings as JSON."""
     print(DEFAULT.to_json())
 
 
 def _run(options: argparse.Namespace) -> None:
+    """Run a job, and print or save its result."""
     spark, job = create_session(options.master), JOBS[options.job]
     offered = {"output": options.output, "spec": options.config}
     accepted = {k: v for k, v in offered.items() if k in inspect.signature(job).parameters}
     _deliver(job(spark, _sources(spark, options), **accepted), options)
 
 
+def _analyse(options: argparse.Namespace) -> None:
+    """Run the main analysis on an analysis table that was built elsewhere."""
+    store = TableStore(create_session(options.master), options.output)
+    table = store.spark.read.parquet(options.table)
+    _deliver(store_reports(Analysis.of_export(table, store, options.config))["effects"], options)
+
+
 def _show(options: argparse.Namespace) -> None:
+    """Print or save a stored table."""
     store = TableStore(create_session(options.master), options.output)
     _deliver(store.read(options.table), options)
 
@@ -83,17 +96,20 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _load_labs(options: argparse.Namespace) -> None:
+    """Load lab results from CSV files."""
     store = TableStore(create_session(options.master), options.output)
     load_lab_files(options.files, store, options.period_months).groupBy("status").count().show()
 
 
 def _ingest_labs(options: argparse.Namespace) -> None:
+    """Store a feed of lab results, each result once."""
     store = TableStore(create_session(options.master), options.output)
     feed = _feed(store.spark, options, "labevents")
     ingest_labs(feed, store, options.every, options.period_months).awaitTermination()
 
 
 def _merge_labs(options: argparse.Namespace) -> None:
+    """Update a stored cohort with late lab results, building it first if need be."""
     spark = create_session(options.master)
     study = Study(_sources(spark, options), options.config.cohort)
     stored = UpdatableCohort(study, TableStore(spark, options.output))
@@ -103,6 +119,7 @@ def _merge_labs(options: argparse.Namespace) -> None:
 
 
 def _track(options: argparse.Namespace) -> None:
+    """Keep a study variable current while its events stream in."""
     spark = create_session(options.master)
     study = Study(_sources(spark, options), options.config.cohort)
     live = LiveStudy(study, TableStore(spark, options.output), options.every, options.period_months)
@@ -129,47 +146,72 @@ def _study_file(path: str) -> StudySpec:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
-def _parser() -> argparse.ArgumentParser:
-    option_groups = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    session, study, result, updates, feeds = option_groups
-    session.add_argument("--master", help="Spark master, if not given to spark-submit")
-    origin = study.add_mutually_exclusive_group(required=True)
+def _session_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--master", help="Spark master, if not given to spark-submit")
+
+
+def _store_options(parser: argparse.ArgumentParser) -> None:
+    _session_options(parser)
+    parser.add_argument("--output", required=True, help="folder of the stored tables")
+
+
+def _config_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--config", type=_study_file, default=DEFAULT, help="JSON study settings")
+
+
+def _study_options(parser: argparse.ArgumentParser) -> None:
+    _config_options(parser)
+    origin = parser.add_mutually_exclusive_group(required=True)
     origin.add_argument("--source", help="folder of source tables")
     origin.add_argument("--database", help="catalog database of source tables")
-    study.add_argument("--source-format", default="parquet", choices=["parquet", "orc"])
-    study.add_argument("--release", help="name of the database's state, which lets runs resume")
-    study.add_argument("--split-layout", action="store_true", help="one source table per concept")
-    study.add_argument("--config", type=_study_file, default=DEFAULT, help="JSON study settings")
-    result.add_argument("--save", help="new folder for the result, instead of printing it")
-    result.add_argument("--save-format", default="parquet", choices=["parquet", "csv", "json"])
-    result.add_argument("--rows", type=int, default=100, help="rows to print")
-    updates.add_argument("--output", required=True, help="folder of the stored tables")
-    updates.add_argument("--period-months", type=int, default=12, help="months per stored period")
-    feeds.add_argument("--feeds", required=True, help="folder with a subfolder per event table")
-    feeds.add_argument("--every", help="interval such as '5 minutes'; default: catch up and end")
-    feeds.add_argument("--files-per-batch", type=int)
+    parser.add_argument("--source-format", default="parquet", choices=["parquet", "orc"])
+    parser.add_argument("--release", help="name of the database's state, which lets runs resume")
+    parser.add_argument("--split-layout", action="store_true", help="one source table per concept")
+
+
+def _result_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--save", help="new folder for the result, instead of printing it")
+    parser.add_argument("--save-format", default="parquet", choices=["parquet", "csv", "json"])
+    parser.add_argument("--rows", type=int, default=100, help="rows to print")
+
+
+def _update_options(parser: argparse.ArgumentParser) -> None:
+    _store_options(parser)
+    parser.add_argument("--period-months", type=int, default=12, help="months per stored period")
 
+
+def _feed_options(parser: argparse.ArgumentParser) -> None:
+    _update_options(parser)
+    parser.add_argument("--feeds", required=True, help="folder with a subfolder per event table")
+    parser.add_argument("--every", help="interval such as '5 minutes'; default: catch up and end")
+    parser.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cohortspark", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, action: Callable, purpose: str, *shared) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=purpose, description=purpose, parents=shared)
+    def command(name: str, action: Callable, *option_sets: Callable) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         subparser.set_defaults(action=action)
+        for add_options in option_sets:
+            add_options(subparser)
         return subparser
 
-    command("list", _list_jobs, "List the jobs that 'run' knows.")
-    command("defaults", _print_defaults, "Print the default study settings as JSON.")
-    run = command("run", _run, "Run a job and print or save its result.", session, study, result)
+    command("list", _list_jobs)
+    command("defaults", _print_defaults)
+    run = command("run", _run, _session_options, _study_options, _result_options)
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--output", help="folder in which tables are stored and found again")
-    show = command("show", _show, "Print or save a stored table.", session, result)
-    show.add_argument("table")
-    show.add_argument("--output", required=True, help="folder of the stored tables")
-    load = command("load-labs", _load_labs, "Load lab results from CSV files.", session, updates)
-    load.add_argument("files")
-    command("ingest-labs", _ingest_labs, "Store a feed of lab results.", session, updates, feeds)
-    merge = command("merge-labs", _merge_labs, "Update a cohort.", session, study, updates)
+    analyse = command("analyse", _analyse, _store_options, _config_options, _result_options)
+    analyse.add_argument("table", help="Parquet files of the analysis table")
+    show = command("show", _show, _store_options, _result_options)
+    show.add_argument("table", help="name of the stored table")
+    load = command("load-labs", _load_labs, _update_options)
+    load.add_argument("files", help="CSV files, or their folder")
+    command("ingest-labs", _ingest_labs, _feed_options)
+    merge = command("merge-labs", _merge_labs, _study_options, _update_options)
     merge.add_argument("results", help="Parquet files of lab results that arrived late")
-    track = command("track", _track, "Keep a variable current.", session, study, updates, feeds)
+    track = command("track", _track, _study_options, _feed_options)
     track.add_argument("variable", choices=_TRACKERS)
     return parser

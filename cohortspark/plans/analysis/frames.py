@@ -2,48 +2,60 @@
 
 import hashlib
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortspark.functions.values import quoted
+from cohortspark.functions.values import finite, quoted
 from cohortspark.operators.imputation import impute_by_forests
 from cohortspark.operators.missing import completeness, is_complete, kept_variables, missing_shares
 from cohortspark.plans.analysis.matched import MatchedAnalysis
 from cohortspark.plans.cohort.tables import StudyTables
-from cohortspark.plans.spec import DEFAULT, OUTCOME, AnalysisSpec, StudySpec
+from cohortspark.plans.spec import DEFAULT, OUTCOME, StudySpec
+from cohortspark.sources.store import TableStore
 from cohortspark.sources.tables import Source
 
 log = logging.getLogger(__name__)
 
 
 class Analysis:
-    """The statistics of one study. Intermediate tables are stored beside its stage tables."""
-
-    def __init__(self, tables: StudyTables, spec: AnalysisSpec = DEFAULT.analysis):
-        self.tables = tables
-        self.spec = spec
-        self.spark = tables.spark
-        self.treatment = tables.study.spec.treatment
+    """The statistics of one analysis table, with intermediate tables kept in a store.
+
+    ``stamp`` identifies the table's content. Without it, nothing stored earlier is reused.
+    """
+
+    def __init__(
+        self, table: DataFrame, store: TableStore, spec: StudySpec = DEFAULT, stamp: str = ""
+    ):
+        self.table = table
+        self.store = store
+        self.spark = store.spark
+        self.spec = spec.analysis
+        self.treatment = spec.cohort.treatment
+        self.treatment_drugs = spec.cohort.treatment_drugs
+        self._stamp = f"{stamp or uuid.uuid4().hex} {spec!r}"
 
     @classmethod
     def open(
         cls, spark: SparkSession, source: Source, output: str | None, spec: StudySpec = DEFAULT
     ) -> Self:
-        """The analysis in the ``output`` folder, or in a new scratch folder if that is None."""
-        return cls(StudyTables.open(spark, source, output, spec), spec.analysis)
+        """The analysis of the table stored in ``output``, which is built first if need be."""
+        tables = StudyTables.open(spark, source, output, spec)
+        return cls(tables.analysis_table_alone(), tables.store, spec, tables.stamp)
 
-    def stored(self, name: str, build: Callable[[], DataFrame], *inputs: object) -> DataFrame:
-        """A table that depends only on the stage tables, these settings and the ``inputs``."""
-        stamp = hashlib.sha256(f"{self.tables.stamp} {self.spec!r} {inputs!r}".encode()).hexdigest()
-        return self.tables.store.ensure(name, stamp, build)
+    @classmethod
+    def of_export(cls, table: DataFrame, store: TableStore, spec: StudySpec = DEFAULT) -> Self:
+        """The analysis of a table that was built elsewhere, and may mark its gaps as NaN."""
+        cleaned = {name: finite(name) for name in table.columns if name in spec.analysis.covariates}
+        return cls(table.withColumns(cleaned), store, spec)
 
-    @cached_property
-    def table(self) -> DataFrame:
-        """The stored analysis table."""
-        return self.tables.analysis_table_alone()
+    def stored(self, name: str, build: Callable[[], DataFrame], *inputs: object) -> DataFrame:
+        """A table that depends only on the analysis table, the settings and the ``inputs``."""
+        stamp = hashlib.sha256(f"{self._stamp} {inputs!r}".encode()).hexdigest()
+        return self.store.ensure(name, stamp, build)
 
     @cached_property
     def frame(self) -> DataFrame:
@@ -62,7 +74,10 @@ class Analysis:
     @cached_property
     def kept_by_gaps(self) -> list[str]:
         """The kept covariates, from the most gaps to the fewest."""
-        return kept_variables(self.missingness())
+        kept = kept_variables(self.missingness())
+        dropped = [name for name in self.spec.covariates if name not in kept]
+        log.info("Covariates dropped for their gaps: %s.", ", ".join(dropped) or "none")
+        return kept
 
     @cached_property
     def kept(self) -> list[str]:

@@ -1,8 +1,8 @@
 """Jobs that compute the study's statistics from its analysis table.
 
-Each builds the stage tables that it needs in ``output``, by default a new folder under
-``spark.checkpoint.dir``. Jobs that are given the same ``output`` share those tables, and the
-imputation, scores and matches too.
+Each reads that table from ``output``, by default a new folder under ``spark.checkpoint.dir``, and
+builds it first if it is not there. Jobs that are given the same ``output`` also share the
+imputation, scores and matches.
 
 Unless its name or description says "imputed", a job that matches works on the complete cases.
 """
@@ -19,6 +19,7 @@ from cohortspark.operators.logistic import fit_model
 from cohortspark.operators.missing import missing_patterns
 from cohortspark.plans.analysis import breakdowns, reports, sensitivity
 from cohortspark.plans.analysis.frames import Analysis
+from cohortspark.plans.cohort.tables import StudyTables
 from cohortspark.plans.spec import DEFAULT, OUTCOME, StudySpec
 from cohortspark.session import run_together
 from cohortspark.sources.tables import Source
@@ -28,7 +29,7 @@ def run_study(
     spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
 ) -> DataFrame:
     """Run a whole study, resuming after a stop, and list the tables and reports it stored."""
-    return reports.store_everything(Analysis.open(spark, source, output, spec))
+    return reports.store_everything(StudyTables.open(spark, source, output, spec), spec)
 
 
 def statistical_analysis(

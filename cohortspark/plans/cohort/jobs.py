@@ -107,9 +107,8 @@ def baseline_creatinine(
 
 def baseline_egfr(spark: SparkSession, source: Source, spec: StudySpec = DEFAULT) -> DataFrame:
     """Estimate the kidney filtration rate of each stay that has a baseline creatinine."""
-    study = Study.open(spark, source, spec)
-    stays = study.stays("gender", "admission_age")
-    measured = stays.join(labs.baseline_labs(study, stays, labs.CREATININE), "stay_id")
+    study = Study.open(spark, source, spec).carrying("gender", "admission_age")
+    measured = labs.baseline_labs(study, study.stays(*study.carried), labs.CREATININE)
     rated = selection.with_kidney_function(study, measured).where("NOT excl_missing_creat")
     return rated.select("stay_id", "baseline_creat", "egfr_baseline")
 

@@ -36,7 +36,7 @@ def staging(study: Study, stays: DataFrame, injuries_only: bool = False) -> Cont
         "first_aki_time": lowest(F.expr("IF(injury AND late, charttime, NULL)")),
         "max_aki_stage": highest(F.expr("IF(injury AND late, aki_stage, NULL)")),
     }
-    return Contributions.of(rows, study.unit, measures)
+    return Contributions.of(rows, study.summary_keys, measures)
 
 
 def with_outcome(study: Study, stays: DataFrame) -> DataFrame:

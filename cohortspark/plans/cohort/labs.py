@@ -38,7 +38,7 @@ def baseline_labs(study: Study, stays: DataFrame, *wanted: str) -> DataFrame:
 def first_creatinine(study: Study, stays: DataFrame) -> DataFrame:
     """``charttime`` and ``baseline_creat``, for the stays that have a valid result."""
     found = baseline_labs(study, stays, CREATININE).where(f"{CREATININE} IS NOT NULL")
-    return found.selectExpr(*study.unit, f"{CREATININE}.*")
+    return found.selectExpr(*study.summary_keys, f"{CREATININE}.*")
 
 
 def every_baseline_test(study: Study, stays: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ class Study:
     sources: Sources
     spec: CohortSpec = DEFAULT.cohort
     landmarks: tuple[int, ...] = ()
+    carried: tuple[str, ...] = ()
     _crowding: dict[str, Crowding] = field(default_factory=dict, repr=False)
 
     @classmethod
@@ -40,6 +41,13 @@ class Study:
         """The same study of the same stays, with some event tables swapped."""
         return replace(self, sources=self.sources.replacing(**events))
 
+    def carrying(self, *columns: str) -> Self:
+        """The same study, with these columns of the stays kept in every summary of events.
+
+        That saves joining a summary back to the stays when only the stays with events matter.
+        """
+        return replace(self, carried=columns)
+
     @property
     def spark(self) -> SparkSession:
         """The session that the sources belong to."""
@@ -50,6 +58,11 @@ class Study:
         """The columns that identify a row of any per-stay table."""
         return ["stay_id", LANDMARK_COLUMN] if self.landmarks else ["stay_id"]
 
+    @property
+    def summary_keys(self) -> list[str]:
+        """The columns that events are summarised by."""
+        return [*self.unit, *self.carried]
+
     @property
     def landmark_hours(self) -> Column | int:
         """The length of baseline."""
@@ -93,7 +106,7 @@ class Study:
             stays,
             events,
             measures,
-            unit=self.unit,
+            unit=self.summary_keys,
             on=self._crowding_of(on),
             time=time,
             window=self.baseline,

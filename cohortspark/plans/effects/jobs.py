@@ -108,7 +108,7 @@ def drug_wide_screen(spark: SparkSession, source: Source, spec: StudySpec = DEFA
     """Estimate the crude effect of every drug ordered in baseline, uncorrected for multiplicity."""
     study = Study.open(spark, source, spec)
     stays = materialise(followed_cohort(study).select("stay_id", "hadm_id", "icu_intime", OUTCOME))
-    ordered = study.in_baseline(
+    ordered = study.carrying(OUTCOME).in_baseline(
         stays,
         named_orders(study.sources),
         {"first_order": lowest("starttime")},
@@ -116,8 +116,7 @@ def drug_wide_screen(spark: SparkSession, source: Source, spec: StudySpec = DEFA
         time="starttime",
         by=["drug_name"],
     )
-    exposed = merged(ordered).join(stays, "stay_id")
-    return odds_ratios_by_exposure(stays, exposed, "drug_name", OUTCOME)
+    return odds_ratios_by_exposure(stays, merged(ordered), "drug_name", OUTCOME)
 
 
 def diagnosis_balance(spark: SparkSession, source: Source, spec: StudySpec = DEFAULT) -> DataFrame:

@@ -15,6 +15,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortspark.functions.values import quoted
 from cohortspark.session import small_table
@@ -30,6 +31,8 @@ PERIOD = "period"
 _UNSPLIT = "all"
 _MAX_FOLDERS_PER_PERIOD = 32
 
+_Periods = Iterable[int] | None
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -74,7 +77,7 @@ class TableStore:
         """The plain Parquet folders that hold the table now, for other tools to read."""
         return self._locations(name, self._require(name))
 
-    def read(self, name: str, periods: Iterable[int] | None = None) -> DataFrame:
+    def read(self, name: str, periods: _Periods = None) -> DataFrame:
         """The table as last written, or only some periods of it."""
         return self._read(name, self._require(name), periods)
 
@@ -95,16 +98,13 @@ class TableStore:
         self, name: str, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Replace the periods that have changes by ``combine(their stored rows, changes)``."""
-        version = self._require(name)
-        changes = changes.persist()
-        try:
-            periods = periods_of(changes)
-            if periods:
-                rows = combine(self._read(name, version, periods), changes)
-                untouched = _without(version.folders, periods)
-                self._commit(name, rows.hint("rebalance", PERIOD), version, untouched)
-        finally:
-            changes.unpersist()
+        version, staging = self._require(name), f"changes-{uuid.uuid4().hex}"
+        periods = [int(period) for period in self._write_files(name, staging, changes)]
+        if periods:
+            staged = self._scan(changes.schema, [self._folder.path(f"{name}/{staging}")])
+            rows = combine(self._read(name, version, periods), staged).hint("rebalance", PERIOD)
+            self._commit(name, rows, version, _without(version.folders, periods))
+        self._folder.remove(f"{name}/{staging}")
 
     def upsert(self, name: str, rows: DataFrame, key: str) -> None:
         """Store the rows in the place of any with the same key. A key must keep its period."""
@@ -145,19 +145,22 @@ class TableStore:
             raise FileNotFoundError(f"No finished table {name} in {self.location}.")
         return version
 
-    def _locations(self, name: str, version: _Version, periods=None) -> list[str]:
+    def _locations(self, name: str, version: _Version, periods: _Periods = None) -> list[str]:
         wanted = version.folders if periods is None else map(str, periods)
         folders = [folder for period in wanted for folder in version.folders.get(period, ())]
         return [self._folder.path(f"{name}/{folder}") for folder in folders]
 
-    def _read(self, name: str, version: _Version, periods=None) -> DataFrame:
+    def _read(self, name: str, version: _Version, periods: _Periods = None) -> DataFrame:
         locations = self._locations(name, version, periods)
         if not locations:
             return small_table(self.spark, [], version.schema)
-        return self.spark.read.schema(version.schema).parquet(*locations, recursiveFileLookup=True)
+        return self._scan(version.schema, locations)
+
+    def _scan(self, schema: StructType | str, locations: list[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*locations, recursiveFileLookup=True)
 
-    def _write_files(self, name: str, rows: DataFrame) -> dict[str, str]:
-        folder = f"data-{uuid.uuid4().hex}"
+    def _write_files(self, name: str, folder: str, rows: DataFrame) -> dict[str, str]:
+        """Write to a new folder of the table, and say where each period's files went."""
         target = self._folder.path(f"{name}/{folder}")
         if PERIOD not in rows.columns:
             rows.write.parquet(target)
@@ -174,7 +177,8 @@ class TableStore:
         kept: dict[str, list[str]],
         stamp: str = "",
     ) -> _Version:
-        written = self._write_files(name, rows)
+        """Make the ``kept`` folders and the new rows the table's next version."""
+        written = self._write_files(name, f"data-{uuid.uuid4().hex}", rows)
         version = _Version(
             number=previous.number + 1 if previous else 1,
             schema=", ".join(f"{quoted(column)} {kind}" for column, kind in rows.dtypes),
@@ -194,10 +198,5 @@ class TableStore:
         return version
 
 
-def periods_of(rows: DataFrame) -> list[int]:
-    """The calendar periods that occur in the rows; the calendar bounds their number."""
-    return rows.agg(F.collect_set(PERIOD)).first()[0]
-
-
 def _without(folders: dict[str, list[str]], periods: list[int]) -> dict[str, list[str]]:
     return {period: paths for period, paths in folders.items() if int(period) not in periods}

@@ -24,7 +24,7 @@ def ingest_labs(
     """
 
     def take_in(batch: DataFrame) -> None:
-        results = batch.withColumn(PERIOD, calendar_period("charttime", period_months))
+        results = batch.withColumn(PERIOD, calendar_period("charttime", period_months)).persist()
         timed, untimed = results.where("charttime IS NOT NULL"), results.where("charttime IS NULL")
         run_together(
             store.spark,
@@ -33,6 +33,7 @@ def ingest_labs(
                 lambda: store.insert_new(UNTIMED, untimed, "labevent_id"),
             ],
         )
+        results.unpersist()
 
     if not (store.exists(RECEIVED) and store.exists(UNTIMED)):
         take_in(no_rows_yet(feed))

@@ -53,8 +53,7 @@ class LiveStudy:
         stays, columns = self._by_period(self.study.stays()), ("charttime", "baseline_creat")
 
         def summarise(batch: DataFrame) -> DataFrame:
-            found = first_creatinine(self.study.replacing(labevents=batch), stays)
-            return stays.join(found, "stay_id").selectExpr("stay_id", *columns, PERIOD)
+            return first_creatinine(self.study.carrying(PERIOD).replacing(labevents=batch), stays)
 
         merges = [f"min(struct({', '.join(columns)})).{name} AS {name}" for name in columns]
         return self._track(CREATININE, lab_results, summarise, merges)
@@ -68,23 +67,24 @@ class LiveStudy:
         )
 
         def summarise(batch: DataFrame) -> DataFrame:
-            study = self.study.replacing(
+            study = self.study.carrying(PERIOD).replacing(
                 prescriptions=batch.where("is_order"), inputevents=batch.where("NOT is_order")
             )
             found = zero_filled(merged(*baseline_doses(study, stays, drugs)), flags)
-            return stays.join(found, "stay_id").select("stay_id", "first_dose_time", *flags, PERIOD)
+            return found.select("stay_id", "first_dose_time", *flags, PERIOD)
 
         merges = _each("min", "first_dose_time") + _each("max", *flags)
         return self._track(EXPOSURE, doses, summarise, merges)
 
     def track_outcome(self, assessments: DataFrame) -> StreamingQuery:
         """Keep the outcome of every stay that has been assessed in follow-up."""
-        stays = self._by_period(self.study.stays())
+        study = self.study.carrying("icu_intime", "icu_outtime", PERIOD)
+        stays = self._by_period(study.stays())
 
         def summarise(batch: DataFrame) -> DataFrame:
-            found = merged(staging(self.study.replacing(kdigo_stages=batch), stays))
-            assessed = stays.join(found.where("followed_up = 1"), "stay_id")
-            return with_outcome(self.study, assessed).select("stay_id", *OUTCOME_COLUMNS, PERIOD)
+            found = merged(staging(study.replacing(kdigo_stages=batch), stays))
+            assessed = with_outcome(study, found.where("followed_up = 1"))
+            return assessed.select("stay_id", *OUTCOME_COLUMNS, PERIOD)
 
         # An injury precedes discharge, so finding one can only shorten the time at risk.
         merges = _each("max", OUTCOME, "max_aki_stage")
@@ -96,7 +96,7 @@ class LiveStudy:
 
         The five rules that don't involve assessments are applied once, at the first start.
         """
-        columns = ("stay_id", "icu_intime", "icu_outtime", *selection.EXCLUSIONS, PERIOD)
+        study = self.study.carrying("icu_intime", "icu_outtime", *selection.EXCLUSIONS, PERIOD)
         revised = {
             "excl_aki_baseline": "excl_aki_baseline OR aki_baseline = 1",
             "excl_no_aki_measurement": "excl_no_aki_measurement AND followed_up = 0",
@@ -106,19 +106,15 @@ class LiveStudy:
             self.store.write(FUNNEL, selection.funnel(self.store.read(FLAGS)))
 
         def update(batch: DataFrame) -> None:
-            flags = self.store.read(FLAGS)
-            found = merged(staging(self.study.replacing(kdigo_stages=batch), flags))
-            moved = (
-                flags.join(found, "stay_id")
-                .where(" OR ".join(f"{flag} != ({new})" for flag, new in revised.items()))
-                .withColumns({flag: F.expr(new) for flag, new in revised.items()})
-            )
-            self.store.upsert(FLAGS, moved.selectExpr(*columns), "stay_id")
+            found = merged(staging(study.replacing(kdigo_stages=batch), self.store.read(FLAGS)))
+            moved = found.where(" OR ".join(f"{flag} != ({new})" for flag, new in revised.items()))
+            moved = moved.withColumns({flag: F.expr(new) for flag, new in revised.items()})
+            self.store.upsert(FLAGS, moved.select(study.summary_keys), "stay_id")
             publish()
 
         if not self.store.exists(FUNNEL):
             raw = selection.raw_cohort(self.study.replacing(kdigo_stages=no_rows_yet(assessments)))
-            self.store.write(FLAGS, self._by_period(raw).selectExpr(*columns))
+            self.store.write(FLAGS, self._by_period(raw).select(study.summary_keys))
             publish()
         return for_each_batch(assessments, update, self.store, FUNNEL, self.every)
 

@@ -3,15 +3,20 @@
 import json
 import shutil
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from cohortspark.cli import JOBS, main
 from cohortspark.plans.analysis.jobs import statistical_analysis
 from cohortspark.plans.spec import DEFAULT, StudySpec
 from cohortspark.plans.statements import statement
+from cohortspark.sources.lab_files import write_lab_files
+from cohortspark.sources.schemas import ddl
 from cohortspark.sources.store import PERIOD, TableStore
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
-from tests.hospital import Hospital
+from tests.hospital import CREATININE, Hospital, hour
 
 DIURETIC_STUDY = {
     "cohort": {
@@ -80,6 +85,47 @@ def test_another_study_runs_from_its_settings_alone(spark, tiny_data, tmp_path,
     assert "adjusted_after" in capsys.readouterr().out
 
 
+def test_an_exported_table_with_a_planted_effect_is_analysed(spark, tmp_path):
+    random, n = np.random.default_rng(8), 20_000
+    sofa, noise = random.normal(size=(2, n))
+    treated = (random.logistic(size=n) < 1.5 * sofa).astype(int)
+    columns = {
+        "stay_id": np.arange(n),
+        "gender": ["F"] * n,
+        **dict.fromkeys(["beta_blocker", "bb_labetalol", "bb_metoprolol", "bb_esmolol"], treated),
+        "aki": (random.logistic(size=n) < 1.5 * sofa + np.log(0.5) * treated).astype(int),
+        "sofa": sofa,
+        "noise": np.where(random.random(n) < 0.1, np.nan, noise),
+    }
+    pq.write_table(pa.table(columns), tmp_path / "export.parquet")
+    settings = {"analysis": {"continuous": ["noise", "sofa"], "binary": []}}
+    (tmp_path / "study.json").write_text(json.dumps(settings))
+    options = f"--output {tmp_path}/tables --config {tmp_path}/study.json"
+    main(f"analyse {tmp_path}/export.parquet {options}".split())
+
+    stored = TableStore(spark, tmp_path / "tables").read("effects")
+    adjusted, _, confounded = sorted(stored.collect())
+    assert confounded.ci_low > 1
+    assert adjusted.covariates.startswith("sofa") and adjusted.ci_low < 0.5 < adjusted.ci_high
+
+
+def test_lab_results_are_loaded_ingested_and_merged_from_the_command_line(spark, tmp_path):
+    hospital, output = Hospital(), f"--output {tmp_path}/store --period-months 1"
+    hospital.stay(1, creatinine=None)
+    source = hospital.write(tmp_path / "source")
+    hospital.lab(1, CREATININE, hour(1), 0.9)
+    late = spark.createDataFrame(hospital.table("labevents"), ddl("labevents"))
+    late.write.parquet(f"{tmp_path}/labevents")
+    write_lab_files(late, f"{tmp_path}/files")
+
+    main(f"load-labs {tmp_path}/files {output}".split())
+    main(f"ingest-labs --feeds {tmp_path} {output}".split())
+    main(f"merge-labs {tmp_path}/labevents --source {source} {output}".split())
+    store = TableStore(spark, tmp_path / "store")
+    for table in ("lab_results", "received_labs", "current_cohort"):
+        assert_rows(store.read(table).select("subject_id", PERIOD), [(1, 202103)])
+
+
 def test_a_tracker_runs_from_the_command_line(spark, tiny_data, tmp_path):
     (tmp_path / "kdigo_stages").mkdir()
     shutil.copy(f"{tiny_data}/kdigo_stages.parquet", tmp_path / "kdigo_stages")
