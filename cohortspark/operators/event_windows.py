@@ -91,7 +91,9 @@ def window_join(
     unit_slots = units.selectExpr(*columns, f"explode({spans}) AS _span").selectExpr(
         *columns, f"pmod(_span, {window.slots}) AS _slot"
     )
-    event_slots = events.selectExpr("*", f"pmod({_span(quoted(time))}, {window.slots}) AS _slot")
+    # A slot that cannot be null is computed once per event, not again for an inferred null check.
+    slot = f"coalesce(pmod({_span(quoted(time))}, {window.slots}), -1)"
+    event_slots = events.selectExpr("*", f"{slot} AS _slot")
     return event_slots.join(unit_slots, [on, "_slot"]).where(window.contains(time)).drop("_slot")
 
 

@@ -9,18 +9,15 @@ and units with equal scores are collapsed first, so a common score costs nothing
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortspark.functions.values import is_finite, quoted
+from cohortspark.functions.values import is_finite
 from cohortspark.operators.measures import highest, lowest
 from cohortspark.operators.odds import cell_names, with_odds_ratio
 from cohortspark.operators.ordered import running
 from cohortspark.session import small_table
 
-# Picks a control's closest claimant.
-_CLOSEST = "min(struct(_distance, _treated.id, _treated))"
-
 # One control can be the nearest to most treated units, so its claims are split this many ways.
 _SALTS = 1024
 
@@ -45,15 +42,15 @@ class Matching:
     ):
         self._units = units.where(is_finite(score))
         self._key, self._treatment, self._score, self._by = key, treatment, score, list(by)
-        columns = ", ".join(map(quoted, [key, treatment, *carry, score]))
-        # Units travel as structs that sort by score, then id. At each score only the first treated
-        # unit and the first control can ever be matched.
-        unit = f"struct({quoted(score)} AS score, {quoted(key)} AS id, struct({columns}) AS row)"
-        arm = quoted(treatment)
+        # A unit travels as a struct that sorts by score, then id.
+        row = F.struct(key, treatment, *carry, score).alias("row")
+        unit = F.struct(F.col(score).alias("score"), F.col(key).alias("id"), row)
+        is_treated, is_control = F.col(treatment) == 1, F.col(treatment) == 0
+        # At each score, only the first treated unit and the first control can ever be matched.
         points = self._units.groupBy(*by, score).agg(
-            F.expr(f"min({unit}) FILTER (WHERE {arm} = 1) AS _treated"),
-            F.expr(f"min({unit}) FILTER (WHERE {arm} = 0) AS _control"),
-            F.expr(f"count_if({arm} = 1) AS _n_treated"),
+            F.min(F.when(is_treated, unit)).alias("_treated"),
+            F.min(F.when(is_control, unit)).alias("_control"),
+            F.count_if(is_treated).alias("_n_treated"),
         )
         neighbours = running(
             points,
@@ -63,43 +60,41 @@ class Matching:
             onwards={"_above": lowest("_control")},
             slices=slices,
         )
-        below, above = (
-            f"nvl2({side}, struct(abs(_treated.score - {side}.score) AS distance, {side}.id,"
-            f" {side} AS control), NULL)"
-            for side in ("_below", "_above")
-        )
+        nearest = F.least(_offer("_below"), _offer("_above")).alias("_nearest")
         self._claims = (
             neighbours.where("_n_treated > 0")
-            .selectExpr("* EXCEPT (_control)", f"least({below}, {above}) AS _nearest")
+            .select(*by, score, "_treated", "_n_treated", nearest)
             .selectExpr("*", "_nearest.control AS _control", "_nearest.distance AS _distance")
         )
 
     def matched(self, caliper: float) -> DataFrame:
         """One row per matched unit, with ``partner_id``. The caliper is inclusive."""
         valid = self._claims.where(F.col("_distance") <= caliper)
-        pairs = valid.groupBy(*self._by, "_control").agg(F.expr(f"{_CLOSEST} AS _winner"))
-        both = """inline(array(
-            struct(_winner._treated.row AS row, _control.id AS partner_id),
-            struct(_control.row AS row, _winner.id AS partner_id)))"""
-        return pairs.selectExpr("*", both).select(*self._by, "row.*", "partner_id")
+        pairs = valid.groupBy(*self._by, "_control").agg(_closest_claimant().alias("_treated"))
+        members = [
+            F.struct(F.col(f"{own}.row"), F.col(f"{other}.id").alias("partner_id"))
+            for own, other in (("_treated", "_control"), ("_control", "_treated"))
+        ]
+        both = pairs.select(*self._by, F.inline(F.array(*members)))
+        return both.select(*self._by, "row.*", "partner_id")
 
     def nearest_controls(self, caliper: float) -> DataFrame:
         """Every treated unit with its nearest control, however far, and that control's demand."""
-        claims = self._claims.where("_control IS NOT NULL").selectExpr(
-            "*", "_control.id AS _id", f"pmod(xxhash64(_treated.id), {_SALTS}) AS _salt"
+        claims = self._claims.where("_control IS NOT NULL").withColumns(
+            {"control_id": F.col("_control.id"), "_salt": F.pmod(F.xxhash64("_treated.id"), _SALTS)}
         )
-        control, share = [*self._by, "_id"], [*self._by, "_id", "_salt"]
-        all_shares = F.sum(F.sum("_n_treated")).over(Window.partitionBy(*control))
-        demand = claims.groupBy(*share).agg(all_shares.alias("n_claimants"))
+        control = [*self._by, "control_id"]
+        over_all_salts = F.sum(F.sum("_n_treated")).over(Window.partitionBy(*control))
+        demand = claims.groupBy(*control, "_salt").agg(over_all_salts.alias("n_claimants"))
         treated = self._units.where(F.col(self._treatment) == 1)
         return (
             treated.select(*self._by, self._key, self._score)
-            .join(claims.join(demand, share), [*self._by, self._score])
+            .join(claims.join(demand, [*control, "_salt"]), [*self._by, self._score])
             .select(
                 *self._by,
                 self._key,
                 self._score,
-                F.col("_id").alias("control_id"),
+                "control_id",
                 F.col("_control.score").alias(f"control_{self._score}"),
                 (F.col("_distance") <= caliper).alias("within_caliper"),
                 "n_claimants",
@@ -112,27 +107,41 @@ class Matching:
         ``outcome`` must be among the carried columns. Groups are added up.
         """
         labels = [np.format_float_positional(width, trim="-") for width in sorted(set(calipers))]
-        widths = small_table(self._claims.sparkSession, zip(labels), "caliper string")
-        trials = self._claims.withColumn("caliper", F.explode(F.lit(labels)))
-        within = "(_distance <= double(caliper)) IS TRUE"
-        per_control = trials.groupBy("caliper", *self._by, "_control").agg(
-            F.expr(f"{_CLOSEST} FILTER (WHERE {within}) AS _winner"),
-            F.expr(f"sum(_n_treated) FILTER (WHERE {within}) AS _n_within"),
-            F.expr(f"sum(_n_treated) FILTER (WHERE NOT {within}) AS _n_beyond"),
+        within = F.col("_distance") <= F.col("caliper").cast("double")
+        # Void claims lose their control, and so gather in one group that makes no pair.
+        contests = (
+            self._claims.withColumn("caliper", F.explode(F.lit(labels)))
+            .withColumn("_control", F.when(within, F.col("_control")))
+            .groupBy("caliper", *self._by, "_control")
+            .agg(_closest_claimant().alias("_treated"), F.sum("_n_treated").alias("_n"))
         )
+        paired, claimants = F.isnotnull("_control"), F.zeroifnull("_n")
         cells = [
-            f"count_if(_winner IS NOT NULL AND {side}.row.{quoted(outcome)} = {value})"
-            for side in ("_winner._treated", "_control")
+            F.count_if(paired & (F.col(side)["row"][outcome] == value))
+            for side in ("_treated", "_control")
             for value in (1, 0)
         ]
+        every_caliper = small_table(contests.sparkSession, zip(labels), "caliper string")
         totals = (
-            per_control.unionByName(widths, allowMissingColumns=True)
+            contests.unionByName(every_caliper, allowMissingColumns=True)
             .groupBy("caliper")
             .agg(
-                F.expr("count(_winner) AS n_pairs"),
-                F.expr("coalesce(sum(_n_beyond), 0) AS n_too_far"),
-                F.expr("coalesce(sum(_n_within), 0) - count(_winner) AS n_outbid"),
-                *(F.expr(cell).alias(name) for cell, name in zip(cells, cell_names(outcome))),
+                F.count_if(paired).alias("n_pairs"),
+                F.sum(F.when(paired, 0).otherwise(claimants)).alias("n_too_far"),
+                F.sum(F.when(paired, claimants - 1).otherwise(0)).alias("n_outbid"),
+                *(cell.alias(name) for cell, name in zip(cells, cell_names(outcome))),
             )
         )
         return with_odds_ratio(totals, outcome)
+
+
+def _offer(side: str) -> Column:
+    """The control on one side, as a struct that sorts by distance, then id; null if none."""
+    control = F.col(side)
+    distance = F.abs(F.col("_treated.score") - control["score"])
+    fields = distance.alias("distance"), control["id"].alias("id"), control.alias("control")
+    return F.when(control.isNotNull(), F.struct(*fields))
+
+
+def _closest_claimant() -> Column:
+    return F.min(F.struct("_distance", "_treated.id", "_treated"))["_treated"]

@@ -53,12 +53,13 @@ def select_stepwise(
             fits, entering, leaving = _decide(design, models, start, forced, z_enter, z_remove)
             if entering is None and leaving is None:
                 break
-            log.info("Selection step %d: adds %s, removes %s.", step, entering, leaving)
             if entering is not None:
+                log.info("Selection step %d adds %s.", step, entering)
                 entered[entering] = step
             # More terms cure neither redundancy nor separation; only a removal can.
             unfittable |= {name for name, fit in fits.items() if not fit.unique}
             if leaving is not None:
+                log.info("Selection step %d removes %s.", step, leaving)
                 removed[leaving] = step
                 unfittable.clear()
             start = fits[entering].position

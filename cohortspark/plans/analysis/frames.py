@@ -36,7 +36,7 @@ class Analysis:
         self.spec = spec.analysis
         self.treatment = spec.cohort.treatment
         self.treatment_drugs = spec.cohort.treatment_drugs
-        self._stamp = f"{stamp or uuid.uuid4().hex} {spec!r}"
+        self._stamp = f"{stamp or uuid.uuid4().hex} {spec.cohort!r}"
 
     @classmethod
     def open(
@@ -54,8 +54,10 @@ class Analysis:
 
     def stored(self, name: str, build: Callable[[], DataFrame], *inputs: object) -> DataFrame:
         """A table that depends only on the analysis table, the settings and the ``inputs``."""
-        stamp = hashlib.sha256(f"{self._stamp} {inputs!r}".encode()).hexdigest()
-        return self.store.ensure(name, stamp, build)
+        return self.store.ensure(name, self._stamp_with(self.spec, *inputs), build)
+
+    def _stamp_with(self, *settings: object) -> str:
+        return hashlib.sha256(f"{self._stamp} {settings!r}".encode()).hexdigest()
 
     @cached_property
     def frame(self) -> DataFrame:
@@ -97,9 +99,13 @@ class Analysis:
 
     @cached_property
     def imputed_frame(self) -> DataFrame:
-        """The frame with the gaps of the kept covariates filled from one another."""
-        return self.stored(
+        """The frame with the gaps of the kept covariates filled from one another.
+
+        This is the costliest step, so it is kept when only the later steps' settings change.
+        """
+        return self.store.ensure(
             "imputed_frame",
+            self._stamp_with(self.spec.covariates, self.spec.max_missing_share, self.spec.forest),
             lambda: impute_by_forests(self.frame, "stay_id", self.kept, self.spec.forest),
         )
 

@@ -142,7 +142,7 @@ def propensity_model(
     spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
 ) -> DataFrame:
     """Give the coefficients of the model of who gets treated."""
-    fit = Analysis.open(spark, source, output, spec).on_complete_cases.propensity_model()
+    fit = Analysis.open(spark, source, output, spec).on_complete_cases.propensity_model
     return fit.table(spark).drop("odds_ratio", "ci_low", "ci_high")
 
 

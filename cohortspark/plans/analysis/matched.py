@@ -37,6 +37,7 @@ class MatchedAnalysis:
     spec: AnalysisSpec
     stored: Callable[[str, Callable[[], DataFrame]], DataFrame]
 
+    @cached_property
     def propensity_model(self) -> Fit:
         """The regression of the treatment on the confounders, which enter in study order."""
         predictors = [name for name in self.spec.covariates if name in self.confounders]
@@ -47,7 +48,7 @@ class MatchedAnalysis:
         """Every stay with its treatment, outcome and probability of treatment, ``pscore``."""
 
         def score() -> DataFrame:
-            pscore = self.propensity_model().probability().alias("pscore")
+            pscore = self.propensity_model.probability().alias("pscore")
             return self.frame.select("stay_id", self.treatment, OUTCOME, pscore)
 
         return self.stored("scores", score)
@@ -105,7 +106,7 @@ class MatchedAnalysis:
         roles = self.spec.continuous, self.spec.binary
         return balance_table(stays, self.treatment, *roles, self.spec.max_imbalance)
 
-    def overlap(self, bins: int) -> DataFrame:
+    def overlap(self, bins: int = 20) -> DataFrame:
         """The stays of each arm, all and matched, in equally wide bins of the score."""
         every_bin = small_table(self.frame.sparkSession, zip(range(bins)), "score_bin int")
         place = f"int(least(floor(pscore * {bins}), {bins - 1})) AS score_bin"
