@@ -1,3 +1,4 @@
+-- uses: source_tables
 -- Each row becomes a JSON object, in which null and NaN are the only unquoted gaps.
 WITH records(table_name, record) AS (
     SELECT 'icustay_detail', to_json(r) FROM icustay_detail r
@@ -16,8 +17,10 @@ WITH records(table_name, record) AS (
     SELECT table_name, unnest(json_keys(record)) AS column_name, unnest(record -> '$.*') AS cell
     FROM records
 )
-SELECT table_name, column_name, count(*) AS n_rows,
-       count(*) FILTER (cell IS NULL OR cell::TEXT IN ('null', 'NaN')) AS n_missing,
-       n_missing / n_rows AS missing_share
-FROM cells
+SELECT table_name, column_name, count(cells.table_name) AS n_rows,
+       n_rows - count(*) FILTER (cell::TEXT NOT IN ('null', 'NaN')) AS n_missing,
+       n_missing / nullif(n_rows, 0) AS missing_share
+FROM source_tables
+JOIN information_schema.columns USING (table_name)
+LEFT JOIN cells USING (table_name, column_name)
 GROUP BY table_name, column_name

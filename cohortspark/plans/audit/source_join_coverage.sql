@@ -1,3 +1,4 @@
+-- uses: source_tables
 WITH links(table_name, link, id) AS (
     SELECT 'sepsis3', 'stay_id', stay_id FROM sepsis3
     UNION ALL SELECT 'first_day_summary', 'stay_id', stay_id FROM first_day_summary
@@ -15,11 +16,12 @@ WITH links(table_name, link, id) AS (
     SELECT *, EXISTS (FROM stay_links s WHERE s.link = k.link AND s.id = k.id) AS matched
     FROM (SELECT table_name, link, id, count(*) AS n FROM links GROUP BY ALL) k
 )
-SELECT table_name, sum(n)::BIGINT AS n_rows, sum(IF(matched, 0, n))::BIGINT AS n_unmatched_rows,
+SELECT table_name, coalesce(sum(n), 0)::BIGINT AS n_rows,
+       sum(IF(NOT matched, n, 0))::BIGINT AS n_unmatched_rows,
        (SELECT count(*) FROM stay_links s
         WHERE s.link = k.link
           AND NOT EXISTS (FROM keys o WHERE o.table_name = k.table_name AND o.id = s.id))
            AS n_uncovered_stays,
-       max(n) AS max_rows_per_key
-FROM keys k
+       coalesce(max(n), 0) AS max_rows_per_key
+FROM (FROM source_tables LEFT JOIN keys USING (table_name, link) WHERE link IS NOT NULL) k
 GROUP BY table_name, link

@@ -1,3 +1,4 @@
+-- uses: source_tables
 WITH records(table_name, key, record) AS (
     SELECT 'icustay_detail', json_array(stay_id), to_json(r) FROM icustay_detail r
     UNION ALL
@@ -27,8 +28,8 @@ WITH records(table_name, key, record) AS (
     FROM records
     GROUP BY table_name, key::TEXT
 )
-SELECT table_name, sum(n)::BIGINT AS n_rows, count(*) AS n_keys,
+SELECT table_name, coalesce(sum(n), 0)::BIGINT AS n_rows, count(n) AS n_keys,
        count(*) FILTER (n > 1) AS n_repeated_keys,
        count(*) FILTER (variants > 1) AS n_conflicting_keys, n_rows = n_keys AS is_unique
-FROM keys
+FROM source_tables LEFT JOIN keys USING (table_name)
 GROUP BY table_name

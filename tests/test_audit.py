@@ -1,9 +1,12 @@
-"""The approximate jobs stay within their stated error."""
+"""The approximate profiles stay within their error, and empty tables are still reported."""
 
 import numpy as np
+import pytest
 
 from cohortspark.plans.audit import jobs
-from tests.compare import rows_of, run_sql
+from cohortspark.plans.statements import statement
+from tests.compare import assert_matches_sql, rows_of, run_sql
+from tests.hospital import Hospital
 
 
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, large_data):
@@ -26,3 +29,11 @@ def test_patient_counts_are_within_a_few_percent(spark, large_data):
     for estimate, truth in zip(estimates, rows_of(run_sql(exact, large_data)), strict=True):
         assert estimate[:3] == truth[:3]
         assert abs(estimate[3] - truth[3]) <= max(2, 0.05 * truth[3])
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.source_column_check, jobs.source_key_check, jobs.source_join_coverage]
+)
+def test_empty_tables_have_their_rows_in_the_checks(spark, tmp_path, job):
+    source = Hospital().write(tmp_path)
+    assert_matches_sql(job(spark, source), statement(job.__name__), source)
