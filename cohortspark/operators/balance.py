@@ -98,6 +98,36 @@ def describe_by_arm(units: DataFrame, treatment: str, variables: Sequence[str])
     )
 
 
+def outlier_counts(
+    units: DataFrame, treatment: str, variables: Sequence[str], reach: float = 3.0
+) -> DataFrame:
+    """Per observed variable: Tukey's fences, the values beyond them, and how many are treated.
+
+    The fences lie ``reach`` interquartile ranges outside the exact quartiles of both arms together.
+    """
+    values = _stacked(units, variables, treatment)
+    quartiles = exact_quantiles(values, "value", {"q1": 0.25, "q3": 0.75}, by=["place"])
+    margin = (F.col("q3") - F.col("q1")) * reach
+    # Rounding keeps a value that lies exactly on a fence from falling to either side by chance.
+    fences = {
+        "low_fence": F.round(F.col("q1") - margin, 9),
+        "high_fence": F.round(F.col("q3") + margin, 9),
+    }
+    # There is one row of fences per listed variable.
+    counts = (
+        values.join(F.broadcast(quartiles.withColumns(fences)), "place")
+        .groupBy("place", *fences)
+        .agg(
+            F.expr("min(value) AS lowest"),
+            F.expr("max(value) AS highest"),
+            F.expr("count_if(value < low_fence) AS n_low"),
+            F.expr("count_if(value > high_fence) AS n_high"),
+            F.expr("count_if(arm = 1 AND value NOT BETWEEN low_fence AND high_fence) AS n_treated"),
+        )
+    )
+    return counts.select(_variable_name(variables), "*").drop("place")
+
+
 def category_balance(
     units: DataFrame, facts: DataFrame, treatment: str, *, on: str, category: str
 ) -> DataFrame:

@@ -80,7 +80,8 @@ class Fit:
 
     ``converged`` is false if no finite maximum exists, and then there are no ``estimates``. A term
     that is a linear combination of earlier ones is left out and has none either. ``position``
-    holds the coefficients for centred predictors, and can start a related fit.
+    holds the coefficients for predictors less their ``centres``, and can start a related fit.
+    ``last_step`` and ``last_gain`` say how far from the maximum a rough fit may still be.
     """
 
     model: Model

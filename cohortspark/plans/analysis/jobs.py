@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.operators import odds, propensity
-from cohortspark.operators.balance import balance_table, compare_balance, describe_by_arm
+from cohortspark.operators.balance import (
+    balance_table,
+    compare_balance,
+    describe_by_arm,
+    outlier_counts,
+)
 from cohortspark.operators.imputation import holdout_error
 from cohortspark.operators.logistic import fit_model
 from cohortspark.operators.missing import missing_patterns
@@ -112,6 +117,14 @@ def baseline_characteristics(
     return describe_by_arm(analysis.frame, analysis.treatment, analysis.spec.covariates)
 
 
+def covariate_outliers(
+    spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
+) -> DataFrame:
+    """Count the far-out values of each continuous covariate, which the models take as they are."""
+    analysis = Analysis.open(spark, source, output, spec)
+    return outlier_counts(analysis.frame, analysis.treatment, analysis.spec.continuous)
+
+
 def balance_before_matching(
     spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
 ) -> DataFrame:

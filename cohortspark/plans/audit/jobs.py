@@ -16,6 +16,13 @@ from cohortspark.sources.schemas import HOSPITAL_SCHEMAS, ROW_KEYS, STAY_LINKS
 from cohortspark.sources.scratch import checkpoint
 from cohortspark.sources.tables import Source, Sources
 
+# The tables whose events belong to a stay, with the column that times them.
+_STAY_EVENT_TIMES = {
+    "kdigo_stages": "charttime",
+    "organ_support": "charttime",
+    "inputevents": "starttime",
+}
+
 _LAB_QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 
@@ -56,6 +63,26 @@ def source_join_coverage(spark: SparkSession, source: Source) -> DataFrame:
     return report.withColumnRenamed("n_uncovered_units", "n_uncovered_stays")
 
 
+def source_timing_check(spark: SparkSession, source: Source) -> DataFrame:
+    """Count the events that fall outside their own ICU stay, which points to faulty clocks."""
+    sources = Sources.of(spark, source)
+    events = [
+        sources.read(name, "stay_id", time).selectExpr(f"'{name}'", "*")
+        for name, time in _STAY_EVENT_TIMES.items()
+    ]
+    timed = reduce(DataFrame.union, events).toDF("table_name", "stay_id", "time")
+    stays = sources.read("icustay_detail", "stay_id", "icu_intime", "icu_outtime")
+    timing = (
+        F.when(F.expr("time IS NULL"), "no_time")
+        .when(F.expr("(icu_intime <= icu_outtime) IS NOT TRUE"), "no_valid_stay")
+        .when(F.expr("time < icu_intime"), "before_admission")
+        .when(F.expr("time > icu_outtime"), "after_discharge")
+        .otherwise("in_stay")
+    )
+    placed = timed.join(stays, "stay_id", "left").groupBy("table_name", timing.alias("timing"))
+    return placed.agg(F.count("*").alias("n_rows"))
+
+
 def _dose_terms(spec: CohortSpec, source: str) -> dict[str, list[str]]:
     """The search terms of each class that is looked for in this source."""
     drugs = [drug for drug in spec.treatment_drugs if source in drug.sources]
