@@ -8,7 +8,7 @@ ordinary fit; a study needs all three handled.
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Self
 
@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.stats import Z_95
 from cohortspark.functions.values import quoted
-from cohortspark.operators.newton import NewtonSearch
+from cohortspark.operators.newton import SHORT_STEP, NewtonSearch
 from cohortspark.operators.row_blocks import RowBlocks
 from cohortspark.session import small_table
 
 INTERCEPT = "const"
 
 # Fitting ends once a step moves no row's log odds by more than this.
-EXACT = 1e-8
+_EXACT = 1e-8
 
 _MAX_PASSES = 200
 
@@ -107,7 +107,7 @@ class Fit:
         estimate = self.estimates[term]
         z = abs(estimate.coefficient / estimate.std_error)
         slack = self.last_step * (z + math.sqrt(self.last_gain))
-        return z, slack if self.last_step >= EXACT else 0.0
+        return z, slack if self.last_step >= _EXACT else 0.0
 
     def probability(self) -> Column:
         """The fitted probability as a native expression; under separation, its limit."""
@@ -153,20 +153,28 @@ class Design:
     def fit(
         self,
         models: Sequence[Model],
-        starts: Sequence[Mapping[str, float]] | None = None,
-        tolerance: float = EXACT,
+        start: Mapping[str, float] | None = None,
+        too_rough: Callable[[list[Fit]], Iterable[Fit]] | None = None,
     ) -> list[Fit]:
-        """Fit the models together, optionally each from the ``position`` of an earlier fit."""
-        searches = [
-            NewtonSearch([start.get(t, 0.0) for t in model.terms] * self._scale(model), tolerance)
-            for model, start in zip(models, starts or [{}] * len(models), strict=True)
-        ]
+        """Fit the models together, optionally from the ``position`` of an earlier fit.
+
+        With ``too_rough``, a fit stops as soon as its maximum is known to be finite, unless that
+        function, which sees all fits after every pass, picks it for another step.
+        """
+        start, tolerance = start or {}, SHORT_STEP if too_rough else _EXACT
+        searches = {
+            m: NewtonSearch([start.get(term, 0.0) for term in m.terms] * self._scale(m), tolerance)
+            for m in models
+        }
+        fits, pending = {}, searches
         for _ in range(_MAX_PASSES):
-            pending = [(m, search) for m, search in zip(models, searches) if not search.done]
             if not pending:
                 break
             self._advance(pending)
-        return [self._result(model, search) for model, search in zip(models, searches)]
+            fits |= {model: self._result(model, search) for model, search in pending.items()}
+            picked = {fit.model for fit in too_rough(list(fits.values()))} if too_rough else ()
+            pending = {m: s for m, s in searches.items() if m in picked or not s.done}
+        return [fits[model] for model in models]
 
     def _places(self, names: Sequence[str]) -> list[int]:
         return [self._columns.index(name) for name in names]
@@ -174,14 +182,14 @@ class Design:
     def _scale(self, model: Model) -> np.ndarray:
         return np.append(1.0, self._spread[self._places(model.predictors)])
 
-    def _advance(self, pending: list[tuple[Model, NewtonSearch]]) -> None:
+    def _advance(self, pending: Mapping[Model, NewtonSearch]) -> None:
         """One pass over the data, and one step of every search.
 
         Models that stand at the same point and use the same rows, as the trials of a selection
         step do at first, are evaluated as one model with all their predictors.
         """
         groups = defaultdict(list)
-        for model, search in pending:
+        for model, search in pending.items():
             places = [_ONES, *self._places(model.predictors)]
             point = frozenset((p, value) for p, value in zip(places, search.position) if value)
             rows = self._gappy.intersection(places)

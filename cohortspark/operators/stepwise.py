@@ -7,11 +7,11 @@ of one model. Only the trials that could still change the step's decisions are i
 import logging
 from collections.abc import Mapping, Sequence
 from statistics import NormalDist
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from cohortspark.operators.logistic import Design, Fit, Model
-from cohortspark.operators.newton import SHORT_STEP
 from cohortspark.session import small_table
 
 log = logging.getLogger(__name__)
@@ -20,6 +20,15 @@ log = logging.getLogger(__name__)
 _TIE = 1e-9
 
 
+class _Decision(NamedTuple):
+    """What one step does. It is final once no fit is ``too_rough`` to tell."""
+
+    entering: str | None
+    leaving: str | None
+    result: Fit
+    too_rough: list[Fit]
+
+
 def select_stepwise(
     frame: DataFrame,
     key: str,
@@ -42,27 +51,28 @@ def select_stepwise(
     unfittable: set[str] = set()
     start: Mapping[str, float] = {}
 
+    def decide(fits: list[Fit]) -> _Decision:
+        return _decide(fits[0], fits[1:], len(forced), z_enter, z_remove)
+
     with Design(frame, key, [outcome, *forced, *candidates]) as design:
         for step in range(1, 2 * len(candidates) + 1):
             current = (*forced, *(name for name in entered if name not in removed))
-            models = {None: Model(outcome, current)} | {
-                name: Model(outcome, (*current, name))
-                for name in candidates
-                if name not in entered and name not in unfittable
-            }
-            fits, entering, leaving = _decide(design, models, start, forced, z_enter, z_remove)
+            tried = [name for name in candidates if name not in entered and name not in unfittable]
+            models = [Model(outcome, current), *(Model(outcome, (*current, c)) for c in tried)]
+            fits = design.fit(models, start, too_rough=lambda so_far: decide(so_far).too_rough)
+            entering, leaving, result, _ = decide(fits)
             if entering is None and leaving is None:
                 break
             if entering is not None:
                 log.info("Selection step %d adds %s.", step, entering)
                 entered[entering] = step
             # More terms cure neither redundancy nor separation; only a removal can.
-            unfittable |= {name for name, fit in fits.items() if not fit.unique}
+            unfittable |= {name for name, trial in zip(tried, fits[1:]) if not trial.unique}
             if leaving is not None:
                 log.info("Selection step %d removes %s.", step, leaving)
                 removed[leaving] = step
                 unfittable.clear()
-            start = fits[entering].position
+            start = result.position
 
     selected = entered.keys() - removed.keys()
     rows = [(name, entered.get(name), removed.get(name), name in selected) for name in candidates]
@@ -77,29 +87,20 @@ def selected_variables(selection: DataFrame) -> list[str]:
 
 
 def _decide(
-    design: Design,
-    models: Mapping[str | None, Model],
-    start: Mapping[str, float],
-    forced: Sequence[str],
-    z_enter: float,
-    z_remove: float,
-) -> tuple[dict[str | None, Fit], str | None, str | None]:
-    """Fit the current model (under None) and each trial; say who enters and who then leaves."""
-    fits = dict(zip(models, design.fit(list(models.values()), [start] * len(models), SHORT_STEP)))
-    while True:
-        offers = {name: fit.strength(name) for name, fit in fits.items() if name and fit.unique}
-        entering, undecided = _highest_above(offers, z_enter)
-        if not undecided:
-            result = fits[entering]
-            included = result.model.predictors[len(forced) :] if result.unique else ()
-            strengths = {name: result.strength(name) for name in included}
-            weaknesses = {name: (-z, slack) for name, (z, slack) in strengths.items()}
-            leaving, doubtful = _highest_above(weaknesses, -z_remove)
-            if not doubtful:
-                return fits, entering, leaving
-            undecided = [entering]
-        positions = [fits[name].position for name in undecided]
-        fits |= zip(undecided, design.fit([models[n] for n in undecided], positions, SHORT_STEP))
+    current: Fit, trials: list[Fit], n_forced: int, z_enter: float, z_remove: float
+) -> _Decision:
+    """Who enters and who then leaves. A trial is the current model with one more predictor."""
+    usable = {trial.model.predictors[-1]: trial for trial in trials if trial.unique}
+    offers = {name: trial.strength(name) for name, trial in usable.items()}
+    entering, undecided = _highest_above(offers, z_enter)
+
+    result = usable.get(entering, current)
+    included = result.model.predictors[n_forced:] if result.unique else ()
+    strengths = {name: result.strength(name) for name in included}
+    weaknesses = {name: (-z, slack) for name, (z, slack) in strengths.items()}
+    leaving, doubtful = _highest_above(weaknesses, -z_remove)
+    too_rough = [usable[name] for name in undecided] + ([result] if doubtful else [])
+    return _Decision(entering, leaving, result, too_rough)
 
 
 def _highest_above(
