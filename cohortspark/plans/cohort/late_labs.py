@@ -64,7 +64,7 @@ class UpdatableCohort:
 
     def _candidates_changed_by(self, lab_results: DataFrame) -> DataFrame:
         study = self.study.replacing(labevents=lab_results)
-        candidates = self.store.read(_CANDIDATES)
+        candidates = study.stays_around(self.store.read(_CANDIDATES), lab_results, "charttime")
         offers = baseline_labs(study, candidates, CREATININE).withColumnRenamed(CREATININE, "offer")
         improved = (
             candidates.join(offers, "stay_id")

@@ -91,6 +91,18 @@ class Study:
             return stays.withColumn(LANDMARK_COLUMN, F.explode(F.lit(list(self.landmarks))))
         return stays
 
+    def stays_around(self, stays: DataFrame, events: DataFrame, time: str) -> DataFrame:
+        """The stays whose baseline or follow-up overlaps the time that the events span.
+
+        For a batch of recent events this is a small share of all stays, and the filter reaches
+        their scan.
+        """
+        span = events.selectExpr(f"string(min({time}))", f"string(max({time}))").first()
+        first, last = (F.lit(end).cast("timestamp_ntz") for end in span)
+        admitted, longest = F.col("icu_intime"), max(self.landmarks or [self.spec.landmark_hours])
+        still_open = (admitted >= plus_hours(first, -longest)) | (F.col("icu_outtime") >= first)
+        return stays.where((admitted <= last) & still_open)
+
     def in_baseline(
         self,
         stays: DataFrame,

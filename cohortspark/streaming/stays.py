@@ -50,17 +50,18 @@ class LiveStudy:
 
     def track_creatinine(self, lab_results: DataFrame) -> StreamingQuery:
         """Keep each stay's baseline creatinine; a late but earlier result replaces it."""
-        stays, columns = self._by_period(self.study.stays()), ("charttime", "baseline_creat")
+        study, columns = self.study.carrying(PERIOD), ("charttime", "baseline_creat")
 
         def summarise(batch: DataFrame) -> DataFrame:
-            return first_creatinine(self.study.carrying(PERIOD).replacing(labevents=batch), stays)
+            stays = self._stays_around(batch, "charttime")
+            return first_creatinine(study.replacing(labevents=batch), stays)
 
         merges = [f"min(struct({', '.join(columns)})).{name} AS {name}" for name in columns]
         return self._track(CREATININE, lab_results, summarise, merges)
 
     def track_exposure(self, orders: DataFrame, infusions: DataFrame) -> StreamingQuery:
         """Keep the treated stays, with their drugs and the time of the first dose."""
-        stays, drugs = self._by_period(self.study.stays()), self.study.spec.treatment_drugs
+        drugs = self.study.spec.treatment_drugs
         flags = [drug.column for drug in drugs]
         doses = orders.withColumn("is_order", F.lit(True)).unionByName(
             infusions.withColumn("is_order", F.lit(False)), allowMissingColumns=True
@@ -70,6 +71,7 @@ class LiveStudy:
             study = self.study.carrying(PERIOD).replacing(
                 prescriptions=batch.where("is_order"), inputevents=batch.where("NOT is_order")
             )
+            stays = self._stays_around(batch, "starttime")
             found = zero_filled(merged(*baseline_doses(study, stays, drugs)), flags)
             return found.select("stay_id", "first_dose_time", *flags, PERIOD)
 
@@ -79,9 +81,9 @@ class LiveStudy:
     def track_outcome(self, assessments: DataFrame) -> StreamingQuery:
         """Keep the outcome of every stay that has been assessed in follow-up."""
         study = self.study.carrying("icu_intime", "icu_outtime", PERIOD)
-        stays = self._by_period(study.stays())
 
         def summarise(batch: DataFrame) -> DataFrame:
+            stays = self._stays_around(batch, "charttime")
             found = merged(staging(study.replacing(kdigo_stages=batch), stays))
             assessed = with_outcome(study, found.where("followed_up = 1"))
             return assessed.select("stay_id", *OUTCOME_COLUMNS, PERIOD)
@@ -106,7 +108,8 @@ class LiveStudy:
             self.store.write(FUNNEL, selection.funnel(self.store.read(FLAGS)))
 
         def update(batch: DataFrame) -> None:
-            found = merged(staging(study.replacing(kdigo_stages=batch), self.store.read(FLAGS)))
+            stays = study.stays_around(self.store.read(FLAGS), batch, "charttime")
+            found = merged(staging(study.replacing(kdigo_stages=batch), stays))
             moved = found.where(" OR ".join(f"{flag} != ({new})" for flag, new in revised.items()))
             moved = moved.withColumns({flag: F.expr(new) for flag, new in revised.items()})
             self.store.upsert(FLAGS, moved.select(study.summary_keys), "stay_id")
@@ -121,6 +124,9 @@ class LiveStudy:
     def _by_period(self, stays: DataFrame) -> DataFrame:
         return stays.withColumn(PERIOD, calendar_period("icu_intime", self.period_months))
 
+    def _stays_around(self, batch: DataFrame, time: str) -> DataFrame:
+        return self._by_period(self.study.stays_around(self.study.stays(), batch, time))
+
     def _track(
         self,
         name: str,

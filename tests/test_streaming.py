@@ -13,7 +13,7 @@ from cohortspark.sources.store import TableStore
 from cohortspark.streaming import labs, stays
 from cohortspark.streaming.feeds import read_feed
 from cohortspark.streaming.stays import LiveStudy
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
 from tests.hospital import Hospital, hour
 
 
@@ -103,3 +103,16 @@ def test_a_stay_enters_the_funnel_and_a_late_assessment_takes_it_out(spark, tmp_
         pq.write_table(delivery.table("kdigo_stages"), feed / f"{hours}.parquet")
         live.track_funnel(read_feed(spark, "kdigo_stages", str(feed))).awaitTermination()
         assert live.read(stays.FUNNEL).where("step = 7").first().n_remaining == cohort_size
+
+
+def test_a_batch_meets_only_the_stays_that_it_could_belong_to(spark, tmp_path):
+    hospital = Hospital()
+    timelines = [(-24, None), (-500, 0), (10, 11), (-24.001, -1), (10.001, 99), (-500, -0.001)]
+    for stay, (start, end) in enumerate(timelines):
+        discharged = None if end is None else hour(end)
+        hospital.stay(stay, assessed=False, icu_intime=hour(start), icu_outtime=discharged)
+    for time in (hour(0), hour(10), None):
+        hospital.add("kdigo_stages", 0, time, 0)
+    study = Study.open(spark, hospital.write(tmp_path))
+    around = study.stays_around(study.stays(), study.sources.read("kdigo_stages"), "charttime")
+    assert_rows(around.select("stay_id"), [(0,), (1,), (2,)])
