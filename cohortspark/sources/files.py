@@ -12,6 +12,7 @@ class Folder:
         self.location = location.rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path_class(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
 
     def path(self, relative: str) -> str:
         """The full path, as Spark's readers and writers take it."""
@@ -24,6 +25,12 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(folder))
 
+    def new_subfolder(self, prefix: str) -> str:
+        """A path that starts with the prefix and that nobody has used."""
+        relative = f"{prefix}-{uuid.uuid4().hex}"
+        self._made.add(relative)
+        return relative
+
     def read_text(self, relative: str) -> str:
         """The content of a small text file."""
         stream = self._fs.open(self._hadoop_path(relative))
@@ -43,10 +50,13 @@ class Folder:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"Another job has written {self.path(relative)}.")
+        self._made.add(relative)
 
-    def remove(self, relative: str) -> None:
-        """Remove a file or a subfolder."""
-        self._fs.delete(self._hadoop_path(relative), True)
+    def remove_if_own(self, relative: str) -> None:
+        """Remove a path if it, or the folder it is in, was made through this object."""
+        if self._made.intersection([relative, relative.rpartition("/")[0]]):
+            self._fs.delete(self._hadoop_path(relative), True)
+            self._made.discard(relative)
 
     def _hadoop_path(self, relative: str):
         return self._path_class(self.path(relative))

@@ -8,8 +8,6 @@ stops halfway leaves the earlier version in force. One job at a time may write t
 
 import json
 import logging
-import uuid
-from collections import defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
 
@@ -36,18 +34,21 @@ _Periods = Iterable[int] | None
 
 @dataclass(frozen=True)
 class _Version:
+    """The content of a version file. ``folders`` lists each period's, relative to the store."""
+
+    table: str
     number: int
     schema: str
     stamp: str
     folders: dict[str, list[str]]
 
     @property
-    def paths(self) -> set[str]:
-        return {_version_file(self.number)}.union(*self.folders.values())
-
+    def file(self) -> str:
+        return f"{self.table}/_versions/{self.number:010d}.json"
 
-def _version_file(number: int) -> str:
-    return f"_versions/{number:010d}.json"
+    @property
+    def paths(self) -> set[str]:
+        return {self.file}.union(*self.folders.values())
 
 
 class TableStore:
@@ -58,7 +59,7 @@ class TableStore:
         self.is_scratch = location is None
         self.location = str(location or new_scratch_folder(spark, "tables")).rstrip("/")
         self._folder = Folder(spark, self.location)
-        self._written_here: dict[str, set[str]] = defaultdict(set)
+        self._superseded: dict[str, set[str]] = {}
 
     def exists(self, name: str) -> bool:
         """Whether a write of the table has ever finished."""
@@ -75,22 +76,22 @@ class TableStore:
 
     def locations(self, name: str) -> list[str]:
         """The plain Parquet folders that hold the table now, for other tools to read."""
-        return self._locations(name, self._require(name))
+        return self._locations(self._require(name))
 
     def read(self, name: str, periods: _Periods = None) -> DataFrame:
         """The table as last written, or only some periods of it."""
-        return self._read(name, self._require(name), periods)
+        return self._read(self._require(name), periods)
 
     def write(self, name: str, rows: DataFrame, stamp: str = "") -> DataFrame:
         """Replace the table whole and return the stored rows."""
-        return self._read(name, self._commit(name, rows, self._current(name), {}, stamp))
+        return self._read(self._commit(name, rows, self._current(name), {}, stamp))
 
     def ensure(self, name: str, stamp: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored table if it was finished under this stamp; otherwise build and store it."""
         version = self._current(name)
         if version and version.stamp == stamp:
             log.info("Table %s is up to date.", name)
-            return self._read(name, version)
+            return self._read(version)
         log.info("Building table %s.", name)
         return self.write(name, build(), stamp)
 
@@ -98,13 +99,13 @@ class TableStore:
         self, name: str, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Replace the periods that have changes by ``combine(their stored rows, changes)``."""
-        version, staging = self._require(name), f"changes-{uuid.uuid4().hex}"
-        periods = [int(period) for period in self._write_files(name, staging, changes)]
+        version, staging = self._require(name), self._folder.new_subfolder(f"{name}/changes")
+        periods = [int(period) for period in self._write_files(staging, changes)]
         if periods:
-            staged = self._scan(changes.schema, [self._folder.path(f"{name}/{staging}")])
-            rows = combine(self._read(name, version, periods), staged).hint("rebalance", PERIOD)
+            staged = self._scan(changes.schema, [self._folder.path(staging)])
+            rows = combine(self._read(version, periods), staged).hint("rebalance", PERIOD)
             self._commit(name, rows, version, _without(version.folders, periods))
-        self._folder.remove(f"{name}/{staging}")
+        self._folder.remove_if_own(staging)
 
     def upsert(self, name: str, rows: DataFrame, key: str) -> None:
         """Store the rows in the place of any with the same key. A key must keep its period."""
@@ -123,14 +124,14 @@ class TableStore:
         periods, lowest, highest = rows.agg(F.collect_set(PERIOD), F.min(key), F.max(key)).first()
         if not periods:
             return
-        known = self._read(name, version, periods).where(F.col(key).between(lowest, highest))
+        known = self._read(version, periods).where(F.col(key).between(lowest, highest))
         new = rows.dropDuplicates([key]).join(known.select(key), key, "left_anti")
         scattered = [
             period
             for period in periods
             if len(version.folders.get(str(period), ())) >= _MAX_FOLDERS_PER_PERIOD
         ]
-        new = self._read(name, version, scattered).unionByName(new)
+        new = self._read(version, scattered).unionByName(new)
         self._commit(name, new, version, _without(version.folders, scattered))
 
     def _current(self, name: str) -> _Version | None:
@@ -145,13 +146,13 @@ class TableStore:
             raise FileNotFoundError(f"No finished table {name} in {self.location}.")
         return version
 
-    def _locations(self, name: str, version: _Version, periods: _Periods = None) -> list[str]:
+    def _locations(self, version: _Version, periods: _Periods = None) -> list[str]:
         wanted = version.folders if periods is None else map(str, periods)
         folders = [folder for period in wanted for folder in version.folders.get(period, ())]
-        return [self._folder.path(f"{name}/{folder}") for folder in folders]
+        return [self._folder.path(folder) for folder in folders]
 
-    def _read(self, name: str, version: _Version, periods: _Periods = None) -> DataFrame:
-        locations = self._locations(name, version, periods)
+    def _read(self, version: _Version, periods: _Periods = None) -> DataFrame:
+        locations = self._locations(version, periods)
         if not locations:
             return small_table(self.spark, [], version.schema)
         return self._scan(version.schema, locations)
@@ -159,14 +160,14 @@ class TableStore:
     def _scan(self, schema: StructType | str, locations: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*locations, recursiveFileLookup=True)
 
-    def _write_files(self, name: str, folder: str, rows: DataFrame) -> dict[str, str]:
+    def _write_files(self, folder: str, rows: DataFrame) -> dict[str, str]:
         """Write to a new folder of the table, and say where each period's files went."""
-        target = self._folder.path(f"{name}/{folder}")
+        target = self._folder.path(folder)
         if PERIOD not in rows.columns:
             rows.write.parquet(target)
             return {_UNSPLIT: folder}
         rows.withColumn("part", F.col(PERIOD)).write.partitionBy("part").parquet(target)
-        parts = [p for p in self._folder.names(f"{name}/{folder}") if p.startswith("part=")]
+        parts = [p for p in self._folder.names(folder) if p.startswith("part=")]
         return {part.removeprefix("part="): f"{folder}/{part}" for part in parts}
 
     def _commit(
@@ -178,23 +179,21 @@ class TableStore:
         stamp: str = "",
     ) -> _Version:
         """Make the ``kept`` folders and the new rows the table's next version."""
-        written = self._write_files(name, f"data-{uuid.uuid4().hex}", rows)
+        written = self._write_files(self._folder.new_subfolder(f"{name}/data"), rows)
         version = _Version(
+            table=name,
             number=previous.number + 1 if previous else 1,
             schema=", ".join(f"{quoted(column)} {kind}" for column, kind in rows.dtypes),
             stamp=stamp,
             folders=kept | {part: [*kept.get(part, ()), new] for part, new in written.items()},
         )
-        file = _version_file(version.number)
-        self._folder.create_text(f"{name}/{file}", json.dumps(asdict(version)))
+        self._folder.create_text(version.file, json.dumps(asdict(version)))
 
         # A long-running stream tidies up after itself. The previous version stays for readers that
         # are still on it, and whatever an earlier run wrote is never removed.
-        own = self._written_here[name]
-        own.update([file, *written.values()])
-        for path in own - version.paths - (previous.paths if previous else set()):
-            self._folder.remove(f"{name}/{path}")
-            own.remove(path)
+        for path in self._superseded.get(name, ()):
+            self._folder.remove_if_own(path)
+        self._superseded[name] = previous.paths - version.paths if previous else set()
         return version
 
 
