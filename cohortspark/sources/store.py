@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 PERIOD = "period"
 
 _UNSPLIT = "all"
+_SETTINGS_FILE = "_settings.txt"
 _MAX_FOLDERS_PER_PERIOD = 32
 
 _Periods = Iterable[int] | None
@@ -95,6 +96,17 @@ class TableStore:
         log.info("Building table %s.", name)
         return self.write(name, build(), stamp)
 
+    def pin(self, name: str, **settings: object) -> None:
+        """Record the settings that a table is updated under, and refuse other ones from then on.
+
+        Rows made under different definitions, or split into different periods, cannot be merged.
+        """
+        file, text = f"{name}/{_SETTINGS_FILE}", repr(settings)
+        if _SETTINGS_FILE not in self._folder.names(name):
+            self._folder.create_text(file, text)
+        elif (pinned := self._folder.read_text(file)) != text:
+            raise ValueError(f"Table {name} in {self.location} was started with {pinned}.")
+
     def merge(
         self, name: str, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:

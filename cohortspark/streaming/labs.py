@@ -20,8 +20,9 @@ def ingest_labs(
 ) -> StreamingQuery:
     """Store each result once, however late or often it arrives; those without a time apart.
 
-    Shorter periods make the search for repeats cheaper. Keep the length fixed for a given store.
+    Shorter periods make the search for repeats cheaper.
     """
+    store.pin(RECEIVED, period_months=period_months)
 
     def take_in(batch: DataFrame) -> None:
         results = batch.withColumn(PERIOD, calendar_period("charttime", period_months)).persist()

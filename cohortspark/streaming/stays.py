@@ -115,6 +115,7 @@ class LiveStudy:
             self.store.upsert(FLAGS, moved.select(study.summary_keys), "stay_id")
             publish()
 
+        self.store.pin(FLAGS, period_months=self.period_months, definitions=self.study.spec)
         if not self.store.exists(FUNNEL):
             raw = selection.raw_cohort(self.study.replacing(kdigo_stages=no_rows_yet(assessments)))
             self.store.write(FLAGS, self._by_period(raw).select(study.summary_keys))
@@ -143,6 +144,7 @@ class LiveStudy:
         def update(batch: DataFrame) -> None:
             self.store.merge(name, summarise(batch), combine)
 
+        self.store.pin(name, period_months=self.period_months, definitions=self.study.spec)
         if not self.store.exists(name):
             self.store.write(name, summarise(no_rows_yet(feed)))
         return for_each_batch(feed, update, self.store, name, self.every)

@@ -55,6 +55,13 @@ def test_inserts_store_each_key_once_and_compact_scattered_periods(spark, rows,
     assert len(store.locations("t")) == 1
 
 
+def test_a_table_refuses_updates_under_other_settings(spark, tmp_path):
+    for _ in range(2):
+        TableStore(spark, tmp_path).pin("t", period_months=1)
+    with pytest.raises(ValueError, match="was started with {'period_months': 1}"):
+        TableStore(spark, tmp_path).pin("t", period_months=12)
+
+
 def test_a_run_tidies_its_own_versions_and_no_others(spark, rows, tmp_path):
     earlier_run, this_run = TableStore(spark, tmp_path), TableStore(spark, tmp_path)
     versions = []
