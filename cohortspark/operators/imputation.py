@@ -15,6 +15,7 @@ import math
 import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -62,53 +63,21 @@ def impute_by_forests(
     variables: Sequence[str],
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Fill the nulls of the ``variables`` from one another; they become doubles.
+    """Fill the nulls of the ``variables`` from one another. Those with nulls become doubles.
 
     Observed values and all other columns stay as they are, and a variable that was never observed
     stays null. The result depends on the rows and settings alone, not on order or partitioning.
     """
     n_units, profiles = _profile(units, variables)
-    names = list(profiles)
-    gaps = {name: n_units - profiles[name].n for name in names if profiles[name].n < n_units}
-    if not gaps:
+    places = {name: place for place, name in enumerate(profiles) if profiles[name].n_missing}
+    if not places:
         return units
-
-    work = _BlockWork(
-        settings,
-        targets=[names.index(name) for name in sorted(gaps, key=gaps.get)],
-        low=np.array([profile.low for profile in profiles.values()]),
-        high=np.array([profile.high for profile in profiles.values()]),
-        variance=np.array([profile.variance or 1.0 for profile in profiles.values()]),
-    )
-    n_blocks = work.panel_size * math.ceil(n_units / (work.panel_size * settings.block_rows))
-    # In a small table each unit also trains neighbouring blocks, so that no tree is starved.
-    wanted_rows = n_blocks * min(trees.TREE_ROWS, settings.block_rows / 2)
-    copies = min(work.panel_size, math.ceil(wanted_rows / n_units))
-    values = ", ".join(f"coalesce(double({quoted(v)}), {profiles[v].start!r}D)" for v in names)
-    rows = units.selectExpr(
-        f"{quoted(key)} AS key",
-        f"int(pmod(xxhash64({quoted(key)}, {settings.seed:d}), {n_blocks})) AS block",
-        f"array({values}) AS values",
-        f"array({', '.join(f'{quoted(name)} IS NULL' for name in names)}) AS gaps",
-    )
-    complete, filled = rows.where("NOT array_max(gaps)"), rows.where("array_max(gaps)")
-
-    previous_change = math.inf
-    for sweep in range(1, settings.max_sweeps + 1):
-        swept = checkpoint(_sweep(complete, filled, work, n_blocks, copies))
-        change = swept.agg(F.sum("change")).first()[0] / sum(gaps.values())
-        log.info("Imputation sweep %d moved the fills by %.4f variances.", sweep, change)
-        filled = swept.drop("change")
-        if change < settings.tolerance or change >= previous_change:
-            break
-        previous_change = change
-
-    fills = filled.selectExpr(f"key AS {quoted(key)}", "values AS _fills")
-    columns = {name: quoted(name) for name in units.columns} | {
-        name: f"coalesce(double({quoted(name)}), _fills[{place}]) AS {quoted(name)}"
-        for place, name in enumerate(names)
+    fills = _converged_fills(units, key, n_units, profiles, settings)
+    filled = {
+        name: F.expr(f"coalesce(double({quoted(name)}), _fills[{place}])")
+        for name, place in places.items()
     }
-    return units.join(fills, key, "left").selectExpr(*columns.values())
+    return units.join(fills, key, "left").withColumns(filled).select(*units.columns)
 
 
 def holdout_error(
@@ -124,20 +93,20 @@ def holdout_error(
     each variable of which a value was hidden.
     """
     targets = list(hide)
-    secrets = F.array(*(F.when(hide[name], F.col(name)) for name in targets)).cast("array<double>")
-    masked = units.withColumn("_secrets", secrets).withColumns(
-        {v: F.expr(f"IF(_secrets[{i}] IS NULL, {quoted(v)}, NULL)") for i, v in enumerate(targets)}
+    hidden = F.array(*(F.when(hide[name], F.col(name)) for name in targets)).cast("array<double>")
+    masked = units.withColumn("_hidden", hidden).withColumns(
+        {v: F.expr(f"IF(_hidden[{i}] IS NULL, {quoted(v)}, NULL)") for i, v in enumerate(targets)}
     )
     as_array = f"CAST(array({', '.join(map(quoted, targets))}) AS array<double>)"
     masked = masked.selectExpr("*", f"{as_array} AS _seen")
     cells = impute_by_forests(masked, key, variables, settings).selectExpr(
-        f"inline(arrays_zip({text_array(targets)}, _secrets, _seen, {as_array}))"
-        " AS (variable, secret, seen, filled)"
+        f"inline(arrays_zip({text_array(targets)}, _hidden, _seen, {as_array}))"
+        " AS (variable, hidden, seen, filled)"
     )
     errors = cells.groupBy("variable").agg(
-        F.expr("count(secret) AS n_hidden"),
-        F.expr("sqrt(var_pop(secret) + pow(avg(secret) - avg(seen), 2)) AS rmse_mean"),
-        F.expr("sqrt(avg(pow(secret - filled, 2))) AS rmse_forest"),
+        F.expr("count(hidden) AS n_hidden"),
+        F.expr("sqrt(var_pop(hidden) + pow(avg(hidden) - avg(seen), 2)) AS rmse_mean"),
+        F.expr("sqrt(avg(pow(hidden - filled, 2))) AS rmse_forest"),
     )
     return errors.where("n_hidden > 0")
 
@@ -145,6 +114,7 @@ def holdout_error(
 @dataclass(frozen=True)
 class _Profile:
     n: int
+    n_missing: int
     mean: float
     variance: float
     low: float
@@ -160,10 +130,47 @@ def _profile(units: DataFrame, variables: Sequence[str]) -> tuple[int, dict[str,
     """The number of units, and a profile of each variable that has an observed value."""
     values = f"CAST(array({', '.join(f'double({quoted(v)})' for v in variables)}) AS array<double>)"
     cells = units.selectExpr(f"posexplode({values}) AS (place, x)")
-    statistics = ("count(*)", "count(x)", "avg(x)", "var_pop(x)", "min(x)", "max(x)")
+    statistics = ("count(x)", "count_if(x IS NULL)", "avg(x)", "var_pop(x)", "min(x)", "max(x)")
     rows = sorted(cells.groupBy("place").agg(*map(F.expr, statistics)).collect())
-    profiles = {variables[place]: _Profile(*numbers) for place, _, *numbers in rows}
-    return rows[0][1] if rows else 0, {name: p for name, p in profiles.items() if p.n}
+    profiles = {variables[place]: _Profile(*numbers) for place, *numbers in rows}
+    n_units = max((profile.n + profile.n_missing for profile in profiles.values()), default=0)
+    return n_units, {name: profile for name, profile in profiles.items() if profile.n}
+
+
+def _converged_fills(
+    units: DataFrame,
+    key: str,
+    n_units: int,
+    profiles: Mapping[str, _Profile],
+    settings: ForestSettings,
+) -> DataFrame:
+    """The key of each unit with a gap, and all its values after the last sweep in ``_fills``."""
+    work = _BlockWork.of(list(profiles.values()), settings)
+    n_blocks = work.panel_size * math.ceil(n_units / (work.panel_size * settings.block_rows))
+    # In a small table each unit also trains neighbouring blocks, so that no tree is starved.
+    wanted_rows = n_blocks * min(trees.TREE_ROWS, settings.block_rows / 2)
+    copies = min(work.panel_size, math.ceil(wanted_rows / n_units))
+
+    values = [f"coalesce(double({quoted(name)}), {p.start!r}D)" for name, p in profiles.items()]
+    gaps = [f"{quoted(name)} IS NULL" for name in profiles]
+    rows = units.selectExpr(
+        f"{quoted(key)} AS key",
+        f"int(pmod(xxhash64({quoted(key)}, {settings.seed:d}), {n_blocks})) AS block",
+        f"array({', '.join(values)}) AS values",
+        f"array({', '.join(gaps)}) AS gaps",
+    )
+    complete, filled = rows.where("NOT array_max(gaps)"), rows.where("array_max(gaps)")
+
+    n_gaps, previous_change = sum(p.n_missing for p in profiles.values()), math.inf
+    for sweep in range(1, settings.max_sweeps + 1):
+        swept = checkpoint(_sweep(complete, filled, work, n_blocks, copies))
+        change = swept.agg(F.sum("change")).first()[0] / n_gaps
+        log.info("Imputation sweep %d moved the fills by %.4f variances.", sweep, change)
+        filled = swept.drop("change")
+        if change < settings.tolerance or change >= previous_change:
+            break
+        previous_change = change
+    return filled.selectExpr(f"key AS {quoted(key)}", "values AS _fills")
 
 
 def _sweep(
@@ -197,6 +204,18 @@ class _BlockWork:
     high: np.ndarray
     variance: np.ndarray
 
+    @classmethod
+    def of(cls, profiles: Sequence[_Profile], settings: ForestSettings) -> Self:
+        """The work for columns with these profiles."""
+        gaps = {place: p.n_missing for place, p in enumerate(profiles) if p.n_missing}
+        return cls(
+            settings,
+            targets=sorted(gaps, key=gaps.get),
+            low=np.array([profile.low for profile in profiles]),
+            high=np.array([profile.high for profile in profiles]),
+            variance=np.array([profile.variance or 1.0 for profile in profiles]),
+        )
+
     @property
     def panel_size(self) -> int:
         return min(_BLOCKS_PER_PANEL, self.settings.trees)
