@@ -3,17 +3,24 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortspark.functions.values import quoted
 from cohortspark.sources.scratch import materialise
 
 # A key is crowded when more units than this share it.
 MAX_UNITS = 64
 
+# A salted join gives a key one more salt for every so many rows.
+ROWS_PER_SALT = 500
+
 _MAX_BROADCAST_KEYS = 500_000
 _MAX_SALTS = 4096
 
+# Any key outside the heaviest so many holds less than that fraction of the rows.
+_MAX_SALTED_KEYS = 50_000
+
 
 @dataclass(frozen=True)
 class Crowding:
@@ -40,10 +47,42 @@ class Crowding:
         """Left-join a block that is unique on the key. The units of a crowded key are salted."""
         if self.keys is None:
             return units.join(block, self.on, "left")
-        salts = F.expr("coalesce(_salts, 1)")
-        one_salt, every_salt = F.pmod(F.xxhash64(unit), salts), F.sequence(F.lit(0), salts - 1)
-        salted, copied = (
-            rows.join(self.keys, self.on, "left").withColumn("_salt", salt).drop("_salts")
-            for rows, salt in ((units, one_salt), (block, F.explode(every_salt)))
-        )
-        return salted.join(copied, [self.on, "_salt"], "left").drop("_salt")
+        return _join_on_salts(units, block, self.on, "left", self.keys, F.xxhash64(unit))
+
+
+def salt_counts(counts: DataFrame, on: str) -> DataFrame:
+    """The heaviest keys of a table of ``on`` and ``count``, with ``_salts`` in proportion."""
+    heavy = counts.where(F.isnotnull(on) & (F.col("count") > ROWS_PER_SALT))
+    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(_MAX_SALTED_KEYS))
+    heaviest = heavy.orderBy(F.desc("count"), on).limit(_MAX_SALTED_KEYS)
+    return heaviest.select(on, salts.alias("_salts"))
+
+
+def salted_join(
+    many: DataFrame,
+    few: DataFrame,
+    on: str,
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join in which one key may hold any share of the rows of ``many``.
+
+    A heavy key's rows are dealt to salts by their content, and its rows in ``few`` are copied to
+    each salt. Other keys are joined as they are. ``counts`` saves a pass if the number of rows per
+    key is known, even roughly: it affects only speed.
+    """
+    counts = many.groupBy(on).count() if counts is None else counts
+    heavy = F.broadcast(salt_counts(counts, on))
+    return _join_on_salts(many, few, on, how, heavy, F.xxhash64(*map(quoted, many.columns)))
+
+
+def _join_on_salts(
+    many: DataFrame, few: DataFrame, on: str, how: str, heavy: DataFrame, row_hash: Column
+) -> DataFrame:
+    salts = F.expr("coalesce(_salts, 1)")
+    one_salt, every_salt = F.pmod(row_hash, salts), F.explode(F.sequence(F.lit(0), salts - 1))
+    salted, copied = (
+        rows.join(heavy, on, "left").withColumn("_salt", salt).drop("_salts")
+        for rows, salt in ((many, one_salt), (few, every_salt))
+    )
+    return salted.join(copied, [on, "_salt"], how).drop("_salt")

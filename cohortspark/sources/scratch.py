@@ -4,10 +4,17 @@ import atexit
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortspark.sources.files import Folder
+
 _SETTING = "spark.checkpoint.dir"
+_SCOPE: ContextVar["Scratch | None"] = ContextVar("scratch", default=None)
 _setup_lock = threading.Lock()
 
 
@@ -48,8 +55,44 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def materialise(frame: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, so that later steps know its size and prune it."""
-    spark = frame.sparkSession
-    folder = new_scratch_folder(spark, "table")
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    """Like ``checkpoint``, but as Parquet, so that later steps know its size and prune it.
+
+    Inside ``scratch_scope`` the table lasts until the end of that scope.
+    """
+    scope = _SCOPE.get() or Scratch(frame.sparkSession)
+    return scope.materialise(frame)
+
+
+class Scratch:
+    """Intermediate tables that are removed together at the end of a ``with`` block."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: list[tuple[Folder, str]] = []
+
+    def materialise(self, frame: DataFrame) -> DataFrame:
+        """Write a frame to a new folder in the shared one, and read it from there."""
+        shared = Folder(self._spark, shared_folder(self._spark))
+        name = shared.new_subfolder("table")
+        self._made.append((shared, name))
+        frame.write.parquet(shared.path(name))
+        return frame.sparkSession.read.schema(frame.schema).parquet(shared.path(name))
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        while self._made:
+            shared, name = self._made.pop()
+            shared.remove_if_own(name)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free everything that is materialised in this block. Store its results before it ends."""
+    with Scratch(spark) as scratch:
+        token = _SCOPE.set(scratch)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(token)
