@@ -1,23 +1,21 @@
 """Comparing results with what is expected, whatever the order of their rows."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cohortspark.sources.schemas import SCHEMAS
-
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run a query in an in-process DuckDB, over the Parquet tables of a folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
@@ -44,6 +42,13 @@ def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, folder: str) -> N
     assert_rows(actual, rows_of(expected))
 
 
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()
+
+
 def _collected(table: DataFrame | pa.Table) -> pa.Table:
     return table.toArrow() if isinstance(table, DataFrame) else table
 
