@@ -29,6 +29,7 @@ FOLDS = 5
 _MIN_SUPPORT = 3
 _STANDARD_ERRORS = 2.0
 
+_BOOSTING = {"stepSize": 0.1, "minInstancesPerNode": 3, "maxBins": 128, "seed": 0}
 _CALIBRATION_FOLD = 0
 _SLICE_BYTES = 8 << 20
 
@@ -93,7 +94,7 @@ def fit_toxicity(
         described = examples.withColumn("features", _features(lexicon, F.col("fold"))).drop("text")
         described = scratch.materialise(_drawn(scratch.materialise(described), max_training_rows))
         held_back = F.col("fold") == _CALIBRATION_FOLD
-        boosting = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.2, maxBins=128, seed=0)
+        boosting = GBTClassifier(maxIter=n_trees, maxDepth=depth, **_BOOSTING)
         trees = boosting.fit(described.where(~held_back))
         calibration = _calibrate(_with_raw_score(trees, described.where(held_back)))
     return ToxicityModel(base_rate, lexicon, trees, calibration)

@@ -11,7 +11,6 @@ import pyarrow.compute as pc
 from cohortspark.llm.arrays import distinct, flat_bytes, owners, run_offsets
 
 FEATURES = (
-    "log_words",
     "seed_density",
     "lexicon_density",
     "weighted_density",
@@ -41,7 +40,7 @@ SECOND_PERSON = """
 """.split()
 
 # A word also counts under its first letters, so that unseen forms of a known stem are recognised.
-STEM_LENGTHS = (4, 6)
+STEM_LENGTHS = range(3, 8)
 
 STRONG_WEIGHT = 0.75
 ADDRESS_WORDS = 5
@@ -126,7 +125,6 @@ def features(strings: pa.Array, lexicon: Lexicon, versions: np.ndarray) -> np.nd
     distances = _distances(insults, pronouns, words.text_of)
     is_long = pc.greater(pc.utf8_length(words.plain), 1)
     found = {
-        "log_words": np.log(words.counts),
         "seed_density": words.rate(seeds),
         "lexicon_density": words.rate(hits),
         "weighted_density": words.rate(hits, weights),
