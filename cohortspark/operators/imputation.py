@@ -1,21 +1,18 @@
-"""Chained random-forest imputation (Stekhoven and Bühlmann, 2012), distributed by blocks.
+"""Chained random-forest imputation (Stekhoven and Bühlmann, 2012).
 
-Gaps start at their column's mean. In each sweep, every variable with gaps is predicted in turn
-from the others, by a forest trained on the units where it was observed.
+Gaps start at their column's mean. In each sweep, every variable with gaps is predicted in turn from
+all the others, by one forest trained on all units where it was observed. Its fills are in place
+before the next variable's forest is trained.
 
-Spark deals the units into blocks of bounded size by a hash of their key. Eight blocks make a
-panel, and each grows an eighth of the trees of the panel's forests (Chawla et al., 2004). The trees
-are then shuffled to all blocks of the panel, which fill their gaps with the whole forests. More
-data means more panels: every unit trains trees, no task grows, and no model leaves the executors.
-A sweep is one Spark job for all variables, where MLlib would need a job per variable and level.
+The units are binned and packed into blocks once. After that only histograms and trees move.
 """
 
 import logging
 import math
 import sys
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from typing import Self
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,37 +21,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.values import quoted, text_array
-from cohortspark.operators import trees
+from cohortspark.operators import forests, trees
+from cohortspark.operators.measures import total
+from cohortspark.operators.ordered import running
 from cohortspark.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
 # Tasks carry this code with them, so the executors don't need the package installed.
-cloudpickle.register_pickle_by_value(trees)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+for _module in (trees, forests, sys.modules[__name__]):
+    cloudpickle.register_pickle_by_value(_module)
 
-_BLOCKS_PER_PANEL = 8
 _MAX_PARTITIONS = 20_000
 
-_FILLED_COLUMNS = ["key", "block", "values", "gaps", "change"]
+# Tasks apply the latest forests themselves; after this many, their fills are checkpointed.
+_FORESTS_PER_CHECKPOINT = 4
+
+# With targets of 32 bits, sums over this many rows are still exact as doubles.
+_MAX_BLOCK_ROWS = 1_000_000
+
+_STATE = "crew int, hashes binary, bins binary, gaps binary, fills binary, change double"
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Sweeps end once the fills' mean squared change, in variances, is below ``tolerance``."""
+    """Sweeps end once the fills' mean squared change, in variances, is below ``tolerance``.
+
+    ``block_rows`` is how many units a task works on at a time. It never changes a result.
+    """
 
     trees: int = 100
     max_sweeps: int = 10
     seed: int = 42
-    max_depth: int = 7
+    max_depth: int = 6
     min_leaf: int = 5
     tolerance: float = 0.02
-    block_rows: int = 20_000
+    block_rows: int = 100_000
 
     def __post_init__(self):
         for name in ("trees", "max_sweeps", "max_depth", "min_leaf", "block_rows"):
             if getattr(self, name) < 1:
                 raise ValueError(f"The forest setting {name} must be at least 1.")
+        if self.block_rows > _MAX_BLOCK_ROWS:
+            raise ValueError(f"The forest setting block_rows must be at most {_MAX_BLOCK_ROWS}.")
 
 
 def impute_by_forests(
@@ -68,11 +77,11 @@ def impute_by_forests(
     Observed values and all other columns stay as they are, and a variable that was never observed
     stays null. The result depends on the rows and settings alone, not on order or partitioning.
     """
-    n_units, profiles = _profile(units, variables)
+    profiles = _profile(units, variables)
     places = {name: place for place, name in enumerate(profiles) if profiles[name].n_missing}
     if not places:
         return units
-    fills = _converged_fills(units, key, n_units, profiles, settings)
+    fills = _converged_fills(units, key, _with_bins(units, profiles), settings)
     filled = {
         name: F.expr(f"coalesce(double({quoted(name)}), _fills[{place}])")
         for name, place in places.items()
@@ -119,160 +128,196 @@ class _Profile:
     variance: float
     low: float
     high: float
+    bins: np.ndarray | None = None
+    borders: np.ndarray | None = None
 
     @property
     def start(self) -> float:
         """The mean, without the last digits that depend on the order of summation."""
         return min(max(float(f"{self.mean:.9g}"), self.low), self.high)
 
+    @property
+    def unit(self) -> float:
+        """The step in which targets are counted: so fine that their sum just fits in 64 bits."""
+        return (self.high - self.low) / 2 ** min(32, 62 - self.n.bit_length()) or 1.0
 
-def _profile(units: DataFrame, variables: Sequence[str]) -> tuple[int, dict[str, _Profile]]:
-    """The number of units, and a profile of each variable that has an observed value."""
+    def binned(self, values: np.ndarray) -> np.ndarray:
+        """The nearest of the ``bins`` in use, so that a flag filled with 0.1 counts as a 0."""
+        return self.bins[np.searchsorted(self.borders, values)].astype(np.uint8)
+
+
+def _cells(units: DataFrame, variables: Sequence[str]) -> DataFrame:
     values = f"CAST(array({', '.join(f'double({quoted(v)})' for v in variables)}) AS array<double>)"
-    cells = units.selectExpr(f"posexplode({values}) AS (place, x)")
+    return units.selectExpr(f"posexplode({values}) AS (place, x)")
+
+
+def _profile(units: DataFrame, variables: Sequence[str]) -> dict[str, _Profile]:
+    """A profile of each variable that has an observed value."""
     statistics = ("count(x)", "count_if(x IS NULL)", "avg(x)", "var_pop(x)", "min(x)", "max(x)")
-    rows = sorted(cells.groupBy("place").agg(*map(F.expr, statistics)).collect())
+    rows = sorted(_cells(units, variables).groupBy("place").agg(*map(F.expr, statistics)).collect())
     profiles = {variables[place]: _Profile(*numbers) for place, *numbers in rows}
-    n_units = max((profile.n + profile.n_missing for profile in profiles.values()), default=0)
-    return n_units, {name: profile for name, profile in profiles.items() if profile.n}
+    return {name: profile for name, profile in profiles.items() if profile.n}
+
+
+def _with_bins(units: DataFrame, profiles: Mapping[str, _Profile]) -> dict[str, _Profile]:
+    """Add the bins that trees may split between, from the exact ranks of all observed values.
+
+    A value goes to the bin of the middle of its ranks, so that a rare flag keeps a bin of its own.
+    """
+    counts = _cells(units, list(profiles)).where("x IS NOT NULL").groupBy("place", "x").count()
+    ranked = running(counts, "x", by=["place"], up_to={"at_most": total("count")})
+    n = F.lit([float(profile.n) for profile in profiles.values()])[F.col("place")]
+    bins = ranked.groupBy("place", F.floor(F.expr("at_most - count / 2") / n * trees.BINS))
+    found, binned = np.array(sorted(bins.agg(F.min("x"), F.max("x")).collect())), {}
+    for place, (name, profile) in enumerate(profiles.items()):
+        _, numbers, lowest, highest = found[found[:, 0] == place].T
+        binned[name] = replace(profile, bins=numbers, borders=highest[:-1] / 2 + lowest[1:] / 2)
+    return binned
 
 
 def _converged_fills(
-    units: DataFrame,
-    key: str,
-    n_units: int,
-    profiles: Mapping[str, _Profile],
-    settings: ForestSettings,
+    units: DataFrame, key: str, named: Mapping[str, _Profile], settings: ForestSettings
 ) -> DataFrame:
-    """The key of each unit with a gap, and all its values after the last sweep in ``_fills``."""
-    work = _BlockWork.of(list(profiles.values()), settings)
-    n_blocks = work.panel_size * math.ceil(n_units / (work.panel_size * settings.block_rows))
-    # In a small table each unit also trains neighbouring blocks, so that no tree is starved.
-    wanted_rows = n_blocks * min(trees.TREE_ROWS, settings.block_rows / 2)
-    copies = min(work.panel_size, math.ceil(wanted_rows / n_units))
-
-    values = [f"coalesce(double({quoted(name)}), {p.start!r}D)" for name, p in profiles.items()]
-    gaps = [f"{quoted(name)} IS NULL" for name in profiles]
-    rows = units.selectExpr(
-        f"{quoted(key)} AS key",
-        f"int(pmod(xxhash64({quoted(key)}, {settings.seed:d}), {n_blocks})) AS block",
-        f"array({', '.join(values)}) AS values",
-        f"array({', '.join(gaps)}) AS gaps",
-    )
-    complete, filled = rows.where("NOT array_max(gaps)"), rows.where("array_max(gaps)")
-
-    n_gaps, previous_change = sum(p.n_missing for p in profiles.values()), math.inf
-    for sweep in range(1, settings.max_sweeps + 1):
-        swept = checkpoint(_sweep(complete, filled, work, n_blocks, copies))
-        change = swept.agg(F.sum("change")).first()[0] / n_gaps
+    """The key of each unit with a gap, and ``_fills`` with a place for each of the variables."""
+    profiles = list(named.values())
+    n_blocks = math.ceil((profiles[0].n + profiles[0].n_missing) / settings.block_rows)
+    cores = units.sparkSession.sparkContext.defaultParallelism
+    crews = min(max(cores // n_blocks, 1), settings.trees)
+    layout = n_blocks, crews, min(n_blocks * crews, _MAX_PARTITIONS)
+    trainer = forests.ForestTrainer(*layout, settings.trees, settings.max_depth, settings.min_leaf)
+    blocks = checkpoint(_packed(units, key, named, trainer, settings.seed))
+
+    n_gaps, moved, previous_change = sum(p.n_missing for p in profiles), 0.0, math.inf
+    for sweep in range(1, settings.max_sweeps + 1 if len(profiles) > 1 else 0):
+        blocks = _sweep(blocks, profiles, trainer)
+        change = blocks.where("crew = 0").agg(F.sum("change")).first()[0] / n_gaps - moved
         log.info("Imputation sweep %d moved the fills by %.4f variances.", sweep, change)
-        filled = swept.drop("change")
         if change < settings.tolerance or change >= previous_change:
             break
-        previous_change = change
-    return filled.selectExpr(f"key AS {quoted(key)}", "values AS _fills")
+        moved, previous_change = moved + change, change
 
+    def unpack(batches):
+        for batch in batches:
+            for keys, state in zip(batch["keys"], batch.drop_columns("keys").to_pylist()):
+                fills = _Block(state, profiles).fills_by_unit()
+                offsets = np.arange(len(fills) + 1) * len(profiles)
+                lists = pa.ListArray.from_arrays(offsets, fills.ravel())
+                yield pa.record_batch([keys.values, lists], [key, "_fills"])
 
-def _sweep(
-    complete: DataFrame, filled: DataFrame, work: "_BlockWork", n_blocks: int, copies: int
-) -> DataFrame:
-    """Grow new forests on all rows, and fill the gaps of the incomplete rows again."""
-    size = work.panel_size
+    schema = f"{quoted(key)} {dict(units.dtypes)[key]}, _fills array<double>"
+    return blocks.where("crew = 0").drop("targets").mapInArrow(unpack, schema)
 
-    def by_block(rows: DataFrame, reach: int):
-        """Group the rows by block, each also going to the next blocks of its panel."""
-        spread = rows.selectExpr("*", f"explode(sequence(0, {reach - 1})) AS hop").selectExpr(
-            "* EXCEPT (block, hop)", f"block - block % {size} + (block + hop) % {size} AS block"
-        )
-        return spread.repartitionById(min(n_blocks, _MAX_PARTITIONS), "block").groupBy("block")
 
-    groves = by_block(complete.unionByName(filled), copies).applyInArrow(
-        lambda rows: work.grow(rows), "block int, origin int, target int, nodes binary"
+def _packed(
+    units: DataFrame,
+    key: str,
+    named: Mapping[str, _Profile],
+    layout: forests.ForestTrainer,
+    seed: int,
+) -> DataFrame:
+    """One row per block and crew: its ``_Block``, observed ``targets`` and the ``keys`` with gaps."""
+
+    def pack(rows: pa.Table) -> pa.Table:
+        values = np.stack([rows[f"x{place}"].to_numpy() for place in range(len(named))])
+        gaps, columns = np.isnan(values), list(zip(named.values(), values))
+        targets = [np.rint((x[~np.isnan(x)] - p.low) / p.unit).tobytes() for p, x in columns]
+        for profile, x in columns:
+            x[np.isnan(x)] = profile.start
+        state = {
+            "crew": pa.array([0], pa.int32()),
+            "hashes": [rows["hash"].to_numpy().tobytes()],
+            "bins": [np.stack([profile.binned(x) for profile, x in columns]).tobytes()],
+            "gaps": [np.packbits(gaps).tobytes()],
+            "fills": [values[gaps].tobytes()],
+            "change": [0.0],
+        }
+        keys = rows["key"].filter(gaps.any(axis=0)).combine_chunks()
+        listed = pa.ListArray.from_arrays([0, len(keys)], keys)
+        return pa.table(state | {"targets": [targets], "keys": listed})
+
+    rows = units.selectExpr(
+        f"{quoted(key)} AS key",
+        f"xxhash64({quoted(key)}, {seed:d}) AS hash",
+        *(f"double({quoted(name)}) AS x{place}" for place, name in enumerate(named)),
+    )
+    schema = f"{_STATE}, targets array<binary>, keys array<{dict(units.dtypes)[key]}>"
+    blocks = (
+        rows.withColumn("block", F.expr(f"int(pmod(hash, {layout.n_blocks}))"))
+        .repartitionById(min(layout.n_blocks, layout.partitions), "block")
+        .groupBy("block")
+        .applyInArrow(pack, schema)
     )
-    schema = ", ".join(f"{name} {kind}" for name, kind in [*filled.dtypes, ("change", "double")])
-    with_forests = by_block(filled, 1).cogroup(by_block(groves, size))
-    return with_forests.applyInArrow(lambda rows, forests: work.fill(rows, forests), schema)
+    if layout.crews == 1:
+        return blocks
+    copies = blocks.withColumn("crew", F.explode(F.sequence(F.lit(0), F.lit(layout.crews - 1))))
+    placed = copies.withColumn("task", F.spark_partition_id() * layout.crews + F.col("crew"))
+    return placed.repartitionById(layout.partitions, "task").drop("task")
+
+
+def _sweep(blocks: DataFrame, profiles: list[_Profile], trainer: forests.ForestTrainer) -> DataFrame:
+    """Train a forest for each variable with gaps, fewest gaps first, and fill it anew."""
+    gaps = {place: p.n_missing for place, p in enumerate(profiles) if p.n_missing}
+    order, latest = sorted(gaps, key=gaps.get), {}
+    for place in order:
+        profile, sample_of = profiles[place], partial(_sample, profiles, dict(latest), place)
+        rows = blocks.withColumn("targets", F.col("targets")[place]).drop("keys")
+        latest[place] = trainer.train(rows, sample_of, (profile.start - profile.low) / profile.unit)
+        if len(latest) == _FORESTS_PER_CHECKPOINT or place == order[-1]:
+            refill = partial(_refilled, profiles, latest)
+            blocks, latest = checkpoint(blocks.mapInArrow(refill, blocks.schema)), {}
+    return blocks
+
+
+def _sample(profiles: list[_Profile], latest: dict, place: int, state: dict) -> trees.Sample:
+    return _Block(state, profiles, latest).sample(place, np.frombuffer(state["targets"]))
+
+
+def _refilled(profiles: list[_Profile], latest: dict, batches):
+    for batch in batches:
+        states = batch.drop_columns(["targets", "keys"]).to_pylist()
+        changed = pa.RecordBatch.from_pylist([_Block(s, profiles, latest).state() for s in states])
+        yield pa.record_batch(
+            dict(zip(batch.column_names + changed.column_names, batch.columns + changed.columns))
+        )
 
 
-@dataclass(frozen=True)
-class _BlockWork:
-    """What a task does with one block. ``targets`` are column places, fewest gaps first."""
-
-    settings: ForestSettings
-    targets: list[int]
-    low: np.ndarray
-    high: np.ndarray
-    variance: np.ndarray
-
-    @classmethod
-    def of(cls, profiles: Sequence[_Profile], settings: ForestSettings) -> Self:
-        """The work for columns with these profiles."""
-        gaps = {place: p.n_missing for place, p in enumerate(profiles) if p.n_missing}
-        return cls(
-            settings,
-            targets=sorted(gaps, key=gaps.get),
-            low=np.array([profile.low for profile in profiles]),
-            high=np.array([profile.high for profile in profiles]),
-            variance=np.array([profile.variance or 1.0 for profile in profiles]),
-        )
+class _Block:
+    """A block in a task, after the fills of the ``latest`` forests. Matrices are variable by unit.
 
-    @property
-    def panel_size(self) -> int:
-        return min(_BLOCKS_PER_PANEL, self.settings.trees)
-
-    def grow(self, rows: pa.Table) -> pa.Table:
-        """This block's share of every forest. Later targets see the new fills of earlier ones."""
-        rows = rows.sort_by("key")
-        block, (values, gaps) = rows["block"][0].as_py(), self._matrices(rows)
-        edges, n_trees, groves = trees.bin_edges(values), self._trees_of(block), {}
-        bins = np.column_stack([*map(np.searchsorted, edges, values.T)]).astype(np.uint8)
-        for target in self.targets:
-            missing = gaps[:, target]
-            if missing.all():
-                continue
-            groves[target] = nodes = trees.grow(
-                bins[~missing],
-                edges,
-                values[~missing, target],
-                features=np.delete(np.arange(len(edges)), target),
-                n_trees=n_trees,
-                max_depth=self.settings.max_depth,
-                min_leaf=self.settings.min_leaf,
-                random=np.random.default_rng([self.settings.seed % 2**64, block, target]),
-            )
-            values[missing, target] = trees.predict(nodes, n_trees, values[missing]).mean(axis=1)
-            bins[missing, target] = np.searchsorted(edges[target], values[missing, target])
-        blocks = pa.array([block] * len(groves), pa.int32())
-        return pa.table(
-            {
-                "block": blocks,
-                "origin": blocks,
-                "target": pa.array(list(groves), pa.int32()),
-                "nodes": pa.array([nodes.tobytes() for nodes in groves.values()], pa.binary()),
-            }
-        )
+    ``change`` adds up, in variances, the squared moves that its fills have ever made.
+    """
 
-    def fill(self, rows: pa.Table, groves: pa.Table) -> pa.Table:
-        """The rows with their gaps predicted anew, one target after another."""
-        values, gaps = self._matrices(rows)
-        before, forests = values.copy(), {target: [] for target in self.targets}
-        for grove in groves.sort_by("origin").to_pylist():
-            nodes = np.frombuffer(grove["nodes"], trees.NODE)
-            forests[grove["target"]].append((nodes, self._trees_of(grove["origin"])))
-        for target, forest in forests.items():
-            missing = gaps[:, target]
-            votes = [trees.predict(nodes, n_trees, values[missing]) for nodes, n_trees in forest]
-            if votes:
-                mean = np.hstack(votes).mean(axis=1)
-                values[missing, target] = mean.clip(self.low[target], self.high[target])
-        change = (np.square(values - before) / self.variance).sum(axis=1)
-        offsets = np.arange(len(values) + 1) * len(self.low)
-        values, gaps = (pa.ListArray.from_arrays(offsets, m.ravel()) for m in (values, gaps))
-        return pa.table([rows["key"], rows["block"], values, gaps, change], _FILLED_COLUMNS)
-
-    def _trees_of(self, block: int) -> int:
-        return len(range(block % self.panel_size, self.settings.trees, self.panel_size))
-
-    def _matrices(self, rows: pa.Table) -> list[np.ndarray]:
-        cells = (rows[name].combine_chunks().flatten() for name in ("values", "gaps"))
-        return [np.array(flat).reshape(-1, len(self.low)) for flat in cells]
+    def __init__(self, state: dict, profiles: list[_Profile], latest: dict | None = None):
+        self._hashes = np.frombuffer(state["hashes"], np.uint64)
+        self._bins = np.frombuffer(state["bins"], np.uint8).reshape(len(profiles), -1).copy()
+        gaps = np.unpackbits(np.frombuffer(state["gaps"], np.uint8), count=self._bins.size)
+        self._gaps = gaps.view(bool).reshape(self._bins.shape)
+        self._fills, self._change = np.frombuffer(state["fills"]).copy(), state["change"]
+        for place, forest in (latest or {}).items():
+            self._fill(place, profiles[place], forest)
+
+    def state(self) -> dict:
+        """The parts that filling changes."""
+        return {"bins": self._bins.tobytes(), "fills": self._fills.tobytes(), "change": self._change}
+
+    def sample(self, place: int, targets: np.ndarray) -> trees.Sample:
+        """The units where a variable was observed, with all other variables as predictors."""
+        observed = ~self._gaps[place]
+        return trees.Sample(self._hashes[observed], self._predictors(place, observed), targets)
+
+    def fills_by_unit(self) -> np.ndarray:
+        """One row per unit with a gap. Observed cells hold 0."""
+        fills = np.zeros(self._gaps.shape)
+        fills[self._gaps] = self._fills
+        return fills.T[self._gaps.any(axis=0)]
+
+    def _predictors(self, place: int, chosen: np.ndarray) -> np.ndarray:
+        return np.delete(self._bins.compress(chosen, axis=1), place, axis=0)
+
+    def _fill(self, place: int, profile: _Profile, forest: list[trees.Tree]) -> None:
+        missing, first = self._gaps[place], np.count_nonzero(self._gaps[:place])
+        steps = forests.predict(forest, self._predictors(place, missing))
+        new = np.clip(profile.low + profile.unit * steps, profile.low, profile.high)
+        old = self._fills[first : first + len(new)]
+        self._change += float(np.square(new - old).sum()) / (profile.variance or 1.0)
+        old[:], self._bins[place, missing] = new, profile.binned(new)

@@ -1,98 +1,115 @@
-"""Growing a few regression trees on one block of rows: the per-task step of forest imputation."""
+"""Regression trees grown from split histograms: the arithmetic that a task does on its rows.
+
+Bootstrap weights follow from a hash of each row's key, and targets are integers. So histograms of
+parts of a table add up exactly to that of the whole, and a tree is the same however it is cut.
+"""
 
 import math
+from typing import NamedTuple, Self
 
 import numpy as np
 
-_BINS = 32
-_AT_OR_BELOW = np.triu(np.ones((_BINS, _BINS)))
+# Predictors come as one of 256 quantile bins. A tree splits at every sixteenth edge only, which
+# keeps its histograms small; trees start at different edges, so a forest uses them all.
+BINS = 256
+_STRIDE = 16
+_CELLS = BINS // _STRIDE + 1
 
-# Trees learn from overlapping rows only as far as needed to give each this many.
-TREE_ROWS = 1_000
+# The distribution function of Poisson(1), the number of times that a bootstrap draws a row.
+_POISSON = np.cumsum([1 / (math.e * math.factorial(k)) for k in range(12)]) * 2.0**64
 
-# ``number`` is an inner node's threshold or a leaf's prediction. ``left`` is the place of the
-# child for values up to the threshold, with the other child right after it; a leaf has 0.
-NODE = np.dtype([("feature", "i2"), ("left", "i4"), ("number", "f8")])
 
+class Sample(NamedTuple):
+    """Training rows: a hash of each key, ``bins`` with one row per predictor, integer targets."""
 
-def bin_edges(values: np.ndarray) -> np.ndarray:
-    """The thresholds that a split may use: one row of quantiles per column."""
-    return np.quantile(values, np.arange(1, _BINS) / _BINS, axis=0, method="lower").T
+    hashes: np.ndarray
+    bins: np.ndarray
+    targets: np.ndarray
 
 
-def grow(
-    bins: np.ndarray,
-    edges: np.ndarray,
-    target: np.ndarray,
-    features: np.ndarray,
-    n_trees: int,
-    max_depth: int,
-    min_leaf: int,
-    random: np.random.Generator,
-) -> np.ndarray:
-    """Grow all trees together, one level at a time. Their roots are the first nodes returned.
+class Tree(NamedTuple):
+    """A complete binary tree. Inner nodes are listed level by level, and ``means`` are its leaves.
 
-    ``bins`` holds, for every value, the number of its column's ``edges`` below it. The shuffled
-    rows are dealt to the trees so that each row reaches at least one. Each node tries a random
-    third of the ``features`` and takes the split that most reduces the squared error.
+    A row goes right if its bin of the node's predictor is above the node's edge.
     """
-    n_rows = len(target)
-    bag = max(math.ceil(n_rows / n_trees), min(math.ceil(n_rows * 2 / 3), TREE_ROWS))
-    decks = [random.permutation(n_rows) for _ in range(math.ceil(bag * n_trees / n_rows))]
-    node, row = np.repeat(np.arange(n_trees), bag), np.concatenate(decks)[: bag * n_trees]
-    levels, n_nodes, n_placed = [], n_trees, 0
-
-    while n_nodes:
-        size = np.bincount(node)
-        level = np.zeros(n_nodes, NODE)
-        level["number"] = mean = np.bincount(node, target[row]) / size
-        levels.append(level)
-        n_placed += n_nodes
-        if len(levels) > max_depth:
-            break
-
-        residual, row_start, node_start = target[row] - mean[node], row * len(edges), node * _BINS
-        gain, feature, edge = np.zeros(n_nodes), np.zeros(n_nodes, int), np.zeros(n_nodes, int)
-        shuffled = random.permuted(np.tile(features[:, None], n_nodes), axis=0)
-        for tried in shuffled[: math.ceil(len(features) / 3)]:
-            cell = node_start + bins.take(row_start + tried[node])
-            new_gain, new_edge = _best_edges(cell, residual, size, min_leaf)
-            better = new_gain > gain
-            feature, edge = np.where(better, tried, feature), np.where(better, new_edge, edge)
-            gain = np.maximum(gain, new_gain)
-
-        splits = gain > 0
-        left_child = 2 * (splits.cumsum() - 1)
-        level["feature"][splits] = feature[splits]
-        level["number"][splits] = edges[feature, edge][splits]
-        level["left"][splits] = n_placed + left_child[splits]
-
-        node, row = node[splits[node]], row[splits[node]]
-        node = left_child[node] + (bins[row, feature[node]] > edge[node])
-        n_nodes = 2 * int(splits.sum())
-    return np.concatenate(levels)
-
-
-def _best_edges(
-    cell: np.ndarray, residual: np.ndarray, size: np.ndarray, min_leaf: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, the gain and edge of its best split on one feature. A cell is a node and a bin."""
-    left_size, left_residual = (
-        np.bincount(cell, addend, len(size) * _BINS).reshape(-1, _BINS) @ _AT_OR_BELOW
-        for addend in (None, residual)
-    )
-    right_size = size[:, None] - left_size
-    allowed = np.minimum(left_size, right_size) >= min_leaf
-    gain = np.square(left_residual) * allowed / np.maximum(left_size * right_size, 1)
-    edge = gain.argmax(axis=1)
-    return gain[np.arange(len(size)), edge], edge
-
-
-def predict(nodes: np.ndarray, n_trees: int, values: np.ndarray) -> np.ndarray:
-    """Every tree's prediction for every row."""
-    rows = np.arange(len(values))[:, None]
-    place = np.tile(np.arange(n_trees), (len(values), 1))
-    while (left := nodes["left"][place]).any():
-        goes_right = values[rows, nodes["feature"][place]] > nodes["number"][place]
-        place = np.where(left > 0, left + goes_right, place)
-    return nodes["number"][place]
+
+    number: int
+    predictors: np.ndarray
+    edges: np.ndarray
+    means: np.ndarray
+
+    @classmethod
+    def seedling(cls, number: int, mean: float) -> Self:
+        """A single leaf."""
+        return cls(number, np.empty(0, np.int32), np.empty(0, np.uint8), np.array([mean]))
+
+    def leaves_of(self, bins: np.ndarray) -> np.ndarray:
+        """The leaf that each row falls into."""
+        leaves = np.zeros(bins.shape[1], np.int64)
+        for level in range(len(self.edges).bit_length()):
+            leaves = self.descend(bins, leaves, level)
+        return leaves
+
+    def descend(self, bins: np.ndarray, places: np.ndarray, level: int) -> np.ndarray:
+        """From each row's place in one level to its place in the next."""
+        nodes = places + (2**level - 1)
+        return 2 * places + (bins[self.predictors[nodes], np.arange(len(nodes))] > self.edges[nodes])
+
+    def deepened(self, histogram: np.ndarray, min_leaf: int) -> Self:
+        """Split every leaf where that most reduces the squared error, trying all predictors.
+
+        A leaf that cannot be split sends all its rows to its left child.
+        """
+        up_to_cell = histogram.reshape(-1, _CELLS).cumsum(axis=1).astype(float)
+        left_size, left_sum = up_to_cell.reshape(2, len(self.means), -1)
+        size, total = left_size[:, -1:], left_sum[:, -1:]
+        mean = np.where(size > 0, total / np.maximum(size, 1), self.means[:, None])
+        right_size = size - left_size
+        gains = np.square(left_sum - left_size * mean) / np.maximum(left_size * right_size, 1)
+        gains[np.minimum(left_size, right_size) < min_leaf] = 0
+
+        best = np.arange(len(gains)), gains.argmax(axis=1)
+        splits, (predictors, cells) = gains[best] > 0, np.divmod(best[1], _CELLS)
+        edges = np.where(splits, (cells + 1) * _STRIDE - 1 - self.number % _STRIDE, BINS - 1)
+        sums = np.column_stack([left_sum[best], total[:, 0] - left_sum[best]])
+        sizes = np.column_stack([left_size[best], right_size[best]])
+        return self._replace(
+            predictors=np.append(self.predictors, predictors.astype(np.int32)),
+            edges=np.append(self.edges, edges.astype(np.uint8)),
+            means=np.where(splits[:, None], sums / np.maximum(sizes, 1), mean).ravel(),
+        )
+
+
+class Bag:
+    """The rows of a sample that one tree's bootstrap draws, each in its current leaf."""
+
+    def __init__(self, sample: Sample, tree: Tree):
+        weights = _bootstrap_weights(sample.hashes, tree.number)
+        drawn = np.flatnonzero(weights)
+        self._bins = sample.bins.take(drawn, axis=1)
+        self._cells = (self._bins + np.uint16(tree.number % _STRIDE)) // _STRIDE
+        self._addends = weights[drawn] * np.stack([np.ones(len(drawn)), sample.targets[drawn]])
+        self._leaves, self._n_leaves = tree.leaves_of(self._bins), len(tree.means)
+
+    def histogram(self) -> np.ndarray:
+        """The total weight, then the weighted sum of targets, by leaf, predictor and cell."""
+        sums = np.empty((2, len(self._cells), self._n_leaves * _CELLS), np.int64)
+        firsts = self._leaves * _CELLS
+        for predictor, cells in enumerate(self._cells):
+            places = firsts + cells
+            for kind, addends in enumerate(self._addends):
+                sums[kind, predictor] = np.bincount(places, addends, sums.shape[2])
+        return sums.reshape(2, -1, self._n_leaves, _CELLS).swapaxes(1, 2)
+
+    def follow(self, deeper: Tree) -> None:
+        """Move the rows down to the level that the tree has just gained."""
+        self._leaves = deeper.descend(self._bins, self._leaves, self._n_leaves.bit_length() - 1)
+        self._n_leaves *= 2
+
+
+def _bootstrap_weights(hashes: np.ndarray, tree: int) -> np.ndarray:
+    """Each row's Poisson count for this tree, from the SplitMix64 sequence that its hash seeds."""
+    draws = hashes + np.uint64((tree + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    draws = (draws ^ (draws >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    draws = (draws ^ (draws >> 27)) * np.uint64(0x94D049BB133111EB)
+    return np.searchsorted(_POISSON, draws.astype(float))

@@ -6,6 +6,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from cohortspark.operators import forests
 from cohortspark.operators.imputation import ForestSettings, holdout_error, impute_by_forests
 from cohortspark.session import small_table
 from tests.compare import assert_rows, rows_of
@@ -43,9 +44,8 @@ def rmse(estimates, values):
     return np.sqrt(np.mean(np.square(estimates - values)))
 
 
-@pytest.mark.parametrize("block_rows", [20_000, 150], ids=["one panel", "three panels"])
-def test_gaps_are_filled_from_related_columns(frame, gappy, truth, block_rows):
-    filled = impute(frame, block_rows=block_rows)
+def test_gaps_are_filled_from_related_columns(frame, gappy, truth):
+    filled = impute(frame)
     pd.testing.assert_frame_equal(filled.where(gappy.notna()), gappy, check_exact=True)
     assert filled.ignored.equals(gappy.ignored)
     for name in ("linear", "curved", "flag"):
@@ -73,6 +73,36 @@ def test_the_result_depends_on_the_seed_but_not_on_row_order(frame):
     assert not filled.equals(impute(frame, trees=9, seed=1))
 
 
+def test_cutting_the_table_into_blocks_does_not_change_a_single_bit(frame, monkeypatch):
+    monkeypatch.setattr(forests, "_FAN_IN", 4)
+    small = {"trees": 5, "max_depth": 3, "max_sweeps": 1}
+    assert impute(frame, **small).equals(impute(frame, block_rows=1100, **small))
+
+
+def test_all_parts_of_a_large_table_train_the_same_forest(spark):
+    """Targets differ by 100 between the two blocks, and no predictor tells the blocks apart."""
+    units = spark.range(180_000).selectExpr("id", "pmod(xxhash64(id, 42), 2) AS half")
+    units = units.selectExpr("*", "id % 7 AS x", "IF(id % 10 = 0, NULL, 100 * half + x) AS y")
+    settings = ForestSettings(trees=8, max_depth=3, max_sweeps=1)
+    fills = impute_by_forests(units, "id", ["x", "y"], settings).where("id % 10 = 0")
+    by_predictor = fills.groupBy("x").agg(F.count_distinct("half"), F.min("y"), F.max("y"))
+    for x, halves, lowest, highest in by_predictor.collect():
+        assert halves == 2 and lowest == highest == pytest.approx(50 + x, abs=1.5)
+
+
+def test_later_variables_learn_from_the_fills_of_earlier_ones(spark):
+    """Where "last" is observed, "first" is not, so only its fills can teach the forest to use it."""
+    units = spark.range(3000).selectExpr(
+        "id",
+        "CASE WHEN id >= 2990 THEN 1 - id % 2 WHEN id >= 900 THEN id % 2 END AS first",
+        "id % 2 AS x",
+        "IF(id < 600, 10 * (id % 2), NULL) AS last",
+    )
+    settings = ForestSettings(trees=16, max_depth=1, max_sweeps=1)
+    filled = impute_by_forests(units, "id", ["first", "x", "last"], settings).where("id >= 2990")
+    assert_rows(filled.select("x", F.round("last")).distinct(), [(0, 10.0), (1, 0.0)])
+
+
 def test_tiny_and_degenerate_tables(spark):
     rows = [(1, 1, 7.0, None), (2, None, 7.0, None), (3, 4, None, None)]
     frame = small_table(spark, rows, "id int, x int, constant double, unobserved double")
