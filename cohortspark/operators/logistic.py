@@ -18,17 +18,12 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.stats import Z_95
 from cohortspark.functions.values import quoted
-from cohortspark.operators.newton import SHORT_STEP, NewtonSearch
+from cohortspark.operators.newton import EXACT, SHORT_STEP, NewtonSearch
 from cohortspark.operators.row_blocks import RowBlocks
 from cohortspark.session import small_table
 
 INTERCEPT = "const"
 
-# Fitting ends once a step moves no row's log odds by more than this.
-_EXACT = 1e-8
-
-_MAX_PASSES = 200
-
 # The place of the intercept's column, which tasks append to their blocks.
 _ONES = -1
 
@@ -74,6 +69,9 @@ class Estimate:
         return self.odds_ratio, self.ci_low, self.ci_high, self.p_value
 
 
+_ESTIMATE_FIELDS = ", ".join(f"{name} double" for name in vars(Estimate()))
+
+
 @dataclass(frozen=True)
 class Fit:
     """A model fitted on the ``n`` rows that have no null in its columns.
@@ -88,6 +86,7 @@ class Fit:
     n: int
     converged: bool
     estimates: Mapping[str, Estimate]
+    log_likelihood: float
     position: Mapping[str, float] = field(repr=False)
     centres: Mapping[str, float] = field(repr=False)
     last_step: float = field(repr=False)
@@ -107,7 +106,7 @@ class Fit:
         estimate = self.estimates[term]
         z = abs(estimate.coefficient / estimate.std_error)
         slack = self.last_step * (z + math.sqrt(self.last_gain))
-        return z, slack if self.last_step >= _EXACT else 0.0
+        return z, slack if self.last_step >= EXACT else 0.0
 
     def probability(self) -> Column:
         """The fitted probability as a native expression; under separation, its limit."""
@@ -123,13 +122,21 @@ class Fit:
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per term."""
-        numbers = list(vars(Estimate()))
         rows = [
             (term, *vars(self.estimates.get(term, Estimate())).values(), self.converged)
             for term in self.model.terms
         ]
-        doubles = ", ".join(f"{name} double" for name in numbers)
-        return small_table(spark, rows, f"term string, {doubles}, converged boolean")
+        return small_table(spark, rows, f"term string, {_ESTIMATE_FIELDS}, converged boolean")
+
+    def report(self, spark: SparkSession) -> DataFrame:
+        """The terms in order, with the fit's size and likelihood. Only a unique fit has numbers."""
+        likelihood = self.log_likelihood if self.unique else None
+        rows = [
+            (term, order, *vars(self.estimate(term)).values(), self.n, likelihood)
+            for order, term in enumerate(self.model.terms, start=1)
+        ]
+        schema = f"term string, term_order int, {_ESTIMATE_FIELDS}, n bigint, log_likelihood double"
+        return small_table(spark, rows, schema)
 
 
 class Design:
@@ -142,7 +149,7 @@ class Design:
         if INTERCEPT in self._columns:
             raise ValueError(f"The column name {INTERCEPT} is reserved for the intercept.")
         self._blocks = RowBlocks(frame, key, self._columns, partitions)
-        self._centre, self._spread, self._gappy = _profile(self._blocks)
+        self._centre, self._spread, self._gappy = self._blocks.profile()
 
     def __enter__(self) -> Self:
         return self
@@ -159,17 +166,16 @@ class Design:
         """Fit the models together, optionally from the ``position`` of an earlier fit.
 
         With ``too_rough``, a fit stops as soon as its maximum is known to be finite, unless that
-        function, which sees all fits after every pass, picks it for another step.
+        function, which sees all fits after every pass, picks it for another step. A fit that stays
+        undecided raises ``ConvergenceError``.
         """
-        start, tolerance = start or {}, SHORT_STEP if too_rough else _EXACT
+        start, tolerance = start or {}, SHORT_STEP if too_rough else EXACT
         searches = {
             m: NewtonSearch([start.get(term, 0.0) for term in m.terms] * self._scale(m), tolerance)
             for m in models
         }
         fits, pending = {}, searches
-        for _ in range(_MAX_PASSES):
-            if not pending:
-                break
+        while pending:
             self._advance(pending)
             fits |= {model: self._result(model, search) for model, search in pending.items()}
             picked = {fit.model for fit in too_rough(list(fits.values()))} if too_rough else ()
@@ -225,6 +231,7 @@ class Design:
             search.n,
             search.converged,
             estimates,
+            float(search.likelihood),
             position=dict(zip(model.terms, (search.position / scale).tolist())),
             centres=dict(zip(model.predictors, centres.tolist())),
             last_step=search.last_step,
@@ -266,22 +273,3 @@ def _likelihood_sums(requests: list[tuple], centre: np.ndarray, spread: np.ndarr
         return np.concatenate(sums)
 
     return summarise
-
-
-def _profile(blocks: RowBlocks) -> tuple[np.ndarray, np.ndarray, frozenset[int]]:
-    """The centres and spreads that map the columns into [-1, 1], and the columns with gaps."""
-
-    def summarise(block):
-        seen = np.isfinite(block)
-        extremes = [side.max(axis=1, where=seen, initial=-np.inf) for side in (block, -block)]
-        totals = [seen.sum(axis=1), (~seen).sum(axis=1), block.sum(axis=1, where=seen)]
-        return np.concatenate(totals + extremes)
-
-    def combine(left, right):
-        cut = len(left) * 3 // 5
-        return np.append(left[:cut] + right[:cut], np.maximum(left[cut:], right[cut:]))
-
-    count, gaps, total, highest, minus_lowest = blocks.reduce(summarise, combine).reshape(5, -1)
-    centre = np.where(count > 0, np.clip(total / np.maximum(count, 1), -minus_lowest, highest), 0)
-    spread = np.maximum(highest - centre, centre + minus_lowest)
-    return centre, np.where(spread > 0, spread, 1.0), frozenset(np.flatnonzero(gaps).tolist())

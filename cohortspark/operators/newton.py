@@ -1,81 +1,122 @@
-"""Newton's method for one logistic likelihood, fed with sums that Spark has computed.
+"""Newton's method for one logistic or Cox likelihood, fed with sums that Spark has computed.
 
 Everything here is as small as the number of coefficients. Predictors are taken to lie in [-1, 1],
-so the L1 length of a step bounds how far it moves any row's log odds. That gives a test for
-separation: a full step shorter than 1 proves that a finite maximum exists, whereas under
-separation the steps stay long although they gain nothing any more.
+so the L1 length of a step bounds how far it moves any row's log odds, and a full step shorter than
+1 proves that a finite maximum exists.
+
+Long steps that gain little prove nothing: one extreme value makes the search creep like that until
+its row is fitted, and only then do the other rows show. Separation is declared when the gain has
+sunk to the level of rounding, or the information in some direction is gone, and the likelihood does
+not fall on a leap far along the last step.
 """
 
 import math
 
 import numpy as np
 
+MAX_PASSES = 500
+
+# Fitting ends once a step moves no row's log odds by more than this.
+EXACT = 1e-8
+
+# A step shorter than this counts as proof of a finite maximum.
+SHORT_STEP = 0.5
+
 # Shares of a term's information that the earlier terms leave unexplained. Below the first at the
 # start, the term is redundant; below the second at the end, separation has drained it.
 _REDUNDANT_PIVOT = 1e-10
 _COLLAPSED_PIVOT = 1e-12
 _RIDGE = 1e-14
 
-# A step shorter than this counts as proof of a finite maximum.
-SHORT_STEP = 0.5
+# Gains per row that rounding can cause: in any search, and once a pivot has collapsed.
+_ROUNDING_GAIN = 1e-24
+_COLLAPSED_GAIN = 1e-14
 
 # A log-likelihood above this puts every row at least 1 on its own side of the boundary.
 _PERFECT_FIT = -0.3
 _CERTAIN_LOG_ODDS = 40.0
 
 
+class ConvergenceError(ArithmeticError):
+    """A search has used up its passes without finding a maximum or showing that there is none."""
+
+
 class NewtonSearch:
     """The state of one search. Call ``advance`` with the sums at ``position`` until ``done``."""
 
-    def __init__(self, start: np.ndarray, tolerance: float):
+    def __init__(self, start: np.ndarray, tolerance: float = EXACT):
         self.position = start
         self.done = False
         self.converged = False
         self.n = 0
+        self.likelihood = -math.inf
         self.free: list[int] | None = None
         self.covariance = np.empty((0, 0))
         self.last_step = 0.0
         self.last_gain = 0.0
         self._tolerance = tolerance
-        self._stalled = False
-        self._best = -math.inf
+        self._passes = 0
+        self._is_warm = bool(start.any())
+        self._was_idle = False
+        self._has_leapt = False
+        self._short_gain = math.inf
         self._step = np.zeros_like(start)
 
     def advance(
-        self, n: int, likelihood: float, score: np.ndarray, information: np.ndarray
+        self,
+        n: int,
+        likelihood: float,
+        score: np.ndarray,
+        information: np.ndarray,
+        sizes: np.ndarray | None = None,
     ) -> None:
-        """Take one step, given the log-likelihood and its two derivatives over ``n`` rows."""
-        self.n = n
-        if n == 0 or likelihood > _PERFECT_FIT:
-            self.position = self.position * _CERTAIN_LOG_ODDS
-            self.done = True
-        elif self.free is None and self.position.any() and likelihood < -n:
-            # The given start is far worse than none.
-            self.position = np.zeros_like(self.position)
-        elif likelihood < self._best * (1 + 1e-12):
-            # The last step overshot.
+        """Take one step, given the log-likelihood and its two derivatives over ``n`` rows.
+
+        If the information is a difference of sums, ``sizes`` is the diagonal of the larger one.
+        """
+        self.n, self._passes = n, self._passes + 1
+        if self._passes > MAX_PASSES:
+            raise ConvergenceError(f"A model was still undecided after {MAX_PASSES} passes.")
+        sizes = information.diagonal() if sizes is None else sizes
+        overshot = not likelihood >= self.likelihood * (1 + 1e-12)
+        if self._is_warm and (overshot or likelihood < -n):
+            # The given start leads astray, perhaps to the wrong side of an extreme value.
+            self.position, self.likelihood = np.zeros_like(self.position), -math.inf
+            self.free, self._is_warm, self.done, self.converged = None, False, False, False
+        elif overshot:
             self._step = self._step / 2
             self.position = self.position - self._step
         else:
+            self.likelihood = likelihood
             if self.free is None:
-                self.free = _independent_terms(information, _REDUNDANT_PIVOT)
-            self._best = likelihood
-            self._climb(score[self.free], information[np.ix_(self.free, self.free)])
-
-    def _climb(self, score: np.ndarray, information: np.ndarray) -> None:
+                self.free = _independent_terms(information, _REDUNDANT_PIVOT * sizes)
+            if self._has_leapt or not self.free:
+                self.done, self.converged = True, bool(n and not self.free and not self._is_warm)
+            elif likelihood > _PERFECT_FIT:
+                self.position, self.done = self.position * _CERTAIN_LOG_ODDS, True
+            else:
+                free = self.free
+                self._climb(score[free], information[np.ix_(free, free)], sizes[free])
+
+    def _climb(self, score: np.ndarray, information: np.ndarray, sizes: np.ndarray) -> None:
         self.covariance = _inverse(information)
         step = self.covariance @ score
         length, gain = np.abs(step).sum(), abs(step @ score)
-        stalled = gain < max(1e-12, 1e-15 * self.n)
-        if stalled or length < self._tolerance:
-            full_rank = len(_independent_terms(information, _COLLAPSED_PIVOT)) == len(score)
-            self.converged = bool(full_rank and length < SHORT_STEP)
-            # A stall near a maximum gets one more pass, in case rounding was not the cause.
-            self.done = (length < self._tolerance or self._stalled) if self.converged else stalled
-            self._stalled = stalled
-            self.last_step, self.last_gain = (0.0, 0.0) if stalled else (length, gain)
+        full_rank = len(_independent_terms(information, _COLLAPSED_PIVOT * sizes)) == len(score)
+        if full_rank and length < SHORT_STEP:
+            # Short steps shrink the gain quadratically, until only rounding is left of it.
+            at_rounding = self._short_gain / 2 < gain < _COLLAPSED_GAIN * self.n
+            self.done = self.converged = bool(length < self._tolerance or at_rounding)
+            self.last_step, self.last_gain = (0.0, 0.0) if at_rounding else (length, gain)
+            self._short_gain = gain
+        else:
+            self.done, self.converged, self._short_gain = False, False, math.inf
+            is_idle = gain < self.n * (_ROUNDING_GAIN if full_rank else _COLLAPSED_GAIN)
+            self._has_leapt, self._was_idle = is_idle and self._was_idle, is_idle
 
         reach = 20 + 2 * np.abs(self.position).max()
+        step = step * _CERTAIN_LOG_ODDS if self._has_leapt else step
+        self._is_warm &= not self._has_leapt
         self._step = np.zeros_like(self.position)
         self._step[self.free] = step * (reach / max(reach, np.abs(step).max()))
         self.position = self.position + self._step
@@ -87,12 +128,12 @@ def _inverse(information: np.ndarray) -> np.ndarray:
     return np.linalg.inv(information / scale + _RIDGE * np.eye(len(root))) / scale
 
 
-def _independent_terms(information: np.ndarray, min_pivot: float) -> list[int]:
+def _independent_terms(information: np.ndarray, min_pivots: np.ndarray) -> list[int]:
     """The terms that are not linear combinations of earlier ones, by Gaussian elimination."""
     remainder, independent = information.copy(), []
-    for term, size in enumerate(information.diagonal()):
+    for term, min_pivot in enumerate(min_pivots):
         pivot = remainder[term, term]
-        if pivot > min_pivot * size:
+        if pivot > min_pivot:
             independent.append(term)
             remainder -= np.outer(remainder[term], remainder[term] / pivot)
     return independent

@@ -76,6 +76,31 @@ class RowBlocks:
         vectors = [np.frombuffer(partial) for _, partial in sorted(partials.collect())]
         return reduce(combine, vectors) if vectors else summarise(np.empty((width, 0)))
 
+    def profile(self) -> tuple[np.ndarray, np.ndarray, frozenset[int]]:
+        """The centres and spreads that map the columns into [-1, 1], and the columns with gaps.
+
+        A centre only has to lie among the usual values, so it is the median of the fullest block.
+        One extreme value would drag the mean so far off that all others looked alike from there.
+        """
+
+        def summarise(block):
+            rows = []
+            for column in block:
+                seen = np.sort(column[np.isfinite(column)])
+                marks = seen[[len(seen) // 2, 0, -1]] if len(seen) else (0, np.inf, -np.inf)
+                rows.append([len(seen), marks[0], -marks[1], marks[2], len(column) - len(seen)])
+            return np.array(rows, float).T.ravel()
+
+        def combine(left, right):
+            left, right = left.reshape(5, -1), right.reshape(5, -1)
+            both = np.maximum(left, right)
+            both[1] = np.where(left[0] >= right[0], left[1], right[1])
+            return both.ravel()
+
+        _, centre, minus_lowest, highest, gaps = self.reduce(summarise, combine).reshape(5, -1)
+        spread = np.maximum(highest - centre, centre + minus_lowest)
+        return centre, np.where(spread > 0, spread, 1.0), frozenset(np.flatnonzero(gaps).tolist())
+
     def release(self) -> None:
         """Free the cache."""
         self._blocks.unpersist()

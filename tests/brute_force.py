@@ -27,6 +27,22 @@ def wald(log_ratio: float, error: float) -> tuple[float, ...]:
     return *bounds, math.erfc(abs(log_ratio / error) / math.sqrt(2))
 
 
+def cox(frame: pd.DataFrame, time: str, event: str, predictors) -> list[tuple]:
+    """The rows of a hazard model, going through each event time's whole risk set."""
+    x, beta = frame[list(predictors)].to_numpy(float), np.zeros(len(predictors))
+    x, times, events = x - x.mean(axis=0), frame[time].to_numpy(), frame[event].to_numpy() == 1
+    for _ in range(12):
+        score, information = x[events].sum(axis=0), 0
+        for moment, count in zip(*np.unique(times[events], return_counts=True)):
+            at_risk = x[times >= moment]
+            risks = np.exp(at_risk @ beta)
+            score = score - count * np.average(at_risk, axis=0, weights=risks)
+            information = information + count * np.cov(at_risk.T, aweights=risks, ddof=0)
+        beta = beta + np.linalg.solve(information, score)
+    errors = np.sqrt(np.linalg.inv(information).diagonal())
+    return [(name, b, e, *wald(b, e), True) for name, b, e in zip(predictors, beta, errors)]
+
+
 def cells(frame: pd.DataFrame, treatment: str = "beta_blocker") -> list[int]:
     return [int(((frame[treatment] == t) & (frame.aki == y)).sum()) for t in (1, 0) for y in (1, 0)]
 
