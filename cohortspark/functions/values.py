@@ -43,6 +43,11 @@ def finite(name: str) -> Column:
     return F.expr(f"CASE WHEN abs({value}) < double('inf') THEN {value} END")
 
 
+def row_hash(names: Iterable[str]) -> Column:
+    """A 64-bit hash of these columns that, unlike Spark's own, also tells where the nulls are."""
+    return F.expr(f"xxhash64({', '.join(f'{n}, {n} IS NULL' for n in map(quoted, names))})")
+
+
 def indicator(condition: Column | str) -> Column:
     """1 where the condition is true, 0 where it is false or null."""
     return F.call_function("if", condition, F.expr("1"), F.expr("0"))

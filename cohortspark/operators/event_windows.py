@@ -74,13 +74,21 @@ class TimeWindow:
 
 
 def window_join(
-    units: DataFrame, events: DataFrame, *, on: str, time: str, window: TimeWindow
+    units: DataFrame,
+    events: DataFrame,
+    *,
+    on: str,
+    time: str,
+    window: TimeWindow,
+    all_events: bool = False,
 ) -> DataFrame:
     """One row per unit and event that share ``on``, with the event's time in the unit's window.
 
     A slot that follows from the event's date is part of the join key. That salts a hot key, and
     spares a unit the events of other weeks. It also leaves adaptive execution free to split a slot
     that is still too large, because no later step relies on the join's partitioning.
+
+    With ``all_events``, an event in no window stays, with nulls for the unit's other columns.
     """
     columns, most = [quoted(name) for name in units.columns], window.slots - 1
     spans = f"sequence(0L, {most})"
@@ -94,7 +102,10 @@ def window_join(
     # A slot that cannot be null is computed once per event, not again for an inferred null check.
     slot = f"coalesce(pmod({_span(quoted(time))}, {window.slots}), -1)"
     event_slots = events.selectExpr("*", f"{slot} AS _slot")
-    return event_slots.join(unit_slots, [on, "_slot"]).where(window.contains(time)).drop("_slot")
+    unit_slots = unit_slots.withColumnsRenamed({on: "_key", "_slot": "_unit_slot"})
+    belongs = F.expr(f"{quoted(on)} = _key AND _slot = _unit_slot") & window.contains(time)
+    pairs = event_slots.join(unit_slots, belongs, "left" if all_events else "inner")
+    return pairs.drop("_key", "_slot", "_unit_slot")
 
 
 def window_contributions(

@@ -13,9 +13,9 @@ from cohortspark.functions.values import all_of, any_of, quoted
 MAX_LISTED_CODES = 1000
 
 
-def tag(facts: DataFrame, tags: Mapping[str, Column]) -> DataFrame:
-    """The facts that meet at least one condition, with a boolean column for each."""
-    return facts.withColumns(dict(tags)).where(any_of(tags.keys()))
+def tag(facts: DataFrame, tags: Mapping[str, Column], keep: Sequence[Column] = ()) -> DataFrame:
+    """The facts that meet a tag's condition or one to ``keep``, with a boolean column per tag."""
+    return facts.withColumns(dict(tags)).where(any_of([*tags, *keep]))
 
 
 def tag_by_terms(facts: DataFrame, text: str, terms: Mapping[str, Iterable[str]]) -> DataFrame:
@@ -32,6 +32,7 @@ def tag_by_dictionary(
     keys: Sequence[str],
     tags: Mapping[str, Column],
     max_listed_codes: int = MAX_LISTED_CODES,
+    keep: Sequence[Column] = (),
 ) -> DataFrame:
     """Like ``tag``, with conditions on the dictionary entry that each fact refers to.
 
@@ -42,8 +43,9 @@ def tag_by_dictionary(
     entries = tag(dictionary, tags).select(*keys, *tags)
     listed = entries.take(max_listed_codes + 1)
     if len(listed) > max_listed_codes:
-        return facts.join(entries, list(keys))
-    return tag(facts, {name: _refers_to(keys, [e for e in listed if e[name]]) for name in tags})
+        return facts.join(entries, list(keys), "left").where(any_of([*tags, *keep]))
+    conditions = {name: _refers_to(keys, [e for e in listed if e[name]]) for name in tags}
+    return tag(facts, conditions, keep)
 
 
 def _refers_to(keys: Sequence[str], entries: list[Row]) -> Column:

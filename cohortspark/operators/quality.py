@@ -6,11 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.functions.values import quoted, text_array
+from cohortspark.functions.values import quoted, row_hash, text_array
 
 
-def column_gaps(table: DataFrame) -> DataFrame:
-    """Per column: the rows in which it is null or NaN. Blank text is not a gap."""
+def column_inventory(table: DataFrame) -> DataFrame:
+    """Per column: its place, its type, and the rows in which it is null or NaN, but not blank."""
     gaps = ", ".join(
         f"count_if({quoted(name)} IS NULL OR isnan({quoted(name)}))"
         if kind in ("double", "float")
@@ -20,21 +20,31 @@ def column_gaps(table: DataFrame) -> DataFrame:
     counts = table.selectExpr("count(*) AS n_rows", f"array({gaps}) AS gaps")
     return counts.selectExpr("n_rows", "posexplode(gaps) AS (place, n_missing)").selectExpr(
         f"{text_array(table.columns)}[place] AS column_name",
+        "place + 1 AS column_order",
+        f"{text_array(kind for _, kind in table.dtypes)}[place] AS data_type",
         "n_rows",
         "n_missing",
-        "try_divide(n_missing, n_rows) AS missing_share",
     )
 
 
+def column_gaps(table: DataFrame) -> DataFrame:
+    """Per column: the number and share of the rows in which it is null or NaN."""
+    gaps = column_inventory(table).drop("column_order", "data_type")
+    return gaps.selectExpr("*", "try_divide(n_missing, n_rows) AS missing_share")
+
+
 def key_repeats(table: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row: how many keys there are, how many repeat, and how many have rows that differ.
 
-    Null equals null and NaN equals NaN. A key's rows all agree exactly when the lowest equals the
-    highest, so that even a key with most of the table is reduced before the shuffle.
+    Null equals null and NaN equals NaN. Rows are compared by the lowest and highest of their 64-bit
+    hashes. So one hash aggregation reduces even a key with most of the table, and no other column
+    is shuffled. A conflict that is reported is certain; one in 2^64 would be missed.
     """
-    rest = ", ".join(quoted(name) for name in table.columns if name not in key)
-    conflict = f"min(struct({rest})) < max(struct({rest}))" if rest else "false"
-    per_key = table.groupBy(*key).agg(F.expr("count(*) AS _n"), F.expr(f"{conflict} AS _conflict"))
+    rest = [name for name in table.columns if name not in key]
+    hashed = table.select(*key, (row_hash(rest) if rest else F.lit(0)).alias("_hash"))
+    per_key = hashed.groupBy(*key).agg(
+        F.expr("count(*) AS _n"), F.expr("min(_hash) < max(_hash) AS _conflict")
+    )
     return per_key.selectExpr(
         "coalesce(sum(_n), 0) AS n_rows",
         "count(*) AS n_keys",

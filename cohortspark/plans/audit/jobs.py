@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.text import contains_any
 from cohortspark.functions.values import any_of, is_finite
+from cohortspark.operators.crowding import salted_join
 from cohortspark.operators.ordered import with_descending_rank
 from cohortspark.operators.quality import column_gaps, key_repeats, link_coverage
 from cohortspark.plans.cohort.doses import named_orders
@@ -79,8 +80,8 @@ def source_timing_check(spark: SparkSession, source: Source) -> DataFrame:
         .when(F.expr("time > icu_outtime"), "after_discharge")
         .otherwise("in_stay")
     )
-    placed = timed.join(stays, "stay_id", "left").groupBy("table_name", timing.alias("timing"))
-    return placed.agg(F.count("*").alias("n_rows"))
+    placed = salted_join(timed, stays, "stay_id", "left")
+    return placed.groupBy("table_name", timing.alias("timing")).agg(F.count("*").alias("n_rows"))
 
 
 def _dose_terms(spec: CohortSpec, source: str) -> dict[str, list[str]]:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.text import contains_any, starts_with_any
-from cohortspark.functions.values import finite
+from cohortspark.functions.values import finite, indicator
 from cohortspark.operators.features import attach, tag_by_dictionary, zero_filled
-from cohortspark.operators.measures import Contributions, highest, merged, occurs
+from cohortspark.operators.measures import Contributions, Measures, highest, merged
 from cohortspark.plans.cohort.doses import baseline_doses
 from cohortspark.plans.cohort.labs import RDW, baseline_labs
 from cohortspark.plans.cohort.organ_support import ventilation_start, with_ventilation
@@ -31,6 +31,8 @@ COVARIATE_SOURCES = (
     "d_items",
 )
 
+_IS_DIAGNOSIS = "code_kind = 'diagnosis'"
+
 # The study's name for each measurement in first_day_summary.
 _MEASUREMENTS = {
     "weight": "weight_admit",
@@ -132,27 +134,45 @@ def comorbidities(study: Study) -> Contributions:
     return Contributions.of(study.sources.read("charlson"), ["hadm_id"], values)
 
 
+def diagnosis_groups(study: Study) -> DataFrame:
+    """Every diagnosis as ``hadm_id`` and ``code_group``, the first three characters of its code."""
+    codes = study.sources.read("icd_codes", "hadm_id", "code_kind", "icd_code")
+    diagnoses = codes.where(f"{_IS_DIAGNOSIS} AND icd_code IS NOT NULL")
+    return diagnoses.selectExpr("hadm_id", "left(icd_code, 3) AS code_group")
+
+
+def _hypertension_flag(study: Study) -> Measures:
+    is_hypertension = indicator(starts_with_any("icd_code", study.spec.hypertension_prefixes))
+    return {"hypertension": highest(F.when(F.expr(_IS_DIAGNOSIS), is_hypertension))}
+
+
 def hypertension(study: Study) -> Contributions:
     """Per admission that has any diagnosis at all: ``hypertension`` as 0/1."""
     codes = study.sources.read("icd_codes", "hadm_id", "code_kind", "icd_code")
-    flag = {"hypertension": occurs(starts_with_any("icd_code", study.spec.hypertension_prefixes))}
-    return Contributions.of(codes.where("code_kind = 'diagnosis'"), ["hadm_id"], flag)
+    return Contributions.of(codes.where(_IS_DIAGNOSIS), ["hadm_id"], _hypertension_flag(study))
+
 
+def bypass_surgery(study: Study, with_hypertension: bool = False) -> Contributions:
+    """Per admission with coronary bypass surgery at any time: ``cabg`` 1.
 
-def bypass_surgery(study: Study) -> Contributions:
-    """Per admission with coronary bypass surgery at any time: ``cabg`` 1."""
-    bypasses = tag_by_dictionary(
-        study.sources.read("icd_codes").where("code_kind = 'procedure'"),
+    The same scan of the codes can give ``hypertension`` too.
+    """
+    codes = tag_by_dictionary(
+        study.sources.read("icd_codes"),
         study.sources.read("d_icd_procedures"),
         ["icd_code", "icd_version"],
         {"is_bypass": contains_any("long_title", study.spec.bypass_terms)},
+        keep=[F.expr(_IS_DIAGNOSIS)] if with_hypertension else [],
     )
-    return Contributions.of(bypasses, ["hadm_id"], {"cabg": highest(F.lit(1))})
+    flags = {"cabg": highest(F.expr("IF(is_bypass AND code_kind = 'procedure', 1, NULL)"))}
+    if with_hypertension:
+        flags |= _hypertension_flag(study)
+    return Contributions.of(codes, ["hadm_id"], flags)
 
 
 def admission_history(study: Study) -> DataFrame:
     """One row per admission with all the covariates that belong to it."""
-    return merged(comorbidities(study), hypertension(study), bypass_surgery(study))
+    return merged(comorbidities(study), bypass_surgery(study, with_hypertension=True))
 
 
 def recorded_features(study: Study, stays: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ and again for the outcome or the covariates. A job that doesn't need the stage t
 same rows from here, by the same definitions, with one scan of each.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -20,7 +20,7 @@ from cohortspark.plans.cohort.covariates import (
 from cohortspark.plans.cohort.doses import baseline_doses, exposure_columns, with_treatment
 from cohortspark.plans.cohort.kidneys import OUTCOME_COLUMNS, staging, with_outcome
 from cohortspark.plans.cohort.labs import CREATININE, RDW, baseline_labs
-from cohortspark.plans.cohort.organ_support import dialysis, ventilation_start
+from cohortspark.plans.cohort.organ_support import dialysis, dialysis_and_ventilation
 from cohortspark.plans.cohort.study import Study
 from cohortspark.plans.spec import CohortSpec, DrugClass
 from cohortspark.session import run_together
@@ -48,7 +48,7 @@ def followed_cohort(
     study: Study,
     classes: Sequence[DrugClass] = (),
     lab_values: Sequence[str] = (),
-    other_events: Sequence[Contributions] = (),
+    support: Callable[[Study, DataFrame], Contributions] = dialysis,
 ) -> DataFrame:
     """The cohort with its outcome, a 0/1 per class of drugs, and whatever else is asked for."""
     dose_sources = [source for drugs in classes for source in drugs.sources]
@@ -59,10 +59,10 @@ def followed_cohort(
         [
             lambda: baseline_labs(study, stays, CREATININE, *lab_values),
             lambda: baseline_doses(study, stays, classes),
-            lambda: [staging(study, stays), dialysis(study, stays)],
+            lambda: [staging(study, stays), support(study, stays)],
         ],
     )
-    candidates = selection.flagged(study, labs, merged(*kidneys, *doses, *other_events))
+    candidates = selection.flagged(study, labs, merged(*kidneys, *doses))
     cohort = zero_filled(selection.final_cohort(candidates), [drugs.column for drugs in classes])
     return with_outcome(study, cohort)
 
@@ -79,7 +79,7 @@ def analysis_table(study: Study) -> DataFrame:
     cohort, history = run_together(
         study.spark,
         [
-            lambda: followed_cohort(study, classes, [RDW], [ventilation_start(study)]),
+            lambda: followed_cohort(study, classes, [RDW], dialysis_and_ventilation),
             lambda: admission_history(study),
         ],
     )

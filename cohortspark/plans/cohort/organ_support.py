@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.values import indicator
-from cohortspark.operators.event_windows import TimeWindow
-from cohortspark.operators.measures import Contributions, highest, lowest
+from cohortspark.operators.event_windows import TimeWindow, window_join
+from cohortspark.operators.measures import Contributions, highest, lowest, occurs
 from cohortspark.plans.cohort.study import Study
 
 
@@ -27,6 +27,21 @@ def ventilation_start(study: Study) -> Contributions:
     return Contributions.of(episodes, ["stay_id"], {"ventilation_start": lowest("charttime")})
 
 
+def dialysis_and_ventilation(study: Study, stays: DataFrame) -> Contributions:
+    """``dialysis`` and ``ventilation_start`` from one scan, for a study with a single landmark."""
+    is_dialysis = F.expr("dialysis_active = 1")
+    is_ventilation = F.col("ventilation_status") == study.spec.ventilation_status
+    support = study.sources.read("organ_support").where(is_dialysis | is_ventilation)
+    rows = window_join(
+        stays, support, on="stay_id", time="charttime", window=study.baseline, all_events=True
+    )
+    measures = {
+        "rrt_baseline": occurs(is_dialysis & F.isnotnull("icu_intime")),
+        "ventilation_start": lowest(F.when(is_ventilation, F.col("charttime"))),
+    }
+    return Contributions.of(rows, ["stay_id"], measures)
+
+
 def with_ventilation(study: Study, stays: DataFrame) -> DataFrame:
     """Add ``ventilation`` (0/1) to stays that carry their ``ventilation_start``."""
     in_time = TimeWindow.through(study.landmark).contains("ventilation_start")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.times import elapsed_hours
 from cohortspark.functions.values import finite
-from cohortspark.operators.event_windows import TimeWindow, window_join
+from cohortspark.operators.crowding import salted_join
 from cohortspark.plans.cohort.study import Study
 from cohortspark.sources.schemas import STAY_LINKS
 
@@ -25,7 +25,8 @@ def _events_of(study: Study, stays: DataFrame, table: str) -> DataFrame:
     time, label, value = _EVENT_COLUMNS[table]
     link = STAY_LINKS[table]
     events = study.sources.read(table, *filter(None, (link, time, label, value)))
-    rows = window_join(stays, events, on=link, time=time, window=TimeWindow())
+    timeline = stays.select(*dict.fromkeys(["stay_id", link, "icu_intime", "icu_outtime"]))
+    rows = salted_join(events.where(F.isnotnull(time)), timeline, link)
     if label == "itemid":
         rows = rows.join(study.sources.read("d_items", "itemid", "label"), "itemid", "left")
         label = "label"

@@ -12,6 +12,7 @@ from cohortspark.operators.measures import lowest, merged
 from cohortspark.operators.odds import odds_ratios, odds_ratios_by_exposure, odds_ratios_by_level
 from cohortspark.operators.ordered import exact_quantiles
 from cohortspark.operators.survival import kaplan_meier, log_rank_test
+from cohortspark.plans.cohort.covariates import diagnosis_groups
 from cohortspark.plans.cohort.doses import named_orders
 from cohortspark.plans.cohort.one_pass import followed_cohort, treated_cohort
 from cohortspark.plans.cohort.study import LANDMARK_COLUMN, Study
@@ -123,9 +124,7 @@ def diagnosis_balance(spark: SparkSession, source: Source, spec: StudySpec = DEF
     """Measure the imbalance of every three-character ICD category, to find missed confounders."""
     study, arm = Study.open(spark, source, spec), spec.cohort.treatment
     stays = materialise(treated_cohort(study).select("hadm_id", arm))
-    codes = study.sources.read("icd_codes", "hadm_id", "code_kind", "icd_code")
-    diagnoses = codes.where("code_kind = 'diagnosis' AND icd_code IS NOT NULL")
-    groups = diagnoses.selectExpr("hadm_id", "left(icd_code, 3) AS code_group")
+    groups = diagnosis_groups(study)
     return category_balance(stays, groups, arm, on="hadm_id", category="code_group")
 
 

@@ -1,16 +1,19 @@
 """What the physical plans must look like for the jobs to scale."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
+from cohortspark.operators.crowding import salt_counts, salted_join
 from cohortspark.operators.matching import Matching
 from cohortspark.operators.ordered import exact_quantiles
+from cohortspark.operators.quality import key_repeats
 from cohortspark.plans.cohort import one_pass
 from cohortspark.plans.cohort.study import Study
+from cohortspark.plans.cohort.timeline import event_timeline
 from cohortspark.plans.effects.jobs import landmark_sensitivity
+from tests.compare import assert_rows, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -21,12 +24,6 @@ def large(spark):
     return session
 
 
-def plan_of(frame, mode: str = "formatted") -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain(mode)
-    return text.getvalue()
-
-
 def scans_of(table: str, plan: str) -> list[str]:
     return [node for node in plan.split("\n\n") if f"/{table}.parquet" in node]
 
@@ -40,6 +37,30 @@ def test_each_large_table_is_scanned_once(large, tiny_data, analysis_plan):
     for plan in (analysis_plan, plan_of(landmark_sensitivity(large, tiny_data))):
         for table in ("labevents", "kdigo_stages", "prescriptions", "inputevents"):
             assert len(scans_of(table, plan)) == 1
+    for table in ("icd_codes", "organ_support"):
+        assert len(scans_of(table, analysis_plan)) == 1
+
+
+def test_the_key_check_shuffles_no_comments(large, tiny_data):
+    results = Study.open(large, tiny_data).sources.read("labevents")
+    nodes = plan_of(key_repeats(results, ["labevent_id"])).split("\n\n")
+    exchanges = [node for node in nodes if re.match(r"\(\d+\) Exchange", node)]
+    assert len(exchanges) == 2 and not any("comments" in node for node in exchanges)
+    assert "SortAggregate" not in nodes[0]
+
+
+def test_a_keys_salts_grow_with_its_events_and_other_keys_get_none(large):
+    events = large.range(60_000).selectExpr("id", "IF(id < 50000, 1, IF(id < 55000, 2, id)) AS key")
+    assert_rows(salt_counts(events.groupBy("key").count(), "key"), [(1, 100), (2, 10)])
+    joined = salted_join(events, large.range(2, 56_000).toDF("key"), "key", "left")
+    assert re.search(r"hashpartitioning\(key#\d+L, _salt", plan_of(joined))
+    assert_rows(joined.select(F.count("*"), F.count_distinct("id")), [(60_000, 60_000)])
+
+
+def test_the_timeline_salts_every_join_with_events(large, tiny_data):
+    study = Study.open(large, tiny_data)
+    plan = plan_of(event_timeline(study, study.stays()), "simple")
+    assert len(re.findall(r"SortMergeJoin \[\w+#\d+L, _salt", plan)) == 5
 
 
 def test_the_lab_scan_gets_the_item_filter_and_skips_the_comments(analysis_plan):
