@@ -1,8 +1,8 @@
 -- Every signup with its treatment, its outcome and the first exclusion rule that it meets.
 WITH signups AS (
     SELECT row_number() OVER () AS unit, user_id, ts AS started,
-           IF(json_type(try(props::JSON), '$.k') IN ('BIGINT', 'UBIGINT'),
-              try((props ->> '$.k')::BIGINT), NULL) AS k,
+           IF(regexp_full_match((try(props::JSON) -> '$.k')::VARCHAR, '-?[0-9]+'),
+              least(greatest(try((props ->> '$.k')::DOUBLE), -1e18), 1e18)::BIGINT, NULL) AS k,
            (ts::DATE + ((event_id % 40 + 40) % 40)::INT)::TIMESTAMP AS deadline
     FROM events
     WHERE event_type = 'signup'

@@ -40,14 +40,18 @@ _EXCLUSIONS = {
 
 def _signups(log: DataFrame) -> DataFrame:
     """One row per distinct signup, with the number of its ``copies`` in the log."""
-    # The brackets make the parser read to the end, so that text after the object is an error.
-    field = "try_variant_get(try_parse_json('[' || props || ']'), '$[0].k')"
-    bounded = f"least(greatest(bigint(k), -{_FOREVER_HOURS}), {_FOREVER_HOURS})"
-    hours = f"IF(schema_of_variant(k) = 'BIGINT', {_BASE_OBSERVATION_HOURS} + {bounded}, NULL)"
+    # The parser ignores what follows the first value. So the text is put in an array before its own
+    # digest, which comes second only if the text is exactly one value.
+    parsed = """try_parse_json('[' || props || ',"' || md5(props) || '"]')"""
+    is_integer = """try_variant_get(parsed, '$[1]', 'string') = md5(props)
+        AND schema_of_variant(try_variant_get(parsed, '$[0].k')) != 'STRING'
+        AND k RLIKE '^-?[0-9]+$'"""
+    bounded = f"bigint(least(greatest(double(k), -{_FOREVER_HOURS}), {_FOREVER_HOURS}))"
+    hours = f"IF({is_integer}, {_BASE_OBSERVATION_HOURS} + {bounded}, NULL)"
     return (
         log.where("event_type = 'signup'")
-        .selectExpr("event_id", "user_id", "ts AS started", f"{field} AS k")
-        .withColumn("hours", F.expr(hours))
+        .withColumns({"parsed": F.expr(parsed), "k": F.get_json_object("props", "$.k")})
+        .selectExpr("event_id", "user_id", "ts AS started", f"{hours} AS hours")
         .groupBy(*_UNIT)
         .agg(F.count("*").alias("copies"))
     )

@@ -84,9 +84,11 @@ _DRUGS = [
     "x" * 3000 + " Amikacin",
 ]
 _CODES = ["4019", "I10", "I159", "I16", "i10", " I10", "40", "3611", "0210", "", None]
-_PROPS = [
+ODD_PROPS = [
     *[None, "", "{}", '{"k": "30"}', '{"k": 30.5}', '{"k": null}', '[{"k": 30}]'],
     *["{'k': 30}", '{"k": 30', '{"k": 30, "x": }', '{"k": 30} and more', '{"x": [], "k": 30}'],
+    *['{"k":20},7', '{"k":20},{"k":1}', '{"k":20},null', '{"k":20}]', '{"k": 30.0}', '{"k": 3e1}'],
+    *(f'{{"k": {k}}}' for k in (2**64, -(2**64), 10**50)),
 ]
 
 
@@ -157,7 +159,7 @@ def messy_hospital(stays: int = 300) -> Hospital:
             hospital.add("icd_codes", admission, kind, code, version)
 
         hours = sometimes(draw.randrange(5, 80), [11, 12, -40, 2**62], 0.1)
-        props = sometimes(f'{{"k": {hours}}}', _PROPS, 0.2)
+        props = sometimes(f'{{"k": {hours}}}', ODD_PROPS, 0.2)
         hospital.add("events", stay, sometimes(start), sometimes(patient), "signup", 1.0, props)
         for _ in range(draw.randrange(14)):
             kind = draw.choice(["view", "view", "purchase", "click", "error", "View", None])
