@@ -1,3 +1,3 @@
 """Cohort studies and treatment-effect estimation as Spark jobs."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +14,17 @@ from cohortspark.plans.analysis.frames import Analysis
 from cohortspark.plans.analysis.reports import store_reports
 from cohortspark.plans.audit import jobs as audit
 from cohortspark.plans.cohort import jobs as cohort
-from cohortspark.plans.cohort.late_labs import UpdatableCohort
+from cohortspark.plans.cohort.late_labs import merge_lab_results
+from cohortspark.plans.cohort.refresh import refresh
 from cohortspark.plans.cohort.study import Study
+from cohortspark.plans.cohort.tables import StudyTables
 from cohortspark.plans.effects import jobs as effects
 from cohortspark.plans.signups import jobs as signups
 from cohortspark.plans.spec import DEFAULT, StudySpec
 from cohortspark.session import create_session
 from cohortspark.sources.lab_files import load_lab_files
+from cohortspark.sources.schemas import HOSPITAL_SCHEMAS
+from cohortspark.sources.scratch import scratch_scope
 from cohortspark.sources.split_layout import from_split_tables
 from cohortspark.sources.store import TableStore
 from cohortspark.sources.tables import SchemaError, Sources
@@ -50,7 +55,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cohortspark").setLevel(logging.INFO)
     try:
-        options.action(options)
+        uses_spark = "master" in options
+        with scratch_scope(create_session(options.master)) if uses_spark else nullcontext():
+            options.action(options)
     except (SchemaError, FileNotFoundError) as error:
         parser.exit(1, f"{error}\n")
 
@@ -69,7 +76,7 @@ def _print_defaults(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     """Run a job, and print or save its result."""
     spark, job = create_session(options.master), JOBS[options.job]
-    offered = {"output": options.output, "spec": options.config}
+    offered = {"output": options.output, "spec": options.config, "place": options.publish_to}
     accepted = {k: v for k, v in offered.items() if k in inspect.signature(job).parameters}
     _deliver(job(spark, _sources(spark, options), **accepted), options)
 
@@ -109,20 +116,32 @@ def _ingest_labs(options: argparse.Namespace) -> None:
 
 
 def _merge_labs(options: argparse.Namespace) -> None:
-    """Update a stored cohort with late lab results, building it first if need be."""
+    """Update the stored stage tables with late lab results, building the cohort if need be."""
+    tables = _stage_tables(options)
+    merged = merge_lab_results(tables, tables.spark.read.parquet(options.results))
+    merged.groupBy("action").count().show()
+
+
+def _refresh(options: argparse.Namespace) -> None:
+    """Carry a delivery of new stays and late events through all stage tables."""
+    tables = _stage_tables(options)
+    delivery = Sources.from_folder(tables.spark, options.delivery, options.source_format)
+    rows = {name: table for name in HOSPITAL_SCHEMAS if (table := delivery.open(name)) is not None}
+    if not rows:
+        raise FileNotFoundError(f"There is no source table in {options.delivery}.")
+    refresh(tables, rows).groupBy("table_name", "action").count().show()
+
+
+def _stage_tables(options: argparse.Namespace) -> StudyTables:
     spark = create_session(options.master)
-    study = Study(_sources(spark, options), options.config.cohort)
-    stored = UpdatableCohort(study, TableStore(spark, options.output))
-    if not stored.exists():
-        stored.create(options.period_months)
-    stored.merge(spark.read.parquet(options.results)).groupBy("action").count().show()
+    return StudyTables.open(spark, _sources(spark, options), options.output, options.config)
 
 
 def _track(options: argparse.Namespace) -> None:
     """Keep a study variable current while its events stream in."""
     spark = create_session(options.master)
     study = Study(_sources(spark, options), options.config.cohort)
-    live = LiveStudy(study, TableStore(spark, options.output), options.every, options.period_months)
+    live = LiveStudy(study, TableStore(spark, options.output), options.every)
     track, tables = _TRACKERS[options.variable]
     track(live, *(_feed(spark, options, table) for table in tables)).awaitTermination()
 
@@ -175,13 +194,12 @@ def _result_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--rows", type=int, default=100, help="rows to print")
 
 
-def _update_options(parser: argparse.ArgumentParser) -> None:
-    _store_options(parser)
+def _period_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--period-months", type=int, default=12, help="months per stored period")
 
 
 def _feed_options(parser: argparse.ArgumentParser) -> None:
-    _update_options(parser)
+    _store_options(parser)
     parser.add_argument("--feeds", required=True, help="folder with a subfolder per event table")
     parser.add_argument("--every", help="interval such as '5 minutes'; default: catch up and end")
     parser.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
@@ -203,15 +221,18 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, _session_options, _study_options, _result_options)
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--output", help="folder in which tables are stored and found again")
+    run.add_argument("--publish-to", help="folder for the tables of publish_study_tables")
     analyse = command("analyse", _analyse, _store_options, _config_options, _result_options)
     analyse.add_argument("table", help="Parquet files of the analysis table")
     show = command("show", _show, _store_options, _result_options)
     show.add_argument("table", help="name of the stored table")
-    load = command("load-labs", _load_labs, _update_options)
+    load = command("load-labs", _load_labs, _store_options, _period_options)
     load.add_argument("files", help="CSV files, or their folder")
-    command("ingest-labs", _ingest_labs, _feed_options)
-    merge = command("merge-labs", _merge_labs, _study_options, _update_options)
+    command("ingest-labs", _ingest_labs, _feed_options, _period_options)
+    merge = command("merge-labs", _merge_labs, _study_options, _store_options)
     merge.add_argument("results", help="Parquet files of lab results that arrived late")
+    update = command("refresh", _refresh, _study_options, _store_options)
+    update.add_argument("delivery", help="folder with the new rows of some source tables")
     track = command("track", _track, _study_options, _feed_options)
     track.add_argument("variable", choices=_TRACKERS)
     return parser

@@ -29,6 +29,11 @@ def microsecond_number(time: Column | str) -> Column:
     return _whole_units(F.expr(_ORIGIN), time, "MICROSECOND")
 
 
+def time_of_microsecond(number: int) -> Column:
+    """The inverse of ``microsecond_number``, as a constant."""
+    return F.expr(f"{_ORIGIN} + INTERVAL 1 MICROSECOND * {number:d}L")
+
+
 def midnight(day: Column | str) -> Column:
     """00:00 of a date."""
     return as_column(day).cast("timestamp_ntz")

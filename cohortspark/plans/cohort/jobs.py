@@ -4,16 +4,20 @@
 in ``output``, by default a new folder under ``spark.checkpoint.dir``.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortspark.operators.exclusions import count_flag_patterns
 from cohortspark.operators.features import attach, zero_filled
 from cohortspark.operators.measures import merged
+from cohortspark.operators.quality import column_inventory
 from cohortspark.plans.cohort import covariates, doses, kidneys, labs, organ_support, selection
 from cohortspark.plans.cohort.study import Study
-from cohortspark.plans.cohort.tables import StudyTables
+from cohortspark.plans.cohort.tables import STAGES, StudyTables
 from cohortspark.plans.cohort.timeline import event_timeline
 from cohortspark.plans.spec import DEFAULT, StudySpec
+from cohortspark.sources.publishing import publish
 from cohortspark.sources.tables import Source
 
 
@@ -68,6 +72,28 @@ def build_study_tables(
     return StudyTables.open(spark, source, output, spec).build()
 
 
+def publish_study_tables(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    spec: StudySpec = DEFAULT,
+    place: str | None = None,
+) -> DataFrame:
+    """Publish the six stage tables under fixed names for other tools, and list their columns.
+
+    They become the Parquet folders ``<place>/<name>``; by default, in ``<output>/published``.
+    """
+    tables = StudyTables.open(spark, source, output, spec)
+    tables.build()
+    stages = {name: tables.stage(name) for name in STAGES}
+    published = publish(spark, stages, place or f"{tables.store.location}/published")
+    inventories = [
+        column_inventory(table).selectExpr(f"'{name}' AS table_name", "*")
+        for name, table in published.items()
+    ]
+    return reduce(DataFrame.union, inventories)
+
+
 def cohort_event_timeline(
     spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
 ) -> DataFrame:

@@ -1,23 +1,15 @@
 """Keeping a stored cohort right when lab results arrive late.
 
 A late creatinine result can be a stay's first, which admits the stay. It can also precede the
-result used so far, which changes the filtration rate and may exclude the stay. The earliest result
-per eligible stay is therefore stored beside the cohort, and a merge reads only that and the late
-rows: never the lab history, and only the admission periods concerned.
+result used so far, which changes the filtration rate and may exclude the stay.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.functions.times import calendar_period, plus_hours
-from cohortspark.plans.cohort import selection
-from cohortspark.plans.cohort.labs import CREATININE, baseline_labs
-from cohortspark.plans.cohort.study import Study
-from cohortspark.sources.scratch import checkpoint
-from cohortspark.sources.store import PERIOD, TableStore
-
-_CANDIDATES = "current_candidates"
-_COHORT = "current_cohort"
+from cohortspark.functions.times import plus_hours
+from cohortspark.plans.cohort.refresh import refresh
+from cohortspark.plans.cohort.tables import StudyTables
 
 
 def is_late(hours: int = 24) -> Column:
@@ -25,57 +17,15 @@ def is_late(hours: int = 24) -> Column:
     return (F.col("storetime") > plus_hours("charttime", hours)).eqNullSafe(True)
 
 
-class UpdatableCohort:
-    """A cohort stored by admission period, together with what is needed to update it."""
-
-    def __init__(self, study: Study, store: TableStore):
-        self.study = study
-        self.store = store
-
-    def exists(self) -> bool:
-        """Whether ``create`` has finished in this store."""
-        return self.store.exists(_CANDIDATES) and self.store.exists(_COHORT)
-
-    def create(self, period_months: int = 12) -> None:
-        """Build and store the cohort from the study's sources, replacing any earlier one."""
-        screened = selection.raw_cohort(self.study, CREATININE)
-        by_period = screened.withColumn(PERIOD, calendar_period("icu_intime", period_months))
-        self.store.write(_COHORT, _members(self.store.write(_CANDIDATES, by_period)))
-
-    def read(self) -> DataFrame:
-        """The stored cohort."""
-        return self.store.read(_COHORT).drop(PERIOD)
-
-    def merge(self, lab_results: DataFrame) -> DataFrame:
-        """Take further lab results into account, and report what that did to each stay.
-
-        The cohort is updated before the candidates, and both updates can be repeated. So after a
-        stop at any point, merging the same results again completes the work.
-        """
-        before = self.read()
-        changed = checkpoint(self._candidates_changed_by(lab_results))
-
-        def readmit(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return _members(new).unionByName(stored.join(new, "stay_id", "left_anti"))
-
-        self.store.merge(_COHORT, changed, readmit)
-        self.store.upsert(_CANDIDATES, changed, "stay_id")
-        return _differences(before, self.read())
-
-    def _candidates_changed_by(self, lab_results: DataFrame) -> DataFrame:
-        study = self.study.replacing(labevents=lab_results)
-        candidates = study.stays_around(self.store.read(_CANDIDATES), lab_results, "charttime")
-        offers = baseline_labs(study, candidates, CREATININE).withColumnRenamed(CREATININE, "offer")
-        improved = (
-            candidates.join(offers, "stay_id")
-            .where(f"least(offer, {CREATININE}) IS DISTINCT FROM {CREATININE}")
-            .withColumn(CREATININE, F.col("offer"))
-        )
-        return selection.with_kidney_function(study, improved).selectExpr(*candidates.columns)
-
+def merge_lab_results(tables: StudyTables, lab_results: DataFrame) -> DataFrame:
+    """Take further lab results into account, and report what that did to each cohort stay.
 
-def _members(candidates: DataFrame) -> DataFrame:
-    return selection.final_cohort(candidates).drop(CREATININE)
+    Later stages that are stored are refreshed too. After a stop at any point, merging the same
+    results again completes the work.
+    """
+    before = tables.cohort
+    refresh(tables, {"labevents": lab_results}, through="cohort")
+    return _differences(before, tables.cohort)
 
 
 def _differences(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -116,7 +116,7 @@ def flagged(study: Study, labs: DataFrame, events: DataFrame) -> DataFrame:
     return with_kidney_function(study, stays).withColumns(flags)
 
 
-def raw_cohort(study: Study, *extra_columns: str) -> DataFrame:
+def raw_cohort(study: Study) -> DataFrame:
     """Every eligible stay with its baseline kidney function and exclusion flags."""
     study.sources.check(study_columns(SELECTION_SOURCES))
     stays = first_stays(study)
@@ -127,7 +127,7 @@ def raw_cohort(study: Study, *extra_columns: str) -> DataFrame:
             lambda: merged(staging(study, stays), dialysis(study, stays)),
         ],
     )
-    return flagged(study, labs, events).selectExpr(*COHORT_COLUMNS, *EXCLUSIONS, *extra_columns)
+    return flagged(study, labs, events).selectExpr(*COHORT_COLUMNS, *EXCLUSIONS)
 
 
 def final_cohort(raw: DataFrame) -> DataFrame:
@@ -140,9 +140,9 @@ def rule_hits(raw: DataFrame) -> DataFrame:
     return count_exclusions(raw, EXCLUSIONS, total=f"n_{_POPULATION}")
 
 
-def funnel(raw: DataFrame) -> DataFrame:
+def funnel(raw: DataFrame, weight: str | None = None) -> DataFrame:
     """The stays of a raw cohort that remain after each rule in turn, with the rule's name."""
     criteria = [_POPULATION, *(f"+ {flag}" for flag in EXCLUSIONS)]
     criteria[-1] += _FINAL_STEP_NOTE
     criterion = F.get(F.lit(criteria), "step").alias("criterion")
-    return attrition(raw, EXCLUSIONS).select("step", criterion, "n_remaining")
+    return attrition(raw, EXCLUSIONS, weight=weight).select("step", criterion, "n_remaining")

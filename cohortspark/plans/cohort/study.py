@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.functions.times import plus_hours
+from cohortspark.functions.values import any_of
 from cohortspark.operators.crowding import Crowding
 from cohortspark.operators.event_windows import TimeWindow, window_contributions
 from cohortspark.operators.measures import Contributions, Measures
+from cohortspark.operators.time_spans import TimeSpans
 from cohortspark.plans.spec import DEFAULT, CohortSpec, StudySpec
 from cohortspark.sources.tables import Source, Sources
 
@@ -92,16 +94,18 @@ class Study:
         return stays
 
     def stays_around(self, stays: DataFrame, events: DataFrame, time: str) -> DataFrame:
-        """The stays whose baseline or follow-up overlaps the time that the events span.
+        """The stays whose baseline or follow-up overlaps the days on which the events happened.
 
-        For a batch of recent events this is a small share of all stays, and the filter reaches
-        their scan.
+        For a batch of recent events and a few very late ones, this is a small share of all stays,
+        and the filter reaches their scan.
         """
-        span = events.selectExpr(f"string(min({time}))", f"string(max({time}))").first()
-        first, last = (F.lit(end).cast("timestamp_ntz") for end in span)
         admitted, longest = F.col("icu_intime"), max(self.landmarks or [self.spec.landmark_hours])
-        still_open = (admitted >= plus_hours(first, -longest)) | (F.col("icu_outtime") >= first)
-        return stays.where((admitted <= last) & still_open)
+
+        def overlaps(first: Column, last: Column) -> Column:
+            still_open = (admitted >= plus_hours(first, -longest)) | (F.col("icu_outtime") >= first)
+            return (admitted <= last) & still_open
+
+        return stays.where(any_of(overlaps(*span) for span in TimeSpans.of(events, time).bounds()))
 
     def in_baseline(
         self,

@@ -4,7 +4,8 @@
 
 Asking for a table builds whatever it needs that is not stored yet. Each table is stamped with the
 definitions and source files it came from, so a stopped run resumes at the first unfinished stage,
-while changed definitions or sources rebuild everything.
+while changed definitions or sources rebuild everything. Deliveries that the store has received count
+as part of the sources.
 """
 
 import hashlib
@@ -24,18 +25,21 @@ from cohortspark.plans.cohort.kidneys import outcome
 from cohortspark.plans.cohort.study import Study
 from cohortspark.plans.spec import DEFAULT, OUTCOME, StudySpec
 from cohortspark.session import run_together
+from cohortspark.sources.deliveries import Delivery, DeliveryLog
 from cohortspark.sources.schemas import HOSPITAL_SCHEMAS, study_columns
 from cohortspark.sources.store import TableStore
 from cohortspark.sources.tables import Source
 
 log = logging.getLogger(__name__)
 
+STAGES = ("cohort_raw", "cohort", "exposure", "outcome", "covariates", "analysis_table")
+
 
 class StudyTables:
     """The stage tables of one study in one store. Every property returns stored rows."""
 
     def __init__(self, study: Study, store: TableStore):
-        self.study = study
+        self._as_released = study
         self.store = store
         self.spark = store.spark
 
@@ -47,13 +51,47 @@ class StudyTables:
         return cls(Study.open(spark, source, spec), TableStore(spark, output))
 
     @cached_property
-    def stamp(self) -> str:
-        """Identifies the code, definitions and state of the sources. A scratch run has no past."""
+    def _release(self) -> str:
+        """Identifies the state of the sources. A scratch run has no past to compare it with."""
         if self.store.is_scratch:
             return uuid.uuid4().hex
-        inputs = f"{__version__} {self.study.spec!r} {self.study.sources.version(HOSPITAL_SCHEMAS)}"
+        return self._as_released.sources.version(HOSPITAL_SCHEMAS)
+
+    @cached_property
+    def deliveries(self) -> DeliveryLog:
+        """The rows that the store has received since the sources were released."""
+        return DeliveryLog(self.store, self._release)
+
+    @cached_property
+    def study(self) -> Study:
+        """The study of the sources together with those deliveries."""
+        return Study(self.deliveries.added_to(self._as_released.sources), self._as_released.spec)
+
+    @property
+    def stamp(self) -> str:
+        """Identifies the code, the definitions, the sources and the deliveries."""
+        return self._stamp_with(self.deliveries.parts)
+
+    def stamp_without(self, delivery: Delivery) -> str:
+        """The stamp of tables that lack only this delivery."""
+        return self._stamp_with(self.deliveries.parts.difference(delivery.parts.values()))
+
+    def _stamp_with(self, parts: set[str]) -> str:
+        inputs = f"{__version__} {self._as_released.spec!r} {self._release} {sorted(parts)}"
         return hashlib.sha256(inputs.encode()).hexdigest()
 
+    def receive(self, delivery: Delivery) -> None:
+        """Make a delivery part of the sources. Stored tables are stale until they are refreshed."""
+        self.deliveries.receive(delivery)
+        for cached in ("study", *STAGES):
+            vars(self).pop(cached, None)
+
+    def stage(self, name: str) -> DataFrame:
+        """One of the ``STAGES``, by name."""
+        if name not in STAGES:
+            raise ValueError(f"{name} is not one of the stages {', '.join(STAGES)}.")
+        return getattr(self, name)
+
     def stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A table that depends on nothing but this study's sources and definitions."""
         return self.store.ensure(name, self.stamp, build)

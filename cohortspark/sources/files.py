@@ -25,6 +25,17 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(folder))
 
+    def size(self, relative: str) -> int:
+        """The bytes of all files under a path."""
+        return self._fs.getContentSummary(self._hadoop_path(relative)).getLength()
+
+    def move(self, relative: str, to: str) -> None:
+        """Rename a path to one that does not exist yet."""
+        target = self._hadoop_path(to)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._hadoop_path(relative), target):
+            raise OSError(f"Cannot move {self.path(relative)} to {self.path(to)}.")
+
     def new_subfolder(self, prefix: str) -> str:
         """A path that starts with the prefix and that nobody has used."""
         relative = f"{prefix}-{uuid.uuid4().hex}"

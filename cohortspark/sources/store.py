@@ -4,16 +4,18 @@ Spark's overwrite mode deletes a table before it writes the new one, and cannot
 that the job is reading. Here every write goes to a new folder under ``<store>/<table>/``, and a
 small numbered file under ``_versions/`` then names the folders that make up the table. A job that
 stops halfway leaves the earlier version in force. One job at a time may write to a table.
+
+An update writes only its own rows, and reading resolves them. Folders are compacted once several
+of similar size have gathered, so a row is rewritten only when that doubles its folder.
 """
 
 import json
 import logging
-from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cohortspark.functions.values import quoted
 from cohortspark.session import small_table
@@ -22,26 +24,32 @@ from cohortspark.sources.scratch import new_scratch_folder
 
 log = logging.getLogger(__name__)
 
-# A table with this integer column is stored split by it, so that an update only touches the
-# calendar periods that its rows belong to.
+# A table with this integer column is stored split by it, so that looking for a row only touches
+# the calendar period that it belongs to.
 PERIOD = "period"
 
 _UNSPLIT = "all"
 _SETTINGS_FILE = "_settings.txt"
-_MAX_FOLDERS_PER_PERIOD = 32
+_FOLDERS_PER_COMPACTION = 8
+
+# Folders hold either rows, or changes to the rows of earlier folders. Changes have two more columns.
+_ROWS, _CHANGES = "data", "changes"
+_CHANGE_COLUMNS = "_version int, _deleted boolean"
 
 _Periods = Iterable[int] | None
 
 
 @dataclass(frozen=True)
 class _Version:
-    """The content of a version file. ``folders`` lists each period's, relative to the store."""
+    """The content of a version file. ``folders`` lists each period's, the oldest first."""
 
     table: str
     number: int
     schema: str
     stamp: str
     folders: dict[str, list[str]]
+    key: str = ""
+    merges: list[str] = field(default_factory=list)
 
     @property
     def file(self) -> str:
@@ -51,6 +59,10 @@ class _Version:
     def paths(self) -> set[str]:
         return {self.file}.union(*self.folders.values())
 
+    def folders_of(self, periods: _Periods = None) -> list[str]:
+        wanted = self.folders if periods is None else map(str, periods)
+        return [folder for period in wanted for folder in self.folders.get(period, ())]
+
 
 class TableStore:
     """Named tables in a folder; by default a new one under ``spark.checkpoint.dir``."""
@@ -70,29 +82,38 @@ class TableStore:
         """The names of all finished tables."""
         return [name for name in self._folder.names("") if self.exists(name)]
 
+    def stamp(self, name: str) -> str | None:
+        """The text that was stored together with the table's last change; None without a table."""
+        version = self._current(name)
+        return version and version.stamp
+
     def create_views(self) -> None:
         """Let ``spark.sql`` query every table, as it is now, under its name."""
         for name in self.names():
             self.read(name).createOrReplaceTempView(name)
 
     def locations(self, name: str) -> list[str]:
-        """The plain Parquet folders that hold the table now, for other tools to read."""
-        return self._locations(self._require(name))
+        """The Parquet folders that hold the table now, changes that await compaction included."""
+        return [self._folder.path(folder) for folder in self._require(name).folders_of()]
 
     def read(self, name: str, periods: _Periods = None) -> DataFrame:
         """The table as last written, or only some periods of it."""
-        return self._read(self._require(name), periods)
+        version = self._require(name)
+        return self._resolved(version, version.folders_of(periods))
 
     def write(self, name: str, rows: DataFrame, stamp: str = "") -> DataFrame:
         """Replace the table whole and return the stored rows."""
-        return self._read(self._commit(name, rows, self._current(name), {}, stamp))
+        previous = self._current(name)
+        schema = ", ".join(f"{quoted(column)} {kind}" for column, kind in rows.dtypes)
+        version = self._with_rows(_Version(name, 0, schema, stamp, {}), rows, _ROWS)
+        self._commit(version, previous)
+        return self._resolved(version, version.folders_of())
 
     def ensure(self, name: str, stamp: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored table if it was finished under this stamp; otherwise build and store it."""
-        version = self._current(name)
-        if version and version.stamp == stamp:
+        if self.stamp(name) == stamp:
             log.info("Table %s is up to date.", name)
-            return self._read(version)
+            return self.read(name)
         log.info("Building table %s.", name)
         return self.write(name, build(), stamp)
 
@@ -107,44 +128,46 @@ class TableStore:
         elif (pinned := self._folder.read_text(file)) != text:
             raise ValueError(f"Table {name} in {self.location} was started with {pinned}.")
 
-    def merge(
-        self, name: str, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    def append(self, name: str, rows: DataFrame, stamp: str = "") -> None:
+        """Add rows to a table."""
+        self._update(self._require(name), rows, _ROWS, stamp=stamp)
+
+    def accumulate(self, name: str, rows: DataFrame, key: str, merges: Sequence[str]) -> None:
+        """Add partial results. Reading combines those of a key by ``merges``, in any grouping.
+
+        These are SQL aggregates, one for each other column and named after it.
+        """
+        self._update(self._require(name), rows, _ROWS, key=key, merges=list(merges))
+
+    def upsert(
+        self, name: str, rows: DataFrame, key: str, gone: DataFrame | None = None, stamp: str = ""
     ) -> None:
-        """Replace the periods that have changes by ``combine(their stored rows, changes)``."""
-        version, staging = self._require(name), self._folder.new_subfolder(f"{name}/changes")
-        periods = [int(period) for period in self._write_files(staging, changes)]
-        if periods:
-            staged = self._scan(changes.schema, [self._folder.path(staging)])
-            rows = combine(self._read(version, periods), staged).hint("rebalance", PERIOD)
-            self._commit(name, rows, version, _without(version.folders, periods))
-        self._folder.remove_if_own(staging)
+        """Store rows in the place of any with the same key, and delete the keys that are ``gone``.
 
-    def upsert(self, name: str, rows: DataFrame, key: str) -> None:
-        """Store the rows in the place of any with the same key. A key must keep its period."""
-        self.merge(name, rows, lambda old, new: new.unionByName(old.join(new, key, "left_anti")))
+        Keys are never null, and the table is not split into periods.
+        """
+        version, changes = self._require(name), rows.withColumn("_deleted", F.lit(False))
+        if PERIOD in rows.columns:
+            raise ValueError(f"Table {name} is split into periods and can only be added to.")
+        if gone is not None:
+            deletions = gone.select(key, F.lit(True).alias("_deleted"))
+            changes = changes.unionByName(deletions, allowMissingColumns=True)
+        changes = changes.withColumn("_version", F.lit(version.number))
+        self._update(version, changes, _CHANGES, key=key, stamp=stamp)
 
     def insert_new(self, name: str, rows: DataFrame, key: str) -> None:
         """Add the rows whose key is not stored yet, each once. Equal keys must share a period.
 
         Only the key column of the periods concerned is read, and only within the range of the
-        new keys. A period that many small inserts have scattered is rewritten in one piece.
+        new keys.
         """
-        version = self._current(name)
-        if version is None:
+        if not self.exists(name):
             self.write(name, rows.dropDuplicates([key]))
             return
         periods, lowest, highest = rows.agg(F.collect_set(PERIOD), F.min(key), F.max(key)).first()
-        if not periods:
-            return
-        known = self._read(version, periods).where(F.col(key).between(lowest, highest))
-        new = rows.dropDuplicates([key]).join(known.select(key), key, "left_anti")
-        scattered = [
-            period
-            for period in periods
-            if len(version.folders.get(str(period), ())) >= _MAX_FOLDERS_PER_PERIOD
-        ]
-        new = self._read(version, scattered).unionByName(new)
-        self._commit(name, new, version, _without(version.folders, scattered))
+        if periods:
+            known = self.read(name, periods).where(F.col(key).between(lowest, highest))
+            self.append(name, rows.dropDuplicates([key]).join(known.select(key), key, "left_anti"))
 
     def _current(self, name: str) -> _Version | None:
         files = [file for file in self._folder.names(f"{name}/_versions") if file.endswith(".json")]
@@ -158,56 +181,74 @@ class TableStore:
             raise FileNotFoundError(f"No finished table {name} in {self.location}.")
         return version
 
-    def _locations(self, version: _Version, periods: _Periods = None) -> list[str]:
-        wanted = version.folders if periods is None else map(str, periods)
-        folders = [folder for period in wanted for folder in version.folders.get(period, ())]
-        return [self._folder.path(folder) for folder in folders]
-
-    def _read(self, version: _Version, periods: _Periods = None) -> DataFrame:
-        locations = self._locations(version, periods)
-        if not locations:
-            return small_table(self.spark, [], version.schema)
-        return self._scan(version.schema, locations)
-
-    def _scan(self, schema: StructType | str, locations: list[str]) -> DataFrame:
+    def _resolved(self, version: _Version, folders: list[str]) -> DataFrame:
+        """The rows that some folders amount to."""
+        changed = [folder for folder in folders if _holds_changes(folder)]
+        rows = self._scan(version.schema, [folder for folder in folders if folder not in changed])
+        columns = [quoted(column) for column in rows.columns]
+        if version.merges:
+            return rows.groupBy(version.key).agg(*map(F.expr, version.merges)).select(*columns)
+        if not changed:
+            return rows
+        changes = self._latest_changes(version, changed)
+        untouched = rows.join(changes, version.key, "left_anti").select(*columns)
+        return untouched.union(changes.where("NOT _deleted").select(*columns))
+
+    def _latest_changes(self, version: _Version, folders: list[str]) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(version.key).orderBy(F.desc("_version")))
+        changes = self._scan(f"{version.schema}, {_CHANGE_COLUMNS}", folders)
+        return changes.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _scan(self, schema: str, folders: list[str]) -> DataFrame:
+        if not folders:
+            return small_table(self.spark, [], schema)
+        locations = map(self._folder.path, folders)
         return self.spark.read.schema(schema).parquet(*locations, recursiveFileLookup=True)
 
-    def _write_files(self, folder: str, rows: DataFrame) -> dict[str, str]:
-        """Write to a new folder of the table, and say where each period's files went."""
-        target = self._folder.path(folder)
-        if PERIOD not in rows.columns:
+    def _update(self, previous: _Version, rows: DataFrame, kind: str, **settings) -> None:
+        version = grown = self._with_rows(replace(previous, **settings), rows, kind)
+        for period, folders in grown.folders.items():
+            if folders != previous.folders.get(period) and len(folders) >= _FOLDERS_PER_COMPACTION:
+                version = self._compacted(version, period)
+        self._commit(version, grown)
+
+    def _compacted(self, version: _Version, period: str) -> _Version:
+        """Merge the most of the period's newest folders of which none is over half their size."""
+        folders = version.folders[period]
+        sizes = [self._folder.size(folder) for folder in folders]
+        for first in range(len(folders) - _FOLDERS_PER_COMPACTION + 1):
+            if 2 * max(sizes[first:]) <= sum(sizes[first:]):
+                rest = replace(version, folders=version.folders | {period: folders[:first]})
+                if _holds_changes(folders[first]):
+                    changes = self._latest_changes(version, folders[first:])
+                    return self._with_rows(rest, changes.hint("rebalance"), _CHANGES)
+                rows = self._resolved(version, folders[first:])
+                return self._with_rows(rest, rows.hint("rebalance"), _ROWS)
+        return version
+
+    def _with_rows(self, version: _Version, rows: DataFrame, kind: str) -> _Version:
+        """Write to a new folder, and list it, or its part for each period, after the others."""
+        folder = self._folder.new_subfolder(f"{version.table}/{kind}")
+        target, written = self._folder.path(folder), {_UNSPLIT: folder}
+        if PERIOD in rows.columns:
+            rows.withColumn("part", F.col(PERIOD)).write.partitionBy("part").parquet(target)
+            parts = [name for name in self._folder.names(folder) if name.startswith("part=")]
+            written = {part.removeprefix("part="): f"{folder}/{part}" for part in parts}
+        else:
             rows.write.parquet(target)
-            return {_UNSPLIT: folder}
-        rows.withColumn("part", F.col(PERIOD)).write.partitionBy("part").parquet(target)
-        parts = [p for p in self._folder.names(folder) if p.startswith("part=")]
-        return {part.removeprefix("part="): f"{folder}/{part}" for part in parts}
-
-    def _commit(
-        self,
-        name: str,
-        rows: DataFrame,
-        previous: _Version | None,
-        kept: dict[str, list[str]],
-        stamp: str = "",
-    ) -> _Version:
-        """Make the ``kept`` folders and the new rows the table's next version."""
-        written = self._write_files(self._folder.new_subfolder(f"{name}/data"), rows)
-        version = _Version(
-            table=name,
-            number=previous.number + 1 if previous else 1,
-            schema=", ".join(f"{quoted(column)} {kind}" for column, kind in rows.dtypes),
-            stamp=stamp,
-            folders=kept | {part: [*kept.get(part, ()), new] for part, new in written.items()},
-        )
+        longer = {part: [*version.folders.get(part, ()), new] for part, new in written.items()}
+        return replace(version, folders=version.folders | longer)
+
+    def _commit(self, version: _Version, previous: _Version | None) -> None:
+        version = replace(version, number=previous.number + 1 if previous else 1)
         self._folder.create_text(version.file, json.dumps(asdict(version)))
 
         # A long-running stream tidies up after itself. The previous version stays for readers that
         # are still on it, and whatever an earlier run wrote is never removed.
-        for path in self._superseded.get(name, ()):
+        for path in self._superseded.get(version.table, ()):
             self._folder.remove_if_own(path)
-        self._superseded[name] = previous.paths - version.paths if previous else set()
-        return version
+        self._superseded[version.table] = previous.paths - version.paths if previous else set()
 
 
-def _without(folders: dict[str, list[str]], periods: list[int]) -> dict[str, list[str]]:
-    return {period: paths for period, paths in folders.items() if int(period) not in periods}
+def _holds_changes(folder: str) -> bool:
+    return folder.split("/")[1].startswith(_CHANGES)

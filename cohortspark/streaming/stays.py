@@ -1,10 +1,11 @@
 """Study variables that stay current while events stream in.
 
 Each batch goes through the same definitions as the batch study. Their results are minima and
-maxima per stay, so merging them into the stored rows gives the same table whatever the order,
-the batch borders or the repeats.
+maxima per stay, so a batch only appends its own, and reading merges them into the same table
+whatever the order, the batch borders or the repeats.
 """
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -12,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortspark.functions.times import calendar_period
 from cohortspark.operators.features import zero_filled
 from cohortspark.operators.measures import merged
 from cohortspark.plans.cohort import selection
@@ -21,7 +21,9 @@ from cohortspark.plans.cohort.kidneys import OUTCOME_COLUMNS, staging, with_outc
 from cohortspark.plans.cohort.labs import first_creatinine
 from cohortspark.plans.cohort.study import Study
 from cohortspark.plans.spec import OUTCOME
-from cohortspark.sources.store import PERIOD, TableStore
+from cohortspark.session import small_table
+from cohortspark.sources.scratch import Scratch
+from cohortspark.sources.store import TableStore
 from cohortspark.streaming.feeds import for_each_batch, no_rows_yet
 
 CREATININE = "live_baseline_creatinine"
@@ -30,27 +32,28 @@ OUTCOMES = "live_outcome"
 FLAGS = "live_exclusion_flags"
 FUNNEL = "live_attrition_funnel"
 
+_STEPS = "step int, criterion string, n_remaining bigint"
+
 
 @dataclass(frozen=True)
 class LiveStudy:
     """Streaming jobs over one study. The study's sources supply every table that is not a feed.
 
-    Tables are stored by admission period, and a batch rewrites only the periods that it touches.
+    A batch meets only the stays that were open on its days, and writes only those it has news of.
     ``every`` is the interval between batches; without it a job works off its feed and ends.
     """
 
     study: Study
     store: TableStore
     every: str | None = None
-    period_months: int = 12
 
     def read(self, name: str) -> DataFrame:
         """One of the live tables, as of the last finished batch."""
-        return self.store.read(name).drop(PERIOD)
+        return self.store.read(name)
 
     def track_creatinine(self, lab_results: DataFrame) -> StreamingQuery:
         """Keep each stay's baseline creatinine; a late but earlier result replaces it."""
-        study, columns = self.study.carrying(PERIOD), ("charttime", "baseline_creat")
+        study, columns = self.study, ("charttime", "baseline_creat")
 
         def summarise(batch: DataFrame) -> DataFrame:
             stays = self._stays_around(batch, "charttime")
@@ -68,25 +71,25 @@ class LiveStudy:
         )
 
         def summarise(batch: DataFrame) -> DataFrame:
-            study = self.study.carrying(PERIOD).replacing(
+            study = self.study.replacing(
                 prescriptions=batch.where("is_order"), inputevents=batch.where("NOT is_order")
             )
             stays = self._stays_around(batch, "starttime")
             found = zero_filled(merged(*baseline_doses(study, stays, drugs)), flags)
-            return found.select("stay_id", "first_dose_time", *flags, PERIOD)
+            return found.select("stay_id", "first_dose_time", *flags)
 
         merges = _each("min", "first_dose_time") + _each("max", *flags)
         return self._track(EXPOSURE, doses, summarise, merges)
 
     def track_outcome(self, assessments: DataFrame) -> StreamingQuery:
         """Keep the outcome of every stay that has been assessed in follow-up."""
-        study = self.study.carrying("icu_intime", "icu_outtime", PERIOD)
+        study = self.study.carrying("icu_intime", "icu_outtime")
 
         def summarise(batch: DataFrame) -> DataFrame:
             stays = self._stays_around(batch, "charttime")
             found = merged(staging(study.replacing(kdigo_stages=batch), stays))
             assessed = with_outcome(study, found.where("followed_up = 1"))
-            return assessed.select("stay_id", *OUTCOME_COLUMNS, PERIOD)
+            return assessed.select("stay_id", *OUTCOME_COLUMNS)
 
         # An injury precedes discharge, so finding one can only shorten the time at risk.
         merges = _each("max", OUTCOME, "max_aki_stage")
@@ -96,37 +99,47 @@ class LiveStudy:
     def track_funnel(self, assessments: DataFrame) -> StreamingQuery:
         """Keep the selection funnel, as assessments move stays into and out of the cohort.
 
-        The five rules that don't involve assessments are applied once, at the first start.
+        The five rules that don't involve assessments are applied once, at the first start. After
+        that, a batch corrects the counts by the stays that it moves. The counts are committed as
+        the stamp of the flags, so that a stop can never separate the two.
         """
-        study = self.study.carrying("icu_intime", "icu_outtime", *selection.EXCLUSIONS, PERIOD)
+        study = self.study.carrying("icu_intime", "icu_outtime", *selection.EXCLUSIONS)
         revised = {
             "excl_aki_baseline": "excl_aki_baseline OR aki_baseline = 1",
             "excl_no_aki_measurement": "excl_no_aki_measurement AND followed_up = 0",
         }
 
         def publish() -> None:
-            self.store.write(FUNNEL, selection.funnel(self.store.read(FLAGS)))
+            steps = json.loads(self.store.stamp(FLAGS))
+            self.store.write(FUNNEL, small_table(self.store.spark, steps, _STEPS).coalesce(1))
 
         def update(batch: DataFrame) -> None:
             stays = study.stays_around(self.store.read(FLAGS), batch, "charttime")
             found = merged(staging(study.replacing(kdigo_stages=batch), stays))
             moved = found.where(" OR ".join(f"{flag} != ({new})" for flag, new in revised.items()))
-            moved = moved.withColumns({flag: F.expr(new) for flag, new in revised.items()})
-            self.store.upsert(FLAGS, moved.select(study.summary_keys), "stay_id")
+            with Scratch(self.store.spark) as scratch:
+                old = scratch.materialise(moved)
+                new = old.withColumns({flag: F.expr(rule) for flag, rule in revised.items()})
+                signed = new.withColumn("sign", F.lit(1)).union(old.withColumn("sign", F.lit(-1)))
+                steps = json.loads(self.store.stamp(FLAGS))
+                for step, _, change in selection.funnel(signed, weight="sign").collect():
+                    steps[step][-1] += change
+                rows = new.select(study.summary_keys)
+                self.store.upsert(FLAGS, rows, "stay_id", stamp=json.dumps(steps))
             publish()
 
-        self.store.pin(FLAGS, period_months=self.period_months, definitions=self.study.spec)
+        self.store.pin(FLAGS, definitions=self.study.spec)
         if not self.store.exists(FUNNEL):
             raw = selection.raw_cohort(self.study.replacing(kdigo_stages=no_rows_yet(assessments)))
-            self.store.write(FLAGS, self._by_period(raw).select(study.summary_keys))
+            with Scratch(self.store.spark) as scratch:
+                flags = scratch.materialise(raw.select(study.summary_keys))
+                steps = sorted(selection.funnel(flags).collect())
+                self.store.write(FLAGS, flags.orderBy("icu_intime"), json.dumps(steps))
             publish()
         return for_each_batch(assessments, update, self.store, FUNNEL, self.every)
 
-    def _by_period(self, stays: DataFrame) -> DataFrame:
-        return stays.withColumn(PERIOD, calendar_period("icu_intime", self.period_months))
-
     def _stays_around(self, batch: DataFrame, time: str) -> DataFrame:
-        return self._by_period(self.study.stays_around(self.study.stays(), batch, time))
+        return self.study.stays_around(self.study.stays(), batch, time)
 
     def _track(
         self,
@@ -135,16 +148,12 @@ class LiveStudy:
         summarise: Callable[[DataFrame], DataFrame],
         merges: list[str],
     ) -> StreamingQuery:
-        """Upsert each batch's summary; ``merges`` aggregate a stay's stored and new row."""
-
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            rows = stored.unionByName(new).groupBy("stay_id", PERIOD).agg(*map(F.expr, merges))
-            return rows.selectExpr(*stored.columns)
+        """Append each batch's summary; ``merges`` aggregate a stay's rows from several batches."""
 
         def update(batch: DataFrame) -> None:
-            self.store.merge(name, summarise(batch), combine)
+            self.store.accumulate(name, summarise(batch), "stay_id", merges)
 
-        self.store.pin(name, period_months=self.period_months, definitions=self.study.spec)
+        self.store.pin(name, definitions=self.study.spec)
         if not self.store.exists(name):
             self.store.write(name, summarise(no_rows_yet(feed)))
         return for_each_batch(feed, update, self.store, name, self.every)

@@ -1,34 +1,16 @@
 """Jobs that are stopped, run again, or run on changed inputs."""
 
-from contextlib import contextmanager
 from dataclasses import replace
 
 import pytest
 
 from cohortspark.plans.cohort.jobs import build_cohort, build_study_tables
-from cohortspark.plans.cohort.late_labs import UpdatableCohort, is_late
-from cohortspark.plans.cohort.study import Study
 from cohortspark.plans.spec import DEFAULT, StudySpec
 from cohortspark.plans.statements import statement
-from cohortspark.sources.files import Folder
 from cohortspark.sources.store import TableStore
 from tests.compare import assert_matches_sql, assert_rows
-from tests.hospital import CREATININE, Hospital, hour
-
-
-@contextmanager
-def stopped_before_finishing(table: str):
-    """Lets the table's files be written, and stops the job just before they would count."""
-    create_text = Folder.create_text
-
-    def stop_at_table(folder, relative, text):
-        if relative.startswith(f"{table}/"):
-            raise InterruptedError
-        create_text(folder, relative, text)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "create_text", stop_at_table)
-        yield
+from tests.hospital import Hospital
+from tests.stopping import stopped_before_finishing
 
 
 def test_a_stopped_build_resumes_and_a_finished_one_writes_nothing(spark, tiny_data, tmp_path):
@@ -66,45 +48,3 @@ def test_a_repeated_key_in_a_source_stops_the_build(spark, tmp_path):
     hospital.add("first_day_summary", 1, 80.0)
     with pytest.raises(RuntimeError, match="multiplied rows"):
         build_study_tables(spark, hospital.write(tmp_path))
-
-
-@pytest.fixture
-def late_delivery(spark, tmp_path):
-    hospital = Hospital()
-    late_results = {1: (2, 0.9), 2: (2, 9.0), 3: (2, 1.2), 4: (9, 9.0), 5: (5, 0.8), 6: (2, 0.0)}
-    for stay, (hours, value) in late_results.items():
-        hospital.stay(stay, creatinine=None if stay == 1 else 1.0)
-        hospital.lab(stay, CREATININE, hour(hours), value, reported=hour(99))
-    source = hospital.write(tmp_path)
-    study = Study.open(spark, source)
-    results = study.sources.read("labevents")
-    so_far = study.replacing(labevents=results.where(~is_late()))
-    cohort = UpdatableCohort(so_far, TableStore(spark))
-    cohort.create()
-    return cohort, results.where(is_late()), source
-
-
-def test_late_results_insert_delete_and_update_once(late_delivery):
-    cohort, late, source = late_delivery
-    assert_rows(
-        cohort.merge(late).drop("egfr_baseline"),
-        [
-            (1, "insert", None, 0.9),
-            (2, "delete", 1.0, None),
-            (3, "update", 1.0, 1.2),
-            (4, "unchanged", 1.0, 1.0),
-            (5, "update", 1.0, 0.8),
-            (6, "unchanged", 1.0, 1.0),
-        ],
-    )
-    assert_rows(cohort.merge(late).select("action").distinct(), [("unchanged",)])
-    assert_matches_sql(cohort.read(), statement("cohort"), source)
-
-
-def test_a_merge_stopped_at_either_table_can_be_run_again(late_delivery):
-    cohort, late, source = late_delivery
-    for table in ("current_cohort", "current_candidates"):
-        with stopped_before_finishing(table):
-            cohort.merge(late)
-    cohort.merge(late)
-    assert_matches_sql(cohort.read(), statement("cohort"), source)

@@ -1,5 +1,6 @@
 from pathlib import Path
 
+import pyarrow.dataset as ds
 import pytest
 from pyspark.errors import PySparkException
 
@@ -35,24 +36,63 @@ def test_a_table_is_reused_only_under_its_own_stamp(spark, rows):
     assert_rows(store.ensure("t", "second", lambda: rows((2, "b", 2))), [(2, "b", 2)])
 
 
-def test_an_upsert_rewrites_only_the_periods_it_touches(spark, rows):
+def test_an_upsert_writes_only_its_own_rows(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+    store.write("t", spark.range(1000).selectExpr("id", "'old' AS value"))
+    (original,) = store.locations("t")
+    store.upsert("t", spark.sql("SELECT 1L AS id, 'new' AS value"), "id", gone=spark.range(3, 1000))
+    assert_rows(TableStore(spark, tmp_path).read("t"), [(0, "old"), (1, "new"), (2, "old")])
+    store.upsert("t", spark.sql("SELECT 5L AS id, 'back' AS value"), "id")
+    assert store.locations("t")[0] == original
+    assert spark.read.parquet(store.locations("t")[-1]).count() == 1
+
+
+@pytest.mark.parametrize("size", [3, 50_000], ids=["into the table", "among the changes"])
+def test_compaction_keeps_the_latest_row_of_each_key(spark, size, monkeypatch):
+    monkeypatch.setattr(store_module, "_FOLDERS_PER_COMPACTION", 3)
+    store = TableStore(spark)
+    store.write("t", spark.range(size).selectExpr("id", "0 AS step").coalesce(1))
+    (original,), expected = store.locations("t"), dict.fromkeys(range(3), 0)
+    for step in range(1, 8):
+        kept, gone = step % 3, (step * step) % 3
+        row = spark.sql(f"SELECT {kept}L AS id, {step} AS step WHERE {kept} != {gone}")
+        store.upsert("t", row, "id", gone=spark.range(gone, gone + 1))
+        expected = {key: value for key, value in (expected | {kept: step}).items() if key != gone}
+        assert_rows(store.read("t").where("id < 3"), expected.items())
+    assert len(store.locations("t")) <= 3
+    assert (original in store.locations("t")) == (size > 3)
+
+
+def test_accumulated_results_are_merged_when_read(spark, monkeypatch):
+    monkeypatch.setattr(store_module, "_FOLDERS_PER_COMPACTION", 3)
     store = TableStore(spark)
-    store.write("t", rows((1, "a", 1), (2, "b", 2), (3, "c", 2)))
-    before = set(store.locations("t"))
-    store.upsert("t", rows((2, "changed", 2), (4, "new", 3)), "id")
-    assert_rows(store.read("t"), [(1, "a", 1), (2, "changed", 2), (3, "c", 2), (4, "new", 3)])
-    assert [Path(kept).name for kept in before.intersection(store.locations("t"))] == ["part=1"]
-    store.merge("t", rows((1, "a", 1)), lambda stored, changes: stored.subtract(changes))
-    assert_rows(store.read("t", periods=[1, 3]), [(4, "new", 3)])
+    store.write("t", spark.sql("SELECT 1 AS id, 5 AS top"))
+    for key, top in [(1, 9), (2, 1), (1, 7)]:
+        store.accumulate("t", spark.sql(f"SELECT {key} id, {top} top"), "id", ["max(top) AS top"])
+    assert_rows(store.read("t"), [(1, 9), (2, 1)])
 
 
-def test_inserts_store_each_key_once_and_compact_scattered_periods(spark, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "_MAX_FOLDERS_PER_PERIOD", 2)
+def test_inserts_store_each_key_once(spark, rows):
     store = TableStore(spark)
     for ids in ([], [1, 1], [1, 2], [], [2, 3]):
         store.insert_new("t", rows(*((key, "x", 1) for key in ids)), "id")
     assert_rows(store.read("t").select("id"), [(1,), (2,), (3,)])
-    assert len(store.locations("t")) == 1
+
+
+def test_a_hundred_batches_do_not_keep_rewriting_compacted_rows(spark, tmp_path):
+    def batch(start: int, size: int):
+        return spark.range(start, start + size, numPartitions=1).selectExpr("id", "1 AS period")
+
+    store, written = TableStore(spark, tmp_path), {}
+    store.write("t", batch(-1_000_000, 1_000_000))
+    (history,) = store.locations("t")
+    for number in range(100):
+        store.append("t", batch(5000 * number, 5000))
+        first, *others = store.locations("t")
+        written |= {folder: ds.dataset(folder).count_rows() for folder in {*others} - {*written}}
+        assert first == history and len(others) < 16
+    assert sum(written.values()) < 4 * 500_000
+    assert store.read("t").distinct().count() == store.read("t").count() == 1_500_000
 
 
 def test_a_table_refuses_updates_under_other_settings(spark, tmp_path):

@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from cohortspark.plans.cohort.study import Study
 from cohortspark.plans.statements import complete, statement
@@ -13,7 +14,7 @@ from cohortspark.sources.store import TableStore
 from cohortspark.streaming import labs, stays
 from cohortspark.streaming.feeds import read_feed
 from cohortspark.streaming.stays import LiveStudy
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, plan_of
 from tests.hospital import Hospital, hour
 
 
@@ -116,3 +117,15 @@ def test_a_batch_meets_only_the_stays_that_it_could_belong_to(spark, tmp_path):
     study = Study.open(spark, hospital.write(tmp_path))
     around = study.stays_around(study.stays(), study.sources.read("kdigo_stages"), "charttime")
     assert_rows(around.select("stay_id"), [(0,), (1,), (2,)])
+
+
+def test_one_very_late_row_does_not_bring_in_the_stays_since(spark, tmp_path):
+    hospital = Hospital()
+    for week in range(60):
+        hospital.stay(week, icu_intime=hour(168 * week), icu_outtime=hour(168 * week + 72))
+    study = Study.open(spark, hospital.write(tmp_path))
+    for weeks in ([0, 59], [*range(20), *range(40, 60)]):
+        batch = study.stays().where(F.col("stay_id").isin(weeks))
+        around = study.stays_around(study.stays(), batch, "icu_outtime").select("stay_id")
+        assert_rows(around, zip(weeks))
+        assert "LessThanOrEqual(icu_intime" in plan_of(around)
