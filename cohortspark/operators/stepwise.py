@@ -29,6 +29,16 @@ class _Decision(NamedTuple):
     too_rough: list[Fit]
 
 
+class Selection(NamedTuple):
+    """How a selection went, and the model that it ended with.
+
+    ``course`` has a row per candidate: ``entered_round``, ``removed_round`` and ``selected``.
+    """
+
+    course: DataFrame
+    fit: Fit
+
+
 def select_stepwise(
     frame: DataFrame,
     key: str,
@@ -37,8 +47,8 @@ def select_stepwise(
     candidates: Sequence[str],
     p_enter: float = 0.10,
     p_remove: float = 0.10,
-) -> DataFrame:
-    """One row per candidate: ``entered_round``, ``removed_round`` and whether it is ``selected``.
+) -> Selection:
+    """Choose among the candidates, and fit the final model on the same cached design.
 
     In each step the strongest candidate enters if its p-value is below ``p_enter``, ties going to
     the first listed. Then the weakest included one leaves for good if its p-value is above
@@ -73,11 +83,13 @@ def select_stepwise(
                 removed[leaving] = step
                 unfittable.clear()
             start = result.position
+        final = Model(outcome, (*forced, *(name for name in entered if name not in removed)))
+        (fit,) = design.fit([final], result.position if result.unique else None)
 
     selected = entered.keys() - removed.keys()
     rows = [(name, entered.get(name), removed.get(name), name in selected) for name in candidates]
     schema = "variable string, entered_round int, removed_round int, selected boolean"
-    return small_table(frame.sparkSession, rows, schema)
+    return Selection(small_table(frame.sparkSession, rows, schema), fit)
 
 
 def selected_variables(selection: DataFrame) -> list[str]:

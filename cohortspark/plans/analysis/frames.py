@@ -14,7 +14,7 @@ from cohortspark.operators.imputation import impute_by_forests
 from cohortspark.operators.missing import completeness, is_complete, kept_variables, missing_shares
 from cohortspark.plans.analysis.matched import MatchedAnalysis
 from cohortspark.plans.cohort.tables import StudyTables
-from cohortspark.plans.spec import DEFAULT, OUTCOME, StudySpec
+from cohortspark.plans.spec import DEFAULT, StudySpec
 from cohortspark.sources.store import TableStore
 from cohortspark.sources.tables import Source
 
@@ -25,16 +25,24 @@ class Analysis:
     """The statistics of one analysis table, with intermediate tables kept in a store.
 
     ``stamp`` identifies the table's content. Without it, nothing stored earlier is reused.
+    ``treatment`` names another column than the cohort's own treatment.
     """
 
     def __init__(
-        self, table: DataFrame, store: TableStore, spec: StudySpec = DEFAULT, stamp: str = ""
+        self,
+        table: DataFrame,
+        store: TableStore,
+        spec: StudySpec = DEFAULT,
+        stamp: str = "",
+        treatment: str | None = None,
     ):
         self.table = table
         self.store = store
         self.spark = store.spark
         self.spec = spec.analysis
-        self.treatment = spec.cohort.treatment
+        self.key = spec.analysis.key
+        self.treatment = treatment or spec.cohort.treatment
+        self.outcome = spec.analysis.outcome
         self.treatment_drugs = spec.cohort.treatment_drugs
         self._stamp = f"{stamp or uuid.uuid4().hex} {spec.cohort!r}"
 
@@ -43,14 +51,24 @@ class Analysis:
         cls, spark: SparkSession, source: Source, output: str | None, spec: StudySpec = DEFAULT
     ) -> Self:
         """The analysis of the table stored in ``output``, which is built first if need be."""
-        tables = StudyTables.open(spark, source, output, spec)
+        return cls.of_stages(StudyTables.open(spark, source, output, spec), spec)
+
+    @classmethod
+    def of_stages(cls, tables: StudyTables, spec: StudySpec = DEFAULT) -> Self:
+        """The analysis of the last of these stage tables."""
         return cls(tables.analysis_table_alone(), tables.store, spec, tables.stamp)
 
     @classmethod
-    def of_export(cls, table: DataFrame, store: TableStore, spec: StudySpec = DEFAULT) -> Self:
+    def of_export(
+        cls,
+        table: DataFrame,
+        store: TableStore,
+        spec: StudySpec = DEFAULT,
+        treatment: str | None = None,
+    ) -> Self:
         """The analysis of a table that was built elsewhere, and may mark its gaps as NaN."""
-        cleaned = {name: finite(name) for name in table.columns if name in spec.analysis.covariates}
-        return cls(table.withColumns(cleaned), store, spec)
+        cleaned = {name: finite(name) for name, kind in table.dtypes if kind in ("double", "float")}
+        return cls(table.withColumns(cleaned), store, spec, treatment=treatment)
 
     def stored(self, name: str, build: Callable[[], DataFrame], *inputs: object) -> DataFrame:
         """A table that depends only on the analysis table, the settings and the ``inputs``."""
@@ -62,12 +80,14 @@ class Analysis:
     @cached_property
     def frame(self) -> DataFrame:
         """Treatment, outcome and the covariates as doubles, from the stored analysis table."""
-        table = self.table.selectExpr("*", "gender <=> 'M' AS gender_male")
-        unknown = [name for name in self.spec.covariates if name not in table.columns]
-        if unknown:
-            raise ValueError(f"The analysis table has no covariates named {', '.join(unknown)}.")
+        table, roles = self.table, (self.key, self.treatment, self.outcome)
+        if "gender" in table.columns and "gender_male" not in table.columns:
+            table = table.selectExpr("*", "string(gender) <=> 'M' AS gender_male")
+        if absent := [name for name in roles + self.spec.covariates if name not in table.columns]:
+            raise ValueError(f"The analysis table has no columns named {', '.join(absent)}.")
+        key, *flags = map(quoted, roles)
         covariates = (f"double({name}) AS {name}" for name in map(quoted, self.spec.covariates))
-        return table.selectExpr("stay_id", self.treatment, OUTCOME, *covariates)
+        return table.selectExpr(key, *(f"int({name}) AS {name}" for name in flags), *covariates)
 
     def missingness(self) -> DataFrame:
         """Each covariate's gaps, and whether they are few enough to keep it."""
@@ -88,11 +108,11 @@ class Analysis:
 
     def complete_in(self, covariates: Sequence[str]) -> DataFrame:
         """The stays without a gap in treatment, outcome or these covariates."""
-        return self.frame.where(is_complete([self.treatment, OUTCOME, *covariates]))
+        return self.frame.where(is_complete([self.treatment, self.outcome, *covariates]))
 
     def report_completeness(self, covariates: Sequence[str]) -> None:
         """Log how many stays ``complete_in`` keeps, and what share it drops."""
-        counts = completeness(self.frame, [self.treatment, OUTCOME, *covariates])
+        counts = completeness(self.frame, [self.treatment, self.outcome, *covariates])
         n_stays, n_complete, share = counts.first()
         percent = 100 * (share or 0)
         log.info("Complete cases: %d of %d stays, %.1f%% dropped.", n_complete, n_stays, percent)
@@ -106,14 +126,16 @@ class Analysis:
         return self.store.ensure(
             "imputed_frame",
             self._stamp_with(self.spec.covariates, self.spec.max_missing_share, self.spec.forest),
-            lambda: impute_by_forests(self.frame, "stay_id", self.kept, self.spec.forest),
+            lambda: impute_by_forests(self.frame, self.key, self.kept, self.spec.forest),
         )
 
-    def match(self, name: str, frame: DataFrame, confounders: Sequence[str]) -> MatchedAnalysis:
-        """A matched comparison whose tables are stored with ``name`` as their prefix."""
+    def match(
+        self, name: str, frame: DataFrame, confounders: Sequence[str], *inputs: object
+    ) -> MatchedAnalysis:
+        """A matched comparison whose tables are ``stored`` with ``name`` as their prefix."""
 
         def stored(table: str, build: Callable[[], DataFrame]) -> DataFrame:
-            return self.stored(f"{name}_{table}", build, *confounders)
+            return self.stored(f"{name}_{table}", build, *confounders, *inputs)
 
         return MatchedAnalysis(frame, self.treatment, confounders, self.spec, stored)
 

@@ -19,13 +19,14 @@ from cohortspark.operators.balance import (
     describe_by_arm,
     outlier_counts,
 )
+from cohortspark.operators.hazards import hazard_model
 from cohortspark.operators.imputation import holdout_error
 from cohortspark.operators.logistic import fit_model
 from cohortspark.operators.missing import missing_patterns
-from cohortspark.plans.analysis import breakdowns, reports, sensitivity
+from cohortspark.plans.analysis import breakdowns, proxies, reports, sensitivity
 from cohortspark.plans.analysis.frames import Analysis
 from cohortspark.plans.cohort.tables import StudyTables
-from cohortspark.plans.spec import DEFAULT, OUTCOME, StudySpec
+from cohortspark.plans.spec import DEFAULT, StudySpec
 from cohortspark.session import run_together
 from cohortspark.sources.tables import Source
 
@@ -68,7 +69,7 @@ def missingness_patterns(
         analysis.spec.covariates,
         F.expr("count(*) AS n_stays"),
         F.expr(f"count_if({analysis.treatment} = 1) AS n_treated"),
-        F.expr(f"count_if({OUTCOME} = 1) AS n_{OUTCOME}"),
+        F.expr(f"count_if({analysis.outcome} = 1) AS n_{analysis.outcome}"),
     )
 
 
@@ -101,12 +102,12 @@ def imputation_holdout_error(
     kept = {row.variable: row.n_missing for row in report if row.kept}
     # Adding the covariate's place to the id hides each covariate in different stays.
     hide = {
-        name: F.expr(f"(stay_id % {hide_one_in:d} + {place}) % {hide_one_in:d} = 0")
+        name: F.expr(f"({analysis.key} % {hide_one_in:d} + {place}) % {hide_one_in:d} = 0")
         for place, name in enumerate(analysis.spec.covariates, start=1)
         if kept.get(name)
     }
     variables = [name for name in analysis.spec.covariates if name in kept]
-    return holdout_error(analysis.frame, "stay_id", variables, hide, analysis.spec.forest)
+    return holdout_error(analysis.frame, analysis.key, variables, hide, analysis.spec.forest)
 
 
 def baseline_characteristics(
@@ -147,8 +148,18 @@ def adjusted_outcome_model(
 ) -> DataFrame:
     """Regress the outcome on the treatment and all kept covariates, without matching."""
     analysis = Analysis.open(spark, source, output, spec)
-    stays = analysis.complete_in(analysis.kept)
-    return fit_model(stays, "stay_id", OUTCOME, [analysis.treatment, *analysis.kept]).table(spark)
+    stays, predictors = analysis.complete_in(analysis.kept), [analysis.treatment, *analysis.kept]
+    return fit_model(stays, analysis.key, analysis.outcome, predictors).table(spark)
+
+
+def aki_hazard_model(
+    spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
+) -> DataFrame:
+    """Give adjusted hazard ratios of kidney injury, allowing for different lengths of follow-up."""
+    analysis, time = Analysis.open(spark, source, output, spec), "hours_to_event"
+    key, predictors = analysis.key, [analysis.treatment, *analysis.kept]
+    stays = analysis.complete_in(analysis.kept).join(analysis.table.select(key, time), key)
+    return hazard_model(stays, key, time, analysis.outcome, predictors)
 
 
 def propensity_model(
@@ -163,7 +174,8 @@ def propensity_scores(
     spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
 ) -> DataFrame:
     """Give each stay its probability of being treated, given its covariates."""
-    return Analysis.open(spark, source, output, spec).on_complete_cases.scores.drop(OUTCOME)
+    matched = Analysis.open(spark, source, output, spec).on_complete_cases
+    return matched.scores.drop(matched.outcome)
 
 
 def nearest_control(
@@ -189,7 +201,8 @@ def imputed_matching(
     """Score the whole imputed cohort, and give each stay its partner if it was matched."""
     matched = Analysis.open(spark, source, output, spec).on_imputed
     matched.report_matching()
-    return matched.scores.join(matched.matches.select("stay_id", "partner_id"), "stay_id", "left")
+    partners = matched.matches.select(matched.key, "partner_id")
+    return matched.scores.join(partners, matched.key, "left")
 
 
 def balance_after_matching(
@@ -238,7 +251,8 @@ def caliper_sensitivity(
 ) -> DataFrame:
     """Show how the number of pairs, the stays lost and the effect depend on the caliper."""
     matched = Analysis.open(spark, source, output, spec).on_complete_cases
-    return matched.matching.compare_calipers(calipers, OUTCOME).drop(*odds.cell_names(OUTCOME))
+    compared = matched.matching.compare_calipers(calipers, matched.outcome)
+    return compared.drop(*odds.cell_names(matched.outcome))
 
 
 def matched_odds_ratio(
@@ -253,8 +267,8 @@ def paired_odds_ratio(
 ) -> DataFrame:
     """Estimate the effect within the matched pairs, instead of treating the stays as unrelated."""
     matched = Analysis.open(spark, source, output, spec).on_complete_cases
-    pair = F.least("stay_id", "partner_id")
-    return odds.paired_odds_ratio(matched.matches, pair, matched.treatment, OUTCOME)
+    pair = F.least(matched.key, "partner_id")
+    return odds.paired_odds_ratio(matched.matches, pair, matched.treatment, matched.outcome)
 
 
 def weighted_odds_ratios(
@@ -262,7 +276,7 @@ def weighted_odds_ratios(
 ) -> DataFrame:
     """Estimate the effect by weighting on the score, which keeps the stays that matching loses."""
     matched = Analysis.open(spark, source, output, spec).on_complete_cases
-    return propensity.weighted_odds_ratios(matched.scores, matched.treatment, OUTCOME)
+    return propensity.weighted_odds_ratios(matched.scores, matched.treatment, matched.outcome)
 
 
 def stepwise_selection(
@@ -276,15 +290,36 @@ def stepwise_adjusted_odds_ratio(
     spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
 ) -> DataFrame:
     """Estimate the effect among the matched stays, adjusted for the chosen confounders."""
-    matched = Analysis.open(spark, source, output, spec).on_complete_cases
-    return matched.adjusted_effect(matched.selected)
+    return Analysis.open(spark, source, output, spec).on_complete_cases.selected_effect()
+
+
+def final_outcome_model(
+    spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
+) -> DataFrame:
+    """Give every term of the adjusted model in the matched sample, in order of entry."""
+    return Analysis.open(spark, source, output, spec).on_complete_cases.final_model
+
+
+def high_dimensional_adjustment(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    spec: StudySpec = DEFAULT,
+    n_proxies: int = 100,
+    min_per_arm: int = 10,
+) -> DataFrame:
+    """Estimate the matched effect with the most telling diagnoses and drugs added to the score."""
+    tables = StudyTables.open(spark, source, output, spec)
+    analysis = Analysis.of_stages(tables, spec)
+    return proxies.proxy_adjusted_effect(tables.study, analysis, n_proxies, min_per_arm)
 
 
 def subgroup_odds_ratios(
     spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
 ) -> DataFrame:
     """Estimate the matched crude effect by age, sex, severity and chronic disease."""
-    return breakdowns.subgroup_effects(Analysis.open(spark, source, output, spec).on_complete_cases)
+    matched = Analysis.open(spark, source, output, spec).on_complete_cases
+    return breakdowns.subgroup_effects(matched, matched.sample_of(breakdowns.SPLIT_COVARIATES))
 
 
 def subgroup_interactions(
@@ -292,8 +327,9 @@ def subgroup_interactions(
 ) -> DataFrame:
     """Test for each split of the matched sample whether the effect differs between its halves."""
     matched = Analysis.open(spark, source, output, spec).on_complete_cases
-    splits = breakdowns.clinical_splits(matched)
-    return odds.interaction_tests(matched.sample, matched.treatment, OUTCOME, splits)
+    sample = matched.sample_of(breakdowns.SPLIT_COVARIATES)
+    splits = breakdowns.clinical_splits(matched, sample)
+    return odds.interaction_tests(sample, matched.treatment, matched.outcome, splits)
 
 
 def drug_type_labels(

@@ -3,18 +3,20 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortspark.functions.stats import ESTIMATE_COLUMNS
 from cohortspark.operators.balance import balance_table
 from cohortspark.operators.logistic import Fit, fit_model
 from cohortspark.operators.matching import Matching
 from cohortspark.operators.odds import odds_ratios
-from cohortspark.operators.stepwise import select_stepwise, selected_variables
-from cohortspark.plans.spec import OUTCOME, AnalysisSpec
+from cohortspark.operators.stepwise import Selection, select_stepwise, selected_variables
+from cohortspark.plans.spec import AnalysisSpec
 from cohortspark.session import small_table
+from cohortspark.sources.scratch import materialise
 
 log = logging.getLogger(__name__)
 
@@ -37,11 +39,22 @@ class MatchedAnalysis:
     spec: AnalysisSpec
     stored: Callable[[str, Callable[[], DataFrame]], DataFrame]
 
+    @property
+    def key(self) -> str:
+        """The column that identifies a stay."""
+        return self.spec.key
+
+    @property
+    def outcome(self) -> str:
+        """The column of the event under study."""
+        return self.spec.outcome
+
     @cached_property
     def propensity_model(self) -> Fit:
         """The regression of the treatment on the confounders, which enter in study order."""
-        predictors = [name for name in self.spec.covariates if name in self.confounders]
-        return fit_model(self.frame, "stay_id", self.treatment, predictors)
+        in_order = dict.fromkeys([*self.spec.covariates, *self.confounders])
+        predictors = [name for name in in_order if name in self.confounders]
+        return fit_model(self.frame, self.key, self.treatment, predictors)
 
     @cached_property
     def scores(self) -> DataFrame:
@@ -49,14 +62,14 @@ class MatchedAnalysis:
 
         def score() -> DataFrame:
             pscore = self.propensity_model.probability().alias("pscore")
-            return self.frame.select("stay_id", self.treatment, OUTCOME, pscore)
+            return self.frame.select(self.key, self.treatment, self.outcome, pscore)
 
         return self.stored("scores", score)
 
     @cached_property
     def matching(self) -> Matching:
         """Each treated stay's claim on its nearest control."""
-        return Matching(self.scores, "stay_id", self.treatment, carry=[OUTCOME])
+        return Matching(self.scores, self.key, self.treatment, carry=[self.outcome])
 
     @cached_property
     def matches(self) -> DataFrame:
@@ -68,21 +81,39 @@ class MatchedAnalysis:
         """The matched stays with all their covariates."""
 
         def join() -> DataFrame:
-            return self.frame.join(self.matches.drop(self.treatment, OUTCOME), "stay_id")
+            return self.frame.join(self.matches.drop(self.treatment, self.outcome), self.key)
 
         return self.stored("matched_sample", join)
 
+    def sample_of(self, covariates: Sequence[str]) -> DataFrame:
+        """Treatment, outcome and those of these covariates that exist, for the matched stays."""
+        present = [name for name in covariates if name in self.spec.covariates]
+        matched = self.frame.join(self.matches, self.key, "semi")
+        return materialise(matched.select(self.treatment, self.outcome, *present))
+
+    @cached_property
+    def _stepwise(self) -> Selection:
+        roles = self.key, self.outcome, [self.treatment], self.confounders
+        return select_stepwise(self.sample, *roles, self.spec.p_enter, self.spec.p_remove)
+
     @cached_property
+    def _selection_tables(self) -> tuple[DataFrame, DataFrame]:
+        """Both are stored at once, since either takes the whole selection to compute."""
+        spark = self.frame.sparkSession
+        return (
+            self.stored("selection", lambda: self._stepwise.course),
+            self.stored("final_model", lambda: self._stepwise.fit.report(spark)),
+        )
+
+    @property
     def selection(self) -> DataFrame:
         """The course of the stepwise selection among the confounders, in the matched sample."""
-        thresholds = {"p_enter": self.spec.p_enter, "p_remove": self.spec.p_remove}
+        return self._selection_tables[0]
 
-        def select() -> DataFrame:
-            return select_stepwise(
-                self.sample, "stay_id", OUTCOME, [self.treatment], self.confounders, **thresholds
-            )
-
-        return self.stored("selection", select)
+    @property
+    def final_model(self) -> DataFrame:
+        """Every term of the model that the selection ended with."""
+        return self._selection_tables[1]
 
     @cached_property
     def selected(self) -> list[str]:
@@ -122,10 +153,30 @@ class MatchedAnalysis:
 
     def crude_effect(self) -> DataFrame:
         """The odds ratio among the matched stays, ignoring who is paired with whom."""
-        return odds_ratios(self.matches, self.treatment, OUTCOME)
+        return odds_ratios(self.matches, self.treatment, self.outcome)
 
     def adjusted_effect(self, covariates: Sequence[str]) -> DataFrame:
         """The odds ratio among the matched stays, adjusted for the covariates."""
-        fit = fit_model(self.sample, "stay_id", OUTCOME, [self.treatment, *covariates])
+        fit = fit_model(self.sample, self.key, self.outcome, [self.treatment, *covariates])
         row = (fit.n, ",".join(covariates), *fit.estimate(self.treatment).effect)
         return small_table(self.frame.sparkSession, [row], _ADJUSTED_EFFECT)
+
+    def selected_effect(self) -> DataFrame:
+        """The same for the selected confounders, read off the final model."""
+        treatment = self.final_model.where(F.col("term") == self.treatment)
+        covariates = F.lit(",".join(self.selected)).alias("covariates")
+        return treatment.select("n", covariates, *ESTIMATE_COLUMNS)
+
+    def effects(self) -> DataFrame:
+        """By ``model``: the crude effect before and after matching, and the adjusted one."""
+        unmatched = odds_ratios(self.frame, self.treatment, self.outcome)
+        models = {
+            "crude_before": unmatched.withColumn("covariates", F.lit("")),
+            "crude_after": self.crude_effect().withColumn("covariates", F.lit("")),
+            "adjusted_after": self.selected_effect(),
+        }
+        rows = [
+            effect.selectExpr(f"'{name}' AS model", "n", "covariates", *ESTIMATE_COLUMNS)
+            for name, effect in models.items()
+        ]
+        return reduce(DataFrame.union, rows)

@@ -160,8 +160,13 @@ class CohortSpec:
 
 @dataclass(frozen=True)
 class AnalysisSpec:
-    """Everything that decides the statistics, given the stage tables."""
+    """Everything that decides the statistics, given the stage tables.
 
+    ``key`` and ``outcome`` name columns of the analysis table: a unique id, and a 0/1.
+    """
+
+    key: str = "stay_id"
+    outcome: str = OUTCOME
     continuous: tuple[str, ...] = CONTINUOUS_COVARIATES
     binary: tuple[str, ...] = BINARY_COVARIATES
     max_missing_share: float = 0.20

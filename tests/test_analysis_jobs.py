@@ -8,8 +8,8 @@ import pytest
 
 from cohortspark.plans.analysis import jobs
 from cohortspark.plans.analysis.sensitivity import COMPLETE_CASES, IMPUTED
-from cohortspark.plans.spec import BINARY_COVARIATES, COTREATMENTS, DEFAULT
-from cohortspark.plans.statements import statement
+from cohortspark.plans.spec import BINARY_COVARIATES, COTREATMENTS, DEFAULT, AnalysisSpec, StudySpec
+from cohortspark.plans.statements import complete, statement
 from cohortspark.sources.store import TableStore
 from tests import brute_force
 from tests.brute_force import cells, crude
@@ -177,36 +177,99 @@ def test_stepwise_selection_and_its_adjusted_effect(run, sample, selection):
     assert_close(run(jobs.stepwise_adjusted_odds_ratio), [expected])
 
 
-def test_subgroups_and_their_interactions(run, sample):
-    diseased = sample[["heart_failure", "ami", "ckd", "diabetes"]].any(axis=1)
-    splits = [
-        ("age", "Age >=65", "Age <65", sample.age >= 65),
-        ("sex", "Male", "Female", sample.gender_male == 1),
-        ("sapsii", "SAPSII >= median", "SAPSII < median", sample.sapsii >= sample.sapsii.median()),
-        ("cci", "CCI >= median", "CCI < median", sample.cci >= sample.cci.median()),
-        ("comorbidity", "Any comorbidity", "No comorbidities", diseased),
+def test_the_final_model_has_every_term(run, sample, selection):
+    terms = ["beta_blocker", *brute_force.in_order_of_entry(selection)]
+    beta, errors, p = brute_force.logit(sample, "aki", terms)
+    likelihood = np.log(np.where(sample.aki == 1, p, 1 - p)).sum()
+    expected = [
+        (term, order, b, e, *brute_force.wald(b, e), len(sample), likelihood)
+        for order, (term, b, e) in enumerate(zip(["const", *terms], beta, errors), start=1)
     ]
-    effects, interactions = [], []
-    for split, upper, lower, is_upper in splits:
-        for label, stays in [(upper, sample[is_upper]), (lower, sample[~is_upper])]:
-            effects.append((label, len(stays), *crude(*cells(stays))))
+    assert_close(run(jobs.final_outcome_model), expected)
+
+
+def test_hazard_model(run, scored, kept, small_data):
+    hours = run_sql(statement("outcome"), small_data).select(["stay_id", "hours_to_event"])
+    timed = scored.merge(hours.to_pandas())
+    expected = brute_force.cox(timed, "hours_to_event", "aki", ["beta_blocker", *kept])
+    assert_close(run(jobs.aki_hazard_model), expected)
+
+
+def test_high_dimensional_adjustment(spark, run, output, scored, kept, small_data):
+    held = """-- uses: cohort
+        SELECT stay_id, 'dx:' || icd_code[:3] AS feature FROM cohort JOIN icd_codes USING (hadm_id)
+        WHERE code_kind = 'diagnosis' AND icd_code IS NOT NULL
+        UNION SELECT stay_id, 'rx:' || lower(trim(drug, ' '))
+        FROM cohort JOIN prescriptions USING (hadm_id)
+        WHERE starttime BETWEEN icu_intime AND icu_intime + INTERVAL 1 DAY AND trim(drug, ' ') != ''
+          AND NOT regexp_matches(lower(drug), 'labetalol|metoprolol|esmolol')"""
+    flags, biases = {}, {}
+    for name, holders in run_sql(complete(held), small_data).to_pandas().groupby("feature"):
+        has = flags[name] = scored.stay_id.isin(holders.stay_id)
+        arms, risks = has.groupby(scored.beta_blocker), scored.aki.groupby(has).mean()
+        if arms.sum().min() >= 10 and (risks > 0).sum() == 2:
+            controls, treated = arms.mean() * (risks[True] / risks[False] - 1) + 1
+            biases[name] = abs(math.log(treated / controls))
+    ranked = sorted(biases, key=lambda name: (-round(biases[name], 12), name))
+    stays, independent = pd.concat([scored, pd.DataFrame(flags)], axis=1).assign(one=1), list(kept)
+    for name in ranked[:100]:
+        columns = stays[["one", *independent, name]].to_numpy(float)
+        independent += [name] * int(np.linalg.matrix_rank(columns) == columns.shape[1])
+    table = cells(brute_force.matched(stays, independent))
+    expected = (len(ranked), len(ranked[:100]), sum(table), *table, *crude(*table))
+    assert_close(run(jobs.high_dimensional_adjustment), [expected])
+    candidates = TableStore(spark, output).read("proxy_candidates").select("rank", "feature", "bias")
+    assert_close(candidates, [(rank, name, biases[name]) for rank, name in enumerate(ranked, 1)])
+
+
+def subgroups(sample) -> dict[str, dict[str, pd.Series]]:
+    """Each split's upper half, and then its lower one."""
+    diseases = sample[["heart_failure", "ami", "ckd", "diabetes"]]
+    sick, frail = (sample[name] >= sample[name].median() for name in ("sapsii", "cci"))
+    return {
+        "age": {"Age >=65": sample.age >= 65, "Age <65": sample.age < 65},
+        "sex": {"Male": sample.gender_male == 1, "Female": sample.gender_male == 0},
+        "sapsii": {"SAPSII >= median": sick, "SAPSII < median": ~sick},
+        "cci": {"CCI >= median": frail, "CCI < median": ~frail},
+        "comorbidity": {
+            "Any comorbidity": (diseases == 1).any(axis=1),
+            "No comorbidities": (diseases == 0).all(axis=1),
+        },
+    }
+
+
+def subgroup_rows(sample):
+    halves = (half for split in subgroups(sample).values() for half in split.items())
+    return [(label, sum(member), *crude(*cells(sample[member]))) for label, member in halves]
+
+
+def test_subgroups_and_their_interactions(run, sample):
+    interactions = []
+    for split, halves in subgroups(sample).items():
+        is_upper, _ = halves.values()
         terms = sample.assign(upper=is_upper, product=is_upper * sample.beta_blocker)
         b, e, _ = brute_force.logit(terms, "aki", ["beta_blocker", "upper", "product"])
-        interactions.append((split, upper, lower, len(sample), *brute_force.wald(b[3], e[3])))
-    assert_close(run(jobs.subgroup_odds_ratios), effects)
+        interactions.append((split, *halves, len(sample), *brute_force.wald(b[3], e[3])))
+    assert_close(run(jobs.subgroup_odds_ratios), subgroup_rows(sample))
     assert_close(run(jobs.subgroup_interactions), interactions)
 
 
-def test_drug_types(run, sample, small_data):
+def drug_type_rows(sample, source: str):
     names = ["Labetalol", "Metoprolol", "Esmolol", "More than two types"]
-    drugs = run_sql(statement("exposure"), small_data).to_pandas().set_index("stay_id").iloc[:, 1:]
-    treated, controls = (sample[sample.beta_blocker == arm] for arm in (1, 0))
-    flags = drugs.loc[treated.stay_id].to_numpy()
+    drugs = run_sql(statement("exposure"), source).to_pandas().set_index("stay_id").iloc[:, 1:]
+    treated = sample.stay_id[sample.beta_blocker == 1]
+    flags = drugs.loc[treated].to_numpy()
     types = np.array(names)[np.where(flags.sum(axis=1) == 1, flags.argmax(axis=1), 3)]
-    labels = [
+    return [
         (stay, kind, sum(types == kind), *(kind == name for name in names))
-        for stay, kind in zip(treated.stay_id, types)
+        for stay, kind in zip(treated, types)
     ]
+
+
+def test_drug_types(run, sample, small_data):
+    treated, controls = (sample[sample.beta_blocker == arm] for arm in (1, 0))
+    labels = drug_type_rows(sample, small_data)
+    types = np.array([row[1] for row in labels])
     assert_close(run(jobs.drug_type_labels), labels)
     tables = {name: cells(pd.concat([treated[types == name], controls])) for name in set(types)}
     assert_close(run(jobs.drug_type_odds_ratios), [(n, *t, *crude(*t)) for n, t in tables.items()])
@@ -259,7 +322,9 @@ def test_complete_cases_against_imputed_data(run, frame, imputed, selection):
     assert_close(run(jobs.sensitivity_complete_vs_imputed), expected)
 
 
-def test_the_main_analysis_and_its_stored_reports(spark, run, output, frame, imputed, candidates):
+def test_the_main_analysis_and_its_stored_reports(
+    spark, run, small_data, output, frame, imputed, candidates
+):
     sample = brute_force.matched(imputed, candidates)
     selection = brute_force.stepwise(sample, "aki", ["beta_blocker"], candidates)
     chosen = brute_force.in_order_of_entry(selection)
@@ -276,9 +341,35 @@ def test_the_main_analysis_and_its_stored_reports(spark, run, output, frame, imp
     assert_rows(store.read("imputed_selection"), selection)
     assert_rows(store.read("match_counts"), [(len(sample) // 2, treated, len(frame) - treated)])
     assert_close(store.read("complete_vs_imputed"), sensitivity_rows(frame, imputed, chosen))
+    assert_close(store.read("drug_types"), drug_type_rows(sample, small_data))
+    balance = balance_rows(imputed, sample)
+    for place, name in enumerate(("balance_before", "balance_after"), start=1):
+        assert_close(store.read(name).select("variable", "smd"), [(r[0], r[place]) for r in balance])
+    # An imputed flag is a fraction, which can put a stay in neither comorbidity subgroup.
+    *_, diseased, healthy = effects = subgroup_rows(sample)
+    assert diseased[1] + healthy[1] < len(sample)
+    assert_close(store.read("subgroup_odds_ratios"), effects)
 
     sizes = dict(run(jobs.run_study).collect())
     assert sizes == {name: store.read(name).count() for name in sizes}
     assert sizes["cohort"] == sizes["imputed_frame"] == len(frame)
     assert sizes["balance_after"] == sizes["missingness_report"] == 42
     assert (sizes["subgroup_odds_ratios"], sizes["drug_types"]) == (10, len(sample) // 2)
+
+
+def test_the_statistics_of_messy_tables(spark, messy_data, tmp_path):
+    names = ["weight", "heart_rate", "sofa", "gender_male"]
+    lenient = AnalysisSpec(continuous=tuple(names), binary=(), p_enter=0.5, p_remove=0.6)
+    spec = StudySpec(analysis=lenient)
+    frame = run_sql(statement("analysis_frame"), messy_data).sort_by("stay_id").to_pandas()
+    imputed = jobs.forest_imputation(spark, messy_data, str(tmp_path), spec).toPandas()
+    for job, stays in [
+        (jobs.stepwise_adjusted_odds_ratio, frame.dropna(subset=names)),
+        (jobs.statistical_analysis, imputed),
+    ]:
+        sample = brute_force.matched(stays, names)
+        selection = brute_force.stepwise(sample, "aki", ["beta_blocker"], names, 0.5, 0.6)
+        chosen = brute_force.in_order_of_entry(selection)
+        expected = [(len(sample), ",".join(chosen), *brute_force.adjusted(sample, chosen))]
+        found = job(spark, messy_data, str(tmp_path), spec)
+        assert_close(found.where("covariates != ''").drop("model"), expected)

@@ -90,16 +90,15 @@ def test_an_exported_table_with_a_planted_effect_is_analysed(spark, tmp_path):
     sofa, noise = random.normal(size=(2, n))
     treated = (random.logistic(size=n) < 1.5 * sofa).astype(int)
     columns = {
-        "stay_id": np.arange(n),
-        "gender": ["F"] * n,
-        **dict.fromkeys(["beta_blocker", "bb_labetalol", "bb_metoprolol", "bb_esmolol"], treated),
-        "aki": (random.logistic(size=n) < 1.5 * sofa + np.log(0.5) * treated).astype(int),
+        "case": np.arange(n),
+        "beta_blocker": treated,
+        "died": (random.logistic(size=n) < 1.5 * sofa + np.log(0.5) * treated).astype(int),
         "sofa": sofa,
         "noise": np.where(random.random(n) < 0.1, np.nan, noise),
     }
     pq.write_table(pa.table(columns), tmp_path / "export.parquet")
-    settings = {"analysis": {"continuous": ["noise", "sofa"], "binary": []}}
-    (tmp_path / "study.json").write_text(json.dumps(settings))
+    roles = {"key": "case", "outcome": "died", "continuous": ["noise", "sofa"], "binary": []}
+    (tmp_path / "study.json").write_text(json.dumps({"analysis": roles}))
     options = f"--output {tmp_path}/tables --config {tmp_path}/study.json"
     main(f"analyse {tmp_path}/export.parquet {options}".split())
 
@@ -110,7 +109,7 @@ def test_an_exported_table_with_a_planted_effect_is_analysed(spark, tmp_path):
 
 
 def test_lab_results_are_loaded_ingested_and_merged_from_the_command_line(spark, tmp_path):
-    hospital, output = Hospital(), f"--output {tmp_path}/store --period-months 1"
+    hospital, output = Hospital(), f"--output {tmp_path}/store"
     hospital.stay(1, creatinine=None)
     source = hospital.write(tmp_path / "source")
     hospital.lab(1, CREATININE, hour(1), 0.9)
@@ -118,19 +117,26 @@ def test_lab_results_are_loaded_ingested_and_merged_from_the_command_line(spark,
     late.write.parquet(f"{tmp_path}/labevents")
     write_lab_files(late, f"{tmp_path}/files")
 
-    main(f"load-labs {tmp_path}/files {output}".split())
-    main(f"ingest-labs --feeds {tmp_path} {output}".split())
+    main(f"load-labs {tmp_path}/files {output} --period-months 1".split())
+    main(f"ingest-labs --feeds {tmp_path} {output} --period-months 1".split())
     main(f"merge-labs {tmp_path}/labevents --source {source} {output}".split())
     store = TableStore(spark, tmp_path / "store")
-    for table in ("lab_results", "received_labs", "current_cohort"):
+    for table in ("lab_results", "received_labs"):
         assert_rows(store.read(table).select("subject_id", PERIOD), [(1, 202103)])
+    assert_rows(store.read("cohort").select("stay_id", "baseline_creat"), [(1, 0.9)])
+
+    hospital.add("kdigo_stages", 1, hour(30), 2)
+    (tmp_path / "delivery").mkdir()
+    pq.write_table(hospital.table("kdigo_stages"), tmp_path / "delivery" / "kdigo_stages.parquet")
+    main(f"refresh {tmp_path}/delivery --source {source} {output}".split())
+    assert_rows(store.read("analysis_table").select("stay_id", "max_aki_stage"), [(1, 2)])
 
 
 def test_a_tracker_runs_from_the_command_line(spark, tiny_data, tmp_path):
     (tmp_path / "kdigo_stages").mkdir()
     shutil.copy(f"{tiny_data}/kdigo_stages.parquet", tmp_path / "kdigo_stages")
     main(f"track outcome --source {tiny_data} --feeds {tmp_path} --output {tmp_path}/live".split())
-    outcomes = TableStore(spark, tmp_path / "live").read("live_outcome").drop(PERIOD)
+    outcomes = TableStore(spark, tmp_path / "live").read("live_outcome")
     assert_matches_sql(outcomes, statement("assessed_outcome"), tiny_data)
 
 
