@@ -84,7 +84,7 @@ def select_stepwise(
                 unfittable.clear()
             start = result.position
         final = Model(outcome, (*forced, *(name for name in entered if name not in removed)))
-        (fit,) = design.fit([final], result.position if result.unique else None)
+        (fit,) = design.fit([final], start)
 
     selected = entered.keys() - removed.keys()
     rows = [(name, entered.get(name), removed.get(name), name in selected) for name in candidates]
