@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 _CONTROL_PREFIX = "<|"
 
+# Examples grow with the square of a conversation's length, so tasks share them in parts this large.
+_EXAMPLES_PER_PART = 32
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -79,7 +82,7 @@ def prefix_target_examples(
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", role, text)))
-    conversations = turns.where(F.isnotnull("conv_id")).groupBy("conv_id").agg(in_order.alias("all"))
+    gathered = turns.where(F.isnotnull("conv_id")).groupBy("conv_id").agg(in_order.alias("all"))
 
     def ending(turn: Column, index: Column) -> Column:
         is_reply, is_whole = turn["role"] == trainable_role, index == F.size("all") - 1
@@ -88,11 +91,27 @@ def prefix_target_examples(
         return F.when(is_reply | (is_whole & keep_unanswered), F.struct(*fields))
 
     rendered = F.transform("all", lambda turn: template.render(turn["role"], turn["text"]))
+    conversations = gathered.withColumns(
+        {"rendered": rendered, "endings": F.array_compact(F.transform("all", ending))}
+    )
     examples = (
-        conversations.select("conv_id", rendered.alias("rendered"), "all")
-        .select("conv_id", "rendered", F.inline(F.array_compact(F.transform("all", ending))))
+        _in_parts(conversations, is_long=F.size("all") > _EXAMPLES_PER_PART)
+        .select("conv_id", "rendered", F.inline("endings"))
         .withColumn("text", F.array_join(F.slice("rendered", 1, F.col("n_turns")), ""))
         .withColumn("loss_end", F.length("text") - len(template.end))
         .withColumn("loss_start", F.col("loss_end") - F.col("target"))
     )
     return examples.select("conv_id", "n_turns", "is_whole", "text", "loss_start", "loss_end")
+
+
+def _in_parts(conversations: DataFrame, is_long: Column) -> DataFrame:
+    """Leave short conversations where they are, and deal out the ``endings`` of long ones."""
+    firsts = F.sequence(F.lit(1), F.size("endings") + 1, F.lit(_EXAMPLES_PER_PART))
+    parts = (
+        conversations.where(is_long)
+        .select("conv_id", "rendered", "endings", F.explode(firsts).alias("first"))
+        .withColumn("endings", F.slice("endings", F.col("first"), _EXAMPLES_PER_PART))
+        .repartition("conv_id", "first")
+        .drop("first")
+    )
+    return conversations.where(~is_long).select(parts.columns).union(parts)

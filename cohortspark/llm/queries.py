@@ -50,21 +50,24 @@ def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
         template.parse(F.col("text")),
         lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")),
     )
+    whole = F.struct(
+        F.size(lines).cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+    )
     read_back = prefix_target_examples(turns, template, keep_unanswered=True).select(
         "conv_id",
-        F.when(F.col("is_whole"), lines).alias("lines"),
+        F.when(F.col("is_whole"), whole).alias("whole"),
         F.struct("n_turns", trainable_text().alias("text")).alias("target"),
         F.length("text").alias("chars"),
     )
     conversations = read_back.groupBy("conv_id").agg(
-        F.first("lines", ignorenulls=True).alias("lines"),
+        F.max("whole").alias("whole"),
         F.array_join(F.sort_array(F.collect_list("target"))["text"], "").alias("loss"),
         F.sum("chars").alias("formatted_chars"),
     )
     return conversations.select(
         "conv_id",
-        F.size("lines").cast("long").alias("n_turns"),
-        F.sha2(F.array_join("lines", ""), 256).alias("turns_sha256"),
+        "whole.*",
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",
