@@ -38,7 +38,7 @@ class ForestTrainer:
     min_leaf: int
 
     def train(self, blocks: DataFrame, sample_of: Callable[[dict], Sample], mean: float) -> list:
-        """The trees. ``sample_of`` reads a row of ``blocks``; a tree without rows gives ``mean``."""
+        """The trees. ``sample_of`` reads a row of ``blocks``; an empty tree gives ``mean``."""
         forest = [Tree.seedling(number, mean) for number in range(self.n_trees)]
         if self.n_blocks == 1:
             return _collected(blocks.mapInArrow(self._grower(forest, sample_of), _TREES))
@@ -79,8 +79,9 @@ class ForestTrainer:
 
         parts, slots = blocks.mapInArrow(count, _HISTOGRAMS), self.partitions
         while slots > _FAN_IN:
-            grouped = parts.selectExpr("*", f"slot DIV {_FAN_IN} AS parent").groupBy("tree", "parent")
-            parts, slots = grouped.applyInArrow(add, _HISTOGRAMS), math.ceil(slots / _FAN_IN)
+            parts = parts.selectExpr("*", f"slot DIV {_FAN_IN} AS parent")
+            parts = parts.groupBy("tree", "parent").applyInArrow(add, _HISTOGRAMS)
+            slots = math.ceil(slots / _FAN_IN)
         return _collected(parts.groupBy("tree").applyInArrow(split, _TREES))
 
 

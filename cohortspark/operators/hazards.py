@@ -97,7 +97,8 @@ def _risk_sets(blocks: RowBlocks, read: Callable, n_times: int) -> tuple[np.ndar
         peaks = np.full(n_times, lowest)
         np.maximum.at(peaks, last, log_risk)
         risk = np.exp(log_risk - peaks[last])
-        return np.concatenate([peaks, *(np.bincount(last, w, n_times) for w in (risk, *(x * risk)))])
+        sums = [np.bincount(last, addends, n_times) for addends in (risk, *(x * risk))]
+        return np.concatenate([peaks, *sums])
 
     def pooled(one, other):
         peaks = np.maximum(one[0], other[0])

@@ -215,7 +215,7 @@ def _packed(
     layout: forests.ForestTrainer,
     seed: int,
 ) -> DataFrame:
-    """One row per block and crew: its ``_Block``, observed ``targets`` and the ``keys`` with gaps."""
+    """One row per block and crew: its ``_Block``, observed ``targets`` and ``keys`` with gaps."""
 
     def pack(rows: pa.Table) -> pa.Table:
         values = np.stack([rows[f"x{place}"].to_numpy() for place in range(len(named))])
@@ -254,7 +254,9 @@ def _packed(
     return placed.repartitionById(layout.partitions, "task").drop("task")
 
 
-def _sweep(blocks: DataFrame, profiles: list[_Profile], trainer: forests.ForestTrainer) -> DataFrame:
+def _sweep(
+    blocks: DataFrame, profiles: list[_Profile], trainer: forests.ForestTrainer
+) -> DataFrame:
     """Train a forest for each variable with gaps, fewest gaps first, and fill it anew."""
     gaps = {place: p.n_missing for place, p in enumerate(profiles) if p.n_missing}
     order, latest = sorted(gaps, key=gaps.get), {}
@@ -298,7 +300,8 @@ class _Block:
 
     def state(self) -> dict:
         """The parts that filling changes."""
-        return {"bins": self._bins.tobytes(), "fills": self._fills.tobytes(), "change": self._change}
+        arrays = {"bins": self._bins.tobytes(), "fills": self._fills.tobytes()}
+        return arrays | {"change": self._change}
 
     def sample(self, place: int, targets: np.ndarray) -> trees.Sample:
         """The units where a variable was observed, with all other variables as predictors."""

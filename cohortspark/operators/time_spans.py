@@ -16,7 +16,7 @@ _MICROS_PER_DAY = 86_400_000_000
 
 @dataclass(frozen=True)
 class TimeSpans:
-    """Closed ranges of microsecond numbers. One stray old row adds a span instead of widening one."""
+    """Closed ranges of microsecond numbers. A stray old row adds a span and widens none."""
 
     ranges: list[tuple[int, int]]
 

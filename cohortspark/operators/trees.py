@@ -53,7 +53,8 @@ class Tree(NamedTuple):
     def descend(self, bins: np.ndarray, places: np.ndarray, level: int) -> np.ndarray:
         """From each row's place in one level to its place in the next."""
         nodes = places + (2**level - 1)
-        return 2 * places + (bins[self.predictors[nodes], np.arange(len(nodes))] > self.edges[nodes])
+        values = bins[self.predictors[nodes], np.arange(len(nodes))]
+        return 2 * places + (values > self.edges[nodes])
 
     def deepened(self, histogram: np.ndarray, min_leaf: int) -> Self:
         """Split every leaf where that most reduces the squared error, trying all predictors.

@@ -28,15 +28,16 @@ def proxy_adjusted_effect(
     stays, roles = analysis.complete_in(analysis.kept), (analysis.treatment, analysis.outcome)
     timeline = analysis.table.select("stay_id", "hadm_id", "icu_intime")
     members = stays.select("stay_id", *roles)
-    features = analysis.stored(
-        "proxy_features", lambda: _features(study.carrying(*roles), members.join(timeline, "stay_id"))
-    )
+    timed = members.join(timeline, "stay_id")
+    features = analysis.stored("proxy_features", lambda: _features(study.carrying(*roles), timed))
     candidates = analysis.stored(
         "proxy_candidates", lambda: _ranked(features, members, *roles, min_per_arm), min_per_arm
     )
-    chosen = sorted(candidates.where(F.col("rank") <= n_proxies).select("rank", "feature").collect())
+    strongest = candidates.where(F.col("rank") <= n_proxies)
+    chosen = sorted(strongest.select("rank", "feature").collect())
     ranks = F.broadcast(small_table(analysis.spark, chosen, "rank bigint, feature string"))
-    held = features.join(ranks, "feature").groupBy("stay_id").agg(F.expr("collect_list(rank) _held"))
+    by_stay = features.join(ranks, "feature").groupBy("stay_id")
+    held = by_stay.agg(F.collect_list("rank").alias("_held"))
     flags = {f"proxy_{r}": F.expr(f"int(array_contains(_held, {r}L) IS TRUE)") for r, _ in chosen}
     frame = stays.join(held, "stay_id", "left").withColumns(flags).drop("_held")
 
@@ -56,7 +57,9 @@ def _features(study: Study, stays: DataFrame) -> DataFrame:
     own_terms = [term for drug in study.spec.treatment_drugs for term in drug.terms]
     orders = named_orders(study.sources).where(~contains_any("drug_name", own_terms, lowered=True))
     first = {"first_order": lowest("starttime")}
-    drugs = study.in_baseline(stays, orders, first, on="hadm_id", time="starttime", by=["drug_name"])
+    drugs = study.in_baseline(
+        stays, orders, first, on="hadm_id", time="starttime", by=["drug_name"]
+    )
     return diagnoses.selectExpr(*study.summary_keys, "'dx:' || code_group AS feature").union(
         merged(drugs).selectExpr(*study.summary_keys, "'rx:' || drug_name")
     )

@@ -28,8 +28,8 @@ def analyse_units(
     unique. No other column is read, and one that is absent raises ValueError.
     """
     roles = replace(settings, key=key, outcome=outcome, continuous=tuple(covariates), binary=())
-    store = TableStore(table.sparkSession, output)
-    matched = Analysis.of_export(table, store, StudySpec(analysis=roles), treatment).on_complete_cases
+    store, spec = TableStore(table.sparkSession, output), StudySpec(analysis=roles)
+    matched = Analysis.of_export(table, store, spec, treatment).on_complete_cases
     overall = matched.effects().withColumnRenamed("model", "analysis")
     subgroups = breakdowns.subgroup_effects(matched, matched.sample)
     subgroups = subgroups.withColumnRenamed("subgroup", "analysis")

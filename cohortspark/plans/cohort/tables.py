@@ -4,8 +4,8 @@
 
 Asking for a table builds whatever it needs that is not stored yet. Each table is stamped with the
 definitions and source files it came from, so a stopped run resumes at the first unfinished stage,
-while changed definitions or sources rebuild everything. Deliveries that the store has received count
-as part of the sources.
+while changed definitions or sources rebuild everything. Deliveries that the store has received
+count as part of the sources.
 """
 
 import hashlib

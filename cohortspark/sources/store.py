@@ -32,7 +32,7 @@ _UNSPLIT = "all"
 _SETTINGS_FILE = "_settings.txt"
 _FOLDERS_PER_COMPACTION = 8
 
-# Folders hold either rows, or changes to the rows of earlier folders. Changes have two more columns.
+# Folders hold rows, or changes to the rows of earlier folders. Changes have two more columns.
 _ROWS, _CHANGES = "data", "changes"
 _CHANGE_COLUMNS = "_version int, _deleted boolean"
 

@@ -218,8 +218,8 @@ def test_high_dimensional_adjustment(spark, run, output, scored, kept, small_dat
     table = cells(brute_force.matched(stays, independent))
     expected = (len(ranked), len(ranked[:100]), sum(table), *table, *crude(*table))
     assert_close(run(jobs.high_dimensional_adjustment), [expected])
-    candidates = TableStore(spark, output).read("proxy_candidates").select("rank", "feature", "bias")
-    assert_close(candidates, [(rank, name, biases[name]) for rank, name in enumerate(ranked, 1)])
+    stored = TableStore(spark, output).read("proxy_candidates").select("rank", "feature", "bias")
+    assert_close(stored, [(rank, name, biases[name]) for rank, name in enumerate(ranked, 1)])
 
 
 def subgroups(sample) -> dict[str, dict[str, pd.Series]]:
@@ -344,7 +344,8 @@ def test_the_main_analysis_and_its_stored_reports(
     assert_close(store.read("drug_types"), drug_type_rows(sample, small_data))
     balance = balance_rows(imputed, sample)
     for place, name in enumerate(("balance_before", "balance_after"), start=1):
-        assert_close(store.read(name).select("variable", "smd"), [(r[0], r[place]) for r in balance])
+        differences = [(row[0], row[place]) for row in balance]
+        assert_close(store.read(name).select("variable", "smd"), differences)
     # An imputed flag is a fraction, which can put a stay in neither comorbidity subgroup.
     *_, diseased, healthy = effects = subgroup_rows(sample)
     assert diseased[1] + healthy[1] < len(sample)

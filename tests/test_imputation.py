@@ -91,7 +91,7 @@ def test_all_parts_of_a_large_table_train_the_same_forest(spark):
 
 
 def test_later_variables_learn_from_the_fills_of_earlier_ones(spark):
-    """Where "last" is observed, "first" is not, so only its fills can teach the forest to use it."""
+    """Where "last" is observed, "first" is not, so only its fills can make it a predictor."""
     units = spark.range(3000).selectExpr(
         "id",
         "CASE WHEN id >= 2990 THEN 1 - id % 2 WHEN id >= 900 THEN id % 2 END AS first",

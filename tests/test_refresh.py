@@ -111,7 +111,7 @@ def test_published_stages_are_read_by_name_without_the_library(spark, messy_data
             expected.append((name, column, order, len(table), gaps))
     assert_rows(inventory.drop("data_type"), expected)
     types = inventory.where("table_name = 'outcome'").orderBy("column_order").select("data_type")
-    assert [kind for (kind,) in types.collect()] == ["bigint", "int", "timestamp_ntz", "int", "bigint"]
+    assert " ".join(kind for (kind,) in types.collect()) == "bigint int timestamp_ntz int bigint"
 
 
 def test_publishing_replaces_a_table_whole_or_not_at_all(spark, tmp_path):
