@@ -67,7 +67,8 @@ def close_pairs(
     turned = (fingerprints << edges[start]) | (fingerprints >> 1 >> (63 - edges[start]))
     order = np.argsort(turned)
     turned = turned[order]
-    for left, right in _chains_of_two(turned >> (64 - chain_bits[1]), chain_bits[1] - chain_bits[0]):
+    heads = turned >> (64 - chain_bits[1])
+    for left, right in _chains_of_two(heads, chain_bits[1] - chain_bits[0]):
         difference = turned[left] ^ turned[right]
         for length, bits in enumerate(chain_bits[2:-1], start=3):
             budget = length * max_distance // len(chain_bits)

@@ -153,7 +153,8 @@ class _Response:
         # Crawlers differ on whether a payload's digest covers its transfer coding.
         checks = {
             matches_digest(of_block, self._record.body),
-            matches_digest(of_payload, self._payload) or matches_digest(of_payload, self._http.body),
+            matches_digest(of_payload, self._payload)
+            or matches_digest(of_payload, self._http.body),
         }
         return {
             "source_block_digest": of_block or digest(self._record.body),

@@ -82,7 +82,8 @@ def test_the_query_reports_digests_without_a_shuffle(spark, tiny_data):
     for row in read_table(spark, tiny_data, "documents").collect():
         ids = library.encode(row.text, add_special_tokens=False).ids
         decoded = library.decode(ids, skip_special_tokens=False).encode()
-        hashed = [hashlib.sha256(b).hexdigest() for b in (struct.pack(f"<{len(ids)}I", *ids), decoded)]
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        hashed = [hashlib.sha256(content).hexdigest() for content in (packed, decoded)]
         expected.append((row.doc_id, len(ids), *hashed))
     assert "Exchange" not in plan_of(token_digests(spark, tiny_data))
     assert_rows(token_digests(spark, tiny_data), expected)

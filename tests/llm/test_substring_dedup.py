@@ -14,6 +14,8 @@ from cohortspark.llm.suffix_sort import deep_shallow_sort
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, odd_rows, prose, with_ids
 
+PIECES = [b"a", b"b", b"\xff", b"\0", b"a" * 17, b"ab" * 9]
+
 
 def by_brute_force(rows, length: int) -> list[tuple]:
     rows, first = sorted((doc_id, text.encode()) for doc_id, text in with_ids(rows)), {}
@@ -36,7 +38,7 @@ def by_operator(spark, rows, length: int, **tuning) -> list[tuple]:
 
 @settings(max_examples=150, deadline=None)
 @given(
-    pieces=st.lists(st.sampled_from([b"a", b"b", b"\xff", b"\0", b"a" * 17, b"ab" * 9]), max_size=40),
+    pieces=st.lists(st.sampled_from(PIECES), max_size=40),
     depth=st.integers(1, 60),
     cut=st.floats(0, 1),
 )

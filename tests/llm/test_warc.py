@@ -88,7 +88,11 @@ def test_transfer_codings_and_charsets_are_undone():
 
 @pytest.mark.parametrize(
     ("body", "coding", "problem"),
-    [(b"junk", "gzip", "broken"), (gzip.compress(bytes(999)), "gzip", "more than"), (b"", "br", "br")],
+    [
+        (b"junk", "gzip", "broken"),
+        (gzip.compress(bytes(999), mtime=0), "gzip", "more than"),
+        (b"", "br", "unknown"),
+    ],
 )
 def test_a_payload_that_cannot_be_unpacked_still_gets_metadata(body, coding, problem):
     source = response(body, "Content-Type: text/html", f"Content-Encoding: {coding}")
