@@ -75,7 +75,7 @@ def balance_table(
 
 
 def compare_balance(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Two balance tables side by side, with the verdict and order of the second."""
+    """Two balance tables side by side, with the judgement and order of the second."""
     earlier = before.selectExpr("variable", "smd AS smd_before")
     return earlier.join(after, "variable").selectExpr(
         "variable", "smd_before", "smd AS smd_after", "balanced", "sort_order"

@@ -12,13 +12,11 @@ from cohortspark.sources.scratch import materialise
 # A key is crowded when more units than this share it.
 MAX_UNITS = 64
 
-# A salted join gives a key one more salt for every so many rows.
-ROWS_PER_SALT = 500
-
 _MAX_BROADCAST_KEYS = 500_000
 _MAX_SALTS = 4096
 
-# Any key outside the heaviest so many holds less than that fraction of the rows.
+# In a salted join, a salt takes at least so many rows, and at least one in so many of all rows.
+_MIN_ROWS_PER_SALT = 500
 _MAX_SALTED_KEYS = 50_000
 
 
@@ -51,11 +49,14 @@ class Crowding:
 
 
 def salt_counts(counts: DataFrame, on: str) -> DataFrame:
-    """The heaviest keys of a table of ``on`` and ``count``, with ``_salts`` in proportion."""
-    heavy = counts.where(F.isnotnull(on) & (F.col("count") > ROWS_PER_SALT))
-    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(_MAX_SALTED_KEYS))
-    heaviest = heavy.orderBy(F.desc("count"), on).limit(_MAX_SALTED_KEYS)
-    return heaviest.select(on, salts.alias("_salts"))
+    """The heavy keys of a table of ``on`` and ``count``, with ``_salts`` in proportion.
+
+    Each holds more than one row in ``_MAX_SALTED_KEYS``, so there are always fewer than that many.
+    """
+    share = F.sum("count") / _MAX_SALTED_KEYS
+    rows_per_salt = counts.select(F.greatest(share, F.lit(_MIN_ROWS_PER_SALT))).scalar()
+    salts = F.ceil(F.col("count") / rows_per_salt)
+    return counts.select(on, salts.alias("_salts")).where("_salts > 1")
 
 
 def salted_join(

@@ -6,7 +6,8 @@ small numbered file under ``_versions/`` then names the folders that make up the
 stops halfway leaves the earlier version in force. One job at a time may write to a table.
 
 An update writes only its own rows, and reading resolves them. Folders are compacted once several
-of similar size have gathered, so a row is rewritten only when that doubles its folder.
+of similar size have gathered, so a row is rewritten only when that doubles its folder. A table
+is updated in one way only: by adding rows, by accumulating them, or by upserts.
 """
 
 import json

@@ -5,12 +5,14 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cohortspark.plans.analysis import jobs
 from cohortspark.plans.analysis.sensitivity import COMPLETE_CASES, IMPUTED
 from cohortspark.plans.spec import BINARY_COVARIATES, COTREATMENTS, DEFAULT, AnalysisSpec, StudySpec
 from cohortspark.plans.statements import complete, statement
 from cohortspark.sources.store import TableStore
+from cohortspark.sources.tables import Sources
 from tests import brute_force
 from tests.brute_force import cells, crude
 from tests.compare import assert_rows, run_sql
@@ -77,6 +79,17 @@ def test_propensity_model_and_scores(run, scored, kept):
     assert_close(run(jobs.propensity_scores), scored)
 
 
+def test_a_sentinel_value_in_the_sources_leaves_the_propensity_model_finite(
+    spark, small_data, scored, kept
+):
+    sources, stay = Sources.of(spark, small_data), scored.stay_id[scored.beta_blocker == 1].min()
+    sentinel = F.expr(f"IF(stay_id = {stay}, 999999999, inr_min)")
+    chart = sources.read("first_day_summary").withColumn("inr_min", sentinel)
+    model = jobs.propensity_model(spark, sources.replacing(first_day_summary=chart))
+    without_it = brute_force.logit(scored[scored.stay_id != stay], "beta_blocker", kept)
+    assert_close(model.drop("p_value", "converged"), zip(["const", *kept], *without_it[:2]))
+
+
 def test_adjusted_outcome_model(run, scored, kept):
     predictors = ["beta_blocker", *kept]
     terms = zip(["const", *predictors], *brute_force.logit(scored, "aki", predictors)[:2])
