@@ -7,13 +7,14 @@ fold is also kept from the trees, to calibrate them.
 
 import math
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.llm.arrays import list_array, text_slices
@@ -43,6 +44,29 @@ class ToxicityModel:
     trees: GBTClassificationModel | None = None
     calibration: IsotonicRegressionModel | None = None
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that ``save`` wrote."""
+        base_rate, terms, weights = spark.read.parquet(f"{folder}/lexicon").first()
+        if terms is None:
+            return cls(base_rate)
+        return cls(
+            base_rate,
+            _lexicon_of(terms, weights),
+            GBTClassificationModel.load(f"{folder}/trees"),
+            IsotonicRegressionModel.load(f"{folder}/calibration"),
+        )
+
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder. It can be loaded only once it is complete."""
+        row = (self.base_rate, None, None)
+        if self.trees is not None:
+            self.trees.save(f"{folder}/trees")
+            self.calibration.save(f"{folder}/calibration")
+            row = (self.base_rate, self.lexicon.terms.to_pylist(), self.lexicon.weights.tolist())
+        schema = "base_rate double, terms array<string>, weights array<array<double>>"
+        small_table(SparkSession.active(), [row], schema).write.parquet(f"{folder}/lexicon")
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, the ``score`` from 0 to 1 and the ``original`` row as a struct.
 
@@ -78,7 +102,7 @@ def fit_toxicity(
         .join(docs.select("doc_id"), "doc_id", "semi")
     )
     with Scratch(docs.sparkSession) as scratch:
-        sample = scratch.materialise(_drawn(known, max_training_rows))
+        sample = _drawn(known, max_training_rows, scratch)
         labelled = texts(docs).join(F.broadcast(sample), "doc_id")
         # Copies of a text share a fold, so none is described by a lexicon that has seen it.
         by_text = F.pmod(F.xxhash64("text"), FOLDS)
@@ -92,7 +116,7 @@ def fit_toxicity(
 
         lexicon = _learn_lexicon(examples, base_rate, max_terms)
         described = examples.withColumn("features", _features(lexicon, F.col("fold"))).drop("text")
-        described = scratch.materialise(_drawn(scratch.materialise(described), max_training_rows))
+        described = _drawn(described, max_training_rows, scratch)
         held_back = F.col("fold") == _CALIBRATION_FOLD
         boosting = GBTClassifier(maxIter=n_trees, maxDepth=depth, **_BOOSTING)
         trees = boosting.fit(described.where(~held_back))
@@ -100,9 +124,14 @@ def fit_toxicity(
     return ToxicityModel(base_rate, lexicon, trees, calibration)
 
 
-def _drawn(rows: DataFrame, limit: int) -> DataFrame:
-    """At most so many rows, in an order that does not depend on how the input is partitioned."""
-    return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+def _drawn(rows: DataFrame, limit: int, scratch: Scratch) -> DataFrame:
+    """At most so many rows, in an order that does not depend on how the input is partitioned.
+
+    Only rows whose draw gives them a chance are sorted, which is about twice the limit.
+    """
+    rows, draw = scratch.materialise(rows), F.pmod(F.xxhash64("doc_id"), 2**53) / 2**53
+    hopeful = rows.where(draw * rows.count() < 2 * limit + 100)
+    return scratch.materialise(hopeful.orderBy(draw, "doc_id").limit(limit))
 
 
 def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lexicon:
@@ -130,8 +159,11 @@ def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lex
         .limit(max_terms)
         .collect()
     )
-    terms = pa.array([row.term for row in found], pa.string())
-    return Lexicon(terms, np.array([row.weights for row in found]).reshape(-1, FOLDS + 1))
+    return _lexicon_of([row.term for row in found], [row.weights for row in found])
+
+
+def _lexicon_of(terms: list[str], weights: list[list[float]]) -> Lexicon:
+    return Lexicon(pa.array(terms, pa.string()), np.array(weights).reshape(-1, FOLDS + 1))
 
 
 def _weight(toxic: Column, clean: Column, base_rate: float) -> Column:
