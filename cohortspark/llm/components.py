@@ -10,10 +10,10 @@ from cohortspark.sources.scratch import Scratch, materialise
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """``node`` and ``root`` for every node of a two-column edge list that reaches a smaller one.
 
-    In each round a node takes its smallest neighbour as parent, that edge is shortened to the
+    In each pass a node takes its smallest neighbour as parent, that edge is shortened to the
     grandparent, and every other edge moves up to the parents of its ends. Edges never multiply, and
     paths shrink geometrically until only stars remain. Hubs are salted in both joins, and each
-    round is written to the shared folder.
+    pass is written to the shared folder.
     """
     with Scratch(links.sparkSession) as scratch:
         edges = scratch.materialise(_edges(links, *map(F.col, links.columns), F.lit(True)))

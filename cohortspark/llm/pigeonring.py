@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from cohortspark.llm.arrays import cuts, owners, ranges
 
-ROWS_PER_TASK = 250_000
+# Larger shards are cut into slices of this size. An average shard has a sixteenth of it.
+SLICE_ROWS = 1_000_000
 
 # Bounds the table of shard sizes, which is broadcast.
 _MAX_SHARDS = 4096
@@ -26,7 +27,7 @@ _CANDIDATES_AT_ONCE = 1 << 20
 
 
 def spanning_links(
-    nodes: DataFrame, max_distance: int, rows_per_task: int = ROWS_PER_TASK
+    nodes: DataFrame, max_distance: int, slice_rows: int = SLICE_ROWS
 ) -> DataFrame:
     """Links that connect exactly those nodes that chains of close fingerprints connect.
 
@@ -37,7 +38,8 @@ def spanning_links(
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be from 0 to 63.")
     edges = _segment_edges(max_distance)
-    shards = min(_MAX_SHARDS, math.ceil(2 * (nodes.count() + 1) / rows_per_task))
+    cores = nodes.sparkSession.sparkContext.defaultParallelism
+    shards = min(_MAX_SHARDS, max(cores, math.ceil(16 * nodes.count() / slice_rows)))
     segments = [
         F.shiftrightunsigned(F.shiftleft("fingerprint", start), 64 - (stop - start))
         for start, stop in zip(edges, edges[1:])
@@ -45,7 +47,7 @@ def spanning_links(
     by_segment = F.array(*(F.pmod(F.xxhash64(segment), shards) for segment in segments))
     rows = nodes.select("node", "fingerprint", F.posexplode(by_segment).alias("start", "shard"))
 
-    slices = F.ceil(F.count("*") / rows_per_task).alias("slices")
+    slices = F.ceil(F.count("*") / slice_rows).alias("slices")
     sizes = rows.groupBy("start", "shard").agg(slices)
     own = F.pmod(F.xxhash64("fingerprint"), "slices")
     return (

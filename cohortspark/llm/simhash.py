@@ -8,7 +8,7 @@ from xxhash import xxh64_intdigest
 
 from cohortspark.llm.components import smallest_reachable
 from cohortspark.llm.corpus import texts
-from cohortspark.llm.pigeonring import ROWS_PER_TASK, spanning_links
+from cohortspark.llm.pigeonring import SLICE_ROWS, spanning_links
 from cohortspark.operators.crowding import salted_join
 from cohortspark.sources.scratch import materialise
 
@@ -58,7 +58,7 @@ def near_duplicate_groups(
     shingle_words: int = 4,
     max_distance: int = 4,
     *,
-    rows_per_task: int = ROWS_PER_TASK,
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id it reaches.
 
@@ -74,7 +74,7 @@ def near_duplicate_groups(
             F.min("doc_id").alias("node"), F.count("*").alias("count")
         )
     )
-    roots = smallest_reachable(spanning_links(nodes, max_distance, rows_per_task))
+    roots = smallest_reachable(spanning_links(nodes, max_distance, slice_rows))
     groups = nodes.join(roots, "node", "left").select(
         "fingerprint", F.coalesce("root", "node").alias("component_id")
     )

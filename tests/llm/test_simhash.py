@@ -65,7 +65,7 @@ def test_the_ring_filter_loses_no_close_pair(distance):
 def test_slicing_crowded_shards_loses_no_link(spark):
     prints = clustered_prints(300, 6)
     rows = [(node, signed(value)) for node, value in prints.items()]
-    links = spanning_links(small_table(spark, rows, "node long, fingerprint long"), 4, 12)
+    links = spanning_links(small_table(spark, rows, "node long, fingerprint long"), 4, 8)
     assert roots_of(prints, links.collect()) == roots_of(prints, pairs_within(prints, 4))
 
 
