@@ -5,6 +5,8 @@ Every stage takes the session, its predecessor's documents and the folder of the
 their names. Rows without a ``doc_id`` go, a null text counts as empty, and an empty table stays so.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from cohortspark.llm.decontamination import find_contamination
 from cohortspark.llm.line_dedup import deduplicate_lines
 from cohortspark.llm.queries import judge_toxicity, production_vocabulary
 from cohortspark.llm.simhash import near_duplicate_groups
-from cohortspark.sources.scratch import Scratch, materialise, scratch_scope
+from cohortspark.session import create_session
+from cohortspark.sources.scratch import Scratch, new_scratch_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,11 +71,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Only the last stage's table stays in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Only the last one's table is kept.
+
+    It goes to the new folder ``output``; by default, to one under ``spark.checkpoint.dir``.
+    """
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
-    with freeing_shuffles(spark), scratch_scope(spark):
-        for _, stage in filters:
-            docs = materialise(stage(spark, docs, sf_dir))
-        return Scratch(spark).materialise(last(spark, docs, sf_dir))
+    output, previous = output or new_scratch_folder(spark, "table"), Scratch(spark)
+    for _, stage in filters:
+        current = Scratch(spark)
+        with previous, scratch_scope(spark), freeing_shuffles(spark):
+            docs = current.materialise(stage(spark, docs, sf_dir))
+        previous = current
+    with previous:
+        last(spark, docs, sf_dir).write.parquet(output)
+    return spark.read.parquet(output)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the tokens")
+    options = parser.parse_args()
+    run(create_session(), options.source, options.output)
