@@ -22,8 +22,8 @@ EXACT = 1e-8
 # A step shorter than this counts as proof of a finite maximum.
 SHORT_STEP = 0.5
 
-# Shares of a term's information that the earlier terms leave unexplained. Below the first at the
-# start, the term is redundant; below the second at the end, separation has drained it.
+# Shares of a term's information that the earlier terms leave unexplained. Below the first
+# throughout, the term is redundant; below the second at the end, separation has drained it.
 _REDUNDANT_PIVOT = 1e-10
 _COLLAPSED_PIVOT = 1e-12
 _RIDGE = 1e-14
@@ -50,7 +50,7 @@ class NewtonSearch:
         self.converged = False
         self.n = 0
         self.likelihood = -math.inf
-        self.free: list[int] | None = None
+        self.free: list[int] = []
         self.covariance = np.empty((0, 0))
         self.last_step = 0.0
         self.last_gain = 0.0
@@ -82,14 +82,15 @@ class NewtonSearch:
         if self._is_warm and (overshot or likelihood < -n):
             # The given start leads astray, perhaps to the wrong side of an extreme value.
             self.position, self.likelihood = np.zeros_like(self.position), -math.inf
-            self.free, self._is_warm, self.done, self.converged = None, False, False, False
+            self.free, self._is_warm, self.done, self.converged = [], False, False, False
         elif overshot:
             self._step = self._step / 2
             self.position = self.position - self._step
         else:
             self.likelihood = likelihood
-            if self.free is None:
-                self.free = _independent_terms(information, _REDUNDANT_PIVOT * sizes)
+            # Columns that are extreme in the same row look redundant until that row is fitted.
+            independent = _independent_terms(information, _REDUNDANT_PIVOT * sizes)
+            self.free = max(self.free, independent, key=len)
             if self._has_leapt or not self.free:
                 self.done, self.converged = True, bool(n and not self.free and not self._is_warm)
             elif likelihood > _PERFECT_FIT:
