@@ -74,6 +74,19 @@ def distinct(values: pa.Array | np.ndarray) -> tuple[pa.Array, np.ndarray]:
     return encoded.dictionary, encoded.indices.to_numpy()
 
 
+def sorted_distinct(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """As ``distinct``, for integers and in ascending order. If few repeat, this is much faster."""
+    numbers, places = np.unique(values.to_numpy(), return_inverse=True)
+    return pa.array(numbers), places
+
+
+def some_occurrences(places: np.ndarray) -> np.ndarray:
+    """One position at which each distinct value occurs, given the places of all."""
+    positions = np.empty(places.max(initial=-1) + 1, np.int64)
+    positions[places] = np.arange(len(places))
+    return positions
+
+
 def first_occurrences(places: np.ndarray) -> np.ndarray:
     """Where each distinct value first occurs, given the places that ``distinct`` returned."""
     return run_offsets(np.maximum.accumulate(places))[:-1]

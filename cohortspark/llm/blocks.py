@@ -12,7 +12,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.llm.arrays import list_array, offsets_of, run_offsets, whole
@@ -21,6 +21,7 @@ from cohortspark.llm.arrays import list_array, offsets_of, run_offsets, whole
 BLOCK_BYTES = 8 << 20
 
 _LEAST_BLOCK_BYTES = 256 << 10
+_MAX_TASKS = 200_000
 
 
 def block_count(spark: SparkSession, text_bytes: int, block_bytes: int) -> int:
@@ -39,6 +40,12 @@ def block_of(blocks: Column | int) -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.lit(blocks))
 
 
+def by_number(rows: DataFrame, column: str, count: int) -> GroupedData:
+    """Group by block or shard, of which there are ``count``, so that tasks get equal shares."""
+    numbered = rows.withColumn(column, F.col(column).cast("int"))
+    return numbered.repartitionById(min(count, _MAX_TASKS), column).groupBy(column)
+
+
 def in_order(documents: pa.Table) -> pa.Table:
     """A block's rows in the order that every pass over it uses."""
     return documents.sort_by([("doc_id", "ascending"), ("text", "ascending")])
@@ -48,9 +55,9 @@ def questions(block: int, shards: np.ndarray, **columns: pa.Array | np.ndarray)
     """Rows of ``block``, ``shard`` and, per column, an array of the items bound for that shard."""
     order = _by_shard(shards)
     offsets = run_offsets(shards[order])
-    used = shards[order[offsets[:-1]]].astype(np.int64)
+    used = shards[order[offsets[:-1]]].astype(np.int32)
     arrays = {name: list_array(items.take(order), offsets) for name, items in columns.items()}
-    return pa.table({"block": np.full(len(used), block), "shard": used, **arrays})
+    return pa.table({"block": np.full(len(used), block, np.int32), "shard": used, **arrays})
 
 
 def items(rows: pa.Table, column: str) -> pa.Array:

@@ -10,6 +10,7 @@ fingerprints, of which about one in 2^64 / (number of n-grams) shares its count
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -19,12 +20,20 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.llm.arrays import distinct, first_occurrences, offsets_of, scrambled, whole
+from cohortspark.llm.arrays import (
+    distinct,
+    offsets_of,
+    scrambled,
+    some_occurrences,
+    sorted_distinct,
+    whole,
+)
 from cohortspark.llm.blocks import (
     BLOCK_BYTES,
     answers,
     block_count,
     block_of,
+    by_number,
     in_order,
     item_counts,
     items,
@@ -37,12 +46,12 @@ from cohortspark.llm.corpus import freeing_shuffles, texts
 from cohortspark.llm.mixture import context_buckets, learn_weights
 from cohortspark.sources.scratch import Scratch, materialise
 
-# A block holds documents of one role, which is the remainder of its number.
+# A block holds documents of one role.
 _ROLES = _RETAINED, _DELETED, _UNSEEN = range(3)
 
 _COUNTS = """
-    block long, shard long, total array<long>, retained array<long>,
-    n_distinct long, n_total long
+    block int, shard int, total array<long>, retained array<long>,
+    role int, n_distinct long, n_total long
 """
 _EVENTS = "bucket long, count long, estimates array<double>"
 _SCORES = """
@@ -96,19 +105,18 @@ def score_documents(
     found = rows.groupBy("role").agg(F.count("*"), text_bytes()).collect()
     sizes = dict.fromkeys(_ROLES, (0, 0)) | {role: size for role, *size in found}
     blocks = [block_count(spark, sizes[role][1], block_bytes) for role in _ROLES]
-    block = block_of(F.lit(blocks)[F.col("role")]) * len(_ROLES) + F.col("role")
-    rows = rows.withColumn("block", block)
+    first, own = (F.lit(listed)[F.col("role")] for listed in (offsets_of(blocks).tolist(), blocks))
+    rows, shards = rows.withColumn("block", first + block_of(own)), sum(blocks)
 
     with freeing_shuffles(spark), Scratch(spark) as scratch:
-        counts = _look_up(rows, order, sum(blocks))
-        for lower in range(order - 1, 0, -1):
-            counts = counts.union(_look_up(rows, lower, sum(blocks)))
+        # The highest order has the largest shuffle, so it runs before any counts take up disk.
+        counts = reduce(DataFrame.union, [_look_up(rows, n, shards) for n in range(order, 0, -1)])
         training, retained = _corpus_sizes(counts, sizes[_RETAINED][0], sizes[_DELETED][0])
         events = _with_counts(
-            rows.where(F.col("role") == _DELETED),
+            rows.where(_has_role(_DELETED)),
             counts.where(_has_role(_DELETED)).withColumnRenamed("retained", "count"),
             lambda block, received: block.held_out_events(received, order, retained),
-            sum(blocks),
+            shards,
             _EVENTS,
         )
         weights = learn_weights(scratch.materialise(events), order)
@@ -116,40 +124,42 @@ def score_documents(
         rows,
         counts.withColumnRenamed("total", "count"),
         lambda block, received: block.scores(received, order, training, weights),
-        sum(blocks),
+        shards,
         _SCORES,
     )
     return ScoredCorpus(scores, training, weights)
 
 
 def _has_role(role: int) -> Column:
-    return F.col("block") % len(_ROLES) == role
+    return F.col("role") == role
 
 
 def _look_up(rows: DataFrame, order: int, shards: int) -> DataFrame:
     """The training counts of every block's distinct n-grams of one order."""
     key = "binary" if order == 1 else "long"
-    asked = rows.groupBy("block").applyInArrow(
+    asked = by_number(rows, "block", shards).applyInArrow(
         lambda documents: _Block(documents, shards).questions(order),
-        f"block long, shard long, key array<{key}>, count array<int>",
+        f"role int, block int, shard int, key array<{key}>, count array<int>",
     )
-    counts = materialise(asked.groupBy("shard").applyInArrow(_sum_counts, _COUNTS))
+    counts = materialise(by_number(asked, "shard", shards).applyInArrow(_sum_counts, _COUNTS))
     return counts.withColumn("order", F.lit(order))
 
 
 def _sum_counts(asked: pa.Table) -> pa.Table:
     """Each key's count with and without the deleted documents, and each row's share of the sums."""
-    _, places = distinct(items(asked, "key"))
-    lengths, roles = item_counts(asked), asked["block"].to_numpy() % len(_ROLES)
+    keys = items(asked, "key")
+    _, places = (sorted_distinct if pa.types.is_integer(keys.type) else distinct)(keys)
+    lengths, roles = item_counts(asked), asked["role"].to_numpy()
     counts = items(asked, "count").to_numpy() * np.repeat(roles != _UNSEEN, lengths)
     is_deleted = np.repeat(roles == _DELETED, lengths)
     total, retained = totals(places, counts), totals(places, counts * ~is_deleted)
 
     is_new = np.zeros(len(places), np.int64)
-    is_new[first_occurrences(places)] = total > 0
+    is_new[some_occurrences(places)] = total > 0
     starts = offsets_of(lengths)[:-1]
     return (
         replies(asked, total=total[places], retained=retained[places] * is_deleted)
+        .append_column("role", asked["role"])
         .append_column("n_distinct", [np.add.reduceat(is_new, starts)])
         .append_column("n_total", [np.add.reduceat(counts, starts, dtype=np.int64)])
     )
@@ -168,9 +178,9 @@ def _corpus_sizes(counts: DataFrame, retained: int, deleted: int) -> tuple[Corpu
 
 
 def _with_counts(rows: DataFrame, counts: DataFrame, work, shards: int, schema: str) -> DataFrame:
-    received = counts.select("block", "shard", "order", "count").groupBy("block")
+    received = by_number(counts.select("block", "shard", "order", "count"), "block", shards)
     return (
-        rows.groupBy("block")
+        by_number(rows, "block", shards)
         .cogroup(received)
         .applyInArrow(lambda documents, found: work(_Block(documents, shards), found), schema)
     )
@@ -182,7 +192,7 @@ class _Block:
     def __init__(self, documents: pa.Table, shards: int):
         documents = in_order(documents)
         self._number, self._shards = documents["block"][0].as_py(), shards
-        self._doc_ids = documents["doc_id"]
+        self._role, self._doc_ids = documents["role"][0], documents["doc_id"]
         # After a closing space, splitting leaves one empty word. That is the end token.
         closed = pc.binary_join_element_wise(documents["text"].cast(pa.string()), "", " ")
         tokens = whole(pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(pc.ascii_lower(closed))))
@@ -194,17 +204,19 @@ class _Block:
 
     def questions(self, order: int) -> pa.Table:
         keys, shards, places = self._grams(order)
-        return questions(self._number, shards, key=keys, count=np.bincount(places).astype(np.int32))
+        counts = np.bincount(places).astype(np.int32)
+        asked = questions(self._number, shards, key=keys, count=counts)
+        return asked.add_column(0, "role", pa.repeat(self._role, len(asked)))
 
     def held_out_events(self, received: pa.Table, order: int, size: CorpusSize) -> pa.Table:
         """Each distinct n-gram's bucket, number of occurrences and estimates."""
         buckets, estimates = self._estimates(self._counts(received, order), size)
         *_, places = self._grams(order)
-        firsts = first_occurrences(places)
-        flat = np.column_stack([estimate[firsts] for estimate in estimates]).ravel()
+        chosen = some_occurrences(places)
+        flat = np.column_stack([estimate[chosen] for estimate in estimates]).ravel()
         lists = pa.FixedSizeListArray.from_arrays(flat, order + 1).cast(pa.list_(pa.float64()))
         return pa.table(
-            {"bucket": buckets[firsts], "count": np.bincount(places), "estimates": lists}
+            {"bucket": buckets[chosen], "count": np.bincount(places), "estimates": lists}
         )
 
     def scores(
@@ -217,7 +229,7 @@ class _Block:
         return pa.table(
             {
                 "doc_id": self._doc_ids,
-                "trained": np.full(len(self._starts), self._number % len(_ROLES) != _UNSEEN),
+                "trained": np.full(len(self._starts), self._role.as_py() != _UNSEEN),
                 "n_tokens": self._lengths,
                 "n_known": np.add.reduceat(counts[0] > 0, self._starts, dtype=np.int64),
                 "base_score": np.add.reduceat(np.log10(add_one), self._starts),
@@ -232,7 +244,7 @@ class _Block:
         prints = hashes = self._word_hashes[self._word_of]
         for _ in range(order - 1):
             prints = scrambled(self._previous(prints, at_start=1)) + hashes
-        keys, places = distinct(prints.view(np.int64))
+        keys, places = sorted_distinct(pa.array(prints.view(np.int64)))
         return keys, keys.to_numpy().view(np.uint64) % self._shards, places
 
     def _counts(self, received: pa.Table, order: int) -> list[np.ndarray]:
