@@ -188,7 +188,9 @@ def _converged_fills(
     blocks = checkpoint(_packed(units, key, named, trainer, settings.seed))
 
     n_gaps, moved, previous_change = sum(p.n_missing for p in profiles), 0.0, math.inf
-    for sweep in range(1, settings.max_sweeps + 1 if len(profiles) > 1 else 0):
+    # A lone variable has no predictors, and keeps its mean.
+    sweeps = settings.max_sweeps if len(profiles) > 1 else 0
+    for sweep in range(1, sweeps + 1):
         blocks = _sweep(blocks, profiles, trainer)
         change = blocks.where("crew = 0").agg(F.sum("change")).first()[0] / n_gaps - moved
         log.info("Imputation sweep %d moved the fills by %.4f variances.", sweep, change)
@@ -277,10 +279,9 @@ def _sample(profiles: list[_Profile], latest: dict, place: int, state: dict) ->
 def _refilled(profiles: list[_Profile], latest: dict, batches):
     for batch in batches:
         states = batch.drop_columns(["targets", "keys"]).to_pylist()
-        changed = pa.RecordBatch.from_pylist([_Block(s, profiles, latest).state() for s in states])
-        yield pa.record_batch(
-            dict(zip(batch.column_names + changed.column_names, batch.columns + changed.columns))
-        )
+        changes = [_Block(state, profiles, latest).state() for state in states]
+        columns = {name: batch[name] for name in batch.column_names}
+        yield pa.record_batch(columns | {name: [c[name] for c in changes] for name in changes[0]})
 
 
 class _Block:
