@@ -16,8 +16,8 @@ from cohortspark.llm.corpus import freeing_shuffles, texts
 from cohortspark.operators.crowding import salted_join
 from cohortspark.sources.scratch import Scratch, materialise
 
-# Anything but ASCII punctuation, white space and control characters, once A-Z is lower-cased.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# ASCII letters and digits, and all other scripts. Java matches this far faster than negated ranges.
+WORD = r"[\p{Alnum}\P{ASCII}]+"
 
 # Tables made from the benchmark are broadcast up to this size, and joined by salted shuffle beyond.
 MAX_BROADCAST_BYTES = 64 << 20
@@ -112,7 +112,7 @@ def _prefixes(tokens: DataFrame, corpus: DataFrame, max_broadcast_bytes: int) ->
     wanted = tokens.select("shingle").distinct()
     if _fits(wanted, max_broadcast_bytes):
         corpus = corpus.join(F.broadcast(wanted), "shingle", "semi")
-    by_rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "shingle", "offset")
+    by_rarity = Window.partitionBy("window").orderBy("count", "shingle", "offset")
     return (
         salted_join(tokens, corpus.groupBy("shingle").count(), "shingle", "left")
         .withColumn("rank", F.row_number().over(by_rarity))

@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from cohortspark.llm.decontamination import WORD, find_contamination
+from cohortspark.llm.decontamination import find_contamination
 from cohortspark.llm.queries import benchmark_overlap
 from cohortspark.llm.statements import BENCHMARK_OVERLAP_SQL
 from cohortspark.session import small_table
@@ -33,6 +33,7 @@ ROWS = odd_rows() + [
     (6, "SHORT_item émigré short"),
     (6, "Émigré, an item without any ID"),
     (7, "echo " * 300),
+    (8, "x".join(map(chr, range(300)))),
     (None, " ".join(QUESTION)),
 ]
 
@@ -43,7 +44,7 @@ def benchmark(spark, items):
 
 def by_brute_force(rows, items, containment: float = 1.0) -> list[tuple]:
     def words(text):
-        return re.findall(WORD, ascii_lower(text or ""))
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text or ""))
 
     def occurs(window, span) -> bool:
         same = [window[i : i + 3] == span[i : i + 3] for i in range(max(len(window) - 2, 1))]
