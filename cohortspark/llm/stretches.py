@@ -19,6 +19,7 @@ from cohortspark.llm.arrays import (
     offsets_of,
     owners,
     ranges,
+    run_offsets,
     scrambled,
 )
 
@@ -66,6 +67,30 @@ class Collapsed:
         return np.where(is_copy, (1 << self._all.windows) - 1, masks_of_firsts[self._places])
 
 
+class Candidates:
+    """The ``stretches`` of a block that might repeat, and the distinct pieces ``sent`` for them.
+
+    Those with a crowded anchor are cut into single windows, each with a hash as its new anchor.
+    """
+
+    def __init__(self, stretches: Stretches, crowded: np.ndarray, data: np.ndarray, length: int):
+        self.stretches = stretches
+        self._distinct = Collapsed(stretches, data, length)
+        firsts = self._distinct.firsts
+        is_crowded = np.isin(firsts.anchor, crowded)
+        pieces, self._parent = firsts.split(np.where(is_crowded, 1, firsts.windows))
+        alone = is_crowded[self._parent]
+        pieces.anchor[alone] = _window_hashes(data, pieces.start[alone], length)
+        self._first_window = pieces.start - firsts.start[self._parent]
+        self.sent = Collapsed(pieces, data, length)
+
+    def masks(self, masks_of_sent: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+        """For every stretch, a bit per window that a smaller document also has."""
+        of_pieces = self.sent.repeated_windows(masks_of_sent, doc_ids) << self._first_window
+        of_distinct = np.bitwise_or.reduceat(of_pieces, run_offsets(self._parent)[:-1])
+        return self._distinct.repeated_windows(of_distinct, doc_ids)
+
+
 def find_stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> Stretches:
     """Stretches that hold every window of ``length`` bytes of every text exactly once."""
     positions = max(len(data) - length + 1, 0)
@@ -86,7 +111,7 @@ def find_stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> Stretc
     return runs.take(start < limits[row]).split(min(MAX_WINDOWS, length))[0]
 
 
-def window_hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+def _window_hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """A hash of all the bytes of each window."""
     hashes = np.zeros(len(starts), np.uint64)
     for offset in range(length):

@@ -21,19 +21,20 @@ from cohortspark.llm.arrays import (
     binary_array,
     bit_length,
     cuts,
-    distinct,
     flat_bytes,
     list_array,
     offsets_of,
     owners,
     ranges,
     run_offsets,
+    sorted_distinct,
 )
 from cohortspark.llm.blocks import (
     BLOCK_BYTES,
     answers,
     block_count,
     block_of,
+    by_number,
     in_order,
     items,
     questions,
@@ -42,7 +43,7 @@ from cohortspark.llm.blocks import (
     totals,
 )
 from cohortspark.llm.corpus import freeing_shuffles, texts
-from cohortspark.llm.stretches import Collapsed, find_stretches, window_hashes
+from cohortspark.llm.stretches import Candidates, find_stretches
 from cohortspark.llm.suffix_sort import deep_shallow_sort
 from cohortspark.sources.scratch import materialise
 
@@ -51,9 +52,9 @@ CROWDED_STRETCHES = 10_000
 
 _STRETCHES_PER_SORT = 4096
 
-_ANCHORS = "block long, shard long, anchor array<int>, count array<int>"
-_STRETCHES = "block long, shard long, anchor array<int>, doc_id array<long>, text array<binary>"
-_REPLIES = "block long, shard long, value array<long>"
+_ANCHORS = "block int, shard int, anchor array<int>, count array<int>"
+_STRETCHES = "block int, shard int, anchor array<int>, doc_id array<long>, text array<binary>"
+_REPLIES = "block int, shard int, value array<long>"
 _RESULT = """
     doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>,
     kept binary
@@ -80,22 +81,21 @@ def remove_repeated_substrings(
         raise ValueError("min_bytes must be positive.")
     spark, rows = docs.sparkSession, texts(docs)
     count = block_count(spark, rows.select(text_bytes()).first()[0], block_bytes)
-    by_block = rows.withColumn("block", block_of(count)).groupBy("block")
+    by_block, by_shard = (partial(by_number, column=c, count=count) for c in ("block", "shard"))
+    blocks = by_block(rows.withColumn("block", block_of(count)))
     block = partial(_Block, length=min_bytes, shards=count, crowded=crowded_stretches)
 
     with freeing_shuffles(spark):
-        anchors = by_block.applyInArrow(lambda documents: block(documents).anchors(), _ANCHORS)
-        counts = materialise(anchors.groupBy("shard").applyInArrow(_count_anchors, _REPLIES))
-        stretches = by_block.cogroup(counts.groupBy("block")).applyInArrow(
+        anchors = blocks.applyInArrow(lambda documents: block(documents).anchors(), _ANCHORS)
+        counts = materialise(by_shard(anchors).applyInArrow(_count_anchors, _REPLIES))
+        stretches = blocks.cogroup(by_block(counts)).applyInArrow(
             lambda documents, received: block(documents).shared_stretches(received), _STRETCHES
         )
         masks = materialise(
-            stretches.groupBy("shard").applyInArrow(
-                lambda asked: _find_repeats(asked, min_bytes), _REPLIES
-            )
+            by_shard(stretches).applyInArrow(lambda rows: _find_repeats(rows, min_bytes), _REPLIES)
         )
     both = counts.withColumn("is_mask", F.lit(False)).union(masks.select("*", F.lit(True)))
-    return by_block.cogroup(both.groupBy("block")).applyInArrow(
+    return blocks.cogroup(by_block(both)).applyInArrow(
         lambda documents, received: block(documents).without_repeats(received), _RESULT
     )
 
@@ -110,7 +110,7 @@ class _Block:
         self._doc_ids = documents["doc_id"].to_numpy()
         self._data, self._offsets = flat_bytes(documents["text"])
         self._stretches = find_stretches(self._data, self._offsets, length)
-        anchors, self._anchor_of = distinct(self._stretches.anchor)
+        anchors, self._anchor_of = sorted_distinct(pa.array(self._stretches.anchor))
         self._anchors = anchors.to_numpy()
 
     def anchors(self) -> pa.Table:
@@ -118,33 +118,25 @@ class _Block:
         return self._ask(self._anchors, count=counts)
 
     def shared_stretches(self, counts: pa.Table) -> pa.Table:
-        *_, sent = self._candidates(counts)
+        sent = self._candidates(counts).sent
         return self._ask(sent.firsts.anchor, doc_id=self._doc_ids[sent.firsts.row], text=sent.texts)
 
     def without_repeats(self, received: pa.Table) -> pa.Table:
         is_mask = received["is_mask"].to_numpy()
-        shared, unique, pieces, parent, sent = self._candidates(received.filter(~is_mask))
-        masks = answers(received.filter(is_mask), self._shard_of(sent.firsts.anchor), "value")
-        masks = sent.repeated_windows(masks, self._doc_ids)
-        masks <<= pieces.start - unique.firsts.start[parent]
-        masks = np.bitwise_or.reduceat(masks, run_offsets(parent)[:-1])
-        masks = unique.repeated_windows(masks, self._doc_ids)
+        candidates = self._candidates(received.filter(~is_mask))
+        shards = self._shard_of(candidates.sent.firsts.anchor)
+        masks = candidates.masks(answers(received.filter(is_mask), shards, "value"), self._doc_ids)
 
         # The windows of a stretch all overlap, so its first and last repeated ones cover the rest.
-        hit, masks = shared.take(masks != 0), masks[masks != 0]
+        hit, masks = candidates.stretches.take(masks != 0), masks[masks != 0]
         starts = hit.start + bit_length(masks & -masks) - 1
         return self._cut(hit.row, starts, hit.start + bit_length(masks) - 1 + self._length)
 
-    def _candidates(self, counts: pa.Table) -> tuple:
-        """The steps from the stretches that might repeat to the distinct pieces that are sent."""
+    def _candidates(self, counts: pa.Table) -> Candidates:
         in_corpus = answers(counts, self._shard_of(self._anchors), "value")
         shared = self._stretches.take(in_corpus[self._anchor_of] > 1)
-        unique = Collapsed(shared, self._data, self._length)
-        crowded = np.isin(unique.firsts.anchor, self._anchors[in_corpus > self._crowded])
-        pieces, parent = unique.firsts.split(np.where(crowded, 1, unique.firsts.windows))
-        alone = crowded[parent]
-        pieces.anchor[alone] = window_hashes(self._data, pieces.start[alone], self._length)
-        return shared, unique, pieces, parent, Collapsed(pieces, self._data, self._length)
+        crowded = self._anchors[in_corpus > self._crowded]
+        return Candidates(shared, crowded, self._data, self._length)
 
     def _cut(self, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
         """Merge ascending byte ranges that touch, and take them out of the texts."""
@@ -177,7 +169,7 @@ class _Block:
 
 
 def _count_anchors(asked: pa.Table) -> pa.Table:
-    _, places = distinct(items(asked, "anchor"))
+    _, places = sorted_distinct(items(asked, "anchor"))
     return replies(asked, value=totals(places, items(asked, "count").to_numpy())[places])
 
 
