@@ -124,9 +124,17 @@ class NewtonSearch:
 
 
 def _inverse(information: np.ndarray) -> np.ndarray:
+    """By the sweep operator. LAPACK's threads can stall for minutes on a busy machine."""
     root = np.sqrt(np.maximum(information.diagonal(), 1e-100))
     scale = np.outer(root, root)
-    return np.linalg.inv(information / scale + _RIDGE * np.eye(len(root))) / scale
+    swept = information / scale + _RIDGE * np.eye(len(root))
+    for term in range(len(root)):
+        pivot = max(swept[term, term], _RIDGE)
+        ratios = swept[term] / pivot
+        swept -= np.outer(swept[term], ratios)
+        swept[term] = swept[:, term] = ratios
+        swept[term, term] = -1 / pivot
+    return -swept / scale
 
 
 def _independent_terms(information: np.ndarray, min_pivots: np.ndarray) -> list[int]:
