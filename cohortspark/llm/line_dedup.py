@@ -10,11 +10,13 @@ filters, and a cleaned text comes with the lines that it lost.
 
 import hashlib
 import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Self
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,7 +74,7 @@ class LineIndex:
     references: DataFrame
     counts: DataFrame
     filters: DataFrame
-    shards: int = 1
+    shards: int = 8
     n_frequent: int = 0
 
     @classmethod
@@ -112,9 +114,10 @@ class LineIndex:
         """Take out the documents with these ``doc_id``. Ids that are not present are ignored."""
         return self._with_entries(self._reversals(docs))
 
-    def frequent_keys(self) -> DataFrame:
+    def frequent_keys(self, among: DataFrame | None = None) -> DataFrame:
         """The ``key`` of each line that goes, with its exact ``count`` of documents."""
-        return _summed(self.counts, "key").where(F.col("count") >= self.rule.min_documents)
+        counts = self.counts if among is None else self.counts.join(among, "key", "semi")
+        return _summed(counts, "key").where(F.col("count") >= self.rule.min_documents)
 
     def deduplicate(
         self, docs: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
@@ -125,9 +128,9 @@ class LineIndex:
         before; the ``dropped`` lines with their positions from 0; and the ``original`` row as a
         struct. A null or empty text is one empty line.
         """
-        suspects = self._filter_hits(self._keys_of(docs), max_broadcast_bytes)
-        frequent = self.frequent_keys()
-        confirmed = salted_join(suspects, frequent.select("key"), "key", counts=frequent)
+        suspects = materialise(self._filter_hits(docs, max_broadcast_bytes))
+        frequent = self.frequent_keys(among=suspects.select("key").distinct())
+        confirmed = salted_join(suspects, frequent.select("key"), "key")
         to_drop = confirmed.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
         rule = self.rule
 
@@ -148,7 +151,7 @@ class LineIndex:
         return texts(docs).mapInArrow(partial(_line_keys, rule=self.rule), _REFERENCES)
 
     def _shard(self) -> Column:
-        return F.pmod(F.xxhash64("key"), self.shards).alias("shard")
+        return (F.crc32("key") % self.shards).alias("shard")
 
     def _reversals(self, docs: DataFrame) -> DataFrame:
         """The entries that cancel all references of these documents."""
@@ -192,17 +195,18 @@ class LineIndex:
         filters = by_shard.cogroup(self.filters.groupBy("shard")).applyInArrow(_update, _FILTERS)
         return replace(self, filters=materialise(filters))
 
-    def _filter_hits(self, lines: DataFrame, max_broadcast_bytes: int) -> DataFrame:
+    def _filter_hits(self, docs: DataFrame, max_broadcast_bytes: int) -> DataFrame:
         """The lines that the filter of their shard might contain."""
-        lines = lines.select("*", self._shard())
         if self.shards * cuckoo.FILTER_BYTES <= max_broadcast_bytes:
             stored, empty = dict(self.filters.collect()), bytes(cuckoo.FILTER_BYTES)
             slots = b"".join(stored.get(shard, empty) for shard in range(self.shards))
-            shared = lines.sparkSession.sparkContext.broadcast(slots)
-            return lines.mapInArrow(lambda rows: _probe_all(rows, shared.value), _REFERENCES)
+            shared, rule = docs.sparkSession.sparkContext.broadcast(slots), self.rule
+            return texts(docs).mapInArrow(
+                lambda batches: _probe_all(_line_keys(batches, rule), shared.value), _REFERENCES
+            )
 
         # A shard's lines are split into parts of bounded size, also if they are all the same line.
-        lines = materialise(lines)
+        lines = materialise(self._keys_of(docs).select("*", self._shard()))
         parts = math.ceil((lines.count() + 1) / (self.shards * _LINES_PER_PROBE))
         every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1)))
         return (
@@ -253,9 +257,10 @@ def _update(group: tuple, crossings: pa.Table, stored: pa.Table) -> pa.Table:
 
 
 def _probe_all(batches: Iterator[pa.RecordBatch], slots: bytes) -> Iterator[pa.RecordBatch]:
+    filters, shards = CuckooFilters(slots), len(slots) // cuckoo.FILTER_BYTES
     for lines in batches:
-        hits = CuckooFilters(slots).might_contain(lines["key"], lines["shard"].to_numpy())
-        yield lines.select(["doc_id", "key"]).filter(hits)
+        checksums = np.fromiter(map(zlib.crc32, lines["key"].to_pylist()), np.int64)
+        yield lines.filter(filters.might_contain(lines["key"], checksums % shards))
 
 
 def _probe_shard(lines: pa.Table, stored: pa.Table) -> pa.Table:

@@ -42,6 +42,10 @@ def assert_cleans(spark, index: LineIndex, indexed, **options) -> None:
     assert_rows(found.select("doc_id", "text", "n_lines"), by_brute_force(indexed, ROWS))
 
 
+def filled_filters(index: LineIndex) -> dict[int, bytes]:
+    return {shard: slots for shard, slots in index.filters.collect() if any(slots)}
+
+
 @pytest.fixture(scope="module")
 def index(spark):
     return LineIndex.empty(spark, RULE).insert(documents(spark, ROWS))
@@ -81,7 +85,7 @@ def test_updates_equal_a_fresh_index_and_can_be_undone(spark, index, tmp_path):
     undone = LineIndex.load(spark, str(tmp_path / "index"))
     undone = undone.delete(documents(spark, [(6, None), (77, None)]))
     undone = undone.insert(documents(spark, [row for row in ROWS if row[0] in (3, 4)]))
-    assert undone.filters.collect() == index.filters.collect()
+    assert filled_filters(undone) == filled_filters(index)
     assert_cleans(spark, undone, ROWS)
 
 
@@ -90,10 +94,10 @@ def test_a_filter_hit_alone_drops_nothing(spark, index):
 
 
 def test_filters_are_resharded_as_they_fill(spark, monkeypatch):
-    monkeypatch.setattr(cuckoo, "CAPACITY", 10)
+    monkeypatch.setattr(cuckoo, "CAPACITY", 3)
     rows = [(i, "\n".join(f"line {n}" for n in range(i, i + 30))) for i in range(6)]
     index = LineIndex.empty(spark, RULE).insert(documents(spark, rows))
-    assert index.shards > 3
+    assert index.shards > LineIndex.shards
     for limit in (1 << 25, 0):
         found = index.deduplicate(documents(spark, rows), limit).select("doc_id", "text", "n_lines")
         assert_rows(found, by_brute_force(rows, rows))
