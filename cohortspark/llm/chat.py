@@ -80,6 +80,17 @@ def prefix_target_examples(
     Repeated rows are repeated turns, and rows without a ``conv_id`` take no part. A conversation is
     gathered only because its last example is all of it: it must fit in one Spark string.
     """
+    short, long = short_and_long_examples(turns, template, trainable_role, keep_unanswered)
+    return short.union(long)
+
+
+def short_and_long_examples(
+    turns: DataFrame, template: ChatTemplate, trainable_role: str, keep_unanswered: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The two parts of ``prefix_target_examples``, for callers that group by conversation next.
+
+    The examples of short conversations are still partitioned that way, and need no second shuffle.
+    """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", role, text)))
     gathered = turns.where(F.isnotnull("conv_id")).groupBy("conv_id").agg(in_order.alias("all"))
@@ -94,24 +105,27 @@ def prefix_target_examples(
     conversations = gathered.withColumns(
         {"rendered": rendered, "endings": F.array_compact(F.transform("all", ending))}
     )
-    examples = (
-        _in_parts(conversations, is_long=F.size("all") > _EXAMPLES_PER_PART)
-        .select("conv_id", "rendered", F.inline("endings"))
-        .withColumn("text", F.array_join(F.slice("rendered", 1, F.col("n_turns")), ""))
-        .withColumn("loss_end", F.length("text") - len(template.end))
-        .withColumn("loss_start", F.col("loss_end") - F.col("target"))
-    )
-    return examples.select("conv_id", "n_turns", "is_whole", "text", "loss_start", "loss_end")
+    is_long = F.size("all") > _EXAMPLES_PER_PART
+    short, long = conversations.where(~is_long), _in_parts(conversations.where(is_long))
+    return _expanded(short, template), _expanded(long, template)
 
 
-def _in_parts(conversations: DataFrame, is_long: Column) -> DataFrame:
-    """Leave short conversations where they are, and deal out the ``endings`` of long ones."""
+def _in_parts(conversations: DataFrame) -> DataFrame:
+    """Deal out the ``endings`` of conversations, each part with the turns that it needs."""
     firsts = F.sequence(F.lit(1), F.size("endings") + 1, F.lit(_EXAMPLES_PER_PART))
-    parts = (
-        conversations.where(is_long)
-        .select("conv_id", "rendered", "endings", F.explode(firsts).alias("first"))
+    return (
+        conversations.select("conv_id", "rendered", "endings", F.explode(firsts).alias("first"))
         .withColumn("endings", F.slice("endings", F.col("first"), _EXAMPLES_PER_PART))
+        .withColumn("rendered", F.slice("rendered", 1, F.array_max("endings.n_turns")))
         .repartition("conv_id", "first")
-        .drop("first")
     )
-    return conversations.where(~is_long).select(parts.columns).union(parts)
+
+
+def _expanded(conversations: DataFrame, template: ChatTemplate) -> DataFrame:
+    return (
+        conversations.select("conv_id", "rendered", F.inline("endings"))
+        .withColumn("text", F.array_join(F.slice("rendered", 1, F.col("n_turns")), ""))
+        .withColumn("loss_end", F.length("text") - len(template.end))
+        .withColumn("loss_start", F.col("loss_end") - F.col("target"))
+        .select("conv_id", "n_turns", "is_whole", "text", "loss_start", "loss_end")
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.llm import bpe
 from cohortspark.llm.bpe_vocabulary import Vocabulary
-from cohortspark.llm.chat import ChatTemplate, prefix_target_examples, trainable_text
+from cohortspark.llm.chat import ChatTemplate, short_and_long_examples, trainable_text
 from cohortspark.llm.corpus import id_fold, read_table
 from cohortspark.llm.decontamination import find_contamination
 from cohortspark.llm.language_model import score_documents
@@ -26,7 +26,7 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 
 
 def judge_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Scores and verdicts, from a model that never saw the labels of the ``held_out`` fifth."""
+    """Scores and decisions, from a model that never saw the labels of the ``held_out`` fifth."""
     held_out = id_fold(5) == 0
     scored = fit_toxicity(docs, labels.where(~held_out)).score(docs)
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
@@ -46,6 +46,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Format conversations, and read their turns and trainable text back from the examples."""
+    short, long = short_and_long_examples(turns, template, "assistant", keep_unanswered=True)
+    return _read_back(short, template).union(_read_back(long, template))
+
+
+def _read_back(examples: DataFrame, template: ChatTemplate) -> DataFrame:
     lines = F.transform(
         template.parse(F.col("text")),
         lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")),
@@ -54,7 +59,7 @@ def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
         F.size(lines).cast("long").alias("n_turns"),
         F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
     )
-    read_back = prefix_target_examples(turns, template, keep_unanswered=True).select(
+    read_back = examples.select(
         "conv_id",
         F.when(F.col("is_whole"), whole).alias("whole"),
         F.struct("n_turns", trainable_text().alias("text")).alias("target"),
