@@ -55,10 +55,11 @@ class ForestTrainer:
     def _grower(self, forest: list[Tree], sample_of) -> Callable:
         def grow(batches):
             for tree, bag in self._bags(batches, forest, sample_of):
-                for _ in range(self.depth):
-                    tree = tree.deepened(bag.histogram(), self.min_leaf)
-                    bag.follow(tree)
-                yield _as_row(tree)
+                histogram = bag.histogram()
+                for _ in range(self.depth - 1):
+                    tree = tree.deepened(histogram, self.min_leaf)
+                    histogram = bag.follow(tree, histogram)
+                yield _as_row(tree.deepened(histogram, self.min_leaf))
 
         return grow
 

@@ -92,20 +92,32 @@ class Bag:
         self._addends = weights[drawn] * np.stack([np.ones(len(drawn)), sample.targets[drawn]])
         self._leaves, self._n_leaves = tree.leaves_of(self._bins), len(tree.means)
 
-    def histogram(self) -> np.ndarray:
+    def histogram(self, rows: np.ndarray | None = None) -> np.ndarray:
         """The total weight, then the weighted sum of targets, by leaf, predictor and cell."""
-        sums = np.empty((2, len(self._cells), self._n_leaves * _CELLS), np.int64)
-        firsts = self._leaves * _CELLS
-        for predictor, cells in enumerate(self._cells):
+        leaves, all_cells, all_addends = (
+            array if rows is None else array.take(rows, axis=-1)
+            for array in (self._leaves, self._cells, self._addends)
+        )
+        sums = np.empty((2, len(all_cells), self._n_leaves * _CELLS), np.int64)
+        firsts = leaves * _CELLS
+        for predictor, cells in enumerate(all_cells):
             places = firsts + cells
-            for kind, addends in enumerate(self._addends):
+            for kind, addends in enumerate(all_addends):
                 sums[kind, predictor] = np.bincount(places, addends, sums.shape[2])
         return sums.reshape(2, -1, self._n_leaves, _CELLS).swapaxes(1, 2)
 
-    def follow(self, deeper: Tree) -> None:
-        """Move the rows down to the level that the tree has just gained."""
+    def follow(self, deeper: Tree, parents: np.ndarray) -> np.ndarray:
+        """Move the rows down to the level that the tree has just gained, and give its histogram.
+
+        Of two siblings only the smaller is counted. The other is the rest of their parent.
+        """
         self._leaves = deeper.descend(self._bins, self._leaves, self._n_leaves.bit_length() - 1)
         self._n_leaves *= 2
+        sizes = np.bincount(self._leaves, minlength=self._n_leaves).reshape(-1, 2)
+        smaller = 2 * np.arange(len(sizes)) + sizes.argmin(axis=1)
+        histogram = self.histogram(np.flatnonzero(smaller[self._leaves // 2] == self._leaves))
+        histogram[:, smaller ^ 1] = parents - histogram[:, smaller]
+        return histogram
 
 
 def _bootstrap_weights(hashes: np.ndarray, tree: int) -> np.ndarray:
