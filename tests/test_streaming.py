@@ -95,7 +95,8 @@ def test_funnel_ends_as_in_the_batch_study(run_interrupted, messy_data):
 
 def test_a_stay_enters_the_funnel_and_a_late_assessment_takes_it_out(spark, tmp_path):
     hospital, feed = Hospital(), tmp_path / "feed"
-    hospital.stay(1, assessed=False)
+    for stay in range(20):
+        hospital.stay(stay, assessed=False)
     feed.mkdir()
     live = LiveStudy(Study.open(spark, hospital.write(tmp_path / "source")), TableStore(spark))
     for hours, stage, cohort_size in [(30, 0, 1), (3, 2, 0)]:
@@ -104,6 +105,8 @@ def test_a_stay_enters_the_funnel_and_a_late_assessment_takes_it_out(spark, tmp_
         pq.write_table(delivery.table("kdigo_stages"), feed / f"{hours}.parquet")
         live.track_funnel(read_feed(spark, "kdigo_stages", str(feed))).awaitTermination()
         assert live.read(stays.FUNNEL).where("step = 7").first().n_remaining == cohort_size
+    written = [spark.read.parquet(folder).count() for folder in live.store.locations(stays.FLAGS)]
+    assert written == [20, 1, 1]
 
 
 def test_a_batch_meets_only_the_stays_that_it_could_belong_to(spark, tmp_path):

@@ -1,10 +1,13 @@
 """The effect analysis on a table that has nothing to do with the built-in study."""
 
+from unittest import mock
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 
+from cohortspark.operators import logistic
 from cohortspark.plans.analysis.units import analyse_units
 from tests import brute_force
 from tests.brute_force import cells, crude
@@ -55,6 +58,12 @@ def test_any_key_treatment_and_outcome(table, accounts):
     assert_rows(analyse_units(table, "account", "called", "churned", COVARIATES), expected, 1e-6)
 
 
+def test_the_adjusted_fit_reuses_the_design_of_the_selection(table):
+    with mock.patch.object(logistic, "RowBlocks", wraps=logistic.RowBlocks) as cached:
+        analyse_units(table, "account", "called", "churned", ["spend"])
+    assert [call.args[2][0] for call in cached.call_args_list] == ["called", "churned"]
+
+
 def test_every_absent_column_is_named(table):
     with pytest.raises(ValueError, match="no columns named id, left, income"):
         analyse_units(table, "id", "called", "left", ["age", "income"])
