@@ -7,12 +7,16 @@ import io
 import re
 import zlib
 from collections.abc import Iterator
-from typing import NamedTuple, Self
+from typing import BinaryIO, NamedTuple, Self
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortspark.sources.files import Folder
+
 VERSION = "WARC/1.1"
 RECORD_END = b"\r\n\r\n"
 
@@ -20,6 +24,7 @@ _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d{1,10})\s*$")
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 _BATCH_BYTES = 4 << 20
+_GZIP_MAGIC = b"\x1f\x8b"
 
 
 class Message(NamedTuple):
@@ -78,10 +83,10 @@ def matches_digest(labelled: str | None, content: bytes) -> bool | None:
     return value.rstrip("=") == base64.b32encode(found).decode().lower().rstrip("=")
 
 
-def split_records(content: bytes) -> Iterator[bytes]:
+def split_records(file: BinaryIO) -> Iterator[bytes]:
     """The records of a plain or gzipped file. Damage comes out as pieces that do not parse."""
-    stream = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
+    stream = io.BufferedReader(file, _BATCH_BYTES)
+    if stream.peek().startswith(_GZIP_MAGIC):
         stream = gzip.GzipFile(fileobj=stream)
     head = bytearray()
     try:
@@ -93,7 +98,7 @@ def split_records(content: bytes) -> Iterator[bytes]:
                 head += line
             elif head:
                 length = head.startswith(b"WARC/") and _CONTENT_LENGTH.search(bytes(head))
-                block = stream.read(int(length[1])) if length else b""
+                block = _read_up_to(stream, int(length[1])) if length else b""
                 is_whole = length and len(block) == int(length[1])
                 yield b"".join([head, line, block, RECORD_END if is_whole else b""])
                 head.clear()
@@ -104,35 +109,81 @@ def split_records(content: bytes) -> Iterator[bytes]:
             yield bytes(head)
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def _read_up_to(stream: BinaryIO, size: int) -> bytes:
+    """Read in pieces, so that a damaged length reserves no memory that the file doesn't fill."""
+    pieces = []
+    while size and (piece := stream.read(min(size, _BATCH_BYTES))):
+        pieces.append(piece)
+        size -= len(piece)
+    return b"".join(pieces)
+
+
+def read_warc(spark: SparkSession, path: str, *, streamed: bool = False) -> DataFrame:
     """The ``file``, ``position`` in it and bytes of every ``record`` under a path or glob.
 
-    One task reads a file, which may have up to 2 GB as stored, and unpacks it as a stream.
+    One task reads a file. By default Spark hands it over whole, from any file system and up to 2 GB
+    as stored. ``streamed`` files may have any size, and take the memory of one record: tasks open
+    them through PyArrow, which must be able to reach that file system from the executors.
     """
 
     def split_files(batches):
         for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                rows, size = [], 0
-                for position, record in enumerate(split_records(content.as_py())):
-                    rows.append({"file": name, "position": position, "record": record})
-                    size += len(record)
-                    if size > _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows)
-                        rows, size = [], 0
-                if rows:
-                    yield pa.RecordBatch.from_pylist(rows)
-
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
+            for row, name in enumerate(batch["path"].to_pylist()):
+                with _opened(name) if streamed else _in_memory(batch["content"][row]) as file:
+                    yield from _record_batches(name, file)
+
+    files = spark.read.format("binaryFile").load(path)
+    files = files.select("path") if streamed else files.select("path", "content")
     return files.mapInArrow(split_files, "file string, position long, record binary")
 
 
-def write_warc(records: DataFrame, folder: str, compression: str = "gzip") -> None:
+def _opened(name: str) -> BinaryIO:
+    """A file by its Hadoop name, which is not escaped and has schemes of its own for S3."""
+    file_system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(name, safe=":/@")))
+    return file_system.open_input_stream(path, compression=None)
+
+
+def _in_memory(content: pa.Scalar) -> BinaryIO:
+    return pa.BufferReader(content.as_buffer())
+
+
+def _record_batches(name: str, file: BinaryIO) -> Iterator[pa.RecordBatch]:
+    rows, size = [], 0
+    for position, record in enumerate(split_records(file)):
+        rows.append({"file": name, "position": position, "record": record})
+        size += len(record)
+        if size > _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(rows)
+            rows, size = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def write_warc(records: DataFrame, folder: str, *, compressed: bool = True) -> None:
     """Write the non-null values of ``record`` to a new folder, as one WARC file per partition.
 
-    Files are compressed whole. They go through Spark's text writer, which passes bytes on unchanged
-    and commits each file only once, whatever tasks are retried.
+    Each record is gzipped on its own, as the standard advises, so that an index can point at it.
+    The files go through Spark's text writer, which passes bytes on unchanged and commits each file
+    only once, whatever tasks are retried. It ends every row with a separator, so the bytes that all
+    rows end with are left for it to write.
     """
-    unterminated = F.substr("record", F.lit(1), F.length("record") - len(RECORD_END))
-    lines = records.where(F.isnotnull("record")).select(unterminated.cast("string"))
-    lines.write.text(folder, compression=compression, lineSep=RECORD_END.decode())
+
+    @F.arrow_udf("binary")
+    def gzipped(plain: pa.Array) -> pa.Array:
+        return pa.array([_gzip_member(record.as_py()) for record in plain], pa.binary())
+
+    rows, ending, suffix = records.where(F.isnotnull("record")), RECORD_END.decode(), ".warc"
+    if compressed:
+        rows, ending, suffix = rows.select(gzipped("record").alias("record")), "\0", ".warc.gz"
+    unterminated = F.substr("record", F.lit(1), F.length("record") - len(ending))
+    rows.select(unterminated.cast("string")).write.text(folder, "none", lineSep=ending)
+    written = Folder(records.sparkSession, folder)
+    for name in written.names("."):
+        if name.endswith(".txt"):
+            written.move(name, name.removesuffix(".txt") + suffix)
+
+
+def _gzip_member(record: bytes) -> bytes:
+    """Gzip that ends in a zero: the top byte of its size or, from 16 MB, of an empty member's."""
+    member = gzip.compress(record, compresslevel=6, mtime=0)
+    return member + gzip.compress(b"", mtime=0) if member[-1] else member

@@ -45,10 +45,10 @@ def build_derivatives(
     Other kinds of record give no rows, and repeated records give repeated rows. A null or damaged
     record gives one row with only a ``problem``. A payload that cannot be unpacked gives its
     metadata row, with a ``problem``. A response without an id gets one made from its bytes.
+    A kept column with the name of a new one is returned with the prefix ``input_``.
     """
     own = StructType.fromDDL(_DERIVATIVES)
-    if clashes := {name.lower() for name in keep}.intersection(own.names):
-        raise ValueError(f"Rename the columns to keep: {', '.join(sorted(clashes))}.")
+    names = _kept_names(keep, own.names)
     layout = to_arrow_schema(own)
 
     def derive_batches(batches):
@@ -61,13 +61,23 @@ def build_derivatives(
                         rows.append(row)
                 kept = [column.take(pa.array(sources, pa.int64())) for column in batch.columns[:-1]]
                 derived = pa.RecordBatch.from_pylist(rows, layout)
-                yield pa.record_batch(kept + derived.columns, names=[*keep, *layout.names])
+                yield pa.record_batch(kept + derived.columns, names=[*names, *layout.names])
 
     raw = F.coalesce(F.col("record").cast("binary"), F.lit(b"")).alias("record")
-    rows = records.select(*keep, raw)
+    rows = records.select(*keep, raw).toDF(*names, "record")
     return rows.mapInArrow(derive_batches, StructType(rows.schema.fields[:-1] + own.fields))
 
 
+def _kept_names(keep: Sequence[str], own: Sequence[str]) -> list[str]:
+    names, taken = [], {*own, *(name.lower() for name in keep)}
+    for name in keep:
+        if name.lower() in own:
+            while name.lower() in taken:
+                name = f"input_{name}"
+        names.append(name)
+    return names
+
+
 def derive(raw: bytes, max_unpacked_bytes: int = MAX_UNPACKED_BYTES) -> Iterator[dict]:
     """The rows of ``build_derivatives`` for one record."""
     try:

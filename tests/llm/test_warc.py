@@ -3,7 +3,10 @@
 import base64
 import gzip
 import hashlib
+import io
 import json
+import tracemalloc
+import zlib
 
 import pytest
 
@@ -38,6 +41,10 @@ def response(body: bytes, *headers: str, **fields: str | None) -> bytes:
     return format_record(stated | {name.replace("_", "-"): v for name, v in fields.items()}, block)
 
 
+def records_of(content: bytes) -> list[bytes]:
+    return list(split_records(io.BytesIO(content)))
+
+
 def converted(raw: bytes) -> str:
     _, conversion = derive(raw)
     return parse_record(conversion["record"]).body.decode()
@@ -109,10 +116,10 @@ def test_files_are_split_whether_plain_packed_or_damaged():
     records = [response(b"a\r\n\r\nWARC/1.1\r\n"), response(b""), response(bytes(range(256)))]
     plain, by_record = b"".join(records), b"".join(map(gzip.compress, records))
     for content in (plain, gzip.compress(plain), by_record):
-        assert list(split_records(content)) == records
-    assert list(split_records(b"junk\r\n" + plain)) == [b"junk\r\n", *records]
+        assert records_of(content) == records
+    assert records_of(b"junk\r\n" + plain) == [b"junk\r\n", *records]
     for cut_short in (plain[:-6], by_record[:-30]):
-        *whole, rest = split_records(cut_short)
+        *whole, rest = records_of(cut_short)
         assert whole == records[:2] and next(derive(rest))["problem"]
 
 
@@ -137,3 +144,52 @@ def test_from_an_archive_to_an_archive_of_derivatives(spark, tmp_path):
     write_warc(build_derivatives(read_warc(spark, str(tmp_path / "crawl"))), str(tmp_path / "new"))
     expected = [(row["record"],) for source in sources for row in derive(source)]
     assert_rows(read_warc(spark, str(tmp_path / "new")).select("record"), expected)
+
+
+def test_kept_columns_give_way_to_the_new_ones(spark):
+    source = response(b"", "Content-Type: image/png")
+    schema = "Problem int, input_problem int, record binary"
+    table = small_table(spark, [(1, 2, source)], schema)
+    (row,) = build_derivatives(table, keep=table.columns).collect()
+    assert (row.input_input_Problem, row.input_problem, row.input_record) == (1, 2, source)
+    assert row.problem is None and row.record_type == "metadata"
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_splitting_takes_the_memory_of_a_record_whatever_lengths_claim(tmp_path, pack):
+    overstated = b"WARC/1.1\r\nContent-Length: 9999999999\r\n\r\nshort"
+    (tmp_path / "crawl").write_bytes(pack(response(bytes(100_000))) * 400 + pack(overstated))
+    tracemalloc.start()
+    with open(tmp_path / "crawl", "rb") as file:
+        count = sum(1 for _ in split_records(file))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == 401 and peak < 16 << 20
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_files_of_any_name_and_packing_are_read(spark, tmp_path, streamed):
+    records = [response(b"one"), response(b"two")]
+    contents = {"é 100%.warc": b"".join(records), "b.gz": gzip.compress(records[0]), "empty": b""}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    found = read_warc(spark, str(tmp_path), streamed=streamed).drop("file")
+    assert_rows(found, [(0, records[0]), (0, records[0]), (1, records[1])])
+
+
+def test_every_written_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    records = [response(bytes(range(256))), response(bytes(1 << 24)), response(b"last")]
+    table = small_table(spark, zip([*records, None]), "record binary").coalesce(1)
+    write_warc(table, str(tmp_path / "packed"))
+    (packed,) = (tmp_path / "packed").glob("*.warc.gz")
+    rest, members = packed.read_bytes(), []
+    while rest:
+        unpacker = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        members.append(unpacker.decompress(rest))
+        assert unpacker.eof
+        rest = unpacker.unused_data
+    assert members == [*records[:2], b"", records[2]]
+
+    write_warc(table, str(tmp_path / "plain"), compressed=False)
+    (plain,) = (tmp_path / "plain").glob("*.warc")
+    assert plain.read_bytes() == b"".join(records)
