@@ -89,22 +89,22 @@ class Bag:
         drawn = np.flatnonzero(weights)
         self._bins = sample.bins.take(drawn, axis=1)
         self._cells = (self._bins + np.uint16(tree.number % _STRIDE)) // _STRIDE
-        self._addends = weights[drawn] * np.stack([np.ones(len(drawn)), sample.targets[drawn]])
+        # Weight and weighted target are the parts of one complex number, so one pass sums both.
+        self._addends = weights[drawn] * (1 + 1j * sample.targets[drawn])
         self._leaves, self._n_leaves = tree.leaves_of(self._bins), len(tree.means)
 
     def histogram(self, rows: np.ndarray | None = None) -> np.ndarray:
         """The total weight, then the weighted sum of targets, by leaf, predictor and cell."""
-        leaves, all_cells, all_addends = (
+        leaves, all_cells, addends = (
             array if rows is None else array.take(rows, axis=-1)
             for array in (self._leaves, self._cells, self._addends)
         )
-        sums = np.empty((2, len(all_cells), self._n_leaves * _CELLS), np.int64)
+        sums = np.zeros((len(all_cells), self._n_leaves * _CELLS), complex)
         firsts = leaves * _CELLS
-        for predictor, cells in enumerate(all_cells):
-            places = firsts + cells
-            for kind, addends in enumerate(all_addends):
-                sums[kind, predictor] = np.bincount(places, addends, sums.shape[2])
-        return sums.reshape(2, -1, self._n_leaves, _CELLS).swapaxes(1, 2)
+        for of_predictor, cells in zip(sums, all_cells):
+            np.add.at(of_predictor, firsts + cells, addends)
+        parts = np.stack([sums.real, sums.imag]).astype(np.int64)
+        return parts.reshape(2, -1, self._n_leaves, _CELLS).swapaxes(1, 2)
 
     def follow(self, deeper: Tree, parents: np.ndarray) -> np.ndarray:
         """Move the rows down to the level that the tree has just gained, and give its histogram.
