@@ -6,6 +6,8 @@ their names. Rows without a ``doc_id`` go, a null text counts as empty, and an e
 """
 
 import argparse
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +19,11 @@ from cohortspark.llm.line_dedup import deduplicate_lines
 from cohortspark.llm.queries import judge_toxicity, production_vocabulary
 from cohortspark.llm.simhash import near_duplicate_groups
 from cohortspark.session import create_session
+from cohortspark.sources.files import Folder
 from cohortspark.sources.scratch import Scratch, new_scratch_folder, scratch_scope
+from cohortspark.sources.tables import Sources
+
+INPUTS = ("documents", "labels", "benchmark")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,27 +77,50 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. Only the last one's table is kept.
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, work: str | None = None
+) -> DataFrame:
+    """Apply all stages to ``documents``, and return the last one's table.
 
-    It goes to the new folder ``output``; by default, to one under ``spark.checkpoint.dir``.
+    It goes to the new folder ``output``; by default, to one under ``spark.checkpoint.dir``. Each
+    earlier table is freed once the next is written, unless a ``work`` folder is named to keep them.
+    A stopped run then goes on after its last finished stage, as long as no input file has changed.
     """
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
     output, previous = output or new_scratch_folder(spark, "table"), Scratch(spark)
-    for _, stage in filters:
-        current = Scratch(spark)
+    kept = work and _folder_for_inputs(spark, sf_dir, work)
+    for name, stage in filters:
+        current, build = Scratch(spark), partial(stage, spark, docs, sf_dir)
         with previous, scratch_scope(spark), freeing_shuffles(spark):
-            docs = current.materialise(stage(spark, docs, sf_dir))
+            docs = _built_once(spark, kept, name, build) if kept else current.materialise(build())
         previous = current
     with previous:
         last(spark, docs, sf_dir).write.parquet(output)
     return spark.read.parquet(output)
 
 
+def _folder_for_inputs(spark: SparkSession, sf_dir: str, work: str) -> Folder:
+    version = Sources.from_folder(spark, sf_dir).version(INPUTS)
+    return Folder(spark, f"{work.rstrip('/')}/inputs-{version.replace(':', '_')}")
+
+
+def _built_once(
+    spark: SparkSession, kept: Folder, name: str, build: Callable[[], DataFrame]
+) -> DataFrame:
+    """A table counts only once a small file names it, so a half-written one is never read."""
+    marker = f"{name}.finished"
+    if marker not in kept.names(""):
+        table = kept.new_subfolder(name)
+        build().write.parquet(kept.path(table))
+        kept.create_text(marker, table)
+    return spark.read.parquet(kept.path(kept.read_text(marker)))
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("source", help="folder of the tables documents, labels and benchmark")
     parser.add_argument("output", help="new folder for the tokens")
+    parser.add_argument("--work", help="folder that keeps finished stages, to resume from")
     options = parser.parse_args()
-    run(create_session(), options.source, options.output)
+    run(create_session(), options.source, options.output, options.work)

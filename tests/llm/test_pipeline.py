@@ -66,3 +66,30 @@ def test_a_run_over_no_documents_leaves_only_its_result(spark, folder):
     before = set(shared.rglob("table-*"))
     assert corpus_pipeline.run(spark, folder).collect() == []
     assert len(set(shared.rglob("table-*")) - before) == 1
+
+
+def test_a_stopped_run_resumes_until_an_input_changes(spark, tmp_path, monkeypatch):
+    started, broken = [], {"second"}
+
+    def stage(name):
+        def drop_one(spark, docs, sf_dir):
+            started.append(name)
+            stop = F.assert_true(F.lit(name not in broken), "stopped")
+            return docs.where(F.isnull(stop) & (F.col("text") != name))
+
+        return name, drop_one
+
+    def kept_ids():
+        started.clear()
+        result = corpus_pipeline.run(spark, str(tmp_path), work=str(tmp_path / "work"))
+        return sorted(row.doc_id for row in result.collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, ["first", "second", "last"])))
+    source = f"{tmp_path}/documents.parquet"
+    documents(spark, [(1, "first"), (2, "second"), (3, "stays")]).write.parquet(source)
+    with pytest.raises(Exception, match="stopped"):
+        kept_ids()
+    broken.clear()
+    assert kept_ids() == [3] and started == ["second", "last"]
+    documents(spark, [(4, "late")]).write.parquet(source, mode="append")
+    assert kept_ids() == [3, 4] and started == ["first", "second", "last"]
