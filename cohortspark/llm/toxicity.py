@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.llm.arrays import list_array, text_slices
-from cohortspark.llm.corpus import texts, valid_texts
+from cohortspark.llm.corpus import freeing_shuffles, texts, valid_texts
 from cohortspark.llm.toxicity_features import FEATURES, Lexicon, features, term_counts
 from cohortspark.session import small_table
 from cohortspark.sources.scratch import Scratch
@@ -93,7 +93,8 @@ def fit_toxicity(
 
     If more than ``max_training_rows`` documents are labelled, so many are drawn by a hash of their
     id. That bounds the broadcast of their ids and the fit. The lexicon keeps the ``max_terms``
-    strongest terms. Labels other than 0 and 1 are ignored, and of conflicting ones 1 wins.
+    strongest terms. Labels other than 0 and 1 are ignored, and of conflicting ones 1 wins. The
+    texts of the corpus are read once; every later step works on the drawn ones.
     """
     known = (
         labels.where(F.col("toxic").cast("double").isin(0, 1))
@@ -102,11 +103,7 @@ def fit_toxicity(
         .join(docs.select("doc_id"), "doc_id", "semi")
     )
     with Scratch(docs.sparkSession) as scratch:
-        sample = _drawn(known, max_training_rows, scratch)
-        labelled = texts(docs).join(F.broadcast(sample), "doc_id")
-        # Copies of a text share a fold, so none is described by a lexicon that has seen it.
-        by_text = F.pmod(F.xxhash64("text"), FOLDS)
-        examples = valid_texts(labelled, F.col("label"), by_text.alias("fold"))
+        examples = _examples(docs, _drawn(known, max_training_rows, scratch), scratch)
         sizes = np.zeros((2, FOLDS), np.int64)
         for label, fold, count in examples.groupBy("label", "fold").count().collect():
             sizes[label, fold] = count
@@ -134,6 +131,15 @@ def _drawn(rows: DataFrame, limit: int, scratch: Scratch) -> DataFrame:
     return scratch.materialise(hopeful.orderBy(draw, "doc_id").limit(limit))
 
 
+def _examples(docs: DataFrame, sample: DataFrame, scratch: Scratch) -> DataFrame:
+    """The sample's texts with ``label`` and ``fold``, gathered from the corpus into a few files."""
+    labelled = texts(docs).join(F.broadcast(sample), "doc_id")
+    # Copies of a text share a fold, so none is described by a lexicon that has seen it.
+    fold = F.pmod(F.xxhash64("text"), FOLDS).alias("fold")
+    with freeing_shuffles(docs.sparkSession):
+        return scratch.materialise(valid_texts(labelled, F.col("label"), fold).hint("rebalance"))
+
+
 def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lexicon:
     """Terms that toxic texts have far more often. Version f leaves out fold f; the last, none."""
 

@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cohortspark.llm.corpus import read_table
 from cohortspark.llm.queries import judge_toxicity, toxicity_scores
@@ -89,3 +90,17 @@ def test_held_out_accuracy_and_calibration(spark, large_data):
     assert rows.predicted[(rows.toxic == 1) & (rows.quality == 1)].mean() >= 0.95
     assert rows.toxic[rows.predicted == 1].mean() >= 0.95
     assert ((rows.score - rows.toxic) ** 2).mean() < 0.01
+
+
+def test_fitting_reads_the_texts_of_the_corpus_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf
+    def counted_text(doc_id):
+        reads.add(1)
+        return f"note {doc_id} for {'you idiot' if doc_id % 2 else 'a friend'}"
+
+    ids = spark.range(60, numPartitions=2).toDF("doc_id")
+    docs = ids.withColumn("text", counted_text("doc_id"))
+    model = fit_toxicity(docs, ids.withColumn("toxic", F.col("doc_id") % 2), n_trees=2)
+    assert model.trees is not None and reads.value == 60
