@@ -7,7 +7,7 @@ compared word for word, so hashes never decide a result.
 """
 
 import string
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,24 +42,62 @@ def find_contamination(
     Null and wordless texts, on either side, match nothing. Repeated items count once, and an item
     without an id hits words but is not listed. Rows that share a ``doc_id`` are judged one by one.
     """
-    if min(window_words, shingle_words) < 1 or not 0 < min_containment <= 1:
-        raise ValueError("Lengths must be positive, and min_containment above 0 and at most 1.")
+    _check_settings(window_words, min_containment, shingle_words)
     spark, rows = docs.sparkSession, texts(docs)
     items = materialise(_item_windows(benchmark, window_words))
     with freeing_shuffles(spark), Scratch(spark) as scratch:
         windows = _window_sets(items, shingle_words, min_containment)
-        widths = [row.width for row in windows.select("width").distinct().collect()]
-        widths = sorted(widths) or [shingle_words]
-        corpus = rows.select("doc_id", _words("text").alias("words"))
-        corpus = reduce(DataFrame.union, (_shingles(corpus, width) for width in widths))
-
-        tokens = scratch.materialise(_tokens(windows, widths))
-        prefixes = scratch.materialise(_prefixes(tokens, corpus, max_broadcast_bytes))
-        candidates = _candidates(_join(corpus, prefixes, "shingle", max_broadcast_bytes))
+        candidates = _search(rows, windows, max_broadcast_bytes, scratch)
         verified = materialise(_verified(rows.join(candidates, "doc_id", "left")))
     return _report(verified, items, max_broadcast_bytes)
 
 
+def remove_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = 10,
+    min_containment: float = 1.0,
+    *,
+    shingle_words: int = 3,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """The rows in which ``find_contamination`` hits no word, with all their columns unchanged.
+
+    Rows are dropped in the pass that verifies them, so the corpus is shuffled once, where joining
+    a report back would shuffle it twice. Null and empty texts stay, and rows without an id go. Rows
+    that share a ``doc_id`` are judged one by one.
+    """
+    _check_settings(window_words, min_containment, shingle_words)
+    spark, rows = docs.sparkSession, texts(docs, F.struct("*").alias("original"))
+    with freeing_shuffles(spark), Scratch(spark) as scratch:
+        items = scratch.materialise(_item_windows(benchmark, window_words))
+        windows = _window_sets(items, shingle_words, min_containment)
+        candidates = materialise(_search(rows, windows, max_broadcast_bytes, scratch))
+    # As a lambda's argument the words are split once. As a column, a filter would inline them.
+    is_hit = F.exists(
+        F.array(_words("original.text")), lambda words: F.exists("spans", partial(_occurs, words))
+    )
+    judged = rows.drop("text").join(candidates, "doc_id", "left")
+    return judged.where(F.isnull("spans") | ~is_hit).select("original.*")
+
+
+def _check_settings(window_words: int, min_containment: float, shingle_words: int) -> None:
+    if min(window_words, shingle_words) < 1 or not 0 < min_containment <= 1:
+        raise ValueError("Lengths must be positive, and min_containment above 0 and at most 1.")
+
+
+def _search(
+    rows: DataFrame, windows: DataFrame, max_broadcast_bytes: int, scratch: Scratch
+) -> DataFrame:
+    """The ``_candidates`` that the windows' prefixes find. They read a table in ``scratch``."""
+    widths = sorted(row.width for row in windows.select("width").distinct().collect()) or [1]
+    corpus = rows.select("doc_id", _words("text").alias("words"))
+    corpus = reduce(DataFrame.union, (_shingles(corpus, width) for width in widths))
+    tokens = scratch.materialise(_tokens(windows, widths))
+    prefixes = scratch.materialise(_prefixes(tokens, corpus, max_broadcast_bytes))
+    return _candidates(_join(corpus, prefixes, "shingle", max_broadcast_bytes))
+
+
 def _words(text: str) -> Column:
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     return F.regexp_extract_all(lowered, F.lit(WORD), 0)
@@ -139,20 +177,23 @@ def _candidates(hits: DataFrame) -> DataFrame:
     )
 
 
-def _verified(rows: DataFrame) -> DataFrame:
-    """Each row's hit words and distinct occurring windows, under a ``row`` number of its own."""
+def _occurs(words: Column, span: Column) -> Column:
+    """Whether a span of these words has as many of its window's shingles in place as are needed."""
+
+    def in_place(first: Column) -> Column:
+        found = F.slice(words, span["start"] + first, span["width"])
+        return found == F.slice(span["window"], first, span["width"])
 
-    def contains_window(span: Column) -> Column:
-        def in_place(first: Column) -> Column:
-            found = F.slice("words", span["start"] + first, span["width"])
-            return found == F.slice(span["window"], first, span["width"])
+    return F.size(F.filter(F.sequence(F.lit(1), span["set_size"]), in_place)) >= span["needed"]
 
-        return F.size(F.filter(F.sequence(F.lit(1), span["set_size"]), in_place)) >= span["needed"]
+
+def _verified(rows: DataFrame) -> DataFrame:
+    """Each row's hit words and distinct occurring windows, under a ``row`` number of its own."""
 
     def covered(span: Column) -> Column:
         return F.sequence(span["start"], span["start"] + F.size(span["window"]) - 1)
 
-    matches = F.coalesce(F.filter("spans", contains_window), F.array())
+    matches = F.coalesce(F.filter("spans", partial(_occurs, F.col("words"))), F.array())
     hit_words = F.sort_array(F.array_distinct(F.flatten(F.transform("matches", covered))))
     return (
         rows.select("doc_id", "spans", _words("text").alias("words"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.llm import bpe
 from cohortspark.llm.corpus import freeing_shuffles, read_table
-from cohortspark.llm.decontamination import find_contamination
+from cohortspark.llm.decontamination import remove_contaminated
 from cohortspark.llm.line_dedup import deduplicate_lines
 from cohortspark.llm.queries import judge_toxicity, production_vocabulary
 from cohortspark.llm.simhash import near_duplicate_groups
@@ -51,10 +51,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every ``doc_id`` of which a row has ten consecutive words of a benchmark item."""
-    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    rows = docs.where(F.isnotnull("doc_id")).select("doc_id", F.struct("*").alias("row"))
-    return rows.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "anti").select("row.*")
+    """Drop the rows that have ten consecutive words of a benchmark item, or a whole short one."""
+    return remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

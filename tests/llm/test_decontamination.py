@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from cohortspark.llm.decontamination import find_contamination
+from cohortspark.llm.decontamination import find_contamination, remove_contaminated
 from cohortspark.llm.queries import benchmark_overlap
 from cohortspark.llm.statements import BENCHMARK_OVERLAP_SQL
 from cohortspark.session import small_table
@@ -81,6 +81,21 @@ def test_an_empty_corpus_or_benchmark(spark, rows, items):
     assert_rows(found, by_brute_force(rows, items))
 
 
+@pytest.mark.parametrize(("containment", "limit"), [(1.0, 1 << 26), (0.5, 0)])
+def test_exactly_the_rows_without_a_hit_are_kept(spark, containment, limit):
+    rows = [*ROWS, (2, "clean beside a copy"), (2, None)]
+    docs = documents(spark, rows)
+    kept = remove_contaminated(
+        docs, benchmark(spark, ITEMS), 10, containment, max_broadcast_bytes=limit
+    )
+    known = [row for row in rows if row[0] is not None]
+    hits = [n_hit for _, _, n_hit, *_ in by_brute_force(rows, ITEMS, containment)]
+    assert_rows(kept.select("doc_id", "text"), [row for row, n in zip(known, hits) if not n])
+    assert kept.dtypes == docs.dtypes
+    plan = plan_of(kept)
+    assert plan.count("regexp_extract_all") == 1 and not NOT_NATIVE.search(plan)
+
+
 def test_the_query_matches_its_sql_and_no_step_runs_python(spark, small_data, monkeypatch):
     plans, write = [], Scratch.materialise
 
