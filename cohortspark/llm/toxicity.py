@@ -85,16 +85,15 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     max_training_rows: int = 200_000,
-    max_terms: int = 20_000,
     n_trees: int = 30,
     depth: int = 3,
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic``) and the texts that they belong to.
 
     If more than ``max_training_rows`` documents are labelled, so many are drawn by a hash of their
-    id. That bounds the broadcast of their ids and the fit. The lexicon keeps the ``max_terms``
-    strongest terms. Labels other than 0 and 1 are ignored, and of conflicting ones 1 wins. The
-    texts of the corpus are read once; every later step works on the drawn ones.
+    id. That bounds the broadcast of their ids, the fit and the lexicon, which keeps every term that
+    qualifies. Labels other than 0 and 1 are ignored, and of conflicting ones 1 wins. The texts of
+    the corpus are read once; every later step works on the drawn ones.
     """
     known = (
         labels.where(F.col("toxic").cast("double").isin(0, 1))
@@ -111,13 +110,13 @@ def fit_toxicity(
         if not np.delete(sizes, _CALIBRATION_FOLD, axis=1).any(axis=1).all():
             return ToxicityModel(base_rate)
 
-        lexicon = _learn_lexicon(examples, base_rate, max_terms)
+        lexicon = learn_lexicon(examples, base_rate)
         described = examples.withColumn("features", _features(lexicon, F.col("fold"))).drop("text")
         described = _drawn(described, max_training_rows, scratch)
         held_back = F.col("fold") == _CALIBRATION_FOLD
         boosting = GBTClassifier(maxIter=n_trees, maxDepth=depth, **_BOOSTING)
         trees = boosting.fit(described.where(~held_back))
-        calibration = _calibrate(_with_raw_score(trees, described.where(held_back)))
+        calibration = calibrate(_with_raw_score(trees, described.where(held_back)))
     return ToxicityModel(base_rate, lexicon, trees, calibration)
 
 
@@ -140,8 +139,11 @@ def _examples(docs: DataFrame, sample: DataFrame, scratch: Scratch) -> DataFrame
         return scratch.materialise(valid_texts(labelled, F.col("label"), fold).hint("rebalance"))
 
 
-def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lexicon:
-    """Terms that toxic texts have far more often. Version f leaves out fold f; the last, none."""
+def learn_lexicon(examples: DataFrame, base_rate: float) -> Lexicon:
+    """All terms that toxic texts have far more often, given ``text``, ``label`` and ``fold``.
+
+    Version f of the lexicon leaves out fold f; the last version, none.
+    """
 
     def count_terms(batches):
         for batch in batches:
@@ -161,10 +163,9 @@ def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lex
         .where(holders(1, FOLDS) >= _MIN_SUPPORT)
         .select("term", F.array(*weights).alias("weights"))
         .where(F.array_max("weights") > 0)
-        .orderBy(F.array_max("weights").desc(), "term")
-        .limit(max_terms)
         .collect()
     )
+    found.sort()
     return _lexicon_of([row.term for row in found], [row.weights for row in found])
 
 
@@ -194,8 +195,8 @@ def _with_raw_score(trees: GBTClassificationModel, described: DataFrame) -> Data
     return trees.transform(described).withColumn("raw", vector_to_array("probability")[1])
 
 
-def _calibrate(scored: DataFrame) -> IsotonicRegressionModel:
-    """Fit a rising map from raw score to label. Its two ends anchor it where rows are few."""
+def calibrate(scored: DataFrame) -> IsotonicRegressionModel:
+    """Fit a rising map from ``raw`` score to ``label``. Its ends anchor it where rows are few."""
     ends = small_table(scored.sparkSession, [(0.0, 0), (1.0, 1)], "raw double, label int")
     points = scored.select("raw", "label").union(ends)
     return IsotonicRegression(featuresCol="raw", predictionCol="score").fit(points)

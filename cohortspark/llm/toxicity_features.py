@@ -107,11 +107,14 @@ def term_counts(strings: pa.Array, groups: np.ndarray, n_groups: int) -> pa.Reco
     """Each ``term`` of some texts, with the ``counts`` of the texts of each group that have it."""
     words, batches = _Words(strings), []
     texts, spellings = _distinct_pairs(words.text_of, words.spelling_of)
-    for terms, term_of in map(distinct, words.terms()):
+    # A short word is its own stem at several lengths, and counts only at the first of them.
+    least_lengths = [0, 0, *(length + 1 for length in STEM_LENGTHS[1:])]
+    for (terms, term_of), least in zip(map(distinct, words.terms()), least_lengths):
         holders, held = _distinct_pairs(texts, term_of[spellings])
         counts = np.bincount(held * n_groups + groups[holders], minlength=len(terms) * n_groups)
         lists = pa.FixedSizeListArray.from_arrays(counts, n_groups).cast(pa.list_(pa.int64()))
-        batches.append(pa.record_batch({"term": terms, "counts": lists}))
+        is_new = pc.greater_equal(pc.utf8_length(terms), least)
+        batches.append(pa.record_batch({"term": terms, "counts": lists}).filter(is_new))
     return pa.concat_batches(batches)
 
 

@@ -1,7 +1,11 @@
 """The insults here are made up for the tests."""
 
+import math
 import random
+import re
+import string
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +14,8 @@ from pyspark.sql import functions as F
 
 from cohortspark.llm.corpus import read_table
 from cohortspark.llm.queries import judge_toxicity, toxicity_scores
-from cohortspark.llm.toxicity import fit_toxicity
-from cohortspark.llm.toxicity_features import FEATURES, Lexicon, features
+from cohortspark.llm.toxicity import FOLDS, calibrate, fit_toxicity, learn_lexicon
+from cohortspark.llm.toxicity_features import FEATURES, SECOND_PERSON, SEED_WORDS, Lexicon, features
 from cohortspark.session import small_table
 from tests.llm.corpora import documents, odd_rows, prose, with_ids
 
@@ -26,6 +30,92 @@ def described(*strings: str) -> list[dict]:
     return [dict(zip(FEATURES, row)) for row in rows]
 
 
+def read_word(spelling: str) -> tuple[str, bool]:
+    """A word's plain form, and whether it was disguised."""
+    word = spelling.lower().strip(re.sub("[@$]", "", string.punctuation) + "¡¿«»„“”‘’…")
+    shape = "".join("a" if letter.isalpha() else letter for letter in word)
+    mixed = re.search(r"a[0-9@$!*]+a|^[0-9@$]aaa|^a[._-]a[._-]", shape)
+    if not (mixed or re.search(r"([a-z])\1\1", word)):
+        return word, False
+    letters = dict(zip("013457@$!", "oieastasi")) | dict.fromkeys(".-_*", "")
+    return re.sub(r"(.)\1\1+", r"\1", "".join(letters.get(c, c) for c in word)), True
+
+
+def terms_of(word: str) -> set[str]:
+    return {word, *(word[:length] + " " for length in range(3, 8))}
+
+
+def features_by_brute_force(text: str, lexicon: dict[str, float]) -> list[float]:
+    spellings = text.split() or [""]
+    words, disguised = zip(*map(read_word, spellings))
+    weights = [max(lexicon.get(term, 0) for term in terms_of(word)) for word in words]
+    pronouns = [i for i, word in enumerate(words) if word in SECOND_PERSON]
+    insults = [i for i, word in enumerate(words) if weights[i] or word in SEED_WORDS]
+    gaps = [min((abs(i - j) for j in pronouns), default=math.inf) for i in insults]
+    n, size = len(words), max(len(text.encode()), 1)
+    found = {
+        "seed_density": sum(word in SEED_WORDS for word in words) / n,
+        "lexicon_density": sum(weight > 0 for weight in weights) / n,
+        "weighted_density": sum(weights) / n,
+        "strong_density": sum(weight >= 0.75 for weight in weights) / n,
+        "lexicon_mass": sum(weights),
+        "strongest_term": max(weights),
+        "second_person_rate": len(pronouns) / n,
+        "second_person_proximity": 1 / (1 + min(gaps, default=math.inf)),
+        "addressed_density": sum(gap <= 5 for gap in gaps) / n,
+        "capital_rate": sum("A" <= c <= "Z" for c in text) / size,
+        "shouting_rate": sum(s.isupper() and len(w) > 1 for s, w in zip(spellings, words)) / n,
+        "exclamation_rate": sum(c in "!?" for c in text) / size,
+        "punctuation_rate": sum(c in string.punctuation for c in text) / size,
+        "obfuscation_rate": sum(disguised) / n,
+    }
+    return [found[name] for name in FEATURES]
+
+
+def test_all_features_equal_their_plain_definitions():
+    rng = random.Random(15)
+    marked = "you ¡Tú! DU idiot, 1D10T! stuuupid m.o.r.o.n $cum sh*t Grubby «wretch» É A 1984 ?!"
+    vocabulary = marked.split() + prose(rng, 30).split()
+    strings = [rng.choice(" \n").join(rng.choices(vocabulary, k=i % 40)) for i in range(300)]
+    terms, weights = ["grub ", "wretch", "wre "], np.array([[0.9, 0], [0.5, 0.75], [0.6, 0.1]])
+    found = features(pa.array(strings), Lexicon(pa.array(terms), weights), np.arange(300) % 2)
+    for i, text in enumerate(strings):
+        lexicon = dict(zip(terms, weights[:, i % 2]))
+        assert found[i] == pytest.approx(features_by_brute_force(text, lexicon))
+
+
+def test_the_lexicon_has_every_term_that_qualifies_with_its_weight_per_fold(spark):
+    rng = random.Random(16)
+    rant = " ".join("".join(rng.choices(string.ascii_lowercase, k=8)) for _ in range(5000))
+    rows = [(f"{prose(rng, 20)} {rant * (i < 9)}", int(i < 12), i % FOLDS) for i in range(100)]
+    examples = small_table(spark, rows, "text string, label int, fold int").repartition(3)
+    lexicon = learn_lexicon(examples, base_rate=0.12)
+    assert len(lexicon.terms) > 25_000
+
+    held = [{t for word in row[0].split() for t in terms_of(read_word(word)[0])} for row in rows]
+    for version, found in enumerate(lexicon.weights.T):
+        kept = [(terms, label) for terms, (_, label, fold) in zip(held, rows) if fold != version]
+        holders, expected = Counter(term for terms, _ in kept for term in terms), {}
+        for term, toxic in Counter(t for terms, label in kept if label for t in terms).items():
+            n, p = holders[term], toxic / holders[term]
+            lower_bound = (p + 2 / n - 2 * math.sqrt(p * (1 - p) / n + 1 / n**2)) / (1 + 4 / n)
+            if toxic >= 3 and lower_bound > math.sqrt(0.12):
+                expected[term] = lower_bound
+        in_version = {term: w for term, w in zip(lexicon.terms.to_pylist(), found) if w}
+        assert in_version == pytest.approx(expected)
+
+
+def test_calibration_equals_the_minimax_formula_of_isotonic_regression(spark):
+    rng = random.Random(17)
+    points = [(raw, int(rng.random() < raw**2)) for raw in sorted(rng.random() for _ in range(60))]
+    model = calibrate(small_table(spark, points, "raw double, label int").repartition(3))
+    marks = [0, *(label for _, label in points), 1]
+    for place, (raw, _) in enumerate(points, start=1):
+        ends = range(place + 1, len(marks) + 1)
+        best = max(min(np.mean(marks[i:end]) for end in ends) for i in range(place + 1))
+        assert model.predict(raw) == pytest.approx(best)
+
+
 def test_lexicon_densities_count_words_and_stems():
     (found,) = described("Grubbiest wretch, said nobody")
     assert (found["lexicon_density"], found["strong_density"]) == (0.5, 0.25)
