@@ -1,30 +1,33 @@
 """Exact top-k search by inner product, with branch-and-bound over vectors stored by dimension.
 
-Queries and candidates are both dealt to blocks, and each pair of blocks is one task's tile, so
-neither side is broadcast or has to fit anywhere. In a tile, scores accumulate a few dimensions at
-a time. By Cauchy-Schwarz, the rest can add at most the product of the two remaining norms; a
-candidate that cannot reach the k-th best known score even so is dropped.
+Candidates are dealt to blocks once, and the queries are sent to them in batches. In a block, scores
+accumulate a few dimensions at a time. By Cauchy-Schwarz, the rest can add at most the product of
+the two remaining norms; a candidate that cannot reach the k-th best known score even so is dropped.
 """
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from cohortspark.llm.arrays import owners, ranges, whole
+from cohortspark.llm.arrays import cuts, list_array, owners, ranges, whole
+from cohortspark.llm.block_search import BATCH_BYTES, Leaders, search_blocks
+from cohortspark.sources.scratch import Scratch
 
 DIMENSIONS_PER_STEP = 16
 
-# Components in a block of candidates. A block of queries has a quarter as many.
+# Components in a block of candidates.
 BLOCK_COMPONENTS = 1 << 21
 
 # Bounds are widened by this share of the product of the norms, which covers their rounding.
 _SLACK = 1e-9
 _LONG = np.iinfo(np.int64)
-_TILE = ("query_block", "candidate_block")
 
 
 def top_k(
@@ -34,6 +37,7 @@ def top_k(
     *,
     skip_own_id: bool = True,
     block_components: int = BLOCK_COMPONENTS,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -50,22 +54,12 @@ def top_k(
     kinds = [side.schema["embedding"].dataType.elementType for side in (queries, candidates)]
     number = "long" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
     queries, candidates = _usable(queries, number), _usable(candidates, number)
-
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    candidate_blocks = _block_count(candidates, block_components)
-    query_blocks = max(_block_count(queries, block_components / 4), cores // candidate_blocks)
-    blocks = dict(zip(_TILE, (query_blocks, candidate_blocks)))
-    found = (
-        _in_tiles(queries, blocks, "query_block")
-        .cogroup(_in_tiles(candidates, blocks, "candidate_block"))
-        .applyInArrow(
-            lambda asked, stored: _search_tile(asked, stored, k, skip_own_id),
-            f"query_id long, vec_id long, score {number}",
-        )
-    )
-    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    queries = queries.selectExpr("id AS query", "vector", "8L * size(vector) + 32 AS bytes")
+    with Scratch(queries.sparkSession) as scratch:
+        blocks = scratch.materialise(_in_blocks(candidates, block_components))
+        search = partial(_search_block, skip_own_id)
+        found = search_blocks(queries, blocks, search, k, number, batch_bytes)
+    return found.toDF("query_id", "rank", "vec_id", "score")
 
 
 def _usable(vectors: DataFrame, number: str) -> DataFrame:
@@ -76,37 +70,32 @@ def _usable(vectors: DataFrame, number: str) -> DataFrame:
     )
 
 
-def _block_count(vectors: DataFrame, block_components: float) -> int:
-    components = vectors.select(F.sum(F.size("vector") + 1)).first()[0] or 1
-    return math.ceil(components / block_components)
+def _in_blocks(vectors: DataFrame, block_components: int) -> DataFrame:
+    """Rows of ``block``, ``ids`` and ``vectors``, enough of them to keep every core busy."""
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in cuts(batch["vector"].value_lengths().to_numpy() + 1, block_components):
+                lists = [list_array(column, [0, len(column)]) for column in batch[part].columns]
+                number = pa.array([TaskContext.get().partitionId()])
+                yield pa.record_batch([number, *lists], ["block", "ids", "vectors"])
 
-def _in_tiles(vectors: DataFrame, blocks: dict[str, int], own: str):
-    """Group vectors by tile: their ``own`` block, beside each block of the other side."""
-    for name, count in blocks.items():
-        hashed = F.pmod(F.xxhash64("id"), count).cast("int")
-        every = F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-        vectors = vectors.withColumn(name, hashed if name == own else every)
-    return vectors.groupBy(*_TILE)
+    components = vectors.select(F.sum(F.size("vector") + 1)).first()[0] or 0
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    dealt = vectors.repartition(max(math.ceil(components / block_components), cores))
+    kind = dict(vectors.dtypes)["vector"]
+    return dealt.mapInArrow(pack, f"block long, ids array<long>, vectors array<{kind}>")
 
 
-def _search_tile(asked: pa.Table, stored: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
-    queries, candidates = whole(asked["vector"]), whole(stored["vector"])
+def _search_block(
+    skip_own_id: bool, asked: pa.Table, stored: dict[str, pa.Scalar], leaders: list[Leaders]
+) -> None:
+    queries, candidates = whole(asked["vector"]), stored["vectors"].values
     longest = [side.value_lengths().to_numpy().max(initial=0) for side in (queries, candidates)]
     queries, columns = (_by_dimension(side, min(longest)) for side in (queries, candidates))
-    score_type, block = columns.dtype, ColumnBlock(stored["id"].to_numpy(), columns)
-    query_ids = asked["id"].to_numpy()
-    found = [
-        block.best(query, k, own if skip_own_id else None)
-        for own, query in zip(query_ids, queries.T)
-    ]
-    return pa.table(
-        {
-            "query_id": np.repeat(query_ids, [len(ids) for ids, _ in found]),
-            "vec_id": np.concatenate([np.empty(0, np.int64), *(ids for ids, _ in found)]),
-            "score": np.concatenate([np.empty(0, score_type), *(scores for _, scores in found)]),
-        }
-    )
+    block = ColumnBlock(stored["ids"].values.to_numpy(), columns)
+    for own, query, best in zip(asked["query"].to_pylist(), queries.T, leaders):
+        best.offer(*block.survivors(query, best.k, own if skip_own_id else None, best.floor))
 
 
 def _by_dimension(vectors: pa.Array, dimensions: int) -> np.ndarray:
@@ -132,19 +121,15 @@ class ColumnBlock:
         self._remaining = _remaining_norms(columns)
         self._largest_norm = self._remaining[0].max(initial=0)
 
-    def best(self, query: np.ndarray, k: int, skip: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best ``k`` candidates, apart from the id to ``skip``."""
-        alive, scores = self.survivors(query, k, skip)
-        ids = self._ids[alive]
-        order = np.lexsort((~ids, scores))[::-1]
-        _, firsts = np.unique(ids[order], return_index=True)
-        chosen = order[np.sort(firsts)[:k]]
-        return ids[chosen], scores[chosen]
-
-    def survivors(self, query: np.ndarray, k: int, skip: int | None) -> tuple[np.ndarray, ...]:
-        """The positions and scores of the candidates that no bound rules out."""
+    def survivors(
+        self, query: np.ndarray, k: int, skip: int | None = None, floor: float = -math.inf
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the candidates, apart from ``skip``, that no bound rules out.
+
+        ``floor`` is a score that ``k`` items are known to reach.
+        """
         remaining = _remaining_norms(query[:, None])[:, 0]
-        reach, floor = remaining[0] * self._largest_norm, -np.inf
+        reach = remaining[0] * self._largest_norm
         may_overflow = query.dtype.kind == "i" and reach > _LONG.max / 2
         if may_overflow:
             query = query.astype(object)
@@ -153,14 +138,16 @@ class ColumnBlock:
         for step, first in enumerate(range(0, len(query), DIMENSIONS_PER_STEP), start=1):
             done = first + DIMENSIONS_PER_STEP
             scores += self._products(query, slice(first, done), alive)
-            if len(alive) > k and not may_overflow:
+            if may_overflow:
+                continue
+            if len(alive) > k:
                 floor = max(floor, self._floor(query, done, alive, scores, k))
-                rest = remaining[step] * self._remaining[step, alive] if done < len(query) else 0
-                hopeful = np.flatnonzero(~(scores + rest < floor - _SLACK * reach))
-                alive, scores = alive[hopeful], scores[hopeful]
+            rest = remaining[step] * self._remaining[step, alive] if done < len(query) else 0
+            hopeful = np.flatnonzero(~(scores + rest < floor - _SLACK * reach))
+            alive, scores = alive[hopeful], scores[hopeful]
         if may_overflow:
             scores = scores.clip(_LONG.min, _LONG.max).astype(np.int64)
-        return alive, scores
+        return self._ids[alive], scores
 
     def _floor(self, query, done: int, alive: np.ndarray, scores: np.ndarray, k: int) -> float:
         """A score that ``k`` different ids reach, found by finishing those that lead so far."""

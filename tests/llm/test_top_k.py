@@ -5,11 +5,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cohortspark.llm.block_search import Leaders
 from cohortspark.llm.queries import nearest_embeddings
 from cohortspark.llm.statements import NEAREST_EMBEDDINGS_SQL
 from cohortspark.llm.top_k import ColumnBlock, top_k
 from cohortspark.session import small_table
 from tests.compare import assert_matches_sql, assert_rows, plan_of
+from tests.metrics import measured
 
 
 def vectors(spark, rows, kind: str):
@@ -36,8 +38,10 @@ def by_brute_force(queries, candidates, k: int) -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize("block_components", [1 << 21, 2000])
-def test_integer_search_equals_brute_force_with_ties_and_odd_rows(spark, block_components):
+@pytest.mark.parametrize(("block_components", "batch_bytes"), [(1 << 21, 1 << 25), (500, 4000)])
+def test_integer_search_equals_brute_force_with_ties_and_odd_rows(
+    spark, block_components, batch_bytes
+):
     rng = random.Random(3)
     rows = [(i, [rng.randint(-2, 2) for _ in range(40)]) for i in range(150)]
     rows += [(200 + i, rows[0][1]) for i in range(60)] + [rows[1]] * 6 + [(2, rows[1][1])]
@@ -49,6 +53,7 @@ def test_integer_search_equals_brute_force_with_ties_and_odd_rows(spark, block_c
         vectors(spark, rows, "long"),
         5,
         block_components=block_components,
+        batch_bytes=batch_bytes,
     )
     assert_rows(found, by_brute_force(queries, rows, 5))
 
@@ -78,11 +83,26 @@ def test_bounds_spare_most_products_when_early_dimensions_decide():
 
     columns = np.random.default_rng(5).normal(size=(128, 5000)) * 0.85 ** np.arange(128)[:, None]
     block = Counting(np.arange(5000), columns)
-    ids, _ = block.best(columns[:, 0], 5, skip=None)
-    assert ids.tolist() == np.argsort(-columns[:, 0] @ columns)[:5].tolist()
+    leaders = Leaders(5)
+    leaders.offer(*block.survivors(columns[:, 0], 5))
+    assert leaders.ids.tolist() == np.argsort(-columns[:, 0] @ columns)[:5].tolist()
     assert block.products < 0.15 * columns.size
 
 
+def test_a_floor_from_other_blocks_can_rule_out_a_whole_block():
+    columns = np.random.default_rng(6).normal(size=(64, 500))
+    ids, _ = ColumnBlock(np.arange(500), columns).survivors(columns[:, 0], 5, skip=0, floor=50)
+    assert len(ids) == 0
+
+
+def test_candidates_are_shuffled_once_however_many_batches_of_queries_there_are(spark):
+    vector = F.array(*(F.hash("id", F.lit(dimension)) % 99 for dimension in range(4)))
+    candidates = spark.range(50_000).select(F.col("id").alias("vec_id"), vector.alias("embedding"))
+    with measured(spark) as work:
+        assert top_k(candidates.where("vec_id < 4"), candidates, 2, batch_bytes=1).count() == 8
+    assert 50_000 <= work["shuffleWriteRecords"] < 51_000
+
+
 def test_the_query_matches_its_sql_without_a_join(spark, tiny_data):
     found = nearest_embeddings(spark, tiny_data)
     assert "Join" not in plan_of(found) and "Cartesian" not in plan_of(found)
