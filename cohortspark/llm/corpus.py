@@ -1,11 +1,15 @@
 """The document table as the operators see it."""
 
+import string
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# ASCII letters and digits, and all other scripts. Java matches this far faster than negated ranges.
+WORD = r"[\p{Alnum}\P{ASCII}]+"
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -28,6 +32,12 @@ def valid_texts(docs: DataFrame, *more: Column) -> DataFrame:
     return texts(docs, *more).withColumn("text", F.make_valid_utf8("text"))
 
 
+def words_of(text: Column | str) -> Column:
+    """Every ``WORD`` of a text, with A to Z in lower case."""
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+
+
 def id_fold(folds: int) -> Column:
     """A document's fold, from the CRC-32 of its id as text, which any other tool can reproduce."""
     return F.crc32(F.col("doc_id").cast("string")) % folds

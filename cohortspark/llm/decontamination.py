@@ -3,24 +3,28 @@
 A window of a benchmark item is a set of shingles, each tied to its offset. To share enough of them
 with a span of a document, it must share one of its few rarest: its prefix. Only prefixes are joined
 with the corpus. Length and positional bounds prune what they find, and the remaining spans are
-compared word for word, so hashes never decide a result.
+compared word for word.
+
+Texts are cut into overlapping chunks, and shingles pass a sieve of bounded size where they are
+read. So only candidates are shuffled, each with the few words around it, whatever the size of the
+benchmark and however long or repetitive a text is.
 """
 
-import string
-from functools import partial, reduce
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortspark.llm.corpus import freeing_shuffles, texts
+from cohortspark.llm.corpus import WORD, freeing_shuffles, texts, words_of
+from cohortspark.llm.sieve import MAX_BROADCAST_BYTES, marked, sifted
 from cohortspark.operators.crowding import salted_join
 from cohortspark.sources.scratch import Scratch, materialise
 
-# ASCII letters and digits, and all other scripts. Java matches this far faster than negated ranges.
-WORD = r"[\p{Alnum}\P{ASCII}]+"
+# A chunk holds the windows that start at so many consecutive words.
+CHUNK_WORDS = 256
 
-# Tables made from the benchmark are broadcast up to this size, and joined by salted shuffle beyond.
-MAX_BROADCAST_BYTES = 64 << 20
+# Rows that share an id are told apart by a hash of their text.
+_ROW = ["doc_id", "version"]
 
 
 def find_contamination(
@@ -39,17 +43,26 @@ def find_contamination(
     ``min_containment`` of its shingles in their places; at 1, that is the same words. Every word of
     such a span is hit.
 
-    Null and wordless texts, on either side, match nothing. Repeated items count once, and an item
-    without an id hits words but is not listed. Rows that share a ``doc_id`` are judged one by one.
+    Null and wordless texts, on either side, match nothing. Very long ones are searched whole, and
+    their matches stay separate rows until they have been merged. Repeated items count once, and an
+    item without an id hits words but is not listed. Rows that share a ``doc_id`` are judged one by
+    one.
     """
-    _check_settings(window_words, min_containment, shingle_words)
-    spark, rows = docs.sparkSession, texts(docs)
-    items = materialise(_item_windows(benchmark, window_words))
+    join = _PrefixJoin(window_words, min_containment, shingle_words, max_broadcast_bytes)
+    spark, rows = docs.sparkSession, _versioned(texts(docs))
     with freeing_shuffles(spark), Scratch(spark) as scratch:
-        windows = _window_sets(items, shingle_words, min_containment)
-        candidates = _search(rows, windows, max_broadcast_bytes, scratch)
-        verified = materialise(_verified(rows.join(candidates, "doc_id", "left")))
-    return _report(verified, items, max_broadcast_bytes)
+        windows, matches = join.run(rows, benchmark, scratch)
+        matches = scratch.materialise(matches)
+        hits = materialise(_passages(matches).join(_items(matches, windows), _ROW))
+    covered = F.transform("passages", lambda passage: F.sequence(passage.start, passage.end - 1))
+    sized = rows.select(*_ROW, F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"))
+    return sized.join(hits, _ROW, "left").select(
+        "doc_id",
+        "n_words",
+        F.zeroifnull("n_hit").alias("n_hit"),
+        F.coalesce(F.flatten(covered), F.array()).alias("hit_words"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+    )
 
 
 def remove_contaminated(
@@ -63,176 +76,175 @@ def remove_contaminated(
 ) -> DataFrame:
     """The rows in which ``find_contamination`` hits no word, with all their columns unchanged.
 
-    Rows are dropped in the pass that verifies them, so the corpus is shuffled once, where joining
-    a report back would shuffle it twice. Null and empty texts stay, and rows without an id go. Rows
-    that share a ``doc_id`` are judged one by one.
+    Null and empty texts stay, very long ones are judged whole, and rows without an id go. Rows that
+    share a ``doc_id`` are judged one by one. Rows that a sieve shows to be clean are not shuffled.
     """
-    _check_settings(window_words, min_containment, shingle_words)
-    spark, rows = docs.sparkSession, texts(docs, F.struct("*").alias("original"))
+    join = _PrefixJoin(window_words, min_containment, shingle_words, max_broadcast_bytes)
+    spark, rows = docs.sparkSession, _versioned(texts(docs, F.struct("*").alias("original")))
     with freeing_shuffles(spark), Scratch(spark) as scratch:
-        items = scratch.materialise(_item_windows(benchmark, window_words))
-        windows = _window_sets(items, shingle_words, min_containment)
-        candidates = materialise(_search(rows, windows, max_broadcast_bytes, scratch))
-    # As a lambda's argument the words are split once. As a column, a filter would inline them.
-    is_hit = F.exists(
-        F.array(_words("original.text")), lambda words: F.exists("spans", partial(_occurs, words))
-    )
-    judged = rows.drop("text").join(candidates, "doc_id", "left")
-    return judged.where(F.isnull("spans") | ~is_hit).select("original.*")
-
-
-def _check_settings(window_words: int, min_containment: float, shingle_words: int) -> None:
-    if min(window_words, shingle_words) < 1 or not 0 < min_containment <= 1:
-        raise ValueError("Lengths must be positive, and min_containment above 0 and at most 1.")
-
-
-def _search(
-    rows: DataFrame, windows: DataFrame, max_broadcast_bytes: int, scratch: Scratch
-) -> DataFrame:
-    """The ``_candidates`` that the windows' prefixes find. They read a table in ``scratch``."""
-    widths = sorted(row.width for row in windows.select("width").distinct().collect()) or [1]
-    corpus = rows.select("doc_id", _words("text").alias("words"))
-    corpus = reduce(DataFrame.union, (_shingles(corpus, width) for width in widths))
-    tokens = scratch.materialise(_tokens(windows, widths))
-    prefixes = scratch.materialise(_prefixes(tokens, corpus, max_broadcast_bytes))
-    return _candidates(_join(corpus, prefixes, "shingle", max_broadcast_bytes))
-
-
-def _words(text: str) -> Column:
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
-
-
-def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """The distinct pairs of ``item_id`` and ``window``, an array of words."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
-    windows = F.transform(starts, lambda start: F.slice("words", start, window_words))
-    return (
-        benchmark.select("item_id", _words("text").alias("words"))
-        .where(F.size("words") > 0)
-        .select("item_id", F.explode(windows).alias("window"))
-        .distinct()
-    )
-
-
-def _window_sets(items: DataFrame, shingle_words: int, min_containment: float) -> DataFrame:
-    """Distinct windows with their shingles' ``width`` and number, and how many are ``needed``."""
-    return (
-        items.select("window")
-        .distinct()
-        .withColumn("width", F.least(F.size("window"), F.lit(shingle_words)))
-        .withColumn("set_size", F.size("window") - F.col("width") + 1)
-        .withColumn("needed", F.ceil(F.col("set_size") * (min_containment * (1 - 1e-12))))
-    )
+        _, matches = join.run(rows, benchmark, scratch)
+        hit = materialise(matches.select(*_ROW).distinct())
+    rows = marked(rows.drop("text"), hit, "version", max_broadcast_bytes)
+    cleared = rows.where("passes").join(hit, _ROW, "anti")
+    return rows.where("NOT passes").unionByName(cleared).select("original.*")
+
+
+def _versioned(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("version", F.xxhash64("doc_id", "text"))
+
+
+@dataclass(frozen=True)
+class _PrefixJoin:
+    window_words: int
+    min_containment: float
+    shingle_words: int
+    sieve_bytes: int
+
+    def __post_init__(self):
+        if min(self.window_words, self.shingle_words) < 1 or not 0 < self.min_containment <= 1:
+            raise ValueError("Lengths must be positive, and min_containment above 0 and at most 1.")
+
+    def run(
+        self, rows: DataFrame, benchmark: DataFrame, scratch: Scratch
+    ) -> tuple[DataFrame, DataFrame]:
+        """The windows that could occur, with their ``item_id``, and the spans in which they do."""
+        items = scratch.materialise(self._item_chunks(benchmark))
+        widths = [row.width for row in items.select("width").distinct().collect()] or [1]
+        corpus = _shingles(self._chunks(rows, *_ROW).withColumn("width", F.explode(F.lit(widths))))
+        shared = self._sifted(corpus.where(F.col("position") < CHUNK_WORDS), _shingles(items))
+        counts = scratch.materialise(shared.groupBy("shingle").count())
+        windows = scratch.materialise(self._windows(items, counts))
+        prefixes = windows.select("window", "length", "width", "needed", F.inline("prefix"))
+        candidates = self._in_context(self._sifted(corpus, prefixes))
+        pairs = salted_join(candidates, prefixes.distinct(), "shingle", counts=counts)
+        return windows, _verified(_within_bounds(pairs))
+
+    def _sifted(self, shingles: DataFrame, wanted: DataFrame) -> DataFrame:
+        return sifted(shingles, wanted, "shingle", self.sieve_bytes)
+
+    def _chunks(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Each chunk's ``words``, and the number of its ``first`` word in the text."""
+
+        def chunk(first: Column) -> Column:
+            words = F.slice("words", first + 1, CHUNK_WORDS + self.window_words - 1)
+            return F.struct(first.alias("first"), words.alias("words"))
+
+        firsts = F.sequence(F.lit(0), F.size("words"), F.lit(CHUNK_WORDS))
+        split = rows.select(*keys, words_of("text").alias("words"))
+        return split.select(*keys, F.inline(F.transform(firsts, chunk)))
+
+    def _item_chunks(self, benchmark: DataFrame) -> DataFrame:
+        """Chunks with their windows' ``length``, shingles' ``width`` and shingles ``needed``."""
+        items = benchmark.where(F.isnotnull("text")).select("item_id", "text").distinct()
+        return (
+            self._chunks(items, "item_id")
+            .where(f"size(words) >= IF(first = 0, 1, {self.window_words:d})")
+            .withColumn("chunk", F.monotonically_increasing_id())
+            .withColumn("length", F.least(F.size("words"), F.lit(self.window_words)))
+            .withColumn("width", F.least("length", F.lit(self.shingle_words)))
+            .withColumn("needed", F.ceil(_set_size() * (self.min_containment * (1 - 1e-12))))
+        )
 
+    def _windows(self, items: DataFrame, counts: DataFrame) -> DataFrame:
+        """Each ``window`` with its ``prefix``: its rarest shingles, of which a match needs one.
+
+        Shingles that the corpus lacks are the rarest of all, and need no join. A window whose whole
+        prefix is of that kind, as most are, ends here.
+        """
+        shingles = self._sifted(_shingles(items).select("chunk", "shingle", "position"), counts)
+        occurring = (
+            salted_join(shingles, counts, "shingle")
+            .groupBy("chunk")
+            .agg(F.expr("sort_array(collect_list(struct(count, shingle, position))) AS by_rarity"))
+        )
+        own = "filter(by_rarity, one -> one.position BETWEEN start AND start + length - width)"
+        rarest = "slice(own, 1, size(own) - needed + 1)"
+        return (
+            items.join(occurring, "chunk")
+            .withColumn("start", F.expr("explode(sequence(0, size(words) - length))"))
+            .withColumn("own", F.expr(own))
+            .where("size(own) >= needed")
+            .selectExpr(
+                "item_id",
+                "array_join(slice(words, start + 1, length), ' ') AS window",
+                "length",
+                "width",
+                "needed",
+                f"transform({rarest}, one -> struct(one.shingle, one.position - start AS offset))"
+                " AS prefix",
+            )
+            .distinct()
+        )
 
-def _shingles(rows: DataFrame, width: int) -> DataFrame:
-    """Replace ``words`` by ``n_words`` and one row per ``position`` and hashed ``shingle``."""
-    others = [name for name in rows.columns if name != "words"]
-    count = F.greatest(F.col("n_words") - width + 1, F.lit(0))
-    shifted = F.arrays_zip(*(F.slice("words", first + 1, count) for first in range(width)))
-    return (
-        rows.withColumn("n_words", F.size("words"))
-        .select(*others, "n_words", F.posexplode(shifted).alias("position", "shingle"))
-        .withColumn("shingle", F.xxhash64("shingle"))
-    )
+    def _in_context(self, shingles: DataFrame) -> DataFrame:
+        """Shingles with their ``place`` and ``context``, of which so many words lie ``before``."""
+        return shingles.selectExpr(
+            *_ROW,
+            "shingle",
+            "first + position AS place",
+            f"least(position, {self.window_words - 1:d}) AS before",
+            f"least(size(words) - position, {self.window_words:d}) AS onwards",
+            "array_join(slice(words, position - before + 1, before + onwards), ' ') AS context",
+        )
 
 
-def _tokens(windows: DataFrame, widths: list[int]) -> DataFrame:
-    """The elements of each window's set: a ``shingle`` at an ``offset``."""
-    windows = windows.withColumn("words", F.col("window"))
-    parts = (_shingles(windows.where(F.col("width") == width), width) for width in widths)
-    return reduce(DataFrame.union, parts).drop("n_words").withColumnRenamed("position", "offset")
+def _set_size() -> Column:
+    return F.col("length") - F.col("width") + 1
 
 
-def _prefixes(tokens: DataFrame, corpus: DataFrame, max_broadcast_bytes: int) -> DataFrame:
-    """Each window's tokens that are rarest in the whole corpus, so many that a match needs one."""
-    wanted = tokens.select("shingle").distinct()
-    if _fits(wanted, max_broadcast_bytes):
-        corpus = corpus.join(F.broadcast(wanted), "shingle", "semi")
-    by_rarity = Window.partitionBy("window").orderBy("count", "shingle", "offset")
+def _shingles(chunks: DataFrame) -> DataFrame:
+    """One row per ``position`` of a chunk, with the hashed ``shingle`` of ``width`` words there."""
     return (
-        salted_join(tokens, corpus.groupBy("shingle").count(), "shingle", "left")
-        .withColumn("rank", F.row_number().over(by_rarity))
-        .where("rank <= set_size - needed + 1")
-        .drop("count")
+        chunks.where("size(words) >= width")
+        .withColumn("position", F.expr("explode(sequence(0, size(words) - width))"))
+        .withColumn("shingle", F.expr("xxhash64(slice(words, position + 1, width))"))
     )
 
 
-def _candidates(hits: DataFrame) -> DataFrame:
-    """Per document, the ``spans`` that the length and positional bounds cannot rule out.
+def _within_bounds(pairs: DataFrame) -> DataFrame:
+    """The pairs of shingle and window that could match, each with its ``span`` of words.
 
-    The document must have room for the whole window around the shared token. And the tokens shared
-    so far, with all those ranked after the last of them, must be as many as are needed.
+    By position, the shingle needs as many words before it as it has in the window. By length, the
+    text must go on until the window ends.
     """
-    span = ["start", "window", "width", "set_size", "needed"]
-    return (
-        hits.withColumn("start", F.col("position") - F.col("offset"))
-        .where("start >= 0 AND start + size(window) <= n_words")
-        .groupBy("doc_id", *span)
-        .agg(F.count("*").alias("shared"), F.max("rank").alias("last_rank"))
-        .where("shared + set_size - last_rank >= needed")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct(*span)).alias("spans"))
-    )
+    span = F.expr("slice(split(context, ' '), greatest(before - offset, 0) + 1, length)")
+    return pairs.where("before >= offset AND onwards >= length - offset").withColumn("span", span)
 
 
-def _occurs(words: Column, span: Column) -> Column:
-    """Whether a span of these words has as many of its window's shingles in place as are needed."""
+def _verified(pairs: DataFrame) -> DataFrame:
+    """The spans, from ``start`` to before ``end``, that hold enough of a ``window`` in place."""
+    window = F.split("window", " ")
 
     def in_place(first: Column) -> Column:
-        found = F.slice(words, span["start"] + first, span["width"])
-        return found == F.slice(span["window"], first, span["width"])
-
-    return F.size(F.filter(F.sequence(F.lit(1), span["set_size"]), in_place)) >= span["needed"]
+        return F.slice("span", first, "width") == F.slice(window, first, "width")
 
+    shared = F.size(F.filter(F.sequence(F.lit(1), _set_size()), in_place))
+    occurs = F.when(F.col("needed") == _set_size(), F.col("span") == window)
+    matches = pairs.where(occurs.otherwise(shared >= F.col("needed")))
+    return matches.selectExpr(*_ROW, "window", "place - offset AS start", "start + length AS end")
 
-def _verified(rows: DataFrame) -> DataFrame:
-    """Each row's hit words and distinct occurring windows, under a ``row`` number of its own."""
 
-    def covered(span: Column) -> Column:
-        return F.sequence(span["start"], span["start"] + F.size(span["window"]) - 1)
-
-    matches = F.coalesce(F.filter("spans", partial(_occurs, F.col("words"))), F.array())
-    hit_words = F.sort_array(F.array_distinct(F.flatten(F.transform("matches", covered))))
+def _passages(matches: DataFrame) -> DataFrame:
+    """Per row, the ``passages`` into which its spans merge, and the ``n_hit`` words in them."""
+    in_order = Window.partitionBy(*_ROW).orderBy("start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        rows.select("doc_id", "spans", _words("text").alias("words"))
-        .select("doc_id", F.size("words").cast("long").alias("n_words"), matches.alias("matches"))
-        .select(
-            F.monotonically_increasing_id().alias("row"),
-            "doc_id",
-            "n_words",
-            hit_words.alias("hit_words"),
-            F.col("matches.window").alias("windows"),
+        matches.groupBy(*_ROW, "start")
+        .agg(F.max("end").alias("end"))
+        .withColumn("after_gap", F.col("start") > reached)
+        .withColumn("passage", F.count_if("after_gap").over(in_order))
+        .groupBy(*_ROW, "passage")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .groupBy(*_ROW)
+        .agg(
+            F.expr("sum(end - start) AS n_hit"),
+            F.expr("sort_array(collect_list(struct(start, end))) AS passages"),
         )
     )
 
 
-def _report(verified: DataFrame, items: DataFrame, max_broadcast_bytes: int) -> DataFrame:
-    occurring = verified.select("row", F.explode("windows").alias("window")).distinct()
-    found = (
-        _join(occurring, items, "window", max_broadcast_bytes)
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    )
-    return verified.join(found, "row", "left").select(
-        "doc_id",
-        "n_words",
-        F.size("hit_words").cast("long").alias("n_hit"),
-        "hit_words",
-        F.coalesce("item_ids", F.array()).alias("item_ids"),
-    )
-
-
-def _join(many: DataFrame, few: DataFrame, on: str, max_broadcast_bytes: int) -> DataFrame:
-    if _fits(few, max_broadcast_bytes):
-        return many.join(F.broadcast(few), on)
-    return salted_join(many, few, on)
-
-
-def _fits(table: DataFrame, limit: int) -> bool:
-    """Whether a table's rows take at most so many bytes in memory, counting generously."""
-    row_bytes = F.lit(16 * (len(table.columns) + 1)).cast("long")
-    if "window" in table.columns:
-        row_bytes += 16 * F.size("window") + F.octet_length(F.array_join("window", ""))
-    return (table.select(F.sum(row_bytes)).first()[0] or 0) <= limit
+def _items(matches: DataFrame, windows: DataFrame) -> DataFrame:
+    """Per row, the ``item_ids`` of the windows that occur in it."""
+    occurring = matches.select(*_ROW, "window").distinct()
+    owned = salted_join(occurring, windows.select("window", "item_id"), "window")
+    return owned.groupBy(*_ROW).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))

@@ -2,14 +2,16 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from cohortspark.llm.decontamination import find_contamination, remove_contaminated
+from cohortspark.llm.decontamination import CHUNK_WORDS, find_contamination, remove_contaminated
 from cohortspark.llm.queries import benchmark_overlap
 from cohortspark.llm.statements import BENCHMARK_OVERLAP_SQL
 from cohortspark.session import small_table
 from cohortspark.sources.scratch import Scratch
 from tests.compare import assert_matches_sql, assert_rows, plan_of
 from tests.llm.corpora import NOT_NATIVE, ascii_lower, documents, odd_rows, prose, with_ids
+from tests.metrics import measured
 
 # Benchmark items made up for the tests.
 QUESTION = prose(random.Random(11), 30).split()
@@ -93,7 +95,46 @@ def test_exactly_the_rows_without_a_hit_are_kept(spark, containment, limit):
     assert_rows(kept.select("doc_id", "text"), [row for row, n in zip(known, hits) if not n])
     assert kept.dtypes == docs.dtypes
     plan = plan_of(kept)
-    assert plan.count("regexp_extract_all") == 1 and not NOT_NATIVE.search(plan)
+    assert "regexp_extract_all" not in plan and not NOT_NATIVE.search(plan)
+
+
+def test_windows_are_found_across_the_chunks_of_either_side(spark):
+    item = [f"w{i}" for i in range(2 * CHUNK_WORDS + 3)]
+    starts = [*range(CHUNK_WORDS - 11, CHUNK_WORDS + 2), len(item) - 10, len(item) - 3]
+    rows = [(i, "x " * i + " ".join(item[i : i + 10])) for i in starts]
+    items = [(1, " ".join(item)), (2, f"x w{CHUNK_WORDS}")]
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert_rows(found, by_brute_force(rows, items))
+
+
+def test_a_text_of_millions_of_matches(spark):
+    docs = documents(spark, [(1, "0 " * 2_000_000 + "end"), (2, "0 " * 9)])
+    items = benchmark(spark, [(7, "0 " * 12), (8, "0 " * 5000)])
+    found = find_contamination(docs, items).drop("hit_words")
+    assert_rows(found, [(1, 2_000_001, 2_000_000, [7, 8]), (2, 9, 0, [])])
+
+
+def numbered_words(spark, name: str, count: int, words: int, salt: int):
+    """Texts that share no word, except where their ids and salts are equal."""
+    said = F.expr(f"transform(sequence(1, {words}), i -> hex(xxhash64(id, i + {salt})))")
+    return spark.range(count).select(F.col("id").alias(name), F.array_join(said, " ").alias("text"))
+
+
+def test_a_large_benchmark_shuffles_its_own_shingles_and_the_candidates_but_no_corpus(spark):
+    docs = numbered_words(spark, "doc_id", 2000, 1000, salt=0)
+    items = numbered_words(spark, "item_id", 4000, 70, salt=5000)
+    items = items.union(numbered_words(spark, "item_id", 5, 70, salt=100))
+    with measured(spark) as work:
+        found = find_contamination(docs, items).where("n_hit > 0").collect()
+    assert sorted((row.doc_id, row.n_hit) for row in found) == [(doc_id, 70) for doc_id in range(5)]
+    assert work["shuffleWriteRecords"] < 1.1 * 4000 * 70
+
+
+def test_short_items_add_no_pass_over_the_corpus(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "IF(id = 5, 'Émigré', 'a b c') AS text")
+    with measured(spark) as work:
+        assert sum(find_contamination(docs, benchmark(spark, ITEMS)).toPandas().n_hit) == 1
+    assert work["inputRecords"] // 20_000 == 3
 
 
 def test_the_query_matches_its_sql_and_no_step_runs_python(spark, small_data, monkeypatch):
