@@ -6,7 +6,7 @@ A digest stands in for a rewritten text, so that two runs or two engines can be
 import math
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.llm import bpe
@@ -15,12 +15,19 @@ from cohortspark.llm.chat import ChatTemplate, short_and_long_examples, trainabl
 from cohortspark.llm.corpus import id_fold, read_table
 from cohortspark.llm.decontamination import find_contamination
 from cohortspark.llm.language_model import score_documents
+from cohortspark.llm.lexical_search import Bm25, LexicalIndex
 from cohortspark.llm.line_dedup import deduplicate_lines
+from cohortspark.llm.manifest import Manifest, leaf_digest
+from cohortspark.llm.mixing import cyclic_weights, mix_sources, word_counts
 from cohortspark.llm.simhash import near_duplicate_groups
 from cohortspark.llm.substring_dedup import remove_repeated_substrings
 from cohortspark.llm.top_k import top_k
 from cohortspark.llm.toxicity import fit_toxicity
+from cohortspark.llm.warc import read_warc
+from cohortspark.llm.warc_derivatives import build_derivatives
+from cohortspark.sources.scratch import materialise
 
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 TOXIC_FROM = 0.5
 VOCABULARY_FILE = "word_bpe_49k.json"
 
@@ -143,6 +150,11 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def archive_derivatives(spark: SparkSession, folder: str, streamed: bool = False) -> DataFrame:
+    """Derive metadata and plain text from every response in a folder of WARC files."""
+    return build_derivatives(read_warc(spark, folder, streamed=streamed), keep=["file", "position"])
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Find the words of every document that lie in ten consecutive words of a benchmark item."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
@@ -155,3 +167,44 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(as_text, 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def best_matching_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank all documents for every benchmark item by BM25, and keep each item's best twenty."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return LexicalIndex.build(docs).search(benchmark, 20, Bm25(k1_tenths=12, b_percent=25))
+
+
+def manifest_audit(docs: DataFrame, received_text: Column) -> DataFrame:
+    """Put the documents in a ternary manifest, and check each one as it was received against it.
+
+    ``received_text`` is an expression over ``docs``, which stands in the place of their ``text``.
+    """
+    fields = {name: F.col(name) for name in MANIFEST_FIELDS}
+    as_received = leaf_digest(list((fields | {"text": received_text}).values()))
+    leaves = materialise(
+        docs.select(
+            "source",
+            "doc_id",
+            leaf_digest(list(fields.values())).alias("leaf"),
+            F.when(~received_text.eqNullSafe(fields["text"]), as_received).alias("new_leaf"),
+        )
+    )
+    siblings = F.transform("proof", lambda step: F.concat(step["before"], step["after"]))
+    versions = Manifest.build(leaves, arity=3).versions(leaves)
+    return versions.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        F.col("version_root").alias("folded_root"),
+        (F.col("version_root") == F.col("root")).alias("verified"),
+    )
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix as many words as the corpus has, at weights of 1, 2 and 3 and three epochs at most."""
+    sizes = materialise(word_counts(read_table(spark, folder, "documents")))
+    mix = mix_sources(sizes, cyclic_weights(sizes, (1, 2, 3)), max_epochs=3)
+    return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")

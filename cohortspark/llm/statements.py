@@ -71,3 +71,35 @@ SELECT id AS doc_id, len(w) AS n_words, coalesce(n_hit, 0) AS n_hit,
 FROM words LEFT JOIN hits USING (id)
 WHERE NOT is_item
 """
+
+BEST_MATCHING_DOCUMENTS_SQL = r"""
+WITH terms AS (
+    SELECT is_item, id, term, count(*) AS tf
+    FROM (SELECT is_item, id,
+                 unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                                     'abcdefghijklmnopqrstuvwxyz'),
+                                           '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS term
+          FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+                UNION SELECT true, item_id, text FROM benchmark))
+    GROUP BY ALL
+), postings AS (
+    SELECT id AS doc_id, term, tf, sum(tf) OVER (PARTITION BY id) AS n,
+           count(*) OVER (PARTITION BY term) AS df, count(DISTINCT id) OVER () AS n_documents,
+           sum(tf) OVER () AS n_terms
+    FROM terms WHERE NOT is_item
+), scores AS (
+    SELECT item.id AS item_id, doc_id,
+           sum(item.tf * floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT
+               * ((1000000000 * p.tf)
+                  // (1000 * p.tf + 12 * (75 + (25 * n * n_documents) // n_terms)))) AS score
+    FROM terms item JOIN postings p USING (term)
+    WHERE item.is_item
+    GROUP BY ALL
+)
+SELECT item_id,
+       row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INTEGER AS rank,
+       doc_id, score::BIGINT AS score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 20
+"""
