@@ -7,6 +7,7 @@ import io
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple, Self
 from urllib.parse import quote
 
@@ -15,6 +16,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortspark.llm.payloads import GZIP_MAGIC
 from cohortspark.sources.files import Folder
 
 VERSION = "WARC/1.1"
@@ -24,7 +26,10 @@ _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d{1,10})\s*$")
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 _BATCH_BYTES = 4 << 20
-_GZIP_MAGIC = b"\x1f\x8b"
+_PACKED_BYTES = 16 << 10
+
+# Starts the piece that stands for bytes of a file that could not be unpacked.
+_DAMAGE = b"damaged gzip data: "
 
 
 class Message(NamedTuple):
@@ -51,9 +56,11 @@ class Message(NamedTuple):
 
 def parse_record(raw: bytes) -> Message:
     """A record with its block as the body. Raises ValueError if it is damaged."""
+    if raw.startswith(_DAMAGE):
+        raise ValueError(raw.decode(errors="replace"))
     record = Message.parse(raw)
     length = record.by_name().get("content-length", "")
-    if not record.first_line.startswith("WARC/") or not length.isdecimal():
+    if not record.first_line.startswith("WARC/") or not re.fullmatch("[0-9]{1,18}", length):
         raise ValueError("not a WARC record")
     if len(record.body) < int(length):
         raise ValueError("the record is cut short")
@@ -84,29 +91,100 @@ def matches_digest(labelled: str | None, content: bytes) -> bool | None:
 
 
 def split_records(file: BinaryIO) -> Iterator[bytes]:
-    """The records of a plain or gzipped file. Damage comes out as pieces that do not parse."""
-    stream = io.BufferedReader(file, _BATCH_BYTES)
-    if stream.peek().startswith(_GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
+    """The records of a plain or gzipped file, which must be seekable.
+
+    Damage comes out as pieces that do not parse. A broken gzip member gives one that says how many
+    bytes were skipped, and reading goes on at the next member that starts a record.
+    """
+    if not _is_gzipped(file):
+        yield from _records(io.BufferedReader(file, _BATCH_BYTES))
+        return
+    while True:
+        members = _Members(file)
+        try:
+            yield from _records(io.BufferedReader(members, _BATCH_BYTES))
+            return
+        except (EOFError, zlib.error):
+            skipped = _seek_member(file, members.start + 1) - members.start
+            yield _DAMAGE + b"%d bytes skipped at offset %d" % (skipped, members.start)
+
+
+class _Members(io.RawIOBase):
+    """The content of consecutive gzip members. ``start`` is the offset of the current one.
+
+    A member that fits in one read is passed on only once its checksum has been found right.
+    """
+
+    def __init__(self, file: BinaryIO):
+        self._file, self._packed, self._member = file, b"", None
+        self.start = file.tell()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        filled = 0
+        while filled < len(buffer):
+            self._packed = self._packed or self._file.read(_PACKED_BYTES)
+            if self._member is None or self._member.eof:
+                if filled or not self._packed:
+                    break
+                # Zeros may pad a file between and after its members.
+                if not (packed := self._packed.lstrip(b"\0")):
+                    self._packed = b""
+                    continue
+                self._packed, self.start = packed, self._file.tell() - len(packed)
+                self._member = zlib.decompressobj(16 + zlib.MAX_WBITS)
+            content = self._member.decompress(self._packed, len(buffer) - filled)
+            if not content and not self._packed and not self._member.eof:
+                raise EOFError
+            self._packed = self._member.unused_data or self._member.unconsumed_tail
+            buffer[filled : filled + len(content)] = content
+            filled += len(content)
+        return filled
+
+
+def _is_gzipped(file: BinaryIO) -> bool:
+    """A file that starts as neither kind counts as gzipped if a member in it starts a record."""
+    start = file.read(len(VERSION))
+    if not start.startswith((GZIP_MAGIC, b"WARC/")):
+        _seek_member(file, 0)
+        start = file.read(len(GZIP_MAGIC))
+    file.seek(0)
+    return start.startswith(GZIP_MAGIC)
+
+
+def _seek_member(file: BinaryIO, offset: int) -> int:
+    """Go from an offset to the next gzip member that starts a record, or to the end of the file."""
+    while True:
+        file.seek(offset)
+        packed = file.read(_PACKED_BYTES)
+        if packed.startswith(GZIP_MAGIC):
+            with suppress(zlib.error):
+                if zlib.decompressobj(16 + zlib.MAX_WBITS).decompress(packed, 5) == b"WARC/":
+                    return file.seek(offset)
+        if len(packed) < len(GZIP_MAGIC):
+            return file.tell()
+        ahead = packed.find(GZIP_MAGIC, 1)
+        offset += ahead if ahead > 0 else len(packed) - len(GZIP_MAGIC) + 1
+
+
+def _records(stream: BinaryIO) -> Iterator[bytes]:
     head = bytearray()
-    try:
-        for line in stream:
-            if head and line.startswith(b"WARC/"):
-                yield bytes(head)
-                head.clear()
-            if line.strip():
-                head += line
-            elif head:
-                length = head.startswith(b"WARC/") and _CONTENT_LENGTH.search(bytes(head))
-                block = _read_up_to(stream, int(length[1])) if length else b""
-                is_whole = length and len(block) == int(length[1])
-                yield b"".join([head, line, block, RECORD_END if is_whole else b""])
-                head.clear()
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield bytes(head)
-    else:
-        if head:
+    for line in stream:
+        if head and line.startswith(b"WARC/"):
             yield bytes(head)
+            head.clear()
+        if line.strip():
+            head += line
+        elif head:
+            length = head.startswith(b"WARC/") and _CONTENT_LENGTH.search(bytes(head))
+            block = _read_up_to(stream, int(length[1])) if length else b""
+            is_whole = length and len(block) == int(length[1])
+            yield b"".join([head, line, block, RECORD_END if is_whole else b""])
+            head.clear()
+    if head:
+        yield bytes(head)
 
 
 def _read_up_to(stream: BinaryIO, size: int) -> bytes:
@@ -140,7 +218,7 @@ def read_warc(spark: SparkSession, path: str, *, streamed: bool = False) -> Data
 def _opened(name: str) -> BinaryIO:
     """A file by its Hadoop name, which is not escaped and has schemes of its own for S3."""
     file_system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(name, safe=":/@")))
-    return file_system.open_input_stream(path, compression=None)
+    return file_system.open_input_file(path)
 
 
 def _in_memory(content: pa.Scalar) -> BinaryIO:

@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cohortspark.llm import payloads
 from cohortspark.llm.arrays import text_slices
 from cohortspark.llm.warc import Message, digest, format_record, matches_digest, parse_record
-from cohortspark.llm.web_pages import Page, dechunked, decoded, decompressed, parse_html
+from cohortspark.llm.web_pages import Page, PageReader, declared_encoding, stated_encoding
 
-# A compressed payload that unpacks to more than this is reported instead of converted.
-MAX_UNPACKED_BYTES = 256 << 20
+# A payload is unpacked and converted so many bytes at a time.
+SEGMENT_BYTES = 16 << 20
 
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
 _SLICE_BYTES = 2 << 20
+_CHARSET_SEARCH_STEP = 4096
 _DERIVATIVES = """
     record_type string, record_id string, refers_to string, target_uri string, block_digest string,
     source_block_digest string, source_payload_digest string, source_intact boolean,
@@ -32,7 +34,7 @@ _DERIVATIVES = """
 
 
 def build_derivatives(
-    records: DataFrame, keep: Sequence[str] = (), max_unpacked_bytes: int = MAX_UNPACKED_BYTES
+    records: DataFrame, keep: Sequence[str] = (), segment_bytes: int = SEGMENT_BYTES
 ) -> DataFrame:
     """A ``metadata`` row for each response in the column ``record``, and a ``conversion`` row too
     if it holds HTML or plain text, however long or empty.
@@ -42,9 +44,13 @@ def build_derivatives(
     passed on, or computed where it had none; ``source_intact`` tells whether the stated ones hold.
     The metadata is JSON with all WARC and HTTP fields in order, the title, links and meta tags.
 
+    If a payload unpacks to more than ``segment_bytes``, both derivatives go on in ``continuation``
+    records, as the standard provides. Their blocks add up to the whole text, and to one line of
+    JSON per segment.
+
     Other kinds of record give no rows, and repeated records give repeated rows. A null or damaged
-    record gives one row with only a ``problem``. A payload that cannot be unpacked gives its
-    metadata row, with a ``problem``. A response without an id gets one made from its bytes.
+    record gives one row with only a ``problem``. Of a damaged payload, as much is converted as can
+    be read, and its rows name the ``problem``. A response without an id gets one from its bytes.
     A kept column with the name of a new one is returned with the prefix ``input_``.
     """
     own = StructType.fromDDL(_DERIVATIVES)
@@ -53,13 +59,8 @@ def build_derivatives(
 
     def derive_batches(batches):
         for batch in batches:
-            for part in text_slices(batch["record"], _SLICE_BYTES):
-                sources, rows = [], []
-                for source, raw in enumerate(batch["record"][part].to_pylist(), part.start):
-                    for row in derive(raw, max_unpacked_bytes):
-                        sources.append(source)
-                        rows.append(row)
-                kept = [column.take(pa.array(sources, pa.int64())) for column in batch.columns[:-1]]
+            for sources, rows in _derived_in_lots(batch["record"], segment_bytes):
+                kept = [column.take(sources) for column in batch.columns[:-1]]
                 derived = pa.RecordBatch.from_pylist(rows, layout)
                 yield pa.record_batch(kept + derived.columns, names=[*names, *layout.names])
 
@@ -78,7 +79,23 @@ def _kept_names(keep: Sequence[str], own: Sequence[str]) -> list[str]:
     return names
 
 
-def derive(raw: bytes, max_unpacked_bytes: int = MAX_UNPACKED_BYTES) -> Iterator[dict]:
+def _derived_in_lots(records: pa.Array, segment_bytes: int) -> Iterator[tuple[list, list]]:
+    """Rows with the places of their sources, in lots of a bounded size however far those unpack."""
+    sources, rows, size = [], [], 0
+    for part in text_slices(records, _SLICE_BYTES):
+        for source, raw in enumerate(records[part].to_pylist(), part.start):
+            for row in derive(raw, segment_bytes):
+                sources.append(source)
+                rows.append(row)
+                size += len(row.get("record", b""))
+                if size > _SLICE_BYTES:
+                    yield sources, rows
+                    sources, rows, size = [], [], 0
+    if rows:
+        yield sources, rows
+
+
+def derive(raw: bytes, segment_bytes: int = SEGMENT_BYTES) -> Iterator[dict]:
     """The rows of ``build_derivatives`` for one record."""
     try:
         record = parse_record(raw)
@@ -87,79 +104,76 @@ def derive(raw: bytes, max_unpacked_bytes: int = MAX_UNPACKED_BYTES) -> Iterator
         return
     if record.by_name().get("warc-type", "").lower() != "response":
         return
-    response, page, problem = _Response(record, raw), None, None
-    try:
-        page = response.page(max_unpacked_bytes)
-    except ValueError as error:
-        problem = str(error)
-    text = page and response.derivative("conversion", "text/plain; charset=utf-8", page.text)
-    metadata = response.derivative(
-        "metadata", "application/json", response.description(page), text and text["record_id"]
-    )
-    yield metadata | {"problem": problem}
-    if text:
-        yield text
+    response = _Response(record, raw)
+    text = _Derivative(response, "conversion", "text/plain; charset=utf-8")
+    metadata, described = _Derivative(response, "metadata", "application/json"), response.headers()
+    for page, is_last in response.pages(segment_bytes):
+        described["page"] = page and {"title": page.title, "metas": page.metas, "links": page.links}
+        line = json.dumps(described, ensure_ascii=False, separators=(",", ":"))
+        yield metadata.segment(line if is_last else f"{line}\n", is_last, page and text.id)
+        if page:
+            yield text.segment(page.text, is_last)
+        described = {}
 
 
 class _Response:
     """A response record, with the HTTP message in its block if that is what it holds."""
 
     def __init__(self, record: Message, raw: bytes):
-        self._record, self._warc = record, record.by_name()
-        self._id = self._warc.get("warc-record-id") or _record_id(digest(raw))
+        self._record, self.warc, self.problems = record, record.by_name(), set()
+        self.id = self.warc.get("warc-record-id") or _record_id(digest(raw))
         if record.body.startswith(b"HTTP/"):
             self._http = Message.parse(record.body)
             self._headers = self._http.by_name()
         else:
             self._http = Message("", [], record.body)
-            self._headers = {"content-type": self._warc.get("content-type", "")}
-        is_chunked = "chunked" in self._headers.get("transfer-encoding", "").lower()
-        self._payload = dechunked(self._http.body) if is_chunked else self._http.body
-        self._digests = self._source_digests()
-
-    def page(self, max_unpacked_bytes: int) -> Page | None:
-        content_type = self._headers.get("content-type", "")
-        media_type = content_type.partition(";")[0].strip().lower()
-        if media_type not in (*_HTML_TYPES, "text/plain"):
-            return None
-        coding = self._headers.get("content-encoding", "").lower()
-        text = decoded(decompressed(self._payload, coding, max_unpacked_bytes), content_type)
-        return parse_html(text) if media_type in _HTML_TYPES else Page(text)
-
-    def description(self, page: Page | None) -> str:
-        described = {
+            self._headers = {"content-type": self.warc.get("content-type", "")}
+        self._payload = self._http.body
+        if "chunked" in self._headers.get("transfer-encoding", "").lower():
+            self._payload = payloads.dechunked(self._payload, self.problems)
+        self._codings = self._headers.get("content-encoding", "").lower().replace(",", " ").split()
+        self.digests = self._source_digests()
+
+    def headers(self) -> dict:
+        return {
             "warc_headers": self._record.fields,
             "http_status": self._http.first_line,
             "http_headers": self._http.fields,
             "payload_bytes": len(self._payload),
-            **self._digests,
-            "page": page and {"title": page.title, "metas": page.metas, "links": page.links},
+            **self.digests,
         }
-        return json.dumps(described, ensure_ascii=False, separators=(",", ":"))
 
-    def derivative(self, kind: str, media_type: str, text: str, sibling: str | None = None) -> dict:
-        block = text.encode(errors="replace")
-        row = {
-            "record_type": kind,
-            "record_id": _record_id(f"{kind} {self._id}"),
-            "refers_to": self._id,
-            "target_uri": self._warc.get("warc-target-uri"),
-            "block_digest": digest(block),
-        }
-        fields = {
-            "WARC-Type": kind,
-            "WARC-Record-ID": row["record_id"],
-            "WARC-Date": self._warc.get("warc-date"),
-            "WARC-Target-URI": row["target_uri"],
-            "WARC-Refers-To": self._id,
-            "WARC-Concurrent-To": sibling,
-            "WARC-Block-Digest": row["block_digest"],
-            "Content-Type": media_type,
-        }
-        return row | self._digests | {"record": format_record(fields, block)}
+    def pages(self, segment_bytes: int) -> Iterator[tuple[Page | None, bool]]:
+        """Each segment, and whether it is the last; a single None if there is no text to be had."""
+        content_type = self._headers.get("content-type", "")
+        media_type = content_type.partition(";")[0].strip().lower()
+        is_html = media_type in _HTML_TYPES
+        encoding = (is_html or media_type == "text/plain") and self._encoding(content_type, is_html)
+        if not encoding:
+            yield None, True
+            return
+        reader, content = PageReader(), self._content(segment_bytes)
+        for text, is_last in payloads.decoded(content, encoding, self.problems):
+            yield reader.read(text, is_last) if is_html else Page(text), is_last
+
+    def _content(self, piece_bytes: int) -> Iterator[bytes]:
+        return payloads.unpacked(self._payload, self._codings, piece_bytes, self.problems)
+
+    def _encoding(self, content_type: str, is_html: bool) -> str | None:
+        """By byte-order mark, header or the page's own word, else UTF-8. None if unreadable."""
+        if unknown := [name for name in self._codings if name not in payloads.CONTENT_CODINGS]:
+            self.problems.add(f"unknown content coding {unknown[0]}")
+            return None
+        start = next(self._content(_CHARSET_SEARCH_STEP), b"")
+        if not start and self.problems:
+            return None
+        announced = payloads.marked_encoding(start) or stated_encoding(content_type)
+        if not announced and is_html:
+            announced = declared_encoding(self._content(_CHARSET_SEARCH_STEP))
+        return announced or "utf-8"
 
     def _source_digests(self) -> dict:
-        of_block, of_payload = map(self._warc.get, ("warc-block-digest", "warc-payload-digest"))
+        of_block, of_payload = map(self.warc.get, ("warc-block-digest", "warc-payload-digest"))
         # Crawlers differ on whether a payload's digest covers its transfer coding.
         checks = {
             matches_digest(of_block, self._record.body),
@@ -173,5 +187,43 @@ class _Response:
         }
 
 
+class _Derivative:
+    """One logical record about a response, which may take several segments."""
+
+    def __init__(self, response: _Response, kind: str, media_type: str):
+        self._response, self._kind, self._media_type = response, kind, media_type
+        self.id = _record_id(f"{kind} {response.id}")
+        self._segments = self._length = 0
+
+    def segment(self, text: str, is_last: bool, sibling: str | None = None) -> dict:
+        """The row of the next segment. A record of a single one has no segment fields."""
+        response, block = self._response, text.encode(errors="replace")
+        self._segments, self._length = self._segments + 1, self._length + len(block)
+        is_first = self._segments == 1
+        row = {
+            "record_type": self._kind if is_first else "continuation",
+            "record_id": self.id if is_first else _record_id(f"{self._segments} {self.id}"),
+            "refers_to": response.id,
+            "target_uri": response.warc.get("warc-target-uri"),
+            "block_digest": digest(block),
+            "problem": "; ".join(sorted(response.problems)) or None,
+        }
+        fields = {
+            "WARC-Type": row["record_type"],
+            "WARC-Record-ID": row["record_id"],
+            "WARC-Date": response.warc.get("warc-date"),
+            "WARC-Target-URI": row["target_uri"],
+            "WARC-Block-Digest": row["block_digest"],
+            "WARC-Segment-Number": None if is_first and is_last else self._segments,
+        }
+        if is_first:
+            fields["WARC-Refers-To"], fields["WARC-Concurrent-To"] = response.id, sibling
+            fields["Content-Type"] = self._media_type
+        else:
+            fields["WARC-Segment-Origin-ID"] = self.id
+            fields["WARC-Segment-Total-Length"] = self._length if is_last else None
+        return row | response.digests | {"record": format_record(fields, block)}
+
+
 def _record_id(name: str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>"

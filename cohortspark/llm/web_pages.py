@@ -1,12 +1,12 @@
-"""From the body of an HTTP response to its text, title, links and meta tags."""
+"""From the characters of a web page to its text, title, links and meta tags, piece by piece."""
 
-import codecs
 import html
 import re
-import zlib
-from contextlib import suppress
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
+from cohortspark.llm.payloads import web_encoding
+
 # Elements that start a new line of text.
 BLOCK_TAGS = frozenset(
     """
@@ -16,30 +16,33 @@ BLOCK_TAGS = frozenset(
     """.split()
 )
 
+# Elements whose content is not shown.
+HIDDEN_TAGS = ("script", "style", "template", "title")
+
 # Elements that point elsewhere, with the attribute that says where.
 LINK_ATTRIBUTES = {"a": "href", "base": "href", "iframe": "src", "img": "src", "link": "href"}
 
-# Every alternative also ends at the end of the page, so unclosed markup is scanned only once.
+# Every alternative also ends at the end of the input, so unclosed markup is scanned only once.
 _MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
-           | (script|style|template|title)(?=[\s>])[^>]*+>?(.*?)(?:</\1\s*>|\Z)
-           | (/?[a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
-           | [!?/][^>]*+>? )""",
-    re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
+    r"""<(?: (!--)(?!-?>)
+           | (/?[a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+)(>?)
+           | [!?/][^>]*+(>?) )""",
+    re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+_COMMENT_END = re.compile("-->")
+_HIDDEN_ENDS = {tag: re.compile(rf"(?=</{tag}[\s/>])", re.I | re.ASCII) for tag in HIDDEN_TAGS}
+_LONGEST_END = len("</template>")
+_UNFINISHED_TEXT = re.compile(r"<\Z|&[#\w]*+\Z", re.ASCII)
+
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE | re.ASCII)
-_CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
-_BYTE_ORDER_MARKS = {
-    codecs.BOM_UTF8: "utf-8-sig",
-    codecs.BOM_UTF16_LE: "utf-16",
-    codecs.BOM_UTF16_BE: "utf-16",
-}
+_CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE | re.ASCII)
+_XML_ENCODING = re.compile(r"""\s*<\?xml[^>]*\sencoding\s*=\s*["']([\w.:-]+)""", re.ASCII)
+_LONG_NUMBER = re.compile(r"&#0*(?=\d)(\d{1,8})\d*", re.ASCII)
 
 
 @dataclass
 class Page:
-    """What a page shows, one line per block, and what its markup says about it."""
+    """What a page, or a piece of it, shows, one line per block, and what its markup says."""
 
     text: str = ""
     title: str | None = None
@@ -47,78 +50,149 @@ class Page:
     metas: list[dict[str, str]] = field(default_factory=list)
 
 
+class PageReader:
+    """Reads a page as leniently as a browser. Comments, scripts and styles are not text.
+
+    White space is kept inside ``pre``, and is one space elsewhere. A hidden element that closes
+    itself, as in XHTML, hides nothing. Between pieces, only an unfinished tag, entity, title or
+    link is held, and where the pieces are cut changes nothing.
+    """
+
+    def __init__(self):
+        self._page, self._shown = Page(), []
+        self._unread, self._awaited = [], 0
+        self._hidden_until: re.Pattern | None = None
+        self._title: list[str] | None = None
+        self._has_title = self._has_text = False
+        self._links: list[dict] = []
+        self._open_link: dict | None = None
+        self._gap, self._pre_depth = "", 0
+
+    def read(self, piece: str, is_last: bool = True) -> Page:
+        """What this piece adds to the page."""
+        self._unread.append(piece)
+        self._awaited -= len(piece)
+        # An unfinished tag is looked at again only when it has doubled, however small pieces are.
+        if self._awaited > 0 and not is_last:
+            return Page()
+        markup, position = "".join(self._unread), 0
+        while True:
+            if self._hidden_until:
+                position = self._skip_hidden(markup, position, is_last)
+                if self._hidden_until:
+                    break
+            found = _MARKUP.search(markup, position)
+            pause = found or (None if is_last else _UNFINISHED_TEXT.search(markup, position))
+            end = pause.start() if pause else len(markup)
+            if end > position:
+                self._show(_unescaped(markup[position:end]))
+            if not found or not (is_last or found[4] or found[5] or _opens_comment(found)):
+                position = end
+                break
+            position = found.end()
+            if found[1]:
+                self._hidden_until = _COMMENT_END
+            elif found[2]:
+                self._tag(found[2].lower(), found[3])
+        self._unread, self._awaited = [markup[position:]], len(markup) - position
+        return self._taken(is_last)
+
+    def _skip_hidden(self, markup: str, position: int, is_last: bool) -> int:
+        ending = self._hidden_until.search(markup, position)
+        certain = len(markup) if is_last else max(len(markup) - _LONGEST_END, position)
+        if self._title is not None:
+            self._title.append(markup[position : ending.start() if ending else certain])
+            if ending or is_last:
+                self._page.title, self._title = _one_line([_unescaped("".join(self._title))]), None
+        if not ending:
+            return certain
+        self._hidden_until = None
+        return ending.end()
+
+    def _tag(self, tag: str, attributes: str) -> None:
+        if tag.lstrip("/") in BLOCK_TAGS:
+            self._gap = "\n"
+            self._pre_depth = max(self._pre_depth + (tag == "pre") - (tag == "/pre"), 0)
+        elif tag in HIDDEN_TAGS and not attributes.endswith("/"):
+            self._hidden_until = _HIDDEN_ENDS[tag]
+            if tag == "title" and not self._has_title:
+                self._title, self._has_title = [], True
+        elif tag == "meta":
+            self._page.metas.append(_attributes(attributes))
+        elif tag == "/a":
+            self._open_link = None
+        elif tag in LINK_ATTRIBUTES and (url := _attributes(attributes).get(LINK_ATTRIBUTES[tag])):
+            self._links.append({"tag": tag, "url": url, "text": []})
+            if tag == "a":
+                self._open_link = self._links[-1]
+
+    def _show(self, text: str) -> None:
+        if self._open_link:
+            self._open_link["text"].append(text)
+        visible = text if self._pre_depth else " ".join(text.split())
+        if not self._pre_depth and text[:1].isspace():
+            self._gap = self._gap or " "
+        if visible:
+            self._shown += (self._gap if self._has_text else ""), visible
+            self._gap = " " if not self._pre_depth and text[-1].isspace() else ""
+            self._has_text = True
+
+    def _taken(self, is_last: bool) -> Page:
+        page, done = self._page, len(self._links)
+        if self._open_link and not is_last:
+            done = next(i for i, link in enumerate(self._links) if link is self._open_link)
+        page.text = "".join(self._shown)
+        page.links = [link | {"text": _one_line(link["text"])} for link in self._links[:done]]
+        self._page, self._shown, self._links = Page(), [], self._links[done:]
+        return page
+
+
 def parse_html(markup: str) -> Page:
-    """Read a page as leniently as a browser. Comments, scripts and styles are not text."""
-    page, parts = Page(), _MARKUP.split(markup)
-    blocks, open_link = [[parts[0]]], None
-    for hidden, content, tag, attributes, text in zip(*(parts[i::5] for i in range(1, 6))):
-        if tag:
-            tag = tag.lower()
-            if tag.lstrip("/") in BLOCK_TAGS and blocks[-1]:
-                blocks.append([])
-            if tag == "/a":
-                open_link = None
-            elif tag == "meta":
-                page.metas.append(_attributes(attributes))
-            elif tag in LINK_ATTRIBUTES:
-                if url := _attributes(attributes).get(LINK_ATTRIBUTES[tag]):
-                    page.links.append({"tag": tag, "url": url, "text": []})
-                    open_link = page.links[-1] if tag == "a" else open_link
-        elif hidden and hidden.lower() == "title" and page.title is None:
-            page.title = _shown([content])
-        if text:
-            blocks[-1].append(text)
-            if open_link:
-                open_link["text"].append(text)
-    for link in page.links:
-        link["text"] = _shown(link["text"])
-    page.text = "\n".join(filter(None, map(_shown, blocks)))
-    return page
-
-
-def dechunked(body: bytes) -> bytes:
-    """A body without chunked transfer coding. One that a crawler has joined already is kept."""
-    chunks, position = [], 0
-    while match := _CHUNK_SIZE.match(body, position):
-        size = int(match[1], 16)
-        if not size:
-            return b"".join(chunks)
-        position = min(match.end() + size, len(body))
-        chunks.append(body[match.end() : position])
-    return body
-
-
-def decompressed(payload: bytes, coding: str, max_bytes: int) -> bytes:
-    """Undo a content coding. Raises ValueError if it is unknown, broken or unpacks too far."""
-    if coding in ("", "identity"):
-        return payload
-    if coding not in ("gzip", "x-gzip", "deflate"):
-        raise ValueError(f"unknown content coding {coding}")
-    for framing in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
-        with suppress(zlib.error):
-            stream = zlib.decompressobj(framing)
-            content = stream.decompress(payload, max_bytes + 1)
-            if len(content) > max_bytes:
-                raise ValueError(f"the payload unpacks to more than {max_bytes} bytes")
-            if stream.eof:
-                return content
-    raise ValueError(f"broken {coding} payload")
-
-
-def decoded(content: bytes, content_type: str) -> str:
-    """Text by the first usable of: byte-order mark, HTTP header, the page's own word, UTF-8."""
-    marked = [name for mark, name in _BYTE_ORDER_MARKS.items() if content.startswith(mark)]
-    for declaration in (content_type, content[:1024].decode("latin-1")):
-        for charset in marked + _CHARSET.findall(declaration):
-            with suppress(LookupError, ValueError):
-                return content.decode(charset, errors="replace")
-    return content.decode(errors="replace")
+    """Read a whole page at once."""
+    return PageReader().read(markup)
+
+
+def stated_encoding(content_type: str) -> str | None:
+    """The first usable charset in the value of a Content-Type header."""
+    return next(filter(None, map(web_encoding, _CHARSET.findall(content_type))), None)
+
+
+def declared_encoding(pieces: Iterable[bytes]) -> str | None:
+    """The first usable charset that a page's own markup names, however far into the page that is.
+
+    A page whose tags can be read byte by byte is not in UTF-16, so that claim counts as UTF-8.
+    """
+    name = next(filter(None, _declarations(pieces)), None)
+    return "utf-8" if name and name.startswith("utf-16") else name
+
+
+def _declarations(pieces: Iterable[bytes]) -> Iterator[str | None]:
+    reader = PageReader()
+    for number, piece in enumerate(pieces):
+        markup = piece.decode("latin-1")
+        if not number and (declaration := _XML_ENCODING.match(markup)):
+            yield web_encoding(declaration[1])
+        for meta in reader.read(markup, is_last=False).metas:
+            if "charset" in meta:
+                yield web_encoding(meta["charset"].strip(" /"))
+            elif meta.get("http-equiv", "").lower() == "content-type":
+                yield stated_encoding(meta.get("content", ""))
+
+
+def _opens_comment(found: re.Match) -> bool:
+    """Two more characters are needed to tell a comment's start from a whole empty comment."""
+    return bool(found[1]) and found.end() + 2 <= len(found.string)
 
 
 def _attributes(source: str) -> dict[str, str]:
     found = reversed(_ATTRIBUTE.findall(source))
-    return {name.lower(): html.unescape(a or b or c) for name, a, b, c in found}
+    return {name.lower(): _unescaped(a or b or c) for name, a, b, c in found}
+
+
+def _unescaped(text: str) -> str:
+    """Eight digits are beyond Unicode already, and Python refuses to read thousands of them."""
+    return html.unescape(_LONG_NUMBER.sub(r"&#\1", text) if "&#" in text else text)
 
 
-def _shown(pieces: list[str]) -> str:
-    return " ".join(html.unescape("".join(pieces)).split())
+def _one_line(pieces: list[str]) -> str:
+    return " ".join("".join(pieces).split())

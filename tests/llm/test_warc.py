@@ -5,14 +5,18 @@ import gzip
 import hashlib
 import io
 import json
+import random
 import tracemalloc
 import zlib
+from html.parser import HTMLParser
 
+import pyarrow.parquet as pq
 import pytest
 
+from cohortspark.llm.queries import archive_derivatives
 from cohortspark.llm.warc import format_record, parse_record, read_warc, split_records, write_warc
 from cohortspark.llm.warc_derivatives import build_derivatives, derive
-from cohortspark.llm.web_pages import parse_html
+from cohortspark.llm.web_pages import BLOCK_TAGS, LINK_ATTRIBUTES, PageReader, parse_html
 from cohortspark.session import small_table
 from tests.compare import assert_rows, plan_of
 
@@ -21,6 +25,8 @@ PAGE = """<!DOCTYPE html><html><head><title> A &amp; B </title><meta name=author
 <h1>Caf&eacute;</h1><P>One <b>bo</b>ld   word, 1 < 2<br>and <a title="a>b" HREF="/x?a=1&amp;b">a
 <i>link</i></a> after<p>unclosed"""
 TEXT = "Café\nOne bold word, 1 < 2\nand a link after\nunclosed"
+HTML = "Content-Type: text/html"
+GZIP, CHUNKED = "Content-Encoding: gzip", "Transfer-Encoding: chunked"
 
 
 def sha1(content: bytes) -> str:
@@ -93,18 +99,135 @@ def test_transfer_codings_and_charsets_are_undone():
     assert converted(response(b"<b> \xff", "Content-Type: text/plain; charset=hex")) == "<b> �"
 
 
+@pytest.mark.parametrize(("coding", "problem"), [("gzip", "broken"), ("br", "unknown")])
+def test_a_payload_that_cannot_be_unpacked_still_gets_metadata(coding, problem):
+    (row,) = derive(response(b"\xffjunk", HTML, f"Content-Encoding: {coding}"))
+    assert row["record_type"] == "metadata" and problem in row["problem"]
+
+
 @pytest.mark.parametrize(
-    ("body", "coding", "problem"),
+    ("body", "header", "text", "problem"),
     [
-        (b"junk", "gzip", "broken"),
-        (gzip.compress(bytes(999), mtime=0), "gzip", "more than"),
-        (b"", "br", "unknown"),
+        (b"<!--%b--><meta charset=cp1251>\xcf\xf0\xe8" % (b"x" * 99_999), HTML, "При", None),
+        (b"<!-- <meta charset=cp1251> --><p>charset=gbk \xc3\xa9", HTML, "charset=gbk é", None),
+        (b'<meta http-equiv=Content-Type content="text/html;charset=latin1">\x80', HTML, "€", None),
+        (b'<?xml version="1.0" encoding="koi8-r"?>\xf0', HTML, "П", None),
+        (b'<meta charset="utf-16">plain', HTML, "plain", None),
+        (b"caf\xe9!", HTML, "caf\ufffd!", "not utf-8"),
+        (b'<head><script src="a.js"/><title/></head><p>shown', HTML, "shown", None),
+        (b"a<pre>if x:\n    <b>y</b>  = 1</pre>b  c", HTML, "a\nif x:\n    y  = 1\nb c", None),
+        (b"&#%b;&#%b65;" % (b"9" * 5000, b"0" * 5000), HTML, "\ufffdA", None),
+        (gzip.compress(b"one ") + gzip.compress(b"two"), GZIP, "one two", None),
+        (gzip.compress(b"all but the checksum")[:-8], GZIP, "all but the checksum", "broken"),
+        (zlib.compress(b"framed"), "Content-Encoding: deflate", "framed", None),
+        (zlib.compress(b"bare", wbits=-15), "Content-Encoding: deflate", "bare", None),
+        (gzip.compress(gzip.compress(b"twice")), f"{GZIP}, gzip", "twice", None),
+        (b"0 results were found\nat all", CHUNKED, "0 results were found at all", None),
+        (b"0\nresults", CHUNKED, "0 results", None),
+        (b"3;x=y\r\none\r\n0\r\nExpires: never\r\n\r\n", CHUNKED, "one", None),
+        (b"4\r\none \r\n1f\r\ntw", CHUNKED, "one tw", "cut short"),
+        (b"3\r\none\r\n1f", CHUNKED, "one", "cut short"),
     ],
+    ids=lambda value: value[:20] if isinstance(value, str) else "",
 )
-def test_a_payload_that_cannot_be_unpacked_still_gets_metadata(body, coding, problem):
-    source = response(body, "Content-Type: text/html", f"Content-Encoding: {coding}")
-    (row,) = derive(source, max_unpacked_bytes=100)
-    assert row["record_type"] == "metadata" and problem in row["problem"]
+def test_odd_responses_lose_no_text_and_name_their_damage(body, header, text, problem):
+    source = response(body, HTML, header)
+    assert converted(source) == text
+    for row in derive(source):
+        assert problem in row["problem"] if problem else row["problem"] is None
+
+
+def test_where_a_page_is_cut_into_pieces_changes_nothing():
+    rng = random.Random(3)
+    parts = [*PAGE.split(" "), *"< > / ' \" = - ! & # ; <pre> </pre> <!-- --> <title>".split(), " "]
+    for _ in range(2000):
+        markup, size = "".join(rng.choices(parts, k=30)), rng.randint(1, 20)
+        reader, starts = PageReader(), range(0, len(markup), size)
+        pieces = [reader.read(markup[i : i + size], i == starts[-1]) for i in starts]
+        whole = parse_html(markup)
+        assert "".join(piece.text for piece in pieces) == whole.text
+        assert [link for piece in pieces for link in piece.links] == whole.links
+        assert [meta for piece in pieces for meta in piece.metas] == whole.metas
+        assert {piece.title for piece in pieces} | {None} == {whole.title, None}
+
+
+def test_a_payload_that_unpacks_very_far_is_converted_whole_in_segments():
+    line, lines = f"<p>{'é' * 5000} <a href=/next>more</a>", 4000
+    source = response(gzip.compress(line.encode() * lines, 1), HTML, GZIP)
+    blocks, origins, links = {}, [], 0
+    tracemalloc.start()
+    for number, row in enumerate(derive(source, segment_bytes=1 << 20)):
+        record = parse_record(row["record"])
+        fields = record.by_name()
+        origins.append(fields.get("warc-segment-origin-id", row["record_id"]))
+        assert int(fields["warc-segment-number"]) == number // 2 + 1 and row["problem"] is None
+        assert (row["record_type"] == "continuation") == (number > 1)
+        blocks.setdefault(origins[-1], hashlib.sha256()).update(record.body)
+        links += 0 if number % 2 else len(json.loads(record.body)["page"]["links"])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    text = "\n".join([f"{'é' * 5000} more"] * lines).encode()
+    assert peak < 20 << 20 and len(blocks) == 2 and links == lines
+    assert blocks[origins[1]].digest() == hashlib.sha256(text).digest()
+    assert int(fields["warc-segment-total-length"]) == len(text)
+
+
+def test_a_damaged_gzip_member_costs_one_record():
+    records = [response(b"page %d" % i) for i in range(30)]
+    members = [gzip.compress(record) for record in records]
+    for hit in (0, 10, 29):
+        start, size = sum(map(len, members[:hit])), len(members[hit])
+        # Bytes 4 to 9 of a member hold its time and origin, which nothing depends on.
+        for place in (*range(4), *range(10, size)):
+            damaged = bytearray(b"".join(members))
+            damaged[start + place] ^= 0xFF
+            found = records_of(bytes(damaged))
+            (row,) = derive(found.pop(hit))
+            assert found == records[:hit] + records[hit + 1 :]
+            assert row["problem"].endswith(f" {size} bytes skipped at offset {start}")
+
+
+class PlainParser(HTMLParser):
+    """A page's text and link targets, by the standard library's tokeniser."""
+
+    def __init__(self, markup: str):
+        super().__init__()
+        self.blocks, self.urls, self.hidden = [""], [], None
+        self.feed(markup)
+        self.close()
+        self.text = "\n".join(filter(None, (" ".join(block.split()) for block in self.blocks)))
+
+    def handle_starttag(self, tag, attributes):
+        self.handle_endtag(tag)
+        self.hidden = tag if tag in ("script", "style", "template", "title") else self.hidden
+        self.urls += filter(None, [dict(attributes).get(LINK_ATTRIBUTES.get(tag))])
+
+    def handle_endtag(self, tag):
+        self.hidden = None if tag == self.hidden else self.hidden
+        self.blocks += [""] * (tag in BLOCK_TAGS)
+
+    def handle_data(self, data):
+        self.blocks[-1] += "" if self.hidden else data
+
+
+def test_all_pages_of_an_archive_agree_with_an_independent_parser(spark, small_data, tmp_path):
+    pages = pq.read_table(f"{small_data}/pages.parquet")["html"].fill_null("").to_pylist()
+    records = [
+        response(page.encode(), f"{HTML}; charset=utf-8", WARC_Record_ID=f"<urn:test:{i}>")
+        for i, page in enumerate(pages)
+    ]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    rows = archive_derivatives(spark, str(tmp_path)).collect()
+    assert len({(row.position, row.record_type) for row in rows}) == len(rows) == 2 * len(pages)
+    for row in rows:
+        page, block = pages[row.position], parse_record(bytes(row.record)).body
+        assert (row.refers_to, row.problem) == (f"<urn:test:{row.position}>", None)
+        assert (row.source_payload_digest, row.block_digest) == (sha1(page.encode()), sha1(block))
+        if row.record_type == "conversion":
+            assert block.decode() == PlainParser(page).text
+        else:
+            links = json.loads(block)["page"]["links"]
+            assert [link["url"] for link in links] == PlainParser(page).urls
 
 
 @pytest.mark.parametrize("opening", ["<a ", "<!--", "<script>", '<a b="', "<a b= ", "</"])
