@@ -4,6 +4,9 @@ Each Newton iteration is one pass in which the executors sum the gradient and in
 of every unfinished model. Forty models therefore take as many Spark jobs as one. MLlib fits one
 model per run, gives no standard errors when a column is redundant, and reports separation as an
 ordinary fit; a study needs all three handled.
+
+Where those sums cannot tell whether a term is redundant, a QR factorisation of the rows decides,
+and an ill-conditioned model is fitted in the orthogonal basis that it gives.
 """
 
 import math
@@ -18,6 +21,8 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.stats import Z_95
 from cohortspark.functions.values import quoted
+from cohortspark.operators.conditioning import orthogonal_bases
+from cohortspark.operators.information import Information
 from cohortspark.operators.newton import EXACT, SHORT_STEP, NewtonSearch
 from cohortspark.operators.row_blocks import RowBlocks
 from cohortspark.session import small_table
@@ -30,6 +35,9 @@ _ONES = -1
 # Under separation, log odds beyond this are on their way to infinity.
 _DIVERGING_LOG_ODDS = 23
 
+# A term is in doubt if the earlier ones leave less than this share of its information unexplained.
+_DOUBTFUL_PIVOT = 1e-7
+
 
 @dataclass(frozen=True)
 class Model:
@@ -69,7 +77,7 @@ class Estimate:
         return self.odds_ratio, self.ci_low, self.ci_high, self.p_value
 
 
-_ESTIMATE_FIELDS = ", ".join(f"{name} double" for name in vars(Estimate()))
+ESTIMATE_FIELDS = ", ".join(f"{name} double" for name in vars(Estimate()))
 
 
 @dataclass(frozen=True)
@@ -126,7 +134,7 @@ class Fit:
             (term, *vars(self.estimates.get(term, Estimate())).values(), self.converged)
             for term in self.model.terms
         ]
-        return small_table(spark, rows, f"term string, {_ESTIMATE_FIELDS}, converged boolean")
+        return small_table(spark, rows, f"term string, {ESTIMATE_FIELDS}, converged boolean")
 
     def report(self, spark: SparkSession) -> DataFrame:
         """The terms in order, with the fit's size and likelihood. Only a unique fit has numbers."""
@@ -135,7 +143,7 @@ class Fit:
             (term, order, *vars(self.estimate(term)).values(), self.n, likelihood)
             for order, term in enumerate(self.model.terms, start=1)
         ]
-        schema = f"term string, term_order int, {_ESTIMATE_FIELDS}, n bigint, log_likelihood double"
+        schema = f"term string, term_order int, {ESTIMATE_FIELDS}, n bigint, log_likelihood double"
         return small_table(spark, rows, schema)
 
 
@@ -150,6 +158,8 @@ class Design:
             raise ValueError(f"The column name {INTERCEPT} is reserved for the intercept.")
         self._blocks = RowBlocks(frame, key, self._columns, partitions)
         self._centre, self._spread, self._gappy = self._blocks.profile()
+        self._examined: set[Model] = set()
+        self._bases: dict[Model, np.ndarray] = {}
 
     def __enter__(self) -> Self:
         return self
@@ -170,13 +180,18 @@ class Design:
         undecided raises ``ConvergenceError``.
         """
         start, tolerance = start or {}, SHORT_STEP if too_rough else EXACT
-        searches = {
-            m: NewtonSearch([start.get(term, 0.0) for term in m.terms] * self._scale(m), tolerance)
-            for m in models
-        }
-        fits, pending = {}, searches
+
+        def begun(model: Model) -> NewtonSearch:
+            known = {} if model in self._bases else start
+            position = [known.get(term, 0.0) for term in model.terms] * self._scale(model)
+            return NewtonSearch(position, tolerance)
+
+        searches = {model: begun(model) for model in models}
+        fits, pending = {}, dict(searches)
         while pending:
-            self._advance(pending)
+            if again := {model: begun(model) for model in self._rebase(self._advance(pending))}:
+                self._advance(again)
+                searches, pending = searches | again, pending | again
             fits |= {model: self._result(model, search) for model, search in pending.items()}
             picked = {fit.model for fit in too_rough(list(fits.values()))} if too_rough else ()
             pending = {m: s for m, s in searches.items() if m in picked or not s.done}
@@ -188,42 +203,85 @@ class Design:
     def _scale(self, model: Model) -> np.ndarray:
         return np.append(1.0, self._spread[self._places(model.predictors)])
 
-    def _advance(self, pending: Mapping[Model, NewtonSearch]) -> None:
+    def _reader(self, response: int, terms: list[int], basis: np.ndarray | None = None) -> Callable:
+        """What gives a task the scaled terms and the signed response of a block's usable rows."""
+        centre = np.append(self._centre, 0.0)[terms, None]
+        spread = np.append(self._spread, 1.0)[terms, None]
+        gappy = sorted(self._gappy.intersection([response, *terms]))
+
+        def read(block):
+            x, sign = block[terms], np.where(block[response] == 1, 1.0, -1.0)
+            if gappy:
+                usable = np.isfinite(block[gappy]).all(axis=0)
+                x, sign = x[:, usable], sign[usable]
+            x[0] = 1.0
+            x = (x - centre) / spread
+            return x if basis is None else basis @ x, sign
+
+        return read
+
+    def _advance(self, pending: Mapping[Model, NewtonSearch]) -> dict[Model, list[int]]:
         """One pass over the data, and one step of every search.
 
         Models that stand at the same point and use the same rows, as the trials of a selection
-        step do at first, are evaluated as one model with all their predictors.
+        step do at first, are evaluated as one model with all their predictors. Models that begin
+        with a term in doubt are returned, each with its other terms.
         """
         groups = defaultdict(list)
         for model, search in pending.items():
             places = [_ONES, *self._places(model.predictors)]
             point = frozenset((p, value) for p, value in zip(places, search.position) if value)
-            rows = self._gappy.intersection(places)
-            groups[self._columns.index(model.response), point, rows].append((places, search))
+            rows, rebased = self._gappy.intersection(places), model in self._bases and model
+            response = self._columns.index(model.response)
+            groups[response, point, rebased, rows].append((places, model))
 
-        requests = []
-        for (response, point, _), members in groups.items():
+        requests, layouts = [], []
+        for (response, point, rebased, _), members in groups.items():
             terms = list(dict.fromkeys(place for places, _ in members for place in places))
-            requests.append((response, terms, np.array([dict(point).get(t, 0.0) for t in terms])))
+            position = np.array([dict(point).get(term, 0.0) for term in terms])
+            requests.append((self._reader(response, terms, self._bases.get(rebased)), position))
+            layouts.append(terms)
 
-        sums = self._blocks.reduce(_likelihood_sums(requests, self._centre, self._spread))
-        for (_, terms, _), members in zip(requests, groups.values()):
+        sums, doubtful = self._blocks.reduce(_likelihood_sums(requests)), {}
+        for terms, members in zip(layouts, groups.values()):
             k = len(terms)
             (n, likelihood), score, information, sums = np.split(sums, np.cumsum([2, k, k * k]))
-            for places, search in members:
-                own = [terms.index(place) for place in places]
-                own_information = information.reshape(k, k)[np.ix_(own, own)]
+            for places, model in members:
+                search, own = pending[model], [terms.index(place) for place in places]
+                own_information = Information.of(information.reshape(k, k)[np.ix_(own, own)])
+                begins = not search.n or not search.position.any()
+                if begins and model not in self._examined and len(set(own)) == len(own):
+                    sizes = own_information.diagonal()
+                    certain = own_information.independent(_DOUBTFUL_PIVOT * sizes)
+                    if len(certain) < np.count_nonzero(sizes):
+                        doubtful[model] = certain
                 search.advance(int(n), likelihood, score[own], own_information)
+        return doubtful
+
+    def _rebase(self, doubtful: Mapping[Model, list[int]]) -> list[Model]:
+        """Give a basis to those models whose terms in doubt are not simply redundant."""
+        if not doubtful:
+            return []
+        designs, offsets = [], []
+        for model in doubtful:
+            places = self._places(model.predictors)
+            read = self._reader(self._columns.index(model.response), [_ONES, *places])
+            designs.append(lambda block, read=read: read(block)[0])
+            offsets.append(np.append(0.0, self._centre[places] / self._spread[places]))
+        self._examined.update(doubtful)
+        for model, basis in zip(doubtful, orthogonal_bases(self._blocks, designs, offsets)):
+            if np.flatnonzero(basis.any(axis=1)).tolist() != doubtful[model]:
+                self._bases[model] = basis
+        return [model for model in doubtful if model in self._bases]
 
     def _result(self, model: Model, search: NewtonSearch) -> Fit:
         scale, centres = self._scale(model), self._centre[self._places(model.predictors)]
-        estimates = {}
+        from_basis, estimates = self._bases.get(model, np.eye(len(scale))).T, {}
         if search.converged:
-            to_own_units = np.diag(1 / scale)
-            to_own_units[0, 1:] = -centres / scale[1:]
-            to_own_units = to_own_units[np.ix_(search.free, search.free)]
-            coefficients = to_own_units @ search.position[search.free]
-            errors = np.sqrt((to_own_units @ search.covariance @ to_own_units.T).diagonal())
+            conversion = to_own_units(centres, scale[1:]) @ from_basis
+            conversion = conversion[np.ix_(search.free, search.free)]
+            coefficients = conversion @ search.position[search.free]
+            errors = np.sqrt((conversion @ search.covariance @ conversion.T).diagonal())
             for place, coefficient, error in zip(search.free, coefficients, errors):
                 estimates[model.terms[place]] = Estimate.wald(float(coefficient), float(error))
         return Fit(
@@ -232,7 +290,7 @@ class Design:
             search.converged,
             estimates,
             float(search.likelihood),
-            position=dict(zip(model.terms, (search.position / scale).tolist())),
+            position=dict(zip(model.terms, (from_basis @ search.position / scale).tolist())),
             centres=dict(zip(model.predictors, centres.tolist())),
             last_step=search.last_step,
             last_gain=search.last_gain,
@@ -253,17 +311,20 @@ def fit_model(frame: DataFrame, key: str, response: str, predictors: Sequence[st
     return fit_models(frame, key, [Model(response, tuple(predictors))])[0]
 
 
-def _likelihood_sums(requests: list[tuple], centre: np.ndarray, spread: np.ndarray) -> Callable:
+def to_own_units(centres: np.ndarray, spreads: np.ndarray) -> np.ndarray:
+    """The matrix that turns the coefficients of scaled predictors into those of the given ones."""
+    conversion = np.diag(1 / np.append(1.0, spreads))
+    conversion[0, 1:] = -centres / spreads
+    return conversion
+
+
+def _likelihood_sums(requests: list[tuple[Callable, np.ndarray]]) -> Callable:
     """What a task computes per block: each model's rows, likelihood, gradient and information."""
 
     def summarise(block):
-        scaled = np.vstack([(block - centre[:, None]) / spread[:, None], np.ones(block.shape[1])])
-        observed, sums = np.isfinite(scaled), []
-        for response, terms, position in requests:
-            x, sign = scaled[terms], np.where(block[response] == 1, 1.0, -1.0)
-            usable = observed[[response, *terms]].all(axis=0)
-            if not usable.all():
-                x, sign = x[:, usable], sign[usable]
+        sums = []
+        for read, position in requests:
+            x, sign = read(block)
             margin = sign * (position @ x)
             tail = np.exp(-np.abs(margin))
             residual = sign * np.where(margin >= 0, tail, 1.0) / (1 + tail)

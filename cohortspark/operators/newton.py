@@ -14,6 +14,8 @@ import math
 
 import numpy as np
 
+from cohortspark.operators.information import Information
+
 MAX_PASSES = 500
 
 # Fitting ends once a step moves no row's log odds by more than this.
@@ -26,7 +28,6 @@ SHORT_STEP = 0.5
 # throughout, the term is redundant; below the second at the end, separation has drained it.
 _REDUNDANT_PIVOT = 1e-10
 _COLLAPSED_PIVOT = 1e-12
-_RIDGE = 1e-14
 
 # Gains per row that rounding can cause: in any search, and once a pivot has collapsed.
 _ROUNDING_GAIN = 1e-24
@@ -52,6 +53,7 @@ class NewtonSearch:
         self.likelihood = -math.inf
         self.free: list[int] = []
         self.covariance = np.empty((0, 0))
+        self.level_variances = np.empty(0)
         self.last_step = 0.0
         self.last_gain = 0.0
         self._tolerance = tolerance
@@ -67,7 +69,7 @@ class NewtonSearch:
         n: int,
         likelihood: float,
         score: np.ndarray,
-        information: np.ndarray,
+        information: np.ndarray | Information,
         sizes: np.ndarray | None = None,
     ) -> None:
         """Take one step, given the log-likelihood and its two derivatives over ``n`` rows.
@@ -77,6 +79,7 @@ class NewtonSearch:
         self.n, self._passes = n, self._passes + 1
         if self._passes > MAX_PASSES:
             raise ConvergenceError(f"A model was still undecided after {MAX_PASSES} passes.")
+        information = Information.of(information)
         sizes = information.diagonal() if sizes is None else sizes
         overshot = not likelihood >= self.likelihood * (1 + 1e-12)
         if self._is_warm and (overshot or likelihood < -n):
@@ -89,7 +92,7 @@ class NewtonSearch:
         else:
             self.likelihood = likelihood
             # Columns that are extreme in the same row look redundant until that row is fitted.
-            independent = _independent_terms(information, _REDUNDANT_PIVOT * sizes)
+            independent = information.independent(_REDUNDANT_PIVOT * sizes)
             self.free = max(self.free, independent, key=len)
             if self._has_leapt or not self.free:
                 self.done, self.converged = True, bool(n and not self.free and not self._is_warm)
@@ -97,13 +100,12 @@ class NewtonSearch:
                 self.position, self.done = self.position * _CERTAIN_LOG_ODDS, True
             else:
                 free = self.free
-                self._climb(score[free], information[np.ix_(free, free)], sizes[free])
+                self._climb(score[free], information.among(free), sizes[free])
 
-    def _climb(self, score: np.ndarray, information: np.ndarray, sizes: np.ndarray) -> None:
-        self.covariance = _inverse(information)
-        step = self.covariance @ score
-        length, gain = np.abs(step).sum(), abs(step @ score)
-        full_rank = len(_independent_terms(information, _COLLAPSED_PIVOT * sizes)) == len(score)
+    def _climb(self, score: np.ndarray, information: Information, sizes: np.ndarray) -> None:
+        step, self.covariance, self.level_variances = solution = information.solve(score)
+        length, gain = solution.length, abs(step @ score)
+        full_rank = len(information.independent(_COLLAPSED_PIVOT * sizes)) == len(score)
         if full_rank and length < SHORT_STEP:
             # Short steps shrink the gain quadratically, until only rounding is left of it.
             at_rounding = self._short_gain / 2 < gain < _COLLAPSED_GAIN * self.n
@@ -121,28 +123,3 @@ class NewtonSearch:
         self._step = np.zeros_like(self.position)
         self._step[self.free] = step * (reach / max(reach, np.abs(step).max()))
         self.position = self.position + self._step
-
-
-def _inverse(information: np.ndarray) -> np.ndarray:
-    """By the sweep operator. LAPACK's threads can stall for minutes on a busy machine."""
-    root = np.sqrt(np.maximum(information.diagonal(), 1e-100))
-    scale = np.outer(root, root)
-    swept = information / scale + _RIDGE * np.eye(len(root))
-    for term in range(len(root)):
-        pivot = max(swept[term, term], _RIDGE)
-        ratios = swept[term] / pivot
-        swept -= np.outer(swept[term], ratios)
-        swept[term] = swept[:, term] = ratios
-        swept[term, term] = -1 / pivot
-    return -swept / scale
-
-
-def _independent_terms(information: np.ndarray, min_pivots: np.ndarray) -> list[int]:
-    """The terms that are not linear combinations of earlier ones, by Gaussian elimination."""
-    remainder, independent = information.copy(), []
-    for term, min_pivot in enumerate(min_pivots):
-        pivot = remainder[term, term]
-        if pivot > min_pivot:
-            independent.append(term)
-            remainder -= np.outer(remainder[term], remainder[term] / pivot)
-    return independent
