@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from cohortspark.functions.values import all_of, is_finite, quoted
 from cohortspark.operators.logistic import Estimate
 from cohortspark.operators.newton import NewtonSearch
-from cohortspark.operators.row_blocks import RowBlocks
+from cohortspark.operators.row_blocks import MAX_SUMMARY_VALUES, RowBlocks
 from cohortspark.session import small_table
 
 _RESULT = """
@@ -31,11 +31,14 @@ def hazard_model(
 
     A predictor that is constant or a linear combination of earlier ones, among the units at risk,
     is left out and has null numbers. Without events or a finite maximum, ``converged`` is false and
-    all numbers are null.
+    all numbers are null. More distinct event times than a summary can hold raise ValueError.
     """
     units = units.where(all_of(map(is_finite, [time, event, *predictors])))
-    events = units.where(f"{quoted(event)} = 1").groupBy(time).count()
-    times, counts = np.array(sorted(events.collect()), float).reshape(-1, 2).T
+    most = MAX_SUMMARY_VALUES // (len(predictors) + 2)
+    events = units.where(f"{quoted(event)} = 1").groupBy(time).count().take(most + 1)
+    if len(events) > most:
+        raise ValueError(f"Column {time} has over {most} distinct event times. Round it first.")
+    times, counts = np.array(sorted(events), float).reshape(-1, 2).T
     search, estimates = NewtonSearch(np.zeros(len(predictors))), {}
     if len(times):
         blocks = RowBlocks(units, key, [time, event, *predictors])

@@ -17,6 +17,9 @@ _MAX_PARTITION_ROWS = 250_000
 # No task, and not the application either, receives more partial results than this.
 _FAN_IN = 32
 
+# Operators whose summaries grow with their input refuse to make longer ones than this.
+MAX_SUMMARY_VALUES = 2_000_000
+
 _PARTIALS = "slot bigint, partial binary"
 
 
