@@ -86,7 +86,7 @@ def impute_by_forests(
         name: F.expr(f"coalesce(double({quoted(name)}), _fills[{place}])")
         for name, place in places.items()
     }
-    return units.join(fills, key, "left").withColumns(filled).select(*units.columns)
+    return units.join(fills, key, "left").withColumns(filled).select(*map(quoted, units.columns))
 
 
 def holdout_error(

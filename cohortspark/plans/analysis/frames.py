@@ -4,6 +4,7 @@ import hashlib
 import logging
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import cached_property
 from typing import Self
 
@@ -11,15 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortspark.functions.values import finite, quoted
 from cohortspark.operators.imputation import impute_by_forests
+from cohortspark.operators.levels import LevelDictionary, check_columns, level_counts
 from cohortspark.operators.missing import completeness, is_complete, kept_variables, missing_shares
 from cohortspark.plans.analysis.matched import MatchedAnalysis
 from cohortspark.plans.cohort.tables import StudyTables
-from cohortspark.plans.spec import DEFAULT, StudySpec
+from cohortspark.plans.spec import DEFAULT, AnalysisSpec, StudySpec
 from cohortspark.sources.store import TableStore
 from cohortspark.sources.tables import Source
 
 log = logging.getLogger(__name__)
 
+# In matching and selection, every level is a column and a trial of its own.
+MAX_MATCHED_LEVELS = 200
+
 
 class Analysis:
     """The statistics of one analysis table, with intermediate tables kept in a store.
@@ -36,10 +41,9 @@ class Analysis:
         stamp: str = "",
         treatment: str | None = None,
     ):
-        self.table = table
+        self.table, self.spec = _with_indicators(table, spec.analysis)
         self.store = store
         self.spark = store.spark
-        self.spec = spec.analysis
         self.key = spec.analysis.key
         self.treatment = treatment or spec.cohort.treatment
         self.outcome = spec.analysis.outcome
@@ -80,14 +84,20 @@ class Analysis:
     @cached_property
     def frame(self) -> DataFrame:
         """Treatment, outcome and the covariates as doubles, from the stored analysis table."""
-        table, roles = self.table, (self.key, self.treatment, self.outcome)
+        return self.frame_with(self.spec.covariates)
+
+    def frame_with(self, covariates: Sequence[str], *more: str) -> DataFrame:
+        """The frame of only these covariates, with ``more`` expressions over the analysis table."""
+        table, flags = self.table, [self.treatment, self.outcome]
         if "gender" in table.columns and "gender_male" not in table.columns:
             table = table.selectExpr("*", "string(gender) <=> 'M' AS gender_male")
-        if absent := [name for name in roles + self.spec.covariates if name not in table.columns]:
-            raise ValueError(f"The analysis table has no columns named {', '.join(absent)}.")
-        key, *flags = map(quoted, roles)
-        covariates = (f"double({name}) AS {name}" for name in map(quoted, self.spec.covariates))
-        return table.selectExpr(key, *(f"int({name}) AS {name}" for name in flags), *covariates)
+        check_columns(table, [self.key], numeric=[*flags, *covariates])
+        return table.selectExpr(
+            quoted(self.key),
+            *(f"int({name}) AS {name}" for name in map(quoted, flags)),
+            *(f"double({name}) AS {name}" for name in map(quoted, covariates)),
+            *more,
+        )
 
     def missingness(self) -> DataFrame:
         """Each covariate's gaps, and whether they are few enough to keep it."""
@@ -148,3 +158,13 @@ class Analysis:
     def on_imputed(self) -> MatchedAnalysis:
         """The comparison of all stays with their gaps filled: the study's main analysis."""
         return self.match("imputed", self.imputed_frame, self.kept_by_gaps)
+
+
+def _with_indicators(table: DataFrame, spec: AnalysisSpec) -> tuple[DataFrame, AnalysisSpec]:
+    """The table and settings in which the levels of categorical columns are binary covariates."""
+    if not spec.categorical:
+        return table, spec
+    check_columns(table, [spec.key, spec.outcome], categorical=spec.categorical)
+    counts = level_counts(table, spec.categorical)
+    added = LevelDictionary.learn(counts, spec.categorical, MAX_MATCHED_LEVELS).indicators()
+    return table.withColumns(added), replace(spec, binary=(*spec.binary, *added), categorical=())

@@ -8,10 +8,12 @@ Unless its name or description says "imputed", a job that matches works on the c
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortspark.functions.values import quoted
 from cohortspark.operators import odds, propensity
 from cohortspark.operators.balance import (
     balance_table,
@@ -19,8 +21,10 @@ from cohortspark.operators.balance import (
     describe_by_arm,
     outlier_counts,
 )
+from cohortspark.operators.factor_model import factor_model
 from cohortspark.operators.hazards import hazard_model
 from cohortspark.operators.imputation import holdout_error
+from cohortspark.operators.levels import check_columns
 from cohortspark.operators.logistic import fit_model
 from cohortspark.operators.missing import missing_patterns
 from cohortspark.plans.analysis import breakdowns, proxies, reports, sensitivity
@@ -152,6 +156,27 @@ def adjusted_outcome_model(
     return fit_model(stays, analysis.key, analysis.outcome, predictors).table(spark)
 
 
+def categorical_outcome_model(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    spec: StudySpec = DEFAULT,
+    categorical: Sequence[str] = (),
+) -> DataFrame:
+    """Regress the outcome on the treatment, all kept covariates and the levels of text columns.
+
+    These are the ``categorical`` columns of the analysis table: by default those that the settings
+    name, or else race.
+    """
+    factors = list(categorical or spec.analysis.categorical or ["race"])
+    numeric = replace(spec, analysis=replace(spec.analysis, categorical=()))
+    analysis = Analysis.open(spark, source, output, numeric)
+    check_columns(analysis.table, [analysis.key, analysis.treatment, analysis.outcome], (), factors)
+    kept = [name for name in analysis.kept if name not in factors]
+    stays = analysis.frame_with(kept, *map(quoted, factors))
+    return factor_model(stays, analysis.key, analysis.outcome, [analysis.treatment, *kept], factors)
+
+
 def aki_hazard_model(
     spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
 ) -> DataFrame:

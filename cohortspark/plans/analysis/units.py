@@ -25,9 +25,18 @@ def analyse_units(
 
     The rows are the crude effect before and after matching, the adjusted one, and the subgroups
     for which the covariates have what it takes. Treatment and outcome are 0 or 1, and the key is
-    unique. No other column is read, and one that is absent raises ValueError.
+    unique. Covariates that are text, or that the settings call categorical, are matched on level
+    by level. No other column is read, and one that is absent or unusable raises ValueError.
     """
-    roles = replace(settings, key=key, outcome=outcome, continuous=tuple(covariates), binary=())
+    with_levels = {*settings.categorical, *(c for c, kind in table.dtypes if kind == "string")}
+    roles = replace(
+        settings,
+        key=key,
+        outcome=outcome,
+        continuous=tuple(name for name in covariates if name not in with_levels),
+        binary=(),
+        categorical=tuple(name for name in covariates if name in with_levels),
+    )
     store, spec = TableStore(table.sparkSession, output), StudySpec(analysis=roles)
     matched = Analysis.of_export(table, store, spec, treatment).on_complete_cases
     overall = matched.effects().withColumnRenamed("model", "analysis")

@@ -162,13 +162,15 @@ class CohortSpec:
 class AnalysisSpec:
     """Everything that decides the statistics, given the stage tables.
 
-    ``key`` and ``outcome`` name columns of the analysis table: a unique id, and a 0/1.
+    ``key`` and ``outcome`` name columns of the analysis table: a unique id, and a 0/1. Each level
+    of a ``categorical`` column, but for its most frequent, becomes one more binary covariate.
     """
 
     key: str = "stay_id"
     outcome: str = OUTCOME
     continuous: tuple[str, ...] = CONTINUOUS_COVARIATES
     binary: tuple[str, ...] = BINARY_COVARIATES
+    categorical: tuple[str, ...] = ()
     max_missing_share: float = 0.20
     forest: ForestSettings = ForestSettings()
     caliper: float = 0.018
@@ -179,15 +181,17 @@ class AnalysisSpec:
     combination_label: str = "More than two types"
 
     def __post_init__(self):
-        _require(bool(self.covariates), "The analysis needs at least one covariate.")
-        _require(len(set(self.covariates)) == len(self.covariates), "A covariate is listed twice.")
+        listed = self.covariates + self.categorical
+        _require(bool(listed), "The analysis needs at least one covariate.")
+        twice = sorted({name for name in listed if listed.count(name) > 1})
+        _require(not twice, f"A covariate is listed twice: {', '.join(twice)}.")
         _require(self.caliper >= 0, "caliper cannot be negative.")
         for name in ("max_missing_share", "p_enter", "p_remove"):
             _require(0 < getattr(self, name) <= 1, f"{name} must be above 0 and at most 1.")
 
     @property
     def covariates(self) -> tuple[str, ...]:
-        """All candidate confounders, in study order."""
+        """All numeric candidate confounders, in study order."""
         return self.continuous + self.binary
 
 
