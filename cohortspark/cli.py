@@ -22,6 +22,7 @@ from cohortspark.plans.effects import jobs as effects
 from cohortspark.plans.signups import jobs as signups
 from cohortspark.plans.spec import DEFAULT, StudySpec
 from cohortspark.session import create_session
+from cohortspark.sources.deliveries import Delivery, DeliveryError
 from cohortspark.sources.lab_files import load_lab_files
 from cohortspark.sources.schemas import HOSPITAL_SCHEMAS
 from cohortspark.sources.scratch import scratch_scope
@@ -58,7 +59,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         uses_spark = "master" in options
         with scratch_scope(create_session(options.master)) if uses_spark else nullcontext():
             options.action(options)
-    except (SchemaError, FileNotFoundError) as error:
+    except (SchemaError, DeliveryError, FileNotFoundError) as error:
         parser.exit(1, f"{error}\n")
 
 
@@ -76,8 +77,15 @@ def _print_defaults(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     """Run a job, and print or save its result."""
     spark, job = create_session(options.master), JOBS[options.job]
-    offered = {"output": options.output, "spec": options.config, "place": options.publish_to}
-    accepted = {k: v for k, v in offered.items() if k in inspect.signature(job).parameters}
+    offered = {
+        "output": options.output,
+        "spec": options.config,
+        "place": options.publish_to,
+        "database": options.catalog,
+        "buckets": options.buckets,
+    }
+    taken = inspect.signature(job).parameters
+    accepted = {k: v for k, v in offered.items() if k in taken and v is not None}
     _deliver(job(spark, _sources(spark, options), **accepted), options)
 
 
@@ -123,18 +131,26 @@ def _merge_labs(options: argparse.Namespace) -> None:
 
 
 def _refresh(options: argparse.Namespace) -> None:
-    """Carry a delivery of new stays and late events through all stage tables."""
+    """Carry a delivery of new, corrected and deleted rows through all stage tables."""
     tables = _stage_tables(options)
-    delivery = Sources.from_folder(tables.spark, options.delivery, options.source_format)
-    rows = {name: table for name in HOSPITAL_SCHEMAS if (table := delivery.open(name)) is not None}
-    if not rows:
+
+    def tables_in(folder: str) -> dict[str, DataFrame]:
+        found = Sources.from_folder(tables.spark, folder, options.source_format)
+        return {name: rows for name in HOSPITAL_SCHEMAS if (rows := found.open(name)) is not None}
+
+    rows, deletions = tables_in(options.delivery), tables_in(f"{options.delivery}/deleted")
+    if not rows and not deletions:
         raise FileNotFoundError(f"There is no source table in {options.delivery}.")
-    refresh(tables, rows).groupBy("table_name", "action").count().show()
+    changes = refresh(tables, Delivery.of(rows, deletions, options.number))
+    changes.groupBy("table_name", "action").count().show()
 
 
 def _stage_tables(options: argparse.Namespace) -> StudyTables:
     spark = create_session(options.master)
-    return StudyTables.open(spark, _sources(spark, options), options.output, options.config)
+    study = Study(_sources(spark, options), options.config.cohort)
+    if options.catalog:
+        return StudyTables.in_catalog(study, options.output, options.catalog, options.buckets)
+    return StudyTables(study, TableStore(spark, options.output))
 
 
 def _track(options: argparse.Namespace) -> None:
@@ -188,6 +204,11 @@ def _study_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--split-layout", action="store_true", help="one source table per concept")
 
 
+def _catalog_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--catalog", help="database that has the stages as bucketed tables")
+    parser.add_argument("--buckets", type=int, help="default: by the number of stays")
+
+
 def _result_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--save", help="new folder for the result, instead of printing it")
     parser.add_argument("--save-format", default="parquet", choices=["parquet", "csv", "json"])
@@ -218,10 +239,10 @@ def _parser() -> argparse.ArgumentParser:
 
     command("list", _list_jobs)
     command("defaults", _print_defaults)
-    run = command("run", _run, _session_options, _study_options, _result_options)
+    run = command("run", _run, _session_options, _study_options, _catalog_options, _result_options)
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--output", help="folder in which tables are stored and found again")
-    run.add_argument("--publish-to", help="folder for the tables of publish_study_tables")
+    run.add_argument("--publish-to", help="folder for published stages or keyed sources")
     analyse = command("analyse", _analyse, _store_options, _config_options, _result_options)
     analyse.add_argument("table", help="Parquet files of the analysis table")
     show = command("show", _show, _store_options, _result_options)
@@ -229,10 +250,11 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load-labs", _load_labs, _store_options, _period_options)
     load.add_argument("files", help="CSV files, or their folder")
     command("ingest-labs", _ingest_labs, _feed_options, _period_options)
-    merge = command("merge-labs", _merge_labs, _study_options, _store_options)
+    merge = command("merge-labs", _merge_labs, _study_options, _store_options, _catalog_options)
     merge.add_argument("results", help="Parquet files of lab results that arrived late")
-    update = command("refresh", _refresh, _study_options, _store_options)
-    update.add_argument("delivery", help="folder with the new rows of some source tables")
+    update = command("refresh", _refresh, _study_options, _store_options, _catalog_options)
+    update.add_argument("delivery", help="folder of new or corrected rows, and of deleted/")
+    update.add_argument("--number", type=int, help="the highest wins; default: the next")
     track = command("track", _track, _study_options, _feed_options)
     track.add_argument("variable", choices=_TRACKERS)
     return parser

@@ -4,9 +4,10 @@
 in ``output``, by default a new folder under ``spark.checkpoint.dir``.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortspark.operators.exclusions import count_flag_patterns
 from cohortspark.operators.features import attach, zero_filled
@@ -17,8 +18,14 @@ from cohortspark.plans.cohort.study import Study
 from cohortspark.plans.cohort.tables import STAGES, StudyTables
 from cohortspark.plans.cohort.timeline import event_timeline
 from cohortspark.plans.spec import DEFAULT, StudySpec
+from cohortspark.sources.keyed import ROWS_PER_SHARD, write_by_key
 from cohortspark.sources.publishing import publish
-from cohortspark.sources.tables import Source
+from cohortspark.sources.schemas import HOSPITAL_SCHEMAS, STAY_LINKS, study_columns
+from cohortspark.sources.store import TableStore
+from cohortspark.sources.tables import Source, Sources
+
+# The ids, beside their link to the stay, by which a refresh looks up the rows of these tables.
+_OTHER_IDS = {"icustay_detail": ("hadm_id", "subject_id"), "labevents": ("labevent_id",)}
 
 
 def build_cohort_raw(
@@ -94,6 +101,54 @@ def publish_study_tables(
     return reduce(DataFrame.union, inventories)
 
 
+def catalog_study_tables(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    spec: StudySpec = DEFAULT,
+    database: str = "study",
+    buckets: int | None = None,
+) -> DataFrame:
+    """Store the six stages as catalog tables, bucketed on the stay, and give the analysis table."""
+    tables = StudyTables.in_catalog(Study.open(spark, source, spec), output, database, buckets)
+    tables.build()
+    return tables.analysis_table
+
+
+def key_source_tables(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    place: str | None = None,
+    rows_per_shard: int = ROWS_PER_SHARD,
+) -> DataFrame:
+    """Copy the sources into a layout in which one stay's records are found without a scan.
+
+    The copy is a folder of sources like any other: ``place``, by default ``<output>/keyed``. The
+    result counts the rows and keys that were written, for each table that has any.
+    """
+    sources, keys = Sources.of(spark, source), {"icustay_detail": "stay_id", **STAY_LINKS}
+    sources.check(study_columns(HOSPITAL_SCHEMAS))
+    write = partial(write_by_key, rows_per_shard=rows_per_shard)
+    copies = publish(
+        spark,
+        {f"{name}.parquet": sources.open(name) for name in HOSPITAL_SCHEMAS},
+        place or f"{TableStore(spark, output).location}/keyed",
+        {
+            f"{name}.parquet": partial(write, key=key, other_ids=_OTHER_IDS.get(name, ()))
+            for name, key in keys.items()
+        },
+    )
+    rows = [
+        copies[f"{name}.parquet"].selectExpr(f"'{name}'", f"'{key}'", key)
+        for name, key in keys.items()
+    ]
+    written = reduce(DataFrame.union, rows).toDF("table_name", "key_column", "key")
+    return written.groupBy("table_name", "key_column").agg(
+        F.count("*").alias("n_rows"), F.count_distinct("key").alias("n_keys")
+    )
+
+
 def cohort_event_timeline(
     spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
 ) -> DataFrame:

@@ -1,12 +1,14 @@
-"""Carrying a delivery of new stays and late events through the stored stage tables.
+"""Carrying deliveries of new, corrected and deleted source rows through the stored stage tables.
 
 A stay's rows depend on nothing but its own records. So the stays that a delivery touches are built
 again by the ordinary definitions, as a small study of their own, and only rows that came out
 different are written. The delivery itself is kept in the store, which changes the study's stamp:
 whatever is not refreshed here, such as the reports, counts as stale and is rebuilt on demand.
+
+Those stays' records are read by key, which skips nearly all of sources that are laid out for it.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -19,8 +21,9 @@ from cohortspark.plans.cohort.study import Study
 from cohortspark.plans.cohort.tables import STAGES, StudyTables
 from cohortspark.session import run_together, small_table
 from cohortspark.sources.deliveries import Delivery
+from cohortspark.sources.keyed import KeySet
 from cohortspark.sources.schemas import STAY_LINKS
-from cohortspark.sources.scratch import Scratch, materialise, scratch_scope
+from cohortspark.sources.scratch import materialise, scratch_scope
 from cohortspark.sources.store import TableStore
 from cohortspark.sources.tables import Sources
 
@@ -38,59 +41,91 @@ _TIMED_EVENTS = {
 
 
 def refresh(
-    tables: StudyTables, new_rows: Mapping[str, DataFrame], through: str = STAGES[-1]
+    tables: StudyTables, delivery: Delivery | Mapping[str, DataFrame], through: str = STAGES[-1]
 ) -> DataFrame:
-    """Apply new rows of the source tables to every stored stage, and return the change log.
+    """Apply a delivery, or just new rows by table, to every stored stage. Returns the change log.
 
     The stage ``through``, and those that it needs, are first built without the delivery if need be.
     The log has one row per stage and changed stay: ``table_name``, ``stay_id``, the ``action`` and,
     for an update, its ``changed_columns``. It is stored before any stage changes, so a refresh that
     was stopped finishes with the same log. A delivery that has been applied gives an empty one.
     """
-    delivery, store = Delivery(tables.study.sources, new_rows), tables.store
-    if tables.deliveries.parts.isdisjoint(delivery.parts.values()):
+    given = delivery if isinstance(delivery, Delivery) else Delivery.of(delivery)
+    delivery = tables.deliveries.numbered(given)
+    if tables.deliveries.parts.isdisjoint(delivery.parts):
         tables.stage(through)
     before = tables.stamp_without(delivery)
-    stages = [name for name in STAGES if store.stamp(name) == before]
+    stages = [name for name in STAGES if tables.store.stamp(name) == before]
     tables.receive(delivery)
     changes = small_table(tables.spark, [], _LOG_COLUMNS)
     if stages and delivery.parts:
-        with Scratch(tables.spark) as scratch:
-            stays = scratch.materialise(_affected_stays(tables.study, delivery))
-            with scratch_scope(tables.spark):
-                changes = _rebuild(tables, stages, stays)
+        with scratch_scope(tables.spark):
+            changes = _rebuild(tables, stages, _affected_stays(tables, delivery))
     tables.stage(through)
     return changes
 
 
-def _affected_stays(study: Study, delivery: Delivery) -> DataFrame:
-    """The rows of ``icustay_detail`` whose stay might change."""
-    stays, found = study.stays(), []
-    for name in delivery.parts:
-        rows, link = delivery.rows[name], STAY_LINKS.get(name, "stay_id")
-        if link != "stay_id" and name in _TIMED_EVENTS:
-            touched = {"touched": highest(F.lit(1))}
-            rows = study.in_baseline(stays, rows, touched, on=link, time=_TIMED_EVENTS[name]).rows
-        elif link != "stay_id":
-            rows = stays.join(rows.select(link).distinct(), link, "semi")
-        found.append(rows.select("stay_id"))
-    ids = reduce(DataFrame.union, found).distinct()
-    return study.sources.open("icustay_detail").join(ids, "stay_id", "semi")
+def refresh_in_turn(tables: StudyTables, deliveries: Iterable[Delivery]) -> DataFrame:
+    """Store all stages, and apply each delivery as it comes. The logs get its ``arrival``, from 1.
+
+    Whatever their order, and however often one is repeated, numbered deliveries leave the tables
+    as if each had come once and in the order of the numbers.
+    """
+    for name in reversed(STAGES):
+        tables.stage(name)
+    logs = [small_table(tables.spark, [], f"arrival int, {_LOG_COLUMNS}")]
+    for arrival, delivery in enumerate(deliveries, start=1):
+        # The store keeps only the latest log.
+        logs.append(materialise(refresh(tables, delivery).selectExpr(f"{arrival} AS arrival", "*")))
+    return reduce(DataFrame.union, logs)
+
+
+def _affected_stays(tables: StudyTables, delivery: Delivery) -> KeySet:
+    """The stays that the delivered rows belong to, or have ever belonged to."""
+    study = tables.study
+
+    def stays_of(name: str) -> DataFrame:
+        link, time = STAY_LINKS.get(name, "stay_id"), _TIMED_EVENTS.get(name)
+        if link == "stay_id":
+            return tables.deliveries.all_versions(name, delivery, link)
+        if time is None:
+            rows = tables.deliveries.all_versions(name, delivery, link)
+            return KeySet.of(rows, link).rows_of(study.stays())
+        rows = materialise(tables.deliveries.all_versions(name, delivery, link, time))
+        linked = KeySet.of(rows, link).narrowed(study.stays())
+        of_linked = Study(study.sources.replacing(icustay_detail=linked), study.spec)
+        touched = {"touched": highest(F.lit(1))}
+        return of_linked.in_baseline(linked, rows, touched, on=link, time=time).rows
+
+    found = run_together(tables.spark, [partial(stays_of, name) for name in delivery.changes])
+    ids = reduce(DataFrame.union, (rows.select("stay_id") for rows in found))
+    return KeySet.of(materialise(ids.distinct()), "stay_id")
 
 
 class _Excerpt(StudyTables):
     """The stage tables of some stays, which last as long as the current scratch scope."""
 
-    def __init__(self, study: Study, stays: DataFrame):
-        spans = TimeSpans.of(stays, "icu_intime", F.greatest(study.landmark, "icu_outtime"))
+    def __init__(self, study: Study, ids: KeySet):
+        stays = materialise(ids.rows_of(study.sources.open("icustay_detail")))
+        end = F.greatest(study.landmark, "icu_outtime")
+        spans, *others = run_together(
+            study.spark,
+            [
+                partial(TimeSpans.of, stays, "icu_intime", end),
+                partial(KeySet.of, stays, "hadm_id"),
+                partial(KeySet.of, stays, "subject_id"),
+            ],
+        )
+        keys = {own.column: own for own in (ids, *others)}
 
         def load(name: str) -> DataFrame | None:
             table = stays if name == "icustay_detail" else study.sources.open(name)
             if table is None or name not in STAY_LINKS:
                 return table
+            own = keys[STAY_LINKS[name]]
             if name in _TIMED_EVENTS:
-                return table.where(spans.contain(_TIMED_EVENTS[name]))
-            return table.join(stays, STAY_LINKS[name], "semi")
+                return own.narrowed(table).where(spans.contain(_TIMED_EVENTS[name]))
+            return own.rows_of(table)
 
         super().__init__(Study(Sources(study.spark, load), study.spec), TableStore(study.spark))
 
@@ -98,13 +133,13 @@ class _Excerpt(StudyTables):
         return materialise(build())
 
 
-def _rebuild(tables: StudyTables, stages: list[str], stays: DataFrame) -> DataFrame:
+def _rebuild(tables: StudyTables, stages: list[str], ids: KeySet) -> DataFrame:
     """Bring the stages' rows for these stays up to date, and return the stored log."""
-    store, excerpt = tables.store, _Excerpt(tables.study, stays)
+    store, excerpt = tables.store, _Excerpt(tables.study, ids)
     new = {name: excerpt.stage(name) for name in reversed(stages)}
 
     def compare() -> DataFrame:
-        old = {name: store.read(name).join(stays, "stay_id", "semi") for name in stages}
+        old = {name: ids.rows_of(store.read(name)) for name in stages}
         return reduce(DataFrame.union, (_changes(name, old[name], new[name]) for name in stages))
 
     def apply(name: str) -> None:

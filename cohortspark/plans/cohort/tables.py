@@ -25,7 +25,8 @@ from cohortspark.plans.cohort.kidneys import outcome
 from cohortspark.plans.cohort.study import Study
 from cohortspark.plans.spec import DEFAULT, OUTCOME, StudySpec
 from cohortspark.session import run_together
-from cohortspark.sources.deliveries import Delivery, DeliveryLog
+from cohortspark.sources.catalog import CatalogStore, bucket_count
+from cohortspark.sources.deliveries import Delivery, DeliveryLog, Part
 from cohortspark.sources.schemas import HOSPITAL_SCHEMAS, study_columns
 from cohortspark.sources.store import TableStore
 from cohortspark.sources.tables import Source
@@ -50,6 +51,17 @@ class StudyTables:
         """The tables in the ``output`` folder, or in a new scratch folder if that is None."""
         return cls(Study.open(spark, source, spec), TableStore(spark, output))
 
+    @classmethod
+    def in_catalog(
+        cls, study: Study, output: str | None, database: str, buckets: int | None = None
+    ) -> Self:
+        """The same, with the stages bucketed on the stay as tables of a catalog database.
+
+        By default the number of buckets follows from the number of stays.
+        """
+        buckets = bucket_count(study.stays().count()) if buckets is None else buckets
+        return cls(study, CatalogStore(study.spark, output, database, STAGES, "stay_id", buckets))
+
     @cached_property
     def _release(self) -> str:
         """Identifies the state of the sources. A scratch run has no past to compare it with."""
@@ -59,13 +71,13 @@ class StudyTables:
 
     @cached_property
     def deliveries(self) -> DeliveryLog:
-        """The rows that the store has received since the sources were released."""
-        return DeliveryLog(self.store, self._release)
+        """The changes that the store has received since the sources were released."""
+        return DeliveryLog(self.store, self._as_released.sources, self._release)
 
     @cached_property
     def study(self) -> Study:
         """The study of the sources together with those deliveries."""
-        return Study(self.deliveries.added_to(self._as_released.sources), self._as_released.spec)
+        return Study(self.deliveries.corrected_sources(), self._as_released.spec)
 
     @property
     def stamp(self) -> str:
@@ -74,9 +86,9 @@ class StudyTables:
 
     def stamp_without(self, delivery: Delivery) -> str:
         """The stamp of tables that lack only this delivery."""
-        return self._stamp_with(self.deliveries.parts.difference(delivery.parts.values()))
+        return self._stamp_with(self.deliveries.parts - delivery.parts)
 
-    def _stamp_with(self, parts: set[str]) -> str:
+    def _stamp_with(self, parts: set[Part]) -> str:
         inputs = f"{__version__} {self._as_released.spec!r} {self._release} {sorted(parts)}"
         return hashlib.sha256(inputs.encode()).hexdigest()
 
@@ -124,7 +136,7 @@ class StudyTables:
     @cached_property
     def analysis_table(self) -> DataFrame:
         """Cohort, exposure, outcome and covariates side by side."""
-        return self.stored("analysis_table", self._assemble)
+        return self.stored("analysis_table", self.joined_stages)
 
     def analysis_table_alone(self) -> DataFrame:
         """The same table. If it has to be built, that takes one pass and stores no other stage."""
@@ -164,14 +176,15 @@ class StudyTables:
             f"sum({treatment}) AS n_{treatment}",
         )
 
-    def _variables(self) -> list[DataFrame]:
-        """The three stages that only need the cohort, which must have been stored before."""
-        stages = [lambda: self.exposure, lambda: self.outcome, lambda: self.covariates]
-        return run_together(self.spark, stages)
-
-    def _assemble(self) -> DataFrame:
+    def joined_stages(self) -> DataFrame:
+        """The join that makes the analysis table. Bucketed stages need no shuffle for it."""
         self.check_sources()
         stays = self.cohort
         for stage in self._variables():
             stays = stays.join(stage, "stay_id")
         return stays.selectExpr(*one_pass.analysis_columns(self.study.spec))
+
+    def _variables(self) -> list[DataFrame]:
+        """The three stages that only need the cohort, which must have been stored before."""
+        stages = [lambda: self.exposure, lambda: self.outcome, lambda: self.covariates]
+        return run_together(self.spark, stages)

@@ -1,88 +1,199 @@
-"""Rows that arrived after a release of the sources, kept in a store and read together with them."""
+"""Changes that arrived after a release of the sources, kept in a store and read together with them.
 
+Deliveries are numbered. For each source row, the highest-numbered delivery that names it decides,
+so the sources depend on which deliveries have been received and not on the order of their arrival.
+
+A table with an id names its rows by that, and a delivered row takes the place of those with its id.
+In the other tables a row is named by all its values. There a delivered row is added to the release,
+a deletion removes every copy, and a correction is a deletion and a new row.
+"""
+
+import hashlib
+import json
 from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.values import row_hash
 from cohortspark.session import run_together
-from cohortspark.sources.schemas import ROW_KEYS, SCHEMAS, STAY_LINKS, study_columns
+from cohortspark.sources.keyed import KeySet
+from cohortspark.sources.schemas import ROW_IDS, SCHEMAS, STAY_LINKS, study_columns
 from cohortspark.sources.store import TableStore
 from cohortspark.sources.tables import Sources
 
-# In these tables, a delivered row takes the place of any with its key. Elsewhere it is added.
-_ONE_ROW_PER_KEY = ("icustay_detail", "sepsis3", "first_day_summary", "charlson")
 _PREFIX = "delivered_"
 
 
+class DeliveryError(ValueError):
+    """A delivery is for a table that takes none, or has the number of a different one."""
+
+
+@dataclass(frozen=True)
 class Delivery:
-    """New rows of some source tables. ``parts`` names each non-empty table's rows by content."""
+    """``changes`` has the rows for each table that has any, with ``_deleted`` as one more column.
+
+    Without a ``number``, a delivery comes after all that have been received. If it has the same
+    ``digest`` as the last of those, it is taken for another try of that one.
+    """
+
+    changes: Mapping[str, DataFrame]
+    deletes_from: frozenset[str]
+    digest: str
+    number: int | None = None
+
+    @classmethod
+    def of(
+        cls,
+        rows: Mapping[str, DataFrame] | None = None,
+        deletions: Mapping[str, DataFrame] | None = None,
+        number: int | None = None,
+    ) -> Self:
+        """New or corrected ``rows`` by table, and ``deletions``, which need only name their rows.
+
+        Deletions take effect first, so a row that is among both is there afterwards.
+        """
+        rows, deletions = rows or {}, deletions or {}
+        given = {**rows, **deletions}
+        if unknown := given.keys() - {"icustay_detail", *STAY_LINKS}:
+            raise DeliveryError(f"A delivery cannot hold {', '.join(sorted(unknown))}.")
+        if not given:
+            return cls({}, frozenset(), "", number)
+        spark = next(iter(given.values())).sparkSession
+        Sources.from_frames(spark, rows).check(study_columns(rows))
+        Sources.from_frames(spark, deletions).check({name: _identity(name) for name in deletions})
+
+        def changes_to(name: str) -> DataFrame:
+            parts = [_as_declared(name, rows[name], False)] if name in rows else []
+            if name in deletions:
+                parts.append(_as_declared(name, deletions[name].select(*_identity(name)), True))
+            return reduce(DataFrame.union, parts)
+
+        changes = {name: changes_to(name) for name in sorted(given)}
+        summaries = run_together(spark, [partial(_summary, table) for table in changes.values()])
+        found = {name: row for name, row in zip(changes, summaries) if row.content is not None}
+        content = " ".join(f"{name}:{row.content}" for name, row in found.items())
+        return cls(
+            {name: changes[name] for name in found},
+            frozenset(name for name, row in found.items() if row.deletes),
+            hashlib.sha256(content.encode()).hexdigest()[:32],
+            number,
+        )
+
+    @property
+    def parts(self) -> set["Part"]:
+        """What a log holds of this delivery, once it is numbered and received."""
+        own = self.number, self.digest
+        return {Part(*own, name, name in self.deletes_from) for name in self.changes}
 
-    def __init__(self, sources: Sources, tables: Mapping[str, DataFrame]):
-        if unknown := tables.keys() - {"icustay_detail", *STAY_LINKS}:
-            raise ValueError(f"A delivery cannot hold {', '.join(sorted(unknown))}.")
-        Sources.from_frames(sources.spark, tables).check(study_columns(tables))
-        self.rows = {name: _as_declared(name, rows) for name, rows in tables.items()}
-        sums = [
-            rows.select(F.sum(row_hash(rows.columns).cast("decimal(38)"))).first
-            for rows in self.rows.values()
-        ]
-        digests = zip(self.rows, run_together(sources.spark, sums))
-        self.parts = {name: f"{name}:{digest}" for name, (digest,) in digests if digest is not None}
+
+class Part(NamedTuple):
+    """The share of one source ``table`` in a delivery."""
+
+    number: int
+    digest: str
+    table: str
+    deletes: bool
 
 
 class DeliveryLog:
     """The deliveries to one release. A later release is taken to include them, and starts anew."""
 
-    def __init__(self, store: TableStore, release: str):
-        self._store, self._release = store, release
-        self._parts: dict[str, list[str]] = {}
+    def __init__(self, store: TableStore, sources: Sources, release: str):
+        self._store, self._sources, self._release = store, sources, release
+        self._parts: dict[str, list[Part]] = {}
         for table in store.names():
             if table.startswith(_PREFIX):
-                own_release, *parts = store.stamp(table).split("\n")
+                own_release, *parts = json.loads(store.stamp(table))
                 if own_release == release:
-                    self._parts[table.removeprefix(_PREFIX)] = parts
+                    self._parts[table.removeprefix(_PREFIX)] = [Part(*part) for part in parts]
 
     @property
-    def parts(self) -> set[str]:
+    def parts(self) -> set[Part]:
         """All parts of deliveries that have been received."""
         return set().union(*self._parts.values())
 
+    def numbered(self, delivery: Delivery) -> Delivery:
+        """The delivery with its number, after checking that the release can take it."""
+        self._sources.check({name: _identity(name) for name in delivery.deletes_from})
+        digests = {part.number: part.digest for part in self.parts}
+        if delivery.number is None:
+            last = max(digests, default=0)
+            return replace(delivery, number=last + (digests.get(last) != delivery.digest))
+        if digests.get(delivery.number, delivery.digest) != delivery.digest:
+            raise DeliveryError(f"Delivery {delivery.number} has been received with other rows.")
+        return delivery
+
     def receive(self, delivery: Delivery) -> None:
-        """Store each part of a delivery that is not stored yet."""
-
-        def store(name: str) -> None:
-            parts, rows = [*self._parts.get(name, ()), delivery.parts[name]], delivery.rows[name]
-            table, stamp = _PREFIX + name, "\n".join([self._release, *parts])
-            if name not in self._parts:
-                self._store.write(table, rows, stamp)
-            elif name in _ONE_ROW_PER_KEY:
-                self._store.upsert(table, rows, *ROW_KEYS[name], stamp=stamp)
-            else:
-                self._store.append(table, rows, stamp)
-            self._parts[name] = parts
-
-        new = [name for name, part in delivery.parts.items() if part not in self.parts]
-        run_together(self._store.spark, [lambda name=name: store(name) for name in new])
-
-    def added_to(self, sources: Sources) -> Sources:
-        """The release together with everything received so far."""
-        received = set(self._parts)
+        """Store each part of a numbered delivery that is not stored yet."""
+
+        def store(part: Part) -> None:
+            parts = [*self._parts.get(part.table, ()), part]
+            rows = delivery.changes[part.table].selectExpr("*", f"{part.number:d}L AS _delivery")
+            add = self._store.append if part.table in self._parts else self._store.write
+            add(_PREFIX + part.table, rows, json.dumps([self._release, *parts]))
+            self._parts[part.table] = parts
+
+        new = delivery.parts - self.parts
+        run_together(self._store.spark, [partial(store, part) for part in new])
+
+    def corrected_sources(self) -> Sources:
+        """The release as the deliveries received so far have changed it."""
+        received = dict(self._parts)
 
         def load(name: str) -> DataFrame | None:
-            table = sources.open(name)
+            table = self._sources.open(name)
             if table is None or name not in received:
                 return table
-            rows = self._store.read(_PREFIX + name)
-            if name in _ONE_ROW_PER_KEY:
-                table = table.join(rows, list(ROW_KEYS[name]), "left_anti")
-            return table.unionByName(rows, allowMissingColumns=True)
+            return _corrected(table, self._store.read(_PREFIX + name), received[name])
+
+        return Sources(self._sources.spark, load) if received else self._sources
+
+    def all_versions(self, name: str, delivery: Delivery, *columns: str) -> DataFrame:
+        """These columns of the rows that a received delivery names, as they have ever been."""
+        changes, key = delivery.changes[name], ROW_IDS.get(name)
+        if set(columns) <= set(_identity(name)):
+            return changes.select(*columns)
+        ids = KeySet.of(changes, key)
+        tables = self._sources.open(name), self._store.read(_PREFIX + name)
+        earlier = [ids.rows_of(table).select(*columns) for table in tables if key in table.columns]
+        return reduce(DataFrame.union, earlier, changes.where(F.isnull(key)).select(*columns))
 
-        return Sources(sources.spark, load) if received else sources
 
+def _identity(name: str) -> list[str]:
+    return [ROW_IDS[name]] if name in ROW_IDS else list(SCHEMAS[name])
 
-def _as_declared(name: str, rows: DataFrame) -> DataFrame:
+
+def _as_declared(name: str, rows: DataFrame, deleted: bool) -> DataFrame:
     """The table's declared columns. Those that no study needs may be absent, and are then null."""
     values = {column: column if column in rows.columns else "NULL" for column in SCHEMAS[name]}
-    return rows.selectExpr(*(f"CAST({v} AS {SCHEMAS[name][c]}) AS {c}" for c, v in values.items()))
+    declared = (f"CAST({v} AS {SCHEMAS[name][c]}) AS {c}" for c, v in values.items())
+    return rows.selectExpr(*declared, f"{deleted} AS _deleted")
+
+
+def _summary(changes: DataFrame):
+    content = F.sum(row_hash(changes.columns).cast("decimal(38)"))
+    return changes.select(content.alias("content"), F.bool_or("_deleted").alias("deletes")).first()
+
+
+def _corrected(release: DataFrame, changes: DataFrame, parts: list[Part]) -> DataFrame:
+    """A released table without the rows that were replaced, and with the newest delivered ones."""
+    name = parts[0].table
+    identity, has_id = _identity(name), name in ROW_IDS
+    is_same = " AND ".join(f"{c} {'=' if has_id else '<=>'} _named_{c}" for c in identity)
+
+    def named_by(some_changes: DataFrame) -> DataFrame:
+        names = [F.col(column).alias(f"_named_{column}") for column in identity]
+        return some_changes.groupBy(*names).agg(F.max("_delivery").alias("_newest"))
+
+    added = changes.where("NOT _deleted")
+    if len(parts) > 1:
+        added = added.join(named_by(changes), F.expr(f"{is_same} AND _newest > _delivery"), "anti")
+    if has_id and ROW_IDS[name] in release.columns:
+        release = release.join(named_by(changes), F.expr(is_same), "anti")
+    elif any(part.deletes for part in parts):
+        release = release.join(named_by(changes.where("_deleted")), F.expr(is_same), "anti")
+    return release.unionByName(added.drop("_deleted", "_delivery"), allowMissingColumns=True)

@@ -18,6 +18,14 @@ class Folder:
         """The full path, as Spark's readers and writers take it."""
         return f"{self.location}/{relative}"
 
+    def exists(self, relative: str) -> bool:
+        """Whether there is such a file or subfolder."""
+        return self._fs.exists(self._hadoop_path(relative))
+
+    def absolute(self) -> str:
+        """The folder's location with its file system, as a catalog needs it."""
+        return self._fs.makeQualified(self._path_class(self.location)).toString()
+
     def names(self, relative: str) -> list[str]:
         """The sorted names in a subfolder; none if it doesn't exist."""
         folder = self._hadoop_path(relative)

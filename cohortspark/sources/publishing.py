@@ -1,6 +1,6 @@
 """Tables under fixed names, as plain Parquet folders that any tool can read."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +10,21 @@ from cohortspark.sources.files import Folder
 
 
 def publish(
-    spark: SparkSession, tables: Mapping[str, DataFrame], place: str
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    place: str,
+    writers: Mapping[str, Callable[[DataFrame, str], None]] | None = None,
 ) -> dict[str, DataFrame]:
     """Make each table the whole content of ``<place>/<name>``, and read it back from there.
 
     All tables are written aside first and then renamed into place, so a name never holds half of
     one. That needs a file system that renames a folder in one step. The tables that they replace
-    move to ``_replaced``, and are not deleted.
+    move to ``_replaced``, and are not deleted. ``writers`` write some tables in their own way.
     """
     folder = Folder(spark, place)
     drafts = {name: folder.new_subfolder(f"_draft-{name}") for name in tables}
-    writes = [partial(tables[name].write.parquet, folder.path(drafts[name])) for name in tables]
+    writers = dict.fromkeys(tables, _write_plainly) | dict(writers or {})
+    writes = [partial(writers[name], tables[name], folder.path(drafts[name])) for name in tables]
     run_together(spark, writes)
     earlier = folder.names("")
     for name, draft in drafts.items():
@@ -28,3 +32,7 @@ def publish(
             folder.move(name, folder.new_subfolder(f"_replaced/{name}"))
         folder.move(draft, name)
     return {name: spark.read.parquet(folder.path(name)) for name in tables}
+
+
+def _write_plainly(table: DataFrame, path: str) -> None:
+    table.write.parquet(path)

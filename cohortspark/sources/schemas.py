@@ -107,13 +107,18 @@ EVENT_LOG_SCHEMA = {
 
 SCHEMAS = HOSPITAL_SCHEMAS | {"events": EVENT_LOG_SCHEMA}
 
+# The id of each row, in those tables about stays that have one.
+ROW_IDS = {
+    "icustay_detail": "stay_id",
+    "sepsis3": "stay_id",
+    "first_day_summary": "stay_id",
+    "charlson": "hadm_id",
+    "labevents": "labevent_id",
+}
+
 # What identifies a row. Tables without an id are identified by all their columns together.
 ROW_KEYS = {name: tuple(schema) for name, schema in HOSPITAL_SCHEMAS.items()} | {
-    "icustay_detail": ("stay_id",),
-    "sepsis3": ("stay_id",),
-    "first_day_summary": ("stay_id",),
-    "charlson": ("hadm_id",),
-    "labevents": ("labevent_id",),
+    **{name: (column,) for name, column in ROW_IDS.items()},
     "kdigo_stages": ("stay_id", "charttime"),
     "d_items": ("itemid",),
     "d_icd_procedures": ("icd_code", "icd_version"),

@@ -236,10 +236,13 @@ class TableStore:
             parts = [name for name in self._folder.names(folder) if name.startswith("part=")]
             written = {part.removeprefix("part="): f"{folder}/{part}" for part in parts}
         else:
-            rows.write.parquet(target)
+            self._write_files(version.table, rows, target)
         longer = {part: [*version.folders.get(part, ()), new] for part, new in written.items()}
         return replace(version, folders=version.folders | longer)
 
+    def _write_files(self, name: str, rows: DataFrame, target: str) -> None:
+        rows.write.parquet(target)
+
     def _commit(self, version: _Version, previous: _Version | None) -> None:
         version = replace(version, number=previous.number + 1 if previous else 1)
         self._folder.create_text(version.file, json.dumps(asdict(version)))
