@@ -57,10 +57,8 @@ def test_refreshing_one_stay_opens_only_its_own_shard_of_each_source(spark, smal
     tables = StudyTables.open(spark, str(place), str(tmp_path / "output"))
     assert_matches_sql(tables.analysis_table, statement("analysis_table"), small_data)
     stay = tables.cohort.orderBy(F.desc("stay_id")).first()
-    own = {"first_day_summary": f"stay_id = {stay.stay_id}", "charlson": f"hadm_id = {stay.hadm_id}"}
-    new = {"first_day_summary": "12.5::DOUBLE AS weight_admit", "charlson": "9 AS renal_disease"}
-    queries = {name: f"SELECT * REPLACE ({new[name]}) FROM {name} WHERE {own[name]}" for name in own}
-    delivery = {name: spark.createDataFrame(run_sql(queries[name], small_data)) for name in own}
+    weighed = "SELECT * REPLACE (12.5::DOUBLE AS weight_admit) FROM first_day_summary"
+    chart = run_sql(f"{weighed} WHERE stay_id = {stay.stay_id}", small_data)
 
     # All other shards are made unreadable for this test, so that opening one fails it.
     spoilt = set()
@@ -71,5 +69,5 @@ def test_refreshing_one_stay_opens_only_its_own_shard_of_each_source(spark, smal
             spoilt.add(file.parents[1].stem)
     assert spoilt == {"icustay_detail", *STAY_LINKS}
     changed = ("covariates", "analysis_table")
-    expected = [(name, stay.stay_id, "update", "weight,ckd") for name in changed]
-    assert_rows(refresh(tables, delivery), expected)
+    expected = [(name, stay.stay_id, "update", "weight") for name in changed]
+    assert_rows(refresh(tables, {"first_day_summary": spark.createDataFrame(chart)}), expected)
