@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.stats import standardised_difference, standardised_share_difference
 from cohortspark.functions.values import quoted, text_array
-from cohortspark.operators.ordered import exact_quantiles
+from cohortspark.operators.quantiles import select_quantiles
 from cohortspark.session import small_table
 
 
@@ -92,7 +92,7 @@ def describe_by_arm(units: DataFrame, treatment: str, variables: Sequence[str])
         F.expr(f"sqrt({_sample_variance('value')}) AS sd"),
     )
     quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-    middle = exact_quantiles(values, "value", quartiles, by=["place", "arm"])
+    middle = select_quantiles(values, "value", quartiles, by=["place", "arm"])
     return moments.join(middle, ["place", "arm"], "left").select(
         _variable_name(variables), F.col("arm").alias(treatment), *moments.columns[2:], *quartiles
     )
@@ -106,7 +106,7 @@ def outlier_counts(
     The fences lie ``reach`` interquartile ranges outside the exact quartiles of both arms together.
     """
     values = _stacked(units, variables, treatment)
-    quartiles = exact_quantiles(values, "value", {"q1": 0.25, "q3": 0.75}, by=["place"])
+    quartiles = select_quantiles(values, "value", {"q1": 0.25, "q3": 0.75}, by=["place"])
     margin = (F.col("q3") - F.col("q1")) * reach
     # Rounding keeps a value that lies exactly on a fence from falling to either side by chance.
     fences = {

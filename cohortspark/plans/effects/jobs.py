@@ -10,7 +10,7 @@ from cohortspark.functions.values import any_of, indicator
 from cohortspark.operators.balance import category_balance
 from cohortspark.operators.measures import lowest, merged
 from cohortspark.operators.odds import odds_ratios, odds_ratios_by_exposure, odds_ratios_by_level
-from cohortspark.operators.ordered import exact_quantiles
+from cohortspark.operators.quantiles import select_quantiles
 from cohortspark.operators.survival import kaplan_meier, log_rank_test
 from cohortspark.plans.cohort.covariates import diagnosis_groups
 from cohortspark.plans.cohort.doses import named_orders
@@ -148,7 +148,7 @@ def aki_incidence(spark: SparkSession, source: Source, spec: StudySpec = DEFAULT
         F.expr(f"try_divide(1000 * {injured}, {hours}) AS rate_per_1000_hours"),
     )
     injuries, median = courses.where(f"{OUTCOME} = 1"), {"median_hours_to_aki": 0.5}
-    onset = exact_quantiles(injuries, "hours_to_event", median, by=[arm], weight="count")
+    onset = select_quantiles(injuries, "hours_to_event", median, by=[arm], weight="count")
     return totals.join(onset, arm, "left")
 
 
