@@ -4,13 +4,14 @@ Gaps start at their column's mean. In each sweep, every variable with gaps is pr
 all the others, by one forest trained on all units where it was observed. Its fills are in place
 before the next variable's forest is trained.
 
-The units are binned and packed into blocks once. After that only histograms and trees move.
+The units are binned and packed into blocks once. After that only histograms and trees move. Those
+double with every level, so trees beyond a few levels are grown by ``deep_forests`` instead.
 """
 
 import logging
 import math
 import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -22,9 +23,10 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.values import quoted, text_array
 from cohortspark.operators import forests, trees
+from cohortspark.operators.deep_forests import forest_predictions
 from cohortspark.operators.measures import total
 from cohortspark.operators.ordered import running
-from cohortspark.sources.scratch import checkpoint
+from cohortspark.sources.scratch import checkpoint, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +36,9 @@ for _module in (trees, forests, sys.modules[__name__]):
 
 _MAX_PARTITIONS = 20_000
 
+# Up to this depth, trees are complete and split between fixed bins.
+_MAX_SHALLOW_DEPTH = 8
+
 # Tasks apply the latest forests themselves; after this many, their fills are checkpointed.
 _FORESTS_PER_CHECKPOINT = 4
 
@@ -47,20 +52,21 @@ _STATE = "crew int, hashes binary, bins binary, gaps binary, fills binary, chang
 class ForestSettings:
     """Sweeps end once the fills' mean squared change, in variances, is below ``tolerance``.
 
-    ``block_rows`` is how many units a task works on at a time. It never changes a result.
+    ``block_rows`` is how many units a task works on at a time. It never changes a result. Without a
+    ``max_depth`` and with a ``min_leaf`` of 1, trees are fully grown.
     """
 
     trees: int = 100
     max_sweeps: int = 10
     seed: int = 42
-    max_depth: int = 6
+    max_depth: int | None = 6
     min_leaf: int = 5
     tolerance: float = 0.02
     block_rows: int = 100_000
 
     def __post_init__(self):
         for name in ("trees", "max_sweeps", "max_depth", "min_leaf", "block_rows"):
-            if getattr(self, name) < 1:
+            if getattr(self, name) is not None and getattr(self, name) < 1:
                 raise ValueError(f"The forest setting {name} must be at least 1.")
         if self.block_rows > _MAX_BLOCK_ROWS:
             raise ValueError(f"The forest setting block_rows must be at most {_MAX_BLOCK_ROWS}.")
@@ -81,7 +87,10 @@ def impute_by_forests(
     places = {name: place for place, name in enumerate(profiles) if profiles[name].n_missing}
     if not places:
         return units
-    fills = _converged_fills(units, key, _with_bins(units, profiles), settings)
+    if (settings.max_depth or math.inf) > _MAX_SHALLOW_DEPTH:
+        fills = _fills_by_deep_trees(units, key, profiles, settings)
+    else:
+        fills = _converged_fills(units, key, _with_bins(units, profiles), settings)
     filled = {
         name: F.expr(f"coalesce(double({quoted(name)}), _fills[{place}])")
         for name, place in places.items()
@@ -175,6 +184,60 @@ def _with_bins(units: DataFrame, profiles: Mapping[str, _Profile]) -> dict[str,
     return binned
 
 
+def _settled(
+    state: DataFrame,
+    sweep: Callable[[DataFrame], DataFrame],
+    moves: Column,
+    profiles: list[_Profile],
+    settings: ForestSettings,
+) -> DataFrame:
+    """Sweep until the fills rest. ``moves`` sums all the squared moves that they have made."""
+    n_gaps, moved, previous_change = sum(p.n_missing for p in profiles), 0.0, math.inf
+    # A lone variable has no predictors, and keeps its mean.
+    for number in range(1, settings.max_sweeps + 1 if len(profiles) > 1 else 0):
+        state = sweep(state)
+        change = state.agg(moves).first()[0] / n_gaps - moved
+        log.info("Imputation sweep %d moved the fills by %.4f variances.", number, change)
+        if change < settings.tolerance or change >= previous_change:
+            break
+        moved, previous_change = moved + change, change
+    return state
+
+
+def _fewest_gaps_first(profiles: list[_Profile]) -> list[int]:
+    gaps = {place: p.n_missing for place, p in enumerate(profiles) if p.n_missing}
+    return sorted(gaps, key=gaps.get)
+
+
+def _fills_by_deep_trees(
+    units: DataFrame, key: str, named: Mapping[str, _Profile], settings: ForestSettings
+) -> DataFrame:
+    """The key of each unit, and ``_fills`` with a place for each of the variables."""
+    profiles, names = list(named.values()), [f"x{place}" for place in range(len(named))]
+    sizes = ("trees", "seed", "max_depth", "min_leaf", "block_rows")
+    predict = partial(forest_predictions, **{name: getattr(settings, name) for name in sizes})
+
+    def sweep(state: DataFrame) -> DataFrame:
+        for place in _fewest_gaps_first(profiles):
+            own, others = names[place], names[:place] + names[place + 1 :]
+            new = F.coalesce("observed", "prediction")
+            change = F.col("change") + (new - F.col(own)) ** 2 / (profiles[place].variance or 1.0)
+            with scratch_scope(units.sparkSession):
+                both = state.join(predict(state, "key", f"seen_{own}", others), "key")
+                state = checkpoint(both.withColumns({own: new, "change": change})[state.columns])
+        return state
+
+    seen = [F.expr(f"double({quoted(name)})") for name in named]
+    start = units.select(
+        F.col(quoted(key)).alias("key"),
+        F.lit(0.0).alias("change"),
+        *(value.alias(f"seen_{name}") for value, name in zip(seen, names)),
+        *(F.coalesce(x, F.lit(p.start)).alias(name) for x, p, name in zip(seen, profiles, names)),
+    )
+    state = _settled(checkpoint(start), sweep, F.sum("change"), profiles, settings)
+    return state.select(F.col("key").alias(key), F.array(*names).alias("_fills"))
+
+
 def _converged_fills(
     units: DataFrame, key: str, named: Mapping[str, _Profile], settings: ForestSettings
 ) -> DataFrame:
@@ -186,17 +249,8 @@ def _converged_fills(
     layout = n_blocks, crews, min(n_blocks * crews, _MAX_PARTITIONS)
     trainer = forests.ForestTrainer(*layout, settings.trees, settings.max_depth, settings.min_leaf)
     blocks = checkpoint(_packed(units, key, named, trainer, settings.seed))
-
-    n_gaps, moved, previous_change = sum(p.n_missing for p in profiles), 0.0, math.inf
-    # A lone variable has no predictors, and keeps its mean.
-    sweeps = settings.max_sweeps if len(profiles) > 1 else 0
-    for sweep in range(1, sweeps + 1):
-        blocks = _sweep(blocks, profiles, trainer)
-        change = blocks.where("crew = 0").agg(F.sum("change")).first()[0] / n_gaps - moved
-        log.info("Imputation sweep %d moved the fills by %.4f variances.", sweep, change)
-        if change < settings.tolerance or change >= previous_change:
-            break
-        moved, previous_change = moved + change, change
+    sweep = partial(_sweep, profiles=profiles, trainer=trainer)
+    blocks = _settled(blocks, sweep, F.expr("sum(IF(crew = 0, change, 0))"), profiles, settings)
 
     def unpack(batches):
         for batch in batches:
@@ -260,8 +314,7 @@ def _sweep(
     blocks: DataFrame, profiles: list[_Profile], trainer: forests.ForestTrainer
 ) -> DataFrame:
     """Train a forest for each variable with gaps, fewest gaps first, and fill it anew."""
-    gaps = {place: p.n_missing for place, p in enumerate(profiles) if p.n_missing}
-    order, latest = sorted(gaps, key=gaps.get), {}
+    order, latest = _fewest_gaps_first(profiles), {}
     for place in order:
         profile, sample_of = profiles[place], partial(_sample, profiles, dict(latest), place)
         rows = blocks.withColumn("targets", F.col("targets")[place]).drop("keys")

@@ -21,6 +21,7 @@ from cohortspark.operators.balance import (
     describe_by_arm,
     outlier_counts,
 )
+from cohortspark.operators.deep_forests import forest_predictions
 from cohortspark.operators.factor_model import factor_model
 from cohortspark.operators.hazards import hazard_model
 from cohortspark.operators.imputation import holdout_error
@@ -114,6 +115,20 @@ def imputation_holdout_error(
     return holdout_error(analysis.frame, analysis.key, variables, hide, analysis.spec.forest)
 
 
+def full_forest_predictions(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    spec: StudySpec = DEFAULT,
+    target: str = "ptt",
+) -> DataFrame:
+    """Predict a covariate from the other kept ones by fully grown trees, in and out of bag."""
+    analysis, forest = Analysis.open(spark, source, output, spec), spec.analysis.forest
+    predictors = [name for name in analysis.kept if name != target]
+    sizes = {"trees": forest.trees, "seed": forest.seed, "block_rows": forest.block_rows}
+    return forest_predictions(analysis.frame, analysis.key, target, predictors, **sizes)
+
+
 def baseline_characteristics(
     spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
 ) -> DataFrame:

@@ -225,6 +225,8 @@ def _convert(value: Any, kind: Any, where: str) -> Any:
     if get_origin(kind) is tuple:
         _require(isinstance(value, list), f"{where} must be a list.")
         return tuple(_convert(item, get_args(kind)[0], where) for item in value)
+    if type(None) in get_args(kind):
+        return None if value is None else _convert(value, get_args(kind)[0], where)
     accepted = (int, float) if kind is float else (kind,)
     _require(type(value) in accepted, f"{where} must be of type {kind.__name__}.")
     return kind(value)

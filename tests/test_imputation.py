@@ -122,3 +122,12 @@ def test_hidden_values_are_scored_but_never_trained_on(frame, gappy):
     assert errors["linear"].rmse_mean == pytest.approx(rmse(rest.mean(), hidden))
     assert errors["linear"].rmse_forest < 0.5 * errors["linear"].rmse_mean
     assert errors["noise"].rmse_forest > 0.98 * errors["noise"].rmse_mean
+
+
+def test_trees_twenty_levels_deep_fill_better_than_shallow_ones(frame, gappy, truth):
+    few = {"trees": 16, "max_sweeps": 1, "min_leaf": 2}
+    deep, shallow = impute(frame, max_depth=20, **few), impute(frame, max_depth=3, **few)
+    pd.testing.assert_frame_equal(deep.where(gappy.notna()), gappy, check_exact=True)
+    for name in ("linear", "curved", "flag"):
+        assert rmse(deep[name], truth[name]) < 0.8 * rmse(shallow[name], truth[name])
+        assert deep[name].between(gappy[name].min(), gappy[name].max()).all()
