@@ -14,6 +14,7 @@ from cohortspark.plans.analysis.frames import Analysis
 from cohortspark.plans.analysis.reports import store_reports
 from cohortspark.plans.audit import jobs as audit
 from cohortspark.plans.cohort import jobs as cohort
+from cohortspark.plans.cohort.concept_sets import concept_features
 from cohortspark.plans.cohort.late_labs import merge_lab_results
 from cohortspark.plans.cohort.refresh import refresh
 from cohortspark.plans.cohort.study import Study
@@ -83,6 +84,7 @@ def _run(options: argparse.Namespace) -> None:
         "place": options.publish_to,
         "database": options.catalog,
         "buckets": options.buckets,
+        "target": options.target,
     }
     taken = inspect.signature(job).parameters
     accepted = {k: v for k, v in offered.items() if k in taken and v is not None}
@@ -96,6 +98,13 @@ def _analyse(options: argparse.Namespace) -> None:
     _deliver(store_reports(Analysis.of_export(table, store, options.config))["effects"], options)
 
 
+def _concepts(options: argparse.Namespace) -> None:
+    """Count each stay's diagnoses and doses that match a table of concept sets."""
+    spark = create_session(options.master)
+    lists = spark.read.load(options.sets, format=options.sets_format, header=True)
+    _deliver(concept_features(Study(_sources(spark, options), options.config.cohort), lists), options)
+
+
 def _show(options: argparse.Namespace) -> None:
     """Print or save a stored table."""
     store = TableStore(create_session(options.master), options.output)
@@ -243,6 +252,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--output", help="folder in which tables are stored and found again")
     run.add_argument("--publish-to", help="folder for published stages or keyed sources")
+    run.add_argument("--target", help="covariate that full_forest_predictions predicts")
+    concepts = command("concepts", _concepts, _session_options, _study_options, _result_options)
+    concepts.add_argument("sets", help="files with the columns kind, concept and pattern")
+    concepts.add_argument("--sets-format", default="csv", choices=["csv", "parquet", "json"])
     analyse = command("analyse", _analyse, _store_options, _config_options, _result_options)
     analyse.add_argument("table", help="Parquet files of the analysis table")
     show = command("show", _show, _store_options, _result_options)

@@ -134,11 +134,15 @@ def comorbidities(study: Study) -> Contributions:
     return Contributions.of(study.sources.read("charlson"), ["hadm_id"], values)
 
 
+def diagnoses(study: Study) -> DataFrame:
+    """Every diagnosis that has an ``icd_code``, with its ``hadm_id``."""
+    codes = study.sources.read("icd_codes", "hadm_id", "code_kind", "icd_code")
+    return codes.where(f"{_IS_DIAGNOSIS} AND icd_code IS NOT NULL")
+
+
 def diagnosis_groups(study: Study) -> DataFrame:
     """Every diagnosis as ``hadm_id`` and ``code_group``, the first three characters of its code."""
-    codes = study.sources.read("icd_codes", "hadm_id", "code_kind", "icd_code")
-    diagnoses = codes.where(f"{_IS_DIAGNOSIS} AND icd_code IS NOT NULL")
-    return diagnoses.selectExpr("hadm_id", "left(icd_code, 3) AS code_group")
+    return diagnoses(study).selectExpr("hadm_id", "left(icd_code, 3) AS code_group")
 
 
 def _hypertension_flag(study: Study) -> Measures:

@@ -25,7 +25,8 @@ def named_orders(sources: Sources) -> DataFrame:
     return orders.withColumn("drug_name", normalised_name("drug")).drop("drug")
 
 
-def _classified_doses(sources: Sources, source: str, classes: Sequence[DrugClass]) -> DataFrame:
+def classified_doses(sources: Sources, source: str, classes: Sequence[DrugClass]) -> DataFrame:
+    """The doses of one source that belong to a class, with a boolean column for each."""
     terms = {drugs.column: drugs.terms for drugs in classes}
     if source == ORDERS:
         return tag_by_terms(sources.read(ORDERS), "drug", terms)
@@ -46,7 +47,7 @@ def baseline_doses(
         sought = [drugs for drugs in classes if source in drugs.sources]
         measures = {"first_dose_time": lowest("starttime")}
         measures |= {drugs.column: occurs(drugs.column) for drugs in sought}
-        given = _classified_doses(study.sources, source, sought)
+        given = classified_doses(study.sources, source, sought)
         return study.in_baseline(stays, given, measures, on=STAY_LINKS[source], time="starttime")
 
     concerned = [name for name in DOSE_SOURCES if any(name in drugs.sources for drugs in classes)]

@@ -14,6 +14,7 @@ from cohortspark.operators.features import attach, zero_filled
 from cohortspark.operators.measures import merged
 from cohortspark.operators.quality import column_inventory
 from cohortspark.plans.cohort import covariates, doses, kidneys, labs, organ_support, selection
+from cohortspark.plans.cohort.panel import day_panel
 from cohortspark.plans.cohort.study import Study
 from cohortspark.plans.cohort.tables import STAGES, StudyTables
 from cohortspark.plans.cohort.timeline import event_timeline
@@ -157,6 +158,15 @@ def cohort_event_timeline(
     return tables.store.write("timeline", event_timeline(tables.study, tables.cohort))
 
 
+def stay_day_panel(
+    spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
+) -> DataFrame:
+    """Store one row per cohort stay and day at risk, with treatment and creatinine at its start."""
+    tables = StudyTables.open(spark, source, output, spec)
+    panel = day_panel(tables.study, tables.cohort, tables.outcome)
+    return tables.store.write("stay_day_panel", panel)
+
+
 def eligible_stays(spark: SparkSession, source: Source, spec: StudySpec = DEFAULT) -> DataFrame:
     """List the source population: septic adults in the first ICU stay of their first admission."""
     return selection.eligible(Study.open(spark, source, spec)).select(*selection.ELIGIBLE_COLUMNS)

@@ -19,18 +19,23 @@ _LOWEST_OF = {
 }
 
 
-def baseline_labs(study: Study, stays: DataFrame, *wanted: str) -> DataFrame:
-    """The ``wanted`` values, out of ``CREATININE`` and ``RDW``, for the stays with a finite result.
+def finite_results(study: Study, *wanted: str) -> DataFrame:
+    """The finite results of the ``wanted`` tests, with a boolean ``is_<test>`` for each.
 
     A test may be listed under several items, whose labels differ in case.
     """
     labels = {CREATININE: study.spec.creatinine_label, RDW: study.spec.rdw_label}
-    results = tag_by_dictionary(
+    return tag_by_dictionary(
         study.sources.read("labevents", "subject_id", "itemid", "charttime", "valuenum"),
         study.sources.read("d_items", "itemid", "label"),
         ["itemid"],
         {f"is_{name}": F.lower("label") == labels[name].lower() for name in wanted},
     ).where(is_finite("valuenum"))
+
+
+def baseline_labs(study: Study, stays: DataFrame, *wanted: str) -> DataFrame:
+    """The ``wanted`` values, out of ``CREATININE`` and ``RDW``, for the stays with a result."""
+    results = finite_results(study, *wanted)
     values = {name: lowest(F.expr(f"IF(is_{name}, {_LOWEST_OF[name]}, NULL)")) for name in wanted}
     return merged(study.in_baseline(stays, results, values, on="subject_id", time="charttime"))
 

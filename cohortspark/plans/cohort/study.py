@@ -123,7 +123,7 @@ class Study:
             events,
             measures,
             unit=self.summary_keys,
-            on=self._crowding_of(on),
+            on=self.crowding_of(on),
             time=time,
             window=self.baseline,
             by=by,
@@ -131,9 +131,10 @@ class Study:
 
     def attach_admissions(self, stays: DataFrame, admissions: DataFrame) -> DataFrame:
         """Give each stay the columns of its admission's row, or nulls if there is none."""
-        return self._crowding_of("hadm_id").attach(stays, admissions, "stay_id")
+        return self.crowding_of("hadm_id").attach(stays, admissions, "stay_id")
 
-    def _crowding_of(self, on: str) -> Crowding:
+    def crowding_of(self, on: str) -> Crowding:
+        """The patients or admissions that very many stays share."""
         if on == "stay_id":
             return Crowding(on)
         if on not in self._crowding:
