@@ -38,7 +38,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, match_special: bool = True)
     """``doc_id`` and ``token_ids`` for every row, repeated ones included. None are added.
 
     The string of a special token becomes that token, or ordinary text without ``match_special``.
-    Null and empty texts have no tokens, and invalid UTF-8 is read as U+FFFD.
+    Null and empty texts have no tokens, very long ones are never truncated, and invalid UTF-8 is
+    read as U+FFFD.
     """
     return valid_texts(docs).mapInArrow(
         lambda batches: _encode_batches(batches, vocabulary, match_special), _ENCODED

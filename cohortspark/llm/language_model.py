@@ -94,7 +94,10 @@ def score_documents(
     Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end token. So
     an empty or null text has one token. Repeated rows count each time. ``deleted_share`` of the
     training documents tune the weights; they are back in the counts for the scores. Without any
-    training rows, every text has probability 1.
+    training rows, every text has probability 1. Very long texts are counted and scored whole.
+
+    A training document is scored by counts that include its own n-grams, and so comes out far
+    likelier than a held-out one. Compare scores only within one of the two groups.
     """
     if order < 1 or not 0 <= deleted_share < 1:
         raise ValueError("order must be positive, and deleted_share at least 0 and below 1.")

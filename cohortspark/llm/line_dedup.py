@@ -126,7 +126,7 @@ class LineIndex:
 
         Returns per row ``doc_id``; ``text``, the other lines joined by line feeds; ``n_lines``
         before; the ``dropped`` lines with their positions from 0; and the ``original`` row as a
-        struct. A null or empty text is one empty line.
+        struct. A null or empty text is one empty line. Very long texts and lines count whole.
         """
         suspects = materialise(self._filter_hits(docs, max_broadcast_bytes))
         frequent = self.frequent_keys(among=suspects.select("key").distinct())

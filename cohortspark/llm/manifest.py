@@ -9,12 +9,13 @@ task that copies a path within a block also continues it upwards. The versions t
 in the few upper blocks that all of them pass through.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,11 +24,13 @@ from cohortspark.llm.hash_trees import Node, ancestors_of, grown
 from cohortspark.operators.measures import total
 from cohortspark.operators.ordered import running
 from cohortspark.session import small_table
+from cohortspark.sources.files import Folder
 from cohortspark.sources.scratch import materialise
 
 # A block has as many levels as fit into this many leaves.
 BLOCK_LEAVES = 4096
 
+_LAYOUT_FILE = "layout.json"
 _TIER = "tree string, position long, width long, digest string"
 _PROOF = "array<struct<before: string, after: string>>"
 _PATHS = f"subroot string, root string, proof {_PROOF}, copies array<string>"
@@ -145,6 +148,23 @@ class Manifest:
         subroots = within[-1].selectExpr("'' AS tree", "tree AS source", "digest")
         return cls(blocks, within, blocks.tiers_from(_in_line(subroots, "source")))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """A manifest that ``save`` wrote."""
+        files = Folder(spark, folder)
+        layout = json.loads(files.read_text(_LAYOUT_FILE))
+        tiers = [[spark.read.parquet(files.path(t)) for t in names] for names in layout["tiers"]]
+        return cls(_Blocks(layout["arity"], layout["levels"]), *tiers)
+
+    def save(self, folder: str) -> None:
+        """Write the manifest to a new folder. One that is half written cannot be loaded."""
+        files, names = Folder(self._within_sources[0].sparkSession, folder), []
+        for part, tiers in (("sources", self._within_sources), ("top", self._across_sources)):
+            names.append([f"{part}-{height}" for height in range(len(tiers))])
+            for name, tier in zip(names[-1], tiers):
+                tier.write.parquet(files.path(name))
+        files.create_text(_LAYOUT_FILE, json.dumps(vars(self._blocks) | {"tiers": names}))
+
     @property
     def root(self) -> str | None:
         """The digest of the whole data set; None if it has no rows."""
@@ -155,6 +175,22 @@ class Manifest:
         """Each ``source`` with its ``subroot``, which tells which sources two releases share."""
         return self._within_sources[-1].selectExpr("tree AS source", "digest AS subroot")
 
+    def changes_since(self, earlier: Self) -> DataFrame:
+        """Each ``source`` and ``doc_id`` whose leaves differ, with the kind of ``change``.
+
+        That is added, removed or altered; a row that is repeated more or less often is altered.
+        """
+
+        def counted(manifest: Self, sign: int) -> DataFrame:
+            leaves = manifest._within_sources[0]
+            return leaves.selectExpr("tree AS source", "doc_id", "digest", f"{sign} AS sign")
+
+        both = counted(self, 1).union(counted(earlier, -1)).groupBy("source", "doc_id", "digest")
+        digests = both.agg(*(F.expr(f"{f}(sign) AS {f}") for f in ("sum", "min", "max")))
+        change = """CASE WHEN min(min) > 0 THEN 'added' WHEN max(max) < 0 THEN 'removed'
+                         WHEN bool_or(sum != 0) THEN 'altered' END AS change"""
+        return digests.groupBy("source", "doc_id").agg(F.expr(change)).dropna(subset="change")
+
     def versions(self, changes: DataFrame | None = None) -> DataFrame:
         """Per leaf: ``source``, ``doc_id``, ``leaf``, ``subroot``, ``root`` and its ``proof``.
 

@@ -29,7 +29,8 @@ class Mix:
     """``targets`` has per ``source`` its ``weight``, ``source_size`` and ``target`` in tokens.
 
     ``schedule`` is the mix in training order. At each ``offset`` it takes so many ``tokens`` of a
-    ``doc_id`` from its ``first_token`` on; it also has the ``source``, ``epoch`` and ``finish``.
+    ``doc_id`` from its ``first_token`` on; it also has the document's ``source`` and ``size``,
+    the ``epoch`` and the virtual ``finish`` time.
 
     ``documents`` has per input row ``doc_id``, ``source``, ``size``, ``source_size``, ``target``
     and the tokens ``taken`` over all epochs.
@@ -39,11 +40,32 @@ class Mix:
     schedule: DataFrame
     documents: DataFrame
 
+    def texts(self, docs: DataFrame) -> DataFrame:
+        """For a mix of ``word_counts``: each ``offset`` with ``doc_id``, ``epoch`` and ``text``.
+
+        A piece has its words with the white space that follows each. However long a text is, it is
+        shuffled and split once. Of rows with the same id, source and size, the lowest text serves.
+        """
+        piece = F.struct("offset", "epoch", "first_token", "tokens")
+        wanted = self.schedule.groupBy("doc_id", _queue(), "size")
+        wanted = wanted.agg(F.collect_list(piece).alias("pieces"))
+        rows = docs.groupBy("doc_id", _queue(), _word_count()).agg(F.min("text").alias("text"))
+        words = F.regexp_extract_all("text", F.lit(r"\S+\s*"), 0).alias("words")
+
+        def cut(piece: Column) -> Column:
+            own = F.slice("words", (piece.first_token + 1).cast("int"), piece.tokens.cast("int"))
+            return piece.withField("text", F.array_join(own, ""))
+
+        split = rows.join(wanted, ["doc_id", "queue", "size"]).select("doc_id", "pieces", words)
+        # Exploding keeps Catalyst from splitting the text again for each of its pieces.
+        once = split.withColumn("words", F.explode(F.array("words")))
+        pieces = once.select("doc_id", F.inline(F.transform("pieces", cut)))
+        return pieces.select("offset", "doc_id", "epoch", "text")
+
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``source`` and, as ``size``, the words of the whole text, however long."""
-    size = F.zeroifnull(F.regexp_count("text", F.lit(r"\S+")))
-    return docs.select("doc_id", "source", size.cast("long").alias("size"))
+    return docs.select("doc_id", "source", _word_count())
 
 
 def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
@@ -97,12 +119,16 @@ def mix_sources(
     return Mix(
         sources.select("queue.source", "weight", "source_size", "target"),
         schedule.select(
-            "offset", "doc_id", "first_token", "tokens", "queue.source", "epoch", "finish"
+            "offset", "doc_id", "first_token", "tokens", "queue.source", "size", "epoch", "finish"
         ),
         documents.select("doc_id", "queue.source", "size", "source_size", "target", "taken"),
     )
 
 
+def _word_count() -> Column:
+    return F.zeroifnull(F.regexp_count("text", F.lit(r"\S+"))).cast("long").alias("size")
+
+
 def _queue() -> Column:
     """The source as a key that joins null to null, and sorts it last."""
     source = F.col("source").cast("string")
@@ -152,7 +178,8 @@ def _packets(queued: DataFrame, packet_tokens: int) -> DataFrame:
     finish = (F.col("ahead") + F.col("first_token") + tokens) / F.col("weight")
     packets = queued.withColumn("first_token", F.explode(firsts))
     packets = packets.withColumns({"tokens": tokens, "finish": finish})
-    return packets.select("row", "doc_id", "queue", "epoch", "first_token", "tokens", "finish")
+    document = "row", "doc_id", "queue", "size"
+    return packets.select(*document, "epoch", "first_token", "tokens", "finish")
 
 
 def _truncated(packets: DataFrame, budget: int) -> DataFrame:

@@ -65,7 +65,7 @@ def near_duplicate_groups(
     Documents are linked when their fingerprints differ in ``max_distance`` bits or fewer. All texts
     without words, null included, share fingerprint 0. Rows that share a ``doc_id`` are one
     document, with the smallest of their fingerprints. Equal fingerprints are collapsed before the
-    search, so a group of copies costs it one row.
+    search, so a group of copies costs it one row. Every shingle of a very long text has its vote.
     """
     rows = fingerprints(docs, shingle_words)
     prints = materialise(rows.groupBy("doc_id").agg(F.min("fingerprint").alias("fingerprint")))

@@ -74,8 +74,8 @@ def remove_repeated_substrings(
     half-open ranges of UTF-8 bytes, and the ``kept`` bytes. A cut may fall inside a character.
 
     Strings are judged on the input and never cross documents. Repeats within one document stay, as
-    do repeats between rows that share a ``doc_id``. Shorter, empty and null texts lose nothing. The
-    keyword arguments affect speed and memory only.
+    do repeats between rows that share a ``doc_id``. Shorter, empty and null texts lose nothing, and
+    very long ones are searched whole. The keyword arguments affect speed and memory only.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive.")

@@ -146,3 +146,25 @@ def test_an_audit_of_a_whole_table(spark, tiny_data):
     found = manifest_audit(docs, F.replace("text", F.lit("\n")))
     rows = pq.read_table(f"{tiny_data}/documents.parquet").to_pylist()
     assert_rows(found, audit_by_brute_force(rows))
+
+
+def test_a_saved_manifest_gives_the_same_proofs_and_names_later_changes(spark, tmp_path):
+    kept = [(source, i, sha256(f"{source} {i}")) for source in (None, "a") for i in range(11)]
+    first, second = sha256("first"), sha256("second")
+    before = [*kept, ("a", 20, first), (None, 21, first), ("gone", 22, first)]
+    after = [*kept, kept[0], ("a", 20, second), ("new", 22, first)]
+    earlier = Manifest.build(leaves_table(spark, before), arity=3, block_leaves=9)
+    earlier.save(str(tmp_path))
+    loaded = Manifest.load(spark, str(tmp_path))
+    assert_rows(loaded.versions().drop("proof"), earlier.versions().drop("proof").collect())
+    assert loaded.versions().where(folded(F.col("leaf"), F.col("proof")) != earlier.root).isEmpty()
+    assert_rows(
+        Manifest.build(leaves_table(spark, after)).changes_since(loaded),
+        [
+            (None, 0, "altered"),
+            ("a", 20, "altered"),
+            (None, 21, "removed"),
+            ("gone", 22, "removed"),
+            ("new", 22, "added"),
+        ],
+    )

@@ -54,7 +54,7 @@ def schedule_by_simulation(spark, budget: int, epochs: int, packet: int) -> list
     queues, sent, schedule = {name: [] for name in WEIGHTS}, Counter(), []
     for row in passes.orderBy("epoch", F.xxhash64("doc_id", "epoch", F.lit(0))).collect():
         for first in range(0, row.size or 0, packet):
-            packet_row = row.doc_id, first, min(packet, row.size - first), row.epoch
+            packet_row = row.doc_id, first, min(packet, row.size - first), row.size, row.epoch
             queues.get(row.source, []).append(packet_row)
 
     def finish(name) -> tuple:
@@ -62,9 +62,9 @@ def schedule_by_simulation(spark, budget: int, epochs: int, packet: int) -> list
 
     while sent.total() < budget and any(queues.values()):
         time, _, name = min(finish(name) for name in queues if queues[name])
-        doc_id, first, tokens, epoch = queues[name].pop(0)
+        doc_id, first, tokens, size, epoch = queues[name].pop(0)
         tokens = min(tokens, budget - sent.total())
-        schedule.append((sent.total(), doc_id, first, tokens, name, epoch, time))
+        schedule.append((sent.total(), doc_id, first, tokens, name, size, epoch, time))
         sent[name] += tokens
     return schedule
 
@@ -129,3 +129,16 @@ def test_every_source_of_a_whole_table_comes_near_its_target(spark, small_data):
         taken[row.source] += row.taken
     assert taken.total() == sizes.total()
     assert all(abs(taken[name] - targets[name]) <= 1024 for name in sizes)
+
+
+def test_the_pieces_of_an_epoch_join_up_to_the_texts(spark):
+    rows = [row for row in odd_rows() if row[0] not in (905, 906)] + [(1, "two\n\nlines \n")]
+    docs = documents(spark, rows).withColumn("source", F.expr("IF(doc_id % 2 = 0, 'even', NULL)"))
+    sizes = word_counts(docs)
+    mix = mix_sources(sizes, cyclic_weights(sizes, [1, 2]), 10**9, 2, packet_tokens=7)
+    joined = {}
+    for piece in sorted(mix.texts(docs.union(docs)).collect()):
+        joined.setdefault((piece.doc_id, piece.epoch), []).append(piece.text)
+    worded = [(doc_id, text) for doc_id, text in rows if doc_id and spaced_words(text or "")]
+    expected = {(doc_id, epoch): text for doc_id, text in worded for epoch in (0, 1)}
+    assert {key: "".join(pieces) for key, pieces in joined.items()} == expected

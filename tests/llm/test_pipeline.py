@@ -1,12 +1,15 @@
 """The documents here, with their insults and benchmark passages, are made up for the tests."""
 
+import os
 import random
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from cohortspark.llm.queries import VOCABULARY_FILE
 from cohortspark.session import small_table
 from cohortspark.sources.scratch import materialise, shared_folder
 from tests.llm.corpora import documents, prose
@@ -61,6 +64,19 @@ def test_each_stage_removes_what_it_should_and_keeps_the_columns(spark, folder):
     assert [row.doc_id for row in tokens if not row.token_ids] == [204]
 
 
+def test_every_stage_reads_a_very_long_text_to_its_end(spark, folder):
+    rng = random.Random(14)
+    quoting, copied = (" ".join(rng.choices(ARTICLE.split(), k=300_000)) for _ in range(2))
+    long = [(300, f"{quoting} {QUESTION}"), (301, f"{copied}\n{BANNER}"), (302, copied)]
+    docs = documents(spark, [*ROWS[:130], *long])
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialise(stage(spark, docs, folder))
+    (kept,) = docs.where("doc_id >= 300").collect()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    assert kept.doc_id == 301
+    assert kept.token_ids == tokenizer.encode(copied, add_special_tokens=False).ids
+
+
 def test_a_run_over_no_documents_leaves_only_its_result(spark, folder):
     shared = Path(shared_folder(spark).removeprefix("file:"))
     before = set(shared.rglob("table-*"))

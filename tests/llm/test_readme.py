@@ -3,16 +3,24 @@ from importlib.resources import files
 
 from cohortspark.llm.corpus import read_table
 from tests.compare import assert_rows, rows_of
+from tests.llm.corpora import spaced_words
 
 
-def test_the_example_runs(spark, tiny_data, tmp_path):
+def test_the_examples_run(spark, tiny_data, tmp_path):
     readme = (files("cohortspark.llm") / "README.md").read_text()
     names = {
         "spark": spark,
         "folder": str(tmp_path),
         "docs": read_table(spark, tiny_data, "documents"),
         "labels": read_table(spark, tiny_data, "labels"),
+        "questions": read_table(spark, tiny_data, "benchmark"),
     }
-    exec(re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1], names)
+    for example in re.findall(r"```python\n(.*?)```", readme, re.DOTALL):
+        exec(example, names)
     assert 0.7 < names["harmless"].count() / names["docs"].count() < 1
     assert_rows(names["as_they_were"], rows_of(names["harmless"].select("doc_id", "text")))
+    assert names["best"].where("rank = 10").count() > 0
+    assert names["proven"].count() == names["docs"].count()
+    toxic = names["docs"].join(names["harmless"], "doc_id", "anti")
+    assert_rows(names["changes"], rows_of(toxic.selectExpr("source", "doc_id", "'removed'")))
+    assert sum(len(spaced_words(row.text)) for row in names["training_text"].collect()) == 10_000
