@@ -3,6 +3,7 @@
 Every stage takes the session, its predecessor's documents and the folder of the side tables
 ``labels`` and ``benchmark``. All but the last return the columns that they were given, whatever
 their names. Rows without a ``doc_id`` go, a null text counts as empty, and an empty table stays so.
+Every stage reads a text whole, however long it is; it only has to fit in the memory of one task.
 """
 
 import argparse
@@ -27,13 +28,16 @@ INPUTS = ("documents", "labels", "benchmark")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that score below one half. Each row is judged on its own text."""
+    """Keep the rows that score below one half. Each is judged on its own text, however long."""
     judged = judge_toxicity(docs, read_table(spark, sf_dir, "labels"))
     return judged.where("predicted = 0").select("original.*")
 
 
 def drop_frequent_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten documents share, and correct ``n_chars``. Every row stays."""
+    """Remove the lines that ten documents share, and correct ``n_chars``. Every row stays.
+
+    A line counts once per id, and very long texts and lines are compared whole.
+    """
     shortened = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -43,7 +47,10 @@ def drop_frequent_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group: the smallest id, and of its rows the first by text."""
+    """Keep one row of each SimHash group: the smallest id, and of its rows the first by text.
+
+    Very long texts are fingerprinted whole, and all texts without words are one group.
+    """
     firsts = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(firsts, "doc_id", "semi")
     number = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
@@ -51,12 +58,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that have ten consecutive words of a benchmark item, or a whole short one."""
+    """Drop the rows that have ten consecutive words of a benchmark item, or a whole short one.
+
+    Very long texts are searched to their end, and repeated rows are judged one by one.
+    """
     return remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, with checksums of them and of the text that they decode to."""
+    """Each row's token ids, with checksums of them and of the text that they decode to.
+
+    No text is truncated, and repeated rows are each encoded.
+    """
     return bpe.round_trip(docs, production_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
