@@ -102,7 +102,8 @@ def _concepts(options: argparse.Namespace) -> None:
     """Count each stay's diagnoses and doses that match a table of concept sets."""
     spark = create_session(options.master)
     lists = spark.read.load(options.sets, format=options.sets_format, header=True)
-    _deliver(concept_features(Study(_sources(spark, options), options.config.cohort), lists), options)
+    study = Study(_sources(spark, options), options.config.cohort)
+    _deliver(concept_features(study, lists), options)
 
 
 def _show(options: argparse.Namespace) -> None:

@@ -38,8 +38,9 @@ def pattern_matches(texts: DataFrame, patterns: DataFrame, anywhere: bool) -> Da
     )
     beginnings = F.array(*(F.left("tail", F.lit(width)) for width in widths or [0]))
     probes = tails.withColumn("anchor", F.explode(F.array_distinct(beginnings)))
-    candidates = probes.join(anchors.distinct(), "anchor").selectExpr("_id", "left(tail, size) _head")
-    found = candidates.distinct().join(heads, "_head").join(texts, "_id")
+    anchored = probes.join(anchors.distinct(), "anchor")
+    candidates = anchored.selectExpr("_id", "left(tail, size) AS _head").distinct()
+    found = candidates.join(heads, "_head").join(texts, "_id")
     holds = (F.contains if anywhere else F.startswith)("text", "pattern")
     return found.where(holds).select("text", *patterns.columns)
 

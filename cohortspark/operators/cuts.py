@@ -13,6 +13,24 @@ import numpy as np
 MAX_CELLS = 256
 
 
+class Rows(NamedTuple):
+    """Rows as one tree sees them. ``values`` is predictor by row, and ``targets`` are integers."""
+
+    numbers: np.ndarray
+    values: np.ndarray
+    targets: np.ndarray
+    weights: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> Self:
+        """Some of the rows."""
+        return self._make(part.take(chosen, axis=-1) for part in self)
+
+    def drawn_in_order(self) -> np.ndarray:
+        """For each predictor, the rows that have a weight, by its value."""
+        drawn = np.flatnonzero(self.weights)
+        return drawn[np.argsort(self.values[:, drawn], axis=1)]
+
+
 class Cells(NamedTuple):
     """Runs of ascending cells, one for each predictor and, within that, each node.
 
@@ -80,13 +98,14 @@ class Growth(NamedTuple):
     min_leaf: int
     spare_bits: int
 
-    def cells(self, rows: "Rows", order: np.ndarray, starts: np.ndarray) -> Cells:
+    def cells(self, rows: Rows, order: np.ndarray, starts: np.ndarray) -> Cells:
         """One cell per row, given the rows in ``order`` of node and value for each predictor."""
         n_predictors, n_rows = rows.values.shape
         predictors = np.arange(n_predictors)[:, None]
         values = rows.values.take(order + n_rows * predictors).ravel()
         weights = rows.weights.astype(np.int64)
-        sums = (part.take(order).ravel() for part in (weights, weights * self._coarse(rows)))
+        totals = weights * (rows.targets >> self.spare_bits)
+        sums = (addends.take(order).ravel() for addends in (weights, totals))
         runs = (order.shape[1] * predictors + starts).ravel()
         return Cells(runs, np.zeros(len(runs), np.uint8), values, values, *sums)
 
@@ -124,7 +143,7 @@ class Growth(NamedTuple):
         thresholds = np.clip(below / 2 + above / 2, below, np.nextafter(above, -np.inf))
         return Verdicts(np.where(turns < n_cells, predictors, -1), thresholds, means)
 
-    def predictions(self, rows: "Rows", tree: int, depth: int) -> np.ndarray:
+    def predictions(self, rows: Rows, tree: int, depth: int) -> np.ndarray:
         """Grow the subtree that has all these rows, and give each the mean of its leaf.
 
         Only the open nodes of one level exist at a time. Rows are sorted once for each predictor,
@@ -134,7 +153,8 @@ class Growth(NamedTuple):
         nodes, predictions = np.zeros_like(moving), np.zeros_like(rows.targets)
         while len(moving):
             starts = np.flatnonzero(np.diff(nodes[order[0]], prepend=-1))
-            extremes = (f.reduceat(rows.targets[order[0]], starts) for f in (np.minimum, np.maximum))
+            targets = rows.targets[order[0]]
+            extremes = (f.reduceat(targets, starts) for f in (np.minimum, np.maximum))
             verdicts = self.decide(self.cells(rows, order, starts), *extremes, tree, depth)
 
             predictors, thresholds, predictions[moving] = (part[nodes[moving]] for part in verdicts)
@@ -148,24 +168,3 @@ class Growth(NamedTuple):
             kept = np.argsort(keys, axis=1, kind="stable")[:, : np.sum(keys[0] < finished)]
             order = np.take_along_axis(order, kept, axis=1)
         return predictions
-
-    def _coarse(self, rows: "Rows") -> np.ndarray:
-        return rows.targets >> self.spare_bits
-
-
-class Rows(NamedTuple):
-    """Rows as one tree sees them. ``values`` is predictor by row, and ``targets`` are integers."""
-
-    numbers: np.ndarray
-    values: np.ndarray
-    targets: np.ndarray
-    weights: np.ndarray
-
-    def take(self, chosen: np.ndarray) -> Self:
-        """Some of the rows."""
-        return self._make(part.take(chosen, axis=-1) for part in self)
-
-    def drawn_in_order(self) -> np.ndarray:
-        """For each predictor, the rows that have a weight, by its value."""
-        drawn = np.flatnonzero(self.weights)
-        return drawn[np.argsort(self.values[:, drawn], axis=1)]

@@ -152,7 +152,8 @@ def _packed(rows: DataFrame, n_rows: int, block_rows: int) -> DataFrame:
         packed = {name: [part.tobytes()] for name, part in zip(Rows._fields, parts)}
         return pa.table({"block": rows["block"][:1], **packed})
 
-    placed = rows.selectExpr(f"int(number DIV {block_rows:d}) AS block", "number", "values", "target")
+    block = f"int(number DIV {block_rows:d}) AS block"
+    placed = rows.selectExpr(block, "number", "values", "target")
     spread = placed.repartitionById(math.ceil(n_rows / block_rows), "block")
     return spread.groupBy("block").applyInArrow(pack, _BLOCKS)
 

@@ -38,8 +38,8 @@ def concept_features(study: Study, concept_sets: DataFrame) -> DataFrame:
         raise SchemaError(f"The kind {unknown.kind!r} of a concept is neither {CODE} nor {TERM}.")
 
     def of_kind(kind: str, find) -> DataFrame:
-        counts = find(study, patterns.where(F.col("kind") == kind))
-        return counts.select("stay_id", F.lit(kind).alias("kind"), "concept", "n_rows", "n_patterns")
+        counts = find(study, patterns.where(F.col("kind") == kind)).withColumn("kind", F.lit(kind))
+        return counts.select("stay_id", "kind", "concept", "n_rows", "n_patterns")
 
     searches = [partial(of_kind, CODE, _by_diagnoses), partial(of_kind, TERM, _by_doses)]
     return DataFrame.union(*run_together(study.spark, searches))
@@ -57,7 +57,8 @@ def _by_doses(study: Study, patterns: DataFrame) -> DataFrame:
     counted = partial(study.in_baseline, measures={"n_rows": total(F.lit(1))}, time="starttime")
     orders = study.sources.read(ORDERS).selectExpr("hadm_id", "starttime", "lower(drug) AS text")
     ordered = merged(counted(study.stays(), orders, on="hadm_id", by=["text"]))
-    items = merged(counted(study.stays(), study.sources.read(INFUSIONS), on="stay_id", by=["itemid"]))
+    infusions = study.sources.read(INFUSIONS)
+    items = merged(counted(study.stays(), infusions, on="stay_id", by=["itemid"]))
     labels = study.sources.read("d_items", "itemid", "label").withColumn("text", F.lower("label"))
     infused = items.join(labels, "itemid").select(*ordered.columns)
     return concept_counts(ordered.union(infused), patterns, ["stay_id"], anywhere=True)

@@ -1,6 +1,7 @@
 """Numbered corrections and deletions, in any order of arrival."""
 
 import random
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -24,7 +25,7 @@ from tests.test_refresh import change_log, frame_of
 def test_the_highest_number_wins_however_deliveries_arrive(spark):
     """After each arrival, the sources equal a replay of the received deliveries by number."""
     draw = random.Random(4)
-    events = [(stay, time, stage) for stay in (1, 2) for time in (None, hour(1)) for stage in (None, 1)]
+    events = list(product((1, 2), (None, hour(1)), (None, 1)))
     release = {"sepsis3": [(i, i, None, 0, True) for i in range(6)], "kdigo_stages": events[:5] * 2}
     contents = {
         number: (
@@ -44,7 +45,7 @@ def test_the_highest_number_wins_however_deliveries_arrive(spark):
     received = set()
     for number in (5, 1, 9, 1, 2):
         screened, unscreened, staged, unstaged = contents[number]
-        rows = {"sepsis3": table("sepsis3", screened), "kdigo_stages": table("kdigo_stages", staged)}
+        rows = {name: table(name, new) for name, new in zip(release, (screened, staged))}
         ids = small_table(spark, zip(unscreened), "stay_id long")
         deletions = {"sepsis3": ids, "kdigo_stages": table("kdigo_stages", unstaged)}
         log = DeliveryLog(store, sources, "first release")
@@ -73,7 +74,8 @@ def test_a_correction_that_repeats_an_earlier_one_takes_effect(spark, tmp_path):
         hospital.stay(stay)
     tables = StudyTables.open(spark, hospital.write(tmp_path / "source"), str(tmp_path / "output"))
     first = frame_of(spark, hospital, "sepsis3").where("stay_id = 1")
-    flags = [{"sepsis3": first.withColumn("sepsis3", F.lit(f))} for f in (False, True, False, False)]
+    values = False, True, False, False
+    flags = [{"sepsis3": first.withColumn("sepsis3", F.lit(value))} for value in values]
     actions = enumerate(["delete", "insert", "delete"], start=1)
     assert_rows(
         refresh_in_turn(tables, map(Delivery.of, flags)),

@@ -125,7 +125,8 @@ def test_text_covariates_are_matched_on_like_indicators_made_by_hand(spark, data
     frame = frame_of(spark, data)
     found = analyse_units(frame, "id", "t", "y", ["x", "ward"])
     by_hand = {f"w{place}": (data.id % 8 == place).astype(int) for place in range(7)}
-    expected = analyse_units(frame_of(spark, data.assign(**by_hand)), "id", "t", "y", ["x", *by_hand])
+    written_out = frame_of(spark, data.assign(**by_hand))
+    expected = analyse_units(written_out, "id", "t", "y", ["x", *by_hand])
     assert_rows(found.drop("covariates"), rows_of(expected.drop("covariates")), 1e-7)
 
     learned = LevelDictionary.learn(level_counts(frame, ["ward"]), ["ward"], 8)

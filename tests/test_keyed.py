@@ -34,17 +34,18 @@ def laid_out(spark, events, tmp_path_factory):
 
 @pytest.mark.parametrize("most_listed", [2, 100])
 @pytest.mark.parametrize("wanted", [[], [None], [-9999, 5, 5, 77, None, 2**40]])
-def test_a_key_set_finds_the_rows_of_a_join(spark, events, laid_out, wanted, most_listed, monkeypatch):
+def test_keys_find_the_rows_of_a_join(spark, events, laid_out, wanted, most_listed, monkeypatch):
     monkeypatch.setattr(keyed, "MAX_LISTED_KEYS", most_listed)
     keys, late = small_table(spark, zip(wanted), "unit long"), spark.sql("SELECT 77L AS unit")
     found = KeySet.of(keys, "unit").rows_of(laid_out.unionByName(late, True))
     expected = events.unionByName(late, True).join(keys, "unit", "semi")
     summary = F.count("*"), F.bit_xor("event")
-    assert_rows(found.groupBy("unit").agg(*summary), rows_of(expected.groupBy("unit").agg(*summary)))
+    found, expected = (rows.groupBy("unit").agg(*summary) for rows in (found, expected))
+    assert_rows(found, rows_of(expected))
 
 
 @pytest.mark.parametrize("column, most_rows", [("unit", 4000), ("event", 40_000)])
-def test_one_key_or_other_id_costs_a_small_part_of_the_table(spark, events, laid_out, column, most_rows):
+def test_one_key_or_other_id_costs_few_rows(spark, events, laid_out, column, most_rows):
     keys = KeySet.of(events.where("event = xxhash64(1000L)"), column)
     with measured(spark) as totals:
         assert keys.rows_of(laid_out).collect()
