@@ -1,7 +1,8 @@
 """Training one random forest on all rows of a table that is held as blocks.
 
 Every tree sees every block. Level by level, each task sums split histograms over its blocks, Spark
-adds those up per tree, and only the chosen splits come back. Where there are fewer blocks than
+adds those up per tree, and only the totals and chosen splits come back. Of two sibling leaves only
+the lighter is counted, and the other is the rest of their parent. Where there are fewer blocks than
 cores, the blocks are copied to several crews, which share out the trees.
 
 If the table is a single block there is nothing to add up, so its tasks go through all levels in one
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from cohortspark.operators.trees import Bag, Sample, Tree
 
@@ -41,20 +42,22 @@ class ForestTrainer:
         """The trees. ``sample_of`` reads a row of ``blocks``; an empty tree gives ``mean``."""
         forest = [Tree.seedling(number, mean) for number in range(self.n_trees)]
         if self.n_blocks == 1:
-            return _collected(blocks.mapInArrow(self._grower(forest, sample_of), _TREES))
+            return _trees(blocks.mapInArrow(self._grower(forest, sample_of), _TREES).collect())
+        parents = {}
         for _ in range(self.depth):
-            forest = self._next_level(blocks, forest, sample_of)
+            forest, parents = self._next_level(blocks, forest, parents, sample_of)
         return forest
 
-    def _bags(self, batches, forest: list[Tree], sample_of) -> Iterator[tuple[Tree, Bag]]:
+    def _samples(self, batches, forest: list[Tree], sample_of) -> Iterator[tuple[Tree, Sample]]:
         for block in (row for batch in batches for row in batch.to_pylist()):
             sample = sample_of(block)
             for tree in forest[block["crew"] :: self.crews]:
-                yield tree, Bag(sample, tree)
+                yield tree, sample
 
     def _grower(self, forest: list[Tree], sample_of) -> Callable:
         def grow(batches):
-            for tree, bag in self._bags(batches, forest, sample_of):
+            for tree, sample in self._samples(batches, forest, sample_of):
+                bag = Bag(sample, tree)
                 histogram = bag.histogram()
                 for _ in range(self.depth - 1):
                     tree = tree.deepened(histogram, self.min_leaf)
@@ -63,11 +66,19 @@ class ForestTrainer:
 
         return grow
 
-    def _next_level(self, blocks: DataFrame, forest: list[Tree], sample_of) -> list[Tree]:
+    def _next_level(
+        self, blocks: DataFrame, forest: list[Tree], parents: dict[int, np.ndarray], sample_of
+    ) -> tuple[list[Tree], dict[int, np.ndarray]]:
+        """The deeper trees and, unless they are finished, the histograms that they split on."""
+        counted = {number: forest[number].lighter_leaves(sums) for number, sums in parents.items()}
+        is_last = len(forest[0].means) == 2 ** (self.depth - 1)
+
         def count(batches):
             sums = {}
-            for tree, bag in self._bags(batches, forest, sample_of):
-                sums[tree.number] = sums.get(tree.number, 0) + bag.histogram()
+            for tree, sample in self._samples(batches, forest, sample_of):
+                only = counted.get(tree.number)
+                histogram = Bag(sample, tree, only).histogram()[:, [0] if only is None else only]
+                sums[tree.number] = sums.get(tree.number, 0) + histogram
             for number, histogram in sums.items():
                 yield _histogram_row(number, TaskContext.get().partitionId(), histogram)
 
@@ -75,15 +86,21 @@ class ForestTrainer:
             return pa.table(_histogram_row(key[0].as_py(), key[1].as_py(), _summed(parts)))
 
         def split(key, parts):
-            tree = forest[key[0].as_py()]
-            return pa.table(_as_row(tree.deepened(_summed(parts), self.min_leaf)))
+            tree, histogram = forest[key[0].as_py()], _summed(parts)
+            if (only := counted.get(tree.number)) is not None:
+                lighter = histogram.reshape(2, len(only), -1)
+                histogram = np.repeat(parents[tree.number].reshape(lighter.shape) - lighter, 2, 1)
+                histogram[:, only] = lighter
+            deeper = pa.table(_as_row(tree.deepened(histogram, self.min_leaf)))
+            return deeper.append_column("histogram", [[b"" if is_last else histogram.tobytes()]])
 
         parts, slots = blocks.mapInArrow(count, _HISTOGRAMS), self.partitions
         while slots > _FAN_IN:
             parts = parts.selectExpr("*", f"slot DIV {_FAN_IN} AS parent")
             parts = parts.groupBy("tree", "parent").applyInArrow(add, _HISTOGRAMS)
             slots = math.ceil(slots / _FAN_IN)
-        return _collected(parts.groupBy("tree").applyInArrow(split, _TREES))
+        rows = parts.groupBy("tree").applyInArrow(split, f"{_TREES}, histogram binary").collect()
+        return _trees(rows), {row.number: np.frombuffer(row.histogram, np.int64) for row in rows}
 
 
 def predict(forest: list[Tree], bins: np.ndarray) -> np.ndarray:
@@ -103,6 +120,6 @@ def _as_row(tree: Tree) -> pa.RecordBatch:
     return pa.record_batch([[tree.number], *([part.tobytes()] for part in tree[1:])], Tree._fields)
 
 
-def _collected(rows: DataFrame) -> list[Tree]:
+def _trees(rows: list[Row]) -> list[Tree]:
     kinds = (np.int32, np.uint8, np.float64)
-    return [Tree(n, *map(np.frombuffer, parts, kinds)) for n, *parts in sorted(rows.collect())]
+    return [Tree(n, *map(np.frombuffer, parts, kinds)) for n, *parts in sorted(rows)]

@@ -80,18 +80,28 @@ class Tree(NamedTuple):
             means=np.where(splits[:, None], sums / np.maximum(sizes, 1), mean).ravel(),
         )
 
+    def lighter_leaves(self, parents: np.ndarray) -> np.ndarray:
+        """Of each two sibling leaves, the one with less weight, given their parents' histogram."""
+        pairs = np.arange(len(self.means) // 2)
+        predictors, edges = self.predictors[-len(pairs) :], self.edges[-len(pairs) :].astype(int)
+        up_to_cell = parents.reshape(2, len(pairs), -1, _CELLS)[0, pairs, predictors].cumsum(axis=1)
+        left = up_to_cell[pairs, (edges + self.number % _STRIDE) // _STRIDE]
+        return 2 * pairs + (2 * left > up_to_cell[:, -1])
+
 
 class Bag:
-    """The rows of a sample that one tree's bootstrap draws, each in its current leaf."""
+    """The rows that one tree's bootstrap draws, each in its current leaf; or in ``only`` some."""
 
-    def __init__(self, sample: Sample, tree: Tree):
-        weights = _bootstrap_weights(sample.hashes, tree.number)
-        drawn = np.flatnonzero(weights)
+    def __init__(self, sample: Sample, tree: Tree, only: np.ndarray | None = None):
+        leaves = tree.leaves_of(sample.bins)
+        rows = np.arange(len(leaves)) if only is None else np.flatnonzero(np.isin(leaves, only))
+        weights = _bootstrap_weights(sample.hashes[rows], tree.number)
+        drawn, weights = rows[weights > 0], weights[weights > 0]
         self._bins = sample.bins.take(drawn, axis=1)
         self._cells = (self._bins + np.uint16(tree.number % _STRIDE)) // _STRIDE
         # Weight and weighted target are the parts of one complex number, so one pass sums both.
-        self._addends = weights[drawn] * (1 + 1j * sample.targets[drawn])
-        self._leaves, self._n_leaves = tree.leaves_of(self._bins), len(tree.means)
+        self._addends = weights * (1 + 1j * sample.targets[drawn])
+        self._leaves, self._n_leaves = leaves[drawn], len(tree.means)
 
     def histogram(self, rows: np.ndarray | None = None) -> np.ndarray:
         """The total weight, then the weighted sum of targets, by leaf, predictor and cell."""
