@@ -7,25 +7,46 @@ one has the lengths and angles of the whole columns, with twice the digits.
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
+from cohortspark.operators.information import Information
 from cohortspark.operators.row_blocks import RowBlocks
 
+# A term is in doubt if the earlier ones leave less than this share of its information unexplained.
+_DOUBTFUL_PIVOT = 1e-7
+
 # A remainder is rounding if it is below this share of the numbers that it is the difference of.
 _ROUNDING = 1e-13
 
 
-def orthogonal_bases(
-    blocks: RowBlocks, designs: Sequence[Callable], offsets: Sequence[np.ndarray]
-) -> list[np.ndarray]:
+class Doubtful(NamedTuple):
+    """A design of which only the ``certain`` terms are known to be independent.
+
+    ``read`` gives a block's matrix, with the intercept as its first row, and ``offsets`` are what
+    centring has taken off its terms.
+    """
+
+    read: Callable[[np.ndarray], np.ndarray]
+    offsets: np.ndarray
+    certain: list[int]
+
+
+def certain_terms(information: Information) -> list[int] | None:
+    """The terms that cross-products show to be independent; None if they leave none in doubt."""
+    sizes = information.diagonal()
+    certain = information.independent(_DOUBTFUL_PIVOT * sizes)
+    return certain if len(certain) < np.count_nonzero(sizes) else None
+
+
+def orthogonal_bases(blocks: RowBlocks, designs: Sequence[Doubtful]) -> list[np.ndarray | None]:
     """For each design, the matrix that turns its terms into orthonormal ones. One Spark job.
 
-    A design gives a block's matrix, with the intercept as its first row, and ``offsets`` are what
-    centring has taken off its terms. A term that is a linear combination of earlier ones is not
-    used, and becomes zero.
+    A term that is a linear combination of earlier ones is not used, and becomes zero. If that is
+    true of all the terms in doubt, the design needs no other basis and gets None.
     """
-    widths = [len(offset) for offset in offsets]
+    readers, widths = zip(*((design.read, len(design.offsets)) for design in designs))
     ends = np.cumsum([(width + 2) * width for width in widths])
 
     def unpacked(vector):
@@ -34,8 +55,8 @@ def orthogonal_bases(
     def summarise(block):
         """Per design: the count of each term's non-zero values, their summed logs, a triangle."""
         parts = []
-        for design, width in zip(designs, widths):
-            x = design(block)
+        for read, width in zip(readers, widths):
+            x = read(block)
             logs = np.log(np.abs(np.where(x == 0, 1.0, x)))
             triangle = np.linalg.qr(np.vstack([x.T, np.zeros((width, width))]), mode="r")
             parts += [np.count_nonzero(x, axis=1), logs.sum(axis=1), triangle.ravel()]
@@ -48,11 +69,12 @@ def orthogonal_bases(
         return np.concatenate(parts, axis=None)
 
     bases = []
-    for summary, offset in zip(unpacked(blocks.reduce(summarise, combine)), offsets):
+    for summary, design in zip(unpacked(blocks.reduce(summarise, combine)), designs):
         (counts, logs), columns = summary[:2], summary[2:].T
-        magnitudes = np.linalg.norm(columns, axis=1) + np.sqrt(counts[0]) * np.abs(offset)
+        magnitudes = np.linalg.norm(columns, axis=1) + np.sqrt(counts[0]) * np.abs(design.offsets)
         typical = np.exp(logs / np.maximum(counts, 1))
-        bases.append(_basis(columns, _independent(columns, magnitudes), typical))
+        terms = _independent(columns, magnitudes)
+        bases.append(None if terms == design.certain else _basis(columns, terms, typical))
     return bases
 
 

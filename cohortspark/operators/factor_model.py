@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.values import all_of, finite, quoted
+from cohortspark.operators.conditioning import Doubtful, certain_terms, orthogonal_bases
 from cohortspark.operators.information import Information
 from cohortspark.operators.levels import LevelDictionary, check_columns, level_counts
 from cohortspark.operators.logistic import ESTIMATE_FIELDS, INTERCEPT, Estimate, to_own_units
@@ -95,14 +96,24 @@ def _fit(
 
     search = NewtonSearch(np.zeros(n_terms))
     blocks = RowBlocks(coded, key, [response, *predictors, *known.code_columns])
+
+    def derivatives(read: Callable) -> tuple[int, float, np.ndarray, Information]:
+        sums = blocks.reduce(_likelihood_sums(search.position, read, sizes))
+        ends = np.cumsum([2, n_terms, width * width, n_terms - width])
+        (n, likelihood), score, dense, levels, border = np.split(sums, ends)
+        information = Information(dense.reshape(width, -1), border.reshape(width, -1), levels)
+        return int(n), likelihood, score, information
+
     try:
-        centre, spread = (part[1 : 1 + len(predictors)] for part in blocks.profile()[:2])
+        basis = np.eye(1 + len(predictors))
+        centre, spread = (part[1 : len(basis)] for part in blocks.profile()[:2])
+        read = _reader(centre, spread, basis)
+        if (certain := certain_terms(derivatives(read)[-1].among(range(len(basis))))) is not None:
+            design = Doubtful(read, np.append(0.0, centre / spread), certain)
+            (better,) = orthogonal_bases(blocks, [design])
+            basis = basis if better is None else better
         while not search.done:
-            sums = blocks.reduce(_likelihood_sums(search.position, centre, spread, sizes))
-            ends = np.cumsum([2, n_terms, width * width, n_terms - width])
-            (n, likelihood), score, dense, levels, border = np.split(sums, ends)
-            information = Information(dense.reshape(width, -1), border.reshape(width, -1), levels)
-            search.advance(int(n), likelihood, score, information)
+            search.advance(*derivatives(_reader(centre, spread, basis)))
     finally:
         blocks.release()
     if not search.converged:
@@ -110,7 +121,7 @@ def _fit(
 
     dense, levels = np.split(search.free, [len(search.covariance)])
     conversion = np.eye(width)
-    conversion[: 1 + len(centre), : 1 + len(centre)] = to_own_units(centre, spread)
+    conversion[: 1 + len(centre), : 1 + len(centre)] = to_own_units(centre, spread) @ basis.T
     conversion = conversion[np.ix_(dense, dense)]
     coefficients = np.append(conversion @ search.position[dense], search.position[levels])
     variances = (conversion @ search.covariance @ conversion.T).diagonal()
@@ -119,17 +130,24 @@ def _fit(
     return search, dict(zip(search.free, estimates))
 
 
-def _likelihood_sums(
-    position: np.ndarray, centre: np.ndarray, spread: np.ndarray, sizes: list[int]
-) -> Callable:
+def _reader(centre: np.ndarray, spread: np.ndarray, basis: np.ndarray) -> Callable:
+    """What gives a task the numeric terms of a block, scaled and in this basis."""
+
+    def read(block):
+        scaled = (block[1 : len(basis)] - centre[:, None]) / spread[:, None]
+        return basis @ np.vstack([np.ones(block.shape[1]), scaled])
+
+    return read
+
+
+def _likelihood_sums(position: np.ndarray, read: Callable, sizes: list[int]) -> Callable:
     """What a task computes per block: rows, likelihood, gradient and the parts of Information."""
-    n_numeric = 1 + len(centre)
+    n_numeric = len(position) - sum(sizes) + len(sizes)
     slopes, *effects, _ = np.split(position, np.cumsum([n_numeric, *(n - 1 for n in sizes)]))
 
     def summarise(block):
         sign, codes = np.where(block[0] == 1, 1.0, -1.0), block[n_numeric:].astype(np.int64)
-        scaled = (block[1:n_numeric] - centre[:, None]) / spread[:, None]
-        x = np.vstack([np.ones(len(sign)), scaled])
+        x = read(block)
         shifts = sum(np.append(0.0, effect)[code] for effect, code in zip(effects, codes))
         margin = sign * (slopes @ x + shifts)
         tail = np.exp(-np.abs(margin))
@@ -145,7 +163,7 @@ def _likelihood_sums(
             for other, other_size in zip(codes[:place], sizes):
                 pairs = np.bincount(other * size + code, weight, other_size * size)
                 crossed.extend(pairs.reshape(other_size, size)[1:])
-            border, levels = np.array(crossed)[:, 1:], crossed[0][1:]
+            border, levels = np.array(crossed)[:, 1:], np.bincount(code, weight, size)[1:]
             scores.append(np.bincount(code, residual, size)[1:])
         head = [len(sign), likelihood]
         return np.concatenate([head, *scores, dense.ravel(), levels, border.ravel()])

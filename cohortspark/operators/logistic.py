@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.stats import Z_95
 from cohortspark.functions.values import quoted
-from cohortspark.operators.conditioning import orthogonal_bases
+from cohortspark.operators.conditioning import Doubtful, certain_terms, orthogonal_bases
 from cohortspark.operators.information import Information
 from cohortspark.operators.newton import EXACT, SHORT_STEP, NewtonSearch
 from cohortspark.operators.row_blocks import RowBlocks
@@ -35,9 +35,6 @@ _ONES = -1
 # Under separation, log odds beyond this are on their way to infinity.
 _DIVERGING_LOG_ODDS = 23
 
-# A term is in doubt if the earlier ones leave less than this share of its information unexplained.
-_DOUBTFUL_PIVOT = 1e-7
-
 
 @dataclass(frozen=True)
 class Model:
@@ -251,9 +248,7 @@ class Design:
                 own_information = Information.of(information.reshape(k, k)[np.ix_(own, own)])
                 begins = not search.n or not search.position.any()
                 if begins and model not in self._examined and len(set(own)) == len(own):
-                    sizes = own_information.diagonal()
-                    certain = own_information.independent(_DOUBTFUL_PIVOT * sizes)
-                    if len(certain) < np.count_nonzero(sizes):
+                    if (certain := certain_terms(own_information)) is not None:
                         doubtful[model] = certain
                 search.advance(int(n), likelihood, score[own], own_information)
         return doubtful
@@ -262,16 +257,15 @@ class Design:
         """Give a basis to those models whose terms in doubt are not simply redundant."""
         if not doubtful:
             return []
-        designs, offsets = [], []
-        for model in doubtful:
+        designs = []
+        for model, certain in doubtful.items():
             places = self._places(model.predictors)
             read = self._reader(self._columns.index(model.response), [_ONES, *places])
-            designs.append(lambda block, read=read: read(block)[0])
-            offsets.append(np.append(0.0, self._centre[places] / self._spread[places]))
+            offsets = np.append(0.0, self._centre[places] / self._spread[places])
+            designs.append(Doubtful(lambda block, read=read: read(block)[0], offsets, certain))
         self._examined.update(doubtful)
-        for model, basis in zip(doubtful, orthogonal_bases(self._blocks, designs, offsets)):
-            if np.flatnonzero(basis.any(axis=1)).tolist() != doubtful[model]:
-                self._bases[model] = basis
+        bases = zip(doubtful, orthogonal_bases(self._blocks, designs))
+        self._bases |= {model: basis for model, basis in bases if basis is not None}
         return [model for model in doubtful if model in self._bases]
 
     def _result(self, model: Model, search: NewtonSearch) -> Fit:

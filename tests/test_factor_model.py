@@ -85,6 +85,16 @@ def test_a_predictor_that_the_factor_fixes_costs_the_last_level_it_can(spark, da
     assert_rows(found, dense_report(data, "y", ["beds", "x"], ["site"], [f"site={last}"]), 1e-7)
 
 
+def test_nearly_equal_predictors_keep_their_terms_beside_a_factor(spark, data):
+    close = frame_of(spark, data.assign(close=data.x + 1e-6 * data.t))
+    found = factor_model(close, "id", "y", ["x", "close"], ["ward"])
+    expected = dense_report(data, "y", ["x", "t"], ["ward"])
+    levels = [row for row in expected if row[1] != "numeric"]
+    assert_rows(found.where("role != 'numeric'"), levels, 1e-6)
+    (slope,) = (row[3] for row in expected if row[0] == "t")
+    assert found.where("term = 'close'").first().coefficient == pytest.approx(slope / 1e-6)
+
+
 def test_twenty_thousand_levels_are_fitted_without_their_square(spark):
     """Pairs with one event each: the estimate is twice the log ratio of the two kinds of pair."""
     units = spark.range(40_000).selectExpr(
