@@ -1,22 +1,33 @@
-"""Cox proportional-hazards regression with Breslow's handling of ties.
+"""Cox proportional-hazards regression within strata, with Breslow's handling of ties.
 
-Risk sets are nested, so they need neither a sort nor a join. Each Newton iteration takes two passes
-over cached blocks. The first summarises the units that leave between two event times, and running
-totals of those give every risk set. The second sums the information matrix. What comes back has one
-row per distinct event time, so times should be whole hours or days.
+Risk sets are nested, so the units are range-sorted once, by stratum and from the last to leave to
+the first, and every risk set is a running total. Each Newton iteration takes two passes. The first
+tells each partition who is at risk where it begins, and the second sums the derivatives.
+
+Nothing per stratum or per time leaves the executors. So there may be any number of either, and a
+stratum or a time that holds most of the units is simply spread over many partitions.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cohortspark.functions.values import all_of, is_finite, quoted
+from cohortspark.functions.values import all_of, finite, quoted
+from cohortspark.operators import risk_sets
+from cohortspark.operators.crowding import salted_join
+from cohortspark.operators.levels import check_columns
 from cohortspark.operators.logistic import Estimate
 from cohortspark.operators.newton import NewtonSearch
-from cohortspark.operators.row_blocks import MAX_SUMMARY_VALUES, RowBlocks
+from cohortspark.operators.risk_sets import OPENING, UNIT, RiskSets, Stretch
+from cohortspark.operators.row_blocks import OrderedBlocks
 from cohortspark.session import small_table
+from cohortspark.sources.scratch import Scratch
+
+# Tasks carry this code with them, so the executors don't need the package installed.
+cloudpickle.register_pickle_by_value(risk_sets)
 
 _RESULT = """
     term string, coefficient double, std_error double, hazard_ratio double, ci_low double,
@@ -25,93 +36,98 @@ _RESULT = """
 
 
 def hazard_model(
-    units: DataFrame, key: str, time: str, event: str, predictors: Sequence[str]
+    units: DataFrame,
+    key: str,
+    time: str,
+    event: str,
+    predictors: Sequence[str],
+    strata: Sequence[str] = (),
+    *,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """One row per predictor, in its own units, from the units that have all these columns.
+    """One row per predictor, in its own units, from the units that have all these numbers.
+
+    Each combination of the ``strata`` columns has a baseline hazard of its own, so its units are
+    compared only with each other. Null is a level like any other.
 
-    A predictor that is constant or a linear combination of earlier ones, among the units at risk,
-    is left out and has null numbers. Without events or a finite maximum, ``converged`` is false and
-    all numbers are null. More distinct event times than a summary can hold raise ValueError.
+    A predictor that is constant or a linear combination of earlier ones, among the units at risk
+    in each stratum, is left out and has null numbers. Without events or a finite maximum,
+    ``converged`` is false and all numbers are null. An unusable column raises ValueError.
     """
-    units = units.where(all_of(map(is_finite, [time, event, *predictors])))
-    most = MAX_SUMMARY_VALUES // (len(predictors) + 2)
-    events = units.where(f"{quoted(event)} = 1").groupBy(time).count().take(most + 1)
-    if len(events) > most:
-        raise ValueError(f"Column {time} has over {most} distinct event times. Round it first.")
-    times, counts = np.array(sorted(events), float).reshape(-1, 2).T
-    search, estimates = NewtonSearch(np.zeros(len(predictors))), {}
-    if len(times):
-        blocks = RowBlocks(units, key, [time, event, *predictors])
-        try:
-            centre, spread, _ = blocks.profile()
-            read = _reader(times, centre[2:], spread[2:])
-            while not search.done:
-                search.advance(*_derivatives(blocks, partial(read, search.position), counts))
-        finally:
-            blocks.release()
-    if search.converged:
-        for place, variance in zip(search.free, search.covariance.diagonal()):
-            in_own_units = np.array([search.position[place], variance**0.5]) / spread[2 + place]
-            estimates[place] = Estimate.wald(*in_own_units.tolist())
-    rows = [
-        (name, *vars(estimates.get(place, Estimate())).values(), search.converged)
+    check_columns(units, [key], [time, event, *predictors], strata)
+    terms = [f"x{place}" for place in range(len(predictors))]
+    complete = units.where(all_of(finite(name).isNotNull() for name in (time, event, *predictors)))
+    stratum = F.struct(F.lit(0).alias("_all"), *map(quoted, strata))
+    rows = complete.select(
+        stratum, quoted(key), finite(time), finite(event) == 1, *map(finite, predictors)
+    ).toDF("stratum", "key", "time", "is_event", *terms)
+
+    with Scratch(units.sparkSession) as scratch:
+        timeline = _timeline(scratch.materialise(rows), terms)
+        order = "stratum", F.desc_nulls_first("time"), "kind", "key"
+        blocks = OrderedBlocks(timeline, order, ["kind", *terms], partitions)
+    try:
+        converged, estimates = _fit(blocks)
+    finally:
+        blocks.release()
+    report = [
+        (name, *vars(estimates.get(place, Estimate())).values(), converged)
         for place, name in enumerate(predictors)
     ]
-    return small_table(units.sparkSession, rows, _RESULT)
-
-
-def _reader(times: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> Callable:
-    def read(position, block):
-        """For the units ever at risk: last event time reached, event, predictors and log risk."""
-        block = block[:, block[0] >= times[0]]
-        x = (block[2:] - centre[:, None]) / spread[:, None]
-        return np.searchsorted(times, block[0], side="right") - 1, block[1] == 1, x, position @ x
-
-    return read
+    return small_table(units.sparkSession, report, _RESULT)
 
 
-def _derivatives(blocks: RowBlocks, read: Callable, counts: np.ndarray) -> tuple:
-    """The arguments of ``NewtonSearch.advance``, given the number of events at each time."""
-    log_risks, means = _risk_sets(blocks, read, len(counts))
-    log_hazards = np.logaddexp.accumulate(np.log(counts) - log_risks)
-
-    def summarise(block):
-        last, is_event, x, log_risk = read(block)
-        likelihood = (log_risk - log_risks[last])[is_event].sum()
-        score = (x[:, is_event] - means[:, last[is_event]]).sum(axis=1)
-        squares = (x * np.exp(log_risk + log_hazards[last])) @ x.T
-        return np.concatenate([[likelihood], score, squares.ravel()])
-
-    (likelihood,), score, squares = np.split(blocks.reduce(summarise), [1, 1 + len(means)])
-    squares = squares.reshape(len(means), -1)
-    information = squares - (means * counts) @ means.T
-    return int(counts.sum()), likelihood, score, information, squares.diagonal()
-
-
-def _risk_sets(blocks: RowBlocks, read: Callable, n_times: int) -> tuple[np.ndarray, np.ndarray]:
-    """At each event time, the log of the total risk and the risk-weighted mean of each predictor.
+def conditional_model(
+    units: DataFrame, key: str, response: str, predictors: Sequence[str], matched_set: str
+) -> DataFrame:
+    """Conditional logistic regression: odds ratios within matched sets, such as pairs.
 
-    A summary holds the highest log risk and sums relative to that, so that no risk can overflow.
+    Only the sets in which exactly one complete unit has the response take part, which for pairs is
+    all that tell anything. Units without a set take no part. The likelihood is then that of a
+    ``hazard_model`` at one time, whose rules and columns apply, but with ``odds_ratio``.
     """
-    lowest = -np.finfo(float).max / 2
-
-    def summarise(block):
-        last, _, x, log_risk = read(block)
-        peaks = np.full(n_times, lowest)
-        np.maximum.at(peaks, last, log_risk)
-        risk = np.exp(log_risk - peaks[last])
-        sums = [np.bincount(last, addends, n_times) for addends in (risk, *(x * risk))]
-        return np.concatenate([peaks, *sums])
-
-    def pooled(one, other):
-        peaks = np.maximum(one[0], other[0])
-        sums = one[1:] * np.exp(one[0] - peaks) + other[1:] * np.exp(other[0] - peaks)
-        return np.concatenate([[peaks], sums])
-
-    def combine(left, right):
-        return pooled(left.reshape(-1, n_times), right.reshape(-1, n_times)).ravel()
-
-    sets = blocks.reduce(summarise, combine).reshape(-1, n_times).copy()
-    for place in reversed(range(n_times - 1)):
-        sets[:, place] = pooled(sets[:, place], sets[:, place + 1])
-    return sets[0] + np.log(sets[1]), sets[2:] / sets[1]
+    check_columns(units, [key], [response, *predictors], [matched_set])
+    known = [finite(name).isNotNull() for name in (response, *predictors)]
+    usable = units.where(all_of([F.isnotnull(quoted(matched_set)), *known])).select(
+        *map(quoted, dict.fromkeys([key, *predictors])),
+        F.col(quoted(matched_set)).alias("_set"),
+        (finite(response) == 1).alias("_is_case"),
+        F.lit(0).alias("_time"),
+    )
+    with Scratch(units.sparkSession) as scratch:
+        usable = scratch.materialise(usable)
+        cases = usable.where("_is_case").groupBy("_set").count()
+        telling = salted_join(usable, cases.where("count = 1").select("_set"), "_set")
+        fit = hazard_model(telling, key, "_time", "_is_case", predictors, ["_set"])
+    return fit.withColumnRenamed("hazard_ratio", "odds_ratio")
+
+
+def _timeline(rows: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """The units, with one more row for each stratum and for each of its event times."""
+    events = rows.where("is_event").groupBy("stratum", "time")
+    events = events.agg(F.count("*").alias("kind"), *(F.avg(name).alias(name) for name in terms))
+    openings = rows.select("stratum", F.lit(OPENING).alias("kind")).distinct()
+    units = rows.drop("is_event").withColumn("kind", F.lit(UNIT))
+    return units.unionByName(events, True).unionByName(openings, True)
+
+
+def _fit(blocks: OrderedBlocks) -> tuple[bool, dict[int, Estimate]]:
+    """Whether there is a finite maximum, and the estimates by the place of their predictor."""
+    centre, spread = (part[1:] for part in blocks.profile()[:2])
+    width = len(centre)
+    search = NewtonSearch(np.zeros(width))
+    while not search.done:
+        at = RiskSets(search.position, centre, spread)
+        sums = blocks.reduce_after(at.nobody(), at.lead, at.join, at.summarise, at.combine)
+        if sums is None:
+            break
+        whole = Stretch.unpacked(sums, width)
+        squares = whole.squares.reshape(width, width)
+        information = squares - whole.squared_means.reshape(width, width)
+        n_events, likelihood = int(whole.n_events.item()), whole.likelihood.item()
+        search.advance(n_events, likelihood, whole.score, information, squares.diagonal())
+    if not search.converged:
+        return False, {}
+    coefficients = (search.position / spread)[search.free]
+    errors = np.sqrt(search.covariance.diagonal()) / spread[search.free]
+    return True, dict(zip(search.free, map(Estimate.wald, coefficients.tolist(), errors.tolist())))

@@ -3,13 +3,15 @@
 import math
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from cohortspark.functions.values import quoted
+from cohortspark.sources.scratch import checkpoint
 
 _MIN_PARTITION_ROWS = 2_000
 _MAX_PARTITION_ROWS = 250_000
@@ -22,6 +24,9 @@ MAX_SUMMARY_VALUES = 2_000_000
 
 _PARTIALS = "slot bigint, partial binary"
 
+Summarise = Callable[[np.ndarray], np.ndarray]
+Combine = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 class RowBlocks:
     """The ``columns`` of a frame as matrices with one row per column; null becomes NaN.
@@ -36,48 +41,43 @@ class RowBlocks:
     ):
         self._width = len(columns)
         self._partitions = partitions or _partition_count(frame)
+        dealt = frame.repartition(self._partitions, key).sortWithinPartitions(key)
+        self._blocks = _packed(dealt, columns).persist()
 
-        def pack(batches):
-            for batch in batches:
-                matrix = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
-                yield pa.record_batch({"block": [matrix.tobytes()]})
-
-        self._blocks = (
-            frame.repartition(self._partitions, key)
-            .sortWithinPartitions(key)
-            .selectExpr(*(f"double({quoted(name)}) AS c{i}" for i, name in enumerate(columns)))
-            .mapInArrow(pack, "block binary")
-            .persist()
-        )
-
-    def reduce(
-        self,
-        summarise: Callable[[np.ndarray], np.ndarray],
-        combine: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
-    ) -> np.ndarray:
+    def reduce(self, summarise: Summarise, combine: Combine = np.add) -> np.ndarray:
         """Summarise every block as a vector and combine the vectors in a tree; one Spark job."""
+        partials = self._partials(lambda _, blocks: map(summarise, blocks), combine)
+        vectors = self._gathered(partials, combine)
+        return reduce(combine, vectors) if vectors else summarise(np.empty((self._width, 0)))
+
+    def _partials(self, summaries_of: Callable, combine: Combine) -> DataFrame:
+        """Per partition, the combined vectors that a function makes of its number and blocks."""
         width = self._width
 
         def summarise_partition(batches):
-            blocks = (cell.as_py() for batch in batches for cell in batch.column(0))
-            vectors = [summarise(np.frombuffer(block).reshape(width, -1)) for block in blocks]
-            if vectors:
+            cells = (cell.as_py() for batch in batches for cell in batch.column(0))
+            blocks = (np.frombuffer(cell).reshape(width, -1) for cell in cells)
+            slot = TaskContext.get().partitionId()
+            if vectors := list(summaries_of(slot, blocks)):
                 partial = reduce(combine, vectors).tobytes()
-                slot = TaskContext.get().partitionId()
                 yield pa.record_batch({"slot": [slot], "partial": [partial]})
 
+        return self._blocks.mapInArrow(summarise_partition, _PARTIALS)
+
+    def _gathered(self, partials: DataFrame, combine: Combine) -> list[np.ndarray]:
+        """The partial results in order, once neighbours have been combined until few are left."""
+
         def combine_group(group, partials):
             vectors = map(np.frombuffer, partials.sort_by("slot")["partial"].to_pylist())
             partial = reduce(combine, vectors).tobytes()
             return pa.table({"slot": [group[0].as_py()], "partial": [partial]})
 
-        partials, count = self._blocks.mapInArrow(summarise_partition, _PARTIALS), self._partitions
+        count = self._partitions
         while count > _FAN_IN:
             grouped = partials.selectExpr("*", f"slot DIV {_FAN_IN} AS parent").groupBy("parent")
             partials = grouped.applyInArrow(combine_group, _PARTIALS)
             count = math.ceil(count / _FAN_IN)
-        vectors = [np.frombuffer(partial) for _, partial in sorted(partials.collect())]
-        return reduce(combine, vectors) if vectors else summarise(np.empty((width, 0)))
+        return [np.frombuffer(partial) for _, partial in sorted(partials.collect())]
 
     def profile(self) -> tuple[np.ndarray, np.ndarray, frozenset[int]]:
         """The centres and spreads that map the columns into [-1, 1], and the columns with gaps.
@@ -109,6 +109,64 @@ class RowBlocks:
         self._blocks.unpersist()
 
 
+class OrderedBlocks(RowBlocks):
+    """Blocks of consecutive rows in an ``order`` without ties, for sums that run along the rows.
+
+    Range bounds come from a sample and could fall elsewhere another time, so the blocks are stored.
+    There are never so many partitions that a row's worth of numbers from each would exceed
+    ``MAX_SUMMARY_VALUES``.
+    """
+
+    def __init__(
+        self,
+        frame: DataFrame,
+        order: Sequence[Column | str],
+        columns: Sequence[str],
+        partitions: int | None = None,
+    ):
+        self._width = len(columns)
+        most = MAX_SUMMARY_VALUES // (self._width + 2)
+        self._partitions = min(partitions or _partition_count(frame), most)
+        ranged = frame.repartitionByRange(self._partitions, *order).sortWithinPartitions(*order)
+        self._blocks = checkpoint(_packed(ranged, columns)).persist()
+
+    def reduce_after(
+        self,
+        start: np.ndarray,
+        lead: Summarise,
+        join: Combine,
+        summarise: Callable[[np.ndarray, np.ndarray], np.ndarray],
+        combine: Combine,
+    ) -> np.ndarray | None:
+        """Like ``reduce``, but ``summarise`` gets what has gone before, and then the block.
+
+        That is ``start`` joined with the ``lead`` of every earlier block, a vector about as long as
+        a row. This takes two Spark jobs, and gives None if there are no rows.
+        """
+        leads = sorted(self._partials(lambda _, blocks: map(lead, blocks), join).collect())
+        so_far = accumulate((np.frombuffer(row.partial) for row in leads), join, initial=start)
+        before_partition = dict(zip((row.slot for row in leads), so_far))
+
+        def in_turn(slot, blocks):
+            before = before_partition.get(slot)
+            for block in blocks:
+                yield summarise(before, block)
+                before = join(before, lead(block))
+
+        vectors = self._gathered(self._partials(in_turn, combine), combine)
+        return reduce(combine, vectors) if vectors else None
+
+
+def _packed(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def pack(batches):
+        for batch in batches:
+            matrix = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            yield pa.record_batch({"block": [matrix.tobytes()]})
+
+    numbers = (f"double({quoted(name)}) AS c{i}" for i, name in enumerate(columns))
+    return frame.selectExpr(*numbers).mapInArrow(pack, "block binary")
+
+
 def _partition_count(frame: DataFrame) -> int:
     """Enough partitions to use every core and to keep each one small, but none nearly empty."""
     rows = frame.count()

@@ -27,14 +27,16 @@ def wald(log_ratio: float, error: float) -> tuple[float, ...]:
     return *bounds, math.erfc(abs(log_ratio / error) / math.sqrt(2))
 
 
-def cox(frame: pd.DataFrame, time: str, event: str, predictors) -> list[tuple]:
+def cox(frame: pd.DataFrame, time: str, event: str, predictors, strata=()) -> list[tuple]:
     """The rows of a hazard model, going through each event time's whole risk set."""
     x, beta = frame[list(predictors)].to_numpy(float), np.zeros(len(predictors))
     x, times, events = x - x.mean(axis=0), frame[time].to_numpy(), frame[event].to_numpy() == 1
+    groups = frame.assign(everyone=0).groupby(["everyone", *strata], dropna=False).ngroup().values
+    moments = np.unique(np.column_stack([groups, times])[events], axis=0, return_counts=True)
     for _ in range(12):
         score, information = x[events].sum(axis=0), 0
-        for moment, count in zip(*np.unique(times[events], return_counts=True)):
-            at_risk = x[times >= moment]
+        for (group, moment), count in zip(*moments):
+            at_risk = x[(groups == group) & (times >= moment)]
             risks = np.exp(at_risk @ beta)
             score = score - count * np.average(at_risk, axis=0, weights=risks)
             information = information + count * np.cov(at_risk.T, aweights=risks, ddof=0)
