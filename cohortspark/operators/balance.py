@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.stats import standardised_difference, standardised_share_difference
 from cohortspark.functions.values import quoted, text_array
+from cohortspark.operators.levels import check_columns, level_counts
 from cohortspark.operators.quantiles import select_quantiles
 from cohortspark.session import small_table
+from cohortspark.sources.scratch import materialise
 
 
 def _stacked(units: DataFrame, variables: Sequence[str], treatment: str) -> DataFrame:
@@ -74,6 +76,39 @@ def balance_table(
     )
 
 
+def level_balance(
+    units: DataFrame, treatment: str, columns: Sequence[str], max_imbalance: float = 0.1
+) -> DataFrame:
+    """Per ``variable`` and ``level``, however many: each arm's units and share, and their ``smd``.
+
+    Many small differences can add up, so ``balanced`` goes by ``variable_smd``, the Mahalanobis
+    distance between the arms' shares (Yang and Dalton, 2012). It is null if the arms have no level
+    in common. Units in neither arm take no part.
+    """
+    check_columns(units, numeric=[treatment], categorical=columns)
+    arm, arms = f"int({quoted(treatment)})", {"treated": 1, "control": 0}
+    sizes = [F.expr(f"count_if({arm} = {value}) AS n_{name}") for name, value in arms.items()]
+    counts = materialise(level_counts(units.where(f"{arm} IN (0, 1)"), columns, *sizes).drop("n"))
+
+    def with_totals(levels: DataFrame, *totals: str) -> DataFrame:
+        variables = levels.groupBy("variable").agg(*map(F.expr, totals))
+        return levels.join(F.broadcast(variables), "variable")
+
+    shares = with_totals(counts, *(f"sum(n_{name}) AS {name}" for name in arms)).selectExpr(
+        *counts.columns, *(f"try_divide(n_{name}, {name}) AS share_{name}" for name in arms)
+    )
+    # The indicators' covariance is a diagonal less two outer products, so no matrix is inverted.
+    apart = "sum(pow(share_treated - share_control, 2) / (share_treated + share_control))"
+    common = "sum(share_treated * share_control / (share_treated + share_control))"
+    smd = standardised_share_difference(F.col("share_treated"), F.col("share_control"))
+    return with_totals(shares, f"sqrt(try_divide({apart}, {common})) AS variable_smd").select(
+        *shares.columns,
+        smd.alias("smd"),
+        "variable_smd",
+        (F.col("variable_smd") < max_imbalance).alias("balanced"),
+    )
+
+
 def compare_balance(before: DataFrame, after: DataFrame) -> DataFrame:
     """Two balance tables side by side, with the judgement and order of the second."""
     earlier = before.selectExpr("variable", "smd AS smd_before")
