@@ -45,6 +45,37 @@ def cox(frame: pd.DataFrame, time: str, event: str, predictors, strata=()) -> li
     return [(name, b, e, *wald(b, e), True) for name, b, e in zip(predictors, beta, errors)]
 
 
+def history_weights(frame: pd.DataFrame, unit: str, period: str, treatment: str, confounders):
+    """The rows with their previous treatment, probability of treatment and stabilised weight."""
+    frame = frame.sort_values([unit, period])
+    number = frame.groupby(unit).cumcount() + 1
+    history = {
+        "previous_treatment": frame.groupby(unit)[treatment].shift(fill_value=0),
+        "is_first": number == 1,
+        "log_number": np.log(number),
+    }
+    frame = frame.assign(**history)
+    plain, pscore = (logit(frame, treatment, [*history, *more])[2] for more in ([], confounders))
+    frame["ratio"] = np.where(frame[treatment] == 1, plain / pscore, (1 - plain) / (1 - pscore))
+    return frame.assign(pscore=pscore, weight=frame.groupby(unit).ratio.cumprod())
+
+
+def pooled(frame: pd.DataFrame, unit: str, treatment: str, outcome: str, strata) -> tuple:
+    """The Mantel-Haenszel row, with a variance from nudging each unit's weights in turn."""
+    stratum = frame.groupby(list(strata), dropna=False).ngroup().to_numpy()
+    cell = 4 * stratum + (2 * frame[treatment] + frame[outcome]).to_numpy()
+    weights, units, nudge = frame.weight.to_numpy(), frame[unit].to_numpy(), 1e-4
+
+    def log_ratio(factors) -> float:
+        d, c, b, a = np.bincount(cell, weights * factors, 4 * stratum.max() + 4).reshape(-1, 4).T
+        return math.log((a * d / (a + b + c + d)).sum() / (b * c / (a + b + c + d)).sum())
+
+    nudges = (nudge * (units == one) for one in np.unique(units))
+    slopes = [(log_ratio(1 + by) - log_ratio(1 - by)) / (2 * nudge) for by in nudges]
+    sizes = len(slopes), len(frame), weights.mean(), weights.max()
+    return *sizes, *wald(log_ratio(1), math.hypot(*slopes))
+
+
 def cells(frame: pd.DataFrame, treatment: str = "beta_blocker") -> list[int]:
     return [int(((frame[treatment] == t) & (frame.aki == y)).sum()) for t in (1, 0) for y in (1, 0)]
 
