@@ -19,16 +19,17 @@ from cohortspark.operators.balance import (
     balance_table,
     compare_balance,
     describe_by_arm,
+    level_balance,
     outlier_counts,
 )
 from cohortspark.operators.deep_forests import forest_predictions
 from cohortspark.operators.factor_model import factor_model
-from cohortspark.operators.hazards import hazard_model
+from cohortspark.operators.hazards import conditional_model, hazard_model
 from cohortspark.operators.imputation import holdout_error
 from cohortspark.operators.levels import check_columns
 from cohortspark.operators.logistic import fit_model
 from cohortspark.operators.missing import missing_patterns
-from cohortspark.plans.analysis import breakdowns, proxies, reports, sensitivity
+from cohortspark.plans.analysis import breakdowns, daily, proxies, reports, sensitivity
 from cohortspark.plans.analysis.frames import Analysis
 from cohortspark.plans.cohort.tables import StudyTables
 from cohortspark.plans.spec import DEFAULT, StudySpec
@@ -155,6 +156,18 @@ def balance_before_matching(
     )
 
 
+def categorical_balance(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    spec: StudySpec = DEFAULT,
+    categorical: Sequence[str] = (),
+) -> DataFrame:
+    """Measure how far the arms of the whole cohort differ on text columns, level by level."""
+    analysis, factors = _with_factors(spark, source, output, spec, categorical)
+    return level_balance(analysis.table, analysis.treatment, factors, spec.analysis.max_imbalance)
+
+
 def confounder_screen(
     spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
 ) -> DataFrame:
@@ -183,10 +196,7 @@ def categorical_outcome_model(
     These are the ``categorical`` columns of the analysis table: by default those that the settings
     name, or else race.
     """
-    factors = list(categorical or spec.analysis.categorical or ["race"])
-    numeric = replace(spec, analysis=replace(spec.analysis, categorical=()))
-    analysis = Analysis.open(spark, source, output, numeric)
-    check_columns(analysis.table, [analysis.key, analysis.treatment, analysis.outcome], (), factors)
+    analysis, factors = _with_factors(spark, source, output, spec, categorical)
     kept = [name for name in analysis.kept if name not in factors]
     stays = analysis.frame_with(kept, *map(quoted, factors))
     return factor_model(stays, analysis.key, analysis.outcome, [analysis.treatment, *kept], factors)
@@ -202,6 +212,38 @@ def aki_hazard_model(
     return hazard_model(stays, key, time, analysis.outcome, predictors)
 
 
+def stratified_hazard_model(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    spec: StudySpec = DEFAULT,
+    categorical: Sequence[str] = (),
+) -> DataFrame:
+    """Give adjusted hazard ratios, comparing only stays that agree in some text columns.
+
+    Their levels take no terms in the model, so there may be any number of them.
+    """
+    analysis, factors = _with_factors(spark, source, output, spec, categorical)
+    kept, time = [name for name in analysis.kept if name not in factors], "hours_to_event"
+    stays = analysis.frame_with(kept, time, *map(quoted, factors))
+    predictors = [analysis.treatment, *kept]
+    return hazard_model(stays, analysis.key, time, analysis.outcome, predictors, factors)
+
+
+def treatment_history_weights(
+    spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
+) -> DataFrame:
+    """Weight each day at risk by how unlikely the stay's course of treatment has been so far."""
+    return daily.weighted_days(StudyTables.open(spark, source, output, spec), spec)
+
+
+def marginal_structural_model(
+    spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
+) -> DataFrame:
+    """Estimate the effect of treatment that changes from day to day, with and without weights."""
+    return daily.daily_effects(treatment_history_weights(spark, source, output, spec), spec)
+
+
 def propensity_model(
     spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
 ) -> DataFrame:
@@ -311,6 +353,16 @@ def paired_odds_ratio(
     return odds.paired_odds_ratio(matched.matches, pair, matched.treatment, matched.outcome)
 
 
+def paired_outcome_model(
+    spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
+) -> DataFrame:
+    """Fit the final model's terms within the matched pairs, by conditional logistic regression."""
+    matched = Analysis.open(spark, source, output, spec).on_complete_cases
+    pairs = matched.sample.withColumn("pair", F.least(matched.key, "partner_id"))
+    predictors = [matched.treatment, *matched.selected]
+    return conditional_model(pairs, matched.key, matched.outcome, predictors, "pair")
+
+
 def weighted_odds_ratios(
     spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
 ) -> DataFrame:
@@ -404,3 +456,14 @@ def cotreatment_effects(
     """Score, match and estimate the crude effect with each co-treatment as the treatment."""
     analysis = Analysis.open(spark, source, output, spec)
     return sensitivity.other_treatments(analysis, [c.column for c in spec.cohort.cotreatments])
+
+
+def _with_factors(
+    spark: SparkSession, source: Source, output: str | None, spec: StudySpec, named: Sequence[str]
+) -> tuple[Analysis, list[str]]:
+    """The analysis without indicators, and the text columns: those named, configured, or race."""
+    factors = list(named or spec.analysis.categorical or ["race"])
+    numeric = replace(spec, analysis=replace(spec.analysis, categorical=()))
+    analysis = Analysis.open(spark, source, output, numeric)
+    check_columns(analysis.table, [analysis.key, analysis.treatment, analysis.outcome], (), factors)
+    return analysis, factors

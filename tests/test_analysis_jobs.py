@@ -208,6 +208,41 @@ def test_hazard_model(run, scored, kept, small_data):
     assert_close(run(jobs.aki_hazard_model), expected)
 
 
+def test_hazard_model_within_races(run, scored, kept, small_data):
+    table = run_sql(statement("analysis_table"), small_data)
+    timed = scored.merge(table.select(["stay_id", "hours_to_event", "race"]).to_pandas())
+    expected = brute_force.cox(timed, "hours_to_event", "aki", ["beta_blocker", *kept], ["race"])
+    assert_close(run(jobs.stratified_hazard_model), expected)
+
+
+def test_outcome_model_within_pairs(run, sample):
+    terms = [row.term for row in run(jobs.final_outcome_model).sort("term_order").collect()[1:]]
+    pairs = sample.assign(pair=np.minimum(sample.stay_id, sample.partner_id), now=0)
+    discordant = pairs[pairs.groupby("pair").aki.transform("sum") == 1]
+    expected = brute_force.cox(discordant, "now", "aki", terms, ["pair"])
+    assert_close(run(jobs.paired_outcome_model), expected)
+
+
+def test_daily_weights_and_effects(run, scored, kept, small_data):
+    earlier = """-- uses: cohort, stay_day_panel
+        SELECT stay_id, followup_day, on_beta_blocker, aki,
+               ln(lag(creatinine, 1, baseline_creat) OVER days / baseline_creat) AS rise
+        FROM stay_day_panel JOIN cohort USING (stay_id)
+        WINDOW days AS (PARTITION BY stay_id ORDER BY followup_day)"""
+    days = run_sql(complete(earlier), small_data).to_pandas().merge(scored[["stay_id", *kept]])
+    roles = "stay_id", "followup_day", "on_beta_blocker", [*kept, "rise"]
+    days = brute_force.history_weights(days, *roles)
+    assert_close(run(jobs.treatment_history_weights), days)
+
+    truncated = days.weight.clip(*days.weight.quantile([0.01, 0.99]))
+    roles = "stay_id", "on_beta_blocker", "aki", ["followup_day", "previous_treatment"]
+    expected = [
+        (name, *brute_force.pooled(days.assign(weight=weight), *roles))
+        for name, weight in {"none": 1.0, "stabilised": days.weight, "truncated": truncated}.items()
+    ]
+    assert_close(run(jobs.marginal_structural_model), expected)
+
+
 def test_high_dimensional_adjustment(spark, run, output, scored, kept, small_data):
     held = """-- uses: cohort
         SELECT stay_id, 'dx:' || icd_code[:3] AS feature FROM cohort JOIN icd_codes USING (hadm_id)
