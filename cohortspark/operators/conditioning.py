@@ -24,8 +24,8 @@ _ROUNDING = 1e-13
 class Doubtful(NamedTuple):
     """A design of which only the ``certain`` terms are known to be independent.
 
-    ``read`` gives a block's matrix, with the intercept as its first row, and ``offsets`` are what
-    centring has taken off its terms.
+    ``read`` gives a block's matrix, with a row per term, and ``offsets`` are what centring has
+    taken off its terms.
     """
 
     read: Callable[[np.ndarray], np.ndarray]
@@ -33,9 +33,12 @@ class Doubtful(NamedTuple):
     certain: list[int]
 
 
-def certain_terms(information: Information) -> list[int] | None:
-    """The terms that cross-products show to be independent; None if they leave none in doubt."""
-    sizes = information.diagonal()
+def certain_terms(information: Information, sizes: np.ndarray | None = None) -> list[int] | None:
+    """The terms that cross-products show to be independent; None if they leave none in doubt.
+
+    If the information is a difference of sums, ``sizes`` is the diagonal of the larger one.
+    """
+    sizes = information.diagonal() if sizes is None else sizes
     certain = information.independent(_DOUBTFUL_PIVOT * sizes)
     return certain if len(certain) < np.count_nonzero(sizes) else None
 
@@ -71,7 +74,8 @@ def orthogonal_bases(blocks: RowBlocks, designs: Sequence[Doubtful]) -> list[np.
     bases = []
     for summary, design in zip(unpacked(blocks.reduce(summarise, combine)), designs):
         (counts, logs), columns = summary[:2], summary[2:].T
-        magnitudes = np.linalg.norm(columns, axis=1) + np.sqrt(counts[0]) * np.abs(design.offsets)
+        taken_off = np.sqrt(counts.max()) * np.abs(design.offsets)
+        magnitudes = np.linalg.norm(columns, axis=1) + taken_off
         typical = np.exp(logs / np.maximum(counts, 1))
         terms = _independent(columns, magnitudes)
         bases.append(None if terms == design.certain else _basis(columns, terms, typical))

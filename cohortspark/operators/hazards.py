@@ -6,9 +6,14 @@ tells each partition who is at risk where it begins, and the second sums the der
 
 Nothing per stratum or per time leaves the executors. So there may be any number of either, and a
 stratum or a time that holds most of the units is simply spread over many partitions.
+
+If the first sums cannot tell the predictors apart, the fit starts again on the differences between
+the units at risk within each stratum, made orthogonal by a tall-skinny QR. The likelihood is the
+same, but nothing cancels in it any more.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 from pyspark import cloudpickle
@@ -17,7 +22,9 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.values import all_of, finite, quoted
 from cohortspark.operators import risk_sets
+from cohortspark.operators.conditioning import Doubtful, certain_terms, orthogonal_bases
 from cohortspark.operators.crowding import salted_join
+from cohortspark.operators.information import Information
 from cohortspark.operators.levels import check_columns
 from cohortspark.operators.logistic import Estimate
 from cohortspark.operators.newton import NewtonSearch
@@ -34,6 +41,9 @@ _RESULT = """
     ci_high double, p_value double, converged boolean
 """
 
+# Whether there is a finite maximum, and the estimates by the place of their predictor.
+_Fit = tuple[bool, dict[int, Estimate]]
+
 
 def hazard_model(
     units: DataFrame,
@@ -63,13 +73,10 @@ def hazard_model(
     ).toDF("stratum", "key", "time", "is_event", *terms)
 
     with Scratch(units.sparkSession) as scratch:
-        timeline = _timeline(scratch.materialise(rows), terms)
-        order = "stratum", F.desc_nulls_first("time"), "kind", "key"
-        blocks = OrderedBlocks(timeline, order, ["kind", *terms], partitions)
-    try:
-        converged, estimates = _fit(blocks)
-    finally:
-        blocks.release()
+        rows = scratch.materialise(rows)
+        with _sorted(rows, terms, partitions) as (blocks, start):
+            fit = _fit(blocks, start, unless_in_doubt=True)
+        converged, estimates = fit or _fit_orthogonal(rows, terms, start, partitions, scratch)
     report = [
         (name, *vars(estimates.get(place, Estimate())).values(), converged)
         for place, name in enumerate(predictors)
@@ -111,23 +118,62 @@ def _timeline(rows: DataFrame, terms: Sequence[str]) -> DataFrame:
     return units.unionByName(events, True).unionByName(openings, True)
 
 
-def _fit(blocks: OrderedBlocks) -> tuple[bool, dict[int, Estimate]]:
-    """Whether there is a finite maximum, and the estimates by the place of their predictor."""
-    centre, spread = (part[1:] for part in blocks.profile()[:2])
-    width = len(centre)
-    search = NewtonSearch(np.zeros(width))
+@contextmanager
+def _sorted(
+    rows: DataFrame, terms: Sequence[str], partitions: int | None
+) -> Iterator[tuple[OrderedBlocks, RiskSets]]:
+    """The timeline in cached blocks, and what reads them with all coefficients at zero."""
+    order = "stratum", F.desc_nulls_first("time"), "kind", "key"
+    blocks = OrderedBlocks(_timeline(rows, terms), order, ["kind", *terms], partitions)
+    try:
+        centre, spread = (part[1:] for part in blocks.profile()[:2])
+        yield blocks, RiskSets(np.zeros(len(terms)), centre, spread, np.eye(len(terms)))
+    finally:
+        blocks.release()
+
+
+def _fit(blocks: OrderedBlocks, start: RiskSets, unless_in_doubt: bool = False) -> _Fit | None:
+    width = len(start.position)
+    search = NewtonSearch(start.position)
     while not search.done:
-        at = RiskSets(search.position, centre, spread)
+        at = start._replace(position=search.position)
         sums = blocks.reduce_after(at.nobody(), at.lead, at.join, at.summarise, at.combine)
         if sums is None:
             break
         whole = Stretch.unpacked(sums, width)
         squares = whole.squares.reshape(width, width)
-        information = squares - whole.squared_means.reshape(width, width)
+        information = Information.of(squares - whole.squared_means.reshape(width, width))
+        if unless_in_doubt and certain_terms(information, squares.diagonal()) is not None:
+            return None
+        unless_in_doubt = False
         n_events, likelihood = int(whole.n_events.item()), whole.likelihood.item()
         search.advance(n_events, likelihood, whole.score, information, squares.diagonal())
     if not search.converged:
         return False, {}
-    coefficients = (search.position / spread)[search.free]
-    errors = np.sqrt(search.covariance.diagonal()) / spread[search.free]
+    conversion = (start.basis / start.spread).T[np.ix_(search.free, search.free)]
+    coefficients = conversion @ search.position[search.free]
+    errors = np.sqrt((conversion @ search.covariance @ conversion.T).diagonal())
     return True, dict(zip(search.free, map(Estimate.wald, coefficients.tolist(), errors.tolist())))
+
+
+def _fit_orthogonal(
+    rows: DataFrame, terms: Sequence[str], scale: RiskSets, partitions: int | None, scratch: Scratch
+) -> _Fit:
+    """The fit on each unit's differences from the most ordinary unit at risk in its stratum."""
+    first_events = rows.where("is_event").groupBy("stratum").agg(F.min("time").alias("first"))
+    at_risk = scratch.materialise(salted_join(rows, first_events, "stratum").where("time >= first"))
+    oddness = sum(
+        F.abs(F.col(name) - centre) / spread
+        for name, centre, spread in zip(terms, scale.centre.tolist(), scale.spread.tolist())
+    )
+    anchor = F.min(F.struct(oddness.alias("oddness"), *terms)).alias("anchor")
+    anchors = scratch.materialise(at_risk.groupBy("stratum").agg(anchor, F.expr("count(*) count")))
+    sizes = anchors.selectExpr(*(f"sum(count * abs(anchor.{name})) / sum(count)" for name in terms))
+    differences = salted_join(at_risk, anchors, "stratum", counts=anchors).selectExpr(
+        "stratum", "key", "time", "is_event", *(f"{name} - anchor.{name} {name}" for name in terms)
+    )
+    with _sorted(scratch.materialise(differences), terms, partitions) as (blocks, start):
+        start = start._replace(centre=np.zeros(len(terms)))
+        design = Doubtful(start.units, np.array(sizes.first()) / start.spread, [])
+        (basis,) = orthogonal_bases(blocks, [design])
+        return _fit(blocks, start._replace(basis=0 * start.basis if basis is None else basis))

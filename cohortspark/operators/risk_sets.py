@@ -51,11 +51,16 @@ class Stretch(NamedTuple):
 
 
 class RiskSets(NamedTuple):
-    """Reads blocks of a timeline, with coefficients for predictors that are centred and scaled."""
+    """Reads blocks of a timeline, with coefficients for a basis of the scaled predictors."""
 
     position: np.ndarray
     centre: np.ndarray
     spread: np.ndarray
+    basis: np.ndarray
+
+    def units(self, block: np.ndarray) -> np.ndarray:
+        """The terms of the block's units, without its other rows."""
+        return self._predictors(block[:, block[0] == UNIT])
 
     def nobody(self) -> np.ndarray:
         """The ``lead`` of no rows."""
@@ -113,12 +118,11 @@ class RiskSets(NamedTuple):
 
     def _predictors(self, block: np.ndarray) -> np.ndarray:
         scaled = (block[1:] - self.centre[:, None]) / self.spread[:, None]
-        return np.where(block[0] == OPENING, 0.0, scaled)
+        return self.basis @ np.where(block[0] == OPENING, 0.0, scaled)
 
     def _last_stratum(self, block: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
         """For the units after the last opening: predictors, highest log risk and relative risks."""
-        rest = block[:, np.flatnonzero(block[0] == OPENING).max(initial=0) :]
-        x = self._predictors(rest[:, rest[0] == UNIT])
+        x = self.units(block[:, np.flatnonzero(block[0] == OPENING).max(initial=0) :])
         log_risk = self.position @ x
         peak = log_risk.max(initial=_NO_RISK)
         return x, peak, np.exp(log_risk - peak)
