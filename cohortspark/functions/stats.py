@@ -32,6 +32,20 @@ def two_sided_p(z: str) -> Column:
     return F.expr(f"transform(array({x}), x -> {erfc})[0]")
 
 
+def chi_square_tail(statistic: float, freedom: int) -> float:
+    """The chance that a chi-square variable with so many degrees of freedom exceeds a value.
+
+    That is a finite sum of Poisson terms, of which those far from the largest underflow anyway.
+    """
+    half, shift = statistic / 2, freedom % 2 / 2
+    if half <= 0:
+        return 1.0
+    reach = 40 * math.sqrt(half) + 800
+    steps = range(max(int(half - reach), 0), min(int(half + reach), freedom // 2))
+    logs = ((k + shift) * math.log(half) - half - math.lgamma(k + shift + 1) for k in steps)
+    return min(math.fsum(map(math.exp, logs)) + (math.erfc(math.sqrt(half)) if shift else 0), 1.0)
+
+
 def standardised_difference(mean1: Column, var1: Column, mean0: Column, var0: Column) -> Column:
     """The difference of two means in pooled standard deviations; null if neither arm varies."""
     return F.try_divide(mean1 - mean0, F.nanvl(F.sqrt((var1 + var0) / 2), F.lit(0.0)))
