@@ -5,7 +5,8 @@ row's weight to the sums of its own levels. A pass therefore costs as much for a
 thousand levels as for one with two, and the driver never forms the square of the largest factor.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,8 +15,14 @@ from pyspark.sql import functions as F
 from cohortspark.functions.values import all_of, finite, quoted
 from cohortspark.operators.conditioning import Doubtful, certain_terms, orthogonal_bases
 from cohortspark.operators.information import Information
-from cohortspark.operators.levels import LevelDictionary, check_columns, level_counts
-from cohortspark.operators.logistic import ESTIMATE_FIELDS, INTERCEPT, Estimate, to_own_units
+from cohortspark.operators.levels import LevelDictionary, check_columns, level_counts, level_of
+from cohortspark.operators.logistic import (
+    ESTIMATE_FIELDS,
+    INTERCEPT,
+    Estimate,
+    probability_of,
+    to_own_units,
+)
 from cohortspark.operators.newton import NewtonSearch
 from cohortspark.operators.row_blocks import MAX_SUMMARY_VALUES, RowBlocks
 from cohortspark.session import small_table
@@ -26,6 +33,35 @@ MAX_LEVELS = 200_000
 MAX_DENSE_TERMS = 1000
 
 
+@dataclass(frozen=True)
+class FactorFit:
+    """A fitted model, whose ``report`` is the table that ``factor_model`` describes.
+
+    A unit's log odds are the SQL expression ``numeric_part`` plus the ``shifts`` of its levels.
+    """
+
+    report: DataFrame
+    converged: bool
+    response: str
+    numeric_part: str
+    shifts: Mapping[str, Mapping[str, float]]
+
+    def scored(self, units: DataFrame, name: str = "pscore") -> DataFrame:
+        """Add each unit's fitted probability; under separation, its limit. Nothing is shuffled.
+
+        In a level that was set aside, that limit is the response which all its units have. A unit
+        with a null predictor gets null.
+        """
+        added = [f"_shift{place}" for place in range(len(self.shifts))]
+        for column, (factor, shifts) in zip(added, self.shifts.items()):
+            known = small_table(units.sparkSession, shifts.items(), f"_of string, {column} double")
+            is_own = level_of(factor) == F.col("_of")
+            units = units.join(F.broadcast(known), is_own, "left").drop("_of")
+        fitted = probability_of(" + ".join([self.numeric_part, *added]), self.converged)
+        own = F.when(F.expr(self.numeric_part).isNotNull(), finite(self.response) == 1)
+        return units.withColumn(name, F.coalesce(fitted, own.cast("double"))).drop(*added)
+
+
 def factor_model(
     units: DataFrame,
     key: str,
@@ -45,12 +81,39 @@ def factor_model(
     Terms that are not fitted have null numbers, as have all if the fit has not ``converged``.
     A column that is absent, of the wrong type or has too many levels raises ValueError.
     """
+    return fit_factors(units, key, response, predictors, factors).report
+
+
+def fit_factors(
+    units: DataFrame,
+    key: str,
+    response: str,
+    predictors: Sequence[str],
+    factors: Sequence[str],
+) -> FactorFit:
+    """Fit the model of ``factor_model``, so that it can also score the units."""
     check_columns(units, [key], [response, *predictors], factors)
     units = units.select(*map(quoted, dict.fromkeys([key, response, *predictors, *factors])))
     units = units.where(all_of(finite(name).isNotNull() for name in (response, *predictors)))
     occurring, dictionary = _informative_levels(units, response, factors)
-    search, estimates = _fit(dictionary.coded(units), key, response, predictors, dictionary)
-
+    coded = dictionary.coded(units)
+    search, numeric_part, estimates = _fit(coded, key, response, predictors, dictionary)
+    of_indicators = iter(search.position[1 + len(predictors) :].tolist())
+    shifts = {
+        factor: {level: next(of_indicators) if code else 0.0 for code, level in enumerate(levels)}
+        for factor, levels in dictionary.levels.items()
+    }
+    report = _report(occurring, dictionary, predictors, search, estimates)
+    return FactorFit(report, search.converged, response, numeric_part, shifts)
+
+
+def _report(
+    occurring: DataFrame,
+    dictionary: LevelDictionary,
+    predictors: Sequence[str],
+    search: NewtonSearch,
+    estimates: Mapping[int, Estimate],
+) -> DataFrame:
     terms = [(None, name, "numeric", search.n) for name in (INTERCEPT, *predictors)]
     references = []
     for factor, levels in dictionary.levels.items():
@@ -62,7 +125,7 @@ def factor_model(
         for place, term in enumerate(terms + references)
     ]
     schema = f"variable string, term string, role string, n bigint, {ESTIMATE_FIELDS}"
-    used = small_table(units.sparkSession, rows, schema)
+    used = small_table(occurring.sparkSession, rows, schema)
     aside = occurring.selectExpr("variable", "level AS term", "'set_aside' AS role", "n")
     report = used.unionByName(aside.join(used, ["variable", "term"], "anti"), True)
     return report.drop("variable").withColumn("converged", F.lit(search.converged))
@@ -85,8 +148,8 @@ def _informative_levels(
 
 def _fit(
     coded: DataFrame, key: str, response: str, predictors: Sequence[str], known: LevelDictionary
-) -> tuple[NewtonSearch, dict[int, Estimate]]:
-    """The finished search, and the estimates by the place of their term."""
+) -> tuple[NewtonSearch, str, dict[int, Estimate]]:
+    """The finished search, its numeric terms as SQL, and the estimates by their term's place."""
     sizes = [max(len(levels), 1) for levels in known.levels.values()]
     n_terms = 1 + len(predictors) + sum(sizes) - len(sizes)
     width = n_terms - (max(sizes, default=1) - 1)
@@ -116,8 +179,11 @@ def _fit(
             search.advance(*derivatives(_reader(centre, spread, basis)))
     finally:
         blocks.release()
+    slopes = basis.T @ search.position[: len(basis)] / np.append(1.0, spread)
+    centred = (f"(double({quoted(x)}) - {c!r}D)" for x, c in zip(predictors, centre.tolist()))
+    numeric_part = " + ".join(f"{b!r}D * {x}" for b, x in zip(slopes.tolist(), ["1", *centred]))
     if not search.converged:
-        return search, {}
+        return search, numeric_part, {}
 
     dense, levels = np.split(search.free, [len(search.covariance)])
     conversion = np.eye(width)
@@ -127,7 +193,7 @@ def _fit(
     variances = (conversion @ search.covariance @ conversion.T).diagonal()
     errors = np.sqrt(np.append(variances, search.level_variances))
     estimates = map(Estimate.wald, coefficients.tolist(), errors.tolist())
-    return search, dict(zip(search.free, estimates))
+    return search, numeric_part, dict(zip(search.free, estimates))
 
 
 def _reader(centre: np.ndarray, spread: np.ndarray, basis: np.ndarray) -> Callable:

@@ -119,11 +119,7 @@ class Fit:
             f" + {self.position[name]!r}D * (double({quoted(name)}) - {self.centres[name]!r}D)"
             for name in self.model.predictors
         )
-        logistic = f"1 / (1 + exp(-({log_odds})))"
-        if self.converged:
-            return F.expr(logistic)
-        limit = f"double({log_odds} > 0)"
-        return F.expr(f"IF(abs({log_odds}) > {_DIVERGING_LOG_ODDS}, {limit}, {logistic})")
+        return probability_of(log_odds, self.converged)
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per term."""
@@ -305,6 +301,15 @@ def fit_model(frame: DataFrame, key: str, response: str, predictors: Sequence[st
     return fit_models(frame, key, [Model(response, tuple(predictors))])[0]
 
 
+def probability_of(log_odds: str, converged: bool) -> Column:
+    """The probability that a SQL expression of log odds gives; without a maximum, its limit."""
+    logistic = f"1 / (1 + exp(-({log_odds})))"
+    if converged:
+        return F.expr(logistic)
+    limit = f"double({log_odds} > 0)"
+    return F.expr(f"IF(abs({log_odds}) > {_DIVERGING_LOG_ODDS}, {limit}, {logistic})")
+
+
 def to_own_units(centres: np.ndarray, spreads: np.ndarray) -> np.ndarray:
     """The matrix that turns the coefficients of scaled predictors into those of the given ones."""
     conversion = np.diag(1 / np.append(1.0, spreads))

@@ -14,7 +14,7 @@ from cohortspark.functions.values import finite, quoted
 from cohortspark.operators.imputation import impute_by_forests
 from cohortspark.operators.levels import LevelDictionary, check_columns, level_counts
 from cohortspark.operators.missing import completeness, is_complete, kept_variables, missing_shares
-from cohortspark.plans.analysis.matched import MatchedAnalysis
+from cohortspark.plans.analysis.matched import MatchedAnalysis, MatchedWithinLevels
 from cohortspark.plans.cohort.tables import StudyTables
 from cohortspark.plans.spec import DEFAULT, AnalysisSpec, StudySpec
 from cohortspark.sources.store import TableStore
@@ -147,7 +147,17 @@ class Analysis:
         def stored(table: str, build: Callable[[], DataFrame]) -> DataFrame:
             return self.stored(f"{name}_{table}", build, *confounders, *inputs)
 
-        return MatchedAnalysis(frame, self.treatment, confounders, self.spec, stored)
+        parts = frame, self.treatment, confounders, self.spec, stored
+        if self.spec.match_within:
+            return MatchedWithinLevels(*parts, self.levels)
+        return MatchedAnalysis(*parts)
+
+    @property
+    def levels(self) -> DataFrame:
+        """Each stay's key, and the columns in which matched stays must agree."""
+        roles = [self.key, self.treatment, self.outcome]
+        check_columns(self.table, roles, categorical=self.spec.match_within)
+        return self.table.select(quoted(self.key), *self.spec.match_within)
 
     @cached_property
     def on_complete_cases(self) -> MatchedAnalysis:

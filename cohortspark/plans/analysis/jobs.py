@@ -29,8 +29,10 @@ from cohortspark.operators.imputation import holdout_error
 from cohortspark.operators.levels import check_columns
 from cohortspark.operators.logistic import fit_model
 from cohortspark.operators.missing import missing_patterns
+from cohortspark.operators.strata import common_odds_ratio
 from cohortspark.plans.analysis import breakdowns, daily, proxies, reports, sensitivity
 from cohortspark.plans.analysis.frames import Analysis
+from cohortspark.plans.analysis.matched import MatchedAnalysis
 from cohortspark.plans.cohort.tables import StudyTables
 from cohortspark.plans.spec import DEFAULT, StudySpec
 from cohortspark.session import run_together
@@ -202,6 +204,18 @@ def categorical_outcome_model(
     return factor_model(stays, analysis.key, analysis.outcome, [analysis.treatment, *kept], factors)
 
 
+def stratified_odds_ratio(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    spec: StudySpec = DEFAULT,
+    categorical: Sequence[str] = (),
+) -> DataFrame:
+    """Pool the whole cohort's effect over the levels of text columns, and test if they share it."""
+    analysis, factors = _with_factors(spark, source, output, spec, categorical)
+    return common_odds_ratio(analysis.table, analysis.treatment, analysis.outcome, factors)
+
+
 def aki_hazard_model(
     spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
 ) -> DataFrame:
@@ -248,8 +262,8 @@ def propensity_model(
     spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
 ) -> DataFrame:
     """Give the coefficients of the model of who gets treated."""
-    fit = Analysis.open(spark, source, output, spec).on_complete_cases.propensity_model
-    return fit.table(spark).drop("odds_ratio", "ci_low", "ci_high")
+    matched = Analysis.open(spark, source, output, spec).on_complete_cases
+    return matched.propensity_terms().drop("odds_ratio", "ci_low", "ci_high")
 
 
 def propensity_scores(
@@ -287,6 +301,28 @@ def imputed_matching(
     return matched.scores.join(partners, matched.key, "left")
 
 
+def within_level_matching(
+    spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
+) -> DataFrame:
+    """Score with an intercept per level, such as a hospital, and pair only stays of one level.
+
+    The levels are those of the setting ``match_within``, or else of race.
+    """
+    matched = _within_levels(spark, source, output, spec)
+    matched.report_matching()
+    partners = matched.matches.select(matched.key, "partner_id")
+    return matched.scores.join(partners, matched.key, "left")
+
+
+def within_level_odds_ratio(
+    spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
+) -> DataFrame:
+    """Estimate the effect among stays matched within levels, and test if the levels share it."""
+    matched = _within_levels(spark, source, output, spec)
+    levels = matched.spec.match_within
+    return common_odds_ratio(matched.matches, matched.treatment, matched.outcome, levels)
+
+
 def balance_after_matching(
     spark: SparkSession, source: Source, output: str | None = None, spec: StudySpec = DEFAULT
 ) -> DataFrame:
@@ -467,3 +503,15 @@ def _with_factors(
     analysis = Analysis.open(spark, source, output, numeric)
     check_columns(analysis.table, [analysis.key, analysis.treatment, analysis.outcome], (), factors)
     return analysis, factors
+
+
+def _within_levels(
+    spark: SparkSession, source: Source, output: str | None, spec: StudySpec
+) -> MatchedAnalysis:
+    """The complete cases, matched within the levels that are configured, or else those of race."""
+    within = spec.analysis.match_within or ("race",)
+    others = tuple(name for name in spec.analysis.categorical if name not in within)
+    roles = replace(spec.analysis, categorical=others, match_within=within)
+    analysis = Analysis.open(spark, source, output, replace(spec, analysis=roles))
+    stays = analysis.complete_in(analysis.kept)
+    return analysis.match("within_level", stays, analysis.kept_by_gaps)

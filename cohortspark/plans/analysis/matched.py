@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.stats import ESTIMATE_COLUMNS
 from cohortspark.operators.balance import balance_table
+from cohortspark.operators.factor_model import FactorFit, fit_factors
+from cohortspark.operators.levels import level_of
 from cohortspark.operators.logistic import Fit, fit_model
 from cohortspark.operators.matching import Matching
 from cohortspark.operators.odds import odds_ratios
@@ -52,24 +54,31 @@ class MatchedAnalysis:
     @cached_property
     def propensity_model(self) -> Fit:
         """The regression of the treatment on the confounders, which enter in study order."""
+        return fit_model(self.frame, self.key, self.treatment, self._predictors)
+
+    @property
+    def _predictors(self) -> list[str]:
         in_order = dict.fromkeys([*self.spec.covariates, *self.confounders])
-        predictors = [name for name in in_order if name in self.confounders]
-        return fit_model(self.frame, self.key, self.treatment, predictors)
+        return [name for name in in_order if name in self.confounders]
+
+    def propensity_terms(self) -> DataFrame:
+        """One row per term of the propensity model."""
+        return self.propensity_model.table(self.frame.sparkSession)
 
     @cached_property
     def scores(self) -> DataFrame:
         """Every stay with its treatment, outcome and probability of treatment, ``pscore``."""
+        return self.stored("scores", self._scored)
 
-        def score() -> DataFrame:
-            pscore = self.propensity_model.probability().alias("pscore")
-            return self.frame.select(self.key, self.treatment, self.outcome, pscore)
-
-        return self.stored("scores", score)
+    def _scored(self) -> DataFrame:
+        pscore = self.propensity_model.probability().alias("pscore")
+        return self.frame.select(self.key, self.treatment, self.outcome, pscore)
 
     @cached_property
     def matching(self) -> Matching:
         """Each treated stay's claim on its nearest control."""
-        return Matching(self.scores, self.key, self.treatment, carry=[self.outcome])
+        within = self.spec.match_within
+        return Matching(self.scores, self.key, self.treatment, by=within, carry=[self.outcome])
 
     @cached_property
     def matches(self) -> DataFrame:
@@ -180,3 +189,33 @@ class MatchedAnalysis:
             for name, effect in models.items()
         ]
         return reduce(DataFrame.union, rows)
+
+
+@dataclass(frozen=True)
+class MatchedWithinLevels(MatchedAnalysis):
+    """The same among stays that agree in the columns ``match_within``, which ``levels`` has by key.
+
+    Scores and matches carry these columns, as the names of their levels. Where only one arm has a
+    level, its stays score 0 or 1 and find no partner.
+    """
+
+    levels: DataFrame
+
+    @cached_property
+    def _placed(self) -> DataFrame:
+        return materialise(self.frame.join(self.levels, self.key))
+
+    @cached_property
+    def propensity_model(self) -> FactorFit:
+        """The regression of the treatment on the confounders, with an intercept for each level."""
+        factors = self.spec.match_within
+        return fit_factors(self._placed, self.key, self.treatment, self._predictors, factors)
+
+    def propensity_terms(self) -> DataFrame:
+        """One row per term and level of the propensity model."""
+        return self.propensity_model.report.drop("role", "n")
+
+    def _scored(self) -> DataFrame:
+        names = (level_of(column).alias(column) for column in self.spec.match_within)
+        scored = self.propensity_model.scored(self._placed)
+        return scored.select(self.key, *names, self.treatment, self.outcome, "pscore")

@@ -26,8 +26,10 @@ def analyse_units(
     The rows are the crude effect before and after matching, the adjusted one, and the subgroups
     for which the covariates have what it takes. Treatment and outcome are 0 or 1, and the key is
     unique. Covariates that are text, or that the settings call categorical, are matched on level
-    by level. No other column is read, and one that is absent or unusable raises ValueError.
+    by level, and pairs agree in the columns that the settings name under ``match_within``. No other
+    column is read, and one that is absent or unusable raises ValueError.
     """
+    covariates = [name for name in covariates if name not in settings.match_within]
     with_levels = {*settings.categorical, *(c for c, kind in table.dtypes if kind == "string")}
     roles = replace(
         settings,

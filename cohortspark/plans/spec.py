@@ -164,6 +164,9 @@ class AnalysisSpec:
 
     ``key`` and ``outcome`` name columns of the analysis table: a unique id, and a 0/1. Each level
     of a ``categorical`` column, but for its most frequent, becomes one more binary covariate.
+
+    Only stays that agree in the columns ``match_within`` are paired. Each of their levels, of which
+    there may be tens of thousands, has an intercept of its own in the propensity model.
     """
 
     key: str = "stay_id"
@@ -179,10 +182,14 @@ class AnalysisSpec:
     p_remove: float = 0.10
     subgroup_age: float = 65.0
     combination_label: str = "More than two types"
+    match_within: tuple[str, ...] = ()
 
     def __post_init__(self):
         listed = self.covariates + self.categorical
         _require(bool(listed), "The analysis needs at least one covariate.")
+        for name in self.match_within:
+            _require(name.isidentifier(), f"{name!r} cannot name a column to match within.")
+        listed += self.match_within
         twice = sorted({name for name in listed if listed.count(name) > 1})
         _require(not twice, f"A covariate is listed twice: {', '.join(twice)}.")
         _require(self.caliper >= 0, "caliper cannot be negative.")
