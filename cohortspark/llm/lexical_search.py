@@ -85,6 +85,24 @@ class LexicalIndex:
         """Write the index to a new folder."""
         self.segments.write.parquet(folder)
 
+    def without(self, docs: DataFrame) -> Self:
+        """The index of the documents whose ``doc_id`` is not in ``docs``; this one stays as it is.
+
+        No text is read, and only the segments that hold such an id are written again. Statistics
+        and rankings equal those of a fresh index. Unknown, null and repeated ids do no harm.
+        """
+        held = self.segments.select("block", F.explode("ids").alias("doc_id"))
+        held = held.join(docs.selectExpr("bigint(doc_id) AS doc_id").distinct(), "doc_id", "semi")
+        touched = materialise(held.groupBy("block").agg(F.collect_set("doc_id").alias("gone")))
+        purged = materialise(self.segments.join(touched, "block").mapInArrow(_purged, _SEGMENTS))
+        return type(self)(self.segments.join(touched, "block", "anti").unionByName(purged))
+
+    def updated(self, docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> Self:
+        """The index with these documents added, each in place of all that have its ``doc_id``."""
+        added = self.build(docs, segment_bytes).segments
+        kept = self.without(added.select(F.explode("ids").alias("doc_id"))).segments
+        return type(self)(kept.unionByName(added))
+
     def search(
         self, items: DataFrame, k: int, scoring: Bm25 = Bm25(), *, batch_bytes: int = BATCH_BYTES
     ) -> DataFrame:
@@ -142,15 +160,44 @@ def _segment(ids: np.ndarray, texts: pa.Array) -> pa.RecordBatch:
     pairs.sort()
     runs = arrays.run_offsets(pairs)
     term_of, documents = np.divmod(pairs[runs[:-1]], len(ids))
-    lists = {"ids": ids, "lengths": lengths, "terms": terms, "holders": np.bincount(term_of)}
+    return _packed(ids, lengths, terms, np.bincount(term_of), documents, np.diff(runs))
+
+
+def _purged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What is left of segments without the documents whose ids are ``gone``."""
+    for batch in batches:
+        for row in range(len(batch)):
+            segment = {name: batch[name][row] for name in batch.column_names}
+            ids, gone, lengths, holders = (
+                segment[name].values.to_numpy() for name in ("ids", "gone", "lengths", "holders")
+            )
+            if not (stays := ~np.isin(ids, gone)).any():
+                continue
+            documents, frequencies = _postings(segment, holders.sum())
+            kept = stays[documents]
+            used, holders = np.unique(arrays.owners(holders)[kept], return_counts=True)
+            terms, places = segment["terms"].values.take(used), np.cumsum(stays) - 1
+            postings = places[documents[kept]], frequencies[kept]
+            yield _packed(ids[stays], lengths[stays], terms, holders, *postings)
+
+
+def _packed(
+    ids: np.ndarray,
+    lengths: np.ndarray,
+    terms: pa.Array,
+    holders: np.ndarray,
+    documents: np.ndarray,
+    frequencies: np.ndarray,
+) -> pa.RecordBatch:
+    lists = {"ids": ids, "lengths": lengths, "terms": terms, "holders": holders}
     return pa.record_batch(
         {
             "block": arrays.scrambled(ids[:1].view(np.uint64)).view(np.int64),
             "n_documents": [np.count_nonzero(lengths)],
-            "n_terms": [len(pairs)],
+            "n_terms": [lengths.sum()],
             **{name: arrays.list_array(row, [0, len(row)]) for name, row in lists.items()},
             "documents": [_narrowed(documents)],
-            "frequencies": [_narrowed(np.diff(runs))],
+            "frequencies": [_narrowed(frequencies)],
         }
     )
 
@@ -170,6 +217,12 @@ def _narrowed(values: np.ndarray) -> bytes:
     return values.astype(np.min_scalar_type(values.max(initial=0))).tobytes()
 
 
+def _postings(segment: dict[str, pa.Scalar], count: int) -> list[np.ndarray]:
+    """The documents and frequencies of a segment with so many postings, as narrow as stored."""
+    buffers = (segment[name].as_buffer() for name in ("documents", "frequencies"))
+    return [np.frombuffer(buffer, f"u{buffer.size // count if count else 1}") for buffer in buffers]
+
+
 def _search_segment(
     scoring: Bm25,
     n_documents: int,
@@ -192,8 +245,7 @@ def _search_segment(
     offsets = arrays.offsets_of(holders)
     postings = arrays.ranges(offsets[wanted], holders[wanted])
     documents, frequencies = (
-        np.frombuffer(buffer, f"u{buffer.size // offsets[-1]}")[postings].astype(np.int64)
-        for buffer in (segment[name].as_buffer() for name in ("documents", "frequencies"))
+        stored[postings].astype(np.int64) for stored in _postings(segment, offsets[-1])
     )
     damping = scoring.damping(segment["lengths"].values.to_numpy(), n_documents, n_terms)
     impacts = scoring.impacts(frequencies, damping[documents])

@@ -94,6 +94,24 @@ def test_saved_indexes_are_searched_as_one(spark, tmp_path):
     assert_rows(found, by_brute_force(ROWS, ITEMS, 5))
 
 
+@pytest.mark.parametrize("segment_bytes", [1 << 24, 1500])
+def test_withdrawals_and_updates_rank_as_a_fresh_index_would(spark, segment_bytes):
+    withdrawn = [*range(0, 300, 3), *range(300, 440), 500, 500, 12345, None]
+    delivered = [(1, "unheard echo"), (2, None), (501, "ba de"), (7000, COPIED), (None, "ba")]
+    index = LexicalIndex.build(documents(spark, ROWS), segment_bytes)
+    gone = small_table(spark, zip(withdrawn), "doc_id int").selectExpr("*", "0 AS block")
+    current = index.without(gone).updated(documents(spark, delivered))
+    left = [row for row in ROWS if row[0] not in {*withdrawn, *dict(delivered)}] + delivered
+    assert_rows(current.search(items_table(spark, ITEMS), 20), by_brute_force(left, ITEMS, 20))
+
+
+def test_withdrawing_nothing_termless_documents_or_everything(spark):
+    docs = documents(spark, [(1, None), (2, "?"), (3, "")]).coalesce(1)
+    index = LexicalIndex.build(docs)
+    for gone, left in (("false", [1, 2, 3]), ("doc_id = 2", [1, 3]), ("true", [])):
+        assert_rows(index.without(docs.where(gone)).segments.selectExpr("explode(ids)"), zip(left))
+
+
 def test_sparse_tables_answer_every_range_of_every_list():
     lengths = np.array([33, 16, 15, 4, 2, 1, 1])
     values, ends = np.random.default_rng(1).integers(1000, size=lengths.sum()), lengths.cumsum()
