@@ -11,7 +11,7 @@ in the few upper blocks that all of them pass through.
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import pyarrow as pa
@@ -68,11 +68,29 @@ class _Blocks:
         """This tier and those above it. The last has one node per tree, its root."""
         tiers, widest = [lowest], lowest.select(F.max("width")).first()[0] or 1
         while len(tiers) == 1 or widest > 1:
-            roots = self._grouped(tiers[-1]).applyInArrow(lambda nodes: self._root(nodes), _TIER)
-            tiers.append(materialise(roots))
+            tiers.append(self._roots(tiers[-1]))
             widest = -(-widest // self.size)
         return tiers
 
+    def amended(
+        self, tiers: Sequence[DataFrame], copies: DataFrame
+    ) -> tuple[list[DataFrame], DataFrame]:
+        """The tiers once some of the lowest nodes give way to ``copies``, and the copied roots."""
+        amended = [_overlaid(tiers[0], copies)]
+        for tier in tiers[1:]:
+            copies = self._roots(self.below(amended[-1], self.parents(copies)))
+            amended.append(_overlaid(tier, copies))
+        return amended, copies
+
+    def parents(self, nodes: DataFrame) -> DataFrame:
+        """The ``tree`` and ``position`` that the roots of these nodes' blocks have, one tier up."""
+        return nodes.select("tree", self._block().alias("position")).distinct()
+
+    def below(self, tier: DataFrame, parents: DataFrame) -> DataFrame:
+        """The whole blocks of a tier that have these roots."""
+        placed = tier.withColumn("place", _place(self._block()))
+        return placed.join(parents.select(_place()), "place", "semi").drop("place")
+
     def with_paths(self, tier: DataFrame, above: DataFrame) -> DataFrame:
         """Add the ``_PATHS`` to a tier, given the ``subroot`` and ``proof`` of each ``block``.
 
@@ -83,16 +101,22 @@ class _Blocks:
 
         def trace(nodes: pa.Table, spine: pa.Table) -> pa.Table:
             nodes = nodes.sort_by("position").drop_columns("block")
-            paths = pa.Table.from_pylist(self._paths(nodes, *spine.to_pylist()), layout)
+            rows = self._paths(nodes, *spine.to_pylist()) if len(nodes) else []
+            paths = pa.Table.from_pylist(rows, layout)
             return pa.table(nodes.columns + paths.columns, nodes.column_names + layout.names)
 
         spines = above.select("tree", "block", "subroot", "proof").groupBy("tree", "block")
         schema = StructType(tier.schema.toNullable().fields + added.fields)
         return self._grouped(tier).cogroup(spines).applyInArrow(trace, schema)
 
+    def _block(self) -> Column:
+        return F.expr(f"position DIV {self.size:d}")
+
     def _grouped(self, tier: DataFrame) -> GroupedData:
-        block = F.expr(f"position DIV {self.size:d}")
-        return tier.withColumn("block", block).groupBy("tree", "block")
+        return tier.withColumn("block", self._block()).groupBy("tree", "block")
+
+    def _roots(self, tier: DataFrame) -> DataFrame:
+        return materialise(self._grouped(tier).applyInArrow(lambda nodes: self._root(nodes), _TIER))
 
     def _subtree(self, nodes: pa.Table) -> Node:
         """Even a short last block has all levels, unless its whole tree has fewer."""
@@ -191,6 +215,37 @@ class Manifest:
                          WHEN bool_or(sum != 0) THEN 'altered' END AS change"""
         return digests.groupBy("source", "doc_id").agg(F.expr(change)).dropna(subset="change")
 
+    def amended(self, changes: DataFrame) -> Self:
+        """The one version in which all ``changes`` hold together; they are as for ``versions``.
+
+        Only the blocks above changed leaves are hashed again, and only their roots and the new
+        leaves are stored. All else is shared with this manifest, which stays as it is. Leaves keep
+        their places, so unless ids repeat within a source, the result equals a fresh build.
+
+        Each amendment adds one join to later reads. ``save`` writes a version out whole.
+        """
+        leaves = self._within_sources[0].join(_new_digests(changes), "digest")
+        leaves = materialise(leaves.selectExpr("tree", "position", "new_digest AS digest"))
+        within, subroots = self._blocks.amended(self._within_sources, leaves)
+        subroots = subroots.selectExpr("tree AS changed", "digest")
+        places = self._across_sources[0].drop("digest")
+        subroots = materialise(places.join(subroots, F.expr("source <=> changed")))
+        across, _ = self._blocks.amended(self._across_sources, subroots)
+        return replace(self, _within_sources=within, _across_sources=across)
+
+    def proofs(self, wanted: DataFrame) -> DataFrame:
+        """The leaves and proofs of the ``doc_id``s in ``wanted``, with the columns of ``versions``.
+
+        Only the blocks on their paths are hashed. Unknown ids have no row; repeats count once.
+        """
+        ids = materialise(wanted.selectExpr("bigint(doc_id) AS doc_id").distinct())
+        on_paths, tiers = self._within_sources[0].join(ids, "doc_id", "semi"), []
+        for tier in self._within_sources[:-1]:
+            on_paths = materialise(self._blocks.parents(on_paths))
+            tiers.append(self._blocks.below(tier, on_paths))
+        pruned = replace(self, _within_sources=[*tiers, self._within_sources[-1]]).versions()
+        return pruned.join(ids, "doc_id", "semi").select(pruned.columns)
+
     def versions(self, changes: DataFrame | None = None) -> DataFrame:
         """Per leaf: ``source``, ``doc_id``, ``leaf``, ``subroot``, ``root`` and its ``proof``.
 
@@ -219,8 +274,7 @@ class Manifest:
         if changes is None:
             leaves = leaves.withColumn("new_digest", unchanged)
         else:
-            real = changes.where("new_leaf != leaf").groupBy(F.col("leaf").alias("digest"))
-            leaves = leaves.join(real.agg(F.min("new_leaf").alias("new_digest")), "digest", "left")
+            leaves = leaves.join(_new_digests(changes), "digest", "left")
         return self._blocks.with_paths(leaves, above).selectExpr(
             "tree AS source",
             "doc_id",
@@ -233,6 +287,23 @@ class Manifest:
         )
 
 
+def _new_digests(changes: DataFrame) -> DataFrame:
+    real = changes.where("new_leaf != leaf").groupBy(F.col("leaf").alias("digest"))
+    return real.agg(F.min("new_leaf").alias("new_digest"))
+
+
+def _place(position: Column | None = None) -> Column:
+    """A node's tree and position as one key, under which the null tree joins like any other."""
+    position = F.col("position") if position is None else position
+    return F.struct("tree", position.alias("position")).alias("place")
+
+
+def _overlaid(tier: DataFrame, copies: DataFrame) -> DataFrame:
+    copies = copies.select(_place(), F.col("digest").alias("copied"))
+    both = tier.withColumn("place", _place()).join(copies, "place", "left")
+    return both.withColumn("digest", F.coalesce("copied", "digest")).select(tier.columns)
+
+
 def _in_line(nodes: DataFrame, *order: str) -> DataFrame:
     """Number each tree's nodes. Range slices share out a tree of any size among the tasks."""
     one = total(F.lit(1))

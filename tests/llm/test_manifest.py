@@ -11,6 +11,7 @@ from cohortspark.llm.hash_trees import grown
 from cohortspark.llm.manifest import Manifest, folded
 from cohortspark.llm.queries import MANIFEST_FIELDS, manifest_audit
 from cohortspark.session import small_table
+from cohortspark.sources.scratch import materialise
 from tests.compare import assert_rows
 from tests.llm.corpora import odd_rows
 
@@ -168,3 +169,57 @@ def test_a_saved_manifest_gives_the_same_proofs_and_names_later_changes(spark, t
             ("new", 22, "added"),
         ],
     )
+
+
+RELEASE = [
+    (source, i, sha256(f"{source} {i}"))
+    for source, ids in {None: range(4), "lone": [50], "hot": range(100, 182)}.items()
+    for i in ids
+]
+
+
+@pytest.fixture(scope="module")
+def release(spark):
+    return Manifest.build(leaves_table(spark, RELEASE), arity=3, block_leaves=9)
+
+
+def changes_table(spark, changes):
+    return small_table(spark, changes, "leaf string, new_leaf string").withColumn("tree", F.lit(0))
+
+
+def assert_same_paths(found, expected: list[dict]):
+    assert sorted(found.toArrow().to_pylist(), key=repr) == sorted(expected, key=repr)
+
+
+def test_amendments_equal_fresh_builds_and_leave_earlier_versions_alone(spark, release):
+    history = [(release, RELEASE)]
+    for ids in ({1, 50, 100, 101, 181}, {101, 140}):
+        manifest, leaves = history[-1]
+        changes = {leaf: sha256(leaf) for _, doc_id, leaf in leaves if doc_id in ids}
+        idle = [(leaves[0][2], None), (None, "no leaf"), (sha256("unknown"), "nowhere")]
+        manifest = manifest.amended(changes_table(spark, [*changes.items()] * 2 + idle))
+        history.append((manifest, [(*row[:2], changes.get(row[2], row[2])) for row in leaves]))
+    assert_same_paths(manifest.versions(), by_brute_force(history[-1][1], {}, 3))
+    for version, leaves in history:
+        assert version.root == by_brute_force(leaves, {}, 3)[0]["root"]
+    assert_rows(manifest.changes_since(history[1][0]), [("hot", i, "altered") for i in (101, 140)])
+
+
+@pytest.mark.parametrize("n_changes", [0, 1])
+def test_an_amendment_stores_only_the_nodes_on_its_paths(spark, release, monkeypatch, n_changes):
+    stored = []
+
+    def counting(frame):
+        stored.append((table := materialise(frame)).count())
+        return table
+
+    monkeypatch.setattr("cohortspark.llm.manifest.materialise", counting)
+    amended = release.amended(changes_table(spark, [(RELEASE[40][2], sha256("new"))] * n_changes))
+    assert set(stored) == {n_changes} and (amended.root != release.root) == bool(n_changes)
+
+
+@pytest.mark.parametrize("ids", [[2, 130, 130, 181, 999, None], []])
+def test_proofs_of_chosen_rows_equal_those_of_the_whole_manifest(spark, release, ids):
+    wanted = small_table(spark, zip(ids), "doc_id int").withColumn("source", F.lit("clash"))
+    expected = [row for row in by_brute_force(RELEASE, {}, 3) if row["doc_id"] in ids]
+    assert_same_paths(release.proofs(wanted), expected)
