@@ -105,8 +105,9 @@ def _affected_stays(tables: StudyTables, delivery: Delivery) -> KeySet:
 class _Excerpt(StudyTables):
     """The stage tables of some stays, which last as long as the current scratch scope."""
 
-    def __init__(self, study: Study, ids: KeySet):
-        stays = materialise(ids.rows_of(study.sources.open("icustay_detail")))
+    def __init__(self, tables: StudyTables, ids: KeySet):
+        study, deliveries = tables.study, tables.deliveries
+        stays = materialise(ids.among(deliveries.corrected("icustay_detail", ids.narrowed)))
         end = F.greatest(study.landmark, "icu_outtime")
         spans, *others = run_together(
             study.spark,
@@ -119,13 +120,13 @@ class _Excerpt(StudyTables):
         keys = {own.column: own for own in (ids, *others)}
 
         def load(name: str) -> DataFrame | None:
-            table = stays if name == "icustay_detail" else study.sources.open(name)
-            if table is None or name not in STAY_LINKS:
-                return table
-            own = keys[STAY_LINKS[name]]
-            if name in _TIMED_EVENTS:
-                return own.narrowed(table).where(spans.contain(_TIMED_EVENTS[name]))
-            return own.rows_of(table)
+            if name not in STAY_LINKS:
+                return stays if name == "icustay_detail" else study.sources.open(name)
+            # Records are only ever joined to the stays, so a few of other stays do no harm.
+            table = deliveries.corrected(name, keys[STAY_LINKS[name]].narrowed)
+            if table is not None and name in _TIMED_EVENTS:
+                return table.where(spans.contain(_TIMED_EVENTS[name]))
+            return table
 
         super().__init__(Study(Sources(study.spark, load), study.spec), TableStore(study.spark))
 
@@ -135,11 +136,11 @@ class _Excerpt(StudyTables):
 
 def _rebuild(tables: StudyTables, stages: list[str], ids: KeySet) -> DataFrame:
     """Bring the stages' rows for these stays up to date, and return the stored log."""
-    store, excerpt = tables.store, _Excerpt(tables.study, ids)
+    store, excerpt = tables.store, _Excerpt(tables, ids)
     new = {name: excerpt.stage(name) for name in reversed(stages)}
 
     def compare() -> DataFrame:
-        old = {name: ids.rows_of(store.read(name)) for name in stages}
+        old = {name: ids.among(store.read_narrowed(name, ids.narrowed)) for name in stages}
         return reduce(DataFrame.union, (_changes(name, old[name], new[name]) for name in stages))
 
     def apply(name: str) -> None:

@@ -10,7 +10,7 @@ a deletion removes every copy, and a correction is a deletion and a new row.
 
 import hashlib
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import NamedTuple, Self
@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.values import row_hash
 from cohortspark.session import run_together
-from cohortspark.sources.keyed import KeySet
+from cohortspark.sources.keyed import MAX_LISTED_KEYS, KeySet
 from cohortspark.sources.schemas import ROW_IDS, SCHEMAS, STAY_LINKS, study_columns
+from cohortspark.sources.sieves import Sieve
 from cohortspark.sources.store import TableStore
 from cohortspark.sources.tables import Sources
 
@@ -152,6 +153,13 @@ class DeliveryLog:
 
         return Sources(self._sources.spark, load) if received else self._sources
 
+    def corrected(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+        """The rows of one corrected table that a filter lets through, before any are shuffled."""
+        table = self._sources.open(name)
+        if table is None or name not in self._parts:
+            return None if table is None else narrow(table)
+        return _corrected(table, self._store.read(_PREFIX + name), self._parts[name], narrow)
+
     def all_versions(self, name: str, delivery: Delivery, *columns: str) -> DataFrame:
         """These columns of the rows that a received delivery names, as they have ever been."""
         changes, key = delivery.changes[name], ROW_IDS.get(name)
@@ -179,8 +187,16 @@ def _summary(changes: DataFrame):
     return changes.select(content.alias("content"), F.bool_or("_deleted").alias("deletes")).first()
 
 
-def _corrected(release: DataFrame, changes: DataFrame, parts: list[Part]) -> DataFrame:
-    """A released table without the rows that were replaced, and with the newest delivered ones."""
+def _corrected(
+    release: DataFrame,
+    changes: DataFrame,
+    parts: list[Part],
+    narrow: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """A released table without the rows that were replaced, and with the newest delivered ones.
+
+    A ``narrow`` table lasts as long as the current scratch scope.
+    """
     name = parts[0].table
     identity, has_id = _identity(name), name in ROW_IDS
     is_same = " AND ".join(f"{c} {'=' if has_id else '<=>'} _named_{c}" for c in identity)
@@ -189,11 +205,22 @@ def _corrected(release: DataFrame, changes: DataFrame, parts: list[Part]) -> Dat
         names = [F.col(column).alias(f"_named_{column}") for column in identity]
         return some_changes.groupBy(*names).agg(F.max("_delivery").alias("_newest"))
 
+    def without(rows: DataFrame, some_changes: DataFrame) -> DataFrame:
+        untouched = None
+        if narrow and (n_changes := some_changes.count()) > MAX_LISTED_KEYS:
+            sieve = Sieve.of(some_changes, identity, n_changes)
+            if set(some_changes.select(*identity).dtypes) <= set(rows.dtypes):
+                rows, untouched = sieve.passed(rows), sieve.stopped(rows)
+        rows = rows.join(named_by(some_changes), F.expr(is_same), "anti")
+        return rows if untouched is None else rows.union(untouched)
+
     added = changes.where("NOT _deleted")
+    if narrow:
+        release, added = narrow(release), narrow(added)
     if len(parts) > 1:
         added = added.join(named_by(changes), F.expr(f"{is_same} AND _newest > _delivery"), "anti")
     if has_id and ROW_IDS[name] in release.columns:
-        release = release.join(named_by(changes), F.expr(is_same), "anti")
+        release = without(release, changes)
     elif any(part.deletes for part in parts):
-        release = release.join(named_by(changes.where("_deleted")), F.expr(is_same), "anti")
+        release = without(release, changes.where("_deleted"))
     return release.unionByName(added.drop("_deleted", "_delivery"), allowMissingColumns=True)

@@ -10,14 +10,16 @@ import re
 import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.values import quoted, row_hash
+from cohortspark.sources.sieves import Sieve
 
-# Up to this many keys are written into the plan. More are joined, within their range.
+# Up to this many keys are written into the plan. More are sieved, within their range.
 MAX_LISTED_KEYS = 2000
 
 ROWS_PER_SHARD = 5_000_000
@@ -51,10 +53,16 @@ class KeySet:
             return cls(column, keys, values, True)
         return cls(column, keys, list(keys.select(F.min(column), F.max(column)).first()), False)
 
+    @cached_property
+    def _sieve(self) -> Sieve:
+        return Sieve.of(self.keys, [self.column], self.keys.count())
+
     def narrowed(self, table: DataFrame) -> DataFrame:
-        """The table without the rows that a mere filter shows to have none of the keys."""
+        """The table without the rows that a filter or a sieve shows to have none of the keys."""
         if not self.is_listed:
-            return table.where(F.col(self.column).between(*self.values))
+            in_range = table.where(F.col(self.column).between(*self.values))
+            is_alike = dict(table.dtypes)[self.column] == dict(self.keys.dtypes)[self.column]
+            return self._sieve.passed(in_range) if is_alike else in_range
         if not self.values:
             return table.limit(0)
         for name in table.columns:
@@ -66,11 +74,14 @@ class KeySet:
 
     def rows_of(self, table: DataFrame) -> DataFrame:
         """Exactly the rows of a table that have one of the keys."""
-        narrowed = self.narrowed(table)
+        return self.among(self.narrowed(table))
+
+    def among(self, narrowed: DataFrame) -> DataFrame:
+        """The same for a table that has been ``narrowed`` already."""
         if self.is_listed:
             return narrowed
         found = narrowed.join(self.keys.distinct(), self.column, "semi")
-        return found.select(*map(quoted, table.columns))
+        return found.select(*map(quoted, narrowed.columns))
 
 
 def write_by_key(

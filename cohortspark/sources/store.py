@@ -102,6 +102,11 @@ class TableStore:
         version = self._require(name)
         return self._resolved(version, version.folders_of(periods))
 
+    def read_narrowed(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows that a filter on the key lets through. Only their updates are resolved."""
+        version = self._require(name)
+        return self._resolved(version, version.folders_of(), narrow)
+
     def write(self, name: str, rows: DataFrame, stamp: str = "") -> DataFrame:
         """Replace the table whole and return the stored rows."""
         previous = self._current(name)
@@ -182,16 +187,21 @@ class TableStore:
             raise FileNotFoundError(f"No finished table {name} in {self.location}.")
         return version
 
-    def _resolved(self, version: _Version, folders: list[str]) -> DataFrame:
+    def _resolved(
+        self,
+        version: _Version,
+        folders: list[str],
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
         """The rows that some folders amount to."""
         changed = [folder for folder in folders if _holds_changes(folder)]
         rows = self._scan(version.schema, [folder for folder in folders if folder not in changed])
-        columns = [quoted(column) for column in rows.columns]
+        rows, columns = narrow(rows), [quoted(column) for column in rows.columns]
         if version.merges:
             return rows.groupBy(version.key).agg(*map(F.expr, version.merges)).select(*columns)
         if not changed:
             return rows
-        changes = self._latest_changes(version, changed)
+        changes = narrow(self._latest_changes(version, changed))
         untouched = rows.join(changes, version.key, "left_anti").select(*columns)
         return untouched.union(changes.where("NOT _deleted").select(*columns))
 
