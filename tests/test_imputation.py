@@ -6,7 +6,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from cohortspark.operators import forests
+from cohortspark.operators import forests, trees
 from cohortspark.operators.imputation import ForestSettings, holdout_error, impute_by_forests
 from cohortspark.session import small_table
 from tests.compare import assert_rows, rows_of
@@ -131,3 +131,25 @@ def test_trees_twenty_levels_deep_fill_better_than_shallow_ones(frame, gappy, tr
     for name in ("linear", "curved", "flag"):
         assert rmse(deep[name], truth[name]) < 0.8 * rmse(shallow[name], truth[name])
         assert deep[name].between(gappy[name].min(), gappy[name].max()).all()
+
+
+@pytest.mark.parametrize("number", [0, 7, 31])
+def test_bundled_predictors_get_the_histograms_that_they_would_get_alone(number):
+    random, n = np.random.default_rng(number), 200_000
+    bins = np.stack([random.integers(k, size=n) * (255 // k) for k in (255, 2, 2, 5, 99, 1, 17)])
+    hashes = random.integers(2**64, size=n, dtype=np.uint64)
+    targets = random.integers(2**32, size=n)
+    sample = trees.Sample(hashes, bins.astype(np.uint8), targets.astype(float))
+    tree = trees.Tree(number, np.array([0, 1, 4]), np.array([90, 5, 255], np.uint8), np.zeros(4))
+    ((_, tally),) = trees.Tally.for_each(sample, [tree])
+
+    draws = hashes + np.uint64((number + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    draws = (draws ^ (draws >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    draws = (draws ^ (draws >> 27)) * np.uint64(0x94D049BB133111EB)
+    weights = np.searchsorted(trees._POISSON, draws.astype(float))
+    expected, leaves = np.zeros((2, 4, len(bins), 17), np.int64), tree.leaves_of(sample.bins)
+    for place, cells in enumerate((bins + number % 16) // 16):
+        np.add.at(expected[0], (leaves, place, cells), weights)
+        np.add.at(expected[1], (leaves, place, cells), weights * targets)
+    assert np.array_equal(tally.histogram(tree, np.array([1, 2, 3])), expected[:, 1:])
+    assert len(trees._bundles(sample.bins)) < len(bins) / 2
