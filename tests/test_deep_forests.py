@@ -74,6 +74,13 @@ def test_the_size_of_a_block_changes_no_bit(spark, data, max_depth, fan_in, wave
     assert whole.equals(predict(spark, data[::-1], trees=3, max_depth=max_depth, block_rows=700))
 
 
+def test_blocks_are_stored_once_however_many_levels_are_cut(spark, data, monkeypatch):
+    stored = []
+    monkeypatch.setattr(deep_forests, "checkpoint", lambda frame: stored.append(frame) or frame)
+    assert len(predict(spark, data, trees=1, max_depth=2, block_rows=1200)) == len(data)
+    assert len(stored) == 1
+
+
 def test_a_node_has_the_same_few_cells_however_its_rows_are_parted():
     random, growth, n = np.random.default_rng(1), Growth(None, 1, 0), 5000
     values = np.stack([random.normal(size=n), random.lognormal(0, 30, n), np.arange(n) % 300.0])
