@@ -50,12 +50,11 @@ def stabilised_weights(
             "_is_first": number == 1,
             "_log_number": F.ln(number),
             "_is_whole": F.bool_and(is_known).over(so_far),
-            "_row": F.struct(*ids),
         }
     )
     rows = materialise(described.where("_is_whole"))
     models = [Model(treatment, _HISTORY), Model(treatment, (*_HISTORY, *confounders))]
-    plain, adjusted = fit_models(rows, "_row", models)
+    plain, adjusted = fit_models(rows, [quoted(unit), quoted(period)], models)
 
     def log_chance(fit: Fit) -> Column:
         chance = F.when(treated, fit.probability()).otherwise(1 - fit.probability())
@@ -63,7 +62,7 @@ def stabilised_weights(
 
     weight = F.exp(F.sum(log_chance(plain) - log_chance(adjusted)).over(so_far))
     weighted = rows.withColumns({"pscore": adjusted.probability(), "weight": weight})
-    return weighted.drop("_is_first", "_log_number", "_is_whole", "_row")
+    return weighted.drop("_is_first", "_log_number", "_is_whole")
 
 
 def pooled_odds_ratio(

@@ -24,7 +24,7 @@ from cohortspark.functions.values import quoted
 from cohortspark.operators.conditioning import Doubtful, certain_terms, orthogonal_bases
 from cohortspark.operators.information import Information
 from cohortspark.operators.newton import EXACT, SHORT_STEP, NewtonSearch
-from cohortspark.operators.row_blocks import RowBlocks
+from cohortspark.operators.row_blocks import Key, RowBlocks
 from cohortspark.session import small_table
 
 INTERCEPT = "const"
@@ -144,7 +144,7 @@ class Design:
     """Columns of a frame, cached for fitting any models on them. Use it in a ``with`` block."""
 
     def __init__(
-        self, frame: DataFrame, key: str, columns: Sequence[str], partitions: int | None = None
+        self, frame: DataFrame, key: Key, columns: Sequence[str], partitions: int | None = None
     ):
         self._columns = list(dict.fromkeys(columns))
         if INTERCEPT in self._columns:
@@ -287,7 +287,7 @@ class Design:
         )
 
 
-def fit_models(frame: DataFrame, key: str, models: Sequence[Model]) -> list[Fit]:
+def fit_models(frame: DataFrame, key: Key, models: Sequence[Model]) -> list[Fit]:
     """Fit several models on one frame, whose rows are identified by ``key``."""
     if not models:
         return []

@@ -24,6 +24,7 @@ MAX_SUMMARY_VALUES = 2_000_000
 
 _PARTIALS = "slot bigint, partial binary"
 
+Key = str | Sequence[str]
 Summarise = Callable[[np.ndarray], np.ndarray]
 Combine = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -34,14 +35,18 @@ class RowBlocks:
     Rows are dealt to partitions by their unique ``key`` and partial results are combined in a fixed
     order, so sums don't depend on the order of the input or on which tasks finish first. The cache
     keeps its lineage: a lost executor's blocks are computed again.
+
+    Of a key of several columns only the first deals the rows. Rows that share it then stay next to
+    each other, and whatever they have in common is compressed away in the shuffle.
     """
 
     def __init__(
-        self, frame: DataFrame, key: str, columns: Sequence[str], partitions: int | None = None
+        self, frame: DataFrame, key: Key, columns: Sequence[str], partitions: int | None = None
     ):
         self._width = len(columns)
         self._partitions = partitions or _partition_count(frame)
-        dealt = frame.repartition(self._partitions, key).sortWithinPartitions(key)
+        keys = [key] if isinstance(key, str) else key
+        dealt = frame.repartition(self._partitions, keys[0]).sortWithinPartitions(*keys)
         self._blocks = _packed(dealt, columns).persist()
 
     def reduce(self, summarise: Summarise, combine: Combine = np.add) -> np.ndarray:

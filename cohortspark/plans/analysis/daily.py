@@ -17,6 +17,7 @@ from cohortspark.plans.cohort.panel import day_panel
 from cohortspark.plans.cohort.tables import StudyTables
 from cohortspark.plans.spec import OUTCOME, StudySpec
 from cohortspark.session import run_together
+from cohortspark.sources.scratch import materialise
 
 # Truncated weights are kept between these quantiles.
 _TRUNCATION = {"lowest": 0.01, "highest": 0.99}
@@ -30,10 +31,12 @@ def weighted_days(tables: StudyTables, spec: StudySpec) -> DataFrame:
     treatment = _daily_treatment(spec)
 
     def build() -> DataFrame:
-        stays = analysis.complete_in(analysis.kept).drop(analysis.treatment, analysis.outcome)
+        complete = analysis.complete_in(analysis.kept)
+        stays = complete.drop(analysis.treatment, analysis.outcome)
         stays = stays.join(tables.cohort.select("stay_id", "baseline_creat"), "stay_id")
+        cohort = materialise(tables.cohort.join(complete, "stay_id", "semi"))
         day_before = F.lag("creatinine").over(Window.partitionBy("stay_id").orderBy("followup_day"))
-        panel = day_panel(tables.study, tables.cohort, tables.outcome)
+        panel = day_panel(tables.study, cohort, tables.outcome)
         days = panel.select(*_DAY, treatment, OUTCOME, day_before.alias("earlier_creatinine"))
         rise = F.zeroifnull(F.ln(F.col("earlier_creatinine") / F.col("baseline_creat")))
         days = days.join(stays, "stay_id").withColumn("creatinine_rise", rise)

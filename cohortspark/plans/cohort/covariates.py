@@ -189,7 +189,8 @@ def recorded_features(study: Study, stays: DataFrame) -> DataFrame:
 
 def with_covariates(study: Study, cohort: DataFrame, history: DataFrame) -> DataFrame:
     """Complete the covariates of stays that carry their RDW, doses and ventilation start."""
-    stays = study.attach_admissions(attach(cohort, ["stay_id"], first_day_chart(study)), history)
+    # The chart is the widest part. Joined last, it is shuffled only once.
+    stays = attach(study.attach_admissions(cohort, history), ["stay_id"], first_day_chart(study))
     treatments = ["cabg", *(drugs.column for drugs in study.spec.cotreatments)]
     stays = zero_filled(with_ventilation(study, stays), treatments)
     return stays.withColumnRenamed("egfr_baseline", "egfr")

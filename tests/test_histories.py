@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortspark.operators.histories import PREVIOUS, pooled_odds_ratio, stabilised_weights
+from cohortspark.operators.row_blocks import RowBlocks
 from tests import brute_force
 from tests.compare import assert_rows
 
@@ -67,3 +68,11 @@ def test_without_rows_or_without_events_there_is_no_estimate(spark, ward):
     assert_rows(pooled_odds_ratio(calm, *roles, F.lit(2)), [(50, 50, 2.0, 2.0, *no_estimate)])
     nothing = pooled_odds_ratio(stabilised_weights(calm.limit(0), *ROLES), *roles, F.col("weight"))
     assert_rows(nothing, [(0, 0, None, None, *no_estimate)])
+
+
+def test_the_periods_of_a_unit_are_fitted_next_to_each_other(spark):
+    periods = spark.range(300).selectExpr("id % 100 AS unit", "id DIV 100 AS period")
+    blocks = RowBlocks(periods, ["unit", "period"], ["unit", "period"], partitions=4)
+    in_turn = blocks.reduce(lambda block: np.array([np.sum(np.diff(block[1]) == 1)], float))
+    blocks.release()
+    assert in_turn == [200]
