@@ -22,7 +22,7 @@ from cohortspark.plans.cohort.tables import STAGES, StudyTables
 from cohortspark.session import run_together, small_table
 from cohortspark.sources.deliveries import Delivery
 from cohortspark.sources.keyed import KeySet
-from cohortspark.sources.schemas import STAY_LINKS
+from cohortspark.sources.schemas import ROW_IDS, STAY_LINKS
 from cohortspark.sources.scratch import materialise, scratch_scope
 from cohortspark.sources.store import TableStore
 from cohortspark.sources.tables import Sources
@@ -81,11 +81,16 @@ def refresh_in_turn(tables: StudyTables, deliveries: Iterable[Delivery]) -> Data
 
 
 def _affected_stays(tables: StudyTables, delivery: Delivery) -> KeySet:
-    """The stays that the delivered rows belong to, or have ever belonged to."""
+    """The stays that the delivered rows belong to, or have ever belonged to.
+
+    In a table with one row per stay, a row that the delivery leaves as it was does not count.
+    """
     study = tables.study
 
     def stays_of(name: str) -> DataFrame:
         link, time = STAY_LINKS.get(name, "stay_id"), _TIMED_EVENTS.get(name)
+        if link == "stay_id" and name in ROW_IDS:
+            return tables.deliveries.differences(name, delivery)
         if link == "stay_id":
             return tables.deliveries.all_versions(name, delivery, link)
         if time is None:

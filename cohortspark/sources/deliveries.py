@@ -160,6 +160,24 @@ class DeliveryLog:
             return None if table is None else narrow(table)
         return _corrected(table, self._store.read(_PREFIX + name), self._parts[name], narrow)
 
+    def differences(self, name: str, delivery: Delivery) -> DataFrame:
+        """The rows that a received delivery brings into a table with an id, or takes out of it.
+
+        Rows that it merely repeats, or that a higher-numbered delivery overrules, are left out.
+        """
+        key, release = ROW_IDS[name], self._sources.open(name)
+        if release is None or key not in release.columns:
+            return delivery.changes[name].drop("_deleted")
+        ids, parts = KeySet.of(delivery.changes[name], key), self._parts[name]
+        release, stored = map(ids.narrowed, (release, self._store.read(_PREFIX + name)))
+        before, after = (
+            _corrected(release, changes, parts).select(*SCHEMAS[name])
+            for changes in (stored.where(f"_delivery != {delivery.number:d}"), stored)
+        )
+        signed = before.withColumn("_sign", F.lit(-1)).union(after.withColumn("_sign", F.lit(1)))
+        balance = signed.groupBy(*SCHEMAS[name]).agg(F.sum("_sign").alias("_sign"))
+        return balance.where("_sign != 0").drop("_sign")
+
     def all_versions(self, name: str, delivery: Delivery, *columns: str) -> DataFrame:
         """These columns of the rows that a received delivery names, as they have ever been."""
         changes, key = delivery.changes[name], ROW_IDS.get(name)
