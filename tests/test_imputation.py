@@ -1,3 +1,5 @@
+from unittest import mock
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -6,7 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from cohortspark.operators import forests, trees
+from cohortspark.operators import forests, imputation, trees
 from cohortspark.operators.imputation import ForestSettings, holdout_error, impute_by_forests
 from cohortspark.session import small_table
 from tests.compare import assert_rows, rows_of
@@ -153,3 +155,24 @@ def test_bundled_predictors_get_the_histograms_that_they_would_get_alone(number)
         np.add.at(expected[1], (leaves, place, cells), weights * targets)
     assert np.array_equal(tally.histogram(tree, np.array([1, 2, 3])), expected[:, 1:])
     assert len(trees._bundles(sample.bins)) < len(bins) / 2
+
+
+def test_sums_stay_exact_when_one_cell_gets_all_rows_with_the_largest_target():
+    n = 300_001
+    hashes = np.random.default_rng(3).integers(2**64, size=n, dtype=np.uint64)
+    sample = trees.Sample(hashes, np.zeros((1, n), np.uint8), np.full(n, 2.0**32))
+    weights, tree = trees._bootstrap_weights(hashes, 5), trees.Tree.seedling(5, 0.0)
+    drawn = sample.drawn_for([5])._replace(hashes=hashes[:0])
+    assert np.array_equal(drawn.weights(5), weights)
+    ((_, tally),) = trees.Tally.for_each(drawn, [tree])
+    size = int(weights.sum())
+    assert tally.histogram(tree, np.array([0]))[:, 0, 0, 0].tolist() == [size, size * 2**32]
+
+
+def test_halves_of_a_forest_grow_side_by_side_into_the_same_trees(spark, frame):
+    small = {"trees": 5, "max_depth": 3, "max_sweeps": 1}
+    block_rows = frame.count() // spark.sparkContext.defaultParallelism // 2
+    with mock.patch.object(imputation, "run_together", wraps=imputation.run_together) as run:
+        in_blocks = impute(frame, block_rows=block_rows, **small)
+    assert [len(call.args[1]) for call in run.call_args_list] == [2, 2, 2]
+    assert in_blocks.equals(impute(frame, **small))
