@@ -10,7 +10,9 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortspark.functions.values import quoted
 from cohortspark.operators.histories import PREVIOUS, pooled_odds_ratio, stabilised_weights
+from cohortspark.operators.missing import is_complete
 from cohortspark.operators.quantiles import select_quantiles
 from cohortspark.plans.analysis.frames import Analysis
 from cohortspark.plans.cohort.panel import day_panel
@@ -24,19 +26,23 @@ _TRUNCATION = {"lowest": 0.01, "highest": 0.99}
 
 _DAY = ("stay_id", "followup_day")
 
+# What a stay's days and their events are found by.
+_TIMELINE = ("subject_id", "hadm_id", "icu_intime", "icu_outtime", "first_aki_time")
+
 
 def weighted_days(tables: StudyTables, spec: StudySpec) -> DataFrame:
     """The stored days at risk of the complete cases, with their treatment, outcome and weight."""
-    analysis = Analysis(tables.analysis_table, tables.store, spec, tables.stamp)
+    analysis = Analysis(tables.analysis_table_with_baseline(), tables.store, spec, tables.stamp)
     treatment = _daily_treatment(spec)
 
     def build() -> DataFrame:
-        complete = analysis.complete_in(analysis.kept)
-        stays = complete.drop(analysis.treatment, analysis.outcome)
-        stays = stays.join(tables.cohort.select("stay_id", "baseline_creat"), "stay_id")
-        cohort = materialise(tables.cohort.join(complete, "stay_id", "semi"))
+        complete = analysis.frame_with(analysis.kept, "baseline_creat", *_TIMELINE).where(
+            is_complete([analysis.treatment, analysis.outcome, *analysis.kept])
+        )
+        stays = complete.select("stay_id", "baseline_creat", *map(quoted, analysis.kept))
+        cohort = materialise(complete.select("stay_id", *_TIMELINE))
         day_before = F.lag("creatinine").over(Window.partitionBy("stay_id").orderBy("followup_day"))
-        panel = day_panel(tables.study, cohort, tables.outcome)
+        panel = day_panel(tables.study, cohort)
         days = panel.select(*_DAY, treatment, OUTCOME, day_before.alias("earlier_creatinine"))
         rise = F.zeroifnull(F.ln(F.col("earlier_creatinine") / F.col("baseline_creat")))
         days = days.join(stays, "stay_id").withColumn("creatinine_rise", rise)

@@ -72,8 +72,8 @@ def treated_cohort(study: Study) -> DataFrame:
     return with_treatment(study, followed_cohort(study, study.spec.treatment_drugs))
 
 
-def analysis_table(study: Study) -> DataFrame:
-    """The cohort with its exposure, outcome and covariates."""
+def analysis_table(study: Study, *more: str) -> DataFrame:
+    """The cohort with its exposure, outcome and covariates, and ``more`` of its own columns."""
     study.sources.check(study_columns(HOSPITAL_SCHEMAS))
     classes = study.spec.treatment_drugs + study.spec.cotreatments
     cohort, history = run_together(
@@ -84,4 +84,4 @@ def analysis_table(study: Study) -> DataFrame:
         ],
     )
     stays = with_covariates(study, with_treatment(study, cohort), history)
-    return stays.selectExpr(*analysis_columns(study.spec))
+    return stays.selectExpr(*analysis_columns(study.spec), *more)

@@ -40,14 +40,18 @@ def days_at_risk(study: Study, stays: DataFrame) -> DataFrame:
     )
 
 
-def day_panel(study: Study, cohort: DataFrame, outcome: DataFrame) -> DataFrame:
+def day_panel(study: Study, cohort: DataFrame, outcome: DataFrame | None = None) -> DataFrame:
     """The cohort's ``days_at_risk``, with treatment and creatinine as they stood at each start.
 
     ``on_<treatment>`` is 1 if a dose began in the 24 hours up to then, and ``ever_<treatment>`` if
     one has since ICU admission. ``creatinine`` is the latest valid result since admission, the
     lowest of several. All three ranges include both ends, and rows without a time never count.
+
+    A cohort that has its ``first_aki_time`` needs no ``outcome``.
     """
-    days = days_at_risk(study, cohort.join(outcome.select("stay_id", "first_aki_time"), "stay_id"))
+    if outcome is not None:
+        cohort = cohort.join(outcome.select("stay_id", "first_aki_time"), "stay_id")
+    days = days_at_risk(study, cohort)
     day_before = plus_hours("day_start", -24)
     since = F.when(F.col("followup_day") == 1, F.col("icu_intime")).otherwise(day_before)
     spans = days.select(*_DAY, "subject_id", "hadm_id", "day_start", since.alias("since"))

@@ -142,6 +142,14 @@ class StudyTables:
         """The same table. If it has to be built, that takes one pass and stores no other stage."""
         return self.stored("analysis_table", lambda: one_pass.analysis_table(self.study))
 
+    def analysis_table_with_baseline(self) -> DataFrame:
+        """The same with ``baseline_creat``, also in one pass unless the cohort is stored."""
+        if self.store.stamp("cohort") == self.stamp:
+            baselines = self.cohort.select("stay_id", "baseline_creat")
+            return self.analysis_table.join(baselines, "stay_id")
+        name = "analysis_table_with_baseline"
+        return self.stored(name, lambda: one_pass.analysis_table(self.study, "baseline_creat"))
+
     def check_sources(self) -> None:
         """Stop before anything is written if any source is unusable."""
         self.study.sources.check(study_columns(HOSPITAL_SCHEMAS))

@@ -9,8 +9,10 @@ from cohortspark.operators.crowding import salt_counts, salted_join
 from cohortspark.operators.matching import Matching
 from cohortspark.operators.ordered import exact_quantiles
 from cohortspark.operators.quality import key_repeats
+from cohortspark.plans.analysis.jobs import treatment_history_weights
 from cohortspark.plans.cohort import one_pass
 from cohortspark.plans.cohort.study import Study
+from cohortspark.plans.cohort.tables import STAGES, StudyTables
 from cohortspark.plans.cohort.timeline import event_timeline
 from cohortspark.plans.effects.jobs import landmark_sensitivity
 from tests.compare import assert_rows, plan_of
@@ -97,3 +99,15 @@ def test_copies_of_one_event_are_split_over_tasks(spark, tiny_data):
     cohort = one_pass.followed_cohort(flooded).select("stay_id")
     cohort.collect()
     assert "SortMergeJoin(skew=true)" in plan_of(cohort, "simple")
+
+
+def test_daily_weights_build_no_stages_but_use_stored_ones(spark, tiny_data, tmp_path):
+    direct, staged = (str(tmp_path / name) for name in ("direct", "staged"))
+    weights = treatment_history_weights(spark, tiny_data, direct).collect()
+    stored = StudyTables.open(spark, tiny_data, direct).store.names()
+    assert weights and not set(STAGES).intersection(stored)
+
+    tables = StudyTables.open(spark, tiny_data, staged)
+    tables.stage("cohort")
+    assert_rows(treatment_history_weights(spark, tiny_data, staged), weights, tolerance=1e-6)
+    assert not tables.store.exists("analysis_table_with_baseline")
