@@ -196,19 +196,35 @@ class Design:
     def _scale(self, model: Model) -> np.ndarray:
         return np.append(1.0, self._spread[self._places(model.predictors)])
 
-    def _reader(self, response: int, terms: list[int], basis: np.ndarray | None = None) -> Callable:
-        """What gives a task the scaled terms and the signed response of a block's usable rows."""
+    def _scaler(self, terms: list[int]) -> Callable:
+        """What gives a task a block's scaled terms, of which the first is the intercept."""
         centre = np.append(self._centre, 0.0)[terms, None]
         spread = np.append(self._spread, 1.0)[terms, None]
+
+        def scale(block):
+            scaled = block[terms]
+            scaled[0] = 1.0
+            scaled -= centre
+            scaled /= spread
+            return scaled
+
+        return scale
+
+    def _reader(
+        self, response: int, terms: list[int], among: list[int], basis: np.ndarray | None = None
+    ) -> Callable:
+        """What gives a task the terms and the signed response of a block's usable rows.
+
+        It takes the block, and what the ``_scaler`` of all the terms ``among`` has made of it.
+        """
+        own = slice(None) if terms == among else [among.index(term) for term in terms]
         gappy = sorted(self._gappy.intersection([response, *terms]))
 
-        def read(block):
-            x, sign = block[terms], np.where(block[response] == 1, 1.0, -1.0)
+        def read(block, scaled):
+            x, sign = scaled[own], (block[response] == 1) * 2.0 - 1.0
             if gappy:
                 usable = np.isfinite(block[gappy]).all(axis=0)
                 x, sign = x[:, usable], sign[usable]
-            x[0] = 1.0
-            x = (x - centre) / spread
             return x if basis is None else basis @ x, sign
 
         return read
@@ -228,14 +244,16 @@ class Design:
             response = self._columns.index(model.response)
             groups[response, point, rebased, rows].append((places, model))
 
-        requests, layouts = [], []
+        used = (place for members in groups.values() for places, _ in members for place in places)
+        requests, layouts, among = [], [], list(dict.fromkeys(used))
         for (response, point, rebased, _), members in groups.items():
             terms = list(dict.fromkeys(place for places, _ in members for place in places))
             position = np.array([dict(point).get(term, 0.0) for term in terms])
-            requests.append((self._reader(response, terms, self._bases.get(rebased)), position))
+            read = self._reader(response, terms, among, self._bases.get(rebased))
+            requests.append((read, position))
             layouts.append(terms)
 
-        sums, doubtful = self._blocks.reduce(_likelihood_sums(requests)), {}
+        sums, doubtful = self._blocks.reduce(_likelihood_sums(self._scaler(among), requests)), {}
         for terms, members in zip(layouts, groups.values()):
             k = len(terms)
             (n, likelihood), score, information, sums = np.split(sums, np.cumsum([2, k, k * k]))
@@ -256,9 +274,10 @@ class Design:
         designs = []
         for model, certain in doubtful.items():
             places = self._places(model.predictors)
-            read = self._reader(self._columns.index(model.response), [_ONES, *places])
+            terms, response = [_ONES, *places], self._columns.index(model.response)
+            read = _terms_of(self._scaler(terms), self._reader(response, terms, terms))
             offsets = np.append(0.0, self._centre[places] / self._spread[places])
-            designs.append(Doubtful(lambda block, read=read: read(block)[0], offsets, certain))
+            designs.append(Doubtful(read, offsets, certain))
         self._examined.update(doubtful)
         bases = zip(doubtful, orthogonal_bases(self._blocks, designs))
         self._bases |= {model: basis for model, basis in bases if basis is not None}
@@ -317,13 +336,20 @@ def to_own_units(centres: np.ndarray, spreads: np.ndarray) -> np.ndarray:
     return conversion
 
 
-def _likelihood_sums(requests: list[tuple[Callable, np.ndarray]]) -> Callable:
-    """What a task computes per block: each model's rows, likelihood, gradient and information."""
+def _terms_of(scale: Callable, read: Callable) -> Callable:
+    return lambda block: read(block, scale(block))[0]
+
+
+def _likelihood_sums(scale: Callable, requests: list[tuple[Callable, np.ndarray]]) -> Callable:
+    """What a task computes per block: each model's rows, likelihood, gradient and information.
+
+    The block is scaled once for all the models.
+    """
 
     def summarise(block):
-        sums = []
+        sums, scaled = [], scale(block)
         for read, position in requests:
-            x, sign = read(block)
+            x, sign = read(block, scaled)
             margin = sign * (position @ x)
             tail = np.exp(-np.abs(margin))
             residual = sign * np.where(margin >= 0, tail, 1.0) / (1 + tail)
