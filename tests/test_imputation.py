@@ -176,3 +176,42 @@ def test_halves_of_a_forest_grow_side_by_side_into_the_same_trees(spark, frame):
         in_blocks = impute(frame, block_rows=block_rows, **small)
     assert [len(call.args[1]) for call in run.call_args_list] == [2, 2, 2]
     assert in_blocks.equals(impute(frame, **small))
+
+
+def random_tree(random, number, depth, n_predictors):
+    predictors, edges = random.integers([[n_predictors], [256]], size=(2, 2**depth - 1))
+    return trees.Tree(number, predictors, edges.astype(np.uint8), random.random(2**depth))
+
+
+@pytest.mark.parametrize("n, depth", [(0, 2), (1, 3), (1001, 7), (300_003, 1), (40_005, 5)])
+def test_rows_added_leaf_by_leaf_give_the_plain_histograms(n, depth):
+    random, levels = np.random.default_rng(n), (256, 256, 9, 8, 3, 3, 2, 2, 2, 2, 1, 40)
+    bins = np.stack([random.permutation(256)[random.integers(k, size=n)] for k in levels])
+    hashes = random.integers(2**64, size=n, dtype=np.uint64)
+    targets = random.integers(2**32, size=n)
+    sample = trees.Sample(hashes, bins.astype(np.uint8), targets.astype(float))
+    forest = [random_tree(random, number, depth, len(bins)) for number in (0, 1, 15, 31)]
+    for tree, tally in trees.Tally.for_each(sample, forest):
+        weights, leaves = sample.weights(tree.number), tree.leaves_of(sample.bins)
+        expected = np.zeros((2, 2**depth, len(bins), 17), np.int64)
+        for place, cells in enumerate((bins + tree.number % 16) // 16):
+            np.add.at(expected[0], (leaves, place, cells), weights)
+            np.add.at(expected[1], (leaves, place, cells), weights * targets)
+        for wanted in (np.arange(2**depth), np.arange(1, 2**depth, 2)):
+            assert np.array_equal(tally.histogram(tree, wanted), expected[:, wanted])
+
+
+def test_trees_that_make_the_same_test_compare_its_rows_once():
+    edges = []
+
+    class Watched(np.ndarray):
+        def __gt__(self, edge):
+            edges.append(edge)
+            return np.asarray(self) > edge
+
+    bins = np.random.default_rng(4).integers(256, size=(2, 999), dtype=np.uint8)
+    sample = trees.Sample(np.arange(999, dtype=np.uint64), bins.view(Watched), np.ones(999))
+    tree = trees.Tree(0, np.array([0, 1, 1]), np.array([127, 63, 63], np.uint8), np.zeros(4))
+    for tree, tally in trees.Tally.for_each(sample, [tree._replace(number=n) for n in (0, 16, 32)]):
+        tally.histogram(tree, np.array([0, 3]))
+    assert edges == [127, 63]
