@@ -215,3 +215,18 @@ def test_trees_that_make_the_same_test_compare_its_rows_once():
     for tree, tally in trees.Tally.for_each(sample, [tree._replace(number=n) for n in (0, 16, 32)]):
         tally.histogram(tree, np.array([0, 3]))
     assert edges == [127, 63]
+
+
+def test_each_half_of_a_forest_reads_only_its_own_bootstraps_from_the_cache(spark, frame):
+    next_level, read = forests.ForestTrainer._next_level, []
+
+    def watched(trainer, samples, *rest):
+        plan = samples._jdf.queryExecution().sparkPlan()
+        read.append(plan.collectLeaves().head().schema().simpleString())
+        return next_level(trainer, samples, *rest)
+
+    block_rows = frame.count() // spark.sparkContext.defaultParallelism // 2
+    settings = ForestSettings(trees=2, max_depth=1, max_sweeps=1, block_rows=block_rows)
+    with mock.patch.object(forests.ForestTrainer, "_next_level", watched):
+        impute_by_forests(frame, "id", ["a", "linear"], settings)
+    assert len(set(read)) == 2 and all(columns.count("draws") == 1 for columns in read)
