@@ -230,3 +230,22 @@ def test_each_half_of_a_forest_reads_only_its_own_bootstraps_from_the_cache(spar
     with mock.patch.object(forests.ForestTrainer, "_next_level", watched):
         impute_by_forests(frame, "id", ["a", "linear"], settings)
     assert len(set(read)) == 2 and all(columns.count("draws") == 1 for columns in read)
+
+
+@pytest.mark.parametrize("n, depth", [(0, 3), (1, 1), (500, 6), (700, 8)])
+def test_trees_predict_together_what_walking_down_each_gives(n, depth):
+    random = np.random.default_rng(depth)
+    bins = random.integers(256, size=(5, n), dtype=np.uint8)
+    forest = [random_tree(random, number, depth, len(bins)) for number in range(64)]
+
+    def walked(tree, row):
+        node = 0
+        while node < len(tree.edges):
+            node = 2 * node + 1 + (row[tree.predictors[node]] > tree.edges[node])
+        return tree.means[node - len(tree.edges)]
+
+    expected = [sum(walked(tree, row) for tree in forest) / len(forest) for row in bins.T]
+    leaves_of = trees.Tree.leaves_of
+    with mock.patch.object(trees.Tree, "leaves_of", autospec=True, side_effect=leaves_of) as passes:
+        assert forests.predict(forest, bins).tolist() == expected
+    assert passes.call_count < len(forest) / 2
