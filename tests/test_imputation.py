@@ -249,3 +249,16 @@ def test_trees_predict_together_what_walking_down_each_gives(n, depth):
     with mock.patch.object(trees.Tree, "leaves_of", autospec=True, side_effect=leaves_of) as passes:
         assert forests.predict(forest, bins).tolist() == expected
     assert passes.call_count < len(forest) / 2
+
+
+def test_few_gaps_wait_for_one_checkpoint_and_get_the_same_fills(spark, monkeypatch):
+    names = [f"x{place}" for place in range(6)]
+    columns = [f"IF(id % 97 = {i}, NULL, id % {7 + i} + id % 5) AS x{i}" for i in range(6)]
+    units = spark.range(1000).selectExpr("id", *columns)
+    settings = ForestSettings(trees=3, max_depth=2, max_sweeps=1)
+    with mock.patch.object(imputation, "checkpoint", wraps=imputation.checkpoint) as stored:
+        filled = rows_of(impute_by_forests(units, "id", names, settings))
+    # The packed blocks, and their fills at the end of the sweep.
+    assert stored.call_count == 2
+    monkeypatch.setattr(imputation, "_FORESTS_PER_CHECKPOINT", 1)
+    assert sorted(rows_of(impute_by_forests(units, "id", names, settings))) == sorted(filled)
