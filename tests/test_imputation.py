@@ -217,6 +217,52 @@ def test_trees_that_make_the_same_test_compare_its_rows_once():
     assert edges == [127, 63]
 
 
+@pytest.mark.parametrize("n, depth", [(0, 1), (999, 0), (3001, 0), (30_001, 3), (250_003, 1)])
+def test_teams_of_trees_get_the_plain_histograms(n, depth):
+    random, levels = np.random.default_rng(n), (256, 256, 9, 3, 2, 2, 1, 40)
+    bins = np.stack([random.permutation(256)[random.integers(k, size=n)] for k in levels])
+    hashes = random.integers(2**64, size=n, dtype=np.uint64)
+    targets = 2**32 - random.integers(99, size=n)
+    sample = trees.Sample(hashes, bins.astype(np.uint8), targets.astype(float))
+    model, other = (random_tree(random, 3, depth, len(bins)) for _ in range(2))
+    forest = [other, *(model._replace(number=number) for number in (4, *range(19, 150, 16)))]
+    wanted = {tree.number: np.arange(2**depth) for tree in forest} | {35: np.array([0])}
+
+    counted = dict(forests._counted(sample, forest, wanted))
+    assert counted.keys() == wanted.keys()
+    for tree in forest:
+        weights, leaves = sample.weights(tree.number), tree.leaves_of(sample.bins)
+        expected = np.zeros((2, 2**depth, len(bins), 17), np.int64)
+        for place, cells in enumerate((bins + tree.number % 16) // 16):
+            np.add.at(expected[0], (leaves, place, cells), weights)
+            np.add.at(expected[1], (leaves, place, cells), weights * targets)
+        assert np.array_equal(counted[tree.number], expected[:, wanted[tree.number]])
+
+
+def test_a_row_is_added_once_for_a_team_of_trees():
+    random, n = np.random.default_rng(8), 50_000
+    bins = random.integers(256, size=(2, n), dtype=np.uint8)
+    sample = trees.Sample(random.integers(2**64, size=n, dtype=np.uint64), bins, np.ones(n))
+    forest = [trees.Tree.seedling(number, 0.0) for number in (0, 16, 32)]
+    with mock.patch.object(trees, "_add", wraps=trees._add) as add:
+        assert len(list(forests._counted(sample, forest, {}))) == 3
+    # Each of the three bootstraps alone draws 63 percent of the rows.
+    assert n <= sum(len(call.args[1]) for call in add.call_args_list) < 1.1 * n
+
+
+def test_trees_in_teams_fill_gaps_as_trees_grown_one_by_one(spark):
+    cores = spark.sparkContext.defaultParallelism
+    units = spark.range(min(8000 * cores, 100_000)).selectExpr(
+        "id", "id % 101 AS a", "id % 2 AS b", "IF(id % 13 = 0, NULL, a + 9 * b + id % 7) AS y"
+    )
+    settings = {"trees": 50, "max_depth": 3, "max_sweeps": 1}
+    whole, in_blocks = (
+        impute_by_forests(units, "id", ["a", "b", "y"], ForestSettings(**settings, **more))
+        for more in ({}, {"block_rows": units.count() // cores})
+    )
+    assert in_blocks.toArrow().sort_by("id").equals(whole.toArrow().sort_by("id"))
+
+
 def test_each_half_of_a_forest_reads_only_its_own_bootstraps_from_the_cache(spark, frame):
     next_level, read = forests.ForestTrainer._next_level, []
 
