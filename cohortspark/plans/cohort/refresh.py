Stop rereading rows to apply a correction in apply_ordered_corrections

Symptom: Every arrival scanned the event tables even if it left none of its stays eligible, and read earlier deliveries and stage updates several times to find a row's newest version.
Evidence: On sf0.01 the build and the first arrival read 741,288 rows in 91 scans and 147 stages, and shuffled 1.2 MB; the second arrival was unfinished after 1,580,340 rows.
Fix: A refresh settles eligibility before it reads any event, and finds newest versions with one scan and one window per table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4558 -> 3623 s, shuffle 12.88 -> 9.31 GB, spill 0.00 -> 0.00 GB, read 16.88 -> 11.92 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 548 -> 839 MB; at 6 GB of input CPU 16301 -> 12427 s, shuffle 93.71 -> 70.78 GB, spill 0.31 -> 0.05 GB, read 98.95 -> 70.54 GB, longest task 42 -> 19 s, peak JVM execution memory of a task 2382 -> 1174 MB; with hot keys, at 1 GB of input CPU 4515 -> 3490 s, shuffle 10.48 -> 7.72 GB, spill 0.00 -> 0.00 GB, read 15.69 -> 10.88 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 548 -> 705 MB.

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from cohortspark.functions.values import quoted, text_literal
 from cohortspark.operators.measures import highest
 from cohortspark.operators.time_spans import TimeSpans
+from cohortspark.plans.cohort.selection import eligible
 from cohortspark.plans.cohort.study import Study
 from cohortspark.plans.cohort.tables import STAGES, StudyTables
 from cohortspark.session import run_together, small_table
 from cohortspark.sources.deliveries import Delivery
 from cohortspark.sources.keyed import KeySet
-from cohortspark.sources.schemas import ROW_IDS, STAY_LINKS
+from cohortspark.sources.schemas import ROW_IDS, STAY_LINKS, study_columns
 from cohortspark.sources.scratch import materialise, scratch_scope
 from cohortspark.sources.store import TableStore
 from cohortspark.sources.tables import Sources
@@ -108,11 +109,15 @@ def _affected_stays(tables: StudyTables, delivery: Delivery) -> KeySet:
 
 
 class _Excerpt(StudyTables):
-    """The stage tables of some stays, which last as long as the current scratch scope."""
+    """The stage tables of some stays, which last as long as the current scratch scope.
 
-    def __init__(self, tables: StudyTables, ids: KeySet):
+    ``population`` has the source tables by which those ``ids`` gave the eligible ``stays``.
+    """
+
+    def __init__(
+        self, tables: StudyTables, ids: KeySet, population: dict[str, DataFrame], stays: DataFrame
+    ):
         study, deliveries = tables.study, tables.deliveries
-        stays = materialise(ids.among(deliveries.corrected("icustay_detail", ids.narrowed)))
         end = F.greatest(study.landmark, "icu_outtime")
         spans, *others = run_together(
             study.spark,
@@ -125,8 +130,10 @@ class _Excerpt(StudyTables):
         keys = {own.column: own for own in (ids, *others)}
 
         def load(name: str) -> DataFrame | None:
+            if name in population:
+                return population[name]
             if name not in STAY_LINKS:
-                return stays if name == "icustay_detail" else study.sources.open(name)
+                return study.sources.open(name)
             # Records are only ever joined to the stays, so a few of other stays do no harm.
             table = deliveries.corrected(name, keys[STAY_LINKS[name]].narrowed)
             if table is not None and name in _TIMED_EVENTS:
@@ -139,10 +146,27 @@ class _Excerpt(StudyTables):
         return materialise(build())
 
 
+def _new_rows(tables: StudyTables, stages: list[str], ids: KeySet) -> dict[str, DataFrame]:
+    """Each stage's rows for these stays, as the sources are now.
+
+    Only eligible stays are in any stage, so that is settled before any event is read.
+    """
+    corrected = partial(tables.deliveries.corrected, narrow=ids.narrowed)
+    population = {
+        "icustay_detail": materialise(ids.among(corrected("icustay_detail"))),
+        "sepsis3": materialise(corrected("sepsis3").select(study_columns(["sepsis3"])["sepsis3"])),
+    }
+    stays = eligible(Study(Sources.from_frames(tables.spark, population), tables.study.spec))
+    stays = materialise(stays.select("subject_id", "hadm_id", "icu_intime", "icu_outtime"))
+    if stays.isEmpty():
+        return {name: tables.store.read(name).limit(0) for name in stages}
+    excerpt = _Excerpt(tables, ids, population, stays)
+    return {name: excerpt.stage(name) for name in reversed(stages)}
+
+
 def _rebuild(tables: StudyTables, stages: list[str], ids: KeySet) -> DataFrame:
     """Bring the stages' rows for these stays up to date, and return the stored log."""
-    store, excerpt = tables.store, _Excerpt(tables, ids)
-    new = {name: excerpt.stage(name) for name in reversed(stages)}
+    store, new = tables.store, _new_rows(tables, stages, ids)
 
     def compare() -> DataFrame:
         old = {name: ids.among(store.read_narrowed(name, ids.narrowed)) for name in stages}

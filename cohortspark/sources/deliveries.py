@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.functions.values import row_hash
@@ -168,14 +168,19 @@ class DeliveryLog:
         key, release = ROW_IDS[name], self._sources.open(name)
         if release is None or key not in release.columns:
             return delivery.changes[name].drop("_deleted")
-        ids, parts = KeySet.of(delivery.changes[name], key), self._parts[name]
+        ids = KeySet.of(delivery.changes[name], key)
         release, stored = map(ids.narrowed, (release, self._store.read(_PREFIX + name)))
-        before, after = (
-            _corrected(release, changes, parts).select(*SCHEMAS[name])
-            for changes in (stored.where(f"_delivery != {delivery.number:d}"), stored)
+        # Released rows have no number and come last. Where this delivery is the newest for an id,
+        # its rows, of age 1, take the place of those of age 2.
+        newest_first = Window.partitionBy(key).orderBy(F.desc("_delivery"))
+        history = release.unionByName(stored, allowMissingColumns=True).withColumns(
+            {
+                "_decides": F.first("_delivery").over(newest_first) == delivery.number,
+                "_age": F.dense_rank().over(newest_first),
+            }
         )
-        signed = before.withColumn("_sign", F.lit(-1)).union(after.withColumn("_sign", F.lit(1)))
-        balance = signed.groupBy(*SCHEMAS[name]).agg(F.sum("_sign").alias("_sign"))
+        swapped = history.where("_decides AND _age <= 2 AND _deleted IS NOT TRUE")
+        balance = swapped.groupBy(*SCHEMAS[name]).agg(F.expr("sum(IF(_age = 1, 1, -1)) AS _sign"))
         return balance.where("_sign != 0").drop("_sign")
 
     def all_versions(self, name: str, delivery: Delivery, *columns: str) -> DataFrame:

@@ -103,9 +103,23 @@ class TableStore:
         return self._resolved(version, version.folders_of(periods))
 
     def read_narrowed(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The rows that a filter on the key lets through. Only their updates are resolved."""
+        """The rows that a filter on the key lets through. Only their updates are resolved.
+
+        Rows and updates are read once and meet in one shuffle, which also serves a join on the key.
+        """
         version = self._require(name)
-        return self._resolved(version, version.folders_of(), narrow)
+        changed = [folder for folder in version.folders_of() if _holds_changes(folder)]
+        others = [folder for folder in version.folders_of() if folder not in changed]
+        rows = self._resolved(version, others, narrow)
+        if not changed:
+            return rows
+        changes = narrow(self._scan(f"{version.schema}, {_CHANGE_COLUMNS}", changed))
+        # The first rows have no version, so they come last and never replace each other.
+        newest_first = Window.partitionBy(version.key).orderBy(F.desc("_version"))
+        n_newer = F.count("_version").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+        history = rows.unionByName(changes, allowMissingColumns=True).withColumn("_newer", n_newer)
+        current = history.where("_newer = 0 AND _deleted IS NOT TRUE")
+        return current.select(*map(quoted, rows.columns))
 
     def write(self, name: str, rows: DataFrame, stamp: str = "") -> DataFrame:
         """Replace the table whole and return the stored rows."""

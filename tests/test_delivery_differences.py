@@ -1,10 +1,11 @@
 """What a delivery really changes, as against what it names."""
 
+from cohortspark.session import small_table
 from cohortspark.sources.deliveries import Delivery, DeliveryLog
-from cohortspark.sources.schemas import SCHEMAS
+from cohortspark.sources.schemas import SCHEMAS, ddl
 from cohortspark.sources.store import TableStore
 from cohortspark.sources.tables import Sources
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 
 
 def test_repeated_and_overruled_rows_are_no_difference(spark):
@@ -21,3 +22,19 @@ def test_repeated_and_overruled_rows_are_no_difference(spark):
     log.receive(late)
     changed = log.differences("sepsis3", late).select("stay_id").distinct()
     assert_rows(changed, [(0,), (2,), (3,), (4,)])
+
+
+def test_one_scan_of_the_deliveries_finds_the_differences_among_odd_ids(spark):
+    def screened(*scores):
+        rows = [(stay, None, None, score, None) for stay, score in scores]
+        return {"sepsis3": small_table(spark, rows, ddl("sepsis3"))}
+
+    release = screened((1, 0), (1, 0), (2, 0), (2, 0), (3, None), (4, 0), (5, 0), (None, 0))
+    log = DeliveryLog(TableStore(spark), Sources.from_frames(spark, release), "")
+    log.receive(Delivery.of(screened((5, 7)), screened((4, 0)), -1))
+    rows = screened((1, 0), (2, 0), (2, 0), (3, None), (4, 0), (5, 0), (6, 0), (None, 1))
+    latest = Delivery.of(rows, screened((9, 0)), 0)
+    log.receive(latest)
+    changed = log.differences("sepsis3", latest).select("stay_id", "sofa_score")
+    assert plan_of(changed, "simple").count("FileScan") == 1
+    assert_rows(changed, [(1, 0), (4, 0), (5, 0), (5, 7), (6, 0)])

@@ -16,6 +16,7 @@ from cohortspark.sources.publishing import publish
 from cohortspark.sources.schemas import HOSPITAL_SCHEMAS, ddl
 from tests.compare import assert_matches_sql, assert_rows, run_sql
 from tests.hospital import CREATININE, Hospital, hour, messy_hospital
+from tests.metrics import measured
 from tests.stopping import stopped_before_finishing
 
 
@@ -96,6 +97,22 @@ def test_late_results_reach_the_cohort_and_everything_built_from_it(spark, tmp_p
         assert_matches_sql(later.stage(name), statement(name), everything)
 
 
+def test_no_event_is_read_for_stays_that_are_no_longer_eligible(spark, tmp_path):
+    hospital, n_results = Hospital(), 5000
+    for stay in (1, 2):
+        hospital.stay(stay)
+    for _ in range(n_results):
+        hospital.lab(1, CREATININE, hour(6), 1.0)
+    tables = StudyTables.open(spark, hospital.write(tmp_path), None)
+    tables.stage("cohort")
+    withdrawn = frame_of(spark, hospital, "sepsis3").withColumn("sepsis3", F.lit(False))
+    with measured(spark) as totals:
+        log = refresh(tables, {"sepsis3": withdrawn.where("stay_id = 1")}, through="cohort")
+    assert_rows(log, [(name, 1, "delete", "") for name in ("cohort_raw", "cohort")])
+    assert_rows(tables.cohort.select("stay_id"), [(2,)])
+    assert totals["inputRecords"] < n_results
+
+
 def test_a_delivery_cannot_change_a_dictionary(spark, tiny_data):
     with pytest.raises(ValueError, match="d_items"):
         refresh(StudyTables.open(spark, tiny_data, None), {"d_items": spark.range(1)})

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from cohortspark.session import small_table
 from cohortspark.sources import store as store_module
 from cohortspark.sources.store import TableStore
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 
 
 @pytest.fixture
@@ -109,3 +109,17 @@ def test_a_run_tidies_its_own_versions_and_no_others(spark, rows, tmp_path):
         store.write("t", rows((1, "a", 1)))
         versions += store.locations("t")
     assert [Path(folder).exists() for folder in versions] == [True, False, True, True]
+
+
+def test_a_narrowed_read_scans_updates_once_and_keeps_repeated_and_null_keys(spark, tmp_path):
+    def table(*rows):
+        return small_table(spark, rows, "id long, value string")
+
+    store = TableStore(spark, tmp_path)
+    store.write("t", table(*[(key, "old") for key in (None, 1, 2, 3, 4, 9)] * 2))
+    store.upsert("t", table((2, "new"), (2, "new"), (3, "new")), "id", table((4, None)))
+    store.upsert("t", table((4, None), (5, "new"), (9, "new")), "id", table((3, None)))
+    store.upsert("t", table(), "id")
+    found = store.read_narrowed("t", lambda rows: rows.where("id IS DISTINCT FROM 9"))
+    assert plan_of(found, "simple").count("FileScan") == 2
+    assert_rows(found, [(None, "old"), (1, "old")] * 2 + [(2, "new"), (4, None), (5, "new")])
