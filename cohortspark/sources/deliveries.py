Stop rescanning sources for a delivery's keys in refresh_study_tables

Symptom: Matching a delivery to stored rows computed the delivery again for each of four passes over its keys, and each read of the corrected lab results scanned them twice.
Evidence: The whole query read 2,296,378 rows in 215 stages on sf0.01; on ten times that it had read 19,128,884 rows in 147 scans and 213 stages, and shuffled 40.8 MB, when the raw cohort was rebuilt.
Fix: Keys come from the stored copy of the delivery in two passes, and corrected lab results take one scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2501 -> 2248 s, shuffle 5.58 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 14.53 -> 8.90 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 671 -> 470 MB; at 6 GB of input CPU 8253 -> 7698 s, shuffle 42.90 -> 36.78 GB, spill 0.12 -> 0.06 GB, read 85.78 -> 53.04 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 2333 -> 2069 s, shuffle 4.94 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 14.26 -> 8.70 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 671 -> 453 MB.

@@ -28,6 +28,10 @@ from cohortspark.sources.tables import Sources
 
 _PREFIX = "delivered_"
 
+# Splitting a table by a sieve takes two scans. A study keeps the results of only a few lab tests,
+# and shuffling those of some patients costs less than scanning everybody's again.
+_NOT_SPLIT = {"labevents"}
+
 
 class DeliveryError(ValueError):
     """A delivery is for a table that takes none, or has the number of a different one."""
@@ -166,9 +170,10 @@ class DeliveryLog:
         Rows that it merely repeats, or that a higher-numbered delivery overrules, are left out.
         """
         key, release = ROW_IDS[name], self._sources.open(name)
+        changes = self._received(name, delivery)
         if release is None or key not in release.columns:
-            return delivery.changes[name].drop("_deleted")
-        ids = KeySet.of(delivery.changes[name], key)
+            return changes.drop("_deleted")
+        ids = KeySet.of(changes, key)
         release, stored = map(ids.narrowed, (release, self._store.read(_PREFIX + name)))
         # Released rows have no number and come last. Where this delivery is the newest for an id,
         # its rows, of age 1, take the place of those of age 2.
@@ -185,13 +190,19 @@ class DeliveryLog:
 
     def all_versions(self, name: str, delivery: Delivery, *columns: str) -> DataFrame:
         """These columns of the rows that a received delivery names, as they have ever been."""
-        changes, key = delivery.changes[name], ROW_IDS.get(name)
+        changes, key = self._received(name, delivery), ROW_IDS.get(name)
         if set(columns) <= set(_identity(name)):
             return changes.select(*columns)
         ids = KeySet.of(changes, key)
-        tables = self._sources.open(name), self._store.read(_PREFIX + name)
+        others = self._store.read(_PREFIX + name).where(f"_delivery != {delivery.number:d}")
+        tables = self._sources.open(name), others
         earlier = [ids.rows_of(table).select(*columns) for table in tables if key in table.columns]
-        return reduce(DataFrame.union, earlier, changes.where(F.isnull(key)).select(*columns))
+        return reduce(DataFrame.union, earlier, changes.select(*columns))
+
+    def _received(self, name: str, delivery: Delivery) -> DataFrame:
+        """The stored copy of a delivery's changes to a table, which saves computing them again."""
+        stored = self._store.read(_PREFIX + name)
+        return stored.where(f"_delivery = {delivery.number:d}").drop("_delivery")
 
 
 def _identity(name: str) -> list[str]:
@@ -229,8 +240,8 @@ def _corrected(
         return some_changes.groupBy(*names).agg(F.max("_delivery").alias("_newest"))
 
     def without(rows: DataFrame, some_changes: DataFrame) -> DataFrame:
-        untouched = None
-        if narrow and (n_changes := some_changes.count()) > MAX_LISTED_KEYS:
+        untouched, may_split = None, narrow and name not in _NOT_SPLIT
+        if may_split and (n_changes := some_changes.count()) > MAX_LISTED_KEYS:
             sieve = Sieve.of(some_changes, identity, n_changes)
             if set(some_changes.select(*identity).dtypes) <= set(rows.dtypes):
                 rows, untouched = sieve.passed(rows), sieve.stopped(rows)

@@ -10,7 +10,6 @@ import re
 import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -42,27 +41,32 @@ class KeySet:
     column: str
     keys: DataFrame
     values: list[int]
-    is_listed: bool
+    sieve: Sieve | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> Self:
         """The keys of rows that are cheap to read again."""
         keys = rows.select(column).dropna()
-        values = sorted(value for (value,) in keys.distinct().take(MAX_LISTED_KEYS + 1))
-        if len(values) <= MAX_LISTED_KEYS:
-            return cls(column, keys, values, True)
-        return cls(column, keys, list(keys.select(F.min(column), F.max(column)).first()), False)
-
-    @cached_property
-    def _sieve(self) -> Sieve:
-        return Sieve.of(self.keys, [self.column], self.keys.count())
+        summary = keys.select(F.approx_count_distinct(column), F.min(column), F.max(column))
+        estimate, *bounds = summary.first()
+        # The estimate affects only speed: it spares far too many keys the attempt to list them.
+        if estimate <= 2 * MAX_LISTED_KEYS:
+            values = sorted(value for (value,) in keys.distinct().take(MAX_LISTED_KEYS + 1))
+            if len(values) <= MAX_LISTED_KEYS:
+                return cls(column, keys, values)
+        return cls(column, keys, bounds, Sieve.of(keys, [column], estimate))
+
+    @property
+    def is_listed(self) -> bool:
+        """Whether the keys are few enough to be written into a plan."""
+        return self.sieve is None
 
     def narrowed(self, table: DataFrame) -> DataFrame:
         """The table without the rows that a filter or a sieve shows to have none of the keys."""
         if not self.is_listed:
             in_range = table.where(F.col(self.column).between(*self.values))
             is_alike = dict(table.dtypes)[self.column] == dict(self.keys.dtypes)[self.column]
-            return self._sieve.passed(in_range) if is_alike else in_range
+            return self.sieve.passed(in_range) if is_alike else in_range
         if not self.values:
             return table.limit(0)
         for name in table.columns:

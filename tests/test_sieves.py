@@ -1,12 +1,14 @@
 """Rows that cannot have a partner are dropped before they are shuffled."""
 
+from cohortspark.session import run_together
 from cohortspark.sources import sieves
 from cohortspark.sources.deliveries import Delivery, DeliveryLog
 from cohortspark.sources.keyed import KeySet
 from cohortspark.sources.sieves import Sieve
 from cohortspark.sources.store import TableStore
 from cohortspark.sources.tables import Sources
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
+from tests.metrics import measured
 
 
 def test_many_scattered_keys_narrow_a_table_to_little_more_than_their_rows(spark):
@@ -16,6 +18,15 @@ def test_many_scattered_keys_narrow_a_table_to_little_more_than_their_rows(spark
     assert keys.rows_of(table).count() == 5000
 
 
+def test_many_keys_are_read_twice_however_many_tables_they_narrow(spark):
+    rows = spark.range(20_000).selectExpr("nullif(id DIV 2, 0) AS id")
+    with measured(spark) as totals:
+        keys = KeySet.of(rows, "id")
+        found = run_together(spark, [lambda: keys.rows_of(spark.range(50_000))] * 3)
+    assert totals["inputRecords"] == 2 * 20_000
+    assert found[0].count() == 9999
+
+
 def test_an_overfull_sieve_loses_no_key(spark, monkeypatch):
     monkeypatch.setattr(sieves, "_MAX_WORDS", 4)
     table = spark.range(1000).selectExpr("nullif(id, 0) AS id")
@@ -32,3 +43,38 @@ def test_a_narrowed_table_has_every_correction_of_its_rows(spark):
     log.receive(Delivery.of({}, {"kdigo_stages": stages.where("aki_stage = 1")}, 1))
     found = log.corrected("kdigo_stages", lambda rows: rows.where("stay_id % 2 = 0"))
     assert_rows(found.select("stay_id"), [(n,) for n in range(0, 9000, 2) if n % 3 != 1])
+
+
+def lab_results(spark, n_rows: int, patient: str):
+    """Every result comes twice, and the first has no id."""
+    return spark.range(n_rows).selectExpr(
+        "nullif(id DIV 2, 0) labevent_id",
+        f"CAST({patient} AS bigint) subject_id",
+        "1L itemid",
+        "CAST(NULL AS timestamp_ntz) charttime",
+        "1D valuenum",
+    )
+
+
+def test_many_lab_results_are_corrected_in_one_scan_of_the_release(spark):
+    release = Sources.from_frames(spark, {"labevents": lab_results(spark, 9000, "2")})
+    log = DeliveryLog(TableStore(spark), release, "")
+    log.receive(Delivery.of({"labevents": lab_results(spark, 6000, "id DIV 2 % 2")}, {}, 1))
+    found = log.corrected("labevents", lambda rows: rows.where("subject_id > 0"))
+    assert plan_of(found, "simple").count("Range (0, 9000") == 1
+    expected = [(None, 2), *((n, 1) for n in range(1, 3000, 2))]
+    expected += [(n, 2) for n in range(3000, 4500)]
+    assert_rows(found.select("labevent_id", "subject_id"), expected * 2)
+
+
+def test_a_received_delivery_is_not_computed_again_to_find_its_rows(spark):
+    release = Sources.from_frames(spark, {"labevents": lab_results(spark, 6, "1")})
+    log = DeliveryLog(TableStore(spark), release, "")
+    log.receive(Delivery.of({"labevents": lab_results(spark, 6, "NULL")}, {}, 2))
+    picked = lab_results(spark, 9000, "IF(id < 4, 3, 4)").where("subject_id = 3")
+    delivery = Delivery.of({"labevents": picked}, {}, 1)
+    log.receive(delivery)
+    with measured(spark) as totals:
+        versions = log.all_versions("labevents", delivery, "labevent_id", "subject_id")
+        assert_rows(versions, [(None, 3), (1, 3), (1, 1), (1, None)] * 2)
+    assert totals["inputRecords"] < 9000
