@@ -4,6 +4,8 @@ Each source is reduced to at most one row per stay or admission before it is joi
 add a row. Treatments are 0 when nothing is recorded; every other gap stays null.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from cohortspark.plans.cohort.doses import baseline_doses
 from cohortspark.plans.cohort.labs import RDW, baseline_labs
 from cohortspark.plans.cohort.organ_support import ventilation_start, with_ventilation
 from cohortspark.plans.cohort.study import Study
-from cohortspark.plans.spec import COTREATMENTS, CohortSpec
+from cohortspark.plans.spec import COTREATMENTS, CohortSpec, DrugClass
 from cohortspark.session import run_together
 from cohortspark.sources.schemas import study_columns
 
@@ -196,17 +198,24 @@ def with_covariates(study: Study, cohort: DataFrame, history: DataFrame) -> Data
     return stays.withColumnRenamed("egfr_baseline", "egfr")
 
 
-def covariates(study: Study, cohort: DataFrame) -> DataFrame:
-    """Every cohort stay with all covariates."""
+def baseline_treatments(study: Study, cohort: DataFrame, classes: Sequence[DrugClass]) -> DataFrame:
+    """Per stay that has any of them: its ventilation start, and a flag per class of drugs."""
+    treatments = merged(ventilation_start(study), *baseline_doses(study, cohort, classes))
+    return treatments.drop("first_dose_time")
+
+
+def covariates(study: Study, cohort: DataFrame, summarised: bool = False) -> DataFrame:
+    """Every cohort stay with all covariates.
+
+    Stays that are ``summarised`` carry their RDW and ``baseline_treatments`` already.
+    """
     study.sources.check(study_columns(COVARIATE_SOURCES))
-    cotreatments = study.spec.cotreatments
-    history, labs, events = run_together(
-        study.spark,
-        [
-            lambda: admission_history(study),
+    lookups = [lambda: admission_history(study)]
+    if not summarised:
+        lookups += [
             lambda: baseline_labs(study, cohort, RDW),
-            lambda: merged(ventilation_start(study), *baseline_doses(study, cohort, cotreatments)),
-        ],
-    )
-    stays = with_covariates(study, attach(cohort, ["stay_id"], labs, events), history)
+            lambda: baseline_treatments(study, cohort, study.spec.cotreatments),
+        ]
+    history, *summaries = run_together(study.spark, lookups)
+    stays = with_covariates(study, attach(cohort, ["stay_id"], *summaries), history)
     return stays.selectExpr("stay_id", *covariate_columns(study.spec))

@@ -54,10 +54,15 @@ def baseline_doses(
     return run_together(study.spark, [partial(from_source, name) for name in concerned])
 
 
-def dose_flags(study: Study, stays: DataFrame, classes: Sequence[DrugClass]) -> DataFrame:
-    """Every stay with a 0/1 column per class."""
+def dose_flags(
+    study: Study, stays: DataFrame, classes: Sequence[DrugClass], summarised: bool = False
+) -> DataFrame:
+    """Every stay with a 0/1 column per class.
+
+    Stays that are ``summarised`` carry their merged ``baseline_doses`` already.
+    """
     columns = [drugs.column for drugs in classes]
-    if classes:
+    if classes and not summarised:
         stays = attach(stays, study.unit, merged(*baseline_doses(study, stays, classes)))
     return zero_filled(stays, columns).selectExpr(*study.unit, *columns)
 
@@ -73,7 +78,7 @@ def with_treatment(study: Study, stays: DataFrame) -> DataFrame:
     return stays.selectExpr("*", f"greatest(0, {', '.join(drugs)}) AS {treatment}")
 
 
-def exposure(study: Study, stays: DataFrame) -> DataFrame:
-    """Every stay with the treatment and each of its drugs, as 0/1."""
-    flags = with_treatment(study, dose_flags(study, stays, study.spec.treatment_drugs))
+def exposure(study: Study, stays: DataFrame, summarised: bool = False) -> DataFrame:
+    """Every stay with the treatment and the ``dose_flags`` of each of its drugs, as 0/1."""
+    flags = with_treatment(study, dose_flags(study, stays, study.spec.treatment_drugs, summarised))
     return flags.selectExpr(*study.unit, *exposure_columns(study.spec))

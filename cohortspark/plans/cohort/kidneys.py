@@ -53,10 +53,14 @@ def with_outcome(study: Study, stays: DataFrame) -> DataFrame:
     )
 
 
-def outcome(study: Study, stays: DataFrame) -> DataFrame:
-    """Every stay with its outcome: kidney injury after the landmark and by ICU discharge."""
-    staged = attach(stays, study.unit, merged(staging(study, stays, injuries_only=True)))
-    return with_outcome(study, staged).selectExpr(*study.unit, *OUTCOME_COLUMNS)
+def outcome(study: Study, stays: DataFrame, summarised: bool = False) -> DataFrame:
+    """Every stay with its outcome: kidney injury after the landmark and by ICU discharge.
+
+    Stays that are ``summarised`` carry their ``first_aki_time`` and ``max_aki_stage`` already.
+    """
+    if not summarised:
+        stays = attach(stays, study.unit, merged(staging(study, stays, injuries_only=True)))
+    return with_outcome(study, stays).selectExpr(*study.unit, *OUTCOME_COLUMNS)
 
 
 def assessment_coverage(study: Study, stays: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from cohortspark.operators.exclusions import apply_exclusions, attrition, count_
 from cohortspark.operators.features import attach
 from cohortspark.operators.measures import merged
 from cohortspark.plans.cohort.kidneys import staging
-from cohortspark.plans.cohort.labs import CREATININE, baseline_labs
+from cohortspark.plans.cohort.labs import CREATININE, RDW, baseline_labs
 from cohortspark.plans.cohort.organ_support import dialysis
 from cohortspark.plans.cohort.study import Study
 from cohortspark.session import run_together
@@ -55,6 +55,9 @@ STAY_COLUMNS = (
 ELIGIBLE_COLUMNS = (*STAY_COLUMNS, "sofa_at_sepsis_onset")
 COHORT_COLUMNS = (*ELIGIBLE_COLUMNS, "baseline_creat", "egfr_baseline")
 
+# What the covariates and the outcome need from the events that the selection reads.
+LATER_VALUES = (RDW, "first_aki_time", "max_aki_stage")
+
 # The funnel's wording for the source population and for its last step.
 _POPULATION = "sepsis3_first_stay"
 _FINAL_STEP_NOTE = " (cohorte final)"
@@ -116,18 +119,22 @@ def flagged(study: Study, labs: DataFrame, events: DataFrame) -> DataFrame:
     return with_kidney_function(study, stays).withColumns(flags)
 
 
-def raw_cohort(study: Study) -> DataFrame:
-    """Every eligible stay with its baseline kidney function and exclusion flags."""
+def raw_cohort(study: Study, with_later_values: bool = False) -> DataFrame:
+    """Every eligible stay with its baseline kidney function and exclusion flags.
+
+    The same scans of the events can give the ``LATER_VALUES`` too.
+    """
     study.sources.check(study_columns(SELECTION_SOURCES))
     stays = first_stays(study)
+    tests, more = ([CREATININE, RDW], LATER_VALUES) if with_later_values else ([CREATININE], ())
     labs, events = run_together(
         study.spark,
         [
-            lambda: baseline_labs(study, stays, CREATININE),
+            lambda: baseline_labs(study, stays, *tests),
             lambda: merged(staging(study, stays), dialysis(study, stays)),
         ],
     )
-    return flagged(study, labs, events).selectExpr(*COHORT_COLUMNS, *EXCLUSIONS)
+    return flagged(study, labs, events).selectExpr(*COHORT_COLUMNS, *EXCLUSIONS, *more)
 
 
 def final_cohort(raw: DataFrame) -> DataFrame:

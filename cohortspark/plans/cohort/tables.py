@@ -12,22 +12,25 @@ import hashlib
 import logging
 import uuid
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortspark import __version__
+from cohortspark.operators.features import attach
 from cohortspark.plans.cohort import one_pass, selection
-from cohortspark.plans.cohort.covariates import covariates
+from cohortspark.plans.cohort.covariates import baseline_treatments, covariates
 from cohortspark.plans.cohort.doses import exposure
 from cohortspark.plans.cohort.kidneys import outcome
+from cohortspark.plans.cohort.labs import RDW
 from cohortspark.plans.cohort.study import Study
 from cohortspark.plans.spec import DEFAULT, OUTCOME, StudySpec
 from cohortspark.session import run_together
 from cohortspark.sources.catalog import CatalogStore, bucket_count
 from cohortspark.sources.deliveries import Delivery, DeliveryLog, Part
 from cohortspark.sources.schemas import HOSPITAL_SCHEMAS, study_columns
+from cohortspark.sources.scratch import Scratch
 from cohortspark.sources.store import TableStore
 from cohortspark.sources.tables import Source
 
@@ -157,6 +160,7 @@ class StudyTables:
     def build(self) -> DataFrame:
         """Store all stages and the selection reports, verify them, and return the totals."""
         self.check_sources()
+        self._store_from_shared_scans()
         raw, cohort = self.cohort_raw, self.cohort
         *_, hits, steps, cohort_size = run_together(
             self.spark,
@@ -187,11 +191,45 @@ class StudyTables:
     def joined_stages(self) -> DataFrame:
         """The join that makes the analysis table. Bucketed stages need no shuffle for it."""
         self.check_sources()
+        self._store_from_shared_scans()
         stays = self.cohort
         for stage in self._variables():
             stays = stays.join(stage, "stay_id")
         return stays.selectExpr(*one_pass.analysis_columns(self.study.spec))
 
+    def _store_from_shared_scans(self) -> None:
+        """Store the first five stages from one scan of each large event table.
+
+        If the raw cohort is there already, each stage is left to be built when it is asked for.
+        """
+        if "cohort_raw" in vars(self) or self.store.stamp("cohort_raw") == self.stamp:
+            return
+        study = self.study
+
+        def store(name: str, build: Callable[..., DataFrame], stays: DataFrame) -> DataFrame:
+            return self.stored(name, lambda: build(study, stays, summarised=True))
+
+        with Scratch(self.spark) as scratch:
+            raw = scratch.materialise(selection.raw_cohort(study, with_later_values=True))
+            self.cohort_raw = self.stored("cohort_raw", lambda: raw.drop(*selection.LATER_VALUES))
+            self.stage("cohort")
+            # The rows of a repeated id share their values, even with one that is then excluded.
+            if not raw.groupBy("stay_id").count().where("count > 1").isEmpty():
+                return
+            cohort = selection.final_cohort(raw)
+            classes = study.spec.treatment_drugs + study.spec.cotreatments
+            baselines = cohort.select("stay_id", "hadm_id", "icu_intime", "egfr_baseline", RDW)
+            treatments = baseline_treatments(study, cohort, classes)
+            treated = scratch.materialise(attach(baselines, ["stay_id"], treatments))
+            self.exposure, self.outcome, self.covariates = run_together(
+                self.spark,
+                [
+                    partial(store, "exposure", exposure, treated),
+                    partial(store, "outcome", outcome, cohort),
+                    partial(store, "covariates", covariates, treated),
+                ],
+            )
+
     def _variables(self) -> list[DataFrame]:
         """The three stages that only need the cohort, which must have been stored before."""
         stages = [lambda: self.exposure, lambda: self.outcome, lambda: self.covariates]
